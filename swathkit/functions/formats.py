@@ -53,7 +53,7 @@ def float_literal(number: Column) -> Column:
     return (
         F.when(~text.contains("E"), F.lower(F.replace(text, F.lit("Infinity"), F.lit("inf"))))
         .when(exponent.between(-4, 15), plain)
-        .otherwise(F.format_string("%se%+03d", mantissa, exponent))
+        .when(exponent.isNotNull(), F.format_string("%se%+03d", mantissa, exponent))
     )
 
 

@@ -16,8 +16,8 @@ SIDES = ("south", "north", "west", "east")
 
 # Possessive quantifiers keep the matcher iterative, so rings of any length fit on its stack.
 _NUMBER = r"[-+]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][-+]?+[0-9]++)?+"
-WKT_POSITION = rf"\s*+{_NUMBER}(?:\s++{_NUMBER}){{1,3}}+\s*+"
-_RING = rf"\s*+\({WKT_POSITION}(?:,{WKT_POSITION}){{3,}}+\)\s*+"
+_POSITION = rf"\s*+{_NUMBER}(?:\s++{_NUMBER}){{1,3}}+\s*+"
+_RING = rf"\s*+\({_POSITION}(?:,{_POSITION}){{3,}}+\)\s*+"
 _PART = rf"\s*+\({_RING}(?:,{_RING})*+\)\s*+"
 _POLYGON_WKT = rf"(?i)\A\s*+(?:POLYGON\s*+Z?M?{_PART}|MULTIPOLYGON\s*+Z?M?\s*+\({_PART}(?:,{_PART})*+\)\s*+)\z"
 
@@ -35,8 +35,8 @@ def wkt_type(wkt: str) -> Column:
 def wkt_shape(wkt: str) -> Column:
     """The shape of well-formed WKT."""
     return F.expr(rf"""
-        transform(split({wkt}, r'\)\s*\)\s*,'), part ->
-            transform(regexp_extract_all(part, r'\(([^()]+)\)?'), ring ->
+        transform(split({wkt}, r'(?<=\))\s*\)\s*,'), part ->
+            transform(regexp_extract_all(part, r'\(([^()]+)\)'), ring ->
                 transform(split(ring, ','), xy -> try_cast(regexp_extract_all(xy, r'\S+', 0) AS array<double>))))""")
 
 

@@ -1,23 +1,165 @@
-"""Conversion of projected positions to degrees of longitude and latitude."""
+"""Conversion of projected positions to degrees of longitude and latitude, as native Spark expressions.
+
+A coordinate system is a struct (``SYSTEM_TYPE``) made from an EPSG code or from the text of a ``.prj`` file. Three
+families of formulas cover the conformal projections: Mercator, transverse Mercator, and the cone, of which polar
+stereographic is the flat case. They follow Snyder, "Map Projections: A Working Manual" (1987), and Karney, "Transverse
+Mercator with an accuracy of a few nanometers" (2011). Datums are not shifted, which for an old national datum leaves
+up to a few hundred metres.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEGREES, WEB_MERCATOR = 4326, 3857
-EQUATORIAL_RADIUS = 6378137.0
 
+# A system's parameters, in degrees and in its own unit of length, with the values that hold unless it states others.
+_DEFAULTS = {
+    "radius": 6378137,
+    "flattening": "1 / 298.257223563D",
+    "unit": 1,
+    "scale": 1,
+    "easting": 0,
+    "northing": 0,
+    "meridian": 0,
+    "origin": 0,
+    "parallel_1": 0,
+    "parallel_2": 0,
+}
+SYSTEM_TYPE = f"struct<method: string, {', '.join(f'{name}: double' for name in _DEFAULTS)}>"
+
+
+def _system_sql(method: str, **stated: object) -> str:
+    values = (f"coalesce(double({stated.get(name, 'NULL')}), {default})" for name, default in _DEFAULTS.items())
+    return f"CAST(struct({method}, {', '.join(values)}) AS {SYSTEM_TYPE})"
+
+
+def from_epsg(code: str) -> Column:
+    """The system with an EPSG code; null if it is not known here."""
+
+    def utm(northing: int) -> str:
+        meridian = f"{code} % 100 * 6 - 183"
+        return _system_sql("'transverse'", meridian=meridian, scale=0.9996, easting=500_000, northing=northing)
+
+    def polar(pole: int, parallel: int, meridian: int) -> str:
+        return _system_sql("'polar'", origin=pole, parallel_1=parallel, meridian=meridian)
+
+    # WGS 84, NAD83 and ETRS89 in degrees; the two world Mercators; their UTM zones; the usual polar maps.
+    return F.expr(f"""CASE
+        WHEN {code} IN ({DEGREES}, 4269, 4258) THEN {_system_sql("'degrees'")}
+        WHEN {code} = {WEB_MERCATOR} THEN {_system_sql("'mercator'", flattening=0)}
+        WHEN {code} = 3395 THEN {_system_sql("'mercator'")}
+        WHEN {code} BETWEEN 32601 AND 32660 OR {code} BETWEEN 26901 AND 26923 OR {code} BETWEEN 25828 AND 25838
+            THEN {utm(0)}
+        WHEN {code} BETWEEN 32701 AND 32760 THEN {utm(10_000_000)}
+        WHEN {code} = 3413 THEN {polar(90, 70, -45)}
+        WHEN {code} = 3995 THEN {polar(90, 71, 0)}
+        WHEN {code} = 3031 THEN {polar(-90, -71, 0)}
+    END""")
+
+
+def from_prj(text: str) -> Column:
+    """The system that the WKT of a ``.prj`` file describes; null for other projections and other units of angle."""
+
+    def number(before: str) -> str:
+        return rf"try_cast(regexp_extract({text}, r'(?is){before}\s*([-+.0-9eE]+)') AS DOUBLE)"
+
+    def parameter(names: str) -> str:
+        return number(rf'PARAMETER\["(?:{names})",')
 
-def is_supported(epsg: Column) -> Column:
-    """Whether positions in this coordinate system can be converted; never null."""
-    return F.coalesce(epsg.isin(DEGREES, WEB_MERCATOR), F.lit(False))
+    def projection_is(names: str) -> str:
+        return rf"""{text} RLIKE r'(?i)PROJECTION\["(?:{names})"'"""
 
+    is_polar = projection_is("Polar_Stereographic|Stereographic_(North|South)_Pole")
+    is_spherical = f"{text} RLIKE '(?i)Auxiliary_Sphere|Pseudo.Mercator'"
+    method = rf"""CASE
+        WHEN {text} NOT RLIKE r'(?is)PRIMEM\["Greenwich".*UNIT\["Degree"' THEN NULL
+        WHEN {text} RLIKE r'\A\s*GEOGCS' THEN 'degrees'
+        WHEN {projection_is("Mercator(_[12]SP|_Auxiliary_Sphere)?")} THEN 'mercator'
+        WHEN {projection_is("Transverse_Mercator|Gauss_Kruger")} THEN 'transverse'
+        WHEN {projection_is("Lambert_Conformal_Conic(_[12]SP)?")} THEN 'conic'
+        WHEN {is_polar} THEN 'polar'
+    END"""
+    origin = parameter("latitude_of_origin")
+    parallel = f"coalesce({parameter('standard_parallel_1')}, {origin})"
+    inverse_flattening = number(r'SPHEROID\["[^"]*",[^,]*,')
+    system = _system_sql(
+        method,
+        radius=number(r'SPHEROID\["[^"]*",'),
+        flattening=f"if({is_spherical} OR {inverse_flattening} = 0, 0, try_divide(1, {inverse_flattening}))",
+        unit=number(r'.*UNIT\["[^"]*",'),
+        scale=parameter("scale_factor"),
+        easting=parameter("false_easting"),
+        northing=parameter("false_northing"),
+        meridian=parameter("central_meridian|longitude_of_origin"),
+        origin=f"if({is_polar}, 90 * sign({parallel}), {origin})",
+        parallel_1=parallel,
+        parallel_2=f"coalesce({parameter('standard_parallel_2')}, {parallel})",
+    )
+    return F.expr(f"if({method} IS NULL, NULL, {system})")
 
-def to_degrees(shape: Column, epsg: Column) -> Column:
+
+def _series(coefficients: list[str], term: str) -> str:
+    """A Fourier series in the third flattening ``n``; ``term`` has ``{j}`` where the multiple of the angle goes."""
+    return " + ".join(f"({value}) * {term.format(j=2 * order)}" for order, value in enumerate(coefficients, start=1))
+
+
+# To the third power of n, which is good to a millimetre.
+_RECTIFYING = ["-3 * n / 2 + 9 * n * n * n / 16", "15 * n * n / 16", "-35 * n * n * n / 48"]
+_KRUEGER = ["n / 2 - 2 * n * n / 3 + 37 * n * n * n / 96", "n * n / 48 + n * n * n / 15", "17 * n * n * n / 480"]
+_GEODETIC = ["2 * n - 2 * n * n / 3 - 2 * n * n * n", "7 * n * n / 3 - 8 * n * n * n / 5", "56 * n * n * n / 15"]
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that computes ``value`` once and then ``body``, in which it is called ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def to_degrees(shape: str, system: str) -> Column:
     """A shape converted position by position, without altitudes."""
+    s = system
+
+    def latitude(name: str) -> str:
+        # A true scale at the pole itself is the limit of true scales ever closer to it.
+        return f"radians(least(greatest({s}.{name}, -89.99999D), 89.99999D))"
+
+    def isometric(name: str) -> str:
+        return f"(asinh(tan(abs({latitude(name)}))) * sign({s}.{name}) - e * atanh(e * sin({latitude(name)})))"
+
+    def parallel_radius(name: str) -> str:
+        return f"(cos({latitude(name)}) / sqrt(1 - pow(e * sin({latitude(name)}), 2)))"
+
+    cone = f"""CASE WHEN {s}.method = 'polar' THEN sign({s}.origin) WHEN {s}.method != 'conic' THEN 0D ELSE coalesce(
+        try_divide(ln({parallel_radius("parallel_1")} / {parallel_radius("parallel_2")}),
+                   {isometric("parallel_2")} - {isometric("parallel_1")}),
+        sin({latitude("parallel_1")})) END"""
+    size = f"""{s}.radius * {s}.scale / {s}.unit * if({s}.method = 'transverse', (1 + n * n / 4) / (1 + n),
+        {parallel_radius("parallel_1")} * if(cone = 0, 1D, exp(cone * {isometric("parallel_1")}) / cone))"""
+    start = f"""CASE {s}.method
+        WHEN 'transverse' THEN radians({s}.origin) + {_series(_RECTIFYING, f"sin({{j}} * radians({s}.origin))")}
+        WHEN 'conic' THEN -exp(-cone * {isometric("origin")}) ELSE 0D END"""
 
-    def convert(xy: Column) -> Column:
-        x, y = xy[0], xy[1]
-        mercator = F.array(F.degrees(x / EQUATORIAL_RADIUS), F.degrees(F.atan(F.sinh(y / EQUATORIAL_RADIUS))))
-        return F.when(epsg == WEB_MERCATOR, mercator).otherwise(F.array(x, y))
+    # Each position goes to the plane of a unit map, from there to a conformal sphere, and then to the ellipsoid.
+    on_plane = f"named_struct('x', (xy[0] - {s}.easting) / size, 'y', (xy[1] - {s}.northing) / size + start)"
+    untwisted = f"""named_struct('x', p.x - ({_series(_KRUEGER, "cos({j} * p.y) * sinh({j} * p.x)")}),
+                                 'y', p.y - ({_series(_KRUEGER, "sin({j} * p.y) * cosh({j} * p.x)")}))"""
+    on_sphere = f"""CASE {s}.method
+        WHEN 'mercator' THEN array(p.x, atan(sinh(p.y)))
+        WHEN 'transverse' THEN {_let("q", untwisted, "array(atan2(sinh(q.x), cos(q.y)), asin(sin(q.y) / cosh(q.x)))")}
+        ELSE array(atan2(p.x, -p.y) / cone, pi() / 2 - 2 * atan(pow(hypot(p.x, p.y), 1 / cone))) END"""
+    longitude = _let("x", f"{s}.meridian + degrees(g[0])", "if(abs(x) > 180, x - 360 * sign(x), x)")
+    # A Mercator map may be continued beyond the antimeridian on purpose; the other maps know nothing of it.
+    on_ellipsoid = f"""array(if({s}.method = 'mercator', {s}.meridian + degrees(g[0]), {longitude}),
+                             degrees(g[1] + {_series(_GEODETIC, "sin({j} * g[1])")}))"""
+    position = f"if({s}.method = 'degrees', slice(xy, 1, 2), {_let('p', on_plane, _let('g', on_sphere, on_ellipsoid))})"
 
-    return F.transform(shape, lambda rings: F.transform(rings, lambda ring: F.transform(ring, convert)))
+    converted = f"transform({shape}, rings -> transform(rings, ring -> transform(ring, xy -> {position})))"
+    constants = {
+        "n": f"{s}.flattening / (2 - {s}.flattening)",
+        "e": f"sqrt({s}.flattening * (2 - {s}.flattening))",
+        "cone": cone,
+        "size": size,
+        "start": start,
+    }
+    for name, value in reversed(constants.items()):
+        converted = _let(name, value, converted)
+    return F.expr(converted)

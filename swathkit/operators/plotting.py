@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from swathkit.functions import geometry
 from swathkit.functions.names import ASCENDING, series_label
-from swathkit.operators.dissolve import measure
+from swathkit.operators.dissolve import dissolve_footprints, measure, outline
 from swathkit.operators.summary import distinct_values
-from swathkit.runtime import with_evaluated
+from swathkit.runtime import materialize, with_evaluated
 
 LAYER_KEYS = ["inventory_id", "relative_orbit"]
+FEATURE_COLUMNS = [
+    *LAYER_KEYS,
+    *("feature_no", "scene_time", "acq_date", "platform", "flight_direction", "orbit_code", "n_orbits", "shape"),
+]
 MAP_MARGIN_DEG = 1.0
 
 
@@ -49,8 +53,8 @@ def map_extents(features: DataFrame, margin: float = MAP_MARGIN_DEG) -> DataFram
     )
 
 
-def map_layers(features: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Size, label point, line style and colour of each orbit's outline, from its features and their dissolved tiles.
+def map_layers(features: DataFrame) -> DataFrame:
+    """Each orbit's dissolved outline as ``shape``, with its size, label point, line style and colour.
 
     An ascending orbit is dashed and labelled at its top; any other is solid and labelled at its bottom.
     """
@@ -58,7 +62,9 @@ def map_layers(features: DataFrame, tiles: DataFrame) -> DataFrame:
         F.min_by(F.col("flight_direction").eqNullSafe(ASCENDING), "feature_no").alias("ascends"),
         F.count("*").alias("n_points"),
     )
-    return styles.join(measure(tiles, LAYER_KEYS), LAYER_KEYS).selectExpr(
+    tiles = materialize(dissolve_footprints(features, LAYER_KEYS))
+    joined = styles.join(measure(tiles, LAYER_KEYS), LAYER_KEYS).join(outline(tiles, LAYER_KEYS), LAYER_KEYS)
+    layers = joined.selectExpr(
         *LAYER_KEYS,
         "area",
         *geometry.SIDES,
@@ -68,4 +74,6 @@ def map_layers(features: DataFrame, tiles: DataFrame) -> DataFrame:
         "orbit_code",
         "palette_pos",
         "n_points",
+        "shape",
     )
+    return materialize(layers)

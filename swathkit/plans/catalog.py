@@ -56,7 +56,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     table = stored_catalog(spark, folder)
 
     def stored() -> DataFrame:
-        if not table.versions():
+        if table.last_version() < 0:
             table.upsert(latest_scenes(spark, data_dir), version=0)
         return table.read()
 
@@ -69,7 +69,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     planned = materialize(catalog.plan_upsert(*run_together(spark, stored, usable_records)))
     changes = planned.where("action != 'kept'")
     if not changes.isEmpty():
-        table.upsert(changes, table.versions()[-1] + 1)
+        table.upsert(changes, table.last_version() + 1)
     return planned.select("granule_name", "action", "processing_date", "download_url", "platform")
 
 

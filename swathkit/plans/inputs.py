@@ -7,7 +7,7 @@ from swathkit.operators.pairs import valid_requests
 from swathkit.operators.search import scenes_by_roi
 from swathkit.sources.inventories import read_inventory
 from swathkit.sources.records import accepted
-from swathkit.sources.regions import read_roi
+from swathkit.sources.regions import read_any_roi, read_roi
 from swathkit.sources.tables import read_table
 
 
@@ -21,9 +21,9 @@ def roi_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenes_by_roi(latest_scenes(spark, data_dir), read_table(spark, data_dir, "rois"))
 
 
-def inventory_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_rows(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """The parsed inventories, rejected rows included."""
-    return read_inventory(read_table(spark, data_dir, "inventory_files").select("inventory_id", "body"))
+    return read_inventory(read_table(spark, data_dir, "inventory_files", files).select("inventory_id", "body"))
 
 
 def inventory_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +31,9 @@ def inventory_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(inventory_rows(spark, data_dir))
 
 
-def region_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed region files, rejected rows included."""
-    return read_roi(read_table(spark, data_dir, "roi_files"))
+def region_rows(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
+    """The parsed region files, rejected rows included. Plain ``files`` may be in any known format and system."""
+    return (read_any_roi if files else read_roi)(read_table(spark, data_dir, "roi_files", files))
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:

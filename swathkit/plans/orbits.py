@@ -11,9 +11,9 @@ def _granule_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scenes").select("granule_name").distinct()
 
 
-def read_orbit_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_orbit_listing(spark: SparkSession, data_dir: str, *, files: str | None = None) -> DataFrame:
     """Parse the well-formed names in the orbit listing, and mark the one that is used for each day."""
-    return orbits.mark_first_listed(parse_orbit_names(read_table(spark, data_dir, "orbit_listing")))
+    return orbits.mark_first_listed(parse_orbit_names(read_table(spark, data_dir, "orbit_listing", files)))
 
 
 def extract_orbit_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,36 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swathkit.operators import dissolve, plotting
+from swathkit.functions import geometry
+from swathkit.operators import plotting, summary
 from swathkit.plans.inputs import inventory_features, inventory_rows
 from swathkit.runtime import materialize, output_folder, run_together
 from swathkit.sinks.documents import write_documents
+from swathkit.sinks.figures import map_figures, timeline_figures
 from swathkit.sinks.maps import layer_documents
 from swathkit.sinks.tables import write_table
 from swathkit.sources.records import accepted, rejected
+from swathkit.sources.tables import read_table
 
 
-def inventory_plot_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Prepare every inventory's map and timeline, and return the map's layers, one per orbit.
+def inventory_plot_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files: str | None = None
+) -> DataFrame:
+    """Prepare the data of every inventory's map and timeline, and return the map's layers, one per orbit.
 
     Saves ``plots/INVENTORY_ID/map_layers.geojson`` with the dissolved outlines, and the tables ``map_extents``,
     ``timeline_points`` and ``axis_ticks``. Unreadable inventories and invalid features go to ``quarantine``.
     """
     folder = output_folder(spark, output_dir, "inventory_plot_job")
-    drawn = ("feature_no", "scene_time", "platform", "flight_direction", "orbit_code", "n_orbits", "shape")
-    rows = materialize(inventory_rows(spark, data_dir).select(*plotting.LAYER_KEYS, *drawn, "reject_reason", "raw"))
+    rows = materialize(inventory_rows(spark, data_dir, files).select(*plotting.FEATURE_COLUMNS, "reject_reason", "raw"))
     features = accepted(rows)
 
-    def draw_maps() -> DataFrame:
-        tiles = materialize(dissolve.dissolve_footprints(features, plotting.LAYER_KEYS))
-        outlines = dissolve.outline(tiles, plotting.LAYER_KEYS)
-        layers = materialize(plotting.map_layers(features, tiles).join(outlines, plotting.LAYER_KEYS))
+    def save_layers() -> DataFrame:
+        layers = plotting.map_layers(features)
         write_documents(f"{folder}/plots", layer_documents(layers))
         return layers.drop("shape")
 
     layers, *_ = run_together(
         spark,
-        draw_maps,
+        save_layers,
         lambda: write_table(plotting.map_extents(features), folder, "map_extents"),
         lambda: write_table(plotting.timeline_points(features), folder, "timeline_points"),
         lambda: write_table(plotting.axis_ticks(features), folder, "axis_ticks"),
@@ -41,6 +43,36 @@ def inventory_plot_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     return layers
 
 
+def searched_regions(saved: DataFrame) -> DataFrame:
+    """The box that was searched for each saved inventory, as a ``shape``, where it is known."""
+    boxes = saved.where(geometry.has_valid_sides()).select("inventory_id", geometry.box_of_sides().alias("box"))
+    return boxes.select("inventory_id", geometry.box_shape("box").alias("shape"))
+
+
+def draw_figures(features: DataFrame, regions: DataFrame, folder: str) -> DataFrame:
+    """:func:`inventory_figures` on valid features, with the ``shape`` of ``regions`` drawn on their inventory's map."""
+    key = ["inventory_id"]
+    features = materialize(features.select(*plotting.FEATURE_COLUMNS))
+    table = summary.summarize_inventory(summary.frames_per_date(features, ["feature_no"], key), key)
+    layers, orbits, extents = run_together(
+        features.sparkSession,
+        lambda: plotting.map_layers(features),
+        lambda: materialize(table.join(plotting.axis_ticks(features), plotting.LAYER_KEYS)),
+        lambda: materialize(plotting.map_extents(features)),
+    )
+    marks = features.select(*key, "acq_date", "platform", "flight_direction", "orbit_code", plotting.palette_position())
+    figures = map_figures(extents, layers, regions.select(*key, "shape")) + timeline_figures(marks.distinct(), orbits)
+    write_documents(f"{folder}/plots", *figures)
+    return orbits.drop("max_gap_days")
+
+
+def inventory_figures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Draw ``plots/INVENTORY_ID/map.svg`` and ``timeline.svg``, and return the orbit table that each timeline shows."""
+    regions = searched_regions(read_table(spark, data_dir, "inventory_files"))
+    folder = output_folder(spark, output_dir, "inventory_figures")
+    return draw_figures(inventory_features(spark, data_dir), regions, folder)
+
+
 def inventory_map_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each inventory the map window around its footprints, with a margin of one degree."""
     return plotting.map_extents(inventory_features(spark, data_dir))

@@ -1,4 +1,7 @@
-"""Raw documents read into typed rows. What cannot be used is saved as ``quarantine``, with its reason and text."""
+"""Raw documents read into typed rows. What cannot be used is saved as ``quarantine``, with its reason and text.
+
+With ``files``, a plan reads that file, folder or glob pattern in place of its table.
+"""
 
 from collections.abc import Sequence
 
@@ -10,6 +13,7 @@ from swathkit.plans.inputs import inventory_rows, region_rows
 from swathkit.runtime import materialize, output_folder, with_evaluated
 from swathkit.sinks.tables import write_table
 from swathkit.sources.records import accepted, rejected
+from swathkit.sources.regions import read_any_roi
 from swathkit.sources.replies import read_search_json
 from swathkit.sources.tables import read_table
 
@@ -21,10 +25,12 @@ def _with_quarantine(rows: DataFrame, identifiers: Sequence[str], columns: Seque
     return rows.drop("raw")
 
 
-def read_search_replies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_search_replies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """List every record of the readable search replies, and say whether it is valid."""
     rows = _with_quarantine(
-        read_search_json(read_table(spark, data_dir, "search_replies")),
+        read_search_json(read_table(spark, data_dir, "search_replies", files)),
         ["reply_id", "record_no"],
         ["granule_name", "download_url", "platform", "flight_direction", "relative_orbit", "scene_time", "utc"],
         output_folder(spark, output_dir, "read_search_replies"),
@@ -32,10 +38,13 @@ def read_search_replies(spark: SparkSession, data_dir: str, output_dir: str | No
     return rows.where(F.isnotnull("record_no")).withColumn("is_valid", F.isnull("reject_reason")).drop("reject_reason")
 
 
-def read_inventory_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_inventory_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """List the valid scenes of the saved inventories with their times, orbit codes and bounds."""
+    bounds = F.when(F.isnull("reject_reason"), geometry.bounds("shape"))
     rows = _with_quarantine(
-        with_evaluated(inventory_rows(spark, data_dir), box=geometry.bounds("if(reject_reason IS NULL, shape, NULL)")),
+        with_evaluated(inventory_rows(spark, data_dir, files), box=bounds),
         ["inventory_id", "feature_no"],
         ["granule_name", "platform", "relative_orbit", "scene_time", "acq_date", "utc", "orbit_code", "box.*"],
         output_folder(spark, output_dir, "read_inventory_files"),
@@ -43,18 +52,32 @@ def read_inventory_files(spark: SparkSession, data_dir: str, output_dir: str | N
     return accepted(rows)
 
 
-def list_features(rows: DataFrame, folder: str) -> DataFrame:
-    """:func:`read_roi_features` on rows that a region reader has already produced."""
+def _measured_features(rows: DataFrame, folder: str, *more: str) -> DataFrame:
     measured = with_evaluated(
         rows,
         n_positions=geometry.count_positions("shape"),
         n_holes=F.expr("size(flatten(shape)) - size(shape)"),
         box=geometry.bounds("shape"),
     )
-    columns = ["feature_name", "geometry_type", "n_positions", "n_holes", "box.*"]
+    columns = ["feature_name", "geometry_type", "n_positions", "n_holes", "box.*", *more]
     return accepted(_with_quarantine(measured, ["file_id", "feature_no"], columns, folder))
 
 
-def read_roi_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_roi_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """List every feature of the readable region files with its name, type, size and bounds in degrees."""
-    return list_features(region_rows(spark, data_dir), output_folder(spark, output_dir, "read_roi_features"))
+    folder = output_folder(spark, output_dir, "read_roi_features")
+    return _measured_features(region_rows(spark, data_dir, files), folder)
+
+
+def read_roi_any_projection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files: str | None = None
+) -> DataFrame:
+    """Convert the features of region files in any known format and coordinate system to shapes in degrees.
+
+    Beyond KML and GeoJSON that takes shapefiles and WKT, in UTM and the other conformal projections.
+    """
+    folder = output_folder(spark, output_dir, "read_roi_any_projection")
+    rows = read_any_roi(read_table(spark, data_dir, "roi_files", files))
+    return _measured_features(rows, folder, "file_name", "file_format", "shape")

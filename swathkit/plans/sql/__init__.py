@@ -15,17 +15,19 @@ def _texts(folder: Traversable) -> dict[str, str]:
     return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in scripts}
 
 
-def statements() -> dict[str, str]:
-    """A self-contained statement for each plan that has one, by the plan's name."""
+def with_views(query: str) -> str:
+    """``query`` preceded by the definitions of the views that it needs."""
     views = _texts(files(__name__) / "views")
 
-    def used_by(text: str) -> set[str]:
+    def used_by(text: str) -> list[str]:
         direct = set(re.findall(r"\b(?:FROM|JOIN) (\w+)", text)) & views.keys()
-        return direct.union(*(used_by(views[name]) for name in direct))
+        return sorted(direct.union(*(used_by(views[name]) for name in direct)))
+
+    order = TopologicalSorter({name: used_by(views[name]) for name in used_by(query)}).static_order()
+    definitions = ",\n".join(f"{name} AS (\n{views[name]})" for name in order)
+    return f"WITH {definitions}\nSELECT * FROM (\n{query})" if definitions else query
 
-    def complete(text: str) -> str:
-        order = TopologicalSorter({name: sorted(used_by(views[name])) for name in sorted(used_by(text))}).static_order()
-        definitions = ",\n".join(f"{name} AS (\n{views[name]})" for name in order)
-        return f"WITH {definitions}\nSELECT * FROM (\n{text})" if definitions else text
 
-    return {name: complete(text) for name, text in _texts(files(__name__)).items()}
+def statements() -> dict[str, str]:
+    """A self-contained statement for each plan that has one, by the plan's name."""
+    return {name: with_views(text) for name, text in _texts(files(__name__)).items()}

@@ -1,7 +1,9 @@
 """Parquet tables: replaced whole, or kept current by upserts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,30 +28,42 @@ def write_and_reopen(frame: DataFrame, folder: str, name: str, partition_by: Seq
 class KeyedTable:
     """A Parquet table with one current row per key.
 
-    Each upsert adds a folder ``version=N`` with only the rows that changed, and readers take each key's row from the
-    highest version. An upsert thus costs as much as its own rows, whatever the table's size. A version counts once
-    Spark has marked it with ``_SUCCESS``, so a writer that stops midway leaves the table as it was. There may be one
-    writer at a time.
+    Each upsert adds a folder ``changes/version=N`` with only the rows that changed, and readers take each key's row
+    from the highest version. An upsert thus costs as much as its own rows, whatever the table's size. Now and then the
+    current rows are also saved under ``snapshots``, after which readers no longer open the older folders.
+
+    A folder counts once Spark has marked it with ``_SUCCESS``, so a writer that stops midway leaves the table as it
+    was. There may be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     schema: str
+    versions_per_snapshot: int = 32
+
+    def _committed(self, kind: str, before: int | None = None) -> Iterator[int]:
+        """Versions, newest first. Each is looked at only when it is asked for."""
+        folder = Folder.resolve(self.spark, f"{self.path}/{kind}")
+        found = (int(name.removeprefix("version=")) for name in folder.children() if name.startswith("version="))
+        earlier = sorted((n for n in found if before is None or n < before), reverse=True)
+        return (n for n in earlier if folder.holds(f"version={n}/_SUCCESS"))
 
-    def versions(self) -> list[int]:
-        """The committed versions, ascending."""
-        folder = Folder.resolve(self.spark, self.path)
-        committed = (name for name in folder.children() if name.startswith("version=") and folder.holds(f"{name}/_SUCCESS"))
-        return sorted(int(name.removeprefix("version=")) for name in committed)
+    def last_version(self) -> int:
+        """The highest committed version; -1 for a table that has none."""
+        return next(self._committed("changes"), -1)
 
     def history(self, before: int | None = None) -> DataFrame:
-        """Every row that was ever committed, with its ``version``; only earlier ones if ``before`` is given."""
+        """The current rows among some that they replaced, each with its ``version``. This needs no shuffle."""
+        snapshot = list(islice(self._committed("snapshots", before), 1))
+        changes = list(takewhile(lambda n: n not in snapshot, self._committed("changes", before)))
         schema = StructType.fromDDL(self.schema).add("version", "long")
-        paths = [f"{self.path}/version={n}" for n in self.versions() if before is None or n < before]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        parts = [
+            self.spark.read.load([f"{base}/version={n}" for n in versions], "parquet", schema, basePath=base)
+            for base, versions in ((f"{self.path}/snapshots", snapshot), (f"{self.path}/changes", changes))
+            if versions
+        ]
+        return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], schema).limit(0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a version."""
@@ -57,8 +71,10 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Commit ``rows``, one per key, as ``version``. Repeating a committed version changes nothing."""
-        if version in self.versions():
+        if version <= self.last_version():
             # A streaming batch must still be computed, or its state would not be saved.
             rows.write.format("noop").mode("append").save()
-        else:
-            write_table(rows.select(*StructType.fromDDL(self.schema).names), self.path, f"version={version}")
+            return
+        write_table(rows.select(*StructType.fromDDL(self.schema).names), self.path, f"changes/version={version}")
+        if (version + 1) % self.versions_per_snapshot == 0:
+            write_table(self.read(), self.path, f"snapshots/version={version}")

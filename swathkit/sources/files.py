@@ -4,12 +4,16 @@ Each reader takes a file, a folder or a glob pattern. Ids are hashes of the file
 run; the extra column ``path`` tells which file an id stands for.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swathkit.functions.geometry import SIDES
 from swathkit.functions.names import url_name
+from swathkit.functions.projections import DEGREES
 from swathkit.session import use_utc
+from swathkit.sources.shapefiles import MEMBERS as SHAPEFILE_MEMBERS
 
 
 def path_id(path: Column | str) -> Column:
@@ -48,15 +52,25 @@ def inventories_from_files(spark: SparkSession, path: str, pattern: str = "*.geo
     )
 
 
-def regions_from_files(spark: SparkSession, path: str, buffer_deg: float | None = None, epsg: int = 4326) -> DataFrame:
-    """KML and GeoJSON files as ``roi_files``. ``epsg`` is for GeoJSON that names no system; KML is in degrees."""
-    is_kml = F.col("path").endswith(".kml")
-    named = F.regexp_extract(F.get_json_object("body", "$.crs.properties.name"), r"EPSG:.*?([0-9]+)\z", 1)
-    return read_whole_files(spark, path, "*.{kml,geojson,json}").select(
+def _shapefiles(spark: SparkSession, path: str) -> DataFrame:
+    """``path`` and ``body`` of each shapefile, whose files are found by their common stem."""
+    siblings = re.sub(r"\.shp\Z", ".*", str(path))
+    members = read_whole_files(spark, siblings, f"*.{{{','.join(SHAPEFILE_MEMBERS)}}}")
+    contents = F.map_from_entries(F.collect_list(F.struct(F.substring_index("path", ".", -1), "content")))
+    bundles = members.groupBy(F.regexp_replace("path", r"\.\w+\z", ".shp").alias("path")).agg(contents.alias("contents"))
+    return bundles.where(F.map_contains_key("contents", "shp")).select("path", F.to_json("contents").alias("body"))
+
+
+def regions_from_files(spark: SparkSession, path: str, buffer_deg: float | None = None, epsg: int = DEGREES) -> DataFrame:
+    """KML, GeoJSON, WKT and shapefiles as ``roi_files``. ``epsg`` is for files that name no coordinate system."""
+    texts = read_whole_files(spark, path, "*.{kml,geojson,json,wkt}").select("path", "body")
+    suffix = F.substring_index("path", ".", -1)
+    named = F.regexp_extract(F.get_json_object("body", "$.crs.properties.name"), r"EPSG.*?([0-9]+)\z", 1)
+    return texts.union(_shapefiles(spark, path)).select(
         path_id("path").alias("file_id"),
         url_name("path").alias("file_name"),
-        F.when(is_kml, "kml").otherwise("geojson").alias("file_format"),
-        F.when(is_kml, 4326).otherwise(F.coalesce(named.try_cast("int"), F.lit(epsg))).alias("epsg"),
+        F.when(suffix == "shp", "shapefile").when(suffix == "json", "geojson").otherwise(suffix).alias("file_format"),
+        F.when(suffix == "kml", DEGREES).otherwise(F.coalesce(named.try_cast("int"), F.lit(epsg))).alias("epsg"),
         F.lit(buffer_deg).cast("double").alias("buffer_deg"),
         "body",
         "path",

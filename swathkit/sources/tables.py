@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from swathkit.runtime import spread
 from swathkit.session import use_utc
+from swathkit.sources import files as plain
 
 SCHEMAS = {
     "scenes": """granule_name string, file_name string, download_url string, platform string, flight_direction string,
@@ -31,6 +32,12 @@ SCHEMAS = {
 
 # Tables whose rows are whole documents.
 _DOCUMENT_TABLES = {"search_replies", "inventory_files"}
+_FILE_READERS = {
+    "search_replies": plain.search_replies_from_files,
+    "inventory_files": plain.inventories_from_files,
+    "roi_files": plain.regions_from_files,
+    "orbit_listing": plain.orbit_listing_from_file,
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,8 +45,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, files: str | None = None) -> DataFrame:
+    """Read a table with its declared schema. A table of raw documents can be read from plain ``files`` instead."""
+    if files:
+        return _FILE_READERS[name](spark, files)
     use_utc(spark)
     table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     return spread(table) if name in _DOCUMENT_TABLES else table
