@@ -69,7 +69,7 @@ def list_literal(items: Column) -> Column:
 
 def geojson_geometry(geometry_type: Column, shape: Column) -> Column:
     """A shape as a GeoJSON Polygon or MultiPolygon."""
-    coordinates = F.when(geometry_type == "Polygon", F.to_json(shape[0])).otherwise(F.to_json(shape))
+    coordinates = F.when(geometry_type.startswith("Multi"), F.to_json(shape)).otherwise(F.to_json(shape[0]))
     return fill('{"type":"{}","coordinates":{}}', geometry_type, coordinates)
 
 

@@ -133,23 +133,23 @@ def _edge_near_box_sql(edge: str, box: str) -> str:
         AND least({edge}.y1, {edge}.y2) <= {box}.north AND greatest({edge}.y1, {edge}.y2) >= {box}.south)"""
 
 
-def part_meets_box_sql(part: str, box: str) -> str:
-    """Whether a prepared polygon shares a point with a box.
+def box_reaches_left_sql(x1: str, y1: str, x2: str, y2: str, box: str) -> str:
+    """Whether a corner of the box is on the line from one position to another, or to the left of it.
 
-    Either a corner of the box is inside, or an edge comes near the box and does not leave all four corners strictly
-    on one side. Nothing is divided, so a box that only touches a corner of the polygon is found exactly.
+    Nothing is divided, so a box that only touches one of the two positions is found exactly.
     """
-    rise = f"(e.x2 - e.x1) * ({box}.south - e.y1), (e.x2 - e.x1) * ({box}.north - e.y1)"
-    run = f"(e.y2 - e.y1) * ({box}.west - e.x1), (e.y2 - e.y1) * ({box}.east - e.x1)"
-    return f"""({boxes_meet_sql(f"{part}.box", box)} AND (
-        {_crossings_sql(f"{part}.edges", f"{box}.west", f"{box}.south")} % 2 = 1
-        OR exists({part}.edges, e -> {_edge_near_box_sql("e", box)}
-            AND greatest({rise}) >= least({run}) AND least({rise}) <= greatest({run}))))"""
+    rise = ", ".join(f"({x2} - {x1}) * ({box}.{side} - {y1})" for side in ("south", "north"))
+    run = ", ".join(f"({y2} - {y1}) * ({box}.{side} - {x1})" for side in ("west", "east"))
+    return f"greatest({rise}) >= least({run})"
 
 
 def meets_box(parts: str, box: str) -> Column:
-    """Whether any of the prepared polygons shares a point with the box."""
-    return F.expr(f"exists({parts}, part -> {part_meets_box_sql('part', box)})")
+    """Whether any of the prepared polygons holds a corner of the box, or has an edge that runs through the box."""
+    return F.expr(f"""exists({parts}, p -> {boxes_meet_sql("p.box", box)} AND (
+        {_crossings_sql("p.edges", f"{box}.west", f"{box}.south")} % 2 = 1
+        OR exists(p.edges, e -> {_edge_near_box_sql("e", box)}
+            AND {box_reaches_left_sql("e.x1", "e.y1", "e.x2", "e.y2", box)}
+            AND {box_reaches_left_sql("e.x2", "e.y2", "e.x1", "e.y1", box)})))""")
 
 
 def sectioned_parts(shape: str, edges_per_section: int = 32) -> Column:

@@ -55,12 +55,12 @@ def colorize_lines(lines: DataFrame, ramps: DataFrame, scales: Sequence[Scale] =
     lookups = palettes(ramps, scales).groupBy("ramp").agg(F.struct(*map(by_shade, CHANNELS)).alias("palette"))
     shades = (F.when(F.col("ramp") == scale.ramp, F.transform("samples", scale.shade)) for scale in scales)
     shaded = with_evaluated(lines.withColumn("ramp", choose_ramp()), shades=F.coalesce(*shades, F.array()))
-    return (
-        shaded.join(F.broadcast(lookups), "ramp", "left")
-        .withColumns({channel: looked_up(channel) for channel in CHANNELS})
-        .withColumn("alpha", F.expr(f"transform(shades, shade -> if(shade IS NULL, 0S, {OPAQUE}S))"))
-        .drop("samples", "shades", "palette")
+    colored = with_evaluated(
+        shaded.join(F.broadcast(lookups), "ramp", "left"),
+        **{channel: looked_up(channel) for channel in CHANNELS},
+        alpha=F.expr(f"transform(shades, shade -> if(shade IS NULL, 0S, {OPAQUE}S))"),
     )
+    return colored.drop("samples", "shades", "palette")
 
 
 def color_totals(colored_lines: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """How much ground scenes cover: of a region, of a pair, and of the world."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swathkit.functions import geometry
 from swathkit.operators.catalog import PASS_KEYS
 from swathkit.operators.dissolve import dissolve_footprints, measure, merge_tiles
 from swathkit.operators.pairs import INVENTORY_PASS, PAIR_KEYS, ROLES
+from swathkit.operators.spatial_join import confirm, is_candidate, split_parts
 from swathkit.operators.summary import date_gap
 from swathkit.runtime import materialize, with_evaluated
 
@@ -76,19 +76,17 @@ def coverage_grid(scenes: DataFrame, cells_per_degree: int = 2) -> DataFrame:
     """Granules, dates and orbits per map cell and year. A granule counts in every cell that its footprint touches."""
     n = cells_per_degree
 
-    def touched(low: str, high: str, limit: int) -> str:
-        ends = f"ceil(b.{low} * {n}) - 1", f"floor(b.{high} * {n})"
-        return "sequence({}, {})".format(*(f"int(least(greatest({end}, {-limit * n}), {limit * n - 1}))" for end in ends))
+    def touched(low: str, high: str, limit: int) -> Column:
+        ends = F.ceil(F.col(f"_bounds.{low}") * n) - 1, F.floor(F.col(f"_bounds.{high}") * n)
+        on_map = (F.least(F.greatest(end, F.lit(-limit * n)), F.lit(limit * n - 1)).cast("int") for end in ends)
+        return F.explode(F.sequence(*on_map))
 
-    cells = F.expr(f"""array_distinct(flatten(flatten(transform(parts.box, b ->
-        transform({touched("west", "east", 180)}, x ->
-            transform({touched("south", "north", 90)}, y -> named_struct('cell_x', x, 'cell_y', y)))))))""")
     cell_box = F.expr(f"""named_struct(
         'south', cell_y / {n}, 'north', (cell_y + 1) / {n}, 'west', cell_x / {n}, 'east', (cell_x + 1) / {n})""")
-    candidates = with_evaluated(scenes, parts=geometry.prepared_parts("shape")).select(*PASS_KEYS, "parts", F.inline(cells))
+    cells = split_parts(scenes).withColumn("cell_x", touched("west", "east", 180))
+    cells = with_evaluated(cells.withColumn("cell_y", touched("south", "north", 90)), box=cell_box)
     return (
-        with_evaluated(candidates, cell=cell_box)
-        .where(geometry.meets_box("parts", "cell"))
+        confirm(cells.where(is_candidate()))
         .groupBy("cell_x", "cell_y", F.year("acq_date").alias("acq_year"))
         .agg(
             F.count("*").alias("n_granules"),

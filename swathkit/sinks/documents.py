@@ -34,21 +34,21 @@ class Layout(NamedTuple):
 
 
 class Documents(NamedTuple):
-    """Documents of one layout, given as rows of ``path``, ``position`` and ``entry``."""
-
-    layout: Layout
-    rows: DataFrame
+    """Documents of one layout. Each of the ``rows`` gives one ``entry`` of the document at ``path``.
 
+    A document's entries are written in the order of the text ``position``.
+    """
 
-def documents(frame: DataFrame, layout: Layout, path: Column, position: Column, entry: Column) -> Documents:
-    """One entry per row of ``frame``. The entries of a ``path`` are written in the order of the text ``position``."""
-    columns = path.alias("path"), position.cast("string").alias("position"), entry.cast("binary").alias("entry")
-    return Documents(layout, frame.select(*columns))
+    rows: DataFrame
+    layout: Layout
+    path: Column
+    position: Column
+    entry: Column
 
 
-def even_if_empty(frame: DataFrame, layout: Layout, path: Column) -> Documents:
+def even_if_empty(rows: DataFrame, layout: Layout, path: Column) -> Documents:
     """Documents that must be written whether or not any entry is given for them."""
-    return documents(frame, layout, path, F.lit(""), F.lit(None))
+    return Documents(rows, layout, path, F.lit(""), F.lit(None))
 
 
 def numeric_position(number: Column) -> Column:
@@ -183,10 +183,22 @@ def write_documents(folder: str, *kinds: Documents) -> None:
     Entries are partitioned by range, not by document, so a document that holds a large share of all rows is rendered,
     sorted and written by as many tasks as that share needs. A second stage only concatenates the finished bytes of
     documents that cross a range boundary. No task holds more than one batch of entries.
+
+    Entries are rendered after the shuffle, so columns of the same name must have the same type in all ``kinds``.
     """
     layouts = list(dict.fromkeys(kind.layout for kind in kinds))
-    rows = reduce(DataFrame.union, (kind.rows.withColumn("layout", F.lit(layouts.index(kind.layout))) for kind in kinds))
-    ordered = rows.repartitionByRange("path", "position").sortWithinPartitions("path", "position").drop("position")
+    addressed = (
+        kind.rows.withColumns({"_kind": F.lit(n), "_path": kind.path, "_position": kind.position.cast("string")})
+        for n, kind in enumerate(kinds)
+    )
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), addressed)
+    entry = F.coalesce(*(F.when(F.col("_kind") == n, kind.entry.cast("binary")) for n, kind in enumerate(kinds)))
+    layout = F.lit([layouts.index(kind.layout) for kind in kinds])[F.col("_kind")]
+    ordered = (
+        rows.repartitionByRange("_path", "_position")
+        .sortWithinPartitions("_path", "_position")
+        .select(F.col("_path").alias("path"), layout.alias("layout"), entry.alias("entry"))
+    )
 
     with _desks(rows.sparkSession, folder) as open_desk:
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from swathkit.functions.formats import fill, xml_escape
 from swathkit.functions.names import ASCENDING, PLATFORMS
-from swathkit.sinks.documents import Documents, Layout, documents
+from swathkit.sinks.documents import Documents, Layout
 
 # Both figures draw inside a frame that starts this many pixels from the top left.
 _INSET = 70
@@ -37,7 +37,7 @@ def _color() -> Column:
 
 def _marks(frame: DataFrame, layout: Layout, name: str, depth: int, element: Column) -> Documents:
     """One element per row; those of a greater ``depth`` are drawn on top."""
-    return documents(frame, layout, fill(f"{{}}/{name}", "inventory_id"), fill(f"{depth}{{}}", element), element)
+    return Documents(frame, layout, fill(f"{{}}/{name}", "inventory_id"), fill(f"{depth}{{}}", element), element)
 
 
 def map_figures(extents: DataFrame, layers: DataFrame, regions: DataFrame) -> list[Documents]:

@@ -13,8 +13,8 @@ from swathkit.functions.names import product_path
 from swathkit.operators.coloring import colorize_lines
 from swathkit.operators.products import OVERVIEW_FACTORS, PRODUCT_KEYS, distinct_lines, overviews
 from swathkit.runtime import materialize
-from swathkit.sinks.documents import Layout, documents, numeric_position, write_documents
-from swathkit.sinks.tiff_format import encode_header, encode_tile
+from swathkit.sinks.documents import Documents, Layout, numeric_position, write_documents
+from swathkit.sinks.tiff_format import encode_header, encode_tiles
 
 TILE_SIZE = 256
 
@@ -32,33 +32,41 @@ def _grids(lines: DataFrame, tile_size: int) -> DataFrame:
     return extents.select(*PRODUCT_KEYS, F.struct("width", "height", "north", "west", "step_deg", fitted).alias("grid"))
 
 
-def _runs(lines: DataFrame, ramps: DataFrame | None, factors: Sequence[int]) -> DataFrame:
-    """Adjacent pixels of every resolution as ``values`` from ``row_no``, ``col_no`` on: floats, or packed RGBA."""
-    full = lines.selectExpr(*PRODUCT_KEYS, "1 AS factor", "row_no", "0 AS col_no", "samples")
+def _tiles(lines: DataFrame, grids: DataFrame, factors: Sequence[int], tile_size: int) -> DataFrame:
+    """Every tile of every resolution, also those without data, with its ``runs`` of adjacent pixels."""
+    pieces = F.expr(f"""transform(sequence(0, size(samples) - 1, {tile_size}), start ->
+        named_struct('col_no', start, 'samples', slice(samples, start + 1, {tile_size})))""")
+    full = lines.where("size(samples) > 0").select(*PRODUCT_KEYS, F.lit(1).alias("factor"), "row_no", F.inline(pieces))
     blocks = overviews(lines, factors)
     runs = full.union(blocks.selectExpr(*PRODUCT_KEYS, "factor", "block_row", "block_col", "array(float(mean_value))"))
-    if ramps is None:
-        return runs.withColumn("values", F.expr("transform(samples, v -> if(abs(v) < float('inf'), v, float('nan')))"))
-    packed = "transform(alpha, (a, i) -> red[i] | shiftleft(green[i], 8) | shiftleft(blue[i], 16) | shiftleft(a, 24))"
-    return colorize_lines(runs, ramps).withColumn("values", F.expr(packed))
-
-
-def _tiles(runs: DataFrame, grids: DataFrame, factors: Sequence[int]) -> DataFrame:
-    """Every tile of every resolution with its ``runs``, also those in which no pixel has data."""
-    pieces = F.expr("""transform(sequence(0, size(values) - 1, grid.tile_size), start -> named_struct(
-        'tile_col', (col_no + start) div grid.tile_size,
-        'run', named_struct('offset', row_no % grid.tile_size * grid.tile_size + (col_no + start) % grid.tile_size,
-                            'values', slice(values, start + 1, grid.tile_size))))""")
-    image = [*PRODUCT_KEYS, "grid", "factor"]
-    filled = runs.where("size(values) > 0").join(grids, PRODUCT_KEYS)
-    filled = filled.select(*image, F.expr("row_no div grid.tile_size AS tile_row"), F.inline(pieces))
-    blank = (
+
+    tile = [*PRODUCT_KEYS, "factor", "tile_row", "tile_col"]
+    filled = (
+        runs.withColumns({f"tile_{axis}": F.expr(f"{axis}_no div {tile_size}") for axis in ("row", "col")})
+        .groupBy(*tile)
+        .agg(F.collect_list(F.struct("row_no", "col_no", "samples")).alias("runs"))
+    )
+    return (
         grids.withColumn("factor", F.explode(F.lit([1, *factors])))
-        .withColumn("tile_row", F.expr("explode(sequence(0, (grid.height - 1) div (factor * grid.tile_size)))"))
-        .withColumn("tile_col", F.expr("explode(sequence(0, (grid.width - 1) div (factor * grid.tile_size)))"))
+        .withColumn("tile_row", F.expr(f"explode(sequence(0, (grid.height - 1) div (factor * {tile_size})))"))
+        .withColumn("tile_col", F.expr(f"explode(sequence(0, (grid.width - 1) div (factor * {tile_size})))"))
+        .join(filled.hint("merge"), tile, "left")
+        .withColumn("runs", F.coalesce("runs", F.array()))
     )
-    both = filled.unionByName(blank, allowMissingColumns=True)
-    return both.groupBy(*image, "tile_row", "tile_col").agg(F.collect_list("run").alias("runs"))
+
+
+def _compressed(tiles: DataFrame, ramps: DataFrame | None) -> DataFrame:
+    """Each tile with its ``data``: deflated floats, or deflated colours if there are ``ramps``."""
+    pixels = tiles.withColumn("samples", F.flatten("runs.samples"))
+    if ramps is None:
+        values = "transform(samples, v -> if(abs(v) < float('inf'), v, float('nan')))"
+    else:
+        pixels = colorize_lines(pixels, ramps)
+        values = "transform(alpha, (a, i) -> red[i] | green[i] << 8 | blue[i] << 16 | a << 24)"
+    offsets = "transform(runs, run -> run.row_no % grid.tile_size * grid.tile_size + run.col_no % grid.tile_size)"
+    lengths = "transform(runs, run -> size(run.samples))"
+    data = F.arrow_udf(encode_tiles, "binary")(*map(F.expr, ("grid.tile_size", offsets, lengths, values)))
+    return pixels.select(*tiles.drop("runs").columns, data.alias("data"))
 
 
 def write_geotiffs(
@@ -75,12 +83,10 @@ def write_geotiffs(
     """
     is_rgba = ramps is not None
     lines = materialize(distinct_lines(lines))
-    compress = F.udf(lambda runs, size: encode_tile(runs, size, is_rgba), "binary", useArrow=True)
+    tiles = materialize(_compressed(_tiles(lines, _grids(lines, tile_size), factors, tile_size), ramps))
+
     # Coarse overviews come first, so that a viewer can show something after reading only the start of the file.
     position = F.concat(*map(numeric_position, (max(factors) - F.col("factor"), F.col("tile_row"), F.col("tile_col"))))
-    tiles = _tiles(_runs(lines, ramps, factors), _grids(lines, tile_size), factors)
-    tiles = materialize(tiles.withColumn("data", compress("runs", "grid.tile_size")).drop("runs"))
-
     describe = F.udf(lambda grid, sizes: encode_header(grid, sizes, is_rgba), "binary", useArrow=True)
     listed = F.sort_array(F.collect_list(F.struct(position, "factor", F.length("data").alias("size"))))
     headers = materialize(
@@ -90,8 +96,8 @@ def write_geotiffs(
         .drop("tiles")
     )
 
-    path, data, plain = product_path(".tif"), F.col("data"), Layout()
-    write_documents(folder, documents(headers, plain, path, F.lit(""), data), documents(tiles, plain, path, position, data))
+    path, pieces = product_path(".tif"), ((headers, F.lit("")), (tiles, position))
+    write_documents(folder, *(Documents(rows, Layout(), path, place, F.col("data")) for rows, place in pieces))
     return headers.select(
         *PRODUCT_KEYS,
         path.alias("file_path"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swathkit.functions.formats import fill, geojson_feature, geojson_geometry
-from swathkit.sinks.documents import Documents, documents, numeric_position
+from swathkit.sinks.documents import Documents, numeric_position
 from swathkit.sinks.inventories import FEATURE_COLLECTION
 
 
@@ -20,4 +20,4 @@ def layer_documents(layers: DataFrame) -> Documents:
     """Each inventory's ``map_layers.geojson``, with one feature per orbit."""
     feature = outline_feature(layers.drop("inventory_id", "shape").columns)
     path = fill("{}/map_layers.geojson", "inventory_id")
-    return documents(layers, FEATURE_COLLECTION, path, numeric_position(F.col("relative_orbit")), feature)
+    return Documents(layers, FEATURE_COLLECTION, path, numeric_position(F.col("relative_orbit")), feature)

@@ -5,6 +5,7 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Row
 
 _TYPE_CODES = {"s": 2, "H": 3, "I": 4, "d": 12, "Q": 16}
@@ -27,12 +28,15 @@ _RGBA_TAGS = {
 _GEO_KEYS = [1, 1, 0, 3, 1024, 0, 1, 2, 1025, 0, 1, 1, 2048, 0, 1, 4326]
 
 
-def encode_tile(runs: list[Row], tile_size: int, is_rgba: bool) -> bytes:
-    """A deflated square tile that holds each run's ``values`` from its ``offset`` on, and no data elsewhere."""
-    pixels = np.zeros(tile_size**2, "<i4") if is_rgba else np.full(tile_size**2, np.nan, "<f4")
-    for offset, values in runs:
-        pixels[offset : offset + len(values)] = values
-    return zlib.compress(pixels.tobytes())
+def encode_tiles(sizes: pa.Array, offsets: pa.Array, lengths: pa.Array, values: pa.Array) -> pa.Array:
+    """Deflated square tiles. Each holds its ``values`` in runs of ``lengths`` from ``offsets`` on; the rest is no data."""
+    encoded = []
+    for size, *lists in zip(sizes.to_pylist(), offsets, lengths, values):
+        starts, counts, filled = (one.values.to_numpy() for one in lists)
+        pixels = np.full(size * size, np.nan, "<f4") if filled.dtype.kind == "f" else np.zeros(size * size, "<i4")
+        pixels[np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(len(filled))] = filled
+        encoded.append(zlib.compress(pixels.tobytes()))
+    return pa.array(encoded, pa.binary())
 
 
 def _pack(images: list[dict], is_big: bool) -> bytes:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from swathkit.operators.ranking import number_rows
 from swathkit.runtime import shared_folder
-from swathkit.sinks.documents import Layout, documents, even_if_empty, numeric_position, write_documents, write_files
+from swathkit.sinks.documents import Documents, Layout, even_if_empty, numeric_position, write_documents, write_files
 from swathkit.sinks.tables import KeyedTable
 from tests.support.compare import assert_same_rows, tuples
 
@@ -33,7 +33,7 @@ def test_a_document_written_by_many_tasks_is_whole_and_in_order(spark, many_rang
     (out / "large.json").write_text("an older version")
     (out / "unrelated.json").write_text("0")
 
-    entries = documents(rows, layout, F.col("path"), numeric_position(F.col("n")), F.col("n").cast("string"))
+    entries = Documents(rows, layout, F.col("path"), numeric_position(F.col("n")), F.col("n").cast("string"))
     write_documents(out, entries, even_if_empty(blanks, layout, F.col("path")))
     expected = {"empty.json": [], "unrelated.json": 0}
     for n in range(3000):
