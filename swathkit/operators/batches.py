@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from swathkit.functions.colors import PHASE, is_kind
 from swathkit.functions.names import pair_folder
+from swathkit.operators.lookup import Lookup
 from swathkit.operators.pairs import PAIR_KEYS
 from swathkit.operators.ranking import number_rows
 from swathkit.operators.summary import SCENE_GB
@@ -36,7 +37,8 @@ def stage_tasks(requests: DataFrame, product_lines: DataFrame) -> DataFrame:
     grids = numbered.groupBy("batch_id").agg(
         F.expr("count_if(size(gbox) = 4) = count(*) AND min(gbox) <=> max(gbox) AS common_grid")
     )
-    return numbered.join(grids, "batch_id").select(
+    judged = Lookup.of(grids, ["batch_id"]).join_to(numbered, "pair_id")
+    return judged.select(
         "batch_id",
         F.col("index").cast("int").alias("array_index"),
         "pair_id",
@@ -58,7 +60,8 @@ def shared_downloads(pairs: DataFrame) -> DataFrame:
         ((F.count("*") - 1) * SCENE_GB).alias("saved_gb"),
     )
     urls = materialize(urls)
-    return urls.join(urls.groupBy("batch_id").agg((F.count("*") * SCENE_GB).alias("batch_gb")), "batch_id")
+    totals = urls.groupBy("batch_id").agg((F.count("*") * SCENE_GB).alias("batch_gb"))
+    return Lookup.of(totals, ["batch_id"]).join_to(urls, "download_url")
 
 
 def _walk_network(nodes: pa.Table) -> pa.Table:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from swathkit.functions import geometry, names
 from swathkit.functions.values import derived_times, exact_time, first_reason, orbit_number
+from swathkit.operators.lookup import Lookup
 from swathkit.operators.ranking import first_per_group
+from swathkit.runtime import materialize
 
 PASS_KEYS = ("relative_orbit", "acq_date")
 
@@ -128,16 +130,17 @@ def parse_scene_names(scenes: DataFrame) -> DataFrame:
 def find_superseded(scenes: DataFrame) -> DataFrame:
     """The dated granules for which a later product of the same acquisition exists, with that product's name."""
     acquisition = ["satellite", "processing_level", "beam_mode", "relative_orbit", "frame_number", "scene_time"]
-    products = scenes.withColumn("satellite", names.satellite("granule_name"))
+    named = scenes.withColumn("satellite", names.satellite("granule_name"))
+    products = materialize(named.select(*acquisition, "granule_name", "processing_date").dropna())
     current = F.max(F.struct("processing_date", "granule_name"))["granule_name"]
     repeated = (
         products.groupBy(*acquisition)
         .agg(current.alias("replaced_by"), F.count("*").alias("n_in_group"))
         .where("n_in_group > 1")
     )
-    # Null keys join nothing, which leaves out the granules whose acquisition is not fully known.
     return (
-        products.join(repeated, acquisition)
+        Lookup.of(repeated, acquisition)
+        .join_to(products, "granule_name")
         .where("granule_name != replaced_by")
         .select("granule_name", "replaced_by", "n_in_group")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from swathkit.functions.colors import AMPLITUDE, N_SHADES, SCALES, Scale, choose_ramp
 from swathkit.operators.estimates import quantiles
+from swathkit.operators.lookup import Lookup
 from swathkit.operators.products import PRODUCT_KEYS, distinct_lines, finite_pixels
 from swathkit.runtime import with_evaluated
 
@@ -78,7 +79,7 @@ def color_totals(colored_lines: DataFrame) -> DataFrame:
 
 def color_stretch(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """Per batch and kind of product, the values at 2%, 50% and 98% of all samples that have a colour."""
-    batched = distinct_lines(lines).join(requests.select("pair_id", "batch_id"), "pair_id")
+    batched = Lookup.of(requests.select("pair_id", "batch_id"), ["pair_id"]).join_to(distinct_lines(lines), "row_no")
     samples = finite_pixels(batched.select("batch_id", choose_ramp().alias("ramp"), "samples"))
     colorable = samples.where((F.col("ramp") != AMPLITUDE.ramp) | (F.col("value") > 0))
     levels = {"vmin": 0.02, "vmid": 0.5, "vmax": 0.98}

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swathkit.operators.lookup import Lookup
 from swathkit.runtime import materialize
 
 # A graph with at most this many links, 16 MB of them, is finished by one task.
@@ -28,14 +29,19 @@ def _label_small_graph(links: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "component": nodes[label_nodes(len(nodes), *np.split(ends, 2))]})
 
 
-def with_component(frame: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
-    """Set the column ``name`` to the component of ``node``. A node without links is its own component."""
-    joined = frame.join(components.toDF(node, "_component"), node, "left")
-    return joined.withColumn(name, F.coalesce("_component", node)).drop("_component")
+def to_components(frame: DataFrame, components: Lookup, node: str, spread_by: str) -> DataFrame:
+    """Replace each value of the column ``node`` by its component. A node without links is its own."""
+    joined = components.renamed(node=node).join_to(frame, spread_by, "left")
+    return joined.withColumn(node, F.coalesce("component", node)).drop("component")
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """``node`` and ``component``, which is one of its nodes, for every linked node; links are bigints ``a`` and ``b``.
+def between_components(links: DataFrame, components: Lookup) -> DataFrame:
+    """The links with each end replaced by its component, without those that stay inside one."""
+    return to_components(to_components(links, components, "a", "b"), components, "b", "a").where("a != b")
+
+
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Lookup:
+    """The ``component`` of every linked ``node``, named after one of its nodes. Links are bigints ``a`` and ``b``.
 
     While the graph is too large for a task it is contracted: every node takes the name of whichever of itself and its
     neighbours hashes lowest, and links inside one name vanish. Each step is expected to remove at least a quarter of
@@ -48,12 +54,15 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         seed = F.lit(len(contractions))
         lower = F.when(F.xxhash64("a", seed) < F.xxhash64("b", seed), F.col("a")).otherwise(F.col("b"))
         offers = links.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))
-        names = materialize(offers.groupBy("node").agg(F.min_by("offer", F.xxhash64("offer", seed)).alias("name")))
-        contractions.append(names)
-        renamed = with_component(with_component(links, names, "a", "a"), names, "b", "b").where("a != b")
+        names = offers.groupBy("node").agg(F.min_by("offer", F.xxhash64("offer", seed)).alias("component"))
+        contractions.append(Lookup.of(names, ["node"]))
+        renamed = between_components(links, contractions[-1])
         links = materialize(renamed.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
-    components = links.groupBy().applyInArrow(_label_small_graph, "node bigint, component bigint")
+    labels = links.groupBy().applyInArrow(_label_small_graph, "node bigint, component bigint")
+    components = Lookup.of(labels, ["node"])
     for names in reversed(contractions):
-        components = with_component(names, components, "name", "component").select("node", "component")
+        members = names.table.selectExpr("node AS member", "component AS node")
+        labels = to_components(members, components, "node", "member").selectExpr("member AS node", "node AS component")
+        components = Lookup.of(labels, ["node"])
     return components

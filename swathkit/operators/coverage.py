@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from swathkit.operators.catalog import PASS_KEYS
 from swathkit.operators.dissolve import dissolve_footprints, measure, merge_tiles
+from swathkit.operators.lookup import Lookup
 from swathkit.operators.pairs import INVENTORY_PASS, PAIR_KEYS, ROLES
 from swathkit.operators.spatial_join import confirm, is_candidate, split_parts
 from swathkit.operators.summary import date_gap
@@ -67,7 +68,8 @@ def common_ground(requests: DataFrame, features: DataFrame) -> DataFrame:
     together = measure(merge_tiles(sides.join(covers, INVENTORY_PASS), PAIR_KEYS), PAIR_KEYS)
     twice = F.expr("least(reference_area + secondary_area - area, reference_area, secondary_area, area)")
     areas = apart.join(together, PAIR_KEYS).withColumn("common_area", F.when(twice > _NO_AREA, twice).otherwise(0.0))
-    return requests.join(areas, PAIR_KEYS).selectExpr(
+    measured = Lookup.of(areas, PAIR_KEYS).join_to(requests, "pair_id")
+    return measured.selectExpr(
         "pair_id", "reference_area", "secondary_area", "common_area", "try_divide(common_area, area) AS common_share"
     )
 

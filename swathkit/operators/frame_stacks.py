@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swathkit.functions.geometry import bounds_sql, edges_sql
-from swathkit.operators.components import connected_components, with_component
+from swathkit.operators.components import connected_components, to_components
+from swathkit.operators.lookup import Lookup
 from swathkit.runtime import materialize, with_evaluated
 
 # Repeat views differ by less than one step in place and in tilt, and different frames by more than two.
@@ -60,6 +61,7 @@ def cluster_footprints(
     shifts = F.expr(f"array({', '.join(f'array{shift}' for shift in product((-1, 0, 1), repeat=len(axes)))})")
     shifted = {axis: F.pmod(F.col(axis) + F.col("shift")[n], F.lit(n_cells[axis])) for n, axis in enumerate(axes)}
     around = cells.select(*cell, F.col("node").alias("a"), F.explode(shifts).alias("shift")).withColumns(shifted)
-    links = around.join(cells, cell).groupBy("a").agg(F.max_by("node", F.struct("count", *axes)).alias("b"))
-    stacks = with_component(cells, connected_components(links), "node", "stack_id")
-    return placed.join(stacks, cell).select("granule_name", "relative_orbit", "stack_id")
+    fullest = F.max_by("node", F.struct("count", *axes))
+    links = around.join(cells.hint("merge"), cell).groupBy("a").agg(fullest.alias("b"))
+    stacks = Lookup.of(to_components(cells, connected_components(links), "node", "count"), cell)
+    return stacks.join_to(placed, "granule_name").selectExpr("granule_name", "relative_orbit", "node AS stack_id")

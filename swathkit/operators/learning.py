@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swathkit.functions import geometry
-from swathkit.functions.colors import COHERENCE
+from swathkit.functions.colors import COHERENCE, is_kind
 from swathkit.functions.values import first_reason, if_positive, is_finite
-from swathkit.operators.products import describe_products, main_lines
+from swathkit.operators.products import describe_products
 from swathkit.operators.stacks import DAYS_PER_YEAR
 from swathkit.operators.summary import SCENE_GB
 from swathkit.runtime import materialize, with_evaluated
@@ -69,8 +69,9 @@ def predict_pair_coherence(requests: DataFrame, lines: DataFrame) -> DataFrame:
 
     Coherence decays with the days between the two dates, varies with the season, and rises with filtering.
     """
-    products = describe_products(main_lines(lines, COHERENCE.ramp))
-    rows = requests.join(products.selectExpr("pair_id", "mean_value AS actual_coherence"), "pair_id", "left")
+    products = describe_products(lines.where(is_kind(COHERENCE.ramp)))
+    labels = products.groupBy("pair_id").agg(F.min_by("mean_value", "file_name").alias("actual_coherence"))
+    rows = requests.join(labels, "pair_id", "left")
     rows = rows.withColumn("data_split", _data_split("actual_coherence", F.col("pair_id") % 5 == 0))
 
     days = F.abs(F.date_diff("secondary_date", "reference_date"))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from swathkit.functions.names import url_name
 from swathkit.functions.values import first_reason, is_finite, orbit_number, request_date
-from swathkit.operators.orbits import ORBIT_BASE_URL, match_orbits, orbit_url
-from swathkit.runtime import materialize, with_evaluated
+from swathkit.operators.lookup import Lookup
+from swathkit.operators.orbits import ORBIT_BASE_URL, match_first_orbit, orbit_url
+from swathkit.runtime import with_evaluated
 from swathkit.sources.records import accepted, is_readable, reject_where
 
 ROLES = ("reference", "secondary")
@@ -44,27 +45,28 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return accepted(check_requests(requests))
 
 
-def index_passes(inventory_rows: DataFrame) -> DataFrame:
+def index_passes(inventory_rows: DataFrame) -> Lookup:
     """The ``urls`` of each inventory, orbit and date in file order, from the rows of ``read_inventory``.
 
-    Every readable inventory has a row, if need be with no orbit. A list is part of one document and so no longer than
-    that. The index is computed once, because pairs look into it three times.
+    Every readable inventory has a row, if need be with no orbit. No list is longer than the document that it comes from.
     """
     is_valid = F.isnull("reject_reason")
     keys = (F.when(is_valid, F.col(name)).alias(name) for name in ("relative_orbit", "acq_date"))
     in_file_order = F.sort_array(F.collect_list(F.when(is_valid, F.struct("feature_no", "download_url"))))
-    readable = inventory_rows.where(is_readable())
-    return materialize(readable.groupBy("inventory_id", *keys).agg(in_file_order["download_url"].alias("urls")))
+    passes = inventory_rows.where(is_readable()).groupBy("inventory_id", *keys)
+    return Lookup.of(passes.agg(in_file_order["download_url"].alias("urls")), INVENTORY_PASS)
 
 
-def with_scenes(requests: DataFrame, passes: DataFrame) -> DataFrame:
+def with_scenes(requests: DataFrame, passes: Lookup) -> DataFrame:
     """Add each role's ``_urls`` and ``_scenes`` to checked requests, and reject those without a readable inventory."""
-    readable = passes.select("inventory_id", F.lit(True).alias("has_inventory")).distinct()
-    pairs = reject_where(requests.join(readable, "inventory_id", "left"), no_inventory=F.isnull("has_inventory"))
+    readable = passes.table.select("inventory_id", F.lit(True).alias("has_inventory")).distinct()
+    pairs = Lookup(readable, ["inventory_id"], passes.is_small).join_to(requests, "pair_id", "left")
+    pairs = reject_where(pairs, no_inventory=F.isnull("has_inventory"))
     for role in ROLES:
-        day, urls = f"{role}_date", f"{role}_urls"
+        urls = f"{role}_urls"
         pairs = (
-            pairs.join(passes.withColumnRenamed("acq_date", day), ["inventory_id", "relative_orbit", day], "left")
+            passes.renamed(acq_date=f"{role}_date")
+            .join_to(pairs, "pair_id", "left")
             .withColumn(urls, F.coalesce("urls", F.array()))
             .withColumn(f"{role}_scenes", F.transform(urls, url_name))
             .drop("urls")
@@ -79,11 +81,11 @@ def reject_without_scenes(pairs: DataFrame) -> DataFrame:
 
 def with_template(requests: DataFrame, templates: DataFrame) -> DataFrame:
     """Add each checked request's ``template``, and reject those that name one which is missing or unreadable."""
-    joined = requests.join(templates, "template_id", "left")
+    joined = Lookup.of(templates, ["template_id"]).join_to(requests, "pair_id", "left")
     return reject_where(joined, no_template=F.isnotnull("template_id") & F.isnull("template"))
 
 
-def resolve_pairs(requests: DataFrame, passes: DataFrame, orbits: DataFrame, base_url: str = ORBIT_BASE_URL) -> DataFrame:
+def resolve_pairs(requests: DataFrame, passes: Lookup, orbits: Lookup, base_url: str = ORBIT_BASE_URL) -> DataFrame:
     """Add scenes, each role's ``_orbit`` file, ``use_precise`` and the list of ``downloads`` to checked requests.
 
     A date's orbit file goes by its first scene. Without the reference's file the secondary's is not fetched either,
@@ -91,8 +93,7 @@ def resolve_pairs(requests: DataFrame, passes: DataFrame, orbits: DataFrame, bas
     """
     pairs = with_scenes(requests, passes)
     for role in ROLES:
-        files = orbits.withColumnRenamed("orbit_file", f"{role}_orbit").drop("n_candidates")
-        pairs = match_orbits(pairs, files, F.get(f"{role}_scenes", 0))
+        pairs = match_first_orbit(pairs, orbits, f"{role}_scenes", f"{role}_orbit", "pair_id")
     orbit_urls = F.array_compact(F.array(*(orbit_url(f"{role}_orbit", base_url) for role in ROLES)))
     return (
         pairs.withColumn("secondary_orbit", F.when(F.isnotnull("reference_orbit"), F.col("secondary_orbit")))
@@ -101,7 +102,7 @@ def resolve_pairs(requests: DataFrame, passes: DataFrame, orbits: DataFrame, bas
     )
 
 
-def audit_requests(requests: DataFrame, passes: DataFrame, templates: DataFrame) -> DataFrame:
+def audit_requests(requests: DataFrame, passes: Lookup, templates: DataFrame) -> DataFrame:
     """Each raw request's ``status``, which is ``ok`` or the first reason why it cannot work, and its signed span."""
     checked = reject_where(check_requests(requests), same_date=F.expr("reference_date = secondary_date"))
     return reject_without_scenes(with_template(with_scenes(checked, passes), templates)).select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swathkit.functions.colors import COHERENCE, is_kind
-from swathkit.operators.components import connected_components, label_nodes, with_component
+from swathkit.operators.components import connected_components, label_nodes, to_components
 from swathkit.operators.products import PRODUCT_KEYS, distinct_lines
 from swathkit.operators.stacks import RELIABLE_COHERENCE
 from swathkit.runtime import materialize
@@ -72,8 +72,8 @@ def find_patches(
     contacts = pieces.select(*PRODUCT_KEYS, "piece", F.explode("contacts").alias("contact"))
     links = contacts.groupBy(*PRODUCT_KEYS, "contact").agg(F.min("piece").alias("a"), F.max("piece").alias("b"))
     return (
-        with_component(pieces, connected_components(links), "piece", "patch")
-        .groupBy(*PRODUCT_KEYS, "patch")
+        to_components(pieces, connected_components(links), "piece", "first_pixel")
+        .groupBy(*PRODUCT_KEYS, "piece")
         .agg(
             F.shiftright(F.min("first_pixel"), 32).cast("int").alias("first_row"),
             F.pmod(F.min("first_pixel"), F.lit(_ONE_ROW)).cast("int").alias("first_col"),
@@ -81,5 +81,5 @@ def find_patches(
             F.sum("n_pixels").alias("n_pixels"),
             (F.sum("total") / F.sum("n_pixels")).alias("mean_coherence"),
         )
-        .drop("patch")
+        .drop("piece")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from swathkit.functions.colors import is_kind
 from swathkit.functions.values import is_finite
+from swathkit.operators.lookup import Lookup
 from swathkit.runtime import with_evaluated
 
 PRODUCT_KEYS = ["pair_id", "file_name"]
@@ -39,9 +40,10 @@ def main_products(lines: DataFrame, ramp: str) -> DataFrame:
     return lines.where(is_kind(ramp)).groupBy("pair_id").agg(F.min("file_name").alias("file_name"))
 
 
-def main_lines(lines: DataFrame, ramp: str) -> DataFrame:
-    """The lines, with their copies, of :func:`main_products`."""
-    return lines.where(is_kind(ramp)).join(main_products(lines, ramp), PRODUCT_KEYS, "left_semi")
+def main_lines(lines: DataFrame, ramp: str, pairs: DataFrame) -> DataFrame:
+    """The distinct lines of the :func:`main_products` of ``pairs``, with the columns of those."""
+    products = Lookup.of(main_products(lines, ramp).join(pairs, "pair_id"), PRODUCT_KEYS)
+    return products.join_to(distinct_lines(lines.where(is_kind(ramp))), "row_no")
 
 
 def describe_products(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swathkit.functions import geometry
-from swathkit.operators.components import connected_components, with_component
+from swathkit.operators.components import between_components, connected_components, to_components
+from swathkit.operators.lookup import Lookup
 from swathkit.runtime import materialize
 
 # Two bundles are compared box by box once that takes no more tests than this.
@@ -91,7 +92,8 @@ def _neighbours(bundles: DataFrame) -> DataFrame:
             cell -> array(k, cell))))"""
         asking = asking.withColumn(f"{low}_cell", F.explode(F.expr(cells)))
     cell = [f"{low}_cell" for low, _ in _AXES]
-    return asking.join(filed, cell).where("a < b").where(_may_be_linked()).drop(*cell)
+    # Spark's size estimates ignore how much a generator multiplies rows, and would broadcast the larger side.
+    return asking.join(filed.hint("merge"), cell).where("a < b").where(_may_be_linked()).drop(*cell)
 
 
 def _judged(pairs: DataFrame) -> DataFrame:
@@ -120,20 +122,25 @@ def overlap_groups(rois: DataFrame, direct_tests: int = DIRECT_TESTS) -> DataFra
     regions = rois.where(geometry.has_valid_sides()).select("roi_id", geometry.box_of_sides().alias("box"))
     has_area = F.expr(f"{_area_sql('box')} > 0")
     key = _bundle_key(_FIRST_DEPTH)
-    boxes = regions.where(has_area).groupBy("box").agg(F.min("roi_id").alias("roi_id"))
-    bundles = materialize(boxes.groupBy(key.alias("key")).agg(F.min("roi_id").alias("node"), _bundle().alias("bundle")))
+    boxes = regions.where(has_area).groupBy("box").agg(F.min("roi_id").alias("roi_id"), F.count("*").alias("n_rois"))
+    bundles = materialize(
+        boxes.groupBy(key.alias("key"))
+        .agg(F.min("roi_id").alias("first_id"), F.sum("n_rois").alias("n_rois"), _bundle().alias("bundle"))
+        .withColumn("node", F.col("first_id"))
+    )
     pairs = _judged(_neighbours(bundles))
-    groups = materialize(connected_components(pairs.where("proven")))
-
-    doubts = pairs.where("NOT proven AND n_tests > 1")
-    doubts = materialize(with_component(with_component(doubts, groups, "a", "a"), groups, "b", "b").where("a != b"))
-    members = regions.withColumn("key", F.when(has_area, key)).join(bundles, "key", "left")
-    members = with_component(members.withColumn("node", F.coalesce("node", "roi_id")), groups, "node", "node")
+    groups = connected_components(pairs.where("proven"))
+    doubts = materialize(between_components(pairs.where("NOT proven AND n_tests > 1"), groups))
+    bundles = to_components(bundles, groups, "node", "key")
     if proofs := _settle(doubts, boxes, direct_tests):
-        members = with_component(members, connected_components(reduce(DataFrame.union, proofs)), "node", "node")
+        bundles = to_components(bundles, connected_components(reduce(DataFrame.union, proofs)), "node", "key")
 
-    members = materialize(members.select("roi_id", "box", "node"))
-    totals = members.groupBy("node").agg(
-        F.min("roi_id").alias("group_id"), F.count("*").alias("group_size"), geometry.enclosing_box("box").alias("hull")
+    totals = bundles.groupBy("node").agg(
+        F.min("first_id").alias("group_id"),
+        F.sum("n_rois").alias("group_size"),
+        geometry.enclosing_box("bundle.hull").alias("hull"),
     )
-    return members.join(totals, "node").select("roi_id", "group_id", "group_size", "hull.*")
+    by_bundle = Lookup.of(bundles.select("key", "node").join(totals, "node"), ["key"])
+    members = by_bundle.join_to(regions.where(has_area).withColumn("key", key), "roi_id")
+    loners = regions.where(~has_area).selectExpr("roi_id", "roi_id", "1L", "box.*")
+    return members.select("roi_id", "group_id", "group_size", "hull.*").union(loners)

@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swathkit.functions.colors import COHERENCE, PHASE, is_kind
+from swathkit.functions.colors import AMPLITUDE, COHERENCE, PHASE, is_kind
 from swathkit.functions.values import is_finite
 from swathkit.operators.components import label_nodes
+from swathkit.operators.lookup import Lookup
 from swathkit.operators.products import PRODUCT_KEYS, distinct_lines, finite_pixels, main_lines, main_products
 from swathkit.runtime import materialize
 
@@ -39,7 +40,7 @@ def _spans(requests: DataFrame) -> DataFrame:
 
 def mean_coherence(lines: DataFrame, requests: DataFrame, reliable: float = RELIABLE_COHERENCE) -> DataFrame:
     """Each pixel's mean and least coherence over its batch, and the share of pairs in which it is reliable."""
-    batched = distinct_lines(main_lines(lines, COHERENCE.ramp)).join(requests.select("pair_id", "batch_id"), "pair_id")
+    batched = main_lines(lines, COHERENCE.ramp, requests.select("pair_id", "batch_id"))
     return (
         finite_pixels(batched.repartition(*_LINE))
         .groupBy(*_LINE, "col_no")
@@ -55,17 +56,17 @@ def mean_coherence(lines: DataFrame, requests: DataFrame, reliable: float = RELI
 def phase_rate(lines: DataFrame, requests: DataFrame, usable: float = USABLE_COHERENCE) -> DataFrame:
     """Each pixel's radians per year: the least-squares slope, through zero, of phase over the pairs' time spans."""
     kinds = (PHASE.ramp, COHERENCE.ramp)
+    spans = _spans(requests).selectExpr("pair_id", "batch_id", "sign * date_diff(later, earlier) AS days")
+    products = main_products(lines, PHASE.ramp).union(main_products(lines, COHERENCE.ramp)).join(spans, "pair_id")
     # One aggregate both drops the copies of a line and sets its phase beside its coherence.
     paired = (
-        main_lines(lines, PHASE.ramp)
-        .union(main_lines(lines, COHERENCE.ramp))
-        .groupBy("pair_id", "row_no")
+        Lookup.of(products, PRODUCT_KEYS)
+        .join_to(lines.where(~is_kind(AMPLITUDE.ramp)), "row_no")
+        .groupBy(*_LINE, "pair_id", "days")
         .agg(*(F.first(F.when(is_kind(kind), F.col("samples")), ignorenulls=True).alias(kind) for kind in kinds))
     )
     return (
-        paired.join(_spans(requests), "pair_id")
-        .withColumn("days", F.expr("sign * date_diff(later, earlier)"))
-        .repartition(*_LINE)
+        paired.repartition(*_LINE)
         .select(*_LINE, "days", F.posexplode(F.arrays_zip(*kinds)).alias("col_no", "pixel"))
         .where(is_finite("pixel.phase") & is_finite("pixel.coherence") & (F.col("pixel.coherence") >= usable))
         .groupBy(*_LINE, "col_no")
@@ -99,15 +100,15 @@ def closure_errors(lines: DataFrame, requests: DataFrame, slip: float = SLIP_RAD
     triangle = ["batch_id", "date_a", "date_b", "date_c"]
     sides = ("ab", "bc", "ac")
     ends = (F.expr(f"named_struct('side', '{a}{b}', 'earlier', date_{a}, 'later', date_{b})") for a, b in sides)
-    forward = distinct_lines(lines.where(is_kind(PHASE.ramp))).join(links, PRODUCT_KEYS)
+    uses = _triangles(links).select("*", F.inline(F.array(*ends))).join(links, link)
     stacked = (
-        _triangles(links)
-        .select("*", F.inline(F.array(*ends)))
-        .join(forward.selectExpr(*link, "row_no", "transform(samples, value -> value * sign) AS phase"), link)
+        Lookup.of(uses, PRODUCT_KEYS)
+        .join_to(distinct_lines(lines.where(is_kind(PHASE.ramp))), "row_no")
+        .withColumn("phase", F.expr("if(sign > 0, samples, transform(samples, value -> -value))"))
         .groupBy(*triangle, "row_no")
         .agg(*(F.first(F.when(F.col("side") == side, F.col("phase")), ignorenulls=True).alias(side) for side in sides))
     )
-    closure = F.expr("abs(ab + bc - ac)")
+    closure = F.expr("abs(double(ab) + bc - ac)")
     error = F.when(is_finite(closure), closure)
     return (
         stacked.select(*triangle, F.inline_outer(F.arrays_zip(*sides)))
@@ -159,7 +160,7 @@ def invert_time_series(lines: DataFrame, requests: DataFrame) -> DataFrame:
 
     Pairs with the same two dates are summed first, so a block of pixels is bounded by the calendar, not by the batch.
     """
-    spans = distinct_lines(main_lines(lines, PHASE.ramp)).join(_spans(requests), "pair_id")
+    spans = main_lines(lines, PHASE.ramp, _spans(requests))
     links = (
         finite_pixels(spans.repartition(*_LINE))
         .groupBy(*_LINE, "col_no", "earlier", "later")

@@ -3,11 +3,14 @@
 A pair's files go to ``pairs/PAIR_ID/int-REFERENCE-SECONDARY`` in the output folder.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swathkit.functions.names import pair_folder
 from swathkit.operators import catalog, manifests, pair_planning, pairs
+from swathkit.operators.lookup import Lookup
 from swathkit.operators.orbits import ORBIT_BASE_URL, orbit_index
 from swathkit.operators.search import DEFAULT_BEAM
 from swathkit.plans.inputs import inventory_features, inventory_rows, latest_scenes, requests, roi_matches
@@ -24,7 +27,7 @@ def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.check_requests(spread(read_table(spark, data_dir, "pair_requests")))
 
 
-def _passes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _passes(spark: SparkSession, data_dir: str) -> Lookup:
     return pairs.index_passes(inventory_rows(spark, data_dir))
 
 
@@ -32,12 +35,13 @@ def _templates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_templates(read_table(spark, data_dir, "pair_templates"))
 
 
-def _orbits(spark: SparkSession, data_dir: str) -> DataFrame:
+def _orbits(spark: SparkSession, data_dir: str) -> Lookup:
     return orbit_index(read_table(spark, data_dir, "orbit_listing"))
 
 
 def _resolved(spark: SparkSession, data_dir: str, base_url: str) -> DataFrame:
-    return pairs.resolve_pairs(_checked(spark, data_dir), _passes(spark, data_dir), _orbits(spark, data_dir), base_url)
+    inputs = run_together(spark, *(partial(load, spark, data_dir) for load in (_checked, _passes, _orbits)))
+    return pairs.resolve_pairs(*inputs, base_url)
 
 
 def prepare_pairs(resolved: DataFrame, templates: DataFrame, folder: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """When each granule can be processed with precise orbits, from the feeds of scene records and of orbit files.
 
 An outer join of two streams would need a watermark, and so a limit on how long a granule may wait. The two feeds are
-united and aggregated instead, and joined through tables.
+united and aggregated instead, and joined through tables. The table of orbit files has one row a day for each of two
+satellites, and can always be broadcast.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from swathkit.operators.lookup import Lookup
 from swathkit.operators.orbits import DAY_KEYS, granule_day, match_orbits
 from swathkit.runtime import materialize
 from swathkit.sinks.tables import KeyedTable
@@ -45,13 +47,14 @@ def keep_readiness(
 
         stored = readiness.history(before=delivery).withColumns(granule_day("granule_name"))
         granules = (
-            stored.join(files, DAY_KEYS, "left_semi")
+            stored.join(F.broadcast(files), DAY_KEYS, "left_semi")
             .select("granule_name", "first_published")
             .union(changed.where(F.isnotnull("granule_name")).select("granule_name", "first.since"))
             .groupBy("granule_name")
             .agg(F.min("first_published").alias("first_published"))
         )
         ready_at = F.when(F.isnotnull("orbit_file"), F.greatest("first_published", "since"))
-        readiness.upsert(match_orbits(granules, orbit_files.read()).withColumn("ready_at", ready_at), delivery)
+        matched = match_orbits(granules, Lookup(orbit_files.read(), DAY_KEYS, is_small=True))
+        readiness.upsert(matched.withColumn("ready_at", ready_at), delivery)
 
     return [start_updates(earliest, folder, "readiness", apply, trigger)]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from swathkit.operators.lookup import Lookup
 from swathkit.operators.pairs import check_requests, reject_without_scenes, with_scenes
 from swathkit.runtime import materialize, run_together
 from swathkit.sinks.tables import KeyedTable
@@ -29,7 +30,7 @@ def progress_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def prepare_arriving_pairs(
-    requests: DataFrame, passes: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP
+    requests: DataFrame, passes: Lookup, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> list[StreamingQuery]:
     """Look up each arriving request in an index of inventory ``passes``, and keep the three tables above."""
     spark = requests.sparkSession

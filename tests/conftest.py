@@ -1,4 +1,5 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -25,6 +26,18 @@ def data_dir(request) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--data-set"))
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes a session setting for one test."""
+    with ExitStack() as changes:
+
+        def change(setting: str, value: object) -> None:
+            spark.conf.set(setting, str(value))
+            changes.callback(spark.conf.unset, setting)
+
+        yield change
+
+
 @pytest.fixture
 def tables(tmp_path):
     """Writes the given rows as input tables, leaves the others empty, and returns their folder."""

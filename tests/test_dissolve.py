@@ -33,16 +33,10 @@ def star(generator: random.Random, spread: float, snap: float | None) -> list:
     return [[[*ring, ring[0]][:: generator.choice([1, -1])]]]
 
 
-@pytest.fixture
-def small_batches(spark):
-    """Makes groups reach across several Arrow batches."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-
-
 @pytest.mark.parametrize("tile_deg", [2.0, 1000.0])
-def test_unions_of_random_polygons_equal_brute_force(spark, small_batches, tile_deg):
+def test_unions_of_random_polygons_equal_brute_force(spark, configure, tile_deg):
+    # Small batches make groups reach from one into the next.
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     generator = random.Random(3)
     cases = [(size, spread, snap) for size in (1, 2, 3, 7, 25) for spread in (0.01, 3, 9) for snap in (None, 0.5) * 2]
     groups = [[star(generator, spread, snap) for _ in range(size)] for size, spread, snap in cases]

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from swathkit.operators.lookup import Lookup
 from swathkit.plans import colors, search
 from swathkit.plans.inputs import inventory_features, latest_scenes
 from swathkit.plans.registry import PLANS
+from tests.support.compare import assert_same_rows, tuples
 
 # What some plans return even without input.
 FIXED_ROWS = {"archive_size": 1, "approx_catalog_counts": 1, "write_color_tables": 3 * 65}
@@ -30,6 +32,32 @@ def test_plan_runs_on_empty_tables_without_a_product_of_tables(spark, tables, pl
     assert len(result.collect()) == FIXED_ROWS.get(name, 0)
 
 
+@pytest.fixture
+def nothing_is_small(configure):
+    def switch_on() -> None:
+        configure("spark.swathkit.broadcastBytes", -1)
+        configure("spark.swathkit.rowsPerSalt", 5)
+
+    return switch_on
+
+
+def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, configure, nothing_is_small):
+    nothing_is_small()
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    table = spark.range(0, 3000, 7).selectExpr("id AS key", "-id AS value")
+    joined = Lookup.of(table, ["key"]).join_to(rows, "id", "left")
+    assert_same_rows(joined, rows.join(table, "key", "left"))
+    assert max(n for _, n in tuples(joined.select(F.spark_partition_id().alias("task"), "value").groupBy("task").count())) < 600
+
+
+@pytest.mark.parametrize("name", ["pair_download_lists", "latest_pair_per_roi", "phase_closure", "roi_overlap_groups"])
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, data_dir, nothing_is_small, name):
+    expected = tuples(PLANS[name](spark, data_dir))
+    nothing_is_small()
+    assert_same_rows(PLANS[name](spark, data_dir), expected)
+
+
 def test_versions_are_reduced_before_the_shuffle(spark, data_dir, plan_of):
     plan = plan_of(latest_scenes(spark, data_dir).select("granule_name", "platform"))
     assert re.search(r"row_number\(\), 1, Partial", plan)

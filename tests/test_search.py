@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from swathkit.functions.geometry import SHAPE_TYPE
 from swathkit.operators.search import Search
-from swathkit.operators.spatial_join import BROADCAST_BYTES, join_boxes
+from swathkit.operators.spatial_join import join_boxes
 from swathkit.plans import search
 from swathkit.plans.inventory import inventory_job_from_vector_files
 from tests.support import plain_readers, plane
@@ -20,8 +20,9 @@ def tags(found) -> list[str]:
     return sorted(name.rpartition("_")[2] for (name,) in tuples(found.select("granule_name")))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
-def test_join_finds_each_meeting_pair_exactly_once(spark, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 30, 0], ids=["broadcast", "salted"])
+def test_join_finds_each_meeting_pair_exactly_once(spark, configure, broadcast_bytes):
+    configure("spark.swathkit.broadcastBytes", broadcast_bytes)
     generator = random.Random(2)
 
     def halves(low: int, high: int) -> float:
@@ -39,7 +40,7 @@ def test_join_finds_each_meeting_pair_exactly_once(spark, broadcast_bytes):
     scenes = spark.createDataFrame(list(enumerate(shapes)), f"scene int, shape {SHAPE_TYPE}")
     sides = "south: double, north: double, west: double, east: double"
     regions = spark.createDataFrame(list(enumerate(boxes)), f"region int, box struct<{sides}>")
-    joined = join_boxes(scenes, regions, F.col("scene") != F.col("region"), broadcast_bytes)
+    joined = join_boxes(scenes, regions, F.col("scene") != F.col("region"))
     expected = [
         (n, m)
         for n, shape in enumerate(shapes)

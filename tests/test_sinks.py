@@ -15,11 +15,9 @@ from tests.support.compare import assert_same_rows, tuples
 
 
 @pytest.fixture
-def many_ranges(spark):
+def many_ranges(configure):
     """Keeps small shuffles from being merged into one task."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 def test_a_document_written_by_many_tasks_is_whole_and_in_order(spark, many_ranges, out):
