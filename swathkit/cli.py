@@ -149,7 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--reference", dest="reference_date", required=True, help="a date such as 20180706")
     command.add_argument("--secondary", dest="secondary_date", required=True, help="the other date")
     command.add_argument("--template", help="a YAML file of settings")
-    command.add_argument("--orbit-listing", help="a text file of precise-orbit names; without it, header orbits are used")
+    command.add_argument("--orbit-listing", help="a text file of precise-orbit names (default: use header orbits)")
     command.add_argument("--base-url", default=orbits.ORBIT_BASE_URL, help=_PLAN_OPTIONS["base_url"])
     command.add_argument("--swaths", nargs="+", type=int, choices=pairs.SWATHS, help="the subswaths to process")
     command.add_argument("--dem", help="the elevation model's file")

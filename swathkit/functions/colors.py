@@ -62,4 +62,4 @@ def is_kind(ramp: str) -> Column:
 
 def choose_ramp() -> Column:
     """The ramp that the row's ``file_name`` selects."""
-    return F.when(is_kind(COHERENCE.ramp), COHERENCE.ramp).when(is_kind(PHASE.ramp), PHASE.ramp).otherwise(AMPLITUDE.ramp)
+    return F.coalesce(*(F.when(is_kind(scale.ramp), scale.ramp) for scale in SCALES))

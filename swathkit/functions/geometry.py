@@ -108,8 +108,8 @@ def area(shape: str) -> Column:
     """Square degrees inside the shells and outside the holes, whatever the winding."""
     # Heights are taken from the ring's first position, which keeps the digits of small rings far from the equator.
     twice = f"aggregate({ring_edges_sql('ring')}, 0D, (s, e) -> s + (e.x2 - e.x1) * (e.y1 + e.y2 - 2 * ring[0][1]))"
-    rings = f"flatten(transform({shape}, rings -> transform(rings, (ring, n) -> if(n = 0, 0.5D, -0.5D) * abs({twice}))))"
-    return F.expr(f"aggregate({rings}, 0D, (total, one) -> total + one)")
+    signed = f"transform(rings, (ring, n) -> if(n = 0, 0.5D, -0.5D) * abs({twice}))"
+    return F.expr(f"aggregate(flatten(transform({shape}, rings -> {signed})), 0D, (total, one) -> total + one)")
 
 
 def perimeter(shape: str) -> Column:
@@ -158,7 +158,8 @@ def sectioned_parts(shape: str, edges_per_section: int = 32) -> Column:
     runs = f"""transform(sequence(1, size(line), {edges_per_section}), start ->
         if(start < size(line), slice(line, start, {edges_per_section + 1}), array_repeat(line[start - 1], 2)))"""
     section = f"named_struct('box', {bounds_sql('run')}, 'edges', {ring_edges_sql('run')})"
-    return F.expr(f"transform({shape}, lines -> transform(flatten(transform(lines, line -> {runs})), run -> {section}))")
+    sections = f"transform(flatten(transform(lines, line -> {runs})), run -> {section})"
+    return F.expr(f"transform({shape}, lines -> {sections})")
 
 
 def _segments_meet_sql(a: str, b: str) -> str:

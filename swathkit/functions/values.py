@@ -50,6 +50,11 @@ def is_finite(number: Column | str) -> Column:
     return F.coalesce(F.abs(number) < float("inf"), F.lit(False))
 
 
+def clamp(number: Column, low: float, high: float) -> Column:
+    """The nearest value from ``low`` to ``high``. Null gives ``low``."""
+    return F.least(F.greatest(number, F.lit(low)), F.lit(high))
+
+
 def if_positive(column: str) -> Column:
     """The value where it is above zero, else null. Catalogs write unknown sizes as 0."""
     return F.when(F.col(column) > 0, F.col(column))

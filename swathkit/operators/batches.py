@@ -51,7 +51,7 @@ def stage_tasks(requests: DataFrame, product_lines: DataFrame) -> DataFrame:
 
 
 def shared_downloads(pairs: DataFrame) -> DataFrame:
-    """Each scene URL once per batch, with the pairs that need it and the gigabytes saved by not fetching it for each."""
+    """Each scene URL once per batch, with the pairs that need it and the gigabytes that sharing it saves."""
     needs = pairs.withColumn("download_url", F.explode(F.array_union("reference_urls", "secondary_urls")))
     urls = needs.groupBy("batch_id", "download_url").agg(
         F.count("*").alias("n_pairs"),
@@ -98,7 +98,8 @@ def date_networks(requests: DataFrame) -> DataFrame:
         .agg(F.collect_set("other").alias("neighbours"))
     )
     reached = nodes.groupBy("batch_id").applyInArrow(_walk_network, "batch_id bigint, day int, start int, hops int")
-    return reached.withColumn("n_components", F.count_if(F.col("hops") == 0).over(Window.partitionBy("batch_id"))).select(
+    n_components = F.count_if(F.col("hops") == 0).over(Window.partitionBy("batch_id"))
+    return reached.withColumn("n_components", n_components).select(
         "batch_id",
         F.date_from_unix_date("day").alias("acq_date"),
         F.date_from_unix_date("start").alias("component_start"),

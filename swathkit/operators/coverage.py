@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swathkit.functions.values import clamp
 from swathkit.operators.catalog import PASS_KEYS
 from swathkit.operators.dissolve import dissolve_footprints, measure, merge_tiles
 from swathkit.operators.lookup import Lookup
@@ -80,8 +81,7 @@ def coverage_grid(scenes: DataFrame, cells_per_degree: int = 2) -> DataFrame:
 
     def touched(low: str, high: str, limit: int) -> Column:
         ends = F.ceil(F.col(f"_bounds.{low}") * n) - 1, F.floor(F.col(f"_bounds.{high}") * n)
-        on_map = (F.least(F.greatest(end, F.lit(-limit * n)), F.lit(limit * n - 1)).cast("int") for end in ends)
-        return F.explode(F.sequence(*on_map))
+        return F.explode(F.sequence(*(clamp(end, -limit * n, limit * n - 1).cast("int") for end in ends)))
 
     cell_box = F.expr(f"""named_struct(
         'south', cell_y / {n}, 'north', (cell_y + 1) / {n}, 'west', cell_x / {n}, 'east', (cell_x + 1) / {n})""")

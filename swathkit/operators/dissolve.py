@@ -48,7 +48,8 @@ def _combine(keys: pa.RecordBatch, tallies: dict[str, np.ndarray], edges: Edges,
     result = keys.take(firsts)
     for name, operation in _TALLIES.items():
         result = result.append_column(name, pa.array(operation.reduceat(tallies[name], firsts)))
-    return result.append_column("edges", pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(united[1:], _EDGE_FIELDS)))
+    stored = pa.StructArray.from_arrays(united[1:], _EDGE_FIELDS)
+    return result.append_column("edges", pa.ListArray.from_arrays(offsets, stored))
 
 
 def _cut_and_combine(keys: list[str], tile_deg: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +97,9 @@ def dissolve_footprints(
     """
 
     def tiles_between(low: str, high: str) -> str:
-        ends = (f"least(greatest(b.{end}, {within}.{low}), {within}.{high})" if within else f"b.{end}" for end in (low, high))
+        ends = [f"b.{low}", f"b.{high}"]
+        if within:
+            ends = [f"least(greatest({end}, {within}.{low}), {within}.{high})" for end in ends]
         return "sequence({}, {})".format(*(f"floor({end} / {tile_deg}D)" for end in ends))
 
     tiles = F.expr(f"""array_distinct(flatten(flatten(
@@ -118,7 +121,8 @@ def dissolve_footprints(
 def measure(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's union by ``area``, centroid and sides, beside the count, summed and largest area of its shapes."""
     edges = tiles.select(*keys, *_TALLIES, F.posexplode_outer("edges").alias("edge_no", "edge")).select("*", "edge.*")
-    weighted = edges.withColumn("width", F.expr("-side * (x2 - x1)")).withColumn("strip", F.expr("width * (y1 + y2) / 2"))
+    # The strip between an edge and the equator is added for an upper edge and taken away for a lower one.
+    weighted = edges.selectExpr("*", "-side * (x2 - x1) AS width", "width * (y1 + y2) / 2 AS strip")
     measures = {
         "n_shapes": "sum(if(edge_no > 0, 0, n_shapes))",
         "summed_area": "sum(if(edge_no > 0, 0, summed_area))",

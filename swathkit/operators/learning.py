@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from swathkit.functions import geometry
 from swathkit.functions.colors import COHERENCE, is_kind
-from swathkit.functions.values import first_reason, if_positive, is_finite
+from swathkit.functions.values import clamp, first_reason, if_positive, is_finite
 from swathkit.operators.products import describe_products
 from swathkit.operators.stacks import DAYS_PER_YEAR
 from swathkit.operators.summary import SCENE_GB
@@ -83,5 +83,6 @@ def predict_pair_coherence(requests: DataFrame, lines: DataFrame) -> DataFrame:
         "filter": F.when(is_finite("filtstrength"), F.col("filtstrength")).otherwise(0.0),
     }
     kept = ["pair_id", "data_split", "actual_coherence"]
-    fitted = _fit_and_predict(rows, F.col("actual_coherence"), inputs, kept)
-    return fitted.selectExpr(*kept, "least(greatest(coalesce(prediction, 0.5D), 0D), 1D) AS predicted_coherence")
+    # A mislabelled image can have any mean; limiting the label keeps it from dragging the whole fit along.
+    fitted = _fit_and_predict(rows, clamp(F.col("actual_coherence"), 0, 1), inputs, kept)
+    return fitted.select(*kept, clamp(F.coalesce("prediction", F.lit(0.5)), 0, 1).alias("predicted_coherence"))

@@ -117,7 +117,8 @@ def manifest_xml() -> Column:
     """The row's ``manifest`` as the XML document that the radar processor reads."""
 
     def element(entry: Column, indent: str) -> Column:
-        return fill(indent + '<property name="{}">{}</property>\n', xml_escape(entry["name"]), xml_escape(entry["text"]))
+        name, text = xml_escape(entry["name"]), xml_escape(entry["text"])
+        return fill(indent + '<property name="{}">{}</property>\n', name, text)
 
     def block(entry: Column) -> Column:
         inner = F.array_join(F.transform(entry["properties"], lambda one: element(one, " " * 6)), "")

@@ -24,7 +24,9 @@ def expected_objects(scenes: DataFrame) -> DataFrame:
 def plan_transfers(features: DataFrame, scenes: DataFrame, objects: DataFrame) -> DataFrame:
     """What to do about each wanted file: ``fetch`` it, ``resume`` a short copy, or ``skip`` it."""
     stored = objects.select("object_key", F.col("size_bytes").alias("stored_bytes"))
-    action = first_reason(fetch=F.isnull("stored_bytes"), resume=F.expr("stored_bytes < expected_bytes"), skip=F.lit(True))
+    action = first_reason(
+        fetch=F.isnull("stored_bytes"), resume=F.expr("stored_bytes < expected_bytes"), skip=F.lit(True)
+    )
     return (
         wanted_objects(features)
         .join(expected_objects(scenes), "object_key", "left")

@@ -146,8 +146,8 @@ def union(edges: Edges) -> Edges:
         boundary.append(pieces.take(bundle[bounds])._replace(side=turn[bounds]))
 
         again, group = pieces.take(is_open), slab[is_open]
-        groups, longitudes = np.concatenate([group, group, slab[crossed]]), np.concatenate([again.x1, again.x2, crossing])
-        cuts, place = _distinct_cuts(groups, longitudes)
+        groups = np.concatenate([group, group, slab[crossed]])
+        cuts, place = _distinct_cuts(groups, np.concatenate([again.x1, again.x2, crossing]))
         item, slab, left, right = _split(cuts, *np.split(place[: 2 * len(group)], 2))
         source = again.owner[item]
 

@@ -31,10 +31,11 @@ def check_requests(requests: DataFrame) -> DataFrame:
         reference_date=request_date("written.reference_date"),
         secondary_date=request_date("written.secondary_date"),
     )
+    has_bad_swath = F.size(F.array_except("swaths", F.lit(list(SWATHS)))) > 0
     reason = first_reason(
         bad_orbit=F.isnull("relative_orbit"),
         bad_date=F.isnull("reference_date") | F.isnull("secondary_date"),
-        bad_option=(F.size(F.array_except("swaths", F.lit(list(SWATHS)))) > 0) | _is_bad_box("roi") | _is_bad_box("gbox"),
+        bad_option=has_bad_swath | _is_bad_box("roi") | _is_bad_box("gbox"),
     )
     raw = F.to_json(F.struct("inventory_id", "template_id", "written.*", "swaths", "roi", "gbox"))
     return parsed.select("*", reason.alias("reject_reason"), raw.alias("raw")).drop("written")
@@ -48,7 +49,7 @@ def valid_requests(requests: DataFrame) -> DataFrame:
 def index_passes(inventory_rows: DataFrame) -> Lookup:
     """The ``urls`` of each inventory, orbit and date in file order, from the rows of ``read_inventory``.
 
-    Every readable inventory has a row, if need be with no orbit. No list is longer than the document that it comes from.
+    Every readable inventory has a row, if need be with no orbit. No list is longer than its document.
     """
     is_valid = F.isnull("reject_reason")
     keys = (F.when(is_valid, F.col(name)).alias(name) for name in ("relative_orbit", "acq_date"))

@@ -28,7 +28,7 @@ def axis_ticks(features: DataFrame) -> DataFrame:
 
 
 def timeline_points(features: DataFrame) -> DataFrame:
-    """One point per feature, with its ``platform`` and its ``series``, which is null for odd platforms or directions."""
+    """One point per feature, with its ``platform`` and ``series``; the latter is null if it fits none."""
     return features.select(
         "inventory_id",
         "feature_no",

@@ -98,7 +98,8 @@ def archive_size(scenes: DataFrame) -> DataFrame:
 
 def with_satellite_month(granules: DataFrame) -> DataFrame:
     """Add ``satellite``, from the granule's name, and ``month_start``, the first day of its acquisition month."""
-    return granules.withColumns({"satellite": names.satellite("granule_name"), "month_start": F.trunc("acq_date", "MM")})
+    month_start = F.trunc("acq_date", "MM")
+    return granules.withColumns({"satellite": names.satellite("granule_name"), "month_start": month_start})
 
 
 def monthly_growth(granules: DataFrame) -> DataFrame:

@@ -4,4 +4,5 @@ SELECT a.roi_id, a.relative_orbit AS asc_orbit, a.acq_date AS asc_date, d.relati
 FROM passes a
 LEFT JOIN passes d ON d.roi_id = a.roi_id AND d.flight_direction = 'DESCENDING' AND abs(d.acq_date - a.acq_date) <= 12
 WHERE a.flight_direction = 'ASCENDING'
-QUALIFY row_number() OVER (PARTITION BY a.roi_id, asc_orbit, asc_date ORDER BY abs(offset_days), desc_date, desc_orbit) = 1
+QUALIFY row_number() OVER (PARTITION BY a.roi_id, asc_orbit, asc_date ORDER BY abs(offset_days), desc_date,
+    desc_orbit) = 1

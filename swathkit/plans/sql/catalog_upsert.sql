@@ -6,7 +6,8 @@ WITH winners AS (
     SELECT *, make_timestamp(epoch_us(processing_date)) AS published FROM latest_scenes
 )
 SELECT granule_name,
-    CASE WHEN k.published IS NULL THEN 'inserted' WHEN w.processing_date > k.published THEN 'updated' ELSE 'kept' END AS action,
+    CASE WHEN k.published IS NULL THEN 'inserted' WHEN w.processing_date > k.published THEN 'updated'
+        ELSE 'kept' END AS action,
     if(action = 'kept', k.published, w.processing_date) AS processing_date,
     if(action = 'kept', k.download_url, w.download_url) AS download_url,
     if(action = 'kept', k.platform, w.platform) AS platform

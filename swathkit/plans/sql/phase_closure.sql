@@ -1,5 +1,6 @@
 WITH links AS (
-    SELECT batch_id, list_min(days) AS earlier, list_max(days) AS later, pair_id, sign(secondary_date - reference_date) AS way
+    SELECT batch_id, list_min(days) AS earlier, list_max(days) AS later, pair_id,
+        sign(secondary_date - reference_date) AS way
     FROM valid_requests
     WHERE earlier < later AND pair_id IN (SELECT pair_id FROM distinct_lines WHERE ramp = 'phase')
     QUALIFY pair_id = min(pair_id) OVER (PARTITION BY batch_id, earlier, later)
@@ -10,7 +11,8 @@ WITH links AS (
     JOIN links bc ON bc.batch_id = ab.batch_id AND bc.earlier = ab.later
     JOIN links ac ON ac.batch_id = ab.batch_id AND ac.earlier = ab.earlier AND ac.later = bc.later
 ), phases AS (
-    SELECT pair_id, row_no, col_no, v * way AS v FROM product_pixels JOIN links USING (pair_id) WHERE ramp = 'phase' AND is_main
+    SELECT pair_id, row_no, col_no, v * way AS v FROM product_pixels JOIN links USING (pair_id) WHERE ramp = 'phase'
+        AND is_main
 ), closures AS (
     SELECT t.*, abs(p.v + q.v - r.v) AS closure
     FROM triangles t

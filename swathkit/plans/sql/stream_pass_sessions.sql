@@ -1,7 +1,8 @@
 WITH starts AS (
     SELECT satellite, relative_orbit, scene_time AS first_time FROM dated_records
     QUALIFY coalesce(
-        scene_time - lag(scene_time) OVER (PARTITION BY satellite, relative_orbit ORDER BY scene_time) > INTERVAL 30 SECOND, true)
+        scene_time - lag(scene_time) OVER (PARTITION BY satellite, relative_orbit
+            ORDER BY scene_time) > INTERVAL 30 SECOND, true)
 )
 SELECT r.satellite, r.relative_orbit, first_time, max(scene_time) AS last_time,
     count(DISTINCT granule_name) AS n_granules, min(acq_date) < max(acq_date) AS crosses_midnight

@@ -1,6 +1,7 @@
 WITH parsed AS (
     SELECT *, [if(regexp_full_match(d, '[0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}'),
-                  try_strptime(translate(d, '-/', ''), '%Y%m%d')::DATE, NULL) FOR d IN [reference_date, secondary_date]] AS days,
+                  try_strptime(translate(d, '-/', ''), '%Y%m%d')::DATE, NULL)
+                      FOR d IN [reference_date, secondary_date]] AS days,
         if(regexp_full_match(relative_orbit, '[0-9]{1,3}'), try_cast(relative_orbit AS INT), NULL) AS orbit
     FROM pair_requests
 )

@@ -1,7 +1,8 @@
 -- The edges of each distinct valid footprint. Catalog footprints have no holes, so a ring is a polygon.
 WITH rings AS (
     SELECT footprint, unnest(texts) AS ring, generate_subscripts(texts, 1) AS ring_no
-    FROM (SELECT DISTINCT footprint, regexp_extract_all(footprint, '\(([^()]+)\)', 1) AS texts FROM typed_scenes WHERE has_footprint)
+    FROM (SELECT DISTINCT footprint, regexp_extract_all(footprint, '\(([^()]+)\)', 1) AS texts FROM typed_scenes
+        WHERE has_footprint)
 ), numbers AS (
     SELECT footprint, ring_no, regexp_extract_all(ring, '[^ ,]+')::DOUBLE[] AS n FROM rings
 )

@@ -8,7 +8,8 @@ WITH written AS (
         f ->> '$.properties.platform' AS platform, f ->> '$.properties.flightDirection' AS flight_direction,
         f ->> '$.properties.relativeOrbit' AS orbit_text, f ->> '$.properties.sceneDate' AS time_text,
         if(regexp_full_match(orbit_text, '[0-9]{1,3}'), try_cast(orbit_text AS INT), NULL) AS relative_orbit,
-        if(try_cast(time_text AS TIMESTAMP_S)::VARCHAR = time_text, try_cast(time_text AS TIMESTAMP), NULL) AS scene_time,
+        if(try_cast(time_text AS TIMESTAMP_S)::VARCHAR = time_text, try_cast(time_text AS TIMESTAMP),
+            NULL) AS scene_time,
         CASE f ->> '$.geometry.type'
             WHEN 'Polygon' THEN flatten(try_cast(f -> '$.geometry.coordinates' AS DOUBLE[][][]))
             WHEN 'MultiPolygon' THEN flatten(flatten(try_cast(f -> '$.geometry.coordinates' AS DOUBLE[][][][])))

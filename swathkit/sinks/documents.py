@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
-from itertools import groupby
+from itertools import groupby, starmap
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,21 +34,25 @@ class Layout(NamedTuple):
 
 
 class Documents(NamedTuple):
-    """Documents of one layout. Each of the ``rows`` gives one ``entry`` of the document at ``path``.
+    """A kind of documents. Each of the ``rows`` gives one ``entry`` of the document at ``path``.
 
-    A document's entries are written in the order of the text ``position``.
+    A document's entries are written in the order of the text ``position``. If the documents differ in ``layout``, that
+    maps each layout to the condition under which a row has it.
     """
 
     rows: DataFrame
-    layout: Layout
+    layout: Layout | dict[Layout, Column]
     path: Column
     position: Column
     entry: Column
 
+    def layouts(self) -> dict[Layout, Column]:
+        """Each layout with its condition."""
+        return {self.layout: F.lit(True)} if isinstance(self.layout, Layout) else self.layout
 
-def even_if_empty(rows: DataFrame, layout: Layout, path: Column) -> Documents:
-    """Documents that must be written whether or not any entry is given for them."""
-    return Documents(rows, layout, path, F.lit(""), F.lit(None))
+    def even_if_empty(self, owners: DataFrame) -> list["Documents"]:
+        """These documents, and also the one at the ``path`` of each of the ``owners`` if it has no entries."""
+        return [self, self._replace(rows=owners, position=F.lit(""), entry=F.lit(None))]
 
 
 def numeric_position(number: Column) -> Column:
@@ -186,18 +190,20 @@ def write_documents(folder: str, *kinds: Documents) -> None:
 
     Entries are rendered after the shuffle, so columns of the same name must have the same type in all ``kinds``.
     """
-    layouts = list(dict.fromkeys(kind.layout for kind in kinds))
-    addressed = (
-        kind.rows.withColumns({"_kind": F.lit(n), "_path": kind.path, "_position": kind.position.cast("string")})
-        for n, kind in enumerate(kinds)
-    )
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), addressed)
+    layouts = [layout for kind in kinds for layout in kind.layouts()]
+
+    def addressed(kind_no: int, kind: Documents) -> DataFrame:
+        layout_no = F.coalesce(*(F.when(holds, layouts.index(layout)) for layout, holds in kind.layouts().items()))
+        address = {"_path": kind.path, "_position": kind.position.cast("string")}
+        return kind.rows.withColumns({**address, "_kind": F.lit(kind_no), "_layout": layout_no})
+
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), starmap(addressed, enumerate(kinds)))
     entry = F.coalesce(*(F.when(F.col("_kind") == n, kind.entry.cast("binary")) for n, kind in enumerate(kinds)))
-    layout = F.lit([layouts.index(kind.layout) for kind in kinds])[F.col("_kind")]
     ordered = (
         rows.repartitionByRange("_path", "_position")
         .sortWithinPartitions("_path", "_position")
-        .select(F.col("_path").alias("path"), layout.alias("layout"), entry.alias("entry"))
+        .select("_path", "_layout", entry)
+        .toDF("path", "layout", "entry")
     )
 
     with _desks(rows.sparkSession, folder) as open_desk:

@@ -25,7 +25,7 @@ def _sheet(width: int, height: int, title: str, legend: str) -> Layout:
 
 _MAP = _sheet(_MAP_SIZE, _MAP_SIZE, "Footprints by orbit", "dashed: ascending; solid: descending; magenta: the region")
 _TIMELINE = _sheet(
-    _TIMELINE_WIDTH, _TIMELINE_HEIGHT, "Acquisitions by orbit", "circle: Sentinel-1A; diamond: others; hollow: ascending"
+    _TIMELINE_WIDTH, _TIMELINE_HEIGHT, "Acquisitions by orbit", "circle: S1A; diamond: others; hollow: ascending"
 )
 
 
@@ -69,11 +69,12 @@ def map_figures(extents: DataFrame, layers: DataFrame, regions: DataFrame) -> li
         *(path, _color(), F.when(F.col("line_style") == "--", "8 4").otherwise("none")),
         *(x(F.col("label_x")), y(F.col("label_y")), _color(), "relative_orbit"),
     )
+    region = fill('<path d="{}" fill="none" stroke="magenta" stroke-width="2"/>', path)
     drawn = (
         (gridlines("left_deg"), fill(meridian, x(degree), x(degree), degree)),
         (gridlines("top_deg - span_deg"), fill(parallel, y(degree), y(degree), degree)),
         (layers.join(views, "inventory_id"), outline),
-        (regions.join(views, "inventory_id"), fill('<path d="{}" fill="none" stroke="magenta" stroke-width="2"/>', path)),
+        (regions.join(views, "inventory_id"), region),
     )
     return [_marks(frame, _MAP, "map.svg", depth, element) for depth, (frame, element) in enumerate(drawn)]
 

@@ -29,7 +29,7 @@ _GEO_KEYS = [1, 1, 0, 3, 1024, 0, 1, 2, 1025, 0, 1, 1, 2048, 0, 1, 4326]
 
 
 def encode_tiles(sizes: pa.Array, offsets: pa.Array, lengths: pa.Array, values: pa.Array) -> pa.Array:
-    """Deflated square tiles. Each holds its ``values`` in runs of ``lengths`` from ``offsets`` on; the rest is no data."""
+    """Deflated square tiles, with ``values`` in runs of ``lengths`` from ``offsets`` on, and no data elsewhere."""
     encoded = []
     for size, *lists in zip(sizes.to_pylist(), offsets, lengths, values):
         starts, counts, filled = (one.values.to_numpy() for one in lists)

@@ -57,11 +57,14 @@ def _shapefiles(spark: SparkSession, path: str) -> DataFrame:
     siblings = re.sub(r"\.shp\Z", ".*", str(path))
     members = read_whole_files(spark, siblings, f"*.{{{','.join(SHAPEFILE_MEMBERS)}}}")
     contents = F.map_from_entries(F.collect_list(F.struct(F.substring_index("path", ".", -1), "content")))
-    bundles = members.groupBy(F.regexp_replace("path", r"\.\w+\z", ".shp").alias("path")).agg(contents.alias("contents"))
+    main_file = F.regexp_replace("path", r"\.\w+\z", ".shp")
+    bundles = members.groupBy(main_file.alias("path")).agg(contents.alias("contents"))
     return bundles.where(F.map_contains_key("contents", "shp")).select("path", F.to_json("contents").alias("body"))
 
 
-def regions_from_files(spark: SparkSession, path: str, buffer_deg: float | None = None, epsg: int = DEGREES) -> DataFrame:
+def regions_from_files(
+    spark: SparkSession, path: str, buffer_deg: float | None = None, epsg: int = DEGREES
+) -> DataFrame:
     """KML, GeoJSON, WKT and shapefiles as ``roi_files``. ``epsg`` is for files that name no coordinate system."""
     texts = read_whole_files(spark, path, "*.{kml,geojson,json,wkt}").select("path", "body")
     suffix = F.substring_index("path", ".", -1)

@@ -36,11 +36,10 @@ def read_inventory(files: DataFrame) -> DataFrame:
     parsed = with_evaluated(parsed, judged=F.transform(F.transform("feature", _scene), _judged))
     orbits = F.expr("sort_array(array_distinct(filter(judged, one -> one.reason IS NULL).scene.relative_orbit))")
     kept = [name for name in files.columns if name != "body"]
-    rows = with_evaluated(
-        parsed, orbits=orbits, readable=F.isnotnull("feature"), unread=F.when(F.isnull("feature"), F.col("body"))
-    ).select(
-        *kept, "orbits", "readable", "unread", F.posexplode_outer(F.arrays_zip("feature", "judged")).alias("at", "entry")
-    )
+    unread = F.when(F.isnull("feature"), F.col("body"))
+    parsed = with_evaluated(parsed, orbits=orbits, readable=F.isnotnull("feature"), unread=unread)
+    entries = F.posexplode_outer(F.arrays_zip("feature", "judged")).alias("at", "entry")
+    rows = parsed.select(*kept, "orbits", "readable", "unread", entries)
     reason = F.when(~F.col("readable"), UNREADABLE).when(F.isnull("at"), EMPTY).otherwise(F.col("entry.judged.reason"))
     return rows.select(
         *kept,

@@ -6,10 +6,12 @@ import pytest
 
 from swathkit.session import build_session
 from tests.support.rows import write_tables
+from tests.support.scramble import scrambled
 
 
 def pytest_addoption(parser):
-    parser.addoption("--data-set", default="sf0.01", help="the folder in TEST_DATA_DIR on which whole plans are checked")
+    parser.addoption("--data-set", default="sf0.01", help="the folder in TEST_DATA_DIR on which plans are checked")
+    parser.addoption("--scramble", action="store_true", help="fill that data with nulls, clashes and odd values first")
 
 
 @pytest.fixture(scope="session")
@@ -21,9 +23,12 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir(request) -> str:
+def data_dir(request, spark, tmp_path_factory) -> str:
     """A folder with all input tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--data-set"))
+    folder = Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--data-set")
+    if request.config.getoption("--scramble"):
+        return write_tables(tmp_path_factory.mktemp("scrambled") / "input", scrambled(folder))
+    return str(folder)
 
 
 @pytest.fixture

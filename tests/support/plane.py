@@ -7,7 +7,9 @@ import numpy as np
 
 def edges_of(rings: list) -> np.ndarray:
     """Rows of x1, y1, x2, y2. A lone position is an edge of no length."""
-    return np.array([[*a[:2], *b[:2]] for ring in rings for a, b in pairwise(ring if len(ring) > 1 else ring * 2)], float)
+    return np.array(
+        [[*a[:2], *b[:2]] for ring in rings for a, b in pairwise(ring if len(ring) > 1 else ring * 2)], float
+    )
 
 
 def bounds(shape: list) -> tuple[float, float, float, float]:

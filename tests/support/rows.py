@@ -26,7 +26,9 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
 def write_tables(folder: Path, rows: dict[str, list[dict]]) -> str:
     folder.mkdir(parents=True)
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, rows.get(name, ramps() if name == "color_ramps" else [])), folder / f"{name}.parquet")
+        pq.write_table(
+            arrow_table(name, rows.get(name, ramps() if name == "color_ramps" else [])), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 
@@ -89,7 +91,9 @@ def record(tag: object, time: str = "2020-01-02 03:04:05", satellite: str = "S1A
 
 def reply(reply_id: int, body: list | str | None, satellite="SA", search_id=1, fetched="2021-06-01") -> dict:
     text = json.dumps([body]) if isinstance(body, list) else body
-    return {"reply_id": reply_id, "search_id": search_id, "satellite": satellite, "fetched_at": at(fetched), "body": text}
+    return {
+        "reply_id": reply_id, "search_id": search_id, "satellite": satellite, "fetched_at": at(fetched), "body": text
+    }
 
 
 def feature(properties: dict | None, coordinates: list | None = None, kind: str = "Polygon") -> dict:

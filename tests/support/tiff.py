@@ -30,10 +30,8 @@ def directories(data: bytes) -> list[dict[int, tuple]]:
 def pixels(data: bytes, tags: dict[int, tuple]) -> np.ndarray:
     """One image as rows, columns and channels."""
     (width,), (height,), (side,), (channels,) = tags[256], tags[257], tags[322], tags[277]
-    tiles = [
-        np.frombuffer(zlib.decompress(data[at : at + n]), "<f4" if channels == 1 else "u1").reshape(side, side, channels)
-        for at, n in zip(tags[324], tags[325], strict=True)
-    ]
+    inflated = (zlib.decompress(data[at : at + n]) for at, n in zip(tags[324], tags[325], strict=True))
+    tiles = [np.frombuffer(tile, "<f4" if channels == 1 else "u1").reshape(side, side, channels) for tile in inflated]
     across = -(-width // side)
     assert len(tiles) == across * -(-height // side)
     return np.vstack([np.hstack(tiles[n : n + across]) for n in range(0, len(tiles), across)])[:height, :width]

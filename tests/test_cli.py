@@ -21,7 +21,8 @@ def test_a_region_file_leads_to_an_inventory_figures_and_a_pair(run, tables, tmp
     (tmp_path / "orbits.txt").write_text(f"{orbit_file('2020-01-02')}\n{orbit_file('2020-01-14')}\n")
 
     region = f"--region {tmp_path}/site.geojson"
-    assert run(f"inventory --input {tables(scenes=SCENES)} --output {out} {region} --buffer 0.5 --orbit 7 --export csv") == 0
+    places = f"--input {tables(scenes=SCENES)} --output {out}"
+    assert run(f"inventory {places} {region} --buffer 0.5 --orbit 7 --export csv") == 0
     assert len((out / "inventories/1/query_SA.csv").read_text().splitlines()) == 3
 
     saved = f"--inventory {out}/inventories/1/query.geojson --output {out}"

@@ -20,7 +20,9 @@ def dissolved(spark, groups: list[list], tile_deg: float) -> list[tuple]:
     rows = [(n, json.loads(json.dumps(shape), parse_int=float)) for n, shapes in enumerate(groups) for shape in shapes]
     frame = spark.createDataFrame(rows, f"key int, shape {SHAPE_TYPE}").repartition(3)
     tiles = dissolve.dissolve_footprints(frame, ["key"], tile_deg=tile_deg).cache()
-    measures, outlines = (step(tiles, ["key"]).orderBy("key").collect() for step in (dissolve.measure, dissolve.outline))
+    measures, outlines = (
+        step(tiles, ["key"]).orderBy("key").collect() for step in (dissolve.measure, dissolve.outline)
+    )
     return [(measured, outlined.shape) for measured, outlined in zip(measures, outlines, strict=True)]
 
 
@@ -55,7 +57,9 @@ def test_outlines_have_no_seams_and_keep_holes_and_islands(spark):
     diamond = [[0, -2.5], [2.5, 0.1], [0.1, 2.5], [-2.5, 0], [0, -2.5]]
     groups = [[[[ring]] for ring in (*walls, rectangle(-1, -1, 1, 1))], [[[diamond]]] * 40]
     (_, yard), (_, repeated) = dissolved(spark, groups, tile_deg=1.0)
-    assert [[(len(ring), plane.signed_area(ring)) for ring in rings] for rings in yard] == [[(5, 4)], [(5, 36), (5, -16)]]
+    assert [[(len(ring), plane.signed_area(ring)) for ring in rings] for rings in yard] == [
+        [(5, 4)], [(5, 36), (5, -16)]
+    ]
     assert [[sorted(ring[1:]) for ring in rings] for rings in repeated] == [[sorted(diamond[1:])]]
 
 
@@ -79,7 +83,9 @@ def test_orbit_outlines_equal_brute_force(spark, data_dir, out):
 
 
 def test_monthly_cover_equals_brute_force(spark, data_dir):
-    scenes = footprints(data_dir, "satellite, acq_date", "latest_scenes WHERE has_footprint AND processing_level = 'SLC'")
+    scenes = footprints(
+        data_dir, "satellite, acq_date", "latest_scenes WHERE has_footprint AND processing_level = 'SLC'"
+    )
     months = grouped((row for row in scenes if row.acq_date), lambda row: (row.satellite, row.acq_date.replace(day=1)))
     expected = [
         (*month, len(rows), sum(abs(plane.signed_area(ring)) for row in rows for (ring,) in row.shape))
@@ -96,7 +102,9 @@ def test_region_coverage_and_best_orbits_equal_brute_force(spark, data_dir):
     for key, rows in sorted(grouped(matches, lambda row: (row.roi_id, row.relative_orbit, row.acq_date)).items()):
         south, north, west, east = box = rows[0].box
         covers = [plane.union_measures([row.shape for row in some], box)[0] for some in (rows, *zip(rows))]
-        shares.append((*key, len(rows), *(area / (north - south) / (east - west) for area in (covers[0], max(covers[1:])))))
+        shares.append(
+            (*key, len(rows), *(area / (north - south) / (east - west) for area in (covers[0], max(covers[1:]))))
+        )
     assert_same_rows(coverage.roi_coverage_by_date(spark, data_dir), shares)
 
     best = []
@@ -110,24 +118,34 @@ def test_region_coverage_and_best_orbits_equal_brute_force(spark, data_dir):
 
 def test_touching_covers_nothing_and_points_have_no_coverage(spark, tables):
     scenes = [scene("a"), scene("b", footprint=wkt(rectangle(0.5, 0, 1.5, 1)))]
-    rois = [roi(1, 0.0, 1.0, 0.0, 2.0), roi(2, -1.0, 0.0, -1.0, 0.0), roi(3, 0.5, 0.5, 0.0, 1.0), roi(4, 1.0, 2.0, 0.0, 1.0)]
+    rois = [
+        roi(1, 0.0, 1.0, 0.0, 2.0), roi(2, -1.0, 0.0, -1.0, 0.0), roi(3, 0.5, 0.5, 0.0, 1.0), roi(4, 1.0, 2.0, 0.0, 1.0)
+    ]
     found = coverage.roi_coverage_by_date(spark, tables(scenes=scenes, rois=rois)).drop("relative_orbit", "acq_date")
     assert sorted(tuples(found)) == [(1, 2, 0.75, 0.5), (2, 1, 0, 0), (4, 2, 0, 0)]
 
 
 def test_coverage_grid_equals_brute_force(spark, data_dir):
     visits = []
-    for row in footprints(data_dir, "relative_orbit, acq_date", "dated_granules WHERE has_footprint AND processing_level = 'SLC'"):
+    for row in footprints(
+        data_dir, "relative_orbit, acq_date", "dated_granules WHERE has_footprint AND processing_level = 'SLC'"
+    ):
         near = {
             (x, y)
             for south, north, west, east in (plane.bounds([part]) for part in row.shape)
             for x in range(max(math.floor(2 * west) - 1, -360), min(math.floor(2 * east) + 1, 360))
             for y in range(math.floor(2 * south) - 1, math.floor(2 * north) + 1)
         }
-        met = ((x, y) for x, y in near if plane.shapes_meet(row.shape, plane.box_shape(y / 2, y / 2 + 0.5, x / 2, x / 2 + 0.5)))
+        met = (
+            (x, y)
+            for x, y in near
+            if plane.shapes_meet(row.shape, plane.box_shape(y / 2, y / 2 + 0.5, x / 2, x / 2 + 0.5))
+        )
         visits += [(*cell, row.acq_date.year, row.acq_date, row.relative_orbit) for cell in met]
     cells = grouped(visits, lambda visit: visit[:3]).items()
-    expected = [(*cell, len(rows), len({row[3] for row in rows}), len({row[4] for row in rows})) for cell, rows in cells]
+    expected = [
+        (*cell, len(rows), len({row[3] for row in rows}), len({row[4] for row in rows})) for cell, rows in cells
+    ]
     assert_same_rows(coverage.coverage_grid(spark, data_dir), expected)
 
 
@@ -150,7 +168,9 @@ def test_map_layers_equal_brute_force(spark, data_dir, features, out):
         first, shapes = rows[0], [row.shape for row in rows]
         (area, x, _), box = plane.union_measures(shapes), plane.bounds(sum(shapes, []))
         style = (box[1], "--") if first.flight_direction == "ASCENDING" else (box[0], "-")
-        expected.append((*key, area, *box, x, *style, first.orbit_code, first.orbit_code / max(first.n_orbits - 1, 1), len(rows)))
+        expected.append(
+            (*key, area, *box, x, *style, first.orbit_code, first.orbit_code / max(first.n_orbits - 1, 1), len(rows))
+        )
         layer = json.loads((out / f"plots/{key[0]}/map_layers.geojson").read_text())["features"][first.orbit_code]
         assert plane.outline_area(layer["geometry"]["coordinates"]) == pytest.approx(area, abs=1e-8)
     assert_same_rows(found, expected)

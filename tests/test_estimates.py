@@ -8,11 +8,18 @@ from statistics import fmean
 import pytest
 
 from swathkit.plans import archive, colors, learning
+from swathkit.plans.sql import with_views
 from tests.support.compare import assert_same_rows, grouped, run_sql, tuples
-from tests.support.plain_readers import select, with_views
+from tests.support.plain_readers import select
 from tests.support.rows import COHERENCE, product, request, scene, wkt
 
 
+@pytest.fixture
+def true_labels(request):
+    if request.config.getoption("--scramble"):
+        pytest.skip("scrambled labels are random, so accuracy means nothing")
+
+
 def sql_rows(data_dir: str, text: str) -> list[tuple]:
     return tuples(run_sql(data_dir, with_views(text)))
 
@@ -62,23 +69,27 @@ def error_ratio(found: list[tuple], power: int) -> float:
     """The error on held-out rows, over that of always predicting the training mean."""
     mean = fmean(actual for _, split, actual, _ in found if split == "train")
     held_out = [(actual, predicted) for _, split, actual, predicted in found if split == "test"]
-    return (sum(abs(a - p) ** power for a, p in held_out) / sum(abs(a - mean) ** power for a, _ in held_out)) ** (1 / power)
+    ratio = sum(abs(a - p) ** power for a, p in held_out) / sum(abs(a - mean) ** power for a, _ in held_out)
+    return ratio ** (1 / power)
 
 
 def test_scene_sizes_are_predicted_well(spark, data_dir):
     found = tuples(learning.learn_scene_size(spark, data_dir))
     labels = """SELECT granule_name,
-        CASE WHEN bytes IS NULL THEN 'unlabelled' WHEN granule_name[-1] IN ('0', '1', '2') THEN 'test' ELSE 'train' END, bytes
+        CASE WHEN bytes IS NULL THEN 'unlabelled' WHEN granule_name[-1] IN ('0', '1', '2') THEN 'test' ELSE 'train' END,
+        bytes
         FROM (SELECT *, if(size_bytes > 0, size_bytes, NULL) AS bytes FROM latest_scenes)"""
     assert_same_rows([row[:3] for row in found], sql_rows(data_dir, labels))
     assert all(0 < row[3] < math.inf for row in found)
     assert error_ratio(found, power=1) <= 0.25
 
 
-def test_pair_coherence_is_predicted_well(spark, data_dir):
+def test_pair_coherence_is_predicted_well(spark, data_dir, true_labels):
     found = tuples(learning.learn_pair_coherence(spark, data_dir))
-    labels = """SELECT pair_id, CASE WHEN count(v) = 0 THEN 'unlabelled' WHEN pair_id % 5 = 0 THEN 'test' ELSE 'train' END, avg(v)
-        FROM valid_requests LEFT JOIN (FROM product_pixels WHERE ramp = 'coherence' AND is_main) USING (pair_id) GROUP BY pair_id"""
+    labels = """SELECT pair_id,
+            CASE WHEN count(v) = 0 THEN 'unlabelled' WHEN pair_id % 5 = 0 THEN 'test' ELSE 'train' END, avg(v)
+        FROM valid_requests LEFT JOIN (FROM product_pixels WHERE ramp = 'coherence' AND is_main) USING (pair_id)
+        GROUP BY pair_id"""
     assert_same_rows([row[:3] for row in found], sql_rows(data_dir, labels))
     assert all(0 <= row[3] <= 1 for row in found)
     assert error_ratio(found, power=2) <= 0.85
@@ -99,14 +110,18 @@ def test_models_without_training_rows_use_their_defaults(spark, tables):
     assert learning.learn_pair_coherence(spark, data).first().predicted_coherence == 0.5
 
 
-def test_stacks_recover_the_frame_numbers(spark, data_dir):
+def test_stacks_recover_the_frame_numbers(spark, data_dir, true_labels):
     kept = "processing_level = 'SLC' AND beam_mode = 'IW' AND has_footprint AND relative_orbit IS NOT NULL"
     frames = {row.granule_name: row for row in select(data_dir, f"FROM latest_scenes WHERE {kept}")}
     found = tuples(learning.learn_frame_stacks(spark, data_dir))
     assert sorted(row[:2] for row in found) == sorted((name, row.relative_orbit) for name, row in frames.items())
     assert len({row[1:] for row in found}) == len({stack for *_, stack in found})
 
-    labelled = [(stack, (orbit, frames[name].frame_number)) for name, orbit, stack in found if frames[name].frame_number is not None]
+    labelled = [
+        (stack, (orbit, frames[name].frame_number))
+        for name, orbit, stack in found
+        if frames[name].frame_number is not None
+    ]
     for side in (0, 1):
         in_majority = sum(max(Counter(rows).values()) for rows in grouped(labelled, lambda row: row[side]).values())
         assert in_majority >= 0.95 * len(labelled)
@@ -116,8 +131,12 @@ def test_stacks_tell_tilts_apart_and_reach_across_the_antimeridian(spark, tables
     def frame(x: float, tilt: float) -> list:
         return [[x, 0], [x + 1, tilt], [x + 1 - tilt, 1 + tilt], [x - tilt, 1], [x, 0]]
 
-    split = wkt([[179.02, 0], [180, 0], [180, 1], [179.02, 1], [179.02, 0]], [[-180, 0], [-179.98, 0], [-179.98, 1], [-180, 1], [-180, 0]])
-    stacks = [[wkt(frame(x, tilt)) for x in (0.0, 0.04, 0.08)] for tilt in (0.17, -0.17)] + [[split, wkt(frame(178.97, 0))]]
+    split = wkt(
+        [[179.02, 0], [180, 0], [180, 1], [179.02, 1], [179.02, 0]],
+        [[-180, 0], [-179.98, 0], [-179.98, 1], [-180, 1], [-180, 0]],
+    )
+    stacks = [[wkt(frame(x, tilt)) for x in (0.0, 0.04, 0.08)] for tilt in (0.17, -0.17)]
+    stacks.append([split, wkt(frame(178.97, 0))])
     scenes = [scene(f"{n}-{m}", footprint=text) for n, stack in enumerate(stacks) for m, text in enumerate(stack)]
     found = grouped(sorted(tuples(learning.learn_frame_stacks(spark, tables(scenes=scenes)))), lambda row: row[2])
     assert [{name[-3] for name, *_ in rows} for rows in found.values()] == [{"0"}, {"1"}, {"2"}]

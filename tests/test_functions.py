@@ -36,7 +36,11 @@ def evaluate(spark, expression, inputs, data_type="string") -> list:
             dict.fromkeys(["20180320", "2018-03-20", "2018/03/20"], date(2018, 3, 20)),
             ["2018-03/20", "2018-3-20", "20180230", "20180320 ", "00000101", "latest"],
         ),
-        (values.compact_time, {"20200131T235959": datetime(2020, 1, 31, 23, 59, 59)}, ["20200131t235959", "20201331T000000"]),
+        (
+            values.compact_time,
+            {"20200131T235959": datetime(2020, 1, 31, 23, 59, 59)},
+            ["20200131t235959", "20201331T000000"],
+        ),
     ],
 )
 def test_parsers_take_only_exact_and_real_values(spark, parser, valid, invalid):
@@ -51,7 +55,8 @@ def test_a_granule_and_its_orbit_file_name_the_same_day(spark):
 
 
 def test_three_decimals_follow_the_exact_binary_value(spark):
-    numbers = [n / 2000 for n in range(-4001, 4001)] + [n / 2000 + 179 for n in range(2000)] + [-0.0, -1e-9, 1e-4, 1234.5]
+    numbers = [n / 2000 for n in range(-4001, 4001)] + [n / 2000 + 179 for n in range(2000)]
+    numbers += [-0.0, -1e-9, 1e-4, 1234.5]
     assert evaluate(spark, formats.three_decimals(F.col("v")), numbers, "double") == [f"{n:.3f}" for n in numbers]
 
 
@@ -64,7 +69,8 @@ def test_floats_are_written_as_python_writes_them(spark):
 
 def test_escaped_text_reads_back(spark):
     texts = ["plain", " padded ", 'a,"b"\nc', "<&>'", "back\\slash", "höhe\r"]
-    assert [ast.literal_eval(text) for text in evaluate(spark, formats.string_literal(F.col("v")), texts[3:5])] == texts[3:5]
+    literals = evaluate(spark, formats.string_literal(F.col("v")), texts[3:5])
+    assert [ast.literal_eval(text) for text in literals] == texts[3:5]
     elements = evaluate(spark, formats.fill("<a>{}</a>", formats.xml_escape("v")), texts)
     assert [ElementTree.fromstring(element).text for element in elements] == texts
     lines = evaluate(spark, formats.csv_line("v", F.lit(None).cast("string"), F.lit(3)), texts)
@@ -89,11 +95,17 @@ def test_wkt_is_measured_whatever_its_spacing_and_winding(spark):
 
 def test_polygon_and_box_tests_agree_with_brute_force_on_a_lattice(spark):
     """Whole coordinates make corners and edges touch exactly, and include boxes that are points or lines."""
-    notched = [[[1, 1], [9, 1], [9, 9], [6, 9], [5, 6], [4, 9], [1, 7], [1, 1]], [[2, 2], [8, 2], [8, 5], [2, 5], [2, 2]]]
+    notched = [
+        [[1, 1], [9, 1], [9, 9], [6, 9], [5, 6], [4, 9], [1, 7], [1, 1]], [[2, 2], [8, 2], [8, 5], [2, 5], [2, 2]]
+    ]
     boxes = [(y, y + h, x, x + w) for x in range(-1, 11) for y in range(-1, 11) for w in (0, 1, 12) for h in (0, 1, 12)]
     frame = spark.createDataFrame([(box,) for box in boxes], "box struct<south: int, north: int, west: int, east: int>")
-    frame = frame.withColumns({"shape": F.from_json(F.lit(str([notched])), geometry.SHAPE_TYPE), "other": geometry.box_shape("box")})
-    frame = frame.select("box", geometry.prepared_parts("shape").alias("parts"), geometry.sectioned_parts("other", 3).alias("other"))
+    frame = frame.withColumns(
+        {"shape": F.from_json(F.lit(str([notched])), geometry.SHAPE_TYPE), "other": geometry.box_shape("box")}
+    )
+    frame = frame.select(
+        "box", geometry.prepared_parts("shape").alias("parts"), geometry.sectioned_parts("other", 3).alias("other")
+    )
     found = tuples(frame.select(geometry.meets_box("parts", "box"), geometry.meets_shape("parts", "other", "true")))
     assert found == [(plane.shapes_meet([notched], plane.box_shape(*box)),) * 2 for box in boxes]
 

@@ -12,7 +12,7 @@ from swathkit.plans import archive, catalog, inventory, plots, readers
 from swathkit.sources.inventories import read_inventory_lines
 from tests.support import rows
 from tests.support.compare import tuples
-from tests.support.rows import SQUARE, at, collection, feature, granule, read_rows, record, region_file, reply, roi, scene
+from tests.support.rows import SQUARE, at, collection, feature, granule, read_rows, record, reply, roi, scene
 
 SCENES = [
     scene("a", "2020-01-02 23:59:50", relative_orbit="040", download_url="https://pool.example/?a=1&b=<2>"),
@@ -37,13 +37,19 @@ def files_in(folder) -> set[str]:
     return {str(file.relative_to(folder)) for file in folder.rglob("*") if file.is_file()}
 
 
+def column_by(folder, table: str, key: str, column: str = "reject_reason") -> dict:
+    return {row[key]: row[column] for row in read_rows(folder, table)}
+
+
 def granules_in(file) -> list[str]:
     return [one["properties"]["granuleName"] for one in json.loads(file.read_text())["features"]]
 
 
 def test_inventory_job_saves_all_files_and_a_rerun_replaces_them(spark, tables, out):
     formats = ["kml", "csv", "metalink", "csv", "pdf", None]
-    rois = [roi(1, want_footprints=True, export_formats=formats), roi(2, 8, 9, export_formats=["kml"]), roi(3, south=1.0)]
+    rois = [
+        roi(1, want_footprints=True, export_formats=formats), roi(2, 8, 9, export_formats=["kml"]), roi(3, south=1.0)
+    ]
     inventory.inventory_job(spark, tables(scenes=SCENES, rois=rois), out)
 
     full, empty = out / "inventories/1", out / "inventories/2"
@@ -83,13 +89,16 @@ def test_catalog_summaries_are_saved_as_csv(spark, tables, out):
     archive.orbit_summary(spark, data, out)
     archive.acquisition_timeline(spark, data, out)
     assert files_in(out) == {"inventory_summary.csv", "acquisitions_40.csv", "acquisitions_120.csv"}
-    assert ((out / "inventory_summary.csv").read_text(), (out / "acquisitions_40.csv").read_text()) == (SUMMARY, ACQUISITIONS)
+    assert (out / "inventory_summary.csv").read_text() == SUMMARY
+    assert (out / "acquisitions_40.csv").read_text() == ACQUISITIONS
 
 
 def test_vector_files_without_a_box_are_reported(spark, tables, out):
     near = collection(feature(None, [1.5, 1.5], "Point"), feature(None))
-    buffers = [region_file(n, near, buffer_deg=margin) for n, margin in enumerate([0.5, None, -0.5])]
-    data = tables(scenes=SCENES, roi_files=[*buffers, region_file(3, collection()), region_file(4, near[:-1])])
+    buffers = [rows.region_file(n, near, buffer_deg=margin) for n, margin in enumerate([0.5, None, -0.5])]
+    data = tables(
+        scenes=SCENES, roi_files=[*buffers, rows.region_file(3, collection()), rows.region_file(4, near[:-1])]
+    )
     assert tuples(inventory.inventory_job_from_vector_files(spark, data, out).select("file_id").distinct()) == [(0,)]
     assert (out / "inventories/0/snwe.txt").read_text() == "[1.000, 2.000, 1.000, 2.000]"
     assert (out / "inventories/0/inventory_summary.csv").read_text() == SUMMARY
@@ -104,15 +113,16 @@ def test_a_search_needs_both_last_replies(spark, tables, out):
         reply(2, [record("z"), record("invalid", downloadUrl=None), record("a"), record("z")]),
         reply(3, [], "SB"),
         reply(4, [record("alone")], search_id=2),
-        *(reply(n, body, code, search_id=3) for n, body, code in [(5, [record("b")], "SA"), (6, [], "SB"), (7, None, "SB")]),
+        reply(5, [record("b")], search_id=3),
+        reply(6, [], "SB", search_id=3),
+        reply(7, None, "SB", search_id=3),
     ]
     found = inventory.inventory_job_from_replies(spark, tables(search_replies=replies), out)
     assert tuples(found.select("search_id", "n_frames")) == [(1, 3)]
     assert files_in(out / "inventories") == {"1/query.geojson", "1/inventory_summary.csv", "1/acquisitions_7.csv"}
     assert granules_in(out / "inventories/1/query.geojson") == [granule(tag) for tag in "zaz"]
-    failed = {row["search_id"]: row["reject_reason"] for row in read_rows(out, "failed_searches")}
-    assert failed == {2: "missing_reply", 3: "unreadable_reply"}
-    assert {(row["reply_id"], row["reject_reason"]) for row in read_rows(out, "quarantine")} == {(2, "no_url"), (7, "unreadable")}
+    assert column_by(out, "failed_searches", "search_id") == {2: "missing_reply", 3: "unreadable_reply"}
+    assert column_by(out, "quarantine", "reply_id") == {2: "no_url", 7: "unreadable"}
 
 
 def test_refresh_saves_the_new_inventory_and_its_changes(spark, tables, out):
@@ -121,18 +131,19 @@ def test_refresh_saves_the_new_inventory_and_its_changes(spark, tables, out):
     data = tables(scenes=[scene("same"), scene("moved", download_url=None), scene("added")], inventory_files=saved)
     inventory.inventory_refresh(spark, data, out)
     kinds = ("added", "moved", "same", "removed")
-    assert {row["granule_name"]: row["change_kind"] for row in read_rows(out, "changes")} == {granule(k): k for k in kinds}
+    assert column_by(out, "changes", "granule_name", "change_kind") == {granule(kind): kind for kind in kinds}
     assert granules_in(out / "inventories/1/query.geojson") == [granule(kind) for kind in kinds[:3]]
-    assert {row["inventory_id"]: row["skip_reason"] for row in read_rows(out, "skipped")} == {2: "bad_bounds", 3: "unreadable"}
+    assert column_by(out, "skipped", "inventory_id", "skip_reason") == {2: "bad_bounds", 3: "unreadable"}
 
 
 def test_ingest_is_repeatable_and_checks_its_input(spark, tables, out):
     data = tables(scenes=[*SCENES, SCENES[0], scene("x", relative_orbit=" 7")])
     for _ in range(2):
         catalog.catalog_ingest(spark, data, out)
-        loaded = {row["granule_name"]: (row["n_copies"], row["orbit_code"], row["shape"]) for row in read_rows(out, "catalog")}
-        assert (len(read_rows(out, "catalog")), loaded[NAMES[0]], loaded[NAMES[4]]) == (5, (2, 0, [[SQUARE]]), (1, 1, [[SQUARE]]))
-        assert [(row["relative_orbit"], row["reject_reason"]) for row in read_rows(out, "quarantine")] == [(" 7", "bad_orbit")]
+        loaded = sorted((row["n_copies"], row["orbit_code"], row["shape"]) for row in read_rows(out, "catalog"))
+        assert loaded == [(1, 0, [[SQUARE]])] * 3 + [(1, 1, [[SQUARE]]), (2, 0, [[SQUARE]])]
+        (refused,) = read_rows(out, "quarantine")
+        assert (refused["relative_orbit"], refused["reject_reason"]) == (" 7", "bad_orbit")
 
     pq.write_table(rows.arrow_table("scenes", SCENES).drop_columns("footprint"), f"{data}/scenes.parquet")
     with pytest.raises(ValueError, match="footprint should be string but is missing"):
@@ -141,7 +152,9 @@ def test_ingest_is_repeatable_and_checks_its_input(spark, tables, out):
 
 def test_applying_the_same_replies_again_changes_nothing(spark, tables, out):
     newer = {"processingDate": "2021-05-05 00:00:00", "downloadUrl": "https://new.example/x.zip"}
-    records = [record("updated", **newer), record("inserted"), record("kept", platform=None), record("x", processingDate="")]
+    records = [
+        record("updated", **newer), record("inserted"), record("kept", platform=None), record("x", processingDate="")
+    ]
     data = tables(scenes=[scene("updated"), scene("kept")], search_replies=[reply(1, records), reply(2, None)])
     first = tuples(catalog.catalog_upsert(spark, data, out).select("granule_name", "action"))
     assert dict(first) == {granule(action): action for action in ("updated", "inserted", "kept")}
@@ -157,14 +170,20 @@ def test_a_saved_catalog_loads_back_without_loss_and_replaces_the_older_one(spar
     rings = [[[179.1234567890123, 1e-7], [180.0, 0.1], [180.0, 1.0], [179.1234567890123, 1e-7]], SQUARE]
     catalog.write_inventory_geojson(spark, tables(scenes=SCENES), out)
     odd = scene('"quoted" ö', footprint=rows.wkt(*rings), platform=None)
-    catalog.write_inventory_geojson(spark, tables(scenes=[odd, scene("old", processing_date=at("2020-01-01"), footprint="")]), out)
-    loaded = read_inventory_lines(spark, f"{out}/inventory").select("granule_name", "platform", "geometry_type", "shape")
+    catalog.write_inventory_geojson(
+        spark, tables(scenes=[odd, scene("old", processing_date=at("2020-01-01"), footprint="")]), out
+    )
+    loaded = read_inventory_lines(spark, f"{out}/inventory").select(
+        "granule_name", "platform", "geometry_type", "shape"
+    )
     assert tuples(loaded) == [(odd["granule_name"], None, "MultiPolygon", [[ring] for ring in rings])]
 
 
 def test_footprint_folders_are_never_overwritten(spark, tables, out):
     listed = catalog.write_footprint_folders(spark, tables(scenes=SCENES), out).collect()
-    assert {name: granules_in(out / name) for name in files_in(out)} == {row.file_path: row.granule_names for row in listed}
+    assert {name: granules_in(out / name) for name in files_in(out)} == {
+        row.file_path: row.granule_names for row in listed
+    }
     catalog.write_footprint_folders(spark, tables(scenes=[scene("of another orbit")]), out)
     before = files_in(out)
     with pytest.raises(FileExistsError):

@@ -40,8 +40,8 @@ def requests(data_dir) -> list:
     for row in rows:
         urls = [passes.get((row.inventory_id, row.relative_orbit, day), []) for day in row.days]
         row.scenes = [[url.split("/")[-1] for url in side] for side in urls] if row.inventory_id in readable else None
-        overrides = {name: getattr(row, column) for name, column in OVERRIDES.items() if getattr(row, column)}
-        row.settings = deepcopy(templates[row.template_id]) | overrides if row.template_id in templates else None
+        row.overrides = {name: getattr(row, column) for name, column in OVERRIDES.items() if getattr(row, column)}
+        row.settings = deepcopy(templates[row.template_id]) | row.overrides if row.template_id in templates else None
         row.is_ready = not row.fault and row.scenes is not None and row.settings is not None
         row.folder = row.is_ready and "int-{:%Y%m%d}-{:%Y%m%d}".format(*row.days)
     return rows
@@ -49,11 +49,15 @@ def requests(data_dir) -> list:
 
 def test_audit_equals_plain_checks(spark, data_dir, requests):
     def status(row) -> str:
-        checks = {"same_date": row.days[0] != row.days[1], "no_inventory": row.scenes, "no_template": row.settings is not None}
+        checks = {
+            "same_date": row.days[0] != row.days[1], "no_inventory": row.scenes, "no_template": row.settings is not None
+        }
         checks |= {f"no_{role}_scene": names for role, names in zip(ROLES, row.scenes or [])}
         return row.fault or next((name for name, passed in checks.items() if not passed), "ok")
 
-    expected = [(row.pair_id, status(row), (row.days[1] - row.days[0]).days if all(row.days) else None) for row in requests]
+    expected = [
+        (row.pair_id, status(row), (row.days[1] - row.days[0]).days if all(row.days) else None) for row in requests
+    ]
     assert_same_rows(pairs.pair_request_audit(spark, data_dir), expected)
 
 
@@ -61,15 +65,19 @@ def test_settings_equal_a_plain_overlay(spark, data_dir, requests):
     expected = []
     for row in requests:
         if not row.fault and row.settings is not None:
-            found = [*map(row.settings.get, SETTING_TYPES), row.settings.get("reference", {}).get("polarization")]
-            expected.append((row.pair_id, *(None if value == "None" else value for value in found)))
+            given = {**row.settings, "polarization": row.settings.get("reference", {}).get("polarization")}
+            typed = {name: value for name, value in given.items() if value != "None"} | row.overrides
+            expected.append((row.pair_id, *map(typed.get, [*SETTING_TYPES, "polarization"])))
     assert_same_rows(pairs.pair_settings(spark, data_dir), expected)
 
 
 def properties_in(file) -> dict[str, list[tuple[str, str]]]:
     root = ElementTree.parse(file).getroot()
     assert (root.tag, [child.get("name") for child in root]) == ("topsApp", ["topsinsar"])
-    return {part.get("name"): [(one.get("name"), one.text or "") for one in part.findall("property")] for part in root.iter("component")}
+    return {
+        part.get("name"): [(one.get("name"), one.text or "") for one in part.findall("property")]
+        for part in root.iter("component")
+    }
 
 
 def test_settings_files_hold_the_returned_properties_in_template_order(spark, data_dir, requests, out):
@@ -92,11 +100,17 @@ def test_preparation_agrees_with_download_lists_and_settings(spark, data_dir, re
         assert (out / f"pairs/{row.pair_id}/{row.folder}/download-links.txt").read_text() == links
         orbit_files = [link.split("/")[-1] for link in links.splitlines()[sum(map(len, row.scenes)) :]]
         looks = map(row.settings.get, ("azimuthlooks", "rangelooks"))
-        expected.append((row.pair_id, row.folder, *row.scenes, *[*orbit_files, None, None][:2], use_precise, n_urls, *looks))
+        expected.append(
+            (row.pair_id, row.folder, *row.scenes, *[*orbit_files, None, None][:2], use_precise, n_urls, *looks)
+        )
     assert_same_rows(found, expected)
     assert len(list(out.glob("pairs/*/*/topsApp.xml"))) == len(expected)
-    assert {row["pair_id"] for row in read_rows(out, "rejected_requests")} == {r.pair_id for r in requests if not r.is_ready}
-    assert {row["pair_id"] for row in read_rows(out, "header_orbit_pairs")} == {row[0] for row in expected if not row[6]}
+    assert {row["pair_id"] for row in read_rows(out, "rejected_requests")} == {
+        r.pair_id for r in requests if not r.is_ready
+    }
+    assert {row["pair_id"] for row in read_rows(out, "header_orbit_pairs")} == {
+        row[0] for row in expected if not row[6]
+    }
 
 
 TWO_DATES = inventory(1, collection(feature(record("early")), feature(record("late", "2020-01-14 03:04:05"))))
@@ -104,7 +118,9 @@ TWO_DATES = inventory(1, collection(feature(record("early")), feature(record("la
 
 def test_audit_names_the_first_fault_of_odd_requests(spark, tables):
     # The broken templates are made up for this test.
-    bodies = [None, "", "topsinsar: [", "- topsinsar", "topsinsar", "other:\n  a: 1", "topsinsar: !!python/name:os.system ''"]
+    bodies = [
+        None, "", "topsinsar: [", "- topsinsar", "topsinsar", "other:\n  a: 1", "topsinsar: !!python/name:os.system ''"
+    ]
     cases = [
         ("ok", {"swaths": [], "roi": [], "gbox": [4.0, 3.0, 2.0, 1.0], "relative_orbit": "007"}),
         ("bad_orbit", {"relative_orbit": None, "reference_date": None}),
@@ -128,7 +144,9 @@ def test_audit_names_the_first_fault_of_odd_requests(spark, tables):
 def test_the_secondary_orbit_is_listed_only_after_the_reference_orbit(spark, tables, out):
     names = listing(None, orbit_file("2020-01-14", created="20210909T000000"), orbit_file("2020-01-14"))
     requests = [request(1), request(2, "20200102", "20200114"), request(3, relative_orbit="8")]
-    pairs.pair_download_lists(spark, tables(pair_requests=requests, inventory_files=[TWO_DATES], orbit_listing=names), out)
+    pairs.pair_download_lists(
+        spark, tables(pair_requests=requests, inventory_files=[TWO_DATES], orbit_listing=names), out
+    )
     saved = [[link.split("/")[-1] for link in file.read_text().splitlines()] for file in sorted(out.rglob("*.txt"))]
     early, late = f"{granule('early')}.zip", f"{granule('late', '2020-01-14 03:04:05')}.zip"
     assert saved == [[late, early, names[1]["file_name"]], [early, late], []]
@@ -144,11 +162,14 @@ def test_staging_writes_task_lists_and_reports(spark, tables, out):
         request(5, relative_orbit="x"),
         request(6, batch_id=2),
     ]
-    lines = product(2, PHASE, [None]) + product(6, PHASE, [[1.0]]) + product(4, PHASE, [[]]) + product(3, "other", [[1.0]])
+    lines = product(2, PHASE, [None]) + product(6, PHASE, [[1.0]]) + product(4, PHASE, [[]])
+    lines += product(3, "other", [[1.0]])
     batches.batch_staging_job(spark, tables(pair_requests=requests, product_lines=lines), out)
     header, *tasks = (out / "batches/1/tasks.csv").read_text().splitlines()
     assert tasks == ["0,4,int-20200102-20200114", "1,3,int-20200114-20200102", "2,1,int-20200126-20200114"]
-    assert [(out / f"batches/{n}/restart.csv").read_text().splitlines() for n in (1, 2)] == [[header, tasks[1]], [header]]
+    assert [(out / f"batches/{n}/restart.csv").read_text().splitlines() for n in (1, 2)] == [
+        [header, tasks[1]], [header]
+    ]
     assert [row["pair_id"] for row in read_rows(out, "rejected_requests")] == [5]
     assert [row["batch_id"] for row in read_rows(out, "batches_without_common_grid")] == [2]
 
@@ -172,10 +193,14 @@ def test_download_lists_of_batches_and_of_the_mirror_name_each_file_once(spark,
 
 def networks_by_brute_force(data_dir: str) -> list[tuple]:
     expected = []
-    for batch_id, rows in grouped(select(data_dir, "SELECT batch_id, days FROM valid_requests"), lambda r: r.batch_id).items():
+    valid = select(data_dir, "SELECT batch_id, days FROM valid_requests")
+    for batch_id, rows in grouped(valid, lambda row: row.batch_id).items():
         reached = plane.components({day for row in rows for day in row.days}, [row.days for row in rows])
         starts = [start for start, _ in reached.values()]
-        expected += [(batch_id, day, start, starts.count(start), hops, len(set(starts))) for day, (start, hops) in reached.items()]
+        expected += [
+            (batch_id, day, start, starts.count(start), hops, len(set(starts)))
+            for day, (start, hops) in reached.items()
+        ]
     return expected
 
 

@@ -25,13 +25,17 @@ def test_coloring_saves_pixels_and_tables(spark, tables, out):
     lines = product(1, COHERENCE, [[0.5, None, 7.0], None]) * 2 + product(1, "Coherence-COG.tif", [[0.0, 1e5, INF]])
     for _ in range(2):
         totals = colors.product_coloring_job(spark, tables(product_lines=lines), out)
-    assert sorted(row[2:] for row in tuples(totals)) == [("amplitude", 3, 2, 255, 0, 1), ("coherence", 3, 1, 382, 128, 4)]
-    assert sorted([row[name] for name in ("red", "green", "blue", "alpha")] for row in read_rows(out, "colored_lines")) == [
+    assert sorted(row[2:] for row in tuples(totals)) == [
+        ("amplitude", 3, 2, 255, 0, 1), ("coherence", 3, 1, 382, 128, 4)
+    ]
+    channels = ("red", "green", "blue", "alpha")
+    assert sorted([row[name] for name in channels] for row in read_rows(out, "colored_lines")) == [
         [[], [], [], []],
         [[0, 255, 0], [0, 0, 0], [0, 1, 0], [0, 255, 0]],
         [[127, 0, 255], [128, 0, 0], [2, 0, 2], [255, 0, 255]],
     ]
-    for name, first in {"amplitude": "1.0 0 255 1", "coherence": "1e-05 0 255 2", "unwrapped-phase": "-50.0 9 246 3"}.items():
+    first_stops = {"amplitude": "1.0 0 255 1", "coherence": "1e-05 0 255 2", "unwrapped-phase": "-50.0 9 246 3"}
+    for name, first in first_stops.items():
         saved = (out / f"{name}-cog.cpt").read_text().splitlines()
         assert (len(saved), saved[0], saved[-1]) == (65, first, "nv 0 0 0 0")
         assert saved[:-1] == sorted(saved[:-1], key=lambda line: float(line.split()[0]))
@@ -70,14 +74,17 @@ def test_a_geotiff_reads_back_with_its_place_and_overviews(spark, tables, out):
 
 
 def test_a_colored_geotiff_has_transparent_gaps(spark, tables, out):
-    (row,) = products.color_geotiff_export(spark, tables(product_lines=product(1, COHERENCE, [[0.0, 1.0], [NAN]])), out).collect()
+    data = tables(product_lines=product(1, COHERENCE, [[0.0, 1.0], [NAN]]))
+    (row,) = products.color_geotiff_export(spark, data, out).collect()
     content = (out / row.file_path).read_bytes()
     full, half, *_ = (tiff.pixels(content, tags).tolist() for tags in tiff.directories(content))
     assert (full, half) == ([[[0, 255, 2, 255], [255, 0, 2, 255]], [[0, 0, 0, 0]] * 2], [[[127, 128, 2, 255]]])
 
 
 def test_every_product_is_exported_without_loss(spark, data_dir, out):
-    totals = select(data_dir, "SELECT pair_id, file_name, count(v) AS n, sum(v) AS total FROM product_pixels GROUP BY ALL")
+    totals = select(
+        data_dir, "SELECT pair_id, file_name, count(v) AS n, sum(v) AS total FROM product_pixels GROUP BY ALL"
+    )
     paths = {row[:2]: row.file_path for row in products.cloud_geotiff_export(spark, data_dir, out).collect()}
     for row in totals:
         content = (out / paths[row.pair_id, row.file_name]).read_bytes()
@@ -111,8 +118,11 @@ def test_patches_equal_flood_fill(spark, data_dir):
 def test_patches_are_joined_across_bands(spark, tables, lines_per_band):
     generator = random.Random(7)
     choices = [0.5, 0.75, 1.5] * 6 + [0.25] * 8 + [None, NAN, INF]
-    maze = {n: generator.choices(choices, k=generator.randint(25, 30)) for n in range(40) if n != 17} | {8: None, 31: []}
-    data = tables(product_lines=product(1, COHERENCE, maze) * 2 + product(2, COHERENCE, [[0.0]]) + product(1, AMPLITUDE, [[1.0]]))
+    maze = {n: generator.choices(choices, k=generator.randint(25, 30)) for n in range(40) if n != 17}
+    maze |= {8: None, 31: []}
+    data = tables(
+        product_lines=product(1, COHERENCE, maze) * 2 + product(2, COHERENCE, [[0.0]]) + product(1, AMPLITUDE, [[1.0]])
+    )
     found = find_patches(read_table(spark, data, "product_lines"), lines_per_band=lines_per_band)
     assert_same_rows(found, patches_by_flood_fill(data))
 

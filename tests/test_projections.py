@@ -12,7 +12,11 @@ from swathkit.functions import projections
 from swathkit.plans.readers import read_roi_any_projection
 from tests.support.rows import SQUARE, read_rows, rectangle, wkt
 
-WGS84, CLARKE, AIRY, KRASSOWSKY = "6378137,298.257223563", "6378206.4,294.9786982", "6377563.396,299.32496", "6378245,298.3"
+# Ellipsoids, as radius and inverse flattening.
+WGS84 = "6378137,298.257223563"
+CLARKE = "6378206.4,294.9786982"
+AIRY = "6377563.396,299.32496"
+KRASSOWSKY = "6378245,298.3"
 
 
 def prj(projection: str, spheroid: str = WGS84, unit: float = 1.0, **parameters: float) -> str:
@@ -29,7 +33,11 @@ EXAMPLES = [
     (prj(""), (-120.5, 46.5), (-120.5, 46.5)),
     (prj("Mercator", CLARKE, central_meridian=-180), (11688673.7, 4139145.6), (-75, 35)),
     (prj("Mercator_2SP", KRASSOWSKY, standard_parallel_1=42, central_meridian=51), (165704.29, 5171848.07), (53, 53)),
-    (prj("Transverse_Mercator", CLARKE, central_meridian=-75, scale_factor=0.9996), (127106.5, 4484124.4), (-73.5, 40.5)),
+    (
+        prj("Transverse_Mercator", CLARKE, central_meridian=-75, scale_factor=0.9996),
+        (127106.5, 4484124.4),
+        (-73.5, 40.5),
+    ),
     (
         prj("Transverse_Mercator", AIRY, latitude_of_origin=49, central_meridian=-2, scale_factor=0.9996012717),
         (177274.99, 169740.50),
@@ -41,7 +49,9 @@ EXAMPLES = [
         (21, 35),
     ),
     (
-        prj("Lambert_Conformal_Conic", CLARKE, standard_parallel_1=-33, standard_parallel_2=-45, latitude_of_origin=-23),
+        prj(
+            "Lambert_Conformal_Conic", CLARKE, standard_parallel_1=-33, standard_parallel_2=-45, latitude_of_origin=-23
+        ),
         (1894410.9, -1564649.5),
         (21, -35),
     ),
@@ -51,7 +61,11 @@ EXAMPLES = [
         (-73.5, 40.5),
     ),
     (prj("Polar_Stereographic", latitude_of_origin=90, scale_factor=0.994), (1320416.75, -1367331.57), (44, 73)),
-    (prj("Stereographic_South_Pole", standard_parallel_1=-71, central_meridian=70), (1255380.79, 1053389.56), (120, -75)),
+    (
+        prj("Stereographic_South_Pole", standard_parallel_1=-71, central_meridian=70),
+        (1255380.79, 1053389.56),
+        (120, -75),
+    ),
     (prj("Mercator_Auxiliary_Sphere"), (-11169055.58, 2800000.00), (-100 - 1 / 3, 24 + 22 / 60 + 54.433 / 3600)),
     (3857, (-11169055.58, 2800000.00), (-100 - 1 / 3, 24 + 22 / 60 + 54.433 / 3600)),
     (3031, (1255380.79, 1053389.56), (50, -75)),
@@ -75,7 +89,8 @@ def shapefile(*records: tuple[int, list]) -> bytes:
         numbers = [number for ring in rings for xy in ring for number in xy]
         starts = [sum(map(len, rings[:n])) for n in range(len(rings))]
         counts = struct.pack(f"<32x{2 + len(rings)}i", len(rings), len(numbers) // 2, *starts)
-        content = struct.pack("<i", shape_type) + (counts if shape_type > 1 else b"") + struct.pack(f"<{len(numbers)}d", *numbers)
+        positions = struct.pack(f"<{len(numbers)}d", *numbers)
+        content = struct.pack("<i", shape_type) + (counts if shape_type > 1 else b"") + positions
         body += struct.pack(">2i", record_no, len(content) // 2) + content
     return struct.pack(">i20xi72x", 9994, 50 + len(body) // 2) + body
 
@@ -88,7 +103,9 @@ def attribute_table(*names: str) -> bytes:
 
 def test_shapefiles_and_wkt_are_read_from_a_folder(spark, tmp_path, out):
     shell, hole, island = rectangle(5e5, 0, 6e5, 4982950.4), rectangle(5.1e5, 9, 5.2e5, 99), rectangle(7e5, 9, 8e5, 99)
-    complete = shapefile((15, [shell[::-1], hole, island[::-1]]), (3, [[[5e5, 0], [5e5, 10]]]), (1, [[[5e5, 0]]]), (0, []))
+    complete = shapefile(
+        (15, [shell[::-1], hole, island[::-1]]), (3, [[[5e5, 0], [5e5, 10]]]), (1, [[[5e5, 0]]]), (0, [])
+    )
     folder = tmp_path / "regions"
     folder.mkdir()
     contents = {

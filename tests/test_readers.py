@@ -50,18 +50,24 @@ def test_replies_keep_invalid_records_and_quarantine_unreadable_bodies(spark, ta
 def test_inventories_number_all_features_but_rank_only_valid_orbits(spark, tables, out):
     body = collection(
         feature(record("a", relativeOrbit="1", sceneDate="2020-01-02")),
-        feature(record("b", relativeOrbit=120, orbitCode=9), [[SQUARE], [[[5, 5], [6, 5], [6, 8], [5, 5]]]], "MultiPolygon"),
+        feature(
+            record("b", relativeOrbit=120, orbitCode=9), [[SQUARE], [[[5, 5], [6, 5], [6, 8], [5, 5]]]], "MultiPolygon"
+        ),
         feature(record("c", relativeOrbit="2"), []),
         feature(record("d", relativeOrbit="3"), [0, 0], "Point"),
         feature(None),
         None,
         feature(record("e", relativeOrbit="040")),
     )
-    bodies = [body, collection(), body[:-1], body[: len(body) // 2], None, '{"type": "Feature", "features": []}', f"[{body}]"]
+    bodies = [
+        body, collection(), body[:-1], body[: len(body) // 2], None, '{"type": "Feature", "features": []}', f"[{body}]"
+    ]
     data = tables(inventory_files=[inventory(n, text) for n, text in enumerate(bodies)])
     found = readers.read_inventory_files(spark, data, out).select("feature_no", "relative_orbit", "orbit_code", "north")
     assert sorted(tuples(found)) == [(1, 120, 1, 8.0), (6, 40, 0, 1.0)]
-    invalid = {(0, 0): "bad_date", (0, 2): "bad_footprint", (0, 3): "bad_footprint", (0, 4): "no_name", (0, 5): "no_name"}
+    invalid = {
+        (0, 0): "bad_date", (0, 2): "bad_footprint", (0, 3): "bad_footprint", (0, 4): "no_name", (0, 5): "no_name"
+    }
     assert reasons(out, "inventory_id", "feature_no") == invalid | {(n, None): "unreadable" for n in range(2, 7)}
 
 
@@ -73,7 +79,9 @@ def test_region_features_equal_those_of_plain_parsers(spark, data_dir):
         for n, (name, kind, shape) in enumerate(file.features or [])
     ]
     assert_same_rows(readers.read_roi_features(spark, data_dir), expected)
-    assert_same_rows(readers.read_roi_any_projection(spark, data_dir).drop("file_name", "file_format", "shape"), expected)
+    assert_same_rows(
+        readers.read_roi_any_projection(spark, data_dir).drop("file_name", "file_format", "shape"), expected
+    )
 
 
 def test_placemarks_come_in_document_order_across_folders(spark, tables, out):
@@ -82,7 +90,8 @@ def test_placemarks_come_in_document_order_across_folders(spark, tables, out):
 
     body = f"""<kml xmlns="urn:any"><Document><name>not a feature</name>
         <Folder><Folder>{placemark("<name><![CDATA[<a>]]> &amp; b</name>", 1)}</Folder></Folder>
-        <!-- {placemark("", 9)} -->{placemark("", 2)}<Folder>{placemark("<name> c </name>", 3)}</Folder></Document></kml>"""
+        <!-- {placemark("", 9)} -->{placemark("", 2)}
+        <Folder>{placemark("<name> c </name>", 3)}</Folder></Document></kml>"""
     bodies = [(body, 4326), (body[:-3], 4326), (body, 32610), (body, None), ("<html/>", 4326), ("<kml/>", 4326)]
     data = tables(roi_files=[region_file(n, text, "kml", epsg) for n, (text, epsg) in enumerate(bodies)])
     found = readers.read_roi_features(spark, data, out).select("feature_no", "feature_name", "west", "south")
@@ -99,7 +108,8 @@ def test_links_equal_those_of_an_html_parser(spark, data_dir):
 def test_links_survive_odd_markup(spark, tables):
     html = """<A HREF = 'one'><a title="x > y href=no" data-href=no hreflang=no href=two/ ><a name=top><abbr href="no">
         <img alt='<a href="no">'><!-- <a href="no"> --><SCRIPT>"<a href='no'>"</SCRIPT ><style><a href=no></style>
-        <a href=""><a href><a\nhref="a&amp;b&#65;&#x42;&lowbar;&copy=1"href="no"/><a class='"' href="it's"><a href="cut"""
+        <a href=""><a href><a\nhref="a&amp;b&#65;&#x42;&lowbar;&copy=1"href="no"/>
+        <a class='"' href="it's"><a href="cut"""
     data = tables(orbit_pages=[{"page_id": 1, "page_url": "u", "fetched_at": at("2020-01-01"), "html": html}])
     found = [href for *_, href in sorted(tuples(orbits.extract_orbit_links(spark, data)))]
     assert found == ["one", "two/", "", "", "a&bAB_&copy=1", "it's"]
@@ -119,13 +129,16 @@ def test_documents_are_read_from_plain_files_too(spark, tmp_path, out):
     folder = tmp_path / "a search"
     folder.mkdir()
     (folder / "query_S1B.json").write_text(json.dumps([[record("a")]]))
-    (folder / "query.geojson").write_text("﻿" + collection(feature(record("b", name="Höhe"))), "utf-8")
-    (folder / "orbits.txt").write_bytes(f"junk\r\n\r\n{orbit_file('2020-01-02')}\r\n{orbit_file('2020-01-02')}\n".encode())
+    (folder / "query.geojson").write_text("\ufeff" + collection(feature(record("b", name="Höhe"))), "utf-8")
+    (folder / "orbits.txt").write_bytes(
+        f"junk\r\n\r\n{orbit_file('2020-01-02')}\r\n{orbit_file('2020-01-02')}\n".encode()
+    )
     (folder / "index.html").write_text("<a href=one>")
 
-    assert tuples(readers.read_search_replies(spark, "", out, files=folder).select("granule_name")) == [(granule("a"),)]
-    assert tuples(readers.read_inventory_files(spark, "", out, files=folder).select("granule_name")) == [(granule("b"),)]
+    for read, tag in ((readers.read_search_replies, "a"), (readers.read_inventory_files, "b")):
+        assert tuples(read(spark, "", out, files=folder).select("granule_name")) == [(granule(tag),)]
     assert tuples(readers.read_roi_features(spark, "", out, files=folder).select("feature_name")) == [("Höhe",)]
     lines = orbits.read_orbit_listing(spark, "", files=folder / "orbits.txt")
     assert sorted(tuples(lines.select("line_no", "is_first"))) == [(3, True), (4, False)]
-    assert tuples(extract_links(orbit_pages_from_files(spark, folder, "u")).select("page_url", "href")) == [("u", "one")]
+    links = extract_links(orbit_pages_from_files(spark, folder, "u"))
+    assert tuples(links.select("page_url", "href")) == [("u", "one")]

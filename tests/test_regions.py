@@ -6,8 +6,6 @@ import random
 import re
 from itertools import combinations, pairwise
 
-import pytest
-
 from swathkit.operators.components import connected_components
 from swathkit.operators.region_groups import overlap_groups
 from swathkit.plans import regions
@@ -115,7 +113,9 @@ def test_contraction_finds_the_components_of_chains_and_stars(spark):
     generator = random.Random(5)
     links = [*pairwise(range(300)), *((1000, n) for n in range(1001, 1200)), (7, 7)]
     links += [tuple(generator.sample(range(2000, 2200), 2)) for _ in range(110)]
-    found = dict(tuples(connected_components(spark.createDataFrame(links, "a bigint, b bigint"), links_per_task=60).table))
+    found = dict(
+        tuples(connected_components(spark.createDataFrame(links, "a bigint, b bigint"), links_per_task=60).table)
+    )
     expected = plane.components({node for link in links for node in link}, links)
     assert found.keys() == expected.keys()
     assert all(len({found[node] for node in nodes}) == 1 for nodes in grouped(found, lambda n: expected[n][0]).values())

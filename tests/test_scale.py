@@ -48,7 +48,8 @@ def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, configure, nothi
     table = spark.range(0, 3000, 7).selectExpr("id AS key", "-id AS value")
     joined = Lookup.of(table, ["key"]).join_to(rows, "id", "left")
     assert_same_rows(joined, rows.join(table, "key", "left"))
-    assert max(n for _, n in tuples(joined.select(F.spark_partition_id().alias("task"), "value").groupBy("task").count())) < 600
+    tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(n_rows for _, n_rows in tuples(tasks)) < 600
 
 
 @pytest.mark.parametrize("name", ["pair_download_lists", "latest_pair_per_roi", "phase_closure", "roi_overlap_groups"])

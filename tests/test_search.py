@@ -75,7 +75,9 @@ def test_one_search_and_the_table_of_searches_apply_the_same_filters(spark, tabl
         ({"stop": at("2020-01-02 03:04:05")}, ["plain", "touching"]),
     ]
     renamed = {"start": "start_time", "stop": "stop_time"}
-    rois = [roi(n, **{renamed.get(key, key): value for key, value in given.items()}) for n, (given, _) in enumerate(cases)]
+    rois = [
+        roi(n, **{renamed.get(key, key): value for key, value in given.items()}) for n, (given, _) in enumerate(cases)
+    ]
     data = tables(scenes=scenes, rois=[*rois, roi(97, south=None), roi(98, east=0.0), roi(99, north=float("nan"))])
 
     matches = search.scenes_by_roi(spark, data).cache()
@@ -103,7 +105,9 @@ def test_holes_and_bends_do_not_belong_to_a_shape(spark, tables):
     )
     found = search.scenes_by_roi_shape(spark, tables(scenes=[scene("a")], roi_files=[region_file(1, regions)]))
     meets = [False, True, True, False, True]
-    assert_same_rows(found.select("feature_no", "meets_shape", "granule_name"), [(*one, granule("a")) for one in enumerate(meets)])
+    assert_same_rows(
+        found.select("feature_no", "meets_shape", "granule_name"), [(*one, granule("a")) for one in enumerate(meets)]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -112,7 +116,8 @@ def scenes_in(data_dir):
     scenes = plain_readers.select(
         data_dir,
         """SELECT granule_name, platform, relative_orbit, acq_date, footprint FROM dated_granules
-        WHERE has_footprint AND processing_level = 'SLC' AND beam_mode = 'IW' AND platform SIMILAR TO 'Sentinel-1[AB]'""",
+        WHERE has_footprint AND processing_level = 'SLC' AND beam_mode = 'IW'
+            AND platform SIMILAR TO 'Sentinel-1[AB]'""",
     )
     for row in scenes:
         row.shape = plain_readers.footprint_shape(row.footprint)
@@ -127,7 +132,14 @@ def scenes_in(data_dir):
 
 def test_shape_search_equals_brute_force(spark, data_dir, scenes_in):
     expected = [
-        (file.file_id, n, s.granule_name, s.relative_orbit, s.acq_date, plane.shapes_meet(s.shape, shape, "Polygon" in kind))
+        (
+            file.file_id,
+            n,
+            s.granule_name,
+            s.relative_orbit,
+            s.acq_date,
+            plane.shapes_meet(s.shape, shape, "Polygon" in kind),
+        )
         for file in plain_readers.region_files(data_dir)
         for n, (_, kind, shape) in enumerate(file.features or [])
         for s in scenes_in(*plane.bounds(shape))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from swathkit.operators.ranking import number_rows
 from swathkit.runtime import shared_folder
-from swathkit.sinks.documents import Documents, Layout, even_if_empty, numeric_position, write_documents, write_files
+from swathkit.sinks.documents import Documents, Layout, numeric_position, write_documents, write_files
 from swathkit.sinks.tables import KeyedTable
 from tests.support.compare import assert_same_rows, tuples
 
@@ -32,11 +32,12 @@ def test_a_document_written_by_many_tasks_is_whole_and_in_order(spark, many_rang
     (out / "unrelated.json").write_text("0")
 
     entries = Documents(rows, layout, F.col("path"), numeric_position(F.col("n")), F.col("n").cast("string"))
-    write_documents(out, entries, even_if_empty(blanks, layout, F.col("path")))
+    write_documents(out, *entries.even_if_empty(blanks))
     expected = {"empty.json": [], "unrelated.json": 0}
     for n in range(3000):
         expected.setdefault(path(n), []).append(n)
-    assert {str(file.relative_to(out)): json.loads(file.read_text()) for file in out.rglob("*") if file.is_file()} == expected
+    written = (file for file in out.rglob("*") if file.is_file())
+    assert {str(file.relative_to(out)): json.loads(file.read_text()) for file in written} == expected
     assert not list(out.glob("_*"))
 
 

@@ -53,14 +53,22 @@ def deliver(spark, tmp_path, out):
 def test_an_older_version_that_arrives_later_replaces_nothing(spark, deliver, out):
     deliver(catalog.keep_catalog, scenes=[scene("a", size_bytes=None, processing_date=at("2021-03-01"))] * 2)
     deliver(catalog.keep_catalog, scenes=[scene("a"), scene("b")])
-    found = catalog.catalog_table(spark, out).read().selectExpr("month(first_published)", "month(processing_date)", "size_bytes")
+    found = catalog.catalog_table(spark, out).read().selectExpr(
+        "month(first_published)", "month(processing_date)", "size_bytes"
+    )
     assert sorted(tuples(found)) == [(1, 1, 1000), (1, 3, None)]
 
 
 def test_the_register_counts_and_quarantines_each_record_once(spark, deliver, out):
-    deliver(catalog.keep_register, search_replies=[reply(1, [record("a"), record("a", downloadUrl="last")]), reply(2, None)])
-    deliver(catalog.keep_register, search_replies=[reply(3, [record("a"), record("b", sceneDate="")], fetched="2021-02-01")])
-    found = catalog.register_table(spark, out).read().selectExpr("month(first_seen)", "month(last_seen)", "n_records", "download_url")
+    deliver(
+        catalog.keep_register, search_replies=[reply(1, [record("a"), record("a", downloadUrl="last")]), reply(2, None)]
+    )
+    deliver(
+        catalog.keep_register, search_replies=[reply(3, [record("a"), record("b", sceneDate="")], fetched="2021-02-01")]
+    )
+    found = catalog.register_table(spark, out).read().selectExpr(
+        "month(first_seen)", "month(last_seen)", "n_records", "download_url"
+    )
     assert tuples(found) == [(2, 6, 3, "last")]
     quarantined = spark.read.parquet(f"{out}/quarantine").select("reply_id", "reject_reason")
     assert sorted(tuples(quarantined)) == [(2, "unreadable"), (3, "bad_date")]
@@ -68,11 +76,16 @@ def test_the_register_counts_and_quarantines_each_record_once(spark, deliver, ou
 
 def test_a_late_date_corrects_the_gap_after_it(spark, deliver, out):
     def current() -> list[tuple]:
-        return sorted(tuples(timeline.timeline_table(spark, out).read().selectExpr("day(acq_date)", "n_granules", "gap_days")))
+        return sorted(
+            tuples(timeline.timeline_table(spark, out).read().selectExpr("day(acq_date)", "n_granules", "gap_days"))
+        )
 
     deliver(timeline.keep_timeline, scenes=[scene("a"), scene("c", "2020-01-26 00:00:00")])
     assert current() == [(2, 1, 0), (26, 1, 24)]
-    deliver(timeline.keep_timeline, scenes=[scene("b", "2020-01-08 00:00:00"), scene("a", processing_date=at("2020-06-01")), scene("d")])
+    deliver(
+        timeline.keep_timeline,
+        scenes=[scene("b", "2020-01-08 00:00:00"), scene("a", processing_date=at("2020-06-01")), scene("d")],
+    )
     assert current() == [(2, 2, 0), (8, 1, 6), (26, 1, 18)]
 
 
@@ -117,9 +130,17 @@ def test_waiting_granules_are_released_by_the_earliest_orbit_file(spark, deliver
 
     early, late = (orbit_file("2020-01-02", created=f"2021{month}01T000000") for month in ("02", "04"))
     other = orbit_file("2020-01-14", created="20200201T000000")
-    deliver(orbits.keep_readiness, scenes=[scene("a"), scene("c", "2020-01-26 00:00:00")], orbit_listing=listing(late, other))
+    deliver(
+        orbits.keep_readiness,
+        scenes=[scene("a"), scene("c", "2020-01-26 00:00:00")],
+        orbit_listing=listing(late, other),
+    )
     assert current() == [(late, 4), (None, None)]
-    deliver(orbits.keep_readiness, scenes=[scene("b", "2020-01-14 00:00:00")], orbit_listing=listing(early, orbit_file("2020-01-26")))
+    deliver(
+        orbits.keep_readiness,
+        scenes=[scene("b", "2020-01-14 00:00:00")],
+        orbit_listing=listing(early, orbit_file("2020-01-26")),
+    )
     assert current() == [(early, 2), (other, 1), (orbit_file("2020-01-26"), 3)]
 
 
@@ -132,7 +153,9 @@ def test_each_request_is_resolved_and_counted_once(spark, deliver, tables, out):
 
     deliver(start, pair_requests=[request(1), request(2, relative_orbit="8")])
     deliver(start, pair_requests=[request(3), request(4, None, batch_id=2)])
-    assert sorted(tuples(pairs.progress_table(spark, out).read().drop("last_submitted"))) == [(1, 3, 2, 4), (2, 1, 0, 0)]
+    assert sorted(tuples(pairs.progress_table(spark, out).read().drop("last_submitted"))) == [
+        (1, 3, 2, 4), (2, 1, 0, 0)
+    ]
     assert sorted(tuples(pairs.scene_list_table(spark, out).history().select("pair_id"))) == [(1,), (3,)]
     quarantined = pairs.quarantine_table(spark, out).history().select("pair_id", "reject_reason")
     assert sorted(tuples(quarantined)) == [(2, "no_reference_scene"), (4, "bad_date")]
