@@ -18,9 +18,9 @@ def fill(template: str, *values: Column | str) -> Column:
 
 
 def json_object(**members: Column | str) -> Column:
-    """A JSON object of the given members, null ones included."""
+    """A JSON object of the given members, null ones included, with times as the catalog writes them."""
     pairs = [piece for name, value in members.items() for piece in (F.lit(name), value)]
-    return F.to_json(F.named_struct(*pairs), {"ignoreNullFields": "false"})
+    return F.to_json(F.named_struct(*pairs), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss"})
 
 
 def csv_line(*values: Column | str) -> Column:

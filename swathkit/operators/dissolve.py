@@ -56,13 +56,15 @@ def _cut_and_combine(keys: list[str], tile_deg: float, batches: Iterable[pa.Reco
     for batch in batches:
         row_of = outlines.parents(batch["shape"])
         edges = outlines.polygon_edges(batch["shape"].flatten())
+        south = west = 0.0
         if "within" in batch.column_names:
-            edges = outlines.clip(edges, *(batch["within"].field(side).to_numpy()[row_of] for side in SIDES))
+            south, north, west, east = (batch["within"].field(side).to_numpy()[row_of] for side in SIDES)
+            edges = outlines.clip(edges, south, north, west, east)
         # A shape is sent to each of its tiles, and counted in the first.
         counts = (batch["tile_no"].to_numpy() == 0).astype(np.int64)
         areas = counts * np.bincount(row_of[edges.owner], edges.areas(), len(batch)).astype(float)
-        x, y = (batch[name].to_numpy()[row_of] for name in TILE_KEYS)
-        edges = outlines.clip(edges, y * tile_deg, (y + 1) * tile_deg, x * tile_deg, (x + 1) * tile_deg)
+        x, y = ((batch[name].to_numpy()[row_of] + [[0], [1]]) * tile_deg for name in TILE_KEYS)
+        edges = outlines.clip(edges, *(south + y), *(west + x))
         yield _combine(batch.select(keys), dict(zip(_TALLIES, (counts, areas, areas))), edges, row_of)
 
 
@@ -92,20 +94,24 @@ def dissolve_footprints(
 ) -> DataFrame:
     """Unite the ``shape`` of all rows that share the non-null ``keys``, giving one row per group and map tile.
 
-    ``within`` names a box column to which each shape is clipped first. Pass the result to :func:`measure` or
+    ``within`` names a box column, the same for all rows of a group, to which each shape is clipped first. The tiles
+    then start at the box's corner, so that most boxes are one tile. Pass the result to :func:`measure` or
     :func:`outline`.
     """
 
     def tiles_between(low: str, high: str) -> str:
         ends = [f"b.{low}", f"b.{high}"]
         if within:
-            ends = [f"least(greatest({end}, {within}.{low}), {within}.{high})" for end in ends]
+            ends = [f"greatest(least({end}, {within}.{high}) - {within}.{low}, 0D)" for end in ends]
         return "sequence({}, {})".format(*(f"floor({end} / {tile_deg}D)" for end in ends))
 
     tiles = F.expr(f"""array_distinct(flatten(flatten(
         transform(transform(shape, rings -> {bounds_sql("rings[0]")}), b ->
             transform({tiles_between("west", "east")}, x ->
                 transform({tiles_between("south", "north")}, y -> named_struct('tile_x', x, 'tile_y', y)))))))""")
+    if within:
+        is_one_tile = F.expr(f"greatest({within}.east - {within}.west, {within}.north - {within}.south) < {tile_deg}D")
+        tiles = F.when(is_one_tile, F.expr("array(named_struct('tile_x', 0L, 'tile_y', 0L))")).otherwise(tiles)
     box = [F.col(within).alias("within")] if within else []
     tile_keys = [*keys, *TILE_KEYS]
     pieces = (

@@ -6,6 +6,7 @@ laying regions over each other is concatenation, and area is a sum over edges. E
 lets one call work on all regions of a batch.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,8 @@ import pyarrow as pa
 # Heights closer than this many degrees, a tenth of a micrometre, count as equal.
 TOLERANCE = 1e-12
 
+_EDGES_PER_PORTION = 4096
+
 
 class Edges(NamedTuple):
     """Parallel arrays with one element per edge; ``x1 < x2``."""
@@ -179,6 +182,14 @@ def simplify_level_edges(edges: Edges) -> Edges:
     return concatenate(edges.take(~is_level), merged)
 
 
+def _portions(edges: Edges) -> Iterator[Edges]:
+    """The edges in portions of whole owners, which keeps memory small however intricate a batch's shapes are."""
+    order = np.argsort(edges.owner, kind="stable")
+    owners = edges.owner[order]
+    starts = np.unique(np.searchsorted(owners, owners[::_EDGES_PER_PORTION]))
+    return map(edges.take, np.split(order, starts[1:]))
+
+
 def union_by_group(edges: Edges, group_of: np.ndarray, fan_in: int = 3) -> Edges:
     """Unite the regions of each group; ``group_of`` gives each owner's group, ascending. Groups own the result.
 
@@ -196,7 +207,8 @@ def union_by_group(edges: Edges, group_of: np.ndarray, fan_in: int = 3) -> Edges
             return concatenate(*finished)
         index = np.arange(len(group_of))
         leads = (index - np.maximum.accumulate(index * is_first)) % fan_in == 0
-        edges = union(simplify_level_edges(edges._replace(owner=(np.cumsum(leads) - 1)[edges.owner])))
+        teams = edges._replace(owner=(np.cumsum(leads) - 1)[edges.owner])
+        edges = concatenate(*(union(simplify_level_edges(portion)) for portion in _portions(teams)))
         group_of = group_of[leads]
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from swathkit.functions.formats import fill
 from swathkit.functions.geometry import SHAPE_TYPE
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -17,14 +18,28 @@ def feature_fields(property_fields: str) -> str:
     return f"properties struct<{property_fields}>, geometry struct<type: string, coordinates: string>"
 
 
-def parse_collection(body: Column | str, property_fields: str) -> Column:
-    """A document as a struct of ``type`` and ``features``; see :func:`collection_features`."""
-    return F.from_json(body, f"type string, features array<struct<{feature_fields(property_fields)}>>", STRICT_JSON)
+def enveloped(body: Column | str) -> Column:
+    """JSON text as the ``document`` of an object whose last member, ``complete``, is true.
 
+    Spark's parsers stop after the first value, and salvage what they can of a broken one. They reach that last member
+    only if the text is one whole value and nothing more.
+    """
+    return fill('{"document":{},"complete":true}', body)
 
-def collection_features(collection: str) -> Column:
-    """The features of a parsed document; null unless it is a complete FeatureCollection."""
-    return F.when(F.col(f"{collection}.type") == "FeatureCollection", F.col(f"{collection}.features"))
+
+def collection_features(body: Column | str, property_fields: str) -> Column:
+    """The features of a document; null unless it is a complete FeatureCollection."""
+
+    def features_as(element_type: str) -> Column:
+        schema = f"document struct<type: string, features: array<{element_type}>>, complete boolean"
+        parsed = F.array(F.from_json(enveloped(body), schema, STRICT_JSON))
+        whole = F.filter(parsed, lambda one: one["complete"] & (one["document"]["type"] == "FeatureCollection"))
+        return F.get(whole, 0)["document"]["features"]
+
+    # One feature that is no object fails the quick parse of them all. Only then are they parsed one by one.
+    fields = feature_fields(property_fields)
+    one_by_one = F.transform(features_as("string"), lambda feature: F.from_json(feature, fields))
+    return F.coalesce(features_as(f"struct<{fields}>"), one_by_one)
 
 
 def geometry_shape(geometry: Column, depths: dict[str, int]) -> Column:

@@ -31,8 +31,7 @@ def read_inventory(files: DataFrame) -> DataFrame:
     Stored dates and orbit codes may be stale, so they are computed afresh. That happens while a file is still one
     row, and so needs no shuffle.
     """
-    parsed = with_evaluated(files, collection=geojson.parse_collection("body", RECORD_FIELDS))
-    parsed = parsed.withColumn("feature", geojson.collection_features("collection"))
+    parsed = with_evaluated(files, feature=geojson.collection_features("body", RECORD_FIELDS))
     parsed = with_evaluated(parsed, judged=F.transform(F.transform("feature", _scene), _judged))
     orbits = F.expr("sort_array(array_distinct(filter(judged, one -> one.reason IS NULL).scene.relative_orbit))")
     kept = [name for name in files.columns if name != "body"]

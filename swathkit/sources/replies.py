@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from swathkit.functions.geometry import is_polygon_wkt
 from swathkit.functions.values import derived_times
 from swathkit.runtime import with_evaluated
+from swathkit.sources.geojson import enveloped
 from swathkit.sources.records import EMPTY, RECORD_FIELDS, UNREADABLE, reject_reason, typed_fields
 
 _RECORDS = f"array<struct<{RECORD_FIELDS}, stringFootprint: string, browse: array<string>>>"
@@ -19,7 +20,7 @@ def read_search_json(replies: DataFrame) -> DataFrame:
     ``raw`` holds the text of whatever was rejected. Works on streams as well.
     """
     # A variant lets the elements after the first be of any type, which a declared array type would not.
-    records = F.try_variant_get(F.try_parse_json("body"), "$[0]", _RECORDS)
+    records = F.try_variant_get(F.try_parse_json(enveloped("body")), "$.document[0]", _RECORDS)
     rows = (
         with_evaluated(replies, records=records)
         .withColumns({"readable": F.isnotnull("records"), "body": F.when(F.isnull("records"), F.col("body"))})

@@ -32,7 +32,7 @@ def test_replies_keep_invalid_records_and_quarantine_unreadable_bodies(spark, ta
         good[:-1] + ', "a notice", 3]',
         [record("b", relativeOrbit="NA"), None, 5, record("c", stringFootprint="POLYGON EMPTY"), record("d", browse=3)],
         [],
-        *(None, good[:-1], '{"error": "busy"}', "[]", '["[]"]', good.replace('"', "'")),
+        *(None, good[:-1], '{"error": "busy"}', "[]", '["[]"]', good.replace('"', "'"), good * 2),
     ]
     data = tables(search_replies=[reply(n, body) for n, body in enumerate(bodies)])
     found = readers.read_search_replies(spark, data, out).select("reply_id", "record_no", "relative_orbit", "is_valid")
@@ -43,7 +43,7 @@ def test_replies_keep_invalid_records_and_quarantine_unreadable_bodies(spark, ta
         (1, 4, 7, True),
     ]
     invalid = {(1, 0): "bad_orbit", (1, 1): "no_name", (1, 2): "no_name", (1, 3): "bad_footprint"}
-    assert reasons(out, "reply_id", "record_no") == invalid | {(n, None): "unreadable" for n in range(3, 9)}
+    assert reasons(out, "reply_id", "record_no") == invalid | {(n, None): "unreadable" for n in range(3, 10)}
     assert good[:-1] in [row["raw"] for row in read_rows(out, "quarantine")]
 
 
@@ -55,20 +55,19 @@ def test_inventories_number_all_features_but_rank_only_valid_orbits(spark, table
         ),
         feature(record("c", relativeOrbit="2"), []),
         feature(record("d", relativeOrbit="3"), [0, 0], "Point"),
-        feature(None),
-        None,
+        {"properties": [], "geometry": "none"},
+        5,
         feature(record("e", relativeOrbit="040")),
     )
-    bodies = [
-        body, collection(), body[:-1], body[: len(body) // 2], None, '{"type": "Feature", "features": []}', f"[{body}]"
-    ]
+    bodies = [body, collection(), body[:-1], body[: len(body) // 2], None, f"[{body}]", f"{body} and more"]
+    bodies.append('{"type": "Feature", "features": []}')
     data = tables(inventory_files=[inventory(n, text) for n, text in enumerate(bodies)])
     found = readers.read_inventory_files(spark, data, out).select("feature_no", "relative_orbit", "orbit_code", "north")
     assert sorted(tuples(found)) == [(1, 120, 1, 8.0), (6, 40, 0, 1.0)]
     invalid = {
         (0, 0): "bad_date", (0, 2): "bad_footprint", (0, 3): "bad_footprint", (0, 4): "no_name", (0, 5): "no_name"
     }
-    assert reasons(out, "inventory_id", "feature_no") == invalid | {(n, None): "unreadable" for n in range(2, 7)}
+    assert reasons(out, "inventory_id", "feature_no") == invalid | {(n, None): "unreadable" for n in range(2, 8)}
 
 
 def test_region_features_equal_those_of_plain_parsers(spark, data_dir):
