@@ -128,6 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
         if reads_tables:
             command.add_argument("--input", default=".", help="the folder of the input tables (default: this one)")
         command.add_argument("--output", required=True, help="the folder to write to")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         return command
 
     command = add("inventory", _run_inventory, "Search the catalog for one region and save its inventory.")
@@ -175,7 +176,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("swathkit").setLevel(logging.INFO)
     try:
-        args.run(build_session(f"swathkit {args.command}"), args).show(truncate=70)
+        spark = build_session(f"swathkit {args.command}", settings=dict(item.split("=", 1) for item in args.conf))
+        args.run(spark, args).show(truncate=70)
     except (ValueError, FileExistsError) as error:
         print(f"swathkit: {error}", file=sys.stderr)
         return 1

@@ -146,22 +146,19 @@ def find_superseded(scenes: DataFrame) -> DataFrame:
     )
 
 
-def plan_upsert(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The catalog as it will be once valid reply ``records`` are applied, with the ``action`` taken on each granule.
+def newer_records(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The valid reply ``records`` that change the ``stored`` catalog, as its rows, each with its ``action``.
 
-    The newest record of a granule is ``inserted`` if the catalog lacks it and ``updated`` if it is strictly newer than
-    the stored row; otherwise the row is ``kept``. A record replaces the whole row: what it does not carry is null.
+    A granule's newest record is ``inserted`` if the catalog lacks the granule, and ``updated`` if it is strictly newer
+    than all stored versions. It replaces the whole row: what a reply does not carry is null. Of the catalog, only
+    names and dates are read.
     """
-    recency = ["processing_date", "is_stored", "fetched_at", "reply_id", "record_no"]
-    candidates = (
-        records.where(F.isnotnull("processing_date"))
-        .withColumn("relative_orbit", F.col("relative_orbit").cast("string"))
-        .withColumn("is_stored", F.lit(False))
+    recency = [F.desc(name) for name in ("processing_date", "fetched_at", "reply_id", "record_no")]
+    newest = first_per_group(records.where(F.isnotnull("processing_date")), ["granule_name"], recency)
+    known = stored.groupBy("granule_name").agg(F.max("processing_date").alias("stored_date"))
+    action = first_reason(inserted=F.isnull("stored_date"), updated=F.expr("processing_date > stored_date"))
+    as_stored = (
+        (F.col(name) if name in records.columns else F.lit(None)).cast(data_type).alias(name)
+        for name, data_type in stored.dtypes
     )
-    both = stored.withColumn("is_stored", F.lit(True)).unionByName(candidates, allowMissingColumns=True)
-    values = [name for name in stored.columns if name != "granule_name"]
-    decided = both.groupBy("granule_name").agg(
-        F.max_by(F.struct("is_stored", *values), F.struct(*recency)).alias("winner"), F.max("is_stored").alias("known")
-    )
-    action = F.when(F.col("winner.is_stored"), "kept").when(F.col("known"), "updated").otherwise("inserted")
-    return decided.select("granule_name", *(f"winner.{name}" for name in values), action.alias("action"))
+    return newest.join(known, "granule_name", "left").select(*as_stored, action.alias("action")).dropna(subset="action")

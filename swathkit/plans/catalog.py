@@ -55,10 +55,9 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_folder(spark, output_dir, "catalog_upsert")
     table = stored_catalog(spark, folder)
 
-    def stored() -> DataFrame:
+    def start_catalog() -> None:
         if table.last_version() < 0:
             table.upsert(latest_scenes(spark, data_dir), version=0)
-        return table.read()
 
     def usable_records() -> DataFrame:
         records = read_search_json(read_table(spark, data_dir, "search_replies"))
@@ -66,11 +65,13 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
         write_table(rejected(records, "reply_id", "record_no", "granule_name"), folder, "quarantine")
         return accepted(records)
 
-    planned = materialize(catalog.plan_upsert(*run_together(spark, stored, usable_records)))
-    changes = planned.where("action != 'kept'")
+    _, records = run_together(spark, start_catalog, usable_records)
+    changes = materialize(catalog.newer_records(records, table.history().drop("version")))
+    version = table.last_version() + 1
     if not changes.isEmpty():
-        table.upsert(changes, table.last_version() + 1)
-    return planned.select("granule_name", "action", "processing_date", "download_url", "platform")
+        table.upsert(changes, version)
+    kept = table.read(before=version).join(changes, "granule_name", "left_anti").withColumn("action", F.lit("kept"))
+    return kept.unionByName(changes).select("granule_name", "action", "processing_date", "download_url", "platform")
 
 
 def parse_footprints(spark: SparkSession, data_dir: str) -> DataFrame:

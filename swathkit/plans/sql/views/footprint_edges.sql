@@ -6,5 +6,5 @@ WITH rings AS (
 ), numbers AS (
     SELECT footprint, ring_no, regexp_extract_all(ring, '[^ ,]+')::DOUBLE[] AS n FROM rings
 )
-SELECT footprint, ring_no, n[i] AS x1, n[i + 1] AS y1, n[i + 2] AS x2, n[i + 3] AS y2
+SELECT footprint, ring_no, i, n[2] AS y0, n[i] AS x1, n[i + 1] AS y1, n[i + 2] AS x2, n[i + 3] AS y2
 FROM (SELECT *, unnest(range(1, len(n) - 1, 2)) AS i FROM numbers)

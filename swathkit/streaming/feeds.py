@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from swathkit.runtime import is_local
 from swathkit.session import use_utc
 from swathkit.sinks.folders import Folder
 from swathkit.sinks.tables import write_table
@@ -39,20 +40,33 @@ def backfill_feed(spark: SparkSession, data_dir: str, table: str, folder: str, d
     return read_feed(spark, f"{folder}/{name}", table, files_per_delivery)
 
 
-def _writer(stream: DataFrame, folder: str, name: str, trigger: Trigger) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoints/{name}").trigger(**trigger)
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+    """Start a query, which keeps its state in as many partitions as the session shuffles into at this moment.
+
+    Every one of them writes files for every delivery, so a single machine gets no more than it has cores.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    if is_local(spark):
+        spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
+    try:
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    finally:
+        spark.conf.set(setting, usual)
 
 
 def start_updates(
     stream: DataFrame, folder: str, name: str, apply: Callable[[DataFrame, int], None], trigger: Trigger
 ) -> StreamingQuery:
     """Call ``apply`` with each delivery's new or changed rows and its number. After a stop, the last may come again."""
-    return _writer(stream, folder, name, trigger).outputMode("update").foreachBatch(apply).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+    return _start(stream.sparkSession, writer, f"{folder}/checkpoints/{name}", trigger)
 
 
 def start_appends(stream: DataFrame, folder: str, name: str, trigger: Trigger) -> StreamingQuery:
     """Append every row exactly once to the Parquet table ``name``."""
-    return _writer(stream, folder, name, trigger).format("parquet").start(f"{folder}/{name}")
+    writer = stream.writeStream.format("parquet").option("path", f"{folder}/{name}")
+    return _start(stream.sparkSession, writer, f"{folder}/checkpoints/{name}", trigger)
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:

@@ -16,8 +16,9 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.enabled": "false", "spark.driver.memory": "6g"}
-    session = build_session("swathkit-tests", "local[*]", {**settings, "spark.ui.showConsoleProgress": "false"})
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("swathkit-tests", "local[*,2]", {**settings, "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

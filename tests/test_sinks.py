@@ -4,11 +4,13 @@ import json
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import functions as F
 
 from swathkit.operators.ranking import number_rows
 from swathkit.runtime import shared_folder
+from swathkit.sinks import documents
 from swathkit.sinks.documents import Documents, Layout, numeric_position, write_documents, write_files
 from swathkit.sinks.tables import KeyedTable
 from tests.support.compare import assert_same_rows, tuples
@@ -41,6 +43,23 @@ def test_a_document_written_by_many_tasks_is_whole_and_in_order(spark, many_rang
     assert not list(out.glob("_*"))
 
 
+def test_tasks_that_die_while_writing_leave_no_trace(spark, many_ranges, monkeypatch, out):
+    publish = documents._Desk.publish
+
+    def publish_and_die(desk, draft: str, path: str) -> None:
+        publish(desk, draft, path)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+
+    monkeypatch.setattr(documents._Desk, "publish", publish_and_die)
+    path, number = F.expr("string(id % 60)"), F.col("id")
+    write_documents(
+        out, Documents(spark.range(600), Layout("[", ",", "]"), path, numeric_position(number), number.cast("string"))
+    )
+    written = {file.name: json.loads(file.read_text()) for file in out.iterdir()}
+    assert written == {str(n): list(range(n, 600, 60)) for n in range(60)}
+
+
 def test_a_path_cannot_lead_out_of_the_folder(spark, out):
     with pytest.raises(PythonException, match="leads out"):
         write_files(spark.range(1), out, (F.lit("../escaped"), F.lit("")))
