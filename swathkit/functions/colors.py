@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from swathkit.functions.values import is_finite
+from swathkit.functions.values import clamp, is_finite
 
 N_SHADES = 256
 
@@ -31,7 +31,7 @@ class Scale:
     cycle: float | None = None
 
     def position(self, value: Column) -> Column:
-        """Where the value lies along the ramp, from 0 to 1 within the limits; null where a log scale has no place."""
+        """Where the value lies along the ramp, which is from 0 to 1 within the limits."""
         if self.spacing == "linear":
             return (value - self.low) / (self.high - self.low)
         if self.spacing == "log":
@@ -42,8 +42,8 @@ class Scale:
 
     def shade(self, value: Column) -> Column:
         """The shade of a value; the end shades beyond the limits, and null for no data."""
-        steps = F.when(is_finite(value), self.position(value.cast("double")) * N_SHADES)
-        return F.when(steps < 0, 0).when(steps >= N_SHADES, N_SHADES - 1).otherwise(steps.try_cast("int"))
+        has_data = is_finite(value) & (value > 0) if self.spacing == "log" else is_finite(value)
+        return F.when(has_data, clamp(self.position(value.cast("double")) * N_SHADES, 0, N_SHADES - 1).cast("int"))
 
 
 AMPLITUDE = Scale("amplitude", "log", 1.0, 1e5, "amplitude-cog.cpt")

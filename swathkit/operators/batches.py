@@ -37,8 +37,8 @@ def stage_tasks(requests: DataFrame, product_lines: DataFrame) -> DataFrame:
     grids = numbered.groupBy("batch_id").agg(
         F.expr("count_if(size(gbox) = 4) = count(*) AND min(gbox) <=> max(gbox) AS common_grid")
     )
-    judged = Lookup.of(grids, ["batch_id"]).join_to(numbered, "pair_id")
-    return judged.select(
+    checked = Lookup.of(grids, ["batch_id"]).join_to(numbered, "pair_id")
+    return checked.select(
         "batch_id",
         F.col("index").cast("int").alias("array_index"),
         "pair_id",

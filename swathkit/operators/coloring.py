@@ -48,20 +48,18 @@ def colorize_lines(lines: DataFrame, ramps: DataFrame, scales: Sequence[Scale] =
     """Replace each line's ``samples`` by lists of ``red``, ``green``, ``blue`` and ``alpha`` from its ``ramp``."""
 
     def by_shade(channel: str) -> Column:
-        return F.sort_array(F.collect_list(F.struct("shade", channel)))[channel].cast("array<smallint>").alias(channel)
+        levels = F.sort_array(F.collect_list(F.struct("shade", channel)))[channel]
+        return levels.cast("array<smallint>").alias(f"{channel}_levels")
 
-    def looked_up(channel: str) -> Column:
-        return F.expr(f"transform(shades, shade -> coalesce(palette.{channel}[shade], 0S))")
-
-    lookups = palettes(ramps, scales).groupBy("ramp").agg(F.struct(*map(by_shade, CHANNELS)).alias("palette"))
+    lookups = palettes(ramps, scales).groupBy("ramp").agg(*map(by_shade, CHANNELS))
     shades = (F.when(F.col("ramp") == scale.ramp, F.transform("samples", scale.shade)) for scale in scales)
     shaded = with_evaluated(lines.withColumn("ramp", choose_ramp()), shades=F.coalesce(*shades, F.array()))
     colored = with_evaluated(
         shaded.join(F.broadcast(lookups), "ramp", "left"),
-        **{channel: looked_up(channel) for channel in CHANNELS},
+        **{name: F.expr(f"transform(shades, shade -> coalesce({name}_levels[shade], 0S))") for name in CHANNELS},
         alpha=F.expr(f"transform(shades, shade -> if(shade IS NULL, 0S, {OPAQUE}S))"),
     )
-    return colored.drop("samples", "shades", "palette")
+    return colored.select(*lines.drop("samples").columns, "ramp", *CHANNELS, "alpha")
 
 
 def color_totals(colored_lines: DataFrame) -> DataFrame:

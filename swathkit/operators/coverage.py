@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from swathkit.functions.values import clamp
 from swathkit.operators.catalog import PASS_KEYS
 from swathkit.operators.dissolve import dissolve_footprints, measure, merge_tiles
+from swathkit.operators.intersection import confirm, is_candidate, split_parts
 from swathkit.operators.lookup import Lookup
 from swathkit.operators.pairs import INVENTORY_PASS, PAIR_KEYS, ROLES
-from swathkit.operators.spatial_join import confirm, is_candidate, split_parts
 from swathkit.operators.summary import date_gap
 from swathkit.runtime import materialize, with_evaluated
 

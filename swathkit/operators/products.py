@@ -91,15 +91,19 @@ def catalog_items(lines: DataFrame, requests: DataFrame) -> DataFrame:
 def overviews(lines: DataFrame, factors: Sequence[int] = OVERVIEW_FACTORS) -> DataFrame:
     """The count and mean of finite samples in each square block of ``factor`` pixels, from distinct lines.
 
-    Lines are brought together in bands that no block crosses, so that the blocks need no shuffle of their own.
+    Lines are brought together in bands that no block crosses, so that the blocks need no shuffle of their own. Pixels
+    are summed only once, into the largest cells of which all blocks consist.
     """
-    band = [*PRODUCT_KEYS, "band"]
+    band, cell_size = [*PRODUCT_KEYS, "band"], math.gcd(*factors)
     banded = lines.withColumn("band", F.floor(F.col("row_no") / math.lcm(*factors))).repartition(*band)
+    corner = (F.expr(f"{axis}_no - pmod({axis}_no, {cell_size}) AS {axis}_no") for axis in ("row", "col"))
     block = (F.expr(f"int(floor({axis}_no / factor)) AS block_{axis}") for axis in ("row", "col"))
     return (
         finite_pixels(banded)
+        .groupBy(*band, *corner)
+        .agg(F.count("*").alias("n"), F.sum("value").alias("total"))
         .withColumn("factor", F.explode(F.lit(list(factors))))
         .groupBy(*band, "factor", *block)
-        .agg(F.count("*").alias("n_samples"), F.avg("value").alias("mean_value"))
+        .agg(F.sum("n").alias("n_samples"), (F.sum("total") / F.sum("n")).alias("mean_value"))
         .drop("band")
     )

@@ -96,7 +96,7 @@ def _neighbours(bundles: DataFrame) -> DataFrame:
     return asking.join(filed.hint("merge"), cell).where("a < b").where(_may_be_linked()).drop(*cell)
 
 
-def _judged(pairs: DataFrame) -> DataFrame:
+def _with_samples_tested(pairs: DataFrame) -> DataFrame:
     n_tests = F.expr("one.n_boxes * double(other.n_boxes) AS n_tests")
     return materialize(pairs.select("a", "b", "one_key", "other_key", _samples_are_linked().alias("proven"), n_tests))
 
@@ -111,9 +111,9 @@ def _settle(doubts: DataFrame, boxes: DataFrame, direct_tests: int) -> list[Data
         for side in ("one", "other"):
             key = f"{side}_key"
             doubts = doubts.withColumnRenamed(key, "whole").join(pieces.toDF("whole", key, side), "whole").drop("whole")
-        judged = _judged(doubts.where(_may_be_linked()))
-        proofs.append(judged.where("proven").select("a", "b").distinct())
-        doubts, depth = judged.join(proofs[-1], ["a", "b"], "left_anti").where("n_tests > 1"), finer
+        tested = _with_samples_tested(doubts.where(_may_be_linked()))
+        proofs.append(tested.where("proven").select("a", "b").distinct())
+        doubts, depth = tested.join(proofs[-1], ["a", "b"], "left_anti").where("n_tests > 1"), finer
     return proofs
 
 
@@ -128,7 +128,7 @@ def overlap_groups(rois: DataFrame, direct_tests: int = DIRECT_TESTS) -> DataFra
         .agg(F.min("roi_id").alias("first_id"), F.sum("n_rois").alias("n_rois"), _bundle().alias("bundle"))
         .withColumn("node", F.col("first_id"))
     )
-    pairs = _judged(_neighbours(bundles))
+    pairs = _with_samples_tested(_neighbours(bundles))
     groups = connected_components(pairs.where("proven"))
     doubts = materialize(between_components(pairs.where("NOT proven AND n_tests > 1"), groups))
     bundles = to_components(bundles, groups, "node", "key")

@@ -15,7 +15,7 @@ def last_replies(replies: DataFrame) -> DataFrame:
     return first_per_group(known, ["search_id", "satellite"], [F.desc("fetched_at"), F.desc("reply_id")])
 
 
-def judge_searches(rows: DataFrame) -> DataFrame:
+def check_searches(rows: DataFrame) -> DataFrame:
     """Add ``search_failure`` to the parsed rows of last replies: null if both satellites answered readably.
 
     The windows here and in :func:`merge_replies` hold the records of two documents, and share one shuffle.
@@ -28,10 +28,10 @@ def judge_searches(rows: DataFrame) -> DataFrame:
     return rows.withColumn("search_failure", failure)
 
 
-def merge_replies(judged: DataFrame) -> DataFrame:
+def merge_replies(checked: DataFrame) -> DataFrame:
     """The valid records of each successful search, SA's before SB's, with ``row_no`` and fresh orbit codes."""
     search = Window.partitionBy("search_id")
-    return accepted(judged.where(F.isnull("search_failure"))).withColumns(
+    return accepted(checked.where(F.isnull("search_failure"))).withColumns(
         {
             "row_no": F.row_number().over(search.orderBy("satellite", "record_no")) - 1,
             "orbit_code": F.dense_rank().over(search.orderBy("relative_orbit")) - 1,

@@ -11,6 +11,7 @@ from swathkit.functions import geometry
 from swathkit.functions.names import PLATFORMS, platform_code
 from swathkit.functions.values import first_reason
 from swathkit.operators.catalog import latest_versions, only_slc, valid_scenes
+from swathkit.operators.lookup import Lookup
 from swathkit.operators.spatial_join import join_boxes
 from swathkit.runtime import materialize
 
@@ -62,13 +63,10 @@ def search_catalog(scenes: DataFrame, search: Search) -> DataFrame:
 
     box = F.struct(*(F.lit(float(getattr(search, side))).alias(side) for side in geometry.SIDES))
     placed = rows.withColumns({"box": box, "parts": geometry.prepared_parts("shape")})
-    hits = materialize(placed.where(geometry.meets_box("parts", "box")).drop("box", "parts"))
-    newest = (
-        scenes.join(hits.select("granule_name"), "granule_name", "left_semi")
-        .groupBy("granule_name")
-        .agg(F.max("processing_date").alias("processing_date"))
-    )
-    return hits.join(newest, ["granule_name", "processing_date"], "left_semi")
+    hits = Lookup.of(placed.where(geometry.meets_box("parts", "box")).drop("box", "parts"), ["granule_name"])
+    versions = scenes.join(F.broadcast(hits.table), "granule_name", "left_semi") if hits.is_small else scenes
+    newest = versions.groupBy("granule_name").agg(F.max("processing_date").alias("processing_date"))
+    return hits.table.join(newest, ["granule_name", "processing_date"], "left_semi")
 
 
 def searchable(scenes: DataFrame, beam_mode: str | None = None) -> DataFrame:

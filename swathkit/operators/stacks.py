@@ -23,7 +23,7 @@ SLIP_RADIANS = 3.14
 DAYS_PER_YEAR = 365.25
 
 _LINE = ("batch_id", "row_no")
-_PIXELS_PER_BLOCK = 64
+_PIXELS_PER_BLOCK = 256
 _MATRIX_CELLS = 1 << 22
 
 

@@ -16,7 +16,7 @@ from swathkit.sources.tables import SCHEMAS, check_table, read_table
 
 
 def catalog_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the raw records into the typed table ``catalog``, and return the verdict on each distinct record.
+    """Load the raw records into the typed table ``catalog``, and return the outcome for each distinct record.
 
     The table is partitioned by year and sorted by orbit and time, with each footprint parsed and bounded. Rejected
     records go to ``quarantine`` as they came.
@@ -36,9 +36,9 @@ def catalog_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda: write_and_reopen(typed.drop("scene_date", "footprint"), folder, "catalog", ["acq_year"]),
         lambda: write_and_reopen(screened.where(F.isnotnull("reject_reason")), folder, "quarantine"),
     )
-    verdict = ("granule_name", "processing_date", "n_copies", "reject_reason")
-    both = loaded.unionByName(refused.select(*verdict), allowMissingColumns=True)
-    return both.select(*verdict, "relative_orbit", "scene_time", "acq_date", "utc", "orbit_code")
+    outcome = ("granule_name", "processing_date", "n_copies", "reject_reason")
+    both = loaded.unionByName(refused.select(*outcome), allowMissingColumns=True)
+    return both.select(*outcome, "relative_orbit", "scene_time", "acq_date", "utc", "orbit_code")
 
 
 def stored_catalog(spark: SparkSession, folder: str) -> KeyedTable:

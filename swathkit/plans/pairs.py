@@ -46,13 +46,13 @@ def _resolved(spark: SparkSession, data_dir: str, base_url: str) -> DataFrame:
 
 def prepare_pairs(resolved: DataFrame, templates: DataFrame, folder: str) -> DataFrame:
     """:func:`pair_preparation_job` on the results of ``resolve_pairs`` and ``read_templates``."""
-    judged = materialize(pairs.with_template(resolved, templates))
-    ready = accepted(judged)
+    screened = materialize(pairs.with_template(resolved, templates))
+    ready = accepted(screened)
     fallbacks = ready.where("NOT use_precise").select("pair_id", "reference_date", "secondary_date", "reference_orbit")
     run_together(
         resolved.sparkSession,
         lambda: write_files(manifests.build_manifests(ready), f"{folder}/pairs", settings_file(), download_list_file()),
-        lambda: write_table(rejected(judged, "pair_id"), folder, "rejected_requests"),
+        lambda: write_table(rejected(screened, "pair_id"), folder, "rejected_requests"),
         lambda: write_table(fallbacks, folder, "header_orbit_pairs"),
     )
     return ready.select(

@@ -8,8 +8,9 @@ task that is repeated after the loss of its executor just replaces its files wit
 import posixpath
 import shutil
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from itertools import groupby, starmap
 from typing import NamedTuple
@@ -22,8 +23,6 @@ from pyspark.sql import functions as F
 
 from swathkit.sinks.folders import Folder
 
-_FRAGMENTS = "path string, layout bigint, partition bigint, draft string, has_head boolean, has_entries boolean"
-
 
 class Layout(NamedTuple):
     """What stands before, between and after the entries of a document."""
@@ -60,7 +59,7 @@ def numeric_position(number: Column) -> Column:
     return F.lpad(number.cast("string"), 19, "0")
 
 
-class _Desk:
+class _Output:
     """One task's access to the output folder and to the run's folder of drafts inside it."""
 
     def __init__(self, folder: Folder, drafts: str):
@@ -83,15 +82,15 @@ class _Desk:
 
 
 @contextmanager
-def _desks(spark: SparkSession, folder: str):
-    """Make a folder for this run's drafts, yield a factory of desks, and remove that folder afterwards."""
-    open_desk = partial(_Desk, Folder.resolve(spark, folder), f"_drafts-{uuid.uuid4().hex}")
-    desk = open_desk()
-    desk.system.create_dir(desk.drafts)
+def _drafting(spark: SparkSession, folder: str) -> Iterator[Callable[[], _Output]]:
+    """Make a folder for this run's drafts, yield a way for tasks to connect, and remove that folder afterwards."""
+    connect = partial(_Output, Folder.resolve(spark, folder), f"_drafts-{uuid.uuid4().hex}")
+    output = connect()
+    output.system.create_dir(output.drafts)
     try:
-        yield open_desk
+        yield connect
     finally:
-        desk.system.delete_dir(desk.drafts)
+        output.system.delete_dir(output.drafts)
 
 
 def _run(frame: DataFrame) -> None:
@@ -102,16 +101,16 @@ def write_files(frame: DataFrame, folder: str, *files: tuple[Column, Column]) ->
     """Write files whose whole content is one value: for every row, each given ``(path, content)``. No shuffle."""
     pairs = (F.struct(path.alias("path"), content.cast("binary").alias("content")) for path, content in files)
 
-    with _desks(frame.sparkSession, folder) as open_desk:
+    with _drafting(frame.sparkSession, folder) as connect:
 
         def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            desk = open_desk()
+            output = connect()
             for batch in batches:
                 for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
-                    draft, stream = desk.new_draft()
+                    draft, stream = output.new_draft()
                     with stream:
                         stream.write(content)
-                    desk.publish(draft, path)
+                    output.publish(draft, path)
                 yield batch.select(["path"])
 
         _run(frame.select(F.inline(F.array(*pairs))).mapInArrow(write, "path string"))
@@ -127,58 +126,67 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int],
             yield (path, int(layouts[start])), [entry for entry in entries[start:end] if entry is not None]
 
 
-def _write_range(desk: _Desk, layouts: Sequence[Layout], batches: Iterable[pa.RecordBatch]) -> list[dict]:
+@dataclass
+class _Fragment:
+    """The draft of as much of a document as lies in one range of entries. It never has the document's tail."""
+
+    path: str
+    layout: int
+    range_no: int
+    draft: str
+    has_head: bool
+    has_entries: bool = False
+
+
+_FRAGMENT_SCHEMA = "path string, layout bigint, range_no bigint, draft string, has_head boolean, has_entries boolean"
+
+
+def _write_range(output: _Output, layouts: Sequence[Layout], batches: Iterable[pa.RecordBatch]) -> list[_Fragment]:
     """Publish the documents inside a sorted range of entries, and return its first and last one as fragments.
 
     Those two may go on in the neighbouring ranges. Only the next document's arrival shows that one is complete.
     """
-    fragments, stream = [], None
+    first = latest = stream = None
     for (path, layout_no), runs in groupby(_runs(batches), key=lambda run: run[0]):
-        if len(fragments) == 2:
-            complete = fragments.pop()
+        if latest is not first:
             with stream:
-                stream.write(layouts[complete["layout"]].tail.encode())
-            desk.publish(complete["draft"], complete["path"])
+                stream.write(layouts[latest.layout].tail.encode())
+            output.publish(latest.draft, latest.path)
         elif stream:
             stream.close()
-        layout, has_head, has_entries = layouts[layout_no], bool(fragments), False
-        separator = layout.separator.encode()
-        draft, stream = desk.new_draft()
-        if has_head:
-            stream.write(layout.head.encode())
-        for entries in filter(None, (entries for _, entries in runs)):
-            stream.write(separator.join([b"", *entries] if has_entries else entries))
-            has_entries = True
-        fragments.append(
-            {
-                "path": path,
-                "layout": layout_no,
-                "partition": TaskContext.get().partitionId(),
-                "draft": draft,
-                "has_head": has_head,
-                "has_entries": has_entries,
-            }
-        )
-    if stream:
-        stream.close()
-    return fragments
 
+        draft, stream = output.new_draft()
+        latest = _Fragment(path, layout_no, TaskContext.get().partitionId(), draft, has_head=first is not None)
+        first = first or latest
+        if latest.has_head:
+            stream.write(layouts[layout_no].head.encode())
+        separator = layouts[layout_no].separator.encode()
+        for _, entries in runs:
+            if entries:
+                stream.write((separator if latest.has_entries else b"") + separator.join(entries))
+                latest.has_entries = True
+
+    if first is None:
+        return []
+    stream.close()
+    return [first] if latest is first else [first, latest]
 
-def _join_fragments(desk: _Desk, layouts: Sequence[Layout], fragments: list[dict]) -> None:
+
+def _join_fragments(output: _Output, layouts: Sequence[Layout], fragments: list[_Fragment]) -> None:
     """Publish one document by copying the bytes of its fragments, which come in order, one after another."""
-    layout, has_entries = layouts[fragments[0]["layout"]], False
-    draft, stream = desk.new_draft()
+    layout, has_entries = layouts[fragments[0].layout], False
+    draft, stream = output.new_draft()
     with stream:
-        if not fragments[0]["has_head"]:
+        if not fragments[0].has_head:
             stream.write(layout.head.encode())
         for fragment in fragments:
-            if has_entries and fragment["has_entries"]:
+            if has_entries and fragment.has_entries:
                 stream.write(layout.separator.encode())
-            has_entries |= fragment["has_entries"]
-            with desk.system.open_input_stream(fragment["draft"], compression=None) as source:
+            has_entries |= fragment.has_entries
+            with output.system.open_input_stream(fragment.draft, compression=None) as source:
                 shutil.copyfileobj(source, stream, 1 << 22)
         stream.write(layout.tail.encode())
-    desk.publish(draft, fragments[0]["path"])
+    output.publish(draft, fragments[0].path)
 
 
 def write_documents(folder: str, *kinds: Documents) -> None:
@@ -206,14 +214,19 @@ def write_documents(folder: str, *kinds: Documents) -> None:
         .toDF("path", "layout", "entry")
     )
 
-    with _desks(rows.sparkSession, folder) as open_desk:
+    with _drafting(rows.sparkSession, folder) as connect:
 
         def write_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if fragments := _write_range(open_desk(), layouts, batches):
-                yield pa.RecordBatch.from_pylist(fragments)
+            if fragments := _write_range(connect(), layouts, batches):
+                yield pa.RecordBatch.from_pylist([asdict(fragment) for fragment in fragments])
 
         def join_fragments(fragments: pa.Table) -> pa.Table:
-            _join_fragments(open_desk(), layouts, fragments.sort_by("partition").to_pylist())
+            in_order = [_Fragment(**fields) for fields in fragments.sort_by("range_no").to_pylist()]
+            _join_fragments(connect(), layouts, in_order)
             return fragments.select(["path"])
 
-        _run(ordered.mapInArrow(write_range, _FRAGMENTS).groupBy("path").applyInArrow(join_fragments, "path string"))
+        _run(
+            ordered.mapInArrow(write_range, _FRAGMENT_SCHEMA).groupBy("path").applyInArrow(
+                join_fragments, "path string"
+            )
+        )

@@ -18,7 +18,7 @@ def _scene(feature: Column) -> Column:
     )
 
 
-def _judged(scene: Column) -> Column:
+def _checked(scene: Column) -> Column:
     return F.struct(scene.alias("scene"), reject_reason(scene, geojson.is_filled(scene["shape"])).alias("reason"))
 
 
@@ -32,19 +32,19 @@ def read_inventory(files: DataFrame) -> DataFrame:
     row, and so needs no shuffle.
     """
     parsed = with_evaluated(files, feature=geojson.collection_features("body", RECORD_FIELDS))
-    parsed = with_evaluated(parsed, judged=F.transform(F.transform("feature", _scene), _judged))
-    orbits = F.expr("sort_array(array_distinct(filter(judged, one -> one.reason IS NULL).scene.relative_orbit))")
+    parsed = with_evaluated(parsed, checked=F.transform(F.transform("feature", _scene), _checked))
+    orbits = F.expr("sort_array(array_distinct(filter(checked, one -> one.reason IS NULL).scene.relative_orbit))")
     kept = [name for name in files.columns if name != "body"]
     unread = F.when(F.isnull("feature"), F.col("body"))
     parsed = with_evaluated(parsed, orbits=orbits, readable=F.isnotnull("feature"), unread=unread)
-    entries = F.posexplode_outer(F.arrays_zip("feature", "judged")).alias("at", "entry")
+    entries = F.posexplode_outer(F.arrays_zip("feature", "checked")).alias("at", "entry")
     rows = parsed.select(*kept, "orbits", "readable", "unread", entries)
-    reason = F.when(~F.col("readable"), UNREADABLE).when(F.isnull("at"), EMPTY).otherwise(F.col("entry.judged.reason"))
+    reason = F.when(~F.col("readable"), UNREADABLE).when(F.isnull("at"), EMPTY).otherwise(F.col("entry.checked.reason"))
     return rows.select(
         *kept,
         F.col("at").alias("feature_no"),
-        "entry.judged.scene.*",
-        F.expr("int(array_position(orbits, entry.judged.scene.relative_orbit) - 1)").alias("orbit_code"),
+        "entry.checked.scene.*",
+        F.expr("int(array_position(orbits, entry.checked.scene.relative_orbit) - 1)").alias("orbit_code"),
         F.size("orbits").alias("n_orbits"),
         reason.alias("reject_reason"),
         F.when(reason.isNotNull(), F.coalesce("unread", F.to_json("entry.feature"))).alias("raw"),
@@ -52,7 +52,7 @@ def read_inventory(files: DataFrame) -> DataFrame:
 
 
 def read_inventory_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read an inventory saved with one feature per line, as too large a one for a single document is."""
+    """Read an inventory saved with one feature per line, the form for those too large to be one document."""
     use_utc(spark)
     fields = f"{RECORD_FIELDS}, sceneDateString: string, utc: string, orbitCode: int"
     features = spark.read.schema(geojson.feature_fields(fields)).json(path, mode="FAILFAST")

@@ -37,8 +37,8 @@ def prepare_arriving_pairs(
     progress = progress_table(spark, folder)
 
     def apply(arrived: DataFrame, delivery: int) -> None:
-        judged = materialize(reject_without_scenes(with_scenes(arrived, passes)))
-        added = judged.selectExpr(
+        screened = materialize(reject_without_scenes(with_scenes(arrived, passes)))
+        added = screened.selectExpr(
             "batch_id",
             "1L AS n_requests",
             "bigint(reject_reason IS NULL) AS n_ready",
@@ -48,15 +48,15 @@ def prepare_arriving_pairs(
         counts = (F.sum(name).alias(name) for name in ("n_requests", "n_ready", "n_scene_urls"))
         totals = (
             progress.read(before=delivery)
-            .join(added, "batch_id", "left_semi")
+            .join(added.select("batch_id").distinct(), "batch_id", "left_semi")
             .unionByName(added)
             .groupBy("batch_id")
             .agg(*counts, F.max("last_submitted").alias("last_submitted"))
         )
         run_together(
             spark,
-            lambda: scene_list_table(spark, folder).upsert(accepted(judged), delivery),
-            lambda: quarantine_table(spark, folder).upsert(rejected(judged, "pair_id"), delivery),
+            lambda: scene_list_table(spark, folder).upsert(accepted(screened), delivery),
+            lambda: quarantine_table(spark, folder).upsert(rejected(screened, "pair_id"), delivery),
             lambda: progress.upsert(totals, delivery),
         )
 

@@ -44,14 +44,14 @@ def test_a_document_written_by_many_tasks_is_whole_and_in_order(spark, many_rang
 
 
 def test_tasks_that_die_while_writing_leave_no_trace(spark, many_ranges, monkeypatch, out):
-    publish = documents._Desk.publish
+    publish = documents._Output.publish
 
-    def publish_and_die(desk, draft: str, path: str) -> None:
-        publish(desk, draft, path)
+    def publish_and_die(output, draft: str, path: str) -> None:
+        publish(output, draft, path)
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("a failure made up for the test")
 
-    monkeypatch.setattr(documents._Desk, "publish", publish_and_die)
+    monkeypatch.setattr(documents._Output, "publish", publish_and_die)
     path, number = F.expr("string(id % 60)"), F.col("id")
     write_documents(
         out, Documents(spark.range(600), Layout("[", ",", "]"), path, numeric_position(number), number.cast("string"))
