@@ -70,7 +70,7 @@ def _run_inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _one_inventory(spark: SparkSession, path: str) -> DataFrame:
     saved = files.inventories_from_files(spark, path, pattern="*")
-    if len(saved.inputFiles()) != 1:
+    if saved.count() != 1:
         raise ValueError(f"{path} must be one inventory file.")
     return saved.withColumn("inventory_id", F.lit(1))
 

@@ -2,5 +2,5 @@
 
 Every plan takes a session and ``data_dir``, the folder that holds the input tables, and returns its main result.
 Plans that save files also take ``output_dir``; without one they write to a new folder under ``spark.checkpoint.dir``
-and log its name.
+and log its name. Given ``files``, a plan reads its raw documents from that file, folder or glob pattern instead.
 """

@@ -26,9 +26,9 @@ def inventory_rows(spark: SparkSession, data_dir: str, files: str | None = None)
     return read_inventory(read_table(spark, data_dir, "inventory_files", files).select("inventory_id", "body"))
 
 
-def inventory_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_features(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """The valid features of the readable inventories."""
-    return accepted(inventory_rows(spark, data_dir))
+    return accepted(inventory_rows(spark, data_dir, files))
 
 
 def region_rows(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:

@@ -3,8 +3,6 @@
 A pair's files go to ``pairs/PAIR_ID/int-REFERENCE-SECONDARY`` in the output folder.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +25,8 @@ def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.check_requests(spread(read_table(spark, data_dir, "pair_requests")))
 
 
-def _passes(spark: SparkSession, data_dir: str) -> Lookup:
-    return pairs.index_passes(inventory_rows(spark, data_dir))
+def _passes(spark: SparkSession, data_dir: str, files: str | None = None) -> Lookup:
+    return pairs.index_passes(inventory_rows(spark, data_dir, files))
 
 
 def _templates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +37,13 @@ def _orbits(spark: SparkSession, data_dir: str) -> Lookup:
     return orbit_index(read_table(spark, data_dir, "orbit_listing"))
 
 
-def _resolved(spark: SparkSession, data_dir: str, base_url: str) -> DataFrame:
-    inputs = run_together(spark, *(partial(load, spark, data_dir) for load in (_checked, _passes, _orbits)))
+def _resolved(spark: SparkSession, data_dir: str, base_url: str, files: str | None = None) -> DataFrame:
+    inputs = run_together(
+        spark,
+        lambda: _checked(spark, data_dir),
+        lambda: _passes(spark, data_dir, files),
+        lambda: _orbits(spark, data_dir),
+    )
     return pairs.resolve_pairs(*inputs, base_url)
 
 
@@ -70,14 +73,19 @@ def prepare_pairs(resolved: DataFrame, templates: DataFrame, folder: str) -> Dat
 
 
 def pair_preparation_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, base_url: str = ORBIT_BASE_URL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files: str | None = None,
+    base_url: str = ORBIT_BASE_URL,
 ) -> DataFrame:
     """Write ``topsApp.xml`` and ``download-links.txt`` for every request that can be served, and list those pairs.
 
     The other requests go to ``rejected_requests``, and pairs without both precise orbits to ``header_orbit_pairs``.
     """
     folder = output_folder(spark, output_dir, "pair_preparation_job")
-    return prepare_pairs(_resolved(spark, data_dir, base_url), _templates(spark, data_dir), folder)
+    return prepare_pairs(_resolved(spark, data_dir, base_url, files), _templates(spark, data_dir), folder)
 
 
 def pair_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,11 +66,13 @@ def draw_figures(features: DataFrame, regions: DataFrame, folder: str) -> DataFr
     return orbits.drop("max_gap_days")
 
 
-def inventory_figures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def inventory_figures(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Draw ``plots/INVENTORY_ID/map.svg`` and ``timeline.svg``, and return the orbit table that each timeline shows."""
-    regions = searched_regions(read_table(spark, data_dir, "inventory_files"))
+    regions = searched_regions(read_table(spark, data_dir, "inventory_files", files))
     folder = output_folder(spark, output_dir, "inventory_figures")
-    return draw_figures(inventory_features(spark, data_dir), regions, folder)
+    return draw_figures(inventory_features(spark, data_dir, files), regions, folder)
 
 
 def inventory_map_extent(spark: SparkSession, data_dir: str) -> DataFrame:

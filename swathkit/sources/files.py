@@ -9,7 +9,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swathkit.functions.geometry import SIDES
+from swathkit.functions.geometry import bounds
 from swathkit.functions.names import url_name
 from swathkit.functions.projections import DEGREES
 from swathkit.session import use_utc
@@ -21,6 +21,10 @@ def path_id(path: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(path), 1)
 
 
+def _folder() -> Column:
+    return F.regexp_replace("path", r"/[^/]*\z", "").alias("folder")
+
+
 def read_whole_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """One row per file below ``path`` whose name fits ``pattern``: ``path``, ``modified``, ``content`` and ``body``."""
     use_utc(spark)
@@ -33,7 +37,7 @@ def search_replies_from_files(spark: SparkSession, path: str) -> DataFrame:
     """Files named like ``query_SA.json`` or ``query_S1B.json`` as ``search_replies``. A folder is one search."""
     return read_whole_files(spark, path, "*S{A,B,1A,1B}.json").select(
         path_id("path").alias("reply_id"),
-        path_id(F.regexp_replace("path", r"/[^/]*\z", "")).alias("search_id"),
+        path_id(_folder()).alias("search_id"),
         F.concat(F.lit("S"), F.regexp_extract("path", r"([AB])\.json\z", 1)).alias("satellite"),
         F.col("modified").alias("fetched_at"),
         "body",
@@ -42,13 +46,21 @@ def search_replies_from_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def inventories_from_files(spark: SparkSession, path: str, pattern: str = "*.geojson") -> DataFrame:
-    """GeoJSON files as ``inventory_files``. The files do not say which box was searched, so its sides are null."""
-    return read_whole_files(spark, path, pattern).select(
-        path_id("path").alias("inventory_id"),
-        *(F.lit(None).cast("double").alias(side) for side in SIDES),
-        F.col("modified").alias("saved_at"),
-        "body",
-        "path",
+    """GeoJSON files as ``inventory_files``.
+
+    What an inventory job saved is recognised: ``ID/query.geojson`` keeps its id, its box is the ``snwe.json`` beside
+    it, and the footprints in ``ORBIT/DATE.geojson`` are left out. Other files have no box.
+    """
+    saved = read_whole_files(spark, path, pattern).where(~F.col("path").rlike(r"/[0-9]+/[-0-9]{10}\.geojson\z"))
+    numbered = F.regexp_extract("path", r"/(-?[0-9]+)/query\.geojson\z", 1).try_cast("bigint")
+    shape = "array(from_json(body, 'coordinates array<array<array<double>>>').coordinates)"
+    siblings = re.sub(r"query\.geojson\Z", "*.*json", str(path))
+    boxes = read_whole_files(spark, siblings, "snwe.json").select(_folder(), bounds(shape).alias("box"))
+    return (
+        saved.select("*", _folder())
+        .join(boxes, "folder", "left")
+        .withColumns({"inventory_id": F.coalesce(numbered, path_id("path")), "saved_at": F.col("modified")})
+        .select("inventory_id", "box.*", "saved_at", "body", "path")
     )
 
 

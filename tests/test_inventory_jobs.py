@@ -136,6 +136,14 @@ def test_refresh_saves_the_new_inventory_and_its_changes(spark, tables, out):
     assert column_by(out, "skipped", "inventory_id", "skip_reason") == {2: "bad_bounds", 3: "unreadable"}
 
 
+def test_saved_inventories_can_be_refreshed_where_they_lie(spark, tables, out):
+    inventory.inventory_job(spark, tables(scenes=[scene("a")], rois=[roi(12, want_footprints=True)]), out)
+    later = tables(scenes=[scene("a"), scene("b"), scene("far", footprint=rows.wkt(rows.rectangle(5, 5, 6, 6)))])
+    changes = inventory.inventory_refresh(spark, later, out, files=out / "inventories")
+    assert sorted(tuples(changes.select("inventory_id", "change_kind"))) == [(12, "added"), (12, "same")]
+    assert granules_in(out / "inventories/12/query.geojson") == [granule("a"), granule("b")]
+
+
 def test_ingest_is_repeatable_and_checks_its_input(spark, tables, out):
     data = tables(scenes=[*SCENES, SCENES[0], scene("x", relative_orbit=" 7")])
     for _ in range(2):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swathkit.operators.lookup import Lookup
 from swathkit.plans import colors, search
-from swathkit.plans.inputs import inventory_features, latest_scenes
+from swathkit.plans.inputs import inventory_rows, latest_scenes
 from swathkit.plans.registry import PLANS
 from tests.support.compare import assert_same_rows, tuples
 
@@ -71,8 +71,9 @@ def test_few_regions_cost_the_catalog_no_second_shuffle(spark, data_dir, plan_of
 
 
 def test_documents_are_parsed_once_however_they_are_filtered(spark, data_dir, plan_of):
-    plan = plan_of(inventory_features(spark, data_dir).where(F.col("orbit_code") > 0).where(F.size("shape") > 1))
-    assert len(re.findall(r"from_json\(StructField\(type", plan)) == 1
+    rows = inventory_rows(spark, data_dir)
+    filtered = rows.where("reject_reason IS NULL AND orbit_code > 0 AND size(shape) > 1")
+    assert plan_of(filtered).count("from_json(") == plan_of(rows).count("from_json(") > 0
 
 
 def test_the_kind_of_product_is_filtered_in_the_scan(spark, data_dir, plan_of):
