@@ -36,12 +36,12 @@ def color_stops(ramps: DataFrame, scales: Sequence[Scale] = SCALES, n_stops: int
     def table(scale: Scale) -> DataFrame:
         stop_no = F.col("id").cast("int")
         value = F.when(stop_no < n_stops, scale.low + stop_no * (scale.high - scale.low) / (n_stops - 1))
-        stops = ramps.sparkSession.range(0, n_stops + 1, numPartitions=1).select(
-            F.lit(scale.ramp).alias("ramp"), stop_no.alias("stop_no"), value.alias("stop_value")
-        )
-        return colorize(stops, ramps, scale, "stop_value").drop("shade", "alpha")
+        numbers = ramps.sparkSession.range(0, n_stops + 1, numPartitions=1)
+        return numbers.select(F.lit(scale.ramp), scale.shade(value), stop_no, value)
 
-    return reduce(DataFrame.union, map(table, scales))
+    stops = reduce(DataFrame.union, map(table, scales)).toDF("ramp", "shade", "stop_no", "stop_value")
+    colored = stops.join(F.broadcast(palettes(ramps, scales)), ["ramp", "shade"], "left")
+    return colored.fillna(0, list(CHANNELS)).drop("shade")
 
 
 def colorize_lines(lines: DataFrame, ramps: DataFrame, scales: Sequence[Scale] = SCALES) -> DataFrame:

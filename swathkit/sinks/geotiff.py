@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swathkit.functions.batched import batched
 from swathkit.functions.names import product_path
 from swathkit.operators.coloring import colorize_lines
 from swathkit.operators.products import OVERVIEW_FACTORS, PRODUCT_KEYS, distinct_lines, overviews
@@ -81,18 +82,17 @@ def write_geotiffs(
     Pixels are 32-bit floats with NaN for no data or, if ``ramps`` are given, colours with transparency. Overviews are
     means of the values. ``tile_size`` must be a multiple of 16.
     """
-    is_rgba = ramps is not None
     lines = materialize(distinct_lines(lines))
     tiles = materialize(_compressed(_tiles(lines, _grids(lines, tile_size), factors, tile_size), ramps))
 
     # Coarse overviews come first, so that a viewer can show something after reading only the start of the file.
     position = F.concat(*map(numeric_position, (max(factors) - F.col("factor"), F.col("tile_row"), F.col("tile_col"))))
-    describe = F.udf(lambda grid, sizes: encode_header(grid, sizes, is_rgba), "binary", useArrow=True)
+    header = batched(encode_header, "binary")("grid", "tiles.factor", "tiles.size", F.lit(ramps is not None))
     listed = F.sort_array(F.collect_list(F.struct(position, "factor", F.length("data").alias("size"))))
     headers = materialize(
         tiles.groupBy(*PRODUCT_KEYS, "grid")
         .agg(listed.alias("tiles"), F.count("*").alias("n_tiles"), F.sum(F.length("data")).alias("tile_bytes"))
-        .withColumn("data", describe("grid", F.expr("transform(tiles, tile -> struct(tile.factor, tile.size))")))
+        .withColumn("data", header)
         .drop("tiles")
     )
 

@@ -6,7 +6,6 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Row
 
 _TYPE_CODES = {"s": 2, "H": 3, "I": 4, "d": 12, "Q": 16}
 
@@ -57,31 +56,30 @@ def _pack(images: list[dict], is_big: bool) -> bytes:
     return packed
 
 
-def encode_header(grid: Row, tiles: list[Row], is_rgba: bool) -> bytes:
-    """Everything before the first tile. ``tiles`` holds each one's reduction factor and size, in file order."""
-    sizes = [size for _, size in tiles]
+def encode_header(grid: dict, factors: list[int], sizes: list[int], is_rgba: bool) -> bytes:
+    """Everything before the first tile, given each tile's reduction factor and size in file order."""
     is_big = sum(sizes) + 16 * len(sizes) + (1 << 16) >= 1 << 32
 
     def images(first_offset: int) -> list[dict]:
         offsets = list(accumulate(sizes, initial=first_offset))
         found = []
-        for factor in sorted({factor for factor, _ in tiles}):
-            own = [n for n, tile in enumerate(tiles) if tile[0] == factor]
+        for factor in sorted(set(factors)):
+            own = [n for n, other in enumerate(factors) if other == factor]
             tags = {
                 254: ("I", [int(factor > 1)]),  # NewSubfileType: overview or not
-                256: ("I", [-(-grid.width // factor)]),  # ImageWidth
-                257: ("I", [-(-grid.height // factor)]),  # ImageLength
+                256: ("I", [-(-grid["width"] // factor)]),  # ImageWidth
+                257: ("I", [-(-grid["height"] // factor)]),  # ImageLength
                 259: ("H", [8]),  # Compression: deflate
                 284: ("H", [1]),  # PlanarConfiguration: interleaved
-                322: ("H", [grid.tile_size]),  # TileWidth
-                323: ("H", [grid.tile_size]),  # TileLength
+                322: ("H", [grid["tile_size"]]),  # TileWidth
+                323: ("H", [grid["tile_size"]]),  # TileLength
                 324: ("Q" if is_big else "I", [offsets[n] for n in own]),  # TileOffsets
                 325: ("I", [sizes[n] for n in own]),  # TileByteCounts
             }
             found.append(tags | (_RGBA_TAGS if is_rgba else _FLOAT_TAGS))
         found[0] |= {
-            33550: ("d", [grid.step_deg, grid.step_deg, 0]),  # ModelPixelScale
-            33922: ("d", [0, 0, 0, grid.west, grid.north, 0]),  # ModelTiepoint
+            33550: ("d", [grid["step_deg"], grid["step_deg"], 0]),  # ModelPixelScale
+            33922: ("d", [0, 0, 0, grid["west"], grid["north"], 0]),  # ModelTiepoint
             34735: ("H", _GEO_KEYS),  # GeoKeyDirectory
         }
         return found

@@ -10,6 +10,7 @@ from itertools import chain, pairwise, repeat
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from swathkit.functions.batched import batched
 from swathkit.sources.kml import FEATURES_TYPE
 
 MEMBERS = ("shp", "dbf", "prj")
@@ -60,7 +61,7 @@ def _features(shp: bytes | None, dbf: bytes | None) -> list[dict] | None:
     try:
         if struct.unpack_from(">i20xi", shp or b"") != (_FILE_CODE, len(shp) / 2):
             return None
-        names, features, start = chain(_names(bytes(dbf)) if dbf else (), repeat(None)), [], 100
+        names, features, start = chain(_names(dbf) if dbf else (), repeat(None)), [], 100
         while start < len(shp):
             end = start + 8 + 2 * struct.unpack_from(">I", shp, start + 4)[0]
             geometry_type, shape = _geometry(shp[start + 8 : end])
@@ -78,4 +79,4 @@ def member(body: Column, suffix: str) -> Column:
 
 def shapefile_features(body: Column) -> Column:
     """Name, geometry type and shape of each record in order; null unless the ``shp`` file is complete."""
-    return F.udf(_features, FEATURES_TYPE, useArrow=True)(member(body, "shp"), member(body, "dbf"))
+    return batched(_features, FEATURES_TYPE)(member(body, "shp"), member(body, "dbf"))

@@ -31,7 +31,7 @@ SCHEMAS = {
 }
 
 # Tables whose rows are whole documents.
-_DOCUMENT_TABLES = {"search_replies", "inventory_files"}
+_DOCUMENT_TABLES = {"search_replies", "inventory_files", "roi_files"}
 _FILE_READERS = {
     "search_replies": plain.search_replies_from_files,
     "inventory_files": plain.inventories_from_files,

@@ -3,8 +3,8 @@
 import json
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from swathkit.functions.batched import batched
 from swathkit.runtime import with_evaluated
 
 try:
@@ -38,5 +38,5 @@ def read_templates(templates: DataFrame) -> DataFrame:
     """``template_id`` and the ``template`` entries, in written order, of every readable template."""
     if yaml is None:
         raise ImportError("Reading templates needs PyYAML, on the executors as well.")
-    parse = F.udf(_entries, ENTRIES_TYPE, useArrow=True)
+    parse = batched(_entries, ENTRIES_TYPE)
     return with_evaluated(templates, template=parse("body")).select("template_id", "template").dropna()

@@ -21,7 +21,9 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_delivery: int) -> DataFrame:
     """The files that arrive in ``folder`` as a stream with the declared schema of ``table``."""
     use_utc(spark)
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_delivery).parquet(str(folder))
+    # By default Spark ignores a file that is dated a week before the newest one that it has seen.
+    options = {"maxFilesPerTrigger": files_per_delivery, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(str(folder))
 
 
 def backfill_feed(spark: SparkSession, data_dir: str, table: str, folder: str, deliveries: int = 3) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swathkit.functions.names import satellite
 from swathkit.operators.catalog import dated_scenes
-from swathkit.runtime import materialize
+from swathkit.runtime import materialize, run_together
 from swathkit.sinks.tables import KeyedTable
 from swathkit.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, start_updates
 
@@ -80,8 +80,11 @@ def keep_passes(scenes: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_
     passes, frames = _pass_table(spark, folder), _frame_table(spark, folder)
 
     def apply(arrived: DataFrame, delivery: int) -> None:
-        frames.upsert(arrived.distinct(), delivery)
-        touched = materialize(_touched_passes(arrived, read_passes(spark, folder, before=delivery)))
+        _, touched = run_together(
+            spark,
+            lambda: frames.upsert(arrived.distinct(), delivery),
+            lambda: materialize(_touched_passes(arrived, read_passes(spark, folder, before=delivery))),
+        )
         retired = touched.select(*_TRACK, F.explode(F.expr("array_remove(absorbs, first_time)")).alias("first_time"))
         counted = _count_granules(touched, frames.history())
         passes.upsert(counted.unionByName(retired, allowMissingColumns=True), delivery)

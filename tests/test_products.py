@@ -6,7 +6,6 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import Row
 
 from swathkit.operators.patches import find_patches
 from swathkit.plans import colors, products
@@ -93,8 +92,8 @@ def test_every_product_is_exported_without_loss(spark, data_dir, out):
 
 
 def test_files_beyond_four_gigabytes_get_a_bigtiff_header():
-    grid = Row(width=48, height=16, north=1.0, west=2.0, step_deg=0.1, tile_size=16)
-    header = encode_header(grid, [(4, 10), *[(1, 3 << 30)] * 3], is_rgba=False)
+    grid = {"width": 48, "height": 16, "north": 1.0, "west": 2.0, "step_deg": 0.1, "tile_size": 16}
+    header = encode_header(grid, [4, 1, 1, 1], [10, *[3 << 30] * 3], is_rgba=False)
     full, reduced = tiff.directories(header)
     assert (header[2], reduced[324], full[324][-1]) == (43, (len(header),), len(header) + 10 + (6 << 30))
 

@@ -1,5 +1,6 @@
 """Streaming jobs that are stopped and restarted between deliveries, and made to repeat their last batch."""
 
+import os
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -40,7 +41,10 @@ def deliver(spark, tmp_path, out):
     def run(start, **feeds: list[dict]) -> None:
         for table, rows in feeds.items():
             (folder := tmp_path / table).mkdir(exist_ok=True)
-            pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+            number = len(list(folder.iterdir()))
+            pq.write_table(arrow_table(table, rows), folder / f"{number}.parquet")
+            # Each file is dated a year before the one that came ahead of it.
+            os.utime(folder / f"{number}.parquet", (at(f"{2022 - number}-01-01").timestamp(),) * 2)
         await_all(start(*(read_feed(spark, tmp_path / table, table, 1) for table in feeds), str(out)))
         for commits in out.glob("checkpoints/*/commits"):
             last = max(int(file.name) for file in commits.glob("[0-9]*"))
