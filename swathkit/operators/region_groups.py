@@ -4,9 +4,9 @@ Two boxes are linked if their intersection is at least half their union. A popul
 that their pairs cannot be listed, so the work is done on *bundles*: boxes whose sides agree to within an eighth of
 their size. Any two of those overlap by more than 60%, so a bundle is linked within itself without a single test.
 
-Between neighbouring bundles, one sample of each usually proves a link, or their envelopes rule one out. The few pairs
-of bundles that stay in doubt, and are not connected some other way, are split finer until they are settled. The result
-is exactly that of testing all pairs of boxes.
+Between neighbouring bundles, one sample of each usually proves a link, or their envelopes rule one out. Bundles that
+are known to be connected share a *node*, and are not compared again. The few pairs that stay in doubt are split finer
+until they are settled. The result is exactly that of testing all pairs of boxes.
 """
 
 from functools import reduce
@@ -19,10 +19,13 @@ from swathkit.operators.components import between_components, connected_componen
 from swathkit.operators.lookup import Lookup
 from swathkit.runtime import materialize
 
+# How many of the bundles in a cell are tried as partners at first.
+FIRST_QUOTA = 64
 # Two bundles are compared box by box once that takes no more tests than this.
 DIRECT_TESTS = 1024
 
 _AXES = (("west", "east"), ("south", "north"))
+_CELL = ["x_cell", "y_cell"]
 _FIRST_DEPTH = 3
 
 
@@ -72,28 +75,66 @@ def _bundle() -> Column:
     )
 
 
-def _neighbours(bundles: DataFrame) -> DataFrame:
-    """Each pair of bundles that may be linked, once.
+def _filed(bundles: DataFrame) -> DataFrame:
+    """Each bundle as the ``other`` of a pair, under the size classes and the cell of its sample's centre."""
+    filed = bundles.selectExpr("node AS b", "key AS other_key", "bundle AS other")
+    for name, (low, high) in zip(_CELL, _AXES):
+        size = _size_class_sql(f"other.sample.{high} - other.sample.{low}")
+        centre = f"(other.sample.{low} + other.sample.{high}) / 2"
+        filed = filed.withColumn(name, F.expr(f"array({size}, floor({centre} / pow(2, {size} + 1)))"))
+    return filed
+
 
-    Linked boxes differ in width and in height by a factor of two at most, and each holds the other's centre. A bundle
-    is therefore filed under its size classes and the cell of its centre, and looked for from nearby sizes and cells.
+def _asking(bundles: DataFrame) -> DataFrame:
+    """Each bundle as the ``one`` of a pair, under every cell in which a partner can be filed.
+
+    Linked boxes differ in width and in height by a factor of two at most, and each holds the other's centre.
     """
-    filed = bundles.select(F.col("node").alias("b"), F.col("key").alias("other_key"), F.col("bundle").alias("other"))
-    asking = bundles.select(F.col("node").alias("a"), F.col("key").alias("one_key"), F.col("bundle").alias("one"))
-    for low, high in _AXES:
-        own = _size_class_sql(f"other.sample.{high} - other.sample.{low}")
-        centre = f"(other.sample.{low} + other.sample.{high}) / 2"
-        filed = filed.withColumn(f"{low}_cell", F.expr(f"array({own}, floor({centre} / pow(2, {own} + 1)))"))
+    asking = bundles.selectExpr("node AS a", "key AS one_key", "bundle AS one")
+    for name, (low, high) in zip(_CELL, _AXES):
         least = _size_class_sql(f"(one.core.{high} - one.core.{low}) / 2.000001D")
         most = _size_class_sql(f"(one.hull.{high} - one.hull.{low}) * 2.000001D")
         # A sample's centre lies within one step, a sixteenth of a cell, of the centres of its bundle's other boxes.
         cells = f"""flatten(transform(sequence({least}, {most}), k -> transform(
             sequence(floor(one.hull.{low} / pow(2, k + 1) - 0.07D), floor(one.hull.{high} / pow(2, k + 1) + 0.07D)),
             cell -> array(k, cell))))"""
-        asking = asking.withColumn(f"{low}_cell", F.explode(F.expr(cells)))
-    cell = [f"{low}_cell" for low, _ in _AXES]
+        asking = asking.withColumn(name, F.explode(F.expr(cells)))
+    return asking
+
+
+def _neighbours(bundles: DataFrame, quota: int) -> tuple[DataFrame, bool]:
+    """Pairs of bundles of different nodes that may be linked, with about ``quota`` partners per cell.
+
+    The flag says whether no cell holds more, so that these are all such pairs. The bundles of a cell's most common
+    node are filed apart from the rest, and so never even meet each other in the join.
+    """
+    filed = _filed(bundles)
+    cells = Lookup.of(filed.groupBy(*_CELL).agg(F.count("*").alias("crowd"), F.mode("b").alias("common")), _CELL)
+    is_complete = cells.table.where(F.col("crowd") > quota).isEmpty()
+    partners = (
+        cells.join_to(filed, "other_key")
+        .where(F.pmod(F.xxhash64("other_key"), "crowd") < quota)
+        .selectExpr(*filed.columns, "b = common AS is_common")
+    )
+    asking = cells.join_to(_asking(bundles), "one_key")
+    asking = asking.withColumn("is_common", F.explode(F.expr("if(a = common, array(false), array(false, true))")))
     # Spark's size estimates ignore how much a generator multiplies rows, and would broadcast the larger side.
-    return asking.join(filed.hint("merge"), cell).where("a < b").where(_may_be_linked()).drop(*cell)
+    pairs = asking.join(partners.hint("merge"), [*_CELL, "is_common"]).where("a < b" if is_complete else "a != b")
+    return pairs.where(_may_be_linked()), is_complete
+
+
+def _thin_out(bundles: DataFrame, quota: int) -> tuple[DataFrame, DataFrame]:
+    """Give the bundles of crowded cells common nodes. Returns them, and all pairs that are then left to look at.
+
+    A few partners per cell already connect most of a crowd, so each larger quota has fewer bundles to try.
+    """
+    while True:
+        pairs, is_complete = _neighbours(bundles, quota)
+        if is_complete:
+            return bundles, pairs
+        links = pairs.where(_samples_are_linked()).groupBy("a", *_CELL).agg(F.min("b").alias("b"))
+        bundles = materialize(to_components(bundles, connected_components(links), "node", "key"))
+        quota *= 32
 
 
 def _with_samples_tested(pairs: DataFrame) -> DataFrame:
@@ -117,7 +158,7 @@ def _settle(doubts: DataFrame, boxes: DataFrame, direct_tests: int) -> list[Data
     return proofs
 
 
-def overlap_groups(rois: DataFrame, direct_tests: int = DIRECT_TESTS) -> DataFrame:
+def overlap_groups(rois: DataFrame, first_quota: int = FIRST_QUOTA, direct_tests: int = DIRECT_TESTS) -> DataFrame:
     """For each region with valid bounds: the lowest id, the size and the bounds of the group that links put it in."""
     regions = rois.where(geometry.has_valid_sides()).select("roi_id", geometry.box_of_sides().alias("box"))
     has_area = F.expr(f"{_area_sql('box')} > 0")
@@ -128,7 +169,8 @@ def overlap_groups(rois: DataFrame, direct_tests: int = DIRECT_TESTS) -> DataFra
         .agg(F.min("roi_id").alias("first_id"), F.sum("n_rois").alias("n_rois"), _bundle().alias("bundle"))
         .withColumn("node", F.col("first_id"))
     )
-    pairs = _with_samples_tested(_neighbours(bundles))
+    bundles, neighbours = _thin_out(bundles, first_quota)
+    pairs = _with_samples_tested(neighbours)
     groups = connected_components(pairs.where("proven"))
     doubts = materialize(between_components(pairs.where("NOT proven AND n_tests > 1"), groups))
     bundles = to_components(bundles, groups, "node", "key")

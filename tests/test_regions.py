@@ -106,7 +106,9 @@ def test_crowds_near_the_threshold_are_settled_exactly(spark, tables):
         x, y, width, height = (generator.uniform(*limits) for limits in ((0, 4), (5, 9), (0.2, 1.2), (0.2, 1.2)))
         boxes.append((y, y + height, x, x + width))
     rois = read_table(spark, tables(rois=[roi(n, *box) for n, box in enumerate(boxes)]), "rois")
-    assert_same_rows(overlap_groups(rois, direct_tests=16), groups_from_all_pairs(dict(enumerate(boxes))))
+    assert_same_rows(
+        overlap_groups(rois, first_quota=2, direct_tests=16), groups_from_all_pairs(dict(enumerate(boxes)))
+    )
 
 
 def test_contraction_finds_the_components_of_chains_and_stars(spark):
