@@ -114,52 +114,72 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def to_degrees(shape: str, system: str) -> Column:
-    """A shape converted position by position, without altitudes."""
-    s = system
+def _constants(system: str) -> dict[str, str]:
+    """What follows from a system's parameters alone. Each value may use the names of those before it.
+
+    ``n`` and ``e`` describe the ellipsoid, ``cone`` is the share of a full circle that a conic map takes up, ``size``
+    is the map's unit of length, and ``start`` is where its origin lies in that unit.
+    """
 
     def latitude(name: str) -> str:
         # A true scale at the pole itself is the limit of true scales ever closer to it.
-        return f"radians(least(greatest({s}.{name}, -89.99999D), 89.99999D))"
+        return f"radians(least(greatest({system}.{name}, -89.99999D), 89.99999D))"
 
     def isometric(name: str) -> str:
-        return f"(asinh(tan(abs({latitude(name)}))) * sign({s}.{name}) - e * atanh(e * sin({latitude(name)})))"
+        return f"(asinh(tan(abs({latitude(name)}))) * sign({system}.{name}) - e * atanh(e * sin({latitude(name)})))"
 
     def parallel_radius(name: str) -> str:
         return f"(cos({latitude(name)}) / sqrt(1 - pow(e * sin({latitude(name)}), 2)))"
 
-    cone = f"""CASE WHEN {s}.method = 'polar' THEN sign({s}.origin) WHEN {s}.method != 'conic' THEN 0D ELSE coalesce(
-        try_divide(ln({parallel_radius("parallel_1")} / {parallel_radius("parallel_2")}),
-                   {isometric("parallel_2")} - {isometric("parallel_1")}),
-        sin({latitude("parallel_1")})) END"""
-    size = f"""{s}.radius * {s}.scale / {s}.unit * if({s}.method = 'transverse', (1 + n * n / 4) / (1 + n),
-        {parallel_radius("parallel_1")} * if(cone = 0, 1D, exp(cone * {isometric("parallel_1")}) / cone))"""
-    start = f"""CASE {s}.method
-        WHEN 'transverse' THEN radians({s}.origin) + {_series(_RECTIFYING, f"sin({{j}} * radians({s}.origin))")}
-        WHEN 'conic' THEN -exp(-cone * {isometric("origin")}) ELSE 0D END"""
-
-    # Each position goes to the plane of a unit map, from there to a conformal sphere, and then to the ellipsoid.
-    on_plane = f"named_struct('x', (xy[0] - {s}.easting) / size, 'y', (xy[1] - {s}.northing) / size + start)"
+    origin = f"radians({system}.origin)"
+    between_parallels = f"""try_divide(ln({parallel_radius("parallel_1")} / {parallel_radius("parallel_2")}),
+        {isometric("parallel_2")} - {isometric("parallel_1")})"""
+    return {
+        "n": f"{system}.flattening / (2 - {system}.flattening)",
+        "e": f"sqrt({system}.flattening * (2 - {system}.flattening))",
+        "cone": f"""CASE {system}.method WHEN 'polar' THEN sign({origin})
+            WHEN 'conic' THEN coalesce({between_parallels}, sin({latitude("parallel_1")})) ELSE 0D END""",
+        "size": f"""{system}.radius * {system}.scale / {system}.unit * if({system}.method = 'transverse',
+            (1 + n * n / 4) / (1 + n),
+            {parallel_radius("parallel_1")} * if(cone = 0, 1D, exp(cone * {isometric("parallel_1")}) / cone))""",
+        "start": f"""CASE {system}.method
+            WHEN 'transverse' THEN {origin} + {_series(_RECTIFYING, f"sin({{j}} * {origin})")}
+            WHEN 'conic' THEN -exp(-cone * {isometric("origin")}) ELSE 0D END""",
+    }
+
+
+def _unprojected_sql(xy: str, system: str) -> str:
+    """A position goes to the plane of a unit map, from there to a conformal sphere, and then to the ellipsoid."""
+    on_plane = f"""named_struct('x', ({xy}[0] - {system}.easting) / size,
+                                'y', ({xy}[1] - {system}.northing) / size + start)"""
     untwisted = f"""named_struct('x', p.x - ({_series(_KRUEGER, "cos({j} * p.y) * sinh({j} * p.x)")}),
                                  'y', p.y - ({_series(_KRUEGER, "sin({j} * p.y) * cosh({j} * p.x)")}))"""
-    on_sphere = f"""CASE {s}.method
+    on_sphere = f"""CASE {system}.method
         WHEN 'mercator' THEN array(p.x, atan(sinh(p.y)))
         WHEN 'transverse' THEN {_let("q", untwisted, "array(atan2(sinh(q.x), cos(q.y)), asin(sin(q.y) / cosh(q.x)))")}
         ELSE array(atan2(p.x, -p.y) / cone, pi() / 2 - 2 * atan(pow(hypot(p.x, p.y), 1 / cone))) END"""
-    longitude = _let("x", f"{s}.meridian + degrees(g[0])", "if(abs(x) > 180, x - 360 * sign(x), x)")
     # A Mercator map may be continued beyond the antimeridian on purpose; the other maps know nothing of it.
-    on_ellipsoid = f"""array(if({s}.method = 'mercator', {s}.meridian + degrees(g[0]), {longitude}),
+    wrapped = f"if(abs(x) > 180 AND {system}.method != 'mercator', x - 360 * sign(x), x)"
+    on_ellipsoid = f"""array({_let("x", f"{system}.meridian + degrees(g[0])", wrapped)},
                              degrees(g[1] + {_series(_GEODETIC, "sin({j} * g[1])")}))"""
-    position = f"if({s}.method = 'degrees', slice(xy, 1, 2), {_let('p', on_plane, _let('g', on_sphere, on_ellipsoid))})"
-
-    converted = f"transform({shape}, rings -> transform(rings, ring -> transform(ring, xy -> {position})))"
-    constants = {
-        "n": f"{s}.flattening / (2 - {s}.flattening)",
-        "e": f"sqrt({s}.flattening * (2 - {s}.flattening))",
-        "cone": cone,
-        "size": size,
-        "start": start,
-    }
-    for name, value in reversed(constants.items()):
+    return _let("p", on_plane, _let("g", on_sphere, on_ellipsoid))
+
+
+def _each_position_sql(shape: str, converted: str) -> str:
+    return f"transform({shape}, rings -> transform(rings, ring -> transform(ring, xy -> {converted})))"
+
+
+def to_degrees(shape: str, system: str) -> Column:
+    """A shape converted position by position, without altitudes."""
+    position = f"if({system}.method = 'degrees', slice(xy, 1, 2), {_unprojected_sql('xy', system)})"
+    converted = _each_position_sql(shape, position)
+    for name, value in reversed(_constants(system).items()):
         converted = _let(name, value, converted)
     return F.expr(converted)
+
+
+def web_to_degrees(shape: str, epsg: str) -> Column:
+    """:func:`to_degrees` for degrees and Web Mercator only, which takes far less planning."""
+    radius = _DEFAULTS["radius"]
+    unprojected = f"array(degrees(xy[0] / {radius}), degrees(atan(sinh(xy[1] / {radius}))))"
+    return F.expr(_each_position_sql(shape, f"if({epsg} = {WEB_MERCATOR}, {unprojected}, slice(xy, 1, 2))"))
