@@ -60,11 +60,12 @@ def numeric_position(number: Column) -> Column:
 
 
 class _Output:
-    """One task's access to the output folder and to the run's folder of drafts inside it."""
+    """One task's access to the output folder. Its drafts lie in a folder of their own, so tasks do not contend."""
 
     def __init__(self, folder: Folder, drafts: str):
         self.system, self.root = folder.connect()
-        self.drafts = f"{self.root}/{drafts}"
+        self.drafts = f"{self.root}/{drafts}/{uuid.uuid4().hex}"
+        self.system.create_dir(self.drafts)
         self.last_parent = None
 
     def new_draft(self) -> tuple[str, pa.NativeFile]:
@@ -84,13 +85,13 @@ class _Output:
 @contextmanager
 def _drafting(spark: SparkSession, folder: str) -> Iterator[Callable[[], _Output]]:
     """Make a folder for this run's drafts, yield a way for tasks to connect, and remove that folder afterwards."""
-    connect = partial(_Output, Folder.resolve(spark, folder), f"_drafts-{uuid.uuid4().hex}")
-    output = connect()
-    output.system.create_dir(output.drafts)
+    target, drafts = Folder.resolve(spark, folder), f"_drafts-{uuid.uuid4().hex}"
+    system, root = target.connect()
+    system.create_dir(f"{root}/{drafts}")
     try:
-        yield connect
+        yield partial(_Output, target, drafts)
     finally:
-        output.system.delete_dir(output.drafts)
+        system.delete_dir(f"{root}/{drafts}")
 
 
 def _run(frame: DataFrame) -> None:
