@@ -5,6 +5,7 @@ those partial outlines together. So a long orbit is spread over its tiles, and a
 tasks that read it. Measures are sums over the edges of all tiles.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from swathkit.functions.geometry import SHAPE_TYPE, SIDES, bounds_sql
 from swathkit.operators import outlines
 from swathkit.operators.outlines import Edges
+from swathkit.operators.rings import to_polygons
 
 TILE_DEG = 4.0
 TILE_KEYS = ("tile_x", "tile_y")
@@ -52,6 +54,16 @@ def _combine(keys: pa.RecordBatch, tallies: dict[str, np.ndarray], edges: Edges,
     return result.append_column("edges", pa.ListArray.from_arrays(offsets, stored))
 
 
+def _last_tile(tile_deg: float) -> int:
+    return math.ceil(360 / tile_deg)
+
+
+def _tile_ends(index: np.ndarray, tile_deg: float) -> np.ndarray:
+    """Where tiles begin and end on one axis. The outermost are endless, so a shape far off the map makes few."""
+    last = _last_tile(tile_deg)
+    return np.array([np.where(index > -last, index, -np.inf), np.where(index < last, index + 1, np.inf)]) * tile_deg
+
+
 def _cut_and_combine(keys: list[str], tile_deg: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         row_of = outlines.parents(batch["shape"])
@@ -63,7 +75,7 @@ def _cut_and_combine(keys: list[str], tile_deg: float, batches: Iterable[pa.Reco
         # A shape is sent to each of its tiles, and counted in the first.
         counts = (batch["tile_no"].to_numpy() == 0).astype(np.int64)
         areas = counts * np.bincount(row_of[edges.owner], edges.areas(), len(batch)).astype(float)
-        x, y = ((batch[name].to_numpy()[row_of] + [[0], [1]]) * tile_deg for name in TILE_KEYS)
+        x, y = (_tile_ends(batch[name].to_numpy()[row_of], tile_deg) for name in TILE_KEYS)
         edges = outlines.clip(edges, *(south + y), *(west + x))
         yield _combine(batch.select(keys), dict(zip(_TALLIES, (counts, areas, areas))), edges, row_of)
 
@@ -103,7 +115,9 @@ def dissolve_footprints(
         ends = [f"b.{low}", f"b.{high}"]
         if within:
             ends = [f"greatest(least({end}, {within}.{high}) - {within}.{low}, 0D)" for end in ends]
-        return "sequence({}, {})".format(*(f"floor({end} / {tile_deg}D)" for end in ends))
+        last = _last_tile(tile_deg)
+        start, stop = (f"least(greatest(floor({end} / {tile_deg}D), -{last}), {last})" for end in ends)
+        return f"sequence({start}, {stop})"
 
     tiles = F.expr(f"""array_distinct(flatten(flatten(
         transform(transform(shape, rings -> {bounds_sql("rings[0]")}), b ->
@@ -153,8 +167,7 @@ def outline(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
 
     def trace(group: pa.Table) -> pa.Table:
-        edges = _stored_edges(group["edges"].combine_chunks())
-        shape = outlines.to_polygons(edges._replace(owner=np.zeros_like(edges.owner)))
+        shape = to_polygons(_stored_edges(group["edges"].combine_chunks()))
         shape_type = pa.list_(pa.list_(pa.list_(pa.list_(pa.float64()))))
         return group.select(keys)[:1].append_column("shape", pa.array([shape], shape_type))
 

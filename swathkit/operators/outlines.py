@@ -70,12 +70,16 @@ def polygon_edges(polygons: pa.ListArray) -> Edges:
     """The edges of polygons in either winding, owned by the polygon's index."""
     rings = polygons.flatten()
     positions = rings.flatten()
-    numbers, offsets = positions.values.to_numpy(), positions.offsets.to_numpy()[:-1]
+    numbers, offsets = positions.values.to_numpy(zero_copy_only=False), positions.offsets.to_numpy()[:-1]
     x, y, ring_of, polygon_of = numbers[offsets], numbers[offsets + 1], parents(rings), parents(polygons)
 
-    start = np.flatnonzero((ring_of[1:] == ring_of[:-1]) & (x[1:] != x[:-1]))
-    eastward, ring = x[start] < x[start + 1], ring_of[start]
-    west, east = start + ~eastward, start + eastward
+    # A ring's last position leads back to its first. Left open, it would unbalance the sums of the whole batch.
+    following, is_first = np.arange(len(x)) + 1, run_starts(ring_of)
+    following[np.roll(is_first, -1)] = np.flatnonzero(is_first)
+    start = np.flatnonzero(x != x[following])
+    end, ring = following[start], ring_of[start]
+    eastward = x[start] < x[end]
+    west, east = np.where(eastward, start, end), np.where(eastward, end, start)
     edges = Edges(polygon_of[ring], x[west], y[west], x[east], y[east], np.where(eastward, 1, -1).astype(np.int8))
     is_anticlockwise = np.bincount(ring, edges.areas(), len(rings)) > 0
     is_shell = run_starts(polygon_of)
@@ -116,6 +120,27 @@ def _distinct_cuts(group: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.nda
     return x[order][is_new], place
 
 
+def _crossings(pieces: Edges, gap_left: np.ndarray, gap_right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces that cross the one below them, to which the gaps are measured, and the longitudes where they do."""
+    crossed = np.flatnonzero(np.minimum(gap_left, gap_right) < -TOLERANCE)
+    x1, x2 = pieces.x1[crossed], pieces.x2[crossed]
+    x = x1 + (x2 - x1) * gap_left[crossed] / (gap_left[crossed] - gap_right[crossed])
+    is_inside = (x1 < x) & (x < x2)
+    return crossed[is_inside], x[is_inside]
+
+
+def _cover_changes(side: np.ndarray, gap: np.ndarray) -> np.ndarray:
+    """For stacked pieces: +1 where cover begins, -1 where it ends, and 0 elsewhere.
+
+    Pieces that coincide act as one, so regions that only touch merge, and slivers vanish.
+    """
+    lowest = np.flatnonzero(gap > TOLERANCE)
+    is_covered_above = np.cumsum(side, dtype=np.int64)[np.append(lowest[1:], len(side)) - 1] > 0
+    changes = np.zeros_like(side)
+    changes[lowest] = np.diff(is_covered_above.astype(np.int8), prepend=0)
+    return changes
+
+
 def union(edges: Edges) -> Edges:
     """Keep, for each owner, only the stretches of edges that bound what it covers.
 
@@ -128,26 +153,20 @@ def union(edges: Edges) -> Edges:
     numbered = edges._replace(owner=np.arange(len(edges.owner)))
     boundary = [numbered.take(source[:0])]
     while len(source):
+        # Stack the pieces of each slab from south to north.
         pieces = numbered.take(source).cut(left, right)
         order = _order_within(slab, pieces.y1 + pieces.y2)
         pieces, is_lowest = pieces.take(order), run_starts(slab[order])
         slab = np.cumsum(is_lowest) - 1
-        rise_left, rise_right = (np.where(is_lowest, np.inf, np.diff(y, prepend=0)) for y in (pieces.y1, pieces.y2))
+        gap_left, gap_right = (np.where(is_lowest, np.inf, np.diff(y, prepend=0)) for y in (pieces.y1, pieces.y2))
 
-        crossed = np.flatnonzero(np.minimum(rise_left, rise_right) < -TOLERANCE)
-        x1, x2 = pieces.x1[crossed], pieces.x2[crossed]
-        crossing = x1 + (x2 - x1) * rise_left[crossed] / (rise_left[crossed] - rise_right[crossed])
-        is_inside = (x1 < crossing) & (crossing < x2)
-        crossed, crossing = crossed[is_inside], crossing[is_inside]
+        # Slabs without a crossing are settled.
+        crossed, crossing = _crossings(pieces, gap_left, gap_right)
         is_open = (np.bincount(slab[crossed], minlength=slab[-1] + 1) > 0)[slab]
+        changes = _cover_changes(pieces.side, (gap_left + gap_right) / 2)
+        boundary.append(pieces._replace(side=changes).take((changes != 0) & ~is_open))
 
-        # Edges that coincide act as one, so regions that only touch merge, and slivers vanish.
-        bundle = np.flatnonzero(rise_left + rise_right > 2 * TOLERANCE)
-        is_covered = np.cumsum(pieces.side, dtype=np.int64)[np.append(bundle[1:], len(slab)) - 1] > 0
-        turn = np.diff(is_covered.astype(np.int8), prepend=np.int8(0))
-        bounds = (turn != 0) & ~is_open[bundle]
-        boundary.append(pieces.take(bundle[bounds])._replace(side=turn[bounds]))
-
+        # The others are cut at their crossings and looked at again.
         again, group = pieces.take(is_open), slab[is_open]
         groups = np.concatenate([group, group, slab[crossed]])
         cuts, place = _distinct_cuts(groups, np.concatenate([again.x1, again.x2, crossing]))
@@ -173,6 +192,7 @@ def simplify_level_edges(edges: Edges) -> Edges:
     owner, y, x = np.tile(level.owner, 2), np.tile(level.y1, 2), np.concatenate([level.x1, level.x2])
     order = _order_within(_distinct_cuts(owner, y)[1], x)
     owner, y, x = owner[order], y[order], x[order]
+    # Along each parallel, the net number of sides changes only at the ends of edges.
     net = np.cumsum(np.concatenate([level.side, -level.side])[order], dtype=np.int64)
     settled = np.flatnonzero(np.roll(run_starts(owner, y, x), -1))
     changes = settled[run_starts(net[settled])]
@@ -210,57 +230,3 @@ def union_by_group(edges: Edges, group_of: np.ndarray, fan_in: int = 3) -> Edges
         teams = edges._replace(owner=(np.cumsum(leads) - 1)[edges.owner])
         edges = concatenate(*(union(simplify_level_edges(portion)) for portion in _portions(teams)))
         group_of = group_of[leads]
-
-
-def _without_idle_corners(ring: np.ndarray) -> np.ndarray:
-    """An open ring without the repeated and in-line positions that cutting has left."""
-    while len(ring) >= 3:
-        back, ahead = ring - np.roll(ring, 1, axis=0), np.roll(ring, -1, axis=0) - ring
-        is_idle = np.abs(back).max(axis=1) < 100 * TOLERANCE
-        if not is_idle.any():
-            bend = back[:, 0] * ahead[:, 1] - back[:, 1] * ahead[:, 0]
-            is_idle = np.abs(bend) <= TOLERANCE * np.hypot(*(back + ahead).T)
-            # Either end of a tiny edge may look idle because of the other, so neighbours never go together.
-            is_idle &= is_idle.all() | ~np.roll(is_idle, 1)
-        if not is_idle.any():
-            break
-        ring = ring[~is_idle]
-    return ring
-
-
-def _signed_area(ring: np.ndarray) -> float:
-    x, y = (ring - ring[0]).T
-    return float(x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
-
-
-def _encloses(ring: np.ndarray, point: np.ndarray) -> bool:
-    (x1, y1), (x2, y2) = (ring[:-1] - point).T, (ring[1:] - point).T
-    return np.count_nonzero(((y1 > 0) != (y2 > 0)) & ((x1 * y2 > x2 * y1) == (y2 > y1))) % 2 == 1
-
-
-def to_polygons(edges: Edges) -> list:
-    """One region without overlaps as a shape, with shells anticlockwise and holes clockwise."""
-    edges = simplify_level_edges(edges)
-    ends = np.stack([edges.x1, edges.y1, edges.x2, edges.y2], axis=1).reshape(-1, 2, 2)
-    ends = np.where(edges.side[:, None, None] > 0, ends, ends[:, ::-1])
-    # On any meridian the n-th edge from the south that arrives is continued by the n-th that leaves. Matching them by
-    # rank closes every ring, even where rounding has left two ends a hair apart.
-    leaving, arriving = (np.lexsort(ends[:, end].T[::-1]).tolist() for end in (0, 1))
-    successor = dict(zip(arriving, leaving))
-
-    rings = []
-    for edge in arriving:
-        path = []
-        while edge in successor:
-            path.append(edge)
-            edge = successor.pop(edge)
-        if path and len(ring := _without_idle_corners(ends[path].reshape(-1, 2))) >= 3:
-            rings.append(np.vstack([ring, ring[0]]))
-
-    polygons = [[shell] for shell in sorted((ring for ring in rings if _signed_area(ring) > 0), key=_signed_area)]
-    low, high = (np.array([extreme(shell, axis=0) for (shell,) in polygons]) for extreme in (np.min, np.max))
-    for hole in (ring for ring in rings if _signed_area(ring) < 0):
-        point = hole[:2].mean(axis=0)
-        near = np.flatnonzero(((low <= point) & (point <= high)).all(axis=1))
-        next((polygons[n] for n in near if _encloses(polygons[n][0], point)), []).append(hole)
-    return [[ring.tolist() for ring in polygon] for polygon in polygons]

@@ -63,6 +63,27 @@ def test_outlines_have_no_seams_and_keep_holes_and_islands(spark):
     assert [[sorted(ring[1:]) for ring in rings] for rings in repeated] == [[sorted(diamond[1:])]]
 
 
+def test_repeat_passes_that_differ_by_next_to_nothing_are_united(spark):
+    generator = random.Random(10)
+    frame = [[-176, 79.5], [-175, 79.67], [-175.12, 80.39], [-176.12, 80.22]]
+
+    def repeat(frame_no: int, jitter: float) -> list:
+        shift = (-0.12 * frame_no, 0.72 * frame_no)
+        ring = [[value + by + generator.uniform(-jitter, jitter) for value, by in zip(xy, shift)] for xy in frame]
+        return [[[*ring, ring[0]]]]
+
+    groups = [[repeat(n % 3, 10.0**-digits) for n in range(size)] for digits in range(3, 16) for size in (3, 20)]
+    for shapes, (measured, outline) in zip(groups, dissolved(spark, groups, dissolve.TILE_DEG), strict=True):
+        assert measured.area == pytest.approx(plane.union_measures(shapes)[0], abs=1e-9)
+        assert plane.outline_area(outline) == pytest.approx(measured.area, abs=1e-8)
+
+
+def test_a_broken_footprint_does_no_harm_to_its_neighbours(spark):
+    left_open, in_metres = rectangle(0, 0, 2, 1)[1:], rectangle(-5e5, 4e6, 6e5, 5e6)
+    groups = [[[[ring]]] * 2 for ring in (left_open, in_metres, rectangle(0, 0, 3, 1))]
+    assert [measured.area for measured, _ in dissolved(spark, groups, dissolve.TILE_DEG)] == [2, 1.1e12, 3]
+
+
 def footprints(data_dir: str, columns: str, source: str) -> list:
     rows = select(data_dir, f"SELECT {columns}, footprint FROM {source}")
     for row in rows:
