@@ -16,7 +16,7 @@ from swathkit.sources.tables import SCHEMAS, check_table, read_table
 
 
 def catalog_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the raw records into the typed table ``catalog``, and return the outcome for each distinct record.
+    """Load the raw records into the table ``typed_catalog``, and return the outcome for each distinct record.
 
     The table is partitioned by year and sorted by orbit and time, with each footprint parsed and bounded. Rejected
     records go to ``quarantine`` as they came.
@@ -33,7 +33,7 @@ def catalog_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     typed = catalog.parse_footprint(ordered).withColumn("box", geometry.bounds("shape")).sortWithinPartitions(*layout)
     loaded, refused = run_together(
         spark,
-        lambda: write_and_reopen(typed.drop("scene_date", "footprint"), folder, "catalog", ["acq_year"]),
+        lambda: write_and_reopen(typed.drop("scene_date", "footprint"), folder, "typed_catalog", ["acq_year"]),
         lambda: write_and_reopen(screened.where(F.isnotnull("reject_reason")), folder, "quarantine"),
     )
     outcome = ("granule_name", "processing_date", "n_copies", "reject_reason")

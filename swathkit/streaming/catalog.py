@@ -16,7 +16,8 @@ from swathkit.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, start_appends, st
 
 def catalog_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Each granule's latest raw record, and when the granule was first published."""
-    return KeyedTable(spark, f"{folder}/catalog", ["granule_name"], f"{SCHEMAS['scenes']}, first_published timestamp")
+    schema = f"{SCHEMAS['scenes']}, first_published timestamp"
+    return KeyedTable(spark, f"{folder}/live_catalog", ["granule_name"], schema)
 
 
 def keep_catalog(scenes: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:

@@ -148,7 +148,7 @@ def test_ingest_is_repeatable_and_checks_its_input(spark, tables, out):
     data = tables(scenes=[*SCENES, SCENES[0], scene("x", relative_orbit=" 7")])
     for _ in range(2):
         catalog.catalog_ingest(spark, data, out)
-        loaded = sorted((row["n_copies"], row["orbit_code"], row["shape"]) for row in read_rows(out, "catalog"))
+        loaded = sorted((row["n_copies"], row["orbit_code"], row["shape"]) for row in read_rows(out, "typed_catalog"))
         assert loaded == [(1, 0, [[SQUARE]])] * 3 + [(1, 1, [[SQUARE]]), (2, 0, [[SQUARE]])]
         (refused,) = read_rows(out, "quarantine")
         assert (refused["relative_orbit"], refused["reject_reason"]) == (" 7", "bad_orbit")

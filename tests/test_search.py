@@ -37,17 +37,17 @@ def test_join_finds_each_meeting_pair_exactly_once(spark, configure, broadcast_b
     boxes = [(y, y + size, x, x + size) for x, y, size in corners] + [(-1e9, 1e9, -1e9, 1e9), (0.0, 0.0, 180.0, 400.0)]
     boxes += [(0.25, 0.5 + n / 1024, 0.25, 0.5) for n in range(300)]
 
-    scenes = spark.createDataFrame(list(enumerate(shapes)), f"scene int, shape {SHAPE_TYPE}")
+    scenes = spark.createDataFrame(list(enumerate(shapes)), f"granule_name int, shape {SHAPE_TYPE}")
     sides = "south: double, north: double, west: double, east: double"
     regions = spark.createDataFrame(list(enumerate(boxes)), f"region int, box struct<{sides}>")
-    joined = join_boxes(scenes, regions, F.col("scene") != F.col("region"))
+    joined = join_boxes(scenes, regions, F.col("granule_name") != F.col("region"))
     expected = [
         (n, m)
         for n, shape in enumerate(shapes)
         for m, box in enumerate(boxes)
         if n != m and plane.shapes_meet(shape, plane.box_shape(*box))
     ]
-    assert_same_rows(joined.select("scene", "region"), expected)
+    assert_same_rows(joined.select("granule_name", "region"), expected)
 
 
 def test_one_search_and_the_table_of_searches_apply_the_same_filters(spark, tables):
