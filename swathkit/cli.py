@@ -93,7 +93,7 @@ def _run_prepare_pair(spark: SparkSession, args: argparse.Namespace) -> DataFram
     request = pairs.check_requests(_table(spark, "pair_requests", {**vars(args), **ids}))
     passes = pairs.index_passes(read_inventory(_one_inventory(spark, args.inventory)))
     resolved = pairs.resolve_pairs(request, passes, orbits.orbit_index(listing), args.base_url)
-    prepared = prepare_pairs(resolved, read_templates(templates), args.output)
+    prepared = prepare_pairs(resolved, pairs.index_templates(read_templates(templates)), args.output)
     _fail_if_rejected(spark, f"{args.output}/rejected_requests")
     return prepared
 

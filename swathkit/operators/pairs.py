@@ -80,9 +80,14 @@ def reject_without_scenes(pairs: DataFrame) -> DataFrame:
     return reject_where(pairs, **{f"no_{role}_scene": F.size(f"{role}_urls") == 0 for role in ROLES})
 
 
-def with_template(requests: DataFrame, templates: DataFrame) -> DataFrame:
+def index_templates(templates: DataFrame) -> Lookup:
+    """The rows of ``read_templates`` by their id."""
+    return Lookup.of(templates, ["template_id"])
+
+
+def with_template(requests: DataFrame, templates: Lookup) -> DataFrame:
     """Add each checked request's ``template``, and reject those that name one which is missing or unreadable."""
-    joined = Lookup.of(templates, ["template_id"]).join_to(requests, "pair_id", "left")
+    joined = templates.join_to(requests, "pair_id", "left")
     return reject_where(joined, no_template=F.isnotnull("template_id") & F.isnull("template"))
 
 
@@ -103,7 +108,7 @@ def resolve_pairs(requests: DataFrame, passes: Lookup, orbits: Lookup, base_url:
     )
 
 
-def audit_requests(requests: DataFrame, passes: Lookup, templates: DataFrame) -> DataFrame:
+def audit_requests(requests: DataFrame, passes: Lookup, templates: Lookup) -> DataFrame:
     """Each raw request's ``status``, which is ``ok`` or the first reason why it cannot work, and its signed span."""
     checked = reject_where(check_requests(requests), same_date=F.expr("reference_date = secondary_date"))
     return reject_without_scenes(with_template(with_scenes(checked, passes), templates)).select(

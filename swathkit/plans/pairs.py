@@ -29,8 +29,8 @@ def _passes(spark: SparkSession, data_dir: str, files: str | None = None) -> Loo
     return pairs.index_passes(inventory_rows(spark, data_dir, files))
 
 
-def _templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_templates(read_table(spark, data_dir, "pair_templates"))
+def _templates(spark: SparkSession, data_dir: str) -> Lookup:
+    return pairs.index_templates(read_templates(read_table(spark, data_dir, "pair_templates")))
 
 
 def _orbits(spark: SparkSession, data_dir: str) -> Lookup:
@@ -47,8 +47,8 @@ def _resolved(spark: SparkSession, data_dir: str, base_url: str, files: str | No
     return pairs.resolve_pairs(*inputs, base_url)
 
 
-def prepare_pairs(resolved: DataFrame, templates: DataFrame, folder: str) -> DataFrame:
-    """:func:`pair_preparation_job` on the results of ``resolve_pairs`` and ``read_templates``."""
+def prepare_pairs(resolved: DataFrame, templates: Lookup, folder: str) -> DataFrame:
+    """:func:`pair_preparation_job` on the results of ``resolve_pairs`` and ``index_templates``."""
     screened = materialize(pairs.with_template(resolved, templates))
     ready = accepted(screened)
     fallbacks = ready.where("NOT use_precise").select("pair_id", "reference_date", "secondary_date", "reference_orbit")
@@ -85,13 +85,16 @@ def pair_preparation_job(
     The other requests go to ``rejected_requests``, and pairs without both precise orbits to ``header_orbit_pairs``.
     """
     folder = output_folder(spark, output_dir, "pair_preparation_job")
-    return prepare_pairs(_resolved(spark, data_dir, base_url, files), _templates(spark, data_dir), folder)
+    resolved, templates = run_together(
+        spark, lambda: _resolved(spark, data_dir, base_url, files), lambda: _templates(spark, data_dir)
+    )
+    return prepare_pairs(resolved, templates, folder)
 
 
 def pair_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every request, before anything is processed, whether it can work and if not, why."""
-    raw = read_table(spark, data_dir, "pair_requests")
-    return pairs.audit_requests(raw, _passes(spark, data_dir), _templates(spark, data_dir))
+    passes, templates = run_together(spark, lambda: _passes(spark, data_dir), lambda: _templates(spark, data_dir))
+    return pairs.audit_requests(read_table(spark, data_dir, "pair_requests"), passes, templates)
 
 
 def pair_download_lists(
@@ -115,8 +118,9 @@ def pair_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_settings_xml(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each pair's ``topsApp.xml``, and return the properties that it holds."""
-    with_scenes = pairs.with_scenes(_checked(spark, data_dir), _passes(spark, data_dir))
-    built = manifests.build_manifests(accepted(pairs.with_template(with_scenes, _templates(spark, data_dir))))
+    passes, templates = run_together(spark, lambda: _passes(spark, data_dir), lambda: _templates(spark, data_dir))
+    with_scenes = pairs.with_scenes(_checked(spark, data_dir), passes)
+    built = manifests.build_manifests(accepted(pairs.with_template(with_scenes, templates)))
     built = materialize(built.select("pair_id", "reference_date", "secondary_date", "manifest"))
     write_files(built, f"{output_folder(spark, output_dir, 'pair_settings_xml')}/pairs", settings_file())
     return manifests.manifest_properties(built)

@@ -56,7 +56,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, files: str | None
 
 def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
     """Raise ``ValueError`` if the stored table lacks a declared column, which would read as nulls, or retypes one."""
-    stored = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
+    # Times are UTC whether or not the file says so.
+    columns = spark.read.parquet(table_path(data_dir, name)).dtypes
+    stored = {column: data_type.removesuffix("_ntz") for column, data_type in columns}
     problems = [
         f"{field.name} should be {field.dataType.simpleString()} but is {stored.get(field.name, 'missing')}"
         for field in StructType.fromDDL(SCHEMAS[name])

@@ -26,7 +26,9 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_runs_on_empty_tables_without_a_product_of_tables(spark, tables, plan_of, name):
+def test_plan_runs_on_empty_tables_without_a_product_of_tables(spark, configure, tables, plan_of, name):
+    # This also catches a product in the steps that a plan has run before it returns.
+    configure("spark.sql.crossJoin.enabled", "false")
     result = PLANS[name](spark, tables())
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
     assert len(result.collect()) == FIXED_ROWS.get(name, 0)
