@@ -40,13 +40,18 @@ def between_components(links: DataFrame, components: Lookup) -> DataFrame:
     return to_components(to_components(links, components, "a", "b"), components, "b", "a").where("a != b")
 
 
+def _named_after_least(components: Lookup) -> Lookup:
+    least = Lookup.of(components.table.groupBy("component").agg(F.min("node").alias("least")), ["component"])
+    return Lookup.of(least.join_to(components.table, "node").selectExpr("node", "least AS component"), ["node"])
+
+
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Lookup:
-    """The ``component`` of every linked ``node``, named after one of its nodes. Links are bigints ``a`` and ``b``.
+    """The ``component`` of every linked ``node``, named after its least node. Links are bigints ``a`` and ``b``.
 
     While the graph is too large for a task it is contracted: every node takes the name of whichever of itself and its
     neighbours hashes lowest, and links inside one name vanish. Each step is expected to remove at least a quarter of
     the nodes, whatever the graph's shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    A hub's neighbours are only ever aggregated, never collected.
+    A hub's neighbours are only ever aggregated, never collected. The result is the same for any ``links_per_task``.
     """
     contractions = []
     links = materialize(links.where("a != b").select("a", "b"))
@@ -65,4 +70,4 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         members = names.table.selectExpr("node AS member", "component AS node")
         labels = to_components(members, components, "node", "member").selectExpr("member AS node", "node AS component")
         components = Lookup.of(labels, ["node"])
-    return components
+    return _named_after_least(components) if contractions else components
