@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from swathkit.llm.frames import text_or_empty
 
 # Thai, kana and Chinese characters are written without spaces, so each counts as a word.
-_UNSPACED = r"฀-๿぀-鿿"
+_UNSPACED = r"\x{0E00}-\x{0E7F}\x{3040}-\x{9FFF}"
 _WORD = rf"[^\s{_UNSPACED}]+|\S"
 
 
