@@ -120,7 +120,7 @@ class Crf:
         labels: np.ndarray,
         *,
         dropout: np.ndarray | float = 0.0,
-        l2: float = 0.05,
+        l2: float = 0.02,
         passes: int = 120,
         seed: int = 0,
     ) -> "Crf":

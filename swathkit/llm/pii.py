@@ -23,8 +23,8 @@ Span = tuple[str, int, int, bool]
 _SPANS = "array<struct<kind string, start bigint, end bigint, is_base boolean>>"
 _SPANS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "is_base": pa.bool_()}))
 _MARKUP = re.compile(r"\{(\w+)\|([^}]*)\}")
-# The words inside a span will be others next time, so training mostly hides them. The cue words around it will not.
-_WORD_DROPOUT_INSIDE, _DROPOUT = 0.5, 0.05
+# Most words of a corpus are not in the labelled table, so training hides them often and leans on their shapes.
+_DROPOUT = np.array([0.6 if feature == "word" else 0.0 for feature in FEATURES])
 
 
 def example_sentences(spark: SparkSession) -> DataFrame:
@@ -108,9 +108,7 @@ def train_tagger(labelled: DataFrame, *, max_examples: int = 5000, seed: int = 0
     for row, span in marks:
         labels[(owners == row) & (starts < span["end"]) & (span["start"] < ends)] = kinds.index(span["kind"]) + 1
 
-    dropout = np.full(tokens.features.shape, _DROPOUT)
-    dropout[labels != OUTSIDE, FEATURES.index("word")] = _WORD_DROPOUT_INSIDE
-    return PiiTagger(tuple(kinds), Crf.fit(tokens.features, tokens.line_lengths, labels, dropout=dropout, seed=seed))
+    return PiiTagger(tuple(kinds), Crf.fit(tokens.features, tokens.line_lengths, labels, dropout=_DROPOUT, seed=seed))
 
 
 def find_personal_data(documents: DataFrame, tagger: PiiTagger, text_column: str = "text") -> DataFrame:

@@ -4,6 +4,7 @@ import string
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from swathkit.llm.arrays import Texts, changes, hash_spans, scramble
 
@@ -23,10 +24,37 @@ _SHAPE = _byte_table(
 _LOWER = _byte_table({string.ascii_uppercase: string.ascii_lowercase}, _BYTES)
 _IN_CORE = np.isin(_BYTES, list(b"aA9+"))
 _INGREDIENTS = _byte_table({symbol: chr(1 << bit) for bit, symbol in enumerate("aA9@.-:")}, np.full(256, 128))
-_LENGTH_CLASSES = np.searchsorted([1, 2, 3, 4, 5, 8, 11, 15, 19, 31], np.arange(33))
+_LENGTH_CLASSES = np.searchsorted([1, 2, 3, 4, 5, 7, 9, 10, 11, 12, 19, 31], np.arange(33))
 # In UTF-8 the capitals À to Þ are this byte and one of the 31 after 0x7F.
 _LATIN_LEAD = 0xC3
 
+# Words that announce or accompany personal data, by their role. The role takes the place of such a word's shape, so a
+# few labelled sentences teach all words of a role, and "Mr." does not teach anything about other capitalised words.
+_CUES = {
+    "title": "mr mrs ms dr prof herr herrn frau monsieur madame mme mlle sr sra señor señora",
+    "greeting": "dear regards sincerely m'appelle llamo",
+    "name": "name surname nom nombre",
+    "copula": "is was ist est es on am =",
+    "street": "street road lane avenue drive boulevard straße",
+    "street_first": "rue calle avenida",
+    "credential": "token key api_key access_key secret password passwort passwd bearer",
+    "phone": "phone tel telefon telephone mobile fax",
+    "document": "ssn passport iban number",
+    "birth": "born birth dob geboren",
+    "month": "january february march april may june july august september october november december",
+}
+
+
+def _cue_table() -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the cue words, and the number of each one's role."""
+    lines = Texts.of(pa.array(list(_CUES.values())))
+    starts, ends = lines.words()
+    hashes = hash_spans(lines.data, starts, ends)
+    return np.sort(hashes), lines.owners(starts)[np.argsort(hashes)].astype(np.uint64)
+
+
+_CUE_HASHES, _CUE_ROLES = _cue_table()
+
 # The columns of Tokens.features.
 FEATURES = ("word", "shape", "make", "surroundings")
 
@@ -68,11 +96,15 @@ class Tokens:
         has_digit = ingredients & _INGREDIENTS[ord("9")] > 0
         before = runs.data[core_firsts - 1].astype(np.int64) * (core_firsts > firsts)
         after = runs.data[core_stops] * (core_stops < stops)
+        words = hash_spans(_LOWER[texts.data], starts, ends)
+        cues = np.minimum(np.searchsorted(_CUE_HASHES, words), len(_CUE_HASHES) - 1)
+        is_cue = _CUE_HASHES[cues] == words
+        roles = is_cue * (_CUE_ROLES[cues] + 1)
         columns = (
-            hash_spans(_LOWER[texts.data], starts, ends),
-            hash_spans(runs.data, core_firsts, core_stops),
-            ingredients << 8 | _LENGTH_CLASSES.take(ends - starts, mode="clip") * has_digit,
-            before << 8 | after,
+            words,
+            np.where(is_cue, roles, hash_spans(runs.data, core_firsts, core_stops)),
+            (ingredients << 8 | _LENGTH_CLASSES.take(ends - starts, mode="clip") * has_digit) * ~is_cue,
+            roles.view(np.int64) << 16 | before << 8 | after,
         )
         features = np.column_stack([scramble(column.view(np.uint64) << 2 | n) for n, column in enumerate(columns)])
         line_lengths = np.diff(np.searchsorted(firsts, np.flatnonzero(runs.data == ord("\n"))), prepend=0)
