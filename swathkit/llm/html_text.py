@@ -1,6 +1,7 @@
 """The main text of web pages, chosen block by block by a decision tree."""
 
 from collections.abc import Iterable
+from difflib import SequenceMatcher
 from importlib.resources import files
 from itertools import compress
 
@@ -33,6 +34,14 @@ def _blocks_of(pages: Iterable[str]) -> tuple[list[list[str]], np.ndarray]:
     return [blocks for blocks, _ in parsed], features
 
 
+def _in_article(blocks: list[str], main_text: str) -> np.ndarray:
+    """Which blocks are the lines of the main text. They are aligned, because a menu may repeat a heading."""
+    labels = np.zeros(len(blocks), bool)
+    for start, _, size in SequenceMatcher(None, blocks, main_text.split("\n"), autojunk=False).get_matching_blocks():
+        labels[start : start + size] = True
+    return labels
+
+
 def train_block_tree(labelled: DataFrame, *, max_pages: int = 1000, max_depth: int = 7, min_leaf: int = 2) -> Tree:
     """Learn from at most ``max_pages`` distinct rows of a table like :func:`example_pages`.
 
@@ -42,9 +51,8 @@ def train_block_tree(labelled: DataFrame, *, max_pages: int = 1000, max_depth: i
     rows = labelled.select("html", "main_text").dropna().distinct()
     sample = rows.orderBy(F.xxhash64("html", "main_text")).take(max_pages)
     pages, features = _blocks_of(row.html for row in sample)
-    articles = (set(row.main_text.split("\n")) for row in sample)
-    labels = np.array([block in article for blocks, article in zip(pages, articles) for block in blocks], bool)
-    return grow_tree(features, labels, max_depth, min_leaf)
+    labels = [label for blocks, row in zip(pages, sample) for label in _in_article(blocks, row.main_text)]
+    return grow_tree(features, np.array(labels, bool), max_depth, min_leaf)
 
 
 def extract_main_text(pages: DataFrame, tree: Tree, html_column: str = "html", text_column: str = "text") -> DataFrame:
