@@ -33,9 +33,14 @@ def _best_split(features: np.ndarray, labels: np.ndarray, min_leaf: int) -> tupl
 
 
 def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
-    """Fit boolean ``labels``. A leaf answers with its majority, and true if there is none."""
+    """Fit boolean ``labels``. A leaf answers with its majority, and true if there is none.
+
+    The first feature marks strata, and is split before all others, so nothing learned in one stratum decides another.
+    """
     majority = bool(2 * labels.sum() >= len(labels))
-    if not max_depth or np.all(labels == majority) or not (split := _best_split(features, labels, min_leaf)):
+    if not max_depth or np.all(labels == majority):
+        return majority
+    if not (split := _best_split(features[:, :1], labels, 1) or _best_split(features, labels, min_leaf)):
         return majority
     feature, threshold = split
     is_below = features[:, feature] <= threshold

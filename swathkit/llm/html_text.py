@@ -42,7 +42,7 @@ def _in_article(blocks: list[str], main_text: str) -> np.ndarray:
     return labels
 
 
-def train_block_tree(labelled: DataFrame, *, max_pages: int = 1000, max_depth: int = 7, min_leaf: int = 2) -> Tree:
+def train_block_tree(labelled: DataFrame, *, max_pages: int = 1000, max_depth: int = 9, min_leaf: int = 2) -> Tree:
     """Learn from at most ``max_pages`` distinct rows of a table like :func:`example_pages`.
 
     A block belongs to the article if it is a line of its page's ``main_text``. Rows with a null are skipped. With
