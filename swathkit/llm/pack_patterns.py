@@ -29,7 +29,7 @@ def _extended(pattern: Pattern, length: int, times: int) -> Pattern:
     return (*pattern, (length, times))
 
 
-def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> dict[Pattern, int]:
+def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> Counter[Pattern]:
     """How many packs of each pattern hold all pieces of a histogram of lengths, each from 1 to ``capacity``.
 
     Lengths are placed from the longest to the shortest, always into the packs with the most room. All packs of a

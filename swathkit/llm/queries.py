@@ -20,6 +20,24 @@ from swathkit.llm.tables import read_corpus
 MIX = {"weights": weights_in_turn(3, 1, 2), "budget": 1.5, "max_epochs": 2}
 TOKENIZER_FILE, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 2, 4096
 
+# The sizes and targets of source_mix, in DuckDB SQL. Sources reach their caps in the order of cap over weight, and the
+# words per unit of weight are the most that are left for the others after any number of them have.
+SOURCE_TARGETS_SQL = r"""
+WITH sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents
+), sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+        [3, 1, 2][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sized GROUP BY source
+), levels AS (
+    SELECT *, (2 * sum(source_size) OVER uncapped - 0.5 * sum(source_size) OVER ()) / sum(weight) OVER uncapped AS level
+    FROM sources
+    WINDOW uncapped AS (ORDER BY source_size / weight DESC)
+)
+SELECT doc_id, size, source_size, least(2 * source_size, weight * (SELECT max(level) FROM levels))::DOUBLE AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""
+
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes of each document, with the size and the target of its source."""
