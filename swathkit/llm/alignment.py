@@ -8,7 +8,8 @@ _FIRST_MARGIN = 16
 def banded_distance(shorter: np.ndarray, longer: np.ndarray, margin: int) -> int:
     """The cost of the best alignment that strays at most ``margin`` diagonals from those between the two corners.
 
-    It is never below the edit distance, and equals it if that is at most the difference in length plus twice the margin.
+    It is never below the edit distance, and equals it if that is at most the difference in length plus twice the
+    margin.
     """
     extra = len(longer) - len(shorter)
     width = extra + 2 * margin + 1

@@ -1,4 +1,4 @@
-"""A blocked Bloom filter, built by Spark (Putze, Sanders and Singler, "Cache-, hash- and space-efficient Bloom filters")."""
+"""A blocked Bloom filter (Putze, Sanders and Singler, "Cache-, hash- and space-efficient Bloom filters", 2007)."""
 
 import math
 from dataclasses import dataclass

@@ -1,4 +1,4 @@
-"""A linear-chain conditional random field (Lafferty, McCallum and Pereira, 2001) that works on many sequences at once."""
+"""A linear-chain conditional random field (Lafferty, McCallum and Pereira, 2001), for many sequences at once."""
 
 from dataclasses import dataclass
 
@@ -13,7 +13,7 @@ OUTSIDE = 0
 
 
 class _Batch:
-    """Sequences laid out by time: all first tokens, then all second ones, each from the longest sequence to the shortest.
+    """Sequences laid out by time: all first tokens, then all second ones, each from the longest sequence down.
 
     A step of a chain algorithm then handles all sequences in one slice, and a sequence keeps its place in the slices.
     """
@@ -55,7 +55,7 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray, batch: _Batch) -> np.nd
 
 
 def _expectations(scores: np.ndarray, transitions: np.ndarray, batch: _Batch) -> tuple[np.ndarray, np.ndarray]:
-    """By the forward-backward algorithm: each place's label probabilities, and the expected count of each transition."""
+    """By forward-backward: each place's label probabilities, and the expected count of each transition."""
 
     def normalised(rows: np.ndarray) -> np.ndarray:
         return rows / rows.sum(axis=1, keepdims=True)
@@ -94,7 +94,7 @@ def _scores(weights: np.ndarray, rows: np.ndarray, kinds: np.ndarray, batch: _Ba
 
 @dataclass(frozen=True)
 class Crf:
-    """``weights`` go by distance, feature and label. ``features`` are sorted hashes; unknown ones take the last, zero row."""
+    """``weights`` go by distance, feature and label. ``features`` are sorted hashes; others take the last row, of 0."""
 
     features: np.ndarray
     weights: np.ndarray

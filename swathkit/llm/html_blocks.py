@@ -19,8 +19,8 @@ FEATURES = (
 
 # HTML elements by their part in a page.
 _INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span strike "
-    "strong sub sup time tt u var".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span "
+    "strike strong sub sup time tt u var".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = ("script", "style", "title", "textarea", "iframe", "noscript", "noframes")
@@ -32,7 +32,8 @@ _HEADINGS = {f"h{level}": 7 - level for level in range(1, 7)}
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment comments complementary "
     "consent contentinfo cookie cookies footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe widget".split()
+    "pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe "
+    "widget".split()
 )
 
 _MARKUP = re.compile(
@@ -177,11 +178,13 @@ class _Page:
         is_furniture = [bool(block.element.region and block.element.region.is_furniture) for block in self.blocks]
         in_article = [block.element.in_article and not aside for block, aside in zip(self.blocks, is_furniture)]
         rest = BESIDE_ARTICLE if any(in_article) else UNMARKED
-        return [FURNITURE if aside else IN_ARTICLE if inside else rest for aside, inside in zip(is_furniture, in_article)]
+        return [
+            FURNITURE if aside else IN_ARTICLE if inside else rest for aside, inside in zip(is_furniture, in_article)
+        ]
 
 
 def text_blocks(source: str) -> tuple[list[str], list[tuple[float, ...]]]:
-    """The visible blocks of a page in order, with references decoded and white space reduced, and their ``FEATURES``."""
+    """The visible blocks of a page, with references decoded and white space reduced, and their ``FEATURES``."""
     page = _Page(source)
     measures = [(0, 0), *((block.words, block.link_density) for block in page.blocks), (0, 0)]
     features = [

@@ -77,7 +77,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Calibration:
-    """A temperature that depends on the length: the mean of few subwords is as extreme as that of many, but less sure."""
+    """A temperature that goes by length: the mean of few subwords is as extreme as that of many, but less sure."""
 
     sharpness: float = 1.0
     half_length: float = 0.0
@@ -160,8 +160,7 @@ def _sample(labelled: DataFrame, max_examples: int) -> pa.Table:
         return pa.concat_arrays(parts)
 
     texts = labelled.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
-    examples = texts.select("lang", "draw", example("text", "draw").alias("example")).select("lang", "draw", "example.*")
-    table = examples.toArrow().sort_by("lang")
+    table = with_fields(texts, example("text", "draw")).drop("text").toArrow().sort_by("lang")
     return table.take(np.argsort(scramble(table["draw"].to_numpy().view(np.uint64)), kind="stable"))
 
 

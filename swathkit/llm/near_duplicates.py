@@ -1,7 +1,8 @@
 """Classes of near-duplicate documents, from Order MinHash candidates that an alignment confirms.
 
-Texts with the same sketch key form a *bucket*, whose least id is its *leader*. The buckets of one leader form a *circle*.
-Every candidate pair lies in some circle, and a text is in few of them, so texts travel to circles, not to pairs.
+Texts with the same sketch key form a *bucket*, whose least id is its *leader*. The buckets of one leader form a
+*circle*. Every candidate pair lies in some circle, and a text is in few of them, so texts travel to circles, not to
+pairs.
 """
 
 from collections.abc import Callable, Iterator
@@ -46,15 +47,16 @@ def _sketched(text: Column, sketcher: OrderMinHash, with_words: bool) -> Column:
 def _circles(sketches: DataFrame, min_shared: int) -> DataFrame:
     """The ``leaders`` of the circles that each text belongs to.
 
-    A text stays out of its ``min_shared - 1`` fullest buckets, which are those of boilerplate. No candidate pair is lost
-    by that: the least full of the ``min_shared`` buckets that it shares is kept by both texts.
+    A text stays out of its ``min_shared - 1`` fullest buckets, which are those of boilerplate. No candidate pair is
+    lost by that: the least full of the ``min_shared`` buckets that it shares is kept by both texts.
     """
     postings = sketches.select("id", F.explode("sketch").alias("key"))
     buckets = postings.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("leader")).where("size > 1")
     shared = Lookup.of(buckets, ["key"]).join_to(postings, "id")
     by_size = shared.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("size", "key", "leader"))).alias("buckets"))
     n_kept = F.size("buckets") - (min_shared - 1)
-    return by_size.where(n_kept > 0).select("id", F.array_distinct(F.slice("buckets.leader", 1, n_kept)).alias("leaders"))
+    leaders = F.array_distinct(F.slice("buckets.leader", 1, n_kept))
+    return by_size.where(n_kept > 0).select("id", leaders.alias("leaders"))
 
 
 def _spanning_links(
@@ -98,9 +100,9 @@ def _block_of(n_blocks: str) -> Column:
 
 
 def _ring_blocks(members: DataFrame) -> DataFrame:
-    """A small circle is one block. A large one is a ring of overlapping blocks, which unites its copies in linear time."""
+    """A small circle is one block. A large one is a ring of overlapping blocks, to unite copies in linear time."""
     own = _block_of("n_blocks")
-    blocks = F.when(F.col("n_blocks").isNull(), F.array(F.lit(0))).otherwise(F.array(own, (own + 1) % F.col("n_blocks")))
+    blocks = F.when(F.isnull("n_blocks"), F.lit([0])).otherwise(F.array(own, (own + 1) % F.col("n_blocks")))
     return members.withColumn("block", F.explode(blocks)).withColumns({"class_id": F.col("id"), "probe": F.lit(True)})
 
 
@@ -128,7 +130,9 @@ def _link_circles(members: DataFrame, find_links: Callable[[pa.Table], Iterator]
 
     def link_block(block: pa.Table) -> pa.Table:
         links = np.array(list(find_links(block)), np.int64).reshape(-1, 2)
-        return pa.table({"a": links[:, 0], "b": links[:, 1], "is_split": np.full(len(links), block["n_blocks"][0].is_valid)})
+        return pa.table(
+            {"a": links[:, 0], "b": links[:, 1], "is_split": np.full(len(links), block["n_blocks"][0].is_valid)}
+        )
 
     def links_in(blocks: DataFrame) -> DataFrame:
         needed = blocks.select("leader", "block", "n_blocks", "id", "class_id", "probe", "sketch", "words")
@@ -165,14 +169,20 @@ def near_duplicate_classes(
     only links that unite two classes are emitted. No bucket is capped: a candidate pair goes untested only if it is in
     one class already.
 
-    A null text is empty, and all empty or blank texts are one class. Texts of fewer than eight words match only if their
-    words are equal. Rows that repeat an id are one document, which is linked by any of its texts. Rows without an id
-    are left out, other columns are ignored, and an empty table gives no rows.
+    A null text is empty, and all empty or blank texts are one class. Texts of fewer than eight words match only if
+    their words are equal. Rows that repeat an id are one document, which is linked by any of its texts. Rows without an
+    id are left out, other columns are ignored, and an empty table gives no rows.
     """
-    texts = documents.select(F.col(id_column).cast("bigint").alias("id"), text_or_empty(text_column).alias("text")).dropna()
+    texts = documents.select(
+        F.col(id_column).cast("bigint").alias("id"), text_or_empty(text_column).alias("text")
+    ).dropna()
     digest = F.unhex(F.sha2("text", 256)).substr(1, 16).alias("digest")
-    rows = saved(texts.select("id", digest, _sketched(F.col("text"), sketcher, False)["sketch"].alias("sketch")), "sketches")
-    originals = saved(rows.groupBy("digest").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")), "originals")
+    rows = saved(
+        texts.select("id", digest, _sketched(F.col("text"), sketcher, False)["sketch"].alias("sketch")), "sketches"
+    )
+    originals = saved(
+        rows.groupBy("digest").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")), "originals"
+    )
 
     suspects = texts.join(_circles(originals, sketcher.min_shared), "id").dropDuplicates(["id", "text"])
     suspects = suspects.select("id", "leaders", _sketched(F.col("text"), sketcher, True).alias("parts"))
@@ -185,7 +195,9 @@ def near_duplicate_classes(
     labelled = to_components(first_copies.join_to(rows.select("id", "digest"), "id"), classes, "class_id", "id")
     labelled = saved(labelled.groupBy("id").agg(F.collect_set("class_id").alias("class_ids")), "classes")
     # An id that came with several texts unites their classes.
-    bridges = labelled.where(F.size("class_ids") > 1).select(F.array_min("class_ids").alias("a"), F.explode("class_ids").alias("b"))
+    bridges = labelled.where(F.size("class_ids") > 1).select(
+        F.array_min("class_ids").alias("a"), F.explode("class_ids").alias("b")
+    )
     labelled = labelled.select("id", F.array_min("class_ids").alias("class_id"))
     united = to_components(labelled, connected_components(bridges, _LINKS_PER_TASK), "class_id", "id")
     return united.select(F.col("id").alias(id_column), "class_id")

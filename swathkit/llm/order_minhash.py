@@ -1,4 +1,4 @@
-"""Order MinHash sketches (Marçais, DeBlasio, Pandey and Kingsford, "Locality-sensitive hashing for the edit distance")."""
+"""Order MinHash sketches (Marçais and others, "Locality-sensitive hashing for the edit distance", 2019)."""
 
 from dataclasses import dataclass
 
@@ -37,7 +37,7 @@ class OrderMinHash:
         return words, padded_counts
 
     def shingles(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all shingles, each labelled with how often it came earlier in its text, and their number per text."""
+        """Hashes of all shingles, each labelled with its earlier occurrences in its text, and their number per text."""
         n_shingles = counts - self.shingle_words + 1
         wide = words.astype(np.uint64)
         hashes = wide

@@ -44,7 +44,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus(spark, data_dir, "documents", "doc_id", "source", "text")
     mix = mix_sources(documents.select("doc_id", "source", word_count("text").alias("size")), **MIX)
     share = F.col("shares")[0]
-    return mix.select("doc_id", "size", share.source_size.alias("source_size"), share.target.alias("target"), "taken", "source")
+    return mix.select(
+        "doc_id", "size", share.source_size.alias("source_size"), share.target.alias("target"), "taken", "source"
+    )
 
 
 def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

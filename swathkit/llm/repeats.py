@@ -26,6 +26,8 @@ _CHUNK_BITS = 16
 # Tells rows apart: the id, and a hash of the text in case the id is repeated.
 _DOCUMENT = ["id", "version"]
 _WINDOWS = "id bigint, version int, start int, windows int"
+_LISTED_SEGMENTS = f"{_WINDOWS}, minimizer bigint, occurrences bigint"
+_SEGMENTS = "id bigint, version int, start int, minimizer bigint, text binary"
 
 
 def _minimizers(data: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +46,7 @@ def _minimizers(data: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _segments(texts: Texts, min_length: int) -> Iterator[dict[str, np.ndarray]]:
-    """The segments of some texts, chunk by chunk. A minimizer has several ``occurrences`` in one if the text is periodic."""
+    """The segments of some texts, chunk by chunk. In periodic text, one has many ``occurrences`` of its minimizer."""
     window_ends = np.maximum(texts.ends - min_length + 1, texts.starts)
     borders = np.append(texts.starts, window_ends)
     for begin in range(0, len(texts.data) - min_length, 1 << _CHUNK_BITS):
@@ -207,7 +209,7 @@ def remove_repeats(
     own_text = text_or_empty(f"row.{text_column}").cast("binary")
     texts = rows.select(*_DOCUMENT, own_text.alias("text"))
 
-    listed = texts.mapInArrow(partial(_list_segments, min_length=min_length), f"{_WINDOWS}, minimizer bigint, occurrences bigint")
+    listed = texts.mapInArrow(partial(_list_segments, min_length=min_length), _LISTED_SEGMENTS)
     census = listed.groupBy("minimizer").agg(
         (F.sum("occurrences") == 1).alias("alone"),
         (F.sum(F.col("windows") + min_length) > shard_bytes).alias("crowded"),
@@ -219,7 +221,7 @@ def remove_repeats(
     crowds = Lookup.of(census.where("crowded").select("minimizer", "crowded"), ["minimizer"])
 
     segments = texts.join(_by_document(alone), _DOCUMENT, "left").mapInArrow(
-        partial(_cut_out_segments, min_length=min_length), "id bigint, version int, start int, minimizer bigint, text binary"
+        partial(_cut_out_segments, min_length=min_length), _SEGMENTS
     )
     distinct = _split_crowds(_count_copies(segments.withColumn("copies", F.lit(1))), crowds, min_length)
     unique = (
@@ -230,7 +232,9 @@ def remove_repeats(
 
     @F.arrow_udf("removed array<struct<start bigint, end bigint>>, kept binary")
     def remove(texts: pa.Array, unique: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_remove_spans(Texts.of(texts[some]), unique[some], min_length) for some in portions(texts)])
+        return pa.concat_arrays(
+            [_remove_spans(Texts.of(texts[some]), unique[some], min_length) for some in portions(texts)]
+        )
 
     judged = rows.join(_by_document(alone.unionByName(saved(unique, "unique-windows"))), _DOCUMENT, "left")
     return with_fields(judged, remove(own_text, "unique"), keep="row.*")

@@ -78,7 +78,8 @@ class SuffixSorter:
     def _compare(self, suffixes: np.ndarray, others: np.ndarray) -> np.ndarray:
         """-1, 0 or 1 for suffixes with an equal first period: by sample ranks, then by the few bytes beyond those."""
         step = _COMMON_STEP[suffixes % PERIOD, others % PERIOD]
-        signs = np.sign(self.ranks[self._sample_number(suffixes + step)] - self.ranks[self._sample_number(others + step)])
+        own_ranks, other_ranks = (self.ranks[self._sample_number(side + step)] for side in (suffixes, others))
+        signs = np.sign(own_ranks - other_ranks)
         undecided = np.flatnonzero((signs == 0) & (suffixes != others))
         for skip in (*range(self.ranked_bytes, self.depth - 8, 8), self.depth - 8):
             own, other = self._bytes_at(suffixes[undecided] + skip), self._bytes_at(others[undecided] + skip)

@@ -11,7 +11,9 @@ Pattern = tuple[Source, ...]
 _STEPS_PER_EPOCH = 8
 
 
-def capped_targets(caps: Mapping[Source, int], weights: Mapping[Source, float], total: Fraction) -> dict[Source, Fraction]:
+def capped_targets(
+    caps: Mapping[Source, int], weights: Mapping[Source, float], total: Fraction
+) -> dict[Source, Fraction]:
     """Share ``total`` by weight. A share stops at its cap, and the excess is shared again until none is above."""
     targets = dict.fromkeys(caps, Fraction(0))
     weighted = {source: Fraction(weights[source]) for source in caps if weights.get(source, 0) > 0}
@@ -64,7 +66,9 @@ class _Network:
         return offered - left
 
 
-def route_tokens(sizes: Mapping[Pattern, int], quotas: Mapping[Source, int], max_epochs: int) -> dict[Pattern, list[int]]:
+def route_tokens(
+    sizes: Mapping[Pattern, int], quotas: Mapping[Source, int], max_epochs: int
+) -> dict[Pattern, list[int]]:
     """The tokens that each pattern gives to each of its sources, in a maximum flow of least cost.
 
     A pattern supplies up to ``max_epochs`` times its size, through parallel arcs of rising cost, so that repetition is

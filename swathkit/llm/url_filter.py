@@ -40,7 +40,9 @@ def canonical_url(url: Column) -> Column:
     """
     host = F.regexp_replace(url_host(url), r"^(.*@)?(www\.)?|\.?(:80|:443)?$", "")
     path = F.regexp_replace(url_path(url), r"/(?=/|$)", "")
-    parameters = F.filter(F.split(F.regexp_extract(url, _PARTS, 3), "&"), lambda one: (one != "") & ~one.rlike(_TRACKING))
+    parameters = F.filter(
+        F.split(F.regexp_extract(url, _PARTS, 3), "&"), lambda one: (one != "") & ~one.rlike(_TRACKING)
+    )
     return F.when(host != "", F.concat(host, path, F.lit("?"), F.array_join(F.sort_array(parameters), "&")))
 
 
@@ -60,7 +62,7 @@ def _keys(url: Column, host: Column, path: Column, depths: Sequence[int], length
 
 
 def _entries(rules: DataFrame, blocked_urls: DataFrame) -> DataFrame:
-    """Both lists as one table of distinct keys. Rules also give the labels of their host and the length of their path."""
+    """Both lists as one table of distinct keys. Rules also give their host's labels and their path's length."""
     host = F.substring_index("rule", "/", 1)
     path = F.substr("rule", F.length(host) + 1)
     sites = rules.where((host != "") & F.col("verdict").isin("allow", "block")).select(

@@ -19,7 +19,9 @@ def _byte_table(replacements: dict[str, str], others: np.ndarray) -> np.ndarray:
 _BYTES = np.arange(256)
 # Letters and digits have a class; punctuation stands for itself. Bytes beyond ASCII count as small letters.
 _SHAPE = _byte_table(
-    {string.ascii_lowercase: "a", string.ascii_uppercase: "A", string.digits: "9"}, np.where(_BYTES > 127, ord("a"), _BYTES)
+    {string.ascii_lowercase: "a", string.ascii_uppercase: "A", string.digits: "9"}, np.where(
+        _BYTES > 127, ord("a"), _BYTES
+    )
 )
 _LOWER = _byte_table({string.ascii_uppercase: string.ascii_lowercase}, _BYTES)
 _IN_CORE = np.isin(_BYTES, list(b"aA9+"))

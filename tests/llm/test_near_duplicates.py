@@ -77,7 +77,9 @@ def test_classes_are_those_of_all_pairs_also_where_groups_are_split_into_blocks(
 
 def test_odd_rows_have_a_class(spark):
     long = words("long", 30_000)
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two  words"), (6, "two other words"), (None, "no id")]
+    rows = [
+        (1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two  words"), (6, "two other words"), (None, "no id")
+    ]
     rows += [(7, " ".join(long)), (8, edited(long, 1, 200)), (9, prose(9, 50)), (9, prose(9, 50))]
     rows += [(10, prose(10, 50)), (11, prose(11, 50)), (12, prose(10, 50)), (12, prose(11, 50))]
     table = small_table(spark, rows, "doc_id bigint, text string").withColumns({"id": F.lit(0), "class_id": F.lit(0)})

@@ -59,7 +59,9 @@ def test_a_recall_of_one_is_exact_over_many_shards_and_ties_go_to_the_smaller_id
 
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
-    rows = [(1, [3.0, 0.0]), (1, [3.0, 0.0]), (2, [0.0, 4.0]), (2, [9.0, 9.0]), (None, [3.0, 1.0]), (3, [1.0, 1.0, 1.0])]
+    rows = [
+        (1, [3.0, 0.0]), (1, [3.0, 0.0]), (2, [0.0, 4.0]), (2, [9.0, 9.0]), (None, [3.0, 1.0]), (3, [1.0, 1.0, 1.0])
+    ]
     table = small_table(spark, [*rows, *enumerate(unusable, 10)], SCHEMA).withColumn("rank", F.lit("own"))
     assert_same_rows(nearest_neighbors(table, table), [(1, 1, 2, 5.0), (2, 1, 1, 5.0)])
     assert nearest_neighbors(table.limit(0), table).isEmpty()

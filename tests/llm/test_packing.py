@@ -43,7 +43,9 @@ def test_the_histogram_packs_as_placing_one_piece_at_a_time_would(lengths):
             fills[fills.index(min(fills))] += length
         else:
             fills.append(length)
-    packs = [list(Counter(dict(pattern)).elements()) for pattern in shortest_pack_first(Counter(lengths), 20).elements()]
+    packs = [
+        list(Counter(dict(pattern)).elements()) for pattern in shortest_pack_first(Counter(lengths), 20).elements()
+    ]
     assert sorted(map(sum, packs)) == sorted(fills)
     assert sorted(length for pack in packs for length in pack) == sorted(lengths)
 
@@ -57,7 +59,9 @@ def test_the_plan_does_not_grow_with_the_number_of_pieces():
 
 def test_every_id_is_in_exactly_one_place_of_one_sequence(spark):
     rows = [(n, prose(n, n % 40)) for n in range(100)] + [(n, "same length") for n in range(100, 200)]
-    rows += [(200, None), (201, "a " * 63), (202, "a " * 64), (203, prose(1, 20_000)), (None, "no id"), *[(204, "twice")] * 2]
+    rows += [
+        (200, None), (201, "a " * 63), (202, "a " * 64), (203, prose(1, 20_000)), (None, "no id"), *[(204, "twice")] * 2
+    ]
     table = small_table(spark, rows, "doc_id bigint, text string").withColumn("length", F.lit("own")).coalesce(2)
     placed = pack_pieces(cut_into_pieces(table, tokenizer_path(), 2, 64).withColumn("offset", F.lit("own")), 64)
     pieces = placed.collect()
@@ -68,8 +72,12 @@ def test_every_id_is_in_exactly_one_place_of_one_sequence(spark):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         expected.update((doc_id, start, len(ids), *ids[start : start + 64]) for start in range(0, len(ids), 64))
     read_back = [sequences[piece.sequence_id].ids[piece.offset : piece.offset + piece.length] for piece in pieces]
-    assert Counter((piece.doc_id, piece.start, piece.doc_tokens, *ids) for piece, ids in zip(pieces, read_back)) == expected
-    assert [piece.ids_crc32 for piece in pieces] == [zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)) for ids in read_back]
+    assert Counter(
+        (piece.doc_id, piece.start, piece.doc_tokens, *ids) for piece, ids in zip(pieces, read_back)
+    ) == expected
+    assert [piece.ids_crc32 for piece in pieces] == [
+        zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)) for ids in read_back
+    ]
     assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces)
     assert sorted(sequences) == list(range(len(sequences))) and {len(row.ids) for row in sequences.values()} == {64}
     assert sum(row.ids.count(-1) for row in sequences.values()) < 0.01 * 64 * len(sequences)

@@ -47,7 +47,9 @@ def tagger(spark):
     return train_tagger(example_sentences(spark))
 
 
-PIECES = ["a", "é", "@", ".", "_", "-", " ", "+", "(", "0", "25", "256", "٣", "0000", "1.2.", "b.c", "@d.e", "4242 4242"]
+PIECES = [
+    "a", "é", "@", ".", "_", "-", " ", "+", "(", "0", "25", "256", "٣", "0000", "1.2.", "b.c", "@d.e", "4242 4242"
+]
 
 
 @settings(max_examples=2000, deadline=None, database=None)
@@ -81,7 +83,9 @@ HELD_OUT = {
     "They bought 58 Maple Street in the autumn.": ("address", "58 Maple Street"),
     "On se retrouve au 12 rue Bellavoine ce soir.": ("address", "12 rue Bellavoine"),
     "password: Qu1etRiver!9": ("secret", "Qu1etRiver!9"),
-    'set token = "77aa01bc93de4f5a6b7c8d9e0f1a2b3c4d5e6f70" first': ("secret", "77aa01bc93de4f5a6b7c8d9e0f1a2b3c4d5e6f70"),
+    'set token = "77aa01bc93de4f5a6b7c8d9e0f1a2b3c4d5e6f70" first': (
+        "secret", "77aa01bc93de4f5a6b7c8d9e0f1a2b3c4d5e6f70"
+    ),
     "Call 303-555-0101 tomorrow.": ("contact", "303-555-0101"),
     "The number on file is 901-22-7788.": ("identifier", "901-22-7788"),
     "DOB: 11/30/1958": ("birth_date", "11/30/1958"),
@@ -97,7 +101,9 @@ CLEAN = [
 
 def test_unseen_personal_data_is_tagged_and_clean_text_is_not(tagger):
     texts = [*HELD_OUT, *CLEAN]
-    found = [[(kind, text[a:b]) for kind, a, b, _ in spans] for text, spans in zip(texts, tagger.spans(pa.array(texts)))]
+    found = [
+        [(kind, text[a:b]) for kind, a, b, _ in spans] for text, spans in zip(texts, tagger.spans(pa.array(texts)))
+    ]
     assert sum(spans == [span] for spans, span in zip(found, HELD_OUT.values())) >= len(HELD_OUT) - 1
     assert not any(found[len(HELD_OUT) :])
 
@@ -111,7 +117,9 @@ def test_spans_count_code_points_and_masks_change_nothing_else(spark, tagger):
     assert spans[0] == spans[1] == [("name", 9, 14, False), *((*span, True) for span in base)]
     assert spans[2:6] == [[]] * 4 and spans[6][-1] == ("email", len(long) - 11, len(long), True)
     masked = "\U0001f600 é Mrs. [NAME] wrote\nto [EMAIL] or [PHONE] today"
-    assert tuples(mask_personal_data(table, tagger).select("text"))[1:6] == list(zip([masked, None, "", " \n ", CLEAN[0]]))
+    assert tuples(mask_personal_data(table, tagger).select("text"))[1:6] == list(
+        zip([masked, None, "", " \n ", CLEAN[0]])
+    )
     assert find_personal_data(table.limit(0), tagger).isEmpty()
 
 

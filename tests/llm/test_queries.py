@@ -47,7 +47,9 @@ def test_the_mix_meets_the_targets_that_sql_gives(spark, data_dir):
 def test_nine_in_ten_true_neighbors_are_found(spark, data_dir):
     rows = [row for row in stored(data_dir, "embeddings") if row["embedding"]]
     ids, vectors = [row["vec_id"] for row in rows], np.array([row["embedding"] for row in rows])
-    true = {(ids[n], ids[other]) for n in range(len(ids)) if ids[n] % 100 == 0 for other, _ in brute_force(vectors, n, 10)}
+    true = {
+        (ids[n], ids[other]) for n in range(len(ids)) if ids[n] % 100 == 0 for other, _ in brute_force(vectors, n, 10)
+    }
     found = tuples(queries.embedding_neighbors(spark, data_dir).select("query_id", "vec_id"))
     assert len(found) == len(true) and len(true.intersection(found)) >= 0.9 * len(true)
 
@@ -93,8 +95,14 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     rows = [(n, prose(n, 60, language), language, "abc"[n % 3], 0) for n, language in enumerate(["aa", "bb"] * 30)]
     rows += [(100, " ".join(original), "aa", "a", 0), (101, edited(original, 1, 1), None, "b", 0), rows[0]]
     # The address is made up.
-    rows += [(102, f"{prose(102, 40)} kim@mail.example", "aa", None, None), (103, None, "aa", "a", 0), (104, "1 2", "bb", "a", 3)]
-    docs = small_table(spark, [(*row, "own", "own") for row in rows], SCHEMAS["documents"] + ", size string, row string")
+    rows += [
+        (102, f"{prose(102, 40)} kim@mail.example", "aa", None, None),
+        (103, None, "aa", "a", 0),
+        (104, "1 2", "bb", "a", 3),
+    ]
+    docs = small_table(
+        spark, [(*row, "own", "own") for row in rows], SCHEMAS["documents"] + ", size string, row string"
+    )
     columns, kept = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
         docs = saved(stage(spark, docs, ""), name)

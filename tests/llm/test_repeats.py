@@ -63,14 +63,25 @@ def test_exactly_the_repeated_bytes_go(spark, length, shard_bytes):
     texts += [f"<{edge[:length]}>", f"[{edge[:length]}]", f"<{edge[-length + 1 :]}>", f"[{edge[-length + 1 :]}]"]
     texts += ["a" * length, "b" * (length + 1), "xyz" * 300 + prose(1, 40, "bb"), prose("twice", 50) * 2]
     halves = prose("halves", 200)
-    texts += [halves[: length - 1], halves[length - 1 : 2 * length - 2], halves[: length - 1] + "\n" + halves[length - 1 :]]
+    texts += [
+        halves[: length - 1], halves[length - 1 : 2 * length - 2], halves[: length - 1] + "\n" + halves[length - 1 :]
+    ]
     texts += [f"{prose('long', 30_000)} {prose('long', 11_000)[60_000:]}"]
     assert_exact(documents(spark, texts), length, shard_bytes=shard_bytes)
 
 
 def test_odd_rows_are_documents_like_any_other(spark):
     texts = [prose(n, 60) for n in range(5)]
-    rows = [(1, None), (2, ""), (3, texts[0]), (3, texts[0]), (4, texts[1]), (4, texts[2]), (None, texts[3]), (None, texts[4])]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, texts[0]),
+        (3, texts[0]),
+        (4, texts[1]),
+        (4, texts[2]),
+        (None, texts[3]),
+        (None, texts[4]),
+    ]
     table = small_table(spark, rows, "doc_id bigint, text string")
     table = table.withColumns(dict.fromkeys(("id", "row", "unique", "kept", "start"), F.lit("own")))
     assert_exact(table, 200)
