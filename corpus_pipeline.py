@@ -40,7 +40,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of tokens, with its place in a sequence. A document that the mix repeats is packed each time."""
+    """One row per piece of tokens, with its place in a sequence. A repeated document is packed each time."""
     return packing_layout(docs)
 
 
@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written as Parquet in the shared folder and reread."""
+    """Apply the stages to the table ``documents``. Each result is saved in the shared folder and reread."""
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name)
