@@ -1,5 +1,7 @@
 """GeoJSON documents and geometries, parsed with declared schemas."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,23 +20,26 @@ def feature_fields(property_fields: str) -> str:
     return f"properties struct<{property_fields}>, geometry struct<type: string, coordinates: string>"
 
 
-def enveloped(body: Column | str) -> Column:
-    """JSON text as the ``document`` of an object whose last member, ``complete``, is true.
+def whole_json(body: Column | str, data_type: str, end_template: str, read_end: Callable[[Column], Column]) -> Column:
+    """JSON text of any length as ``data_type``; null unless it is one whole value and nothing more.
 
-    Spark's parsers stop after the first value, and salvage what they can of a broken one. They reach that last member
-    only if the text is one whole value and nothing more.
+    Spark's parser stops after the first value, and salvages what it can of a broken one. The text is therefore parsed
+    as the first of two elements. The second is ``end_template``, of the same type, around the text's own hash, which
+    the text cannot imitate; ``read_end`` must find it again.
     """
-    return fill('{"document":{},"complete":true}', body)
+    mark = F.xxhash64(body).cast("string")
+    parsed = F.from_json(fill(f"[{{}},{end_template}]", body, mark), f"array<{data_type}>", STRICT_JSON)
+    whole = F.filter(F.array(parsed), lambda both: (F.size(both) == 2) & (read_end(F.get(both, 1)) == mark))
+    return F.get(whole, 0)[0]
 
 
 def collection_features(body: Column | str, property_fields: str) -> Column:
     """The features of a document; null unless it is a complete FeatureCollection."""
 
     def features_as(element_type: str) -> Column:
-        schema = f"document struct<type: string, features: array<{element_type}>>, complete boolean"
-        parsed = F.array(F.from_json(enveloped(body), schema, STRICT_JSON))
-        whole = F.filter(parsed, lambda one: one["complete"] & (one["document"]["type"] == "FeatureCollection"))
-        return F.get(whole, 0)["document"]["features"]
+        data_type = f"struct<type: string, features: array<{element_type}>>"
+        document = F.array(whole_json(body, data_type, '{"type":"{}"}', lambda end: end["type"]))
+        return F.get(F.filter(document, lambda one: one["type"] == "FeatureCollection"), 0)["features"]
 
     # One feature that is no object fails the quick parse of them all. Only then are they parsed one by one.
     fields = feature_fields(property_fields)

@@ -1,15 +1,28 @@
 """Replies of the search service: a JSON array whose first element lists the scene records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swathkit.functions.geometry import is_polygon_wkt
 from swathkit.functions.values import derived_times
 from swathkit.runtime import with_evaluated
-from swathkit.sources.geojson import enveloped
+from swathkit.sources.geojson import STRICT_JSON, whole_json
 from swathkit.sources.records import EMPTY, RECORD_FIELDS, UNREADABLE, reject_reason, typed_fields
 
-_RECORDS = f"array<struct<{RECORD_FIELDS}, stringFootprint: string, browse: array<string>>>"
+# Any JSON value can be read as a string, so no odd value spoils its record.
+_RECORD = f"struct<{RECORD_FIELDS}, stringFootprint: string, browse: string>"
+
+
+def _record_list(body: str) -> Column:
+    """The text of a reply's first element; null unless that is an array and the whole reply is sound."""
+    elements = whole_json(body, "array<string>", '["{}"]', lambda end: F.get(end, 0))
+    return F.when(F.col(body).rlike(r"\A\s*\[\s*\["), F.get(elements, 0))
+
+
+def _records(text: str) -> Column:
+    # One record that is no object fails the quick parse of them all. Only then are they parsed one by one.
+    one_by_one = F.transform(F.from_json(text, "array<string>"), lambda record: F.from_json(record, _RECORD))
+    return F.coalesce(F.from_json(text, f"array<{_RECORD}>"), one_by_one)
 
 
 def read_search_json(replies: DataFrame) -> DataFrame:
@@ -19,13 +32,11 @@ def read_search_json(replies: DataFrame) -> DataFrame:
     and the reason ``unreadable`` or ``empty``, so that one pass over the bodies tells everything about them.
     ``raw`` holds the text of whatever was rejected. Works on streams as well.
     """
-    # A variant lets the elements after the first be of any type, which a declared array type would not.
-    records = F.try_variant_get(F.try_parse_json(enveloped("body")), "$.document[0]", _RECORDS)
     rows = (
-        with_evaluated(replies, records=records)
+        with_evaluated(with_evaluated(replies, listed=_record_list("body")), records=_records("listed"))
         .withColumns({"readable": F.isnotnull("records"), "body": F.when(F.isnull("records"), F.col("body"))})
         .select("*", F.posexplode_outer("records").alias("record_no", "record"))
-        .drop("records")
+        .drop("listed", "records")
     )
     record = F.col("record")
     rows = with_evaluated(
@@ -41,7 +52,7 @@ def read_search_json(replies: DataFrame) -> DataFrame:
         "record_no",
         "scene.*",
         record["stringFootprint"].alias("footprint"),
-        record["browse"].alias("browse"),
+        F.from_json(record["browse"], "array<string>", STRICT_JSON).alias("browse"),
         reason.alias("reject_reason"),
         F.when(reason.isNotNull(), F.coalesce("body", F.to_json(record))).alias("raw"),
     ).withColumns(derived_times())
