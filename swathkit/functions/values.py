@@ -45,6 +45,11 @@ def derived_times(time: str = "scene_time") -> dict[str, Column]:
     return {"acq_date": F.to_date(time), "utc": F.date_format(time, "HH:mm:ss")}
 
 
+def month_number(time: Column | str) -> Column:
+    """The months from January of the year 0 to a date or time."""
+    return F.year(time) * 12 + F.month(time) - 1
+
+
 def is_finite(number: Column | str) -> Column:
     """False for null, NaN and the infinities. Spark orders NaN above infinity."""
     return F.coalesce(F.abs(number) < float("inf"), F.lit(False))

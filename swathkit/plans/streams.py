@@ -16,14 +16,14 @@ from swathkit.streaming.feeds import await_all, backfill_feed
 def stream_reply_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a register of every granule that search replies have named."""
     folder = output_folder(spark, output_dir, "stream_reply_ingest")
-    await_all(catalog.keep_register(backfill_feed(spark, data_dir, "search_replies", folder), folder))
+    await_all(catalog.keep_register(backfill_feed(spark, data_dir, "search_replies"), folder))
     return catalog.register_table(spark, folder).read()
 
 
 def stream_catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each granule's latest record, in whatever order its versions arrive."""
     folder = output_folder(spark, output_dir, "stream_catalog_upsert")
-    await_all(catalog.keep_catalog(backfill_feed(spark, data_dir, "scenes", folder), folder))
+    await_all(catalog.keep_catalog(backfill_feed(spark, data_dir, "scenes"), folder))
     shown = ("processing_date", "first_published", "download_url", "scene_date", "relative_orbit", "size_bytes")
     return catalog.catalog_table(spark, folder).read().select("granule_name", *shown)
 
@@ -31,21 +31,21 @@ def stream_catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_acquisition_timeline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each orbit's dates and the gaps between them current."""
     folder = output_folder(spark, output_dir, "stream_acquisition_timeline")
-    await_all(timeline.keep_timeline(backfill_feed(spark, data_dir, "scenes", folder), folder))
+    await_all(timeline.keep_timeline(backfill_feed(spark, data_dir, "scenes"), folder))
     return timeline.timeline_table(spark, folder).read()
 
 
 def stream_pass_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Chain arriving frames into satellite passes, which unlike dates do not break at midnight."""
     folder = output_folder(spark, output_dir, "stream_pass_sessions")
-    await_all(passes.keep_passes(backfill_feed(spark, data_dir, "scenes", folder), folder))
+    await_all(passes.keep_passes(backfill_feed(spark, data_dir, "scenes"), folder))
     return passes.read_passes(spark, folder)
 
 
 def stream_roi_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise one alert for each new orbit and date over a watched region."""
     folder = output_folder(spark, output_dir, "stream_roi_alerts")
-    feed = backfill_feed(spark, data_dir, "scenes", folder)
+    feed = backfill_feed(spark, data_dir, "scenes")
     await_all(alerts.raise_alerts(feed, read_table(spark, data_dir, "rois"), folder))
     return alerts.read_alerts(spark, folder)
 
@@ -53,14 +53,14 @@ def stream_roi_alerts(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_precise_orbit_ready(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track which granules have their precise-orbit file, and since when."""
     folder = output_folder(spark, output_dir, "stream_precise_orbit_ready")
-    feeds = (backfill_feed(spark, data_dir, table, folder) for table in ("scenes", "orbit_listing"))
+    feeds = (backfill_feed(spark, data_dir, table) for table in ("scenes", "orbit_listing"))
     await_all(orbits.keep_readiness(*feeds, folder))
-    return orbits.readiness_table(spark, folder).read()
+    return orbits.readiness_table(spark, folder).read().drop("month")
 
 
 def stream_pair_preparation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resolve pair requests to scene URLs as they come in, and count each batch's progress."""
     folder = output_folder(spark, output_dir, "stream_pair_preparation")
-    feed = backfill_feed(spark, data_dir, "pair_requests", folder)
+    feed = backfill_feed(spark, data_dir, "pair_requests")
     await_all(pairs.prepare_arriving_pairs(feed, index_passes(inventory_rows(spark, data_dir)), folder))
     return pairs.progress_table(spark, folder).read()

@@ -1,6 +1,6 @@
 """Parquet tables: replaced whole, or kept current by upserts."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import islice, takewhile
@@ -34,6 +34,9 @@ class KeyedTable:
 
     A folder counts once Spark has marked it with ``_SUCCESS``, so a writer that stops midway leaves the table as it
     was. There may be one writer at a time.
+
+    With ``partition_by``, a whole-number column that follows from the key, readers can ask for some of its values and
+    open no other file.
     """
 
     spark: SparkSession
@@ -41,6 +44,7 @@ class KeyedTable:
     keys: Sequence[str]
     schema: str
     versions_per_snapshot: int = 32
+    partition_by: str | None = None
 
     def _committed(self, kind: str, before: int | None = None) -> Iterator[int]:
         """Versions, newest first. Each is looked at only when it is asked for."""
@@ -53,21 +57,32 @@ class KeyedTable:
         """The highest committed version; -1 for a table that has none."""
         return next(self._committed("changes"), -1)
 
-    def history(self, before: int | None = None) -> DataFrame:
+    def _folders(self, version_folder: str, partitions: Collection[int] | None) -> list[str]:
+        if partitions is None:
+            return [version_folder]
+        wanted = {f"{self.partition_by}={value}" for value in partitions}
+        present = Folder.resolve(self.spark, version_folder).children()
+        return [f"{version_folder}/{name}" for name in present if name in wanted]
+
+    def history(self, before: int | None = None, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows among some that they replaced, each with its ``version``. This needs no shuffle."""
         snapshot = list(islice(self._committed("snapshots", before), 1))
         changes = list(takewhile(lambda n: n not in snapshot, self._committed("changes", before)))
-        schema = StructType.fromDDL(self.schema).add("version", "long")
-        parts = [
-            self.spark.read.load([f"{base}/version={n}" for n in versions], "parquet", schema, basePath=base)
-            for base, versions in ((f"{self.path}/snapshots", snapshot), (f"{self.path}/changes", changes))
-            if versions
-        ]
+        schema, parts = StructType.fromDDL(self.schema).add("version", "long"), []
+        for base, versions in ((f"{self.path}/snapshots", snapshot), (f"{self.path}/changes", changes)):
+            if folders := [folder for n in versions for folder in self._folders(f"{base}/version={n}", partitions)]:
+                parts.append(self.spark.read.load(folders, "parquet", schema, basePath=base).select(*schema.names))
         return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], schema).limit(0)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before a version."""
-        return first_per_group(self.history(before), self.keys, [F.desc("version")]).drop("version")
+    def read(self, before: int | None = None, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those that were current before a version, of all or some ``partitions``."""
+        return first_per_group(self.history(before, partitions), self.keys, [F.desc("version")]).drop("version")
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        if self.partition_by:
+            write_table(rows.hint("rebalance", self.partition_by), self.path, name, [self.partition_by])
+        else:
+            write_table(rows, self.path, name)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Commit ``rows``, one per key, as ``version``. Repeating a committed version changes nothing."""
@@ -75,6 +90,6 @@ class KeyedTable:
             # A streaming batch must still be computed, or its state would not be saved.
             rows.write.format("noop").mode("append").save()
             return
-        write_table(rows.select(*StructType.fromDDL(self.schema).names), self.path, f"changes/version={version}")
+        self._write(rows.select(*StructType.fromDDL(self.schema).names), f"changes/version={version}")
         if (version + 1) % self.versions_per_snapshot == 0:
-            write_table(self.read(), self.path, f"snapshots/version={version}")
+            self._write(self.read(), f"snapshots/version={version}")

@@ -3,13 +3,13 @@
 import math
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from swathkit.functions.values import month_number
 from swathkit.runtime import is_local
 from swathkit.session import use_utc
-from swathkit.sinks.folders import Folder
-from swathkit.sinks.tables import write_table
 from swathkit.sources.tables import SCHEMAS, table_path
 
 # The arguments of ``DataStreamWriter.trigger``. This one works off what has arrived and stops;
@@ -26,20 +26,21 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_delivery:
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(str(folder))
 
 
-def backfill_feed(spark: SparkSession, data_dir: str, table: str, folder: str, deliveries: int = 3) -> DataFrame:
-    """A stored table as a feed of about ``deliveries`` batches, for bringing a new stream up to date with history.
+def backfill_feed(spark: SparkSession, data_dir: str, table: str, deliveries: int = 3) -> DataFrame:
+    """A stored table as a feed of up to ``deliveries`` batches of its files, which are streamed where they lie.
 
-    A table of many files is streamed where it lies. Any other is first dealt into files inside the job's ``folder``,
-    once only, so that a restarted job finds the same files.
+    A job that resumes from its checkpoint gets exactly the files that were added since, however many there are.
     """
     path = table_path(data_dir, table)
-    stored = spark.read.schema(SCHEMAS[table]).parquet(path)
-    if (n_files := len(stored.inputFiles())) >= max(deliveries, 2):
-        return read_feed(spark, path, table, math.ceil(n_files / deliveries))
-    name, files_per_delivery = f"feeds/{table}", max(stored.rdd.getNumPartitions(), 1)
-    if not Folder.resolve(spark, folder).holds(f"{name}/_SUCCESS"):
-        write_table(stored.repartition(deliveries * files_per_delivery), folder, name)
-    return read_feed(spark, f"{folder}/{name}", table, files_per_delivery)
+    n_files = len(spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles())
+    # A stream reads a folder or a pattern. This pattern fits the table whether it is a folder or a single file.
+    return read_feed(spark, f"{path[:-1]}[{path[-1]}]", table, max(1, math.ceil(n_files / deliveries)))
+
+
+def touched_months(rows: DataFrame, *times: Column | str) -> list[int]:
+    """The numbers of the months in which any of the ``times`` of a delivery's rows lies. The calendar bounds them."""
+    months = rows.select(F.explode(F.array(*map(month_number, times))).alias("month"))
+    return months.agg(F.collect_set("month")).first()[0]
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> StreamingQuery:

@@ -2,25 +2,27 @@
 
 An outer join of two streams would need a watermark, and so a limit on how long a granule may wait. The two feeds are
 united and aggregated instead, and joined through tables. The table of orbit files has one row a day for each of two
-satellites, and can always be broadcast.
+satellites, and can always be broadcast. Granules are stored by month, and only those of new orbit files are opened.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from swathkit.functions.names import granule_date
+from swathkit.functions.values import month_number
 from swathkit.operators.lookup import Lookup
 from swathkit.operators.orbits import DAY_KEYS, granule_day, match_orbits
 from swathkit.runtime import materialize
 from swathkit.sinks.tables import KeyedTable
 from swathkit.sources.orbits import parse_orbit_names
-from swathkit.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, start_updates
+from swathkit.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, start_updates, touched_months
 
 
 def readiness_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Each granule with the earliest orbit file that fits and the time since both exist; nulls while it waits."""
-    schema = "granule_name string, first_published timestamp, orbit_file string, ready_at timestamp"
-    return KeyedTable(spark, f"{folder}/readiness", ["granule_name"], schema)
+    schema = "granule_name string, first_published timestamp, orbit_file string, ready_at timestamp, month int"
+    return KeyedTable(spark, f"{folder}/readiness", ["granule_name"], schema, partition_by="month")
 
 
 def keep_readiness(
@@ -45,7 +47,9 @@ def keep_readiness(
         files = changed.where(F.isnull("granule_name")).select(*DAY_KEYS, "first.*")
         orbit_files.upsert(files, delivery)
 
-        stored = readiness.history(before=delivery).withColumns(granule_day("granule_name"))
+        stored = readiness.history(delivery, touched_months(files, "serves_date")).withColumns(
+            granule_day("granule_name")
+        )
         granules = (
             stored.join(F.broadcast(files), DAY_KEYS, "left_semi")
             .select("granule_name", "first_published")
@@ -55,6 +59,7 @@ def keep_readiness(
         )
         ready_at = F.when(F.isnotnull("orbit_file"), F.greatest("first_published", "since"))
         matched = match_orbits(granules, Lookup(orbit_files.read(), DAY_KEYS, is_small=True))
-        readiness.upsert(matched.withColumn("ready_at", ready_at), delivery)
+        month = F.coalesce(month_number(granule_date("granule_name")), F.lit(0))
+        readiness.upsert(matched.withColumns({"ready_at": ready_at, "month": month}), delivery)
 
     return [start_updates(earliest, folder, "readiness", apply, trigger)]

@@ -2,17 +2,19 @@
 
 Spark's session windows need a watermark, beyond which they drop late frames. Here any frame may still join two passes,
 so each delivery is chained with the stored passes instead, and only those that it touches are written again.
+Frames and passes are stored by month, and a delivery opens only the months that it touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swathkit.functions.names import satellite
+from swathkit.functions.values import month_number
 from swathkit.operators.catalog import dated_scenes
 from swathkit.runtime import materialize, run_together
 from swathkit.sinks.tables import KeyedTable
-from swathkit.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, start_updates
+from swathkit.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, start_updates, touched_months
 
 MAX_GAP_SECONDS = 30
 
@@ -21,24 +23,30 @@ _PASS = [*_TRACK, "first_time", "last_time"]
 
 
 def _pass_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """A pass that has become part of another one keeps a row without ``n_granules``."""
-    schema = "satellite string, relative_orbit int, first_time timestamp, last_time timestamp, n_granules bigint"
-    return KeyedTable(spark, f"{folder}/passes", [*_TRACK, "first_time"], schema)
+    """A pass has a row in every month that it runs in. Once it is part of another one, they have no ``n_granules``."""
+    times = "first_time timestamp, last_time timestamp"
+    schema = f"satellite string, relative_orbit int, {times}, n_granules bigint, month int"
+    return KeyedTable(spark, f"{folder}/passes", [*_TRACK, "first_time", "month"], schema, partition_by="month")
 
 
 def _frame_table(spark: SparkSession, folder: str) -> KeyedTable:
-    schema = "satellite string, relative_orbit int, scene_time timestamp, granule_name string"
-    return KeyedTable(spark, f"{folder}/frames", [*_TRACK, "scene_time", "granule_name"], schema)
+    schema = "satellite string, relative_orbit int, scene_time timestamp, granule_name string, month int"
+    return KeyedTable(spark, f"{folder}/frames", [*_TRACK, "scene_time", "granule_name"], schema, partition_by="month")
 
 
-def read_passes(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+def _each_month() -> Column:
+    return F.explode(F.sequence(month_number("first_time"), month_number("last_time")))
+
+
+def read_passes(spark: SparkSession, folder: str) -> DataFrame:
     """The current passes with their times, granules, and whether they run through midnight."""
-    passes = _pass_table(spark, folder).read(before).where(F.isnotnull("n_granules"))
+    rows = _pass_table(spark, folder).read()
+    passes = rows.where(F.isnotnull("n_granules") & (F.col("month") == month_number("first_time"))).drop("month")
     return passes.withColumn("crosses_midnight", F.to_date("first_time") != F.to_date("last_time"))
 
 
 def _touched_passes(frames: DataFrame, stored: DataFrame) -> DataFrame:
-    """The passes that new frames belong to, each with the first times of the stored passes that it ``absorbs``."""
+    """The passes that new frames belong to, each with the times of the stored passes that it ``absorbs``."""
     # Frames in one slot of time are chained in any case, so the window gets one row per slot however many there are.
     slots = frames.groupBy(*_TRACK, F.floor(F.unix_seconds("scene_time") / MAX_GAP_SECONDS)).agg(
         F.min("scene_time").alias("first_time"), F.max("scene_time").alias("last_time")
@@ -53,21 +61,19 @@ def _touched_passes(frames: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(
             F.min("first_time").alias("first_time"),
             F.max("last_time").alias("last_time"),
-            F.collect_list(F.when(~F.col("is_new"), F.col("first_time"))).alias("absorbs"),
+            F.collect_list(F.when(~F.col("is_new"), F.struct("first_time", "last_time"))).alias("absorbs"),
             F.bool_or("is_new").alias("is_touched"),
         )
         .where("is_touched")
     )
 
 
-def _count_granules(passes: DataFrame, frames: DataFrame) -> DataFrame:
+def _count_granules(passes: DataFrame, frame_table: KeyedTable) -> DataFrame:
     """Versions of one granule may lie in passes that have merged, so granules are counted anew and not added up."""
-    # As literals, the limits of the period let the scan skip the files of all other times.
-    period = passes.select(F.unix_seconds(F.min("first_time")), F.unix_seconds(F.max("last_time"))).first()
-    frames = frames.where(F.col("scene_time").between(*(F.timestamp_seconds(F.lit(limit or 0)) for limit in period)))
+    days = passes.withColumn("day", F.explode(F.sequence(F.to_date("first_time"), F.to_date("last_time"))))
+    frames = frame_table.history(partitions=touched_months(days, "day"))
     return (
-        passes.withColumn("day", F.explode(F.sequence(F.to_date("first_time"), F.to_date("last_time"))))
-        .join(frames.withColumn("day", F.to_date("scene_time")), [*_TRACK, "day"])
+        days.join(frames.withColumn("day", F.to_date("scene_time")), [*_TRACK, "day"])
         .where("scene_time BETWEEN first_time AND last_time")
         .groupBy(*_PASS)
         .agg(F.count_distinct("granule_name").alias("n_granules"))
@@ -80,14 +86,16 @@ def keep_passes(scenes: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_
     passes, frames = _pass_table(spark, folder), _frame_table(spark, folder)
 
     def apply(arrived: DataFrame, delivery: int) -> None:
-        _, touched = run_together(
-            spark,
-            lambda: frames.upsert(arrived.distinct(), delivery),
-            lambda: materialize(_touched_passes(arrived, read_passes(spark, folder, before=delivery))),
-        )
-        retired = touched.select(*_TRACK, F.explode(F.expr("array_remove(absorbs, first_time)")).alias("first_time"))
-        counted = _count_granules(touched, frames.history())
-        passes.upsert(counted.unionByName(retired, allowMissingColumns=True), delivery)
+        def chain() -> DataFrame:
+            reach = (F.expr(f"scene_time {sign} INTERVAL {MAX_GAP_SECONDS} SECONDS") for sign in "-+")
+            stored = passes.read(delivery, touched_months(arrived, *reach)).where(F.isnotnull("n_granules"))
+            return materialize(_touched_passes(arrived, stored))
+
+        dated = arrived.distinct().withColumn("month", month_number("scene_time"))
+        _, touched = run_together(spark, lambda: frames.upsert(dated, delivery), chain)
+        absorbed = F.expr("filter(array_distinct(absorbs), old -> old.first_time != first_time)")
+        changed = _count_granules(touched, frames).unionByName(touched.select(*_TRACK, F.inline(absorbed)), True)
+        passes.upsert(changed.withColumn("month", _each_month()), delivery)
 
     arrivals = dated_scenes(scenes).withColumn("satellite", satellite("granule_name")).select(*frames.keys)
     return [start_updates(arrivals, folder, "passes", apply, trigger)]

@@ -2,6 +2,7 @@
 
 import os
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,10 +10,11 @@ import pytest
 from swathkit.operators.pairs import index_passes
 from swathkit.plans import streams
 from swathkit.plans.inputs import inventory_rows
+from swathkit.plans.registry import PLANS
 from swathkit.sources.tables import read_table
 from swathkit.streaming import alerts, catalog, orbits, pairs, passes, timeline
 from swathkit.streaming.feeds import await_all, read_feed
-from tests.support.compare import tuples
+from tests.support.compare import assert_same_rows, sql_result, tuples
 from tests.support.plain_readers import select
 from tests.support.rows import (
     arrow_table,
@@ -163,3 +165,64 @@ def test_each_request_is_resolved_and_counted_once(spark, deliver, tables, out):
     assert sorted(tuples(pairs.scene_list_table(spark, out).history().select("pair_id"))) == [(1,), (3,)]
     quarantined = pairs.quarantine_table(spark, out).history().select("pair_id", "reject_reason")
     assert sorted(tuples(quarantined)) == [(2, "no_reference_scene"), (4, "bad_date")]
+
+
+@pytest.mark.parametrize("name", [name for name in PLANS if name.startswith("stream_")])
+def test_a_backfill_takes_up_every_file_as_its_table_grows(spark, tables, tmp_path, out, name):
+    times = [f"2020-01-{day:02} 03:04:05" for day in (26, 2, 14, 8)]
+    arriving = {
+        "scenes": [scene(n, time) for n, time in enumerate(times)],
+        "search_replies": [reply(n, [record(n), record("always")]) for n in range(4)],
+        "orbit_listing": listing(*(orbit_file(time[:10]) for time in reversed(times))),
+        "pair_requests": [request(n, batch_id=n % 2) for n in range(4)],
+    }
+    saved = collection(*(feature(record(n, time)) for n, time in enumerate(times)))
+    fixed = {"rois": [roi(1)], "inventory_files": [inventory(1, saved)]}
+
+    def add_file(table: str, number: int, rows: list[dict]) -> None:
+        (folder := tmp_path / "growing" / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(table, rows), folder / f"{number}.parquet")
+
+    for table, rows in fixed.items():
+        add_file(table, 0, rows)
+    for numbers in ([0], [1], [2, 3]):
+        for table, rows in arriving.items():
+            for number in numbers:
+                add_file(table, number, [rows[number]])
+        so_far = tables(**fixed, **{table: rows[: numbers[-1] + 1] for table, rows in arriving.items()})
+        expected = PLANS[name](spark, so_far) if name == "stream_roi_alerts" else sql_result(so_far, name)
+        assert_same_rows(PLANS[name](spark, str(tmp_path / "growing"), out), expected)
+
+
+def spoil_other_months(out: Path, year: int, month: int) -> None:
+    """Overwrite the stored files of all other months with made-up bytes, so that opening one fails."""
+    others = [file for file in out.rglob("month=*/*.parquet") if file.parent.name != f"month={12 * year + month - 1}"]
+    assert len(others) >= 11
+    for file in others:
+        file.write_bytes(b"spoiled")
+
+
+YEAR_OF_SCENES = [scene(month, f"2020-{month:02}-15 00:00:00") for month in range(1, 13)]
+
+
+def test_a_late_frame_opens_only_its_month(spark, deliver, out):
+    deliver(passes.keep_passes, scenes=YEAR_OF_SCENES)
+    deliver(passes.keep_passes, scenes=[])
+    spoil_other_months(out, 2020, 3)
+    deliver(passes.keep_passes, scenes=[scene("late", "2020-03-15 00:00:20")])
+    assert tuples(spark.read.parquet(f"{out}/passes/changes/version=2").select("n_granules")) == [(2,)]
+
+
+def test_a_late_orbit_file_opens_only_its_month(spark, deliver, out):
+    deliver(orbits.keep_readiness, scenes=YEAR_OF_SCENES, orbit_listing=[])
+    spoil_other_months(out, 2020, 3)
+    deliver(orbits.keep_readiness, scenes=[], orbit_listing=listing(orbit_file("2020-03-15")))
+    released = spark.read.parquet(f"{out}/readiness/changes/version=1").select("granule_name")
+    assert tuples(released) == [(YEAR_OF_SCENES[2]["granule_name"],)]
+
+
+def test_a_pass_across_the_new_year_grows_at_both_ends(spark, deliver, out):
+    for times in (["2019-12-31 23:59:50"], ["2020-01-01 00:00:15", "2020-01-01 00:00:45"], ["2019-12-31 23:59:25"]):
+        deliver(passes.keep_passes, scenes=[scene("a", time) for time in times])
+    deliver(passes.keep_passes, scenes=[scene("a", "2020-01-01 00:01:10")])
+    assert tuples(passes.read_passes(spark, out).selectExpr("second(first_time)", "n_granules")) == [(25, 5)]
