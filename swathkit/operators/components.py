@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swathkit.operators.lookup import Lookup
-from swathkit.runtime import materialize
-
-# A graph with at most this many links, 16 MB of them, is finished by one task.
-LINKS_PER_TASK = 1_000_000
+from swathkit.runtime import materialize, tuning
 
 
 def label_nodes(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -45,7 +42,7 @@ def _named_after_least(components: Lookup) -> Lookup:
     return Lookup.of(least.join_to(components.table, "node").selectExpr("node", "least AS component"), ["node"])
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Lookup:
+def connected_components(links: DataFrame, links_per_task: int | None = None) -> Lookup:
     """The ``component`` of every linked ``node``, named after its least node. Links are bigints ``a`` and ``b``.
 
     While the graph is too large for a task it is contracted: every node takes the name of whichever of itself and its
@@ -53,6 +50,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     the nodes, whatever the graph's shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     A hub's neighbours are only ever aggregated, never collected. The result is the same for any ``links_per_task``.
     """
+    if links_per_task is None:
+        links_per_task = tuning(links.sparkSession, "linksPerTask")
     contractions = []
     links = materialize(links.where("a != b").select("a", "b"))
     while links.count() > links_per_task:

@@ -49,6 +49,7 @@ def cluster_footprints(
 
     Footprints are counted on a grid, and every occupied cell is linked to the fullest cell around it; a stack is all
     that leads up to one peak. Footprints are never compared with each other, and a stray one cannot fuse two stacks.
+    The id is the number of the stack's lowest cell, so it is the same in every run and on any cluster.
     """
     # Longitude and tilt wrap around. Latitude is given a period that it never reaches.
     axes = {"x": (step_deg, 360), "y": (step_deg, 360), "tilt": (tilt_step_deg, 90)}
@@ -56,7 +57,10 @@ def cluster_footprints(
     indexes = {axis: F.pmod(F.floor(F.col(axis) / step), F.lit(n_cells[axis])) for axis, (step, _) in axes.items()}
     cell = ["relative_orbit", *axes]
     placed = materialize(_poses(scenes).withColumns(indexes))
-    cells = materialize(placed.groupBy(*cell).count().withColumn("node", F.monotonically_increasing_id()))
+    node = F.col("relative_orbit").cast("bigint")
+    for axis in axes:
+        node = node * n_cells[axis] + F.col(axis)
+    cells = materialize(placed.groupBy(*cell).count().withColumn("node", node))
 
     shifts = F.expr(f"array({', '.join(f'array{shift}' for shift in product((-1, 0, 1), repeat=len(axes)))})")
     shifted = {axis: F.pmod(F.col(axis) + F.col("shift")[n], F.lit(n_cells[axis])) for n, axis in enumerate(axes)}

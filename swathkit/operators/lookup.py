@@ -5,27 +5,39 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from swathkit.runtime import materialize
+from swathkit.runtime import materialize, tuning
 
-# The session settings that tune joins, with their defaults.
-_LIMITS = {"spark.swathkit.broadcastBytes": 64 << 20, "spark.swathkit.rowsPerSalt": 100_000}
 # Only the most frequent keys are salted. Each of the others has less than one in this many of the rows.
 _HOT_KEYS = 10_000
+_SLOT_BYTES = 8
 
 
-def _limit(frame: DataFrame, setting: str) -> int:
-    return int(frame.sparkSession.conf.get(setting, str(_LIMITS[setting])))
+def _bytes_sql(value: str, data_type: DataType) -> str:
+    """SQL for the memory of a value: a slot for each number or reference, plus its text and its elements."""
+    if isinstance(data_type, StringType | BinaryType):
+        content = f"octet_length({value})"
+    elif isinstance(data_type, StructType):
+        content = " + ".join(_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in data_type)
+    elif isinstance(data_type, ArrayType):
+        content = f"aggregate({value}, 0L, (total, item) -> total + {_bytes_sql('item', data_type.elementType)})"
+    elif isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        content = _bytes_sql(f"map_entries({value})", ArrayType(entry))
+    else:
+        return f"{_SLOT_BYTES}L"
+    return f"{_SLOT_BYTES}L + coalesce({content}, 0)"
 
 
-def row_bytes() -> Column:
-    """About how much memory the row takes."""
-    return F.octet_length(F.to_json(F.struct("*")))
+def row_bytes(frame: DataFrame) -> Column:
+    """About how much memory a row of the frame takes."""
+    return F.expr(" + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema))
 
 
 def fits_broadcast(frame: DataFrame, measured_bytes: int | None) -> bool:
     """Whether a frame with that sum of :func:`row_bytes` may be sent to every executor."""
-    return (measured_bytes or 0) <= _limit(frame, "spark.swathkit.broadcastBytes")
+    return (measured_bytes or 0) <= tuning(frame.sparkSession, "broadcastBytes")
 
 
 @dataclass(frozen=True)
@@ -45,7 +57,7 @@ class Lookup:
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Compute and measure ``table``."""
         table = materialize(table)
-        return cls(table, list(keys), fits_broadcast(table, table.agg(F.sum(row_bytes())).first()[0]))
+        return cls(table, list(keys), fits_broadcast(table, table.agg(F.sum(row_bytes(table))).first()[0]))
 
     def renamed(self, **new_names: str) -> "Lookup":
         """The same table with other names for some columns, which may be keys."""
@@ -59,7 +71,7 @@ class Lookup:
 
         # Inside a struct nulls are equal, so rows that lack a key are spread out like those of any other hot key.
         key = F.struct(*self.keys).alias("_key")
-        n_salts = F.ceil(F.count("*") / _limit(rows, "spark.swathkit.rowsPerSalt")).alias("_salts")
+        n_salts = F.ceil(F.count("*") / tuning(rows.sparkSession, "rowsPerSalt")).alias("_salts")
         hot = materialize(rows.groupBy(key).agg(n_salts).where("_salts > 1").orderBy(F.desc("_salts")).limit(_HOT_KEYS))
         salts = F.coalesce("_salts", F.lit(1))
 

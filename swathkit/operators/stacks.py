@@ -1,8 +1,10 @@
 """Analyses across all pairs of a batch, whose products share one pixel grid.
 
-The work is divided by batch and image line, so a large batch occupies as many tasks as its grid has lines.
+The work is divided by batch, by image line and, in a large batch, by groups of pairs whose sums are then merged.
 """
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,7 +15,7 @@ from swathkit.functions.values import is_finite
 from swathkit.operators.components import label_nodes
 from swathkit.operators.lookup import Lookup
 from swathkit.operators.products import PRODUCT_KEYS, distinct_lines, finite_pixels, main_lines, main_products
-from swathkit.runtime import materialize
+from swathkit.runtime import materialize, tuning
 
 # Coherence from which a pixel counts as reliable, and from which its phase is still worth using.
 RELIABLE_COHERENCE = 0.5
@@ -24,7 +26,8 @@ DAYS_PER_YEAR = 365.25
 
 _LINE = ("batch_id", "row_no")
 _PIXELS_PER_BLOCK = 256
-_MATRIX_CELLS = 1 << 22
+# Triangles are formed among three periods of this length at a time.
+_PERIOD_DAYS = 384
 
 
 def _spans(requests: DataFrame) -> DataFrame:
@@ -38,11 +41,19 @@ def _spans(requests: DataFrame) -> DataFrame:
     )
 
 
+def _salted(pairs: DataFrame) -> DataFrame:
+    """Deal each batch's pairs into as many groups, told by ``salt``, as its size calls for."""
+    n_salts = F.ceil(F.count("*") / tuning(pairs.sparkSession, "pairsPerTask")).alias("n_salts")
+    large = Lookup.of(pairs.groupBy("batch_id").agg(n_salts).where("n_salts > 1"), ["batch_id"])
+    salt = F.pmod(F.xxhash64("pair_id"), F.coalesce("n_salts", F.lit(1)))
+    return large.join_to(pairs, "pair_id", "left").withColumn("salt", salt).drop("n_salts")
+
+
 def mean_coherence(lines: DataFrame, requests: DataFrame, reliable: float = RELIABLE_COHERENCE) -> DataFrame:
     """Each pixel's mean and least coherence over its batch, and the share of pairs in which it is reliable."""
-    batched = main_lines(lines, COHERENCE.ramp, requests.select("pair_id", "batch_id"))
+    batched = main_lines(lines, COHERENCE.ramp, _salted(requests.select("pair_id", "batch_id")))
     return (
-        finite_pixels(batched.repartition(*_LINE))
+        finite_pixels(batched.repartition(*_LINE, "salt"))
         .groupBy(*_LINE, "col_no")
         .agg(
             F.count("*").alias("n_pairs"),
@@ -56,17 +67,17 @@ def mean_coherence(lines: DataFrame, requests: DataFrame, reliable: float = RELI
 def phase_rate(lines: DataFrame, requests: DataFrame, usable: float = USABLE_COHERENCE) -> DataFrame:
     """Each pixel's radians per year: the least-squares slope, through zero, of phase over the pairs' time spans."""
     kinds = (PHASE.ramp, COHERENCE.ramp)
-    spans = _spans(requests).selectExpr("pair_id", "batch_id", "sign * date_diff(later, earlier) AS days")
+    spans = _salted(_spans(requests).selectExpr("pair_id", "batch_id", "sign * date_diff(later, earlier) AS days"))
     products = main_products(lines, PHASE.ramp).union(main_products(lines, COHERENCE.ramp)).join(spans, "pair_id")
     # One aggregate both drops the copies of a line and sets its phase beside its coherence.
     paired = (
         Lookup.of(products, PRODUCT_KEYS)
         .join_to(lines.where(~is_kind(AMPLITUDE.ramp)), "row_no")
-        .groupBy(*_LINE, "pair_id", "days")
+        .groupBy(*_LINE, "salt", "pair_id", "days")
         .agg(*(F.first(F.when(is_kind(kind), F.col("samples")), ignorenulls=True).alias(kind) for kind in kinds))
     )
     return (
-        paired.repartition(*_LINE)
+        paired.repartition(*_LINE, "salt")
         .select(*_LINE, "days", F.posexplode(F.arrays_zip(*kinds)).alias("col_no", "pixel"))
         .where(is_finite("pixel.phase") & is_finite("pixel.coherence") & (F.col("pixel.coherence") >= usable))
         .groupBy(*_LINE, "col_no")
@@ -90,39 +101,81 @@ def _triangles(links: DataFrame) -> DataFrame:
     )
 
 
+def _close_triangles(lines: pa.Table, slip: float) -> pa.Table:
+    """Sum the closure errors along one image line, for all triangles with dates in the group's three ``periods``."""
+    samples = lines["samples"].combine_chunks()
+    lengths = samples.value_lengths().to_numpy()
+    phase = np.full((len(lines), lengths.max()), np.nan)
+    phase[np.arange(lengths.max()) < lengths[:, None]] = samples.flatten().to_numpy(zero_copy_only=False)
+    phase = np.where(np.isfinite(phase), phase, np.nan) * lines["sign"].to_numpy()[:, None]
+
+    days, ends = np.unique(np.append(lines["earlier"].to_numpy(), lines["later"].to_numpy()), return_inverse=True)
+    line_of = np.full((len(days), len(days)), -1)
+    line_of[tuple(np.split(ends, 2))] = np.arange(len(lines))
+    is_linked = line_of >= 0
+    is_a, is_b, is_c = (days.astype(int) // _PERIOD_DAYS == period for period in lines["periods"][0].as_py())
+
+    triangles, sums = [np.empty((3, 0), int)], [np.empty((3, 0))]
+    for a, b in np.argwhere(is_linked & is_a[:, None] & is_b):
+        c = np.flatnonzero(is_linked[a] & is_linked[b] & is_c)
+        errors = np.abs(phase[line_of[a, b]] + phase[line_of[b, c]] - phase[line_of[a, c]])
+        triangles.append(np.broadcast_arrays(a, b, c))
+        sums.append(np.nansum([errors >= 0, errors, errors > slip], axis=2))
+    dates = days[np.hstack(triangles)]
+    columns = [pa.repeat(lines["batch_id"][0], dates.shape[1]), *dates, *np.hstack(sums)]
+    return pa.table(columns, ["batch_id", "date_a", "date_b", "date_c", "pixels", "error", "slips"])
+
+
 def closure_errors(lines: DataFrame, requests: DataFrame, slip: float = SLIP_RADIANS) -> DataFrame:
-    """For each triangle of dates, how far phase fails to add up around it, and at how many pixels it has slipped."""
+    """For each triangle of dates, how far phase fails to add up around it, and at how many pixels it has slipped.
+
+    A line is shuffled once for every three periods among which it has a triangle, not once for every triangle.
+    """
     link = ["batch_id", "earlier", "later"]
     candidates = _spans(requests).join(main_products(lines, PHASE.ramp), "pair_id")
     lowest = candidates.groupBy(*link).agg(F.min(F.struct(*PRODUCT_KEYS, "sign")).alias("pair"))
     links = materialize(lowest.select(*link, "pair.*"))
 
-    triangle = ["batch_id", "date_a", "date_b", "date_c"]
-    sides = ("ab", "bc", "ac")
-    ends = (F.expr(f"named_struct('side', '{a}{b}', 'earlier', date_{a}, 'later', date_{b})") for a, b in sides)
-    uses = _triangles(links).select("*", F.inline(F.array(*ends))).join(links, link)
-    stacked = (
+    triangles = _triangles(links)
+    periods = F.array(*(F.floor(F.unix_date(f"date_{corner}") / _PERIOD_DAYS) for corner in "abc")).alias("periods")
+    sides = (F.expr(f"named_struct('earlier', date_{a}, 'later', date_{b})") for a, b in ("ab", "bc", "ac"))
+    uses = triangles.select("batch_id", periods, F.inline(F.array(*sides))).distinct().join(links, link)
+
+    def close(group: pa.Table) -> pa.Table:
+        return _close_triangles(group, slip)
+
+    sums = (
         Lookup.of(uses, PRODUCT_KEYS)
-        .join_to(distinct_lines(lines.where(is_kind(PHASE.ramp))), "row_no")
-        .withColumn("phase", F.expr("if(sign > 0, samples, transform(samples, value -> -value))"))
-        .groupBy(*triangle, "row_no")
-        .agg(*(F.first(F.when(F.col("side") == side, F.col("phase")), ignorenulls=True).alias(side) for side in sides))
+        .join_to(distinct_lines(lines.where(is_kind(PHASE.ramp) & (F.size("samples") > 0))), "row_no")
+        .select(*link, "periods", "row_no", "sign", "samples")
+        .groupBy(*_LINE, "periods")
+        .applyInArrow(close, f"{triangles.schema.toNullable().toDDL()}, pixels double, error double, slips double")
     )
-    closure = F.expr("abs(double(ab) + bc - ac)")
-    error = F.when(is_finite(closure), closure)
     return (
-        stacked.select(*triangle, F.inline_outer(F.arrays_zip(*sides)))
-        .groupBy(*triangle)
+        triangles.unionByName(sums, allowMissingColumns=True)
+        .groupBy(*triangles.columns)
         .agg(
-            F.count(error).alias("n_pixels"),
-            F.avg(error).alias("mean_abs_closure"),
-            F.count_if(error > slip).alias("n_slips"),
+            F.expr("coalesce(bigint(sum(pixels)), 0) AS n_pixels"),
+            F.try_divide(F.sum("error"), F.sum("pixels")).alias("mean_abs_closure"),
+            F.expr("coalesce(bigint(sum(slips)), 0) AS n_slips"),
         )
     )
 
 
+def _pixels_by_pattern(pixel: np.ndarray, links: np.ndarray) -> dict[bytes, list[int]]:
+    """The pixels, numbered from 0, that have each distinct set of the rows of ``links``."""
+    order = np.lexsort((*links.T, pixel))
+    patterns = defaultdict(list)
+    for number, own in enumerate(np.split(links[order], np.cumsum(np.bincount(pixel))[:-1])):
+        patterns[own.tobytes()].append(number)
+    return patterns
+
+
 def _invert_block(links: pa.Table) -> pa.Table:
-    """Solve the normal equations of a block of pixels, whose matrix is the Laplacian of each pixel's links."""
+    """Solve the normal equations of a block of pixels, whose matrix is the Laplacian of each pixel's links.
+
+    Pixels with the same links share their matrix, which is factored once for all of them.
+    """
     columns, pixel = np.unique(links["col_no"].to_numpy(), return_inverse=True)
     days, ends = np.unique(np.append(links["earlier"].to_numpy(), links["later"].to_numpy()), return_inverse=True)
     (earlier, later), n_days = np.split(ends, 2), len(days)
@@ -133,15 +186,13 @@ def _invert_block(links: pa.Table) -> pa.Table:
     degree = np.bincount(a, weight, n_nodes) + np.bincount(b, weight, n_nodes)
     # Phase is only known relative to a network's base date. A one on the diagonal there pins it to zero.
     diagonal = (degree + (base == np.arange(n_nodes))).reshape(-1, n_days)
-    phase = (np.bincount(b, total, n_nodes) - np.bincount(a, total, n_nodes)).reshape(-1, n_days, 1)
+    phase = (np.bincount(b, total, n_nodes) - np.bincount(a, total, n_nodes)).reshape(-1, n_days)
 
-    step = max(1, _MATRIX_CELLS // n_days**2)
-    for start in range(0, len(columns), step):
-        chunk, own = slice(start, start + step), pixel // step == start // step
-        matrices = diagonal[chunk, :, None] * np.eye(n_days)
-        for row, column in ((earlier, later), (later, earlier)):
-            matrices[pixel[own] - start, row[own], column[own]] = -weight[own]
-        phase[chunk] = np.linalg.solve(matrices, phase[chunk])
+    for pattern, pixels in _pixels_by_pattern(pixel, np.column_stack([earlier, later, weight])).items():
+        first, second, count = np.frombuffer(pattern, np.int64).reshape(-1, 3).T
+        matrix = np.diag(diagonal[pixels[0]])
+        matrix[first, second] = matrix[second, first] = -count
+        phase[pixels] = np.linalg.solve(matrix, phase[pixels].T).T
 
     seen, phase = np.flatnonzero(degree), phase.ravel()
     return pa.table(
@@ -160,9 +211,9 @@ def invert_time_series(lines: DataFrame, requests: DataFrame) -> DataFrame:
 
     Pairs with the same two dates are summed first, so a block of pixels is bounded by the calendar, not by the batch.
     """
-    spans = main_lines(lines, PHASE.ramp, _spans(requests))
+    spans = main_lines(lines, PHASE.ramp, _salted(_spans(requests)))
     links = (
-        finite_pixels(spans.repartition(*_LINE))
+        finite_pixels(spans.repartition(*_LINE, "salt"))
         .groupBy(*_LINE, "col_no", "earlier", "later")
         .agg(F.count("*").alias("weight"), F.expr("sum(sign * value) AS total"))
         .withColumn("block", F.floor(F.col("col_no") / _PIXELS_PER_BLOCK))

@@ -12,6 +12,14 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+# The settings under ``spark.swathkit`` that change how work is divided, but never a result, with their defaults.
+_TUNING = {"broadcastBytes": 64 << 20, "rowsPerSalt": 100_000, "linksPerTask": 1_000_000, "pairsPerTask": 256}
+
+
+def tuning(spark: SparkSession, name: str) -> int:
+    """The session's value of one of the library's settings."""
+    return int(spark.conf.get(f"spark.swathkit.{name}", str(_TUNING[name])))
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs inside one process."""

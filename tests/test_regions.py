@@ -122,3 +122,4 @@ def test_contraction_finds_the_components_of_chains_and_stars(spark):
     assert found.keys() == expected.keys()
     assert all(len({found[node] for node in nodes}) == 1 for nodes in grouped(found, lambda n: expected[n][0]).values())
     assert all(expected[component][0] == expected[node][0] for node, component in found.items())
+    assert all(component <= node for node, component in found.items())
