@@ -2,9 +2,9 @@
 
 A coordinate system is a struct (``SYSTEM_TYPE``) made from an EPSG code or from the text of a ``.prj`` file. Three
 families of formulas cover the conformal projections: Mercator, transverse Mercator, and the cone, of which polar
-stereographic is the flat case. They follow Snyder, "Map Projections: A Working Manual" (1987), and Karney, "Transverse
-Mercator with an accuracy of a few nanometers" (2011). Datums are not shifted, which for an old national datum leaves
-up to a few hundred metres.
+stereographic is the flat case. Two cover the equal-area ones: Albers and Lambert azimuthal. They follow Snyder, "Map
+Projections: A Working Manual" (1987), and Karney, "On auxiliary latitudes" (2023). Datums are not shifted, which for an
+old national datum leaves up to a few hundred metres; :func:`has_old_datum` tells where.
 """
 
 from pyspark.sql import Column
@@ -27,6 +27,18 @@ _DEFAULTS = {
 }
 SYSTEM_TYPE = f"struct<method: string, {', '.join(f'{name}: double' for name in _DEFAULTS)}>"
 
+_GRS80 = {"flattening": "1 / 298.257222101D"}
+_AIRY = {"radius": 6377563.396, "flattening": "1 / 299.3249646D"}
+# The EPSG definitions of the standard maps of the United States, Europe, France and Great Britain.
+_REGIONAL = {
+    5070: {"method": "'albers'", **_GRS80, "meridian": -96, "origin": 23, "parallel_1": 29.5, "parallel_2": 45.5},
+    3035: {"method": "'azimuthal'", **_GRS80, "meridian": 10, "origin": 52, "easting": 4321000, "northing": 3210000},
+    2154: {"method": "'conic'", **_GRS80, "meridian": 3, "origin": 46.5, "easting": 700000, "northing": 6600000}
+    | {"parallel_1": 49, "parallel_2": 44},
+    27700: {"method": "'transverse'", **_AIRY, "meridian": -2, "origin": 49, "easting": 400000, "northing": -100000}
+    | {"scale": 0.9996012717},
+}
+
 
 def _system_sql(method: str, **stated: object) -> str:
     values = (f"coalesce(double({stated.get(name, 'NULL')}), {default})" for name, default in _DEFAULTS.items())
@@ -43,8 +55,9 @@ def from_epsg(code: str) -> Column:
     def polar(pole: int, parallel: int, meridian: int) -> str:
         return _system_sql("'polar'", origin=pole, parallel_1=parallel, meridian=meridian)
 
+    regional = (f"WHEN {code} = {number} THEN {_system_sql(**system)}" for number, system in _REGIONAL.items())
     # WGS 84, NAD83 and ETRS89 in degrees; the two world Mercators; their UTM zones; the usual polar maps.
-    return F.expr(f"""CASE
+    return F.expr(f"""CASE {" ".join(regional)}
         WHEN {code} IN ({DEGREES}, 4269, 4258) THEN {_system_sql("'degrees'")}
         WHEN {code} = {WEB_MERCATOR} THEN {_system_sql("'mercator'", flattening=0)}
         WHEN {code} = 3395 THEN {_system_sql("'mercator'")}
@@ -58,7 +71,7 @@ def from_epsg(code: str) -> Column:
 
 
 def from_prj(text: str) -> Column:
-    """The system that the WKT of a ``.prj`` file describes; null for other projections and other units of angle."""
+    """The system that the WKT of a ``.prj`` file describes; null if it is cut off or not known here."""
 
     def number(before: str) -> str:
         return rf"try_cast(regexp_extract({text}, r'(?is){before}\s*([-+.0-9eE]+)') AS DOUBLE)"
@@ -70,16 +83,21 @@ def from_prj(text: str) -> Column:
         return rf"""{text} RLIKE r'(?i)PROJECTION\["(?:{names})"'"""
 
     is_polar = projection_is("Polar_Stereographic|Stereographic_(North|South)_Pole")
-    is_spherical = f"{text} RLIKE '(?i)Auxiliary_Sphere|Pseudo.Mercator'"
+    is_pseudo = f"{projection_is('Mercator_1SP')} AND {text} RLIKE '(?i)Pseudo.Mercator'"
+    is_spherical = f"{projection_is('Mercator_Auxiliary_Sphere')} OR {is_pseudo}"
+    unquoted = f"""regexp_replace({text}, '"[^"]*"?', '')"""
     method = rf"""CASE
+        WHEN regexp_count({unquoted}, r'\[') != regexp_count({unquoted}, r'\]') THEN NULL
         WHEN {text} NOT RLIKE r'(?is)PRIMEM\["Greenwich".*UNIT\["Degree"' THEN NULL
         WHEN {text} RLIKE r'\A\s*GEOGCS' THEN 'degrees'
         WHEN {projection_is("Mercator(_[12]SP|_Auxiliary_Sphere)?")} THEN 'mercator'
         WHEN {projection_is("Transverse_Mercator|Gauss_Kruger")} THEN 'transverse'
         WHEN {projection_is("Lambert_Conformal_Conic(_[12]SP)?")} THEN 'conic'
         WHEN {is_polar} THEN 'polar'
+        WHEN {projection_is("Albers(_Conic_Equal_Area)?")} THEN 'albers'
+        WHEN {projection_is("Lambert_Azimuthal_Equal_Area")} THEN 'azimuthal'
     END"""
-    origin = parameter("latitude_of_origin")
+    origin = parameter("latitude_of_origin|latitude_of_center")
     parallel = f"coalesce({parameter('standard_parallel_1')}, {origin})"
     inverse_flattening = number(r'SPHEROID\["[^"]*",[^,]*,')
     system = _system_sql(
@@ -90,7 +108,7 @@ def from_prj(text: str) -> Column:
         scale=parameter("scale_factor"),
         easting=parameter("false_easting"),
         northing=parameter("false_northing"),
-        meridian=parameter("central_meridian|longitude_of_origin"),
+        meridian=parameter("central_meridian|longitude_of_origin|longitude_of_center"),
         origin=f"if({is_polar}, 90 * sign({parallel}), {origin})",
         parallel_1=parallel,
         parallel_2=f"coalesce({parameter('standard_parallel_2')}, {parallel})",
@@ -98,6 +116,11 @@ def from_prj(text: str) -> Column:
     return F.expr(f"if({method} IS NULL, NULL, {system})")
 
 
+def has_old_datum(system: str) -> Column:
+    """Whether the system lies on another ellipsoid than the satellites' own, so that its degrees are slightly off."""
+    return F.abs(F.col(f"{system}.radius") - _DEFAULTS["radius"]) > 1
+
+
 def _series(coefficients: list[str], term: str) -> str:
     """A Fourier series in the third flattening ``n``; ``term`` has ``{j}`` where the multiple of the angle goes."""
     return " + ".join(f"({value}) * {term.format(j=2 * order)}" for order, value in enumerate(coefficients, start=1))
@@ -107,6 +130,11 @@ def _series(coefficients: list[str], term: str) -> str:
 _RECTIFYING = ["-3 * n / 2 + 9 * n * n * n / 16", "15 * n * n / 16", "-35 * n * n * n / 48"]
 _KRUEGER = ["n / 2 - 2 * n * n / 3 + 37 * n * n * n / 96", "n * n / 48 + n * n * n / 15", "17 * n * n * n / 480"]
 _GEODETIC = ["2 * n - 2 * n * n / 3 - 2 * n * n * n", "7 * n * n / 3 - 8 * n * n * n / 5", "56 * n * n * n / 15"]
+_FROM_AUTHALIC = [
+    "4 * n / 3 + 4 * n * n / 45 - 16 * n * n * n / 35",
+    "46 * n * n / 45 + 152 * n * n * n / 945",
+    "3044 * n * n * n / 2835",
+]
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -118,7 +146,10 @@ def _constants(system: str) -> dict[str, str]:
     """What follows from a system's parameters alone. Each value may use the names of those before it.
 
     ``n`` and ``e`` describe the ellipsoid, ``cone`` is the share of a full circle that a conic map takes up, ``size``
-    is the map's unit of length, and ``start`` is where its origin lies in that unit.
+    is the map's unit of length, and ``start`` is where its origin lies in that unit. The equal-area maps also need
+    ``polar_cap``, the area from the equator to the pole; Albers the squared radius of the ``equator``; and the
+    azimuthal map the latitude of its ``centre`` on the sphere of equal area, and the ``stretch`` that makes it true
+    there.
     """
 
     def latitude(name: str) -> str:
@@ -131,6 +162,14 @@ def _constants(system: str) -> dict[str, str]:
     def parallel_radius(name: str) -> str:
         return f"(cos({latitude(name)}) / sqrt(1 - pow(e * sin({latitude(name)}), 2)))"
 
+    def zone_area(sine: str) -> str:
+        return f"if(e = 0, 2 * {sine}, (1 - e * e) * ({sine} / (1 - pow(e * {sine}, 2)) + atanh(e * {sine}) / e))"
+
+    area_0, area_1, area_2 = (
+        zone_area(f"sin(radians({system}.{name}))") for name in ("origin", "parallel_1", "parallel_2")
+    )
+    between_equal_areas = f"""try_divide(
+        pow({parallel_radius("parallel_1")}, 2) - pow({parallel_radius("parallel_2")}, 2), {area_2} - {area_1})"""
     origin = f"radians({system}.origin)"
     between_parallels = f"""try_divide(ln({parallel_radius("parallel_1")} / {parallel_radius("parallel_2")}),
         {isometric("parallel_2")} - {isometric("parallel_1")})"""
@@ -138,30 +177,47 @@ def _constants(system: str) -> dict[str, str]:
         "n": f"{system}.flattening / (2 - {system}.flattening)",
         "e": f"sqrt({system}.flattening * (2 - {system}.flattening))",
         "cone": f"""CASE {system}.method WHEN 'polar' THEN sign({origin})
+            WHEN 'albers' THEN coalesce({between_equal_areas}, sin({latitude("parallel_1")}))
             WHEN 'conic' THEN coalesce({between_parallels}, sin({latitude("parallel_1")})) ELSE 0D END""",
-        "size": f"""{system}.radius * {system}.scale / {system}.unit * if({system}.method = 'transverse',
-            (1 + n * n / 4) / (1 + n),
-            {parallel_radius("parallel_1")} * if(cone = 0, 1D, exp(cone * {isometric("parallel_1")}) / cone))""",
+        "polar_cap": zone_area("1D"),
+        "equator": f"pow({parallel_radius('parallel_1')}, 2) + cone * {area_1}",
+        "centre": f"asin({area_0} / polar_cap)",
+        "stretch": f"""if(abs({system}.origin) = 90, 1D,
+            {parallel_radius("origin")} / sqrt(polar_cap / 2) / cos(centre))""",
+        "size": f"""nullif(try_divide({system}.radius * {system}.scale, {system}.unit), 0) * CASE {system}.method
+            WHEN 'transverse' THEN (1 + n * n / 4) / (1 + n)
+            WHEN 'albers' THEN try_divide(1, cone)
+            WHEN 'azimuthal' THEN sqrt(polar_cap / 2)
+            WHEN 'mercator' THEN {parallel_radius("parallel_1")}
+            ELSE {parallel_radius("parallel_1")} * try_divide(exp(cone * {isometric("parallel_1")}), cone) END""",
         "start": f"""CASE {system}.method
             WHEN 'transverse' THEN {origin} + {_series(_RECTIFYING, f"sin({{j}} * {origin})")}
+            WHEN 'albers' THEN -sqrt(equator - cone * {area_0})
             WHEN 'conic' THEN -exp(-cone * {isometric("origin")}) ELSE 0D END""",
     }
 
 
 def _unprojected_sql(xy: str, system: str) -> str:
-    """A position goes to the plane of a unit map, from there to a conformal sphere, and then to the ellipsoid."""
+    """A position goes to the plane of a unit map, from there to a sphere, and then to the ellipsoid."""
     on_plane = f"""named_struct('x', ({xy}[0] - {system}.easting) / size,
                                 'y', ({xy}[1] - {system}.northing) / size + start)"""
     untwisted = f"""named_struct('x', p.x - ({_series(_KRUEGER, "cos({j} * p.y) * sinh({j} * p.x)")}),
                                  'y', p.y - ({_series(_KRUEGER, "sin({j} * p.y) * cosh({j} * p.x)")}))"""
+    # On the azimuthal map, ``up`` is the cosine of the angle from the centre.
+    east, north = "p.x / stretch * sqrt((1 + up) / 2)", "p.y * stretch * sqrt((1 + up) / 2)"
+    tilted = f"""array(atan2({east}, up * cos(centre) - {north} * sin(centre)),
+                       asin(up * sin(centre) + {north} * cos(centre)))"""
     on_sphere = f"""CASE {system}.method
+        WHEN 'albers' THEN array(atan2(p.x, -p.y) / cone, asin((equator - p.x * p.x - p.y * p.y) / cone / polar_cap))
+        WHEN 'azimuthal' THEN {_let("up", "1 - (pow(p.x / stretch, 2) + pow(p.y * stretch, 2)) / 2", tilted)}
         WHEN 'mercator' THEN array(p.x, atan(sinh(p.y)))
         WHEN 'transverse' THEN {_let("q", untwisted, "array(atan2(sinh(q.x), cos(q.y)), asin(sin(q.y) / cosh(q.x)))")}
-        ELSE array(atan2(p.x, -p.y) / cone, pi() / 2 - 2 * atan(pow(hypot(p.x, p.y), 1 / cone))) END"""
+        ELSE array(atan2(p.x, -p.y) / cone, pi() / 2 - 2 * atan(pow(hypot(p.x, p.y), try_divide(1, cone)))) END"""
     # A Mercator map may be continued beyond the antimeridian on purpose; the other maps know nothing of it.
     wrapped = f"if(abs(x) > 180 AND {system}.method != 'mercator', x - 360 * sign(x), x)"
+    equal_area, conformal = (_series(coefficients, "sin({j} * g[1])") for coefficients in (_FROM_AUTHALIC, _GEODETIC))
     on_ellipsoid = f"""array({_let("x", f"{system}.meridian + degrees(g[0])", wrapped)},
-                             degrees(g[1] + {_series(_GEODETIC, "sin({j} * g[1])")}))"""
+        degrees(g[1] + if({system}.method IN ('albers', 'azimuthal'), {equal_area}, {conformal})))"""
     return _let("p", on_plane, _let("g", on_sphere, on_ellipsoid))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swathkit.operators import orbits
+from swathkit.sources.files import orbit_pages_from_files
 from swathkit.sources.orbits import extract_links, parse_orbit_names
 from swathkit.sources.tables import read_table
 
@@ -16,22 +17,33 @@ def read_orbit_listing(spark: SparkSession, data_dir: str, *, files: str | None
     return orbits.mark_first_listed(parse_orbit_names(read_table(spark, data_dir, "orbit_listing", files)))
 
 
-def extract_orbit_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def _pages(spark: SparkSession, data_dir: str, files: str | None, base_url: str = orbits.ORBIT_BASE_URL) -> DataFrame:
+    return orbit_pages_from_files(spark, files, base_url) if files else read_table(spark, data_dir, "orbit_pages")
+
+
+def extract_orbit_links(spark: SparkSession, data_dir: str, *, files: str | None = None) -> DataFrame:
     """List the link targets of every saved listing page in document order."""
-    return extract_links(read_table(spark, data_dir, "orbit_pages").select("page_id", "html"))
+    return extract_links(_pages(spark, data_dir, files).select("page_id", "html"))
 
 
-def match_precise_orbits(spark: SparkSession, data_dir: str, *, base_url: str = orbits.ORBIT_BASE_URL) -> DataFrame:
+def match_precise_orbits(
+    spark: SparkSession, data_dir: str, *, files: str | None = None, base_url: str = orbits.ORBIT_BASE_URL
+) -> DataFrame:
     """Find each granule's precise-orbit file in the text listing."""
-    index = orbits.orbit_index(read_table(spark, data_dir, "orbit_listing"))
+    index = orbits.orbit_index(read_table(spark, data_dir, "orbit_listing", files))
     matched = orbits.match_orbits(_granule_names(spark, data_dir), index).fillna({"n_candidates": 0})
     url = orbits.orbit_url("orbit_file", base_url)
     return matched.select("granule_name", "orbit_file", url.alias("orbit_url"), "n_candidates")
 
 
-def match_orbits_from_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each granule's precise-orbit file among the links of the newest listing page."""
-    links = extract_links(orbits.newest_page(read_table(spark, data_dir, "orbit_pages")))
+def match_orbits_from_page(
+    spark: SparkSession, data_dir: str, *, files: str | None = None, base_url: str = orbits.ORBIT_BASE_URL
+) -> DataFrame:
+    """Find each granule's precise-orbit file among the links of the newest listing page.
+
+    Pages in plain ``files`` are taken to have been saved from ``base_url``.
+    """
+    links = extract_links(orbits.newest_page(_pages(spark, data_dir, files, base_url)))
     return orbits.match_orbits(_granule_names(spark, data_dir), orbits.link_index(links))
 
 

@@ -9,6 +9,7 @@ from swathkit.functions import geometry
 from swathkit.plans.inputs import inventory_rows, region_rows
 from swathkit.runtime import materialize, output_folder, with_evaluated
 from swathkit.sinks.tables import write_table
+from swathkit.sources.any_geojson import UNKNOWN_EPSG
 from swathkit.sources.records import accepted, rejected
 from swathkit.sources.regions import read_any_roi
 from swathkit.sources.replies import read_search_json
@@ -49,7 +50,7 @@ def read_inventory_files(
     return accepted(rows)
 
 
-def _measured_features(rows: DataFrame, folder: str, *more: str) -> DataFrame:
+def _measured_features(rows: DataFrame, folder: str, identifiers: Sequence[str], *more: str) -> DataFrame:
     measured = with_evaluated(
         rows,
         n_positions=geometry.count_positions("shape"),
@@ -57,7 +58,7 @@ def _measured_features(rows: DataFrame, folder: str, *more: str) -> DataFrame:
         box=geometry.bounds("shape"),
     )
     columns = ["feature_name", "geometry_type", "n_positions", "n_holes", "box.*", *more]
-    return accepted(_with_quarantine(measured, ["file_id", "feature_no"], columns, folder))
+    return accepted(_with_quarantine(measured, [*identifiers, "feature_no"], columns, folder))
 
 
 def read_roi_features(
@@ -65,7 +66,7 @@ def read_roi_features(
 ) -> DataFrame:
     """List every feature of the readable region files with its name, type, size and bounds in degrees."""
     folder = output_folder(spark, output_dir, "read_roi_features")
-    return _measured_features(region_rows(spark, data_dir, files), folder)
+    return _measured_features(region_rows(spark, data_dir, files), folder, ["file_id"])
 
 
 def read_roi_any_projection(
@@ -73,8 +74,18 @@ def read_roi_any_projection(
 ) -> DataFrame:
     """Convert the features of region files in any known format and coordinate system to shapes in degrees.
 
-    Beyond KML and GeoJSON that takes shapefiles and WKT, in UTM and the other conformal projections.
+    That takes KML, any GeoJSON, WKT and shapefiles, in the usual conformal and equal-area projections. Both
+    ``roi_files`` and ``vector_files`` are read, and ``origin`` tells whose ``file_id`` a row has.
     """
+    regions = read_table(spark, data_dir, "roi_files", files).withColumn(
+        "origin", F.lit("files" if files else "roi_files")
+    )
+    if not files:
+        brought = read_table(spark, data_dir, "vector_files").withColumnRenamed("vector_id", "file_id")
+        # In roi_files a missing code is a gap in the data, and does not mean degrees.
+        regions = regions.fillna({"epsg": UNKNOWN_EPSG}).unionByName(
+            brought.withColumn("origin", F.lit("vector_files")), allowMissingColumns=True
+        )
     folder = output_folder(spark, output_dir, "read_roi_any_projection")
-    rows = read_any_roi(read_table(spark, data_dir, "roi_files", files))
-    return _measured_features(rows, folder, "file_name", "file_format", "shape")
+    shown = ("file_name", "file_format", "datum_unshifted", "shape")
+    return _measured_features(read_any_roi(regions), folder, ["origin", "file_id"], *shown)

@@ -13,6 +13,8 @@ from swathkit.functions.geometry import bounds
 from swathkit.functions.names import url_name
 from swathkit.functions.projections import DEGREES
 from swathkit.session import use_utc
+from swathkit.sources.any_geojson import declared_epsg
+from swathkit.sources.orbits import extract_links
 from swathkit.sources.shapefiles import MEMBERS as SHAPEFILE_MEMBERS
 
 
@@ -65,30 +67,33 @@ def inventories_from_files(spark: SparkSession, path: str, pattern: str = "*.geo
 
 
 def _shapefiles(spark: SparkSession, path: str) -> DataFrame:
-    """``path`` and ``body`` of each shapefile, whose files are found by their common stem."""
+    """The ``path`` of each shapefile with the content of its members, which are found by their common stem."""
     siblings = re.sub(r"\.shp\Z", ".*", str(path))
     members = read_whole_files(spark, siblings, f"*.{{{','.join(SHAPEFILE_MEMBERS)}}}")
-    contents = F.map_from_entries(F.collect_list(F.struct(F.substring_index("path", ".", -1), "content")))
-    main_file = F.regexp_replace("path", r"\.\w+\z", ".shp")
-    bundles = members.groupBy(main_file.alias("path")).agg(contents.alias("contents"))
-    return bundles.where(F.map_contains_key("contents", "shp")).select("path", F.to_json("contents").alias("body"))
+
+    def member(suffix: str) -> Column:
+        content = F.col("content" if suffix in ("shp", "dbf") else "body")
+        return F.max(F.when(F.col("path").endswith(f".{suffix}"), content)).alias(suffix)
+
+    main_file = F.regexp_replace("path", r"\.\w+\z", ".shp").alias("main_file")
+    bundles = members.groupBy(main_file).agg(*map(member, SHAPEFILE_MEMBERS))
+    return bundles.where(F.isnotnull("shp")).withColumnRenamed("main_file", "path")
 
 
 def regions_from_files(
-    spark: SparkSession, path: str, buffer_deg: float | None = None, epsg: int = DEGREES
+    spark: SparkSession, path: str, buffer_deg: float | None = None, epsg: int | None = None
 ) -> DataFrame:
-    """KML, GeoJSON, WKT and shapefiles as ``roi_files``. ``epsg`` is for files that name no coordinate system."""
+    """KML, GeoJSON, WKT and shapefiles for ``read_any_roi``. ``epsg`` is for files that name no coordinate system."""
     texts = read_whole_files(spark, path, "*.{kml,geojson,json,wkt}").select("path", "body")
     suffix = F.substring_index("path", ".", -1)
-    named = F.regexp_extract(F.get_json_object("body", "$.crs.properties.name"), r"EPSG.*?([0-9]+)\z", 1)
-    return texts.union(_shapefiles(spark, path)).select(
+    code = F.coalesce(F.when(suffix == "kml", DEGREES), declared_epsg(F.col("body")), F.lit(epsg))
+    return texts.unionByName(_shapefiles(spark, path), allowMissingColumns=True).select(
         path_id("path").alias("file_id"),
         url_name("path").alias("file_name"),
-        F.when(suffix == "shp", "shapefile").when(suffix == "json", "geojson").otherwise(suffix).alias("file_format"),
-        F.when(suffix == "kml", DEGREES).otherwise(F.coalesce(named.try_cast("int"), F.lit(epsg))).alias("epsg"),
+        F.when(suffix == "json", "geojson").otherwise(suffix).alias("file_format"),
+        code.alias("epsg"),
         F.lit(buffer_deg).cast("double").alias("buffer_deg"),
-        "body",
-        "path",
+        "*",
     )
 
 
@@ -100,9 +105,14 @@ def templates_from_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def orbit_listing_from_file(spark: SparkSession, path: str) -> DataFrame:
-    """A headerless text file as ``orbit_listing``, with its lines numbered from 1."""
-    lines = F.split(F.regexp_replace("body", r"\r?\n\z", ""), r"\r?\n")
-    numbered = read_whole_files(spark, path).select(F.posexplode(lines).alias("index", "file_name"))
+    """The lines of a headerless text file, or the links of a saved ``.html`` page, as ``orbit_listing`` from line 1."""
+    file = read_whole_files(spark, path)
+    if str(path).endswith((".html", ".htm")):
+        links = extract_links(file.selectExpr("body AS html"))
+        numbered = links.select(F.col("link_no").alias("index"), url_name("href").alias("file_name"))
+    else:
+        lines = F.split(F.regexp_replace("body", r"\r?\n\z", ""), r"\r?\n")
+        numbered = file.select(F.posexplode(lines).alias("index", "file_name"))
     return numbered.select((F.col("index") + 1).cast("bigint").alias("line_no"), "file_name")
 
 

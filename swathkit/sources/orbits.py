@@ -5,7 +5,7 @@ import re
 from html.entities import html5
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swathkit.functions.names import satellite
@@ -30,9 +30,14 @@ _HREF = rf"(?is)\A(?:(?!{_HREF_NAME}){_ATTRIBUTE})*+{_HREF_NAME}(?:\s*+=\s*+({_V
 _ENTITY = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z0-9]+[;=]?)")
 
 
+def orbit_time(file_name: Column | str, time: str) -> Column:
+    """The time ``created_at``, ``valid_from`` or ``valid_to`` in the name of an orbit file."""
+    return compact_time(F.substring(file_name, _TIME_POSITIONS[time], 15))
+
+
 def parse_orbit_names(listing: DataFrame) -> DataFrame:
     """The well-formed lines of a listing, with satellite, creation time, validity and the date that each serves."""
-    times = {name: compact_time(F.substring("file_name", start, 15)) for name, start in _TIME_POSITIONS.items()}
+    times = {name: orbit_time("file_name", name) for name in _TIME_POSITIONS}
     named = listing.where(F.col("file_name").rlike(_ORBIT_FILE)).withColumn("satellite", satellite("file_name"))
     return (
         with_evaluated(named, **times)

@@ -1,19 +1,15 @@
-"""The features of an ESRI shapefile.
-
-In ``roi_files`` a shapefile's ``body`` is a JSON object with its ``shp``, ``dbf`` and ``prj`` files, each in Base64.
-"""
+"""The features of an ESRI shapefile."""
 
 import struct
 from collections.abc import Iterator
 from itertools import chain, pairwise, repeat
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from swathkit.functions.batched import batched
 from swathkit.sources.kml import FEATURES_TYPE
 
-MEMBERS = ("shp", "dbf", "prj")
+MEMBERS = ("shp", "dbf", "prj", "cpg")
 
 _FILE_CODE = 9994
 # Shape types. Those with heights or measures add 10 or 20, and begin with the same fields.
@@ -24,6 +20,26 @@ def _positions(record: bytes, start: int, count: int) -> list[list[float]]:
     return [list(struct.unpack_from("<2d", record, start + 16 * n)) for n in range(count)]
 
 
+def _clockwise_area(ring: list) -> float:
+    return sum((x2 - x1) * (y1 + y2) for (x1, y1), (x2, y2) in pairwise(ring))
+
+
+def _surrounds(ring: list, x: float, y: float) -> bool:
+    crossed = (edge for edge in pairwise(ring) if (edge[0][1] > y) != (edge[1][1] > y))
+    return sum(x < x1 + (y - y1) * (x2 - x1) / (y2 - y1) for (x1, y1), (x2, y2) in crossed) % 2 == 1
+
+
+def _polygons(rings: list) -> list:
+    """Shells run clockwise. Any other ring is a hole of the smallest shell around it, or a shell if there is none."""
+    parts = [[ring] for ring in rings if _clockwise_area(ring) >= 0]
+    for hole in (ring for ring in rings if _clockwise_area(ring) < 0):
+        if around := [part for part in parts if any(_surrounds(part[0], *xy) for xy in hole[:2])]:
+            min(around, key=lambda part: abs(_clockwise_area(part[0]))).append(hole)
+        else:
+            parts.append([hole])
+    return parts
+
+
 def _geometry(record: bytes) -> tuple[str | None, list | None]:
     shape_type = struct.unpack_from("<i", record)[0]
     kind = shape_type % 10 if shape_type < 30 else None
@@ -34,34 +50,34 @@ def _geometry(record: bytes) -> tuple[str | None, list | None]:
     if kind not in (_LINE, _POLYGON):
         return None, None
     n_rings, n_positions = struct.unpack_from("<2i", record, 36)
-    positions, parts = _positions(record, 44 + 4 * n_rings, n_positions), []
-    for start, end in pairwise([*struct.unpack_from(f"<{n_rings}i", record, 44), n_positions]):
-        ring = positions[start:end]
-        # Shells run clockwise, and each is followed by its holes.
-        if kind == _POLYGON and parts and sum((x2 - x1) * (y1 + y2) for (x1, y1), (x2, y2) in pairwise(ring)) < 0:
-            parts[-1].append(ring)
-        else:
-            parts.append([ring])
+    positions = _positions(record, 44 + 4 * n_rings, n_positions)
+    rings = [
+        positions[start:end] for start, end in pairwise([*struct.unpack_from(f"<{n_rings}i", record, 44), n_positions])
+    ]
+    parts = _polygons(rings) if kind == _POLYGON else [[line] for line in rings]
     return ("Multi" if len(parts) > 1 else "") + ("Polygon" if kind == _POLYGON else "LineString"), parts
 
 
-def _names(dbf: bytes) -> Iterator[str | None]:
+def _names(dbf: bytes, encoding: str) -> Iterator[str | None]:
     """The values of the attribute called ``name``, if there is one."""
     n_records, header_size, record_size = struct.unpack_from("<IHH", dbf, 4)
+    if len(dbf) < header_size + n_records * record_size:
+        raise ValueError("The attribute table is cut off.")
     offset = 1
     for field, width in (struct.unpack_from("<11s5xB", dbf, at) for at in range(32, header_size - 32, 32)):
         if field.rstrip(b"\0").lower() == b"name":
             for start in range(header_size + offset, header_size + n_records * record_size, record_size):
-                yield dbf[start : start + width].decode("utf-8", "replace").rstrip() or None
+                yield dbf[start : start + width].decode(encoding, "replace").rstrip(" \0") or None
             return
         offset += width
 
 
-def _features(shp: bytes | None, dbf: bytes | None) -> list[dict] | None:
+def _features(shp: bytes | None, dbf: bytes | None, cpg: str | None) -> list[dict] | None:
     try:
         if struct.unpack_from(">i20xi", shp or b"") != (_FILE_CODE, len(shp) / 2):
             return None
-        names, features, start = chain(_names(dbf) if dbf else (), repeat(None)), [], 100
+        encoding = "utf-8" if (cpg or "").strip().upper() in ("UTF-8", "UTF8") else "latin-1"
+        names, features, start = chain([] if dbf is None else list(_names(dbf, encoding)), repeat(None)), [], 100
         while start < len(shp):
             end = start + 8 + 2 * struct.unpack_from(">I", shp, start + 4)[0]
             geometry_type, shape = _geometry(shp[start + 8 : end])
@@ -72,11 +88,9 @@ def _features(shp: bytes | None, dbf: bytes | None) -> list[dict] | None:
         return None
 
 
-def member(body: Column, suffix: str) -> Column:
-    """The bytes of one of a shapefile's files; null if it is missing."""
-    return F.try_to_binary(F.get_json_object(body, f"$.{suffix}"), F.lit("base64"))
-
+def shapefile_features(shp: Column, dbf: Column, cpg: Column) -> Column:
+    """Name, geometry type and shape of each record in order; null if ``shp`` is missing, or it or ``dbf`` is cut off.
 
-def shapefile_features(body: Column) -> Column:
-    """Name, geometry type and shape of each record in order; null unless the ``shp`` file is complete."""
-    return batched(_features, FEATURES_TYPE)(member(body, "shp"), member(body, "dbf"))
+    Names are Latin-1 unless ``cpg`` says UTF-8.
+    """
+    return batched(_features, FEATURES_TYPE)(shp, dbf, cpg)

@@ -18,6 +18,8 @@ SCHEMAS = {
         relative_orbit int, start_time timestamp, stop_time timestamp, flight_direction string, beam_mode string,
         want_footprints boolean, export_formats array<string>""",
     "roi_files": "file_id bigint, file_name string, file_format string, epsg int, buffer_deg double, body string",
+    "vector_files": """vector_id bigint, file_name string, file_format string, epsg int, prj string, body string,
+        shp binary, dbf binary, cpg string""",
     "pair_requests": """pair_id bigint, batch_id bigint, inventory_id bigint, template_id bigint,
         relative_orbit string, reference_date string, secondary_date string, swaths array<int>, dem string,
         roi array<double>, gbox array<double>, alooks int, rlooks int, filtstrength double, submitted_at timestamp""",
@@ -31,7 +33,7 @@ SCHEMAS = {
 }
 
 # Tables whose rows are whole documents.
-_DOCUMENT_TABLES = {"search_replies", "inventory_files", "roi_files"}
+_DOCUMENT_TABLES = {"search_replies", "inventory_files", "roi_files", "vector_files"}
 _FILE_READERS = {
     "search_replies": plain.search_replies_from_files,
     "inventory_files": plain.inventories_from_files,

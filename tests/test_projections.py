@@ -3,6 +3,7 @@
 The positions are the worked examples of Snyder's "Map Projections: A Working Manual" and of the EPSG Guidance Note 7-2.
 """
 
+import json
 import struct
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from swathkit.functions import projections
 from swathkit.plans.readers import read_roi_any_projection
-from tests.support.rows import SQUARE, read_rows, rectangle, wkt
+from tests.support.rows import SQUARE, collection, feature, read_rows, rectangle, wkt
 
 # Ellipsoids, as radius and inverse flattening.
 WGS84 = "6378137,298.257223563"
@@ -67,6 +68,32 @@ EXAMPLES = [
         (120, -75),
     ),
     (prj("Mercator_Auxiliary_Sphere"), (-11169055.58, 2800000.00), (-100 - 1 / 3, 24 + 22 / 60 + 54.433 / 3600)),
+    (
+        prj(
+            "Albers",
+            CLARKE,
+            standard_parallel_1=29.5,
+            standard_parallel_2=45.5,
+            latitude_of_center=23,
+            longitude_of_center=-96,
+        ),
+        (1885472.7, 1535925.0),
+        (-75, 35),
+    ),
+    (
+        prj("Albers", CLARKE, standard_parallel_1=-29.5, standard_parallel_2=-45.5, latitude_of_origin=-23),
+        (1885472.7, -1535925.0),
+        (21, -35),
+    ),
+    (
+        prj("Lambert_Azimuthal_Equal_Area", CLARKE, latitude_of_center=40, longitude_of_center=-100),
+        (-965932.1, -1056814.9),
+        (-110, 30),
+    ),
+    (3035, (3962799.45, 2999718.85), (5, 50)),
+    (27700, (577274.99, 69740.50), (0.5, 50.5)),
+    (2154, (700000.0, 6600000.0), (3, 46.5)),
+    (5070, (0.0, 0.0), (-96, 23)),
     (3857, (-11169055.58, 2800000.00), (-100 - 1 / 3, 24 + 22 / 60 + 54.433 / 3600)),
     (3031, (1255380.79, 1053389.56), (50, -75)),
     (3413, (0.0, -2187927.65), (-45, 70)),
@@ -104,7 +131,7 @@ def attribute_table(*names: str) -> bytes:
 def test_shapefiles_and_wkt_are_read_from_a_folder(spark, tmp_path, out):
     shell, hole, island = rectangle(5e5, 0, 6e5, 4982950.4), rectangle(5.1e5, 9, 5.2e5, 99), rectangle(7e5, 9, 8e5, 99)
     complete = shapefile(
-        (15, [shell[::-1], hole, island[::-1]]), (3, [[[5e5, 0], [5e5, 10]]]), (1, [[[5e5, 0]]]), (0, [])
+        (15, [hole, shell[::-1], island[::-1]]), (3, [[[5e5, 0], [5e5, 10]]]), (1, [[[5e5, 0]]]), (0, [])
     )
     folder = tmp_path / "regions"
     folder.mkdir()
@@ -112,9 +139,10 @@ def test_shapefiles_and_wkt_are_read_from_a_folder(spark, tmp_path, out):
         "site.shp": complete,
         "site.dbf": attribute_table("Höhe", "", "mast", "void"),
         "site.prj": utm_10().encode(),
+        "site.cpg": b"UTF-8\n",
         "cut.shp": complete[:-8],
-        "equal-area.shp": complete,
-        "equal-area.prj": prj("Albers").encode(),
+        "oblique.shp": complete,
+        "oblique.prj": prj("Oblique_Mercator").encode(),
         "box.wkt": wkt(SQUARE).encode(),
     }
     for name, content in contents.items():
@@ -129,5 +157,53 @@ def test_shapefiles_and_wkt_are_read_from_a_folder(spark, tmp_path, out):
         ("site.shp", "void", None, None, None),
     ]
     assert (found[1].west, found[1].south, found[1].north) == pytest.approx((-123, 0, 45), abs=1e-6)
-    assert [row["reject_reason"] for row in read_rows(out, "quarantine")] == ["unreadable"] * 2
+    assert sorted(row["reject_reason"] for row in read_rows(out, "quarantine")) == ["unknown_system", "unreadable"]
     assert read_roi_any_projection(spark, "", out, files=folder / "site.shp").where("west < -122").count() == 3
+
+
+def test_every_form_of_vector_file_is_read_or_rejected_with_its_reason(spark, tables, out):
+    point, lines = {"type": "Point", "coordinates": [1, 2, 99]}, {
+        "type": "MultiLineString", "coordinates": [SQUARE[:2]] * 2
+    }
+    nested = {
+        "type": "GeometryCollection", "geometries": [point, {"type": "GeometryCollection", "geometries": [lines]}]
+    }
+    origin = {"type": "Point", "coordinates": [400000, -100000]}
+    members = "<Point><coordinates>1,2</coordinates></Point><LineString><coordinates>0,0 5,0</coordinates></LineString>"
+    mast = {"file_format": "shp", "shp": shapefile((1, [[[5e5, 0]]]))}
+
+    def named(geometry: dict, crs: str) -> str:
+        return json.dumps(geometry | {"crs": {"type": "name", "properties": {"name": crs}}})
+
+    cases = [
+        (
+            {"body": json.dumps(feature({"name": "two"}, [[1, 2], [3, 4]], "MultiPoint"))},
+            ("two", "MultiPoint", 2, 3, False),
+        ),
+        ({"body": named(lines, "urn:ogc:def:crs:OGC:1.3:CRS84")}, (None, "MultiLineString", 4, 1, False)),
+        ({"body": collection({"geometry": nested})}, (None, "GeometryCollection", 5, 1, False)),
+        ({"body": named(origin, "urn:ogc:def:crs:EPSG::27700")}, (None, "Point", 1, -2, True)),
+        ({"body": named(point, "EPSG:27700"), "epsg": 4326}, (None, "Point", 1, 1, False)),
+        (
+            {
+                "file_format": "kml",
+                "body": f"<kml><Placemark><MultiGeometry>{members}</MultiGeometry></Placemark></kml>",
+            },
+            (None, "GeometryCollection", 3, 5, False),
+        ),
+        (mast | {"epsg": 4326, "prj": utm_10(), "dbf": attribute_table("é")}, ("Ã©", "Point", 1, -123, False)),
+        ({"body": named(point, "local")}, "unknown_system"),
+        (mast, "unknown_system"),
+        (mast | {"epsg": 32610, "prj": utm_10()[:-1]}, "unknown_system"),
+        (mast | {"epsg": 32610, "dbf": attribute_table("cut")[:-1]}, "unreadable"),
+        ({"body": json.dumps(point) + "}"}, "unreadable"),
+    ]
+    files = [
+        {"vector_id": n, "file_name": "region", "file_format": "geojson"} | file for n, (file, _) in enumerate(cases)
+    ]
+    found = {
+        row.file_id: (row.feature_name, row.geometry_type, row.n_positions, round(row.east, 6), row.datum_unshifted)
+        for row in read_roi_any_projection(spark, tables(vector_files=files), out).collect()
+    }
+    found |= {row["file_id"]: row["reject_reason"] for row in read_rows(out, "quarantine")}
+    assert found == {n: expected for n, (_, expected) in enumerate(cases)}

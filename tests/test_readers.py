@@ -2,9 +2,13 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from swathkit.plans import orbits, readers
 from swathkit.sources.files import orbit_pages_from_files
 from swathkit.sources.orbits import extract_links
+from swathkit.sources.records import accepted
+from swathkit.sources.replies import read_search_json
 from tests.support import plain_readers, plane
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.rows import (
@@ -47,6 +51,28 @@ def test_replies_keep_invalid_records_and_quarantine_unreadable_bodies(spark, ta
     assert good[:-1] in [row["raw"] for row in read_rows(out, "quarantine")]
 
 
+def test_nothing_may_follow_a_document_and_both_readers_take_the_same_orbits(spark, tables, out):
+    records = [record("a"), record("b", relativeOrbit=7.0)]
+    endings = ["", " \n", "}", "]", "} garbage", ',"z":1', ",[]", ',{"type":"0"}]', ',["0"]]']
+
+    def spoiled(body: str) -> list[str]:
+        return [body.replace('"platform"', '"twice": 1, "twice": 2, "platform"') + ending for ending in endings]
+
+    data = tables(
+        search_replies=[reply(n, body) for n, body in enumerate(spoiled(json.dumps([records])))],
+        inventory_files=[inventory(n, body) for n, body in enumerate(spoiled(collection(*map(feature, records))))],
+    )
+    of_replies = readers.read_search_replies(spark, data, out).where("is_valid").select("reply_id", "record_no")
+    of_inventories = readers.read_inventory_files(spark, data, out).select("inventory_id", "feature_no")
+    assert sorted(tuples(of_replies)) == sorted(tuples(of_inventories)) == [(0, 0), (1, 0)]
+
+
+def test_a_reply_of_140_megabytes_gives_all_its_records(spark):
+    one = F.lit(json.dumps(record("a", note="x" * 1_000_000)))
+    body = F.concat(F.lit("[["), F.repeat(F.concat(one, F.lit(",")), F.col("id").cast("int")), one, F.lit("]]"))
+    assert accepted(read_search_json(spark.range(139, 140).select(body.alias("body")))).count() == 140
+
+
 def test_inventories_number_all_features_but_rank_only_valid_orbits(spark, tables, out):
     body = collection(
         feature(record("a", relativeOrbit="1", sceneDate="2020-01-02")),
@@ -78,9 +104,10 @@ def test_region_features_equal_those_of_plain_parsers(spark, data_dir):
         for n, (name, kind, shape) in enumerate(file.features or [])
     ]
     assert_same_rows(readers.read_roi_features(spark, data_dir), expected)
-    assert_same_rows(
-        readers.read_roi_any_projection(spark, data_dir).drop("file_name", "file_format", "shape"), expected
-    )
+    converted = readers.read_roi_any_projection(spark, data_dir)
+    assert converted.where("NOT (-90 <= south AND north <= 90 AND -360 < west AND east < 360)").isEmpty()
+    extra = ("origin", "file_name", "file_format", "datum_unshifted", "shape")
+    assert_same_rows(converted.where("origin = 'roi_files'").drop(*extra), expected)
 
 
 def test_placemarks_come_in_document_order_across_folders(spark, tables, out):
