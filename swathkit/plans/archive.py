@@ -32,7 +32,8 @@ def acquisition_timeline(spark: SparkSession, data_dir: str, output_dir: str | N
     """Give each orbit's dates with platform, gap and frames; saved as one ``acquisitions_ORBIT.csv`` per orbit."""
     dates = summary.frames_per_date(_records(spark, data_dir), ["granule_name", "processing_date"])
     timeline = materialize(summary.acquisition_timeline(dates))
-    write_documents(output_folder(spark, output_dir, "acquisition_timeline"), acquisition_documents(timeline))
+    folder = output_folder(spark, output_dir, "acquisition_timeline")
+    write_documents(folder, acquisition_documents(timeline), file_set="acquisitions")
     return timeline
 
 

@@ -18,7 +18,8 @@ def dissolve_orbit_footprints(spark: SparkSession, data_dir: str, output_dir: st
     footprints = catalog.parse_footprint(catalog.with_valid_orbit(latest_scenes(spark, data_dir)))
     tiles = materialize(dissolve.dissolve_footprints(footprints, keys))
     folder = output_folder(spark, output_dir, "dissolve_orbit_footprints")
-    write_files(dissolve.outline(tiles, keys), folder, (fill("{}.geojson", *keys), outline_feature(keys)))
+    file = fill("{}.geojson", *keys), outline_feature(keys)
+    write_files(dissolve.outline(tiles, keys), folder, file, file_set="outlines")
     measured = dissolve.measure(tiles, keys)
     return measured.selectExpr(*keys, "n_shapes AS n_granules", "area", "centroid_x", "centroid_y", *SIDES)
 

@@ -29,7 +29,7 @@ def inventory_plot_job(
 
     def save_layers() -> DataFrame:
         layers = plotting.map_layers(features)
-        write_documents(f"{folder}/plots", layer_documents(layers))
+        write_documents(f"{folder}/plots", layer_documents(layers), file_set="layers")
         return layers.drop("shape")
 
     layers, *_ = run_together(
@@ -62,7 +62,7 @@ def draw_figures(features: DataFrame, regions: DataFrame, folder: str) -> DataFr
     )
     marks = features.select(*key, "acq_date", "platform", "flight_direction", "orbit_code", plotting.palette_position())
     figures = map_figures(extents, layers, regions.select(*key, "shape")) + timeline_figures(marks.distinct(), orbits)
-    write_documents(f"{folder}/plots", *figures)
+    write_documents(f"{folder}/plots", *figures, file_set="figures")
     return orbits.drop("max_gap_days")
 
 

@@ -3,6 +3,10 @@
 Spark's own writers name their files themselves, but people and the radar processor look for these by name. Every
 file is first written under a private name and then moved into place. A reader therefore never sees half a file, and a
 task that is repeated after the loss of its executor just replaces its files with equal ones.
+
+Files that are written as a named *file set* are listed in a manifest under ``_manifests``. When a later run of that set
+no longer produces one of them, it is set aside under ``_superseded``, so that nobody takes it for current. Nothing of
+an earlier run is deleted, and a file that no manifest lists is never touched.
 """
 
 import posixpath
@@ -12,7 +16,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
-from itertools import groupby, starmap
+from itertools import groupby, islice, starmap
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,9 +24,14 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from swathkit.runtime import materialize
 from swathkit.sinks.folders import Folder
 
+MANIFESTS, SUPERSEDED = "_manifests", "_superseded"
+
 
 class Layout(NamedTuple):
     """What stands before, between and after the entries of a document."""
@@ -81,6 +90,11 @@ class _Output:
             self.last_parent = parent
         self.system.move(draft, target)
 
+    def set_aside(self, path: str, archive: str) -> None:
+        source = f"{self.root}/{path}"
+        if self.system.get_file_info(source).is_file:
+            self.publish(source, f"{archive}/{path}")
+
 
 @contextmanager
 def _drafting(spark: SparkSession, folder: str) -> Iterator[Callable[[], _Output]]:
@@ -98,7 +112,34 @@ def _run(frame: DataFrame) -> None:
     frame.write.format("noop").mode("append").save()
 
 
-def write_files(frame: DataFrame, folder: str, *files: tuple[Column, Column]) -> None:
+def _commit(written: DataFrame, folder: str, file_set: str | None, connect: Callable[[], _Output]) -> None:
+    """Run the tasks that yield each ``path`` they have ``written``, and bring the file set up to date.
+
+    The new manifest is saved last, so a run that stops midway leaves the old one in force.
+    """
+    if not file_set:
+        _run(written)
+        return
+    spark, manifests = written.sparkSession, f"{folder}/{MANIFESTS}/{file_set}"
+    stored = Folder.resolve(spark, manifests)
+    runs = sorted((int(name) for name in stored.children() if name.isdigit()), reverse=True)
+    last = next((run for run in runs if stored.holds(f"{run}/_SUCCESS")), None)
+
+    def set_aside(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        output = connect()
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                output.set_aside(path, f"{SUPERSEDED}/{file_set}/{last}")
+            yield batch
+
+    if last is not None:
+        written = materialize(written)
+        earlier = spark.read.schema(written.schema).parquet(f"{manifests}/{last}")
+        _run(earlier.join(written, "path", "left_anti").mapInArrow(set_aside, written.schema))
+    written.write.parquet(f"{manifests}/{runs[0] + 1 if runs else 1}")
+
+
+def write_files(frame: DataFrame, folder: str, *files: tuple[Column, Column], file_set: str | None = None) -> None:
     """Write files whose whole content is one value: for every row, each given ``(path, content)``. No shuffle."""
     pairs = (F.struct(path.alias("path"), content.cast("binary").alias("content")) for path, content in files)
 
@@ -114,7 +155,7 @@ def write_files(frame: DataFrame, folder: str, *files: tuple[Column, Column]) ->
                     output.publish(draft, path)
                 yield batch.select(["path"])
 
-        _run(frame.select(F.inline(F.array(*pairs))).mapInArrow(write, "path string"))
+        _commit(frame.select(F.inline(F.array(*pairs))).mapInArrow(write, "path string"), folder, file_set, connect)
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], list[bytes]]]:
@@ -140,10 +181,11 @@ class _Fragment:
 
 
 _FRAGMENT_SCHEMA = "path string, layout bigint, range_no bigint, draft string, has_head boolean, has_entries boolean"
+_PATHS_PER_BATCH = 10_000
 
 
-def _write_range(output: _Output, layouts: Sequence[Layout], batches: Iterable[pa.RecordBatch]) -> list[_Fragment]:
-    """Publish the documents inside a sorted range of entries, and return its first and last one as fragments.
+def _write_range(output: _Output, layouts: Sequence[Layout], batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Publish the documents inside a sorted range of entries. Yields their paths, and the two at its ends as fragments.
 
     Those two may go on in the neighbouring ranges. Only the next document's arrival shows that one is complete.
     """
@@ -153,6 +195,7 @@ def _write_range(output: _Output, layouts: Sequence[Layout], batches: Iterable[p
             with stream:
                 stream.write(layouts[latest.layout].tail.encode())
             output.publish(latest.draft, latest.path)
+            yield {"path": latest.path}
         elif stream:
             stream.close()
 
@@ -167,10 +210,9 @@ def _write_range(output: _Output, layouts: Sequence[Layout], batches: Iterable[p
                 stream.write((separator if latest.has_entries else b"") + separator.join(entries))
                 latest.has_entries = True
 
-    if first is None:
-        return []
-    stream.close()
-    return [first] if latest is first else [first, latest]
+    if first:
+        stream.close()
+        yield from map(asdict, [first] if latest is first else [first, latest])
 
 
 def _join_fragments(output: _Output, layouts: Sequence[Layout], fragments: list[_Fragment]) -> None:
@@ -190,7 +232,7 @@ def _join_fragments(output: _Output, layouts: Sequence[Layout], fragments: list[
     output.publish(draft, fragments[0].path)
 
 
-def write_documents(folder: str, *kinds: Documents) -> None:
+def write_documents(folder: str, *kinds: Documents, file_set: str | None = None) -> None:
     """Assemble documents from their entries and write them below ``folder``, replacing files of the same name.
 
     Entries are partitioned by range, not by document, so a document that holds a large share of all rows is rendered,
@@ -215,19 +257,22 @@ def write_documents(folder: str, *kinds: Documents) -> None:
         .toDF("path", "layout", "entry")
     )
 
+    fragment_schema = to_arrow_schema(StructType.fromDDL(_FRAGMENT_SCHEMA))
+
     with _drafting(rows.sparkSession, folder) as connect:
 
         def write_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if fragments := _write_range(connect(), layouts, batches):
-                yield pa.RecordBatch.from_pylist([asdict(fragment) for fragment in fragments])
-
-        def join_fragments(fragments: pa.Table) -> pa.Table:
-            in_order = [_Fragment(**fields) for fields in fragments.sort_by("range_no").to_pylist()]
-            _join_fragments(connect(), layouts, in_order)
-            return fragments.select(["path"])
-
-        _run(
-            ordered.mapInArrow(write_range, _FRAGMENT_SCHEMA).groupBy("path").applyInArrow(
-                join_fragments, "path string"
-            )
-        )
+            documents = _write_range(connect(), layouts, batches)
+            while some := list(islice(documents, _PATHS_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(some, fragment_schema)
+
+        def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            output = connect()
+            for batch in batches:
+                for fragments in filter(None, batch["fragments"].to_pylist()):
+                    _join_fragments(output, layouts, [_Fragment(**fields) for fields in fragments])
+                yield batch.select(["path"])
+
+        in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("draft"), F.struct(*fragment_schema.names))))
+        documents = ordered.mapInArrow(write_range, _FRAGMENT_SCHEMA).groupBy("path").agg(in_order.alias("fragments"))
+        _commit(documents.mapInArrow(finish, "path string"), folder, file_set, connect)

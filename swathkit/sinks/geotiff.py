@@ -97,7 +97,8 @@ def write_geotiffs(
     )
 
     path, pieces = product_path(".tif"), ((headers, F.lit("")), (tiles, position))
-    write_documents(folder, *(Documents(rows, Layout(), path, place, F.col("data")) for rows, place in pieces))
+    documents = (Documents(rows, Layout(), path, place, F.col("data")) for rows, place in pieces)
+    write_documents(folder, *documents, file_set="images")
     return headers.select(
         *PRODUCT_KEYS,
         path.alias("file_path"),

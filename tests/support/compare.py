@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -45,6 +46,14 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def current_files(folder: Path) -> dict[str, bytes]:
+    """The content of all files below a folder by path, but for the hidden ones that Spark's readers skip too."""
+    paths = (file.relative_to(folder) for file in folder.rglob("*") if file.is_file())
+    return {
+        str(path): (folder / path).read_bytes() for path in paths if not any(part[0] in "._" for part in path.parts)
+    }
+
+
 def run_sql(data_dir: str, text: str) -> pa.Table:
     """Run DuckDB SQL over the input tables."""
     with duckdb.connect() as connection:
