@@ -1,9 +1,8 @@
 """Typing, deduplicating and merging catalog records."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swathkit.functions import geometry, names
@@ -20,6 +19,16 @@ def latest_versions(scenes: DataFrame) -> DataFrame:
     return first_per_group(scenes, ["granule_name"], [F.desc("processing_date")])
 
 
+def latest_versions_where(scenes: DataFrame, condition: Column) -> DataFrame:
+    """The :func:`latest_versions` that fulfil ``condition``, which reaches the scan.
+
+    Of the other rows only name and date are shuffled: enough to keep an older version from standing in for them.
+    """
+    others = scenes.where(~F.coalesce(condition, F.lit(False))).select("granule_name", "processing_date")
+    both = scenes.where(condition).withColumn("_fits", F.lit(True)).unionByName(others, allowMissingColumns=True)
+    return latest_versions(both).where("_fits").drop("_fits")
+
+
 def first_versions(scenes: DataFrame) -> DataFrame:
     """Each granule's row as it was first published."""
     return first_per_group(scenes, ["granule_name"], [F.asc("processing_date")])
@@ -79,16 +88,12 @@ def orbit_codes(scenes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return orbits.select(*keys, F.posexplode("orbits").alias("orbit_code", "relative_orbit"))
 
 
-def with_orbit_codes(scenes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Replace or add ``orbit_code``. Rows without an orbit get none."""
-    codes = orbit_codes(scenes, keys)
+def with_orbit_codes(scenes: DataFrame, keys: Sequence[str] = (), orbits: DataFrame | None = None) -> DataFrame:
+    """Replace or add ``orbit_code``. Rows without an orbit get none. A table of their ``orbits`` saves a pass."""
+    codes, orbit = orbit_codes(scenes if orbits is None else orbits, keys), [*keys, "relative_orbit"]
     # Orbits have three digits at most, which bounds the codes of a whole catalog but not those of many groups.
-    return scenes.drop("orbit_code").join(codes if keys else F.broadcast(codes), [*keys, "relative_orbit"], "left")
-
-
-def merge_inventories(*inventories: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Append inventories, keeping repeats and the columns of all, and rank the orbits afresh over the result."""
-    return with_orbit_codes(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), inventories), keys)
+    index = Lookup.of(codes, orbit) if keys else Lookup(codes, orbit, is_small=True)
+    return index.join_to(scenes.drop("orbit_code"), "granule_name", "left")
 
 
 def scenes_for(scenes: DataFrame, wanted: DataFrame) -> DataFrame:

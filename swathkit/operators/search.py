@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from swathkit.functions import geometry
 from swathkit.functions.names import PLATFORMS, platform_code
 from swathkit.functions.values import first_reason
-from swathkit.operators.catalog import latest_versions, only_slc, valid_scenes
+from swathkit.operators.catalog import latest_versions, valid_scenes
 from swathkit.operators.lookup import Lookup
 from swathkit.operators.spatial_join import join_boxes
-from swathkit.runtime import materialize
+from swathkit.runtime import with_evaluated
 
 DEFAULT_BEAM = "IW"
 EXPORT_FORMATS = ("csv", "kml", "metalink")
@@ -38,6 +38,19 @@ class Search:
         if not (self.south <= self.north and self.west <= self.east):
             raise ValueError("A search box needs south <= north and west <= east.")
 
+    def scan_filter(self) -> Column:
+        """The part of the search that can be tested on raw rows while they are read."""
+        wanted = (F.col("processing_level") == "SLC") & F.col("platform").isin(*self.platforms)
+        wanted &= F.col("beam_mode") == (self.beam_mode or DEFAULT_BEAM)
+        if self.flight_direction:
+            wanted &= F.col("flight_direction") == self.flight_direction
+        # Valid times sort like their text, and a comparison of text can be pushed down.
+        if self.start:
+            wanted &= F.col("scene_date") >= _time_text(self.start)
+        if self.stop:
+            wanted &= F.col("scene_date") <= _time_text(self.stop)
+        return wanted
+
 
 def _time_text(time: datetime) -> str:
     return (time.astimezone(UTC) if time.tzinfo else time).replace(tzinfo=None).isoformat(" ")
@@ -49,15 +62,7 @@ def search_catalog(scenes: DataFrame, search: Search) -> DataFrame:
     The filters run first, so that they reach the scan. Whether a hit has a newer version is then looked up in just two
     columns, which spares the rest of the catalog a shuffle.
     """
-    rows = only_slc(scenes, search.beam_mode or DEFAULT_BEAM).where(F.col("platform").isin(*search.platforms))
-    if search.flight_direction:
-        rows = rows.where(F.col("flight_direction") == search.flight_direction)
-    # Valid times sort like their text, and a comparison of text can be pushed down.
-    if search.start:
-        rows = rows.where(F.col("scene_date") >= _time_text(search.start))
-    if search.stop:
-        rows = rows.where(F.col("scene_date") <= _time_text(search.stop))
-    rows = valid_scenes(latest_versions(rows))
+    rows = valid_scenes(latest_versions(scenes.where(search.scan_filter())))
     if search.relative_orbit is not None:
         rows = rows.where(F.col("relative_orbit") == search.relative_orbit)
 
@@ -69,9 +74,19 @@ def search_catalog(scenes: DataFrame, search: Search) -> DataFrame:
     return hits.table.join(newest, ["granule_name", "processing_date"], "left_semi")
 
 
+def is_searchable(beam_mode: str | None = None) -> Column:
+    """Whether a raw row is of the kind that a search can return: an SLC scene of one of the two satellites."""
+    kind = (F.col("processing_level") == "SLC") & F.col("platform").isin(*PLATFORMS.values())
+    return kind & (F.col("beam_mode") == beam_mode) if beam_mode else kind
+
+
 def searchable(scenes: DataFrame, beam_mode: str | None = None) -> DataFrame:
-    """The raw rows that a search can return: valid SLC scenes of the two satellites."""
-    return valid_scenes(only_slc(scenes, beam_mode).where(F.col("platform").isin(*PLATFORMS.values())))
+    """The valid rows of that kind, parsed."""
+    return valid_scenes(scenes.where(is_searchable(beam_mode)))
+
+
+def _with_once(scenes: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    return with_evaluated(scenes, **columns) if columns else scenes
 
 
 def _passes_filters() -> Column:
@@ -82,10 +97,11 @@ def _passes_filters() -> Column:
         AND (wanted.stop_time IS NULL OR scene_time <= wanted.stop_time)""")
 
 
-def scenes_by_roi(scenes: DataFrame, rois: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def scenes_by_roi(scenes: DataFrame, rois: DataFrame, carry: Sequence[str] = (), **per_scene: Column) -> DataFrame:
     """Run the search of every region with valid bounds against raw ``scenes``, each with its own filters.
 
-    A match has the scene's columns, ``roi_id``, ``box`` and the region's columns named in ``carry``.
+    A match has the scene's columns, ``roi_id``, ``box`` and the region's columns named in ``carry``. The columns
+    ``per_scene`` are computed once from each parsed scene, however many regions find it.
     """
     filters = F.struct(
         "relative_orbit",
@@ -97,12 +113,12 @@ def scenes_by_roi(scenes: DataFrame, rois: DataFrame, carry: Sequence[str] = ())
     searches = rois.where(geometry.has_valid_sides()).select(
         "roi_id", geometry.box_of_sides().alias("box"), filters.alias("wanted"), *carry
     )
-    return join_boxes(searchable(scenes), searches, _passes_filters()).drop("wanted")
+    return join_boxes(_with_once(searchable(scenes), per_scene), searches, _passes_filters()).drop("wanted")
 
 
-def scenes_in_boxes(scenes: DataFrame, boxes: DataFrame) -> DataFrame:
+def scenes_in_boxes(scenes: DataFrame, boxes: DataFrame, **per_scene: Column) -> DataFrame:
     """Run the default search, which has no filter but the beam mode, for every ``box``."""
-    return join_boxes(searchable(scenes, DEFAULT_BEAM), boxes)
+    return join_boxes(_with_once(searchable(scenes, DEFAULT_BEAM), per_scene), boxes)
 
 
 def scenes_by_shape(scenes: DataFrame, features: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -113,7 +129,10 @@ def scenes_by_shape(scenes: DataFrame, features: DataFrame, keys: Sequence[str])
         geometry.sectioned_parts("shape").alias("region"),
         F.col("geometry_type").endswith("Polygon").alias("has_interior"),
     )
-    matches = scenes_in_boxes(scenes, materialize(regions))
+    # Only the boxes are filed under grid cells. The boundaries, which may be long, join the matches afterwards.
+    measured = Lookup.of(regions, keys)
+    boundaries = Lookup(measured.table.drop("box"), measured.keys, measured.is_small)
+    matches = boundaries.join_to(scenes_in_boxes(scenes, measured.table.select(*keys, "box")), "granule_name")
     meets_shape = geometry.meets_shape("parts", "region", "has_interior")
     return matches.withColumn("meets_shape", meets_shape).drop("region", "has_interior")
 

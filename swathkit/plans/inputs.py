@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swathkit.operators.catalog import latest_versions
+from swathkit.operators.catalog import latest_versions, latest_versions_where
 from swathkit.operators.pairs import valid_requests
-from swathkit.operators.search import scenes_by_roi
+from swathkit.operators.search import is_searchable, scenes_by_roi
 from swathkit.sources.inventories import read_inventory
 from swathkit.sources.records import accepted
 from swathkit.sources.regions import read_any_roi, read_roi
@@ -16,9 +16,14 @@ def latest_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_versions(read_table(spark, data_dir, "scenes"))
 
 
+def searchable_scenes(spark: SparkSession, data_dir: str, beam_mode: str | None = None) -> DataFrame:
+    """The latest raw records that are of a kind which searches return."""
+    return latest_versions_where(read_table(spark, data_dir, "scenes"), is_searchable(beam_mode))
+
+
 def roi_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region with the granules that its search finds."""
-    return scenes_by_roi(latest_scenes(spark, data_dir), read_table(spark, data_dir, "rois"))
+    return scenes_by_roi(searchable_scenes(spark, data_dir), read_table(spark, data_dir, "rois"))
 
 
 def inventory_rows(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:

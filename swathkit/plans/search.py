@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swathkit.functions.names import ASCENDING
 from swathkit.operators import catalog, search
 from swathkit.operators.revisits import opposite_passes
-from swathkit.plans.inputs import latest_scenes, region_rows, requests, roi_matches
+from swathkit.plans.inputs import latest_scenes, region_rows, requests, roi_matches, searchable_scenes
 from swathkit.runtime import materialize, output_folder
 from swathkit.sinks.documents import write_documents
 from swathkit.sinks.inventories import export_documents, export_name
@@ -39,7 +39,8 @@ def scenes_by_roi(spark: SparkSession, data_dir: str) -> DataFrame:
 def scenes_by_roi_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search each region feature's bounding box, and tell the scenes that touch the feature from those that miss it."""
     keys = ["file_id", "feature_no"]
-    matches = search.scenes_by_shape(latest_scenes(spark, data_dir), region_rows(spark, data_dir), keys)
+    scenes = searchable_scenes(spark, data_dir, search.DEFAULT_BEAM)
+    matches = search.scenes_by_shape(scenes, region_rows(spark, data_dir), keys)
     return matches.select(*keys, "granule_name", *catalog.PASS_KEYS, "meets_shape")
 
 
@@ -57,11 +58,12 @@ def ascending_descending_matches(spark: SparkSession, data_dir: str) -> DataFram
 def export_search_formats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save each region's search result as the ``ROI_ID/query_SATELLITE.FORMAT`` files it asks for, and list them."""
     rois = search.with_exports(read_table(spark, data_dir, "rois"))
-    matches = search.scenes_by_roi(latest_scenes(spark, data_dir), rois, ["export_formats"])
+    matches = search.scenes_by_roi(searchable_scenes(spark, data_dir), rois, ["export_formats"])
     listed = ("granule_name", "download_url", "platform", "relative_orbit", "scene_date", "shape")
     exported = search.exported_matches(materialize(matches.select("roi_id", "export_formats", *listed)))
     requested = search.requested_exports(rois)
-    write_documents(output_folder(spark, output_dir, "export_search_formats"), *export_documents(requested, exported))
+    folder = output_folder(spark, output_dir, "export_search_formats")
+    write_documents(folder, *export_documents(requested, exported), file_set="exports")
 
     entries = requested.unionByName(exported.select(*requested.columns, "granule_name"), allowMissingColumns=True)
     return entries.groupBy(*requested.columns).agg(

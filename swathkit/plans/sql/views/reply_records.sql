@@ -3,7 +3,7 @@ WITH written AS (
         generate_subscripts(records::JSON[], 1)::INT - 1 AS record_no
     FROM readable_replies
 )
-SELECT * EXCLUDE (r), r ->> 'granuleName' AS granule_name, r ->> 'downloadUrl' AS download_url,
+SELECT *, r ->> 'granuleName' AS granule_name, r ->> 'downloadUrl' AS download_url,
     r ->> 'platform' AS platform, r ->> 'flightDirection' AS flight_direction,
     r ->> 'relativeOrbit' AS orbit_text, r ->> 'sceneDate' AS time_text, r ->> 'processingDate' AS version_text,
     if(regexp_full_match(orbit_text, '[0-9]{1,3}'), try_cast(orbit_text AS INT), NULL) AS relative_orbit,

@@ -7,11 +7,10 @@ from xml.etree import ElementTree
 import pyarrow.parquet as pq
 import pytest
 
-from swathkit.operators.catalog import merge_inventories
 from swathkit.plans import archive, catalog, inventory, plots, readers
 from swathkit.sources.inventories import read_inventory_lines
 from tests.support import rows
-from tests.support.compare import tuples
+from tests.support.compare import current_files, tuples
 from tests.support.rows import SQUARE, at, collection, feature, granule, read_rows, record, reply, roi, scene
 
 SCENES = [
@@ -34,7 +33,7 @@ NAMES = [row["granule_name"] for row in SCENES]
 
 
 def files_in(folder) -> set[str]:
-    return {str(file.relative_to(folder)) for file in folder.rglob("*") if file.is_file()}
+    return set(current_files(folder))
 
 
 def column_by(folder, table: str, key: str, column: str = "reject_reason") -> dict:
@@ -199,10 +198,11 @@ def test_footprint_folders_are_never_overwritten(spark, tables, out):
     assert files_in(out) == before
 
 
-def test_merged_inventories_share_columns_and_orbit_codes(spark):
-    first = spark.createDataFrame([(120, 0, "x")] * 2, "relative_orbit int, orbit_code int, only_first string")
-    second = spark.createDataFrame([(40, 0)], "relative_orbit int, orbit_code int")
-    assert sorted(tuples(merge_inventories(first, second))) == [(40, None, 0), (120, "x", 1), (120, "x", 1)]
+def test_merged_inventories_share_columns_and_orbit_codes(spark, tables):
+    of_b = [record("b", satellite="S1B", relativeOrbit=40, browse=["x", "y"]), record("bad", sceneDate=None)]
+    replies = [reply(1, of_b, "SB"), reply(2, [record("a", relativeOrbit="120")] * 2)]
+    merged = inventory.merge_satellite_inventories(spark, tables(search_replies=replies)).drop("granule_name")
+    assert sorted(tuples(merged)) == [(1, 0, "SA", 120, 1, None), (1, 1, "SA", 120, 1, None), (1, 2, "SB", 40, 0, 2)]
 
 
 def test_figures_are_well_formed_and_show_every_orbit(spark, tables, out):

@@ -1,15 +1,17 @@
 """Every plan runs on empty tables, and none joins all rows with all rows or hands a table to one task."""
 
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from swathkit.operators.lookup import Lookup
-from swathkit.plans import colors, search
+from swathkit.plans import colors, products, search
 from swathkit.plans.inputs import inventory_rows, latest_scenes
 from swathkit.plans.registry import PLANS
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.rows import COHERENCE, PHASE, product, request
 
 # What some plans return even without input.
 FIXED_ROWS = {"archive_size": 1, "approx_catalog_counts": 1, "write_color_tables": 3 * 65}
@@ -61,6 +63,47 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, data_dir, not
     assert_same_rows(PLANS[name](spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("name", ["learn_frame_stacks", "roi_overlap_groups", "coherent_patches"])
+def test_labels_do_not_depend_on_how_a_graph_is_divided(spark, data_dir, configure, name):
+    expected = tuples(PLANS[name](spark, data_dir))
+    configure("spark.swathkit.linksPerTask", 10)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert_same_rows(PLANS[name](spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("plan", [products.stack_mean_coherence, products.stack_phase_rate, products.phase_time_series])
+def test_a_batch_of_many_pairs_and_one_line_is_shared_by_many_tasks(spark, tables, configure, monkeypatch, plan):
+    draw = random.Random(4)
+    requests = [request(n, *(f"202001{day:02}" for day in draw.sample(range(1, 20), 2))) for n in range(200)]
+    lines = [
+        product(n, kind, [[draw.random(), draw.choice([None, 0.5])]])[0]
+        for n in range(200)
+        for kind in (PHASE, COHERENCE)
+    ]
+    data = tables(pair_requests=requests, product_lines=lines)
+    expected = tuples(plan(spark, data))
+
+    configure("spark.swathkit.pairsPerTask", 4)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    frame_type, dealt = type(spark.range(0)), []
+    repartition = frame_type.repartition
+
+    def recording(frame, *columns):
+        dealt.append(repartition(frame, *columns))
+        return dealt[-1]
+
+    monkeypatch.setattr(frame_type, "repartition", recording)
+    assert_same_rows(plan(spark, data), expected)
+    assert max(n_lines for _, n_lines in tuples(dealt[0].groupBy(F.spark_partition_id()).count())) < 60
+
+
+def test_searches_filter_level_and_platform_in_the_scan(spark, data_dir, plan_of):
+    for plan in (search.scenes_by_roi, search.scenes_by_roi_shape):
+        scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*granule_name.*)", plan_of(plan(spark, data_dir)))
+        (pushed,) = (filters for filters, columns in scans if "footprint" in columns)
+        assert "EqualTo(processing_level,SLC)" in pushed and "In(platform" in pushed
+
+
 def test_versions_are_reduced_before_the_shuffle(spark, data_dir, plan_of):
     plan = plan_of(latest_scenes(spark, data_dir).select("granule_name", "platform"))
     assert re.search(r"row_number\(\), 1, Partial", plan)
