@@ -46,31 +46,37 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return accepted(check_requests(requests))
 
 
-def index_passes(inventory_rows: DataFrame) -> Lookup:
+def index_passes(inventory_rows: DataFrame, **more: Column) -> Lookup:
     """The ``urls`` of each inventory, orbit and date in file order, from the rows of ``read_inventory``.
 
-    Every readable inventory has a row, if need be with no orbit. No list is longer than its document.
+    Every readable inventory has a row, if need be with no orbit. No list is longer than its document. Each of
+    ``more`` is a further value of the features, to be listed in the same order.
     """
     is_valid = F.isnull("reject_reason")
     keys = (F.when(is_valid, F.col(name)).alias(name) for name in ("relative_orbit", "acq_date"))
-    in_file_order = F.sort_array(F.collect_list(F.when(is_valid, F.struct("feature_no", "download_url"))))
+    listed = {"urls": F.col("download_url"), **more}
+    entry = F.struct("feature_no", *(value.alias(name) for name, value in listed.items()))
+    in_file_order = F.sort_array(F.collect_list(F.when(is_valid, entry)))
     passes = inventory_rows.where(is_readable()).groupBy("inventory_id", *keys)
-    return Lookup.of(passes.agg(in_file_order["download_url"].alias("urls")), INVENTORY_PASS)
+    return Lookup.of(passes.agg(*(in_file_order[name].alias(name) for name in listed)), INVENTORY_PASS)
 
 
 def with_scenes(requests: DataFrame, passes: Lookup) -> DataFrame:
-    """Add each role's ``_urls`` and ``_scenes`` to checked requests, and reject those without a readable inventory."""
+    """Add each role's ``_urls`` and ``_scenes`` to checked requests, and reject those without a readable inventory.
+
+    Any further list of the ``passes`` is added for each role too.
+    """
     readable = passes.table.select("inventory_id", F.lit(True).alias("has_inventory")).distinct()
     pairs = Lookup(readable, ["inventory_id"], passes.is_small).join_to(requests, "pair_id", "left")
     pairs = reject_where(pairs, no_inventory=F.isnull("has_inventory"))
     for role in ROLES:
         urls = f"{role}_urls"
+        lists = {name: f"{role}_{name}" for name in passes.table.columns if name not in INVENTORY_PASS}
         pairs = (
-            passes.renamed(acq_date=f"{role}_date")
+            passes.renamed(acq_date=f"{role}_date", **lists)
             .join_to(pairs, "pair_id", "left")
-            .withColumn(urls, F.coalesce("urls", F.array()))
+            .withColumn(urls, F.coalesce(urls, F.array()))
             .withColumn(f"{role}_scenes", F.transform(urls, url_name))
-            .drop("urls")
         )
     return pairs.drop("has_inventory")
 

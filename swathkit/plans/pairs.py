@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swathkit.functions.names import pair_folder
-from swathkit.operators import catalog, manifests, pair_planning, pairs
+from swathkit.operators import catalog, manifests, pair_planning, pairs, reprocessing
 from swathkit.operators.lookup import Lookup
 from swathkit.operators.orbits import ORBIT_BASE_URL, orbit_index
 from swathkit.operators.search import DEFAULT_BEAM
 from swathkit.plans.inputs import inventory_features, inventory_rows, latest_scenes, requests, roi_matches
 from swathkit.runtime import materialize, output_folder, run_together, spread
-from swathkit.sinks.documents import write_files
-from swathkit.sinks.pairs import download_links, download_list_file, settings_file
+from swathkit.sinks.documents import write_documents, write_files
+from swathkit.sinks.pairs import download_links, download_list_file, redo_documents, settings_file
 from swathkit.sinks.tables import write_table
+from swathkit.sources.orbits import parse_orbit_names
 from swathkit.sources.records import accepted, rejected
 from swathkit.sources.tables import read_table
 from swathkit.sources.templates import read_templates
@@ -49,12 +50,14 @@ def _resolved(spark: SparkSession, data_dir: str, base_url: str, files: str | No
 
 def prepare_pairs(resolved: DataFrame, templates: Lookup, folder: str) -> DataFrame:
     """:func:`pair_preparation_job` on the results of ``resolve_pairs`` and ``index_templates``."""
-    screened = materialize(pairs.with_template(resolved, templates))
+    # Templates join after the checkpoint, which would otherwise hold a copy of one for every request.
+    screened = pairs.with_template(materialize(resolved), templates)
     ready = accepted(screened)
+    files = settings_file(), download_list_file()
     fallbacks = ready.where("NOT use_precise").select("pair_id", "reference_date", "secondary_date", "reference_orbit")
     run_together(
         resolved.sparkSession,
-        lambda: write_files(manifests.build_manifests(ready), f"{folder}/pairs", settings_file(), download_list_file()),
+        lambda: write_files(manifests.build_manifests(ready), f"{folder}/pairs", *files, file_set="pairs"),
         lambda: write_table(rejected(screened, "pair_id"), folder, "rejected_requests"),
         lambda: write_table(fallbacks, folder, "header_orbit_pairs"),
     )
@@ -91,6 +94,42 @@ def pair_preparation_job(
     return prepare_pairs(resolved, templates, folder)
 
 
+def pair_reprocessing_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files: str | None = None,
+    orbit_listing: str | None = None,
+    base_url: str = ORBIT_BASE_URL,
+) -> DataFrame:
+    """Say for every pair whether a precise orbit or a revised scene has appeared since it was submitted.
+
+    Each pair to ``redo`` gets a fresh ``download-links.txt``, and a line in ``batches/BATCH_ID/redo.csv``. Requests
+    that could never be processed go to ``rejected_requests``.
+    """
+    folder = output_folder(spark, output_dir, "pair_reprocessing_job")
+    scenes = read_table(spark, data_dir, "scenes")
+    indexes = run_together(
+        spark,
+        lambda: reprocessing.index_versioned_passes(inventory_rows(spark, data_dir, files), scenes),
+        lambda: orbit_index(parse_orbit_names(read_table(spark, data_dir, "orbit_listing", orbit_listing))),
+    )
+    shown = ("pair_id", "batch_id", "reference_orbit", "secondary_orbit", "orbit_status", "revised_granules", "redo")
+    reviewed = reprocessing.review_pairs(_checked(spark, data_dir), *indexes, base_url)
+    reviewed = materialize(
+        reviewed.select(*shown, "reference_date", "secondary_date", "downloads", "reject_reason", "raw")
+    )
+    again = accepted(reviewed).where("redo")
+    run_together(
+        spark,
+        lambda: write_files(again, f"{folder}/pairs", download_list_file(), file_set="redo-downloads"),
+        lambda: write_documents(f"{folder}/batches", redo_documents(again), file_set="redo-lists"),
+        lambda: write_table(rejected(reviewed, "pair_id"), folder, "rejected_requests"),
+    )
+    return accepted(reviewed).select(*shown)
+
+
 def pair_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every request, before anything is processed, whether it can work and if not, why."""
     passes, templates = run_together(spark, lambda: _passes(spark, data_dir), lambda: _templates(spark, data_dir))
@@ -103,7 +142,8 @@ def pair_download_lists(
     """Write and return each pair's ``download-links.txt``: its scenes of both dates, then its orbit files."""
     needed = ("pair_id", "reference_date", "secondary_date", "downloads", "use_precise")
     lists = materialize(accepted(_resolved(spark, data_dir, base_url)).select(*needed))
-    write_files(lists, f"{output_folder(spark, output_dir, 'pair_download_lists')}/pairs", download_list_file())
+    folder = output_folder(spark, output_dir, "pair_download_lists")
+    write_files(lists, f"{folder}/pairs", download_list_file(), file_set="download-lists")
     return lists.select(
         "pair_id", download_links().alias("download_links"), F.size("downloads").alias("n_urls"), "use_precise"
     )
@@ -122,7 +162,8 @@ def pair_settings_xml(spark: SparkSession, data_dir: str, output_dir: str | None
     with_scenes = pairs.with_scenes(_checked(spark, data_dir), passes)
     built = manifests.build_manifests(accepted(pairs.with_template(with_scenes, templates)))
     built = materialize(built.select("pair_id", "reference_date", "secondary_date", "manifest"))
-    write_files(built, f"{output_folder(spark, output_dir, 'pair_settings_xml')}/pairs", settings_file())
+    folder = output_folder(spark, output_dir, "pair_settings_xml")
+    write_files(built, f"{folder}/pairs", settings_file(), file_set="settings")
     return manifests.manifest_properties(built)
 
 
