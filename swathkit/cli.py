@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from swathkit.functions.colors import ColorOptions
 from swathkit.functions.geometry import SIDES
 from swathkit.functions.names import ASCENDING, DESCENDING
 from swathkit.operators import orbits, pairs
+from swathkit.operators.catalog import latest_versions_where
 from swathkit.operators.regions import roi_bounds
 from swathkit.operators.search import DEFAULT_BEAM, EXPORT_FORMATS, Search
-from swathkit.plans.inputs import latest_scenes
 from swathkit.plans.inventory import build_inventories
 from swathkit.plans.pairs import prepare_pairs
 from swathkit.plans.plots import draw_figures, searched_regions
@@ -30,7 +31,7 @@ from swathkit.sources import files
 from swathkit.sources.inventories import read_inventory
 from swathkit.sources.records import accepted
 from swathkit.sources.regions import read_any_roi
-from swathkit.sources.tables import SCHEMAS
+from swathkit.sources.tables import SCHEMAS, read_table
 from swathkit.sources.templates import read_templates
 
 _BOX = {"nargs": 4, "type": float, "metavar": ("S", "N", "W", "E")}
@@ -38,6 +39,7 @@ _BOX = {"nargs": 4, "type": float, "metavar": ("S", "N", "W", "E")}
 _PLAN_OPTIONS = {
     "files": "read this file, folder or glob pattern in place of the table of raw documents",
     "base_url": "where the precise-orbit files can be downloaded",
+    "orbit_listing": "a text file of precise-orbit names, or a saved .html page that links to them",
 }
 
 
@@ -56,6 +58,19 @@ def _fail_if_rejected(spark: SparkSession, report: str) -> None:
         raise ValueError(f"The request was rejected: {refusal.reject_reason}.")
 
 
+def _search(bounds: Sequence[float], args: argparse.Namespace) -> Search:
+    filters = {name: getattr(args, name) for name in ("relative_orbit", "flight_direction", "beam_mode")}
+    return Search(*bounds, start=args.start_time, stop=args.stop_time, **filters)
+
+
+def _colors(args: argparse.Namespace) -> ColorOptions:
+    limits = {}
+    for name, low, high in args.limits:
+        batch_id, _, ramp = name.rpartition("/")
+        limits[(int(batch_id), ramp) if batch_id else ramp] = float(low), float(high)
+    return ColorOptions(limits, args.stops, args.wrap_rate)
+
+
 def _run_inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     bounds = args.bounds
     if args.region:
@@ -63,7 +78,8 @@ def _run_inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         if not (bounds := region and region.box):
             raise ValueError(f"{args.region} gives no region: {region.status if region else 'no vector file'}.")
     rois = _table(spark, "rois", {**vars(args), **dict(zip(SIDES, bounds)), "roi_id": 1})
-    summary = build_inventories(rois, latest_scenes(spark, args.input), args.output)
+    scenes = latest_versions_where(read_table(spark, args.input, "scenes"), _search(bounds, args).scan_filter())
+    summary = build_inventories(rois, scenes, args.output)
     _fail_if_rejected(spark, f"{args.output}/rejected_rois")
     return summary.orderBy(F.desc("relative_orbit"))
 
@@ -102,8 +118,9 @@ def _run_plan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     plan = PLANS[args.command]
     options = {name: getattr(args, name) for name in _PLAN_OPTIONS if getattr(args, name, None)}
     if "bounds" in args:
-        filters = {name: getattr(args, name) for name in ("relative_orbit", "flight_direction", "beam_mode")}
-        options["wanted"] = Search(*args.bounds, start=args.start_time, stop=args.stop_time, **filters)
+        options["wanted"] = _search(args.bounds, args)
+    if "limits" in args:
+        options["colors"] = _colors(args)
     if "output_dir" in inspect.signature(plan).parameters:
         options["output_dir"] = args.output
     return write_and_reopen(plan(spark, args.input, **options), args.output, "result")
@@ -117,6 +134,13 @@ def _add_filters(command: argparse.ArgumentParser) -> None:
     command.add_argument("--beam", dest="beam_mode", default=DEFAULT_BEAM, help="beam mode (default: %(default)s)")
 
 
+def _add_colors(command: argparse.ArgumentParser) -> None:
+    about = "the ends of the scale of amplitude, coherence or phase; BATCH_ID/RAMP where batches have their own"
+    command.add_argument("--limits", nargs=3, action="append", default=[], metavar=("RAMP", "LOW", "HIGH"), help=about)
+    command.add_argument("--stops", type=int, default=ColorOptions.n_stops, help="lines in a colour table")
+    command.add_argument("--wrap-rate", type=float, default=ColorOptions.wrap_rate, help="radians per cycle of colours")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="swathkit", description=__doc__)
@@ -167,6 +191,8 @@ def build_parser() -> argparse.ArgumentParser:
         if "wanted" in parameters:
             command.add_argument("--bounds", **_BOX, required=True, help="the box to search")
             _add_filters(command)
+        if "colors" in parameters:
+            _add_colors(command)
     return parser
 
 

@@ -1,6 +1,8 @@
 """The scales that place a measurement on a 256-shade colour ramp."""
 
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column
@@ -20,30 +22,35 @@ class Scale:
     """How one kind of product is coloured.
 
     A linear or log scale stretches the ramp from ``low`` to ``high``. A wrapped scale runs through it once per
-    ``cycle``, and its limits only say where its colour table starts and ends.
+    ``cycle``, and its limits only say where its colour table starts and ends. Limits that differ from row to
+    row are columns.
     """
 
     ramp: str
     spacing: Literal["linear", "log", "wrapped"]
-    low: float
-    high: float
+    low: float | Column
+    high: float | Column
     table_name: str
     cycle: float | None = None
 
     def position(self, value: Column) -> Column:
-        """Where the value lies along the ramp, which is from 0 to 1 within the limits."""
+        """Where the value lies along the ramp, which is from 0 to 1 within the limits, and 0 if they are equal."""
         if self.spacing == "linear":
-            return (value - self.low) / (self.high - self.low)
+            return F.coalesce(F.try_divide(value - self.low, F.lit(self.high - self.low)), F.lit(0.0))
         if self.spacing == "log":
-            return F.ln(value / self.low) / F.ln(F.lit(self.high / self.low))
+            return F.coalesce(F.try_divide(F.ln(value / self.low), F.ln(F.lit(self.high / self.low))), F.lit(0.0))
         # pmod would send a tiny negative value to the start of the ramp instead of its end.
         rest = value % self.cycle
         return F.when(rest < 0, rest + self.cycle).otherwise(rest) / self.cycle
 
+    def has_data(self, value: Column) -> Column:
+        """Whether the value gets a colour: it is finite and, on a log scale, positive."""
+        return is_finite(value) & (value > 0) if self.spacing == "log" else is_finite(value)
+
     def shade(self, value: Column) -> Column:
         """The shade of a value; the end shades beyond the limits, and null for no data."""
-        has_data = is_finite(value) & (value > 0) if self.spacing == "log" else is_finite(value)
-        return F.when(has_data, clamp(self.position(value.cast("double")) * N_SHADES, 0, N_SHADES - 1).cast("int"))
+        shade = clamp(self.position(value.cast("double")) * N_SHADES, 0, N_SHADES - 1)
+        return F.when(self.has_data(value), shade.cast("int"))
 
 
 AMPLITUDE = Scale("amplitude", "log", 1.0, 1e5, "amplitude-cog.cpt")
@@ -52,6 +59,33 @@ PHASE = Scale("phase", "wrapped", -50.0, 50.0, "unwrapped-phase-cog.cpt", cycle=
 SCALES = (AMPLITUDE, COHERENCE, PHASE)
 
 
+@dataclass(frozen=True)
+class ColorOptions:
+    """A user's changes to the scales. ``limits`` go by ramp, or by batch id and ramp where batches have scales."""
+
+    limits: Mapping[str | tuple[int, str], tuple[float, float]] | None = None
+    n_stops: int = 64
+    wrap_rate: float = PHASE.cycle
+
+    def __post_init__(self):
+        if self.n_stops < 2 or not 0 < self.wrap_rate < math.inf:
+            raise ValueError("A colour table needs at least two stops, and a positive wrap rate.")
+        floors = {scale.ramp: 0 if scale.spacing == "log" else -math.inf for scale in SCALES}
+        for key, (low, high) in (self.limits or {}).items():
+            ramp = key if isinstance(key, str) else key[1]
+            if not floors.get(ramp, math.inf) < low <= high < math.inf:
+                raise ValueError(f"{low} to {high} are no limits for a ramp named {ramp}.")
+
+    def scale(self, usual: Scale) -> Scale:
+        """One of the usual scales with these changes."""
+        low, high = (self.limits or {}).get(usual.ramp, (usual.low, usual.high))
+        return replace(usual, low=float(low), high=float(high), cycle=usual.cycle and self.wrap_rate)
+
+    def scales(self) -> list[Scale]:
+        """All scales with these changes."""
+        return [self.scale(usual) for usual in SCALES]
+
+
 def is_kind(ramp: str) -> Column:
     """Whether the row's ``file_name`` is a product of this kind, in a form that reaches the Parquet scan."""
     name = F.col("file_name")

@@ -1,20 +1,23 @@
 """Colouring measurements with the palettes of a ``color_ramps`` table."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swathkit.functions.colors import AMPLITUDE, N_SHADES, SCALES, Scale, choose_ramp
+from swathkit.functions.colors import N_SHADES, SCALES, ColorOptions, Scale, choose_ramp
 from swathkit.operators.estimates import quantiles
 from swathkit.operators.lookup import Lookup
-from swathkit.operators.products import PRODUCT_KEYS, distinct_lines, finite_pixels
+from swathkit.operators.products import PRODUCT_KEYS, distinct_lines, pixels
+from swathkit.operators.ranking import exact_quantiles
 from swathkit.runtime import with_evaluated
 
 CHANNELS = ("red", "green", "blue")
 OPAQUE = 255
-N_STOPS = 64
+N_STOPS = ColorOptions.n_stops
+STRETCH_KEYS = ["batch_id", "ramp"]
 
 
 def palettes(ramps: DataFrame, scales: Sequence[Scale]) -> DataFrame:
@@ -30,16 +33,28 @@ def colorize(frame: DataFrame, ramps: DataFrame, scale: Scale, value: str = "val
     return colored.select(*shaded.columns, *CHANNELS, F.when(F.isnull("shade"), 0).otherwise(OPAQUE).alias("alpha"))
 
 
-def color_stops(ramps: DataFrame, scales: Sequence[Scale] = SCALES, n_stops: int = N_STOPS) -> DataFrame:
-    """Each scale's colour table: evenly spaced stops from its low to its high limit, and a last row for no data."""
+def _by_ramp(scales: Sequence[Scale], value_of: Callable[[Scale], Column]) -> Column:
+    """The value for the scale of the row's ``ramp``."""
+    return F.coalesce(*(F.when(F.col("ramp") == scale.ramp, value_of(scale)) for scale in scales))
 
-    def table(scale: Scale) -> DataFrame:
-        stop_no = F.col("id").cast("int")
-        value = F.when(stop_no < n_stops, scale.low + stop_no * (scale.high - scale.low) / (n_stops - 1))
-        numbers = ramps.sparkSession.range(0, n_stops + 1, numPartitions=1)
-        return numbers.select(F.lit(scale.ramp), scale.shade(value), stop_no, value)
 
-    stops = reduce(DataFrame.union, map(table, scales)).toDF("ramp", "shade", "stop_no", "stop_value")
+def color_stops(
+    ramps: DataFrame, scales: Sequence[Scale] = SCALES, n_stops: int = N_STOPS, tables: DataFrame | None = None
+) -> DataFrame:
+    """Colour tables: evenly spaced stops from the low to the high limit, and a last row for no data.
+
+    There is one for each scale, or else for each row of ``tables``, which names a ``ramp`` and may hold its limits.
+    """
+    if tables is None:
+        names = F.explode(F.lit([scale.ramp for scale in scales])).alias("ramp")
+        tables = ramps.sparkSession.range(0, 1, numPartitions=1).select(names)
+    stop_no = F.col("stop_no")
+    value = _by_ramp(scales, lambda scale: scale.low + stop_no * (scale.high - scale.low) / (n_stops - 1))
+    stops = (
+        tables.withColumn("stop_no", F.explode(F.sequence(F.lit(0), F.lit(n_stops))))
+        .withColumn("stop_value", F.when(stop_no < n_stops, value))
+        .withColumn("shade", _by_ramp(scales, lambda scale: scale.shade(F.col("stop_value"))))
+    )
     colored = stops.join(F.broadcast(palettes(ramps, scales)), ["ramp", "shade"], "left")
     return colored.fillna(0, list(CHANNELS)).drop("shade")
 
@@ -52,8 +67,8 @@ def colorize_lines(lines: DataFrame, ramps: DataFrame, scales: Sequence[Scale] =
         return levels.cast("array<smallint>").alias(f"{channel}_levels")
 
     lookups = palettes(ramps, scales).groupBy("ramp").agg(*map(by_shade, CHANNELS))
-    shades = (F.when(F.col("ramp") == scale.ramp, F.transform("samples", scale.shade)) for scale in scales)
-    shaded = with_evaluated(lines.withColumn("ramp", choose_ramp()), shades=F.coalesce(*shades, F.array()))
+    shades = _by_ramp(scales, lambda scale: F.transform("samples", scale.shade))
+    shaded = with_evaluated(lines.withColumn("ramp", choose_ramp()), shades=F.coalesce(shades, F.array()))
     colored = with_evaluated(
         shaded.join(F.broadcast(lookups), "ramp", "left"),
         **{name: F.expr(f"transform(shades, shade -> coalesce({name}_levels[shade], 0S))") for name in CHANNELS},
@@ -62,23 +77,74 @@ def colorize_lines(lines: DataFrame, ramps: DataFrame, scales: Sequence[Scale] =
     return colored.select(*lines.drop("samples").columns, "ramp", *CHANNELS, "alpha")
 
 
-def color_totals(colored_lines: DataFrame) -> DataFrame:
-    """Each coloured product's pixels, no-data pixels and channel sums: a checksum for comparing runs."""
+def _channel_sum(channel: str) -> Column:
+    return F.sum(F.expr(f"aggregate({channel}, 0L, (total, level) -> total + level)")).alias(f"sum_{channel}")
 
-    def total(channel: str) -> Column:
-        return F.sum(F.expr(f"aggregate({channel}, 0L, (total, level) -> total + level)")).alias(f"sum_{channel}")
 
+def color_totals(colored_lines: DataFrame) -> DataFrame:
+    """Each coloured product's pixels, no-data pixels and channel sums: a checksum for comparing runs."""
     return colored_lines.groupBy(*PRODUCT_KEYS, "ramp").agg(
         F.sum(F.size("alpha")).alias("n_pixels"),
         F.sum(F.size(F.array_remove("alpha", OPAQUE))).alias("n_nodata"),
-        *map(total, CHANNELS),
+        *map(_channel_sum, CHANNELS),
     )
 
 
+def with_batches(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """The distinct lines with their ``ramp``, and the ``batch_id`` of their request; that is null without one."""
+    batches = Lookup.of(requests.select("pair_id", "batch_id"), ["pair_id"])
+    return batches.join_to(distinct_lines(lines), "row_no", "left").withColumn("ramp", choose_ramp())
+
+
+def _colorable(batched: DataFrame) -> DataFrame:
+    samples = pixels(batched.where(F.isnotnull("batch_id")).select(*STRETCH_KEYS, "row_no", "samples"))
+    return samples.where(_by_ramp(SCALES, lambda scale: scale.has_data(F.col("value"))))
+
+
 def color_stretch(lines: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per batch and kind of product, the values at 2%, 50% and 98% of all samples that have a colour."""
-    batched = Lookup.of(requests.select("pair_id", "batch_id"), ["pair_id"]).join_to(distinct_lines(lines), "row_no")
-    samples = finite_pixels(batched.select("batch_id", choose_ramp().alias("ramp"), "samples"))
-    colorable = samples.where((F.col("ramp") != AMPLITUDE.ramp) | (F.col("value") > 0))
+    """Per batch and kind of product, the values near 2%, 50% and 98% of all samples that have a colour."""
     levels = {"vmin": 0.02, "vmid": 0.5, "vmax": 0.98}
-    return quantiles(colorable, ["batch_id", "ramp"], F.col("value"), "n_samples", levels)
+    return quantiles(_colorable(with_batches(lines, requests)), STRETCH_KEYS, F.col("value"), "n_samples", levels)
+
+
+def batch_limits(batched: DataFrame, options: ColorOptions) -> DataFrame:
+    """``vmin`` and ``vmax`` of each batch and ramp of :func:`with_batches`; null if none of its samples has a colour.
+
+    Limits given for the batch go before those given for the ramp. Without either they are the samples at 2% and 98%.
+    """
+
+    def applies(key: str | tuple[int, str]) -> Column:
+        return F.col("ramp") == key if isinstance(key, str) else (F.col("batch_id") == key[0]) & applies(key[1])
+
+    by_precedence = sorted((options.limits or {}).items(), key=lambda item: isinstance(item[0], str))
+    choices = (F.when(applies(key), F.lit([float(low), float(high)])) for key, (low, high) in by_precedence)
+    given = F.coalesce(*choices, F.lit(None).cast("array<double>"))
+    levels = {"vmin": Fraction(1, 50), "vmax": Fraction(49, 50)}
+    fitted = exact_quantiles(_colorable(batched.where(given.isNull())), STRETCH_KEYS, "value", levels, "row_no")
+    groups = batched.where(F.isnotnull("batch_id")).select(*STRETCH_KEYS).distinct().join(fitted, STRETCH_KEYS, "left")
+    return groups.withColumns({name: F.coalesce(given[n], name) for n, name in enumerate(levels)})
+
+
+def stretched_scales(options: ColorOptions) -> list[Scale]:
+    """The scales that take their limits from each row's ``vmin`` and ``vmax``."""
+    return [replace(scale, low=F.col("vmin"), high=F.col("vmax")) for scale in options.scales()]
+
+
+def stretch_lines(batched: DataFrame, limits: Lookup, ramps: DataFrame, options: ColorOptions) -> DataFrame:
+    """:func:`colorize_lines` with each batch's ``limits``, and the number ``n_outside`` of samples beyond them."""
+
+    def outside(scale: Scale) -> Column:
+        return F.filter("samples", lambda value: scale.has_data(value) & ~value.between(scale.low, scale.high))
+
+    scales = stretched_scales(options)
+    lines = limits.join_to(batched, "row_no").withColumn("n_outside", F.array_size(_by_ramp(scales, outside)))
+    return colorize_lines(lines.drop("ramp").fillna({"n_outside": 0}), ramps, scales)
+
+
+def stretch_totals(stretched_lines: DataFrame) -> DataFrame:
+    """Each stretched product's limits, coloured pixels, pixels beyond the limits, and channel sums."""
+    return stretched_lines.groupBy(*PRODUCT_KEYS, *STRETCH_KEYS, "vmin", "vmax").agg(
+        F.sum(F.size(F.array_remove("alpha", 0))).alias("n_colored"),
+        F.sum("n_outside").alias("n_outside"),
+        *map(_channel_sum, CHANNELS),
+    )

@@ -1,12 +1,18 @@
 """Ranking inside groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from swathkit.operators.lookup import Lookup
 from swathkit.runtime import materialize
 
+# Values are first counted in this many bins per doubling. A bin then holds some 100,000 32-bit floats at most.
+_BINS_PER_OCTAVE = 128
+_LEAST_EXPONENT = -1075
+
 
 def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each group.
@@ -38,3 +44,33 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], ind
     )
     numbered = ranged.join(shifts, [*keys, "_range"]).withColumn(index, F.col("_serial") + F.col("_shift"))
     return numbered.drop("_range", "_serial", "_shift")
+
+
+def exact_quantiles(
+    frame: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, Fraction], spread_by: str
+) -> DataFrame:
+    """For each group and named level, the finite ``value`` at that share of the group's count, rounded up, from 1.
+
+    Nothing is sorted but counts. One pass counts the values in coarse bins, which tells the bin of each quantile, and
+    a second counts the distinct values in those bins only.
+    """
+
+    def holding_the_rank(counts: DataFrame, order: str) -> DataFrame:
+        before = F.sum("count").over(Window.partitionBy(*keys, "_level").orderBy(order)) - F.col("count")
+        return counts.withColumn("_rank", F.col("_rank") - before).where("_rank BETWEEN 1 AND count").drop("count")
+
+    magnitude = F.floor((F.log2(F.abs(value)) - _LEAST_EXPONENT) * _BINS_PER_OCTAVE)
+    binned = frame.withColumn("_bin", F.coalesce(F.signum(value).cast("bigint") * magnitude, F.lit(0)))
+    shares = ", ".join(f"'{name}', {level.numerator}, {level.denominator}" for name, level in levels.items())
+    bins = (
+        binned.groupBy(*keys, "_bin")
+        .count()
+        .selectExpr("*", f"stack({len(levels)}, {shares}) AS (_level, _above, _below)")
+        .withColumn("_total", F.sum("count").over(Window.partitionBy(*keys, "_level")))
+        .selectExpr(*keys, "_bin", "count", "_level", "(_total * _above + _below - 1) div _below AS _rank")
+    )
+    near = Lookup.of(holding_the_rank(bins, "_bin"), [*keys, "_bin"]).join_to(binned, spread_by)
+    found = holding_the_rank(near.groupBy(*keys, "_level", "_rank", value).count(), value)
+    return found.groupBy(*keys).agg(
+        *(F.max(F.when(F.col("_level") == name, F.col(value))).alias(name) for name in levels)
+    )

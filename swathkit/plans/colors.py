@@ -1,58 +1,90 @@
-"""Colouring the finished images."""
+"""Colouring the finished images. ``colors`` changes the limits, the number of stops and the wrap rate."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from swathkit.functions.colors import AMPLITUDE, COHERENCE, PHASE, Scale, is_kind
+from swathkit.functions.colors import AMPLITUDE, COHERENCE, PHASE, ColorOptions, Scale, is_kind
 from swathkit.operators import coloring
+from swathkit.operators.lookup import Lookup
 from swathkit.operators.products import PRODUCT_KEYS, distinct_lines, pixels
-from swathkit.runtime import output_folder, run_together
+from swathkit.runtime import materialize, output_folder, run_together
 from swathkit.sinks.products import write_color_stops
-from swathkit.sinks.tables import write_and_reopen
+from swathkit.sinks.tables import write_and_reopen, write_table
 from swathkit.sources.tables import read_table
 
+USUAL = ColorOptions()
 
-def write_color_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def write_color_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, colors: ColorOptions = USUAL
+) -> DataFrame:
     """Save the ``.cpt`` table with which viewers colour each kind of product, and return its stops."""
-    stops = coloring.color_stops(read_table(spark, data_dir, "color_ramps"))
+    stops = coloring.color_stops(read_table(spark, data_dir, "color_ramps"), colors.scales(), colors.n_stops)
     write_color_stops(stops, output_folder(spark, output_dir, "write_color_tables"))
     return stops
 
 
-def product_coloring_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def product_coloring_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, colors: ColorOptions = USUAL
+) -> DataFrame:
     """Colour every product by its kind, and return each one's pixel counts and channel sums.
 
     Saves the table ``colored_lines``, with lists of red, green, blue and alpha per image line, and the colour tables.
     """
     folder = output_folder(spark, output_dir, "product_coloring_job")
     lines = distinct_lines(read_table(spark, data_dir, "product_lines"))
-    colored = coloring.colorize_lines(lines, read_table(spark, data_dir, "color_ramps"))
+    colored = coloring.colorize_lines(lines, read_table(spark, data_dir, "color_ramps"), colors.scales())
     saved, _ = run_together(
         spark,
         lambda: write_and_reopen(colored, folder, "colored_lines"),
-        lambda: write_color_tables(spark, data_dir, folder),
+        lambda: write_color_tables(spark, data_dir, folder, colors=colors),
     )
     return coloring.color_totals(saved)
 
 
+def batch_color_stretch_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, colors: ColorOptions = USUAL
+) -> DataFrame:
+    """Colour all of a batch's images of one kind on one scale, so that they compare; return each one's totals.
+
+    The scale runs from the sample at 2% to that at 98% unless limits are given. Saves the table ``colored_lines``, the
+    colour tables under ``color_tables/BATCH_ID``, and ``products_without_request``, which stay uncoloured.
+    """
+    folder = output_folder(spark, output_dir, "batch_color_stretch_job")
+    names = ("product_lines", "pair_requests", "color_ramps")
+    lines, requests, ramps = (read_table(spark, data_dir, name) for name in names)
+    batched = materialize(coloring.with_batches(lines, requests))
+    limits = Lookup.of(coloring.batch_limits(batched, colors), coloring.STRETCH_KEYS)
+    stops = coloring.color_stops(ramps, coloring.stretched_scales(colors), colors.n_stops, limits.table.dropna())
+    orphans = batched.where(F.isnull("batch_id")).select(*PRODUCT_KEYS).distinct()
+    saved, *_ = run_together(
+        spark,
+        lambda: write_and_reopen(coloring.stretch_lines(batched, limits, ramps, colors), folder, "colored_lines"),
+        lambda: write_color_stops(stops, f"{folder}/color_tables", "batch_id"),
+        lambda: write_table(orphans, folder, "products_without_request"),
+    )
+    return coloring.stretch_totals(saved)
+
+
 def _colored_pixels(spark: SparkSession, data_dir: str, scale: Scale) -> DataFrame:
     lines = read_table(spark, data_dir, "product_lines").where(is_kind(scale.ramp))
     values = pixels(distinct_lines(lines).select(*PRODUCT_KEYS, "row_no", "samples"))
     return coloring.colorize(values, read_table(spark, data_dir, "color_ramps"), scale).drop("value")
 
 
-def colorize_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+def colorize_coherence(spark: SparkSession, data_dir: str, *, colors: ColorOptions = USUAL) -> DataFrame:
     """Give each coherence pixel its colour on a linear scale."""
-    return _colored_pixels(spark, data_dir, COHERENCE)
+    return _colored_pixels(spark, data_dir, colors.scale(COHERENCE))
 
 
-def colorize_amplitude(spark: SparkSession, data_dir: str) -> DataFrame:
+def colorize_amplitude(spark: SparkSession, data_dir: str, *, colors: ColorOptions = USUAL) -> DataFrame:
     """Give each amplitude pixel its grey on a log scale, since echoes span orders of magnitude."""
-    return _colored_pixels(spark, data_dir, AMPLITUDE)
+    return _colored_pixels(spark, data_dir, colors.scale(AMPLITUDE))
 
 
-def colorize_wrapped_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+def colorize_wrapped_phase(spark: SparkSession, data_dir: str, *, colors: ColorOptions = USUAL) -> DataFrame:
     """Give each unwrapped phase pixel its colour in fringes, each of which is half a wavelength of motion."""
-    return _colored_pixels(spark, data_dir, PHASE)
+    return _colored_pixels(spark, data_dir, colors.scale(PHASE))
 
 
 def approx_color_stretch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,10 @@
 """The files that are published beside the images: colour tables and STAC items."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swathkit.functions import geometry
-from swathkit.functions.colors import SCALES, Scale
+from swathkit.functions.colors import SCALES
 from swathkit.functions.formats import fill, float_literal, json_object
 from swathkit.functions.names import product_path
 from swathkit.sinks.documents import write_files
@@ -14,13 +12,15 @@ from swathkit.sinks.documents import write_files
 NO_DATA_LINE = "nv 0 0 0 0\n"
 
 
-def write_color_stops(stops: DataFrame, folder: str, scales: Sequence[Scale] = SCALES) -> None:
-    """Write each scale's stops as a ``.cpt`` file of ``value red green blue`` lines."""
+def write_color_stops(stops: DataFrame, folder: str, key: str | None = None) -> None:
+    """Write each ramp's stops as a ``.cpt`` file of ``value red green blue`` lines, in a folder per ``key``."""
+    keys = [key] if key else []
     stop = fill("{} {} {} {}\n", float_literal(F.col("stop_value")), "red", "green", "blue")
     numbered = F.struct("stop_no", F.coalesce(stop, F.lit(NO_DATA_LINE)).alias("line"))
-    tables = stops.groupBy("ramp").agg(F.sort_array(F.collect_list(numbered)).alias("stops"))
-    name = F.coalesce(*(F.when(F.col("ramp") == scale.ramp, scale.table_name) for scale in scales))
-    write_files(tables, folder, (name, F.array_join("stops.line", "")))
+    tables = stops.groupBy(*keys, "ramp").agg(F.sort_array(F.collect_list(numbered)).alias("stops"))
+    name = F.coalesce(*(F.when(F.col("ramp") == scale.ramp, scale.table_name) for scale in SCALES))
+    file = F.concat_ws("/", *keys, name), F.array_join("stops.line", "")
+    write_files(tables, folder, file, file_set="color-tables" if key else None)
 
 
 def write_stac_items(items: DataFrame, folder: str) -> None:
@@ -44,4 +44,5 @@ def write_stac_items(items: DataFrame, folder: str) -> None:
         links=F.array().cast("array<string>"),
         assets=F.struct(asset.alias("image")),
     )
-    write_files(items.withColumn("box", geometry.box_of_sides()), folder, (product_path(".json"), item))
+    boxed = items.withColumn("box", geometry.box_of_sides())
+    write_files(boxed, folder, (product_path(".json"), item), file_set="items")

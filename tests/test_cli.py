@@ -5,7 +5,7 @@ import shlex
 import pytest
 
 from swathkit import cli
-from tests.support.rows import collection, feature, granule, orbit_file, read_rows, roi, scene
+from tests.support.rows import COHERENCE, collection, feature, granule, orbit_file, product, read_rows, roi, scene
 
 SCENES = [scene("a"), scene("b", "2020-01-14 03:04:05"), scene("c", relative_orbit="8")]
 
@@ -47,6 +47,34 @@ def test_plans_save_their_result(run, tables, out):
     assert [row["granule_name"] for row in read_rows(out, "result")] == [SCENES[1]["granule_name"]]
 
 
+def test_the_saved_bounds_of_an_inventory_serve_as_a_region(run, tables, out):
+    places = f"--input {tables(scenes=SCENES, rois=[roi(7)])} --output {out}"
+    assert run(f"write_roi_bounds {places}") == 0
+    assert run(f"inventory {places} --region {out}/7/snwe.json") == 0
+    assert (out / "inventories/1/snwe.json").read_text() == (out / "7/snwe.json").read_text()
+
+
+def test_orbits_are_matched_from_a_saved_listing_or_page(run, tables, tmp_path, out):
+    name = orbit_file("2020-01-14")
+    (tmp_path / "orbits.txt").write_text(name)
+    (tmp_path / "orbits.html").write_text(f"<a href={name}>file</a>")
+    places = f"--input {tables(scenes=SCENES[1:2])} --output {out}"
+    for command, file in (("match_precise_orbits", "orbits.txt"), ("match_orbits_from_page", "orbits.html")):
+        assert run(f"{command} {places} --files {tmp_path / file} --base-url https://{command}.example") == 0
+        assert [row["orbit_url"] for row in read_rows(out, "result")] == [f"https://{command}.example/{name}"]
+    assert run(f"extract_orbit_links {places} --files {tmp_path}/orbits.html") == 0
+    assert [row["href"] for row in read_rows(out, "result")] == [name]
+
+
+def test_colours_take_limits_stops_and_a_wrap_rate(run, tables, out):
+    places = f"--input {tables(product_lines=product(1, COHERENCE, [[0.25]]))} --output {out}"
+    assert run(
+        f"product_coloring_job {places} --limits coherence 0 0.5 --limits phase -1 1 --stops 2 --wrap-rate 4"
+    ) == 0
+    assert [row["sum_red"] for row in read_rows(out, "result")] == [128]
+    assert (out / "unwrapped-phase-cog.cpt").read_text() == "-1.0 192 63 3\n1.0 64 191 3\nnv 0 0 0 0\n"
+
+
 def test_swapped_bounds_are_an_error(run, out, capsys):
     assert run(f"search_catalog --output {out} --bounds 1 0 0 1") == 1
     assert "south <= north" in capsys.readouterr().err
