@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swathkit.operators import products, stacks
+from swathkit.operators.lookup import Lookup
 from swathkit.operators.patches import find_patches
+from swathkit.operators.zonal import region_statistics
 from swathkit.plans.inputs import requests
 from swathkit.runtime import materialize, output_folder
 from swathkit.sinks.geotiff import write_geotiffs
@@ -40,6 +42,15 @@ def color_geotiff_export(spark: SparkSession, data_dir: str, output_dir: str | N
     return write_geotiffs(_lines(spark, data_dir), folder, ramps=read_table(spark, data_dir, "color_ramps"))
 
 
+def roi_product_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every image inside each region's box, to follow a site's phase, coherence and brightness."""
+    measured = region_statistics(_lines(spark, data_dir), read_table(spark, data_dir, "rois"))
+    dates = requests(spark, data_dir).select("pair_id", "reference_date", "secondary_date")
+    leading = ["roi_id", *products.PRODUCT_KEYS, "reference_date", "secondary_date"]
+    dated = Lookup.of(dates, ["pair_id"]).join_to(measured, "roi_id", "left")
+    return dated.select(*leading, *dated.drop(*leading).columns)
+
+
 def stack_mean_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average each pixel's coherence over its batch, to find the ground that stays reliable."""
     return stacks.mean_coherence(_lines(spark, data_dir), read_table(spark, data_dir, "pair_requests"))
