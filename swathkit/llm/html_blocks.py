@@ -7,6 +7,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import compress
 
 # The zones of a page, from the least to the most likely to hold the article.
 FURNITURE, BESIDE_ARTICLE, UNMARKED, IN_ARTICLE = range(4)
@@ -177,10 +178,14 @@ class _Page:
             region.is_furniture = not wraps_article
         is_furniture = [bool(block.element.region and block.element.region.is_furniture) for block in self.blocks]
         in_article = [block.element.in_article and not aside for block, aside in zip(self.blocks, is_furniture)]
-        rest = BESIDE_ARTICLE if any(in_article) else UNMARKED
-        return [
-            FURNITURE if aside else IN_ARTICLE if inside else rest for aside, inside in zip(is_furniture, in_article)
-        ]
+        # Some sites mark only their teasers as articles. The real one has the title, or most of the words.
+        marked = list(compress(self.blocks, in_article))
+        prose_words = page_words - sum(block.words for block in compress(self.blocks, is_furniture))
+        has_title = any(block.element.tag == "h1" for block in marked)
+        if not has_title and 2 * sum(block.words for block in marked) <= prose_words:
+            return [FURNITURE if aside else UNMARKED for aside in is_furniture]
+        places = zip(is_furniture, in_article)
+        return [FURNITURE if aside else IN_ARTICLE if inside else BESIDE_ARTICLE for aside, inside in places]
 
 
 def text_blocks(source: str) -> tuple[list[str], list[tuple[float, ...]]]:

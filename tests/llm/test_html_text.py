@@ -21,6 +21,8 @@ PAGES = {
     f"<body class='has-sidebar'><form><div class=menu>Home</div><article>{ARTICLE}</article></form>": MAIN_TEXT,
     f"{LINKS}{ARTICLE}{LINKS}<div>All rights reserved</div>": MAIN_TEXT,
     f"<div class='cookie-bar'>{OTHER}</div>{LINKS}{ARTICLE}<aside>{OTHER}</aside>": MAIN_TEXT,
+    f"{LINKS}{ARTICLE}<article><a href=next>Read on</a></article><article>Teaser</article>": MAIN_TEXT,
+    f"<article><h1><a href=self>A title</a></h1>{FIRST}</article>": f"A title\n{FIRST}",
     "<article><p class=notice>Closed today<p>One<p><b>Two<br>lines<p>cut o": "One\nTwo lines\ncut o",
     "<article>" + "<div>deep" * 50_000: "\n".join(["deep"] * 50_000),
     LINKS: "",
