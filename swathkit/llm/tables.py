@@ -12,7 +12,12 @@ SCHEMAS = {
 }
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
 def read_corpus(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """The given columns of a table, or all of them, in enough partitions to keep every core busy."""
-    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    table = stored_table(spark, data_dir, name)
     return spread(table.select(*columns) if columns else table)
