@@ -16,9 +16,18 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny jobs, whose time goes into allocating pages and compiling code.
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
     # As on a cluster, a task that fails gets another attempt.
-    session = build_session("swathkit-tests", "local[*,2]", {**settings, "spark.ui.showConsoleProgress": "false"})
+    session = build_session("swathkit-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
