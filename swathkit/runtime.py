@@ -55,6 +55,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_table(frame: DataFrame, name: str) -> DataFrame:
+    """Like :func:`materialize`, but as a new Parquet table, of which each reader loads only its columns."""
+    path = output_folder(frame.sparkSession, None, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal a freshly read table out to all cores if it has too few splits to keep them busy.
 
