@@ -2,6 +2,7 @@
 
 import hashlib
 import html
+import os
 import re
 import zlib
 from collections import Counter
@@ -25,6 +26,12 @@ from tests.llm.test_repeats import without_repeats
 from tests.support.compare import assert_same_rows, tuples
 
 
+@pytest.fixture
+def data_dir(request) -> str:
+    """The stored tables as they are; only the radar tables are ever scrambled."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--data-set"))
+
+
 def stored(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
