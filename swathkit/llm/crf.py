@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from swathkit.llm.arrays import ranges, starts_of
+from swathkit.llm.arrays import ranges, scramble, starts_of
 
 # A token's label is scored from the features of the tokens at these distances.
 CONTEXT = (-3, -2, -1, 0, 1, 2)
@@ -106,10 +106,11 @@ class Crf:
             return np.empty(0, np.int64)
         rows = np.searchsorted(self.features, features)
         rows[self.features.take(rows, mode="clip") != features] = len(self.features)
-        shape = (len(self.features) + 1,) * rows.shape[1]
-        distinct, kinds = np.unique(np.ravel_multi_index(rows.T, shape), return_inverse=True)
+        distinct, kinds = np.unique(scramble(rows.view(np.uint64)).sum(axis=1), return_inverse=True)
+        one_of_each = np.empty(len(distinct), np.int64)
+        one_of_each[kinds] = np.arange(len(kinds))
         batch = _Batch(lengths)
-        scores = _scores(self.weights, np.column_stack(np.unravel_index(distinct, shape)), kinds, batch)
+        scores = _scores(self.weights, rows[one_of_each], kinds, batch)
         return viterbi(scores, self.transitions, batch)[batch.places]
 
     @classmethod
