@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from swathkit.llm.frames import text_or_empty
 
 # Thai, kana and Chinese characters are written without spaces, so each counts as a word.
-_UNSPACED = r"\x{0E00}-\x{0E7F}\x{3040}-\x{9FFF}"
-_WORD = rf"[^\s{_UNSPACED}]+|\S"
+_UNSPACED = r"[\x{0E00}-\x{0E7F}\x{3040}-\x{9FFF}]"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -37,21 +36,27 @@ def closed_syncmers(text: Column, k: int = 6, s: int = 2) -> Column:
     if not 0 < s < k - 1:
         raise ValueError("The inner runs must be at least two words shorter than the k-mers, and not empty.")
 
-    def anchor(position: Column, words: Column) -> Column:
-        return F.struct(position.alias("position"), F.hash(words).alias("hash"))
+    def anchor(position: Column, *parts: Column) -> Column:
+        return F.struct(position.alias("position"), F.hash(*parts).alias("hash"))
 
-    def closed_places(runs: Column) -> Column:
+    def syncmers(runs: Column) -> Column:
         def is_closed(place: Column) -> Column:
-            return F.least(runs[place], runs[place + (k - s)]) <= F.array_min(F.slice(runs, place + 2, k - s - 1))
+            inner = [runs[place + skip] for skip in range(1, k - s)]
+            return F.least(runs[place], runs[place + (k - s)]) <= (F.least(*inner) if inner[1:] else inner[0])
 
-        return F.filter(_places(runs, k - s + 1), is_closed)
+        def at(place: Column) -> Column:
+            return anchor(place, *(runs[place + skip] for skip in (*range(0, k - s, s), k - s)))
+
+        return F.transform(F.filter(_places(runs, k - s + 1), is_closed), at)
 
     def anchors(words: Column) -> Column:
-        runs = F.transform(_places(words, s), lambda place: F.xxhash64(*(words[place + i] for i in range(s))))
-        found = F.transform(_let(runs, closed_places), lambda place: anchor(place, F.slice(words, place + 1, k)))
+        def run(first: Column, place: Column) -> Column:
+            return F.xxhash64(first, *(words[place + skip] for skip in range(1, s)))
+
+        found = _let(F.transform(F.slice(words, 1, F.greatest(F.size(words) - (s - 1), F.lit(0))), run), syncmers)
         return _let(found, lambda some: F.when(F.size(some) > 0, some).otherwise(F.array(anchor(F.lit(0), words))))
 
-    return _let(F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), lambda word: F.xxhash64(word)), anchors)
+    return _let(F.array_remove(F.split(F.regexp_replace(text, _UNSPACED, " $0 "), r"\s"), ""), anchors)
 
 
 def with_anchors(

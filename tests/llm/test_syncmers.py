@@ -11,7 +11,7 @@ from tests.support.compare import tuples
 def test_anchors_are_the_kmers_whose_least_run_is_at_an_edge(spark):
     text = words(1, 300) + ["same"] * 12
     pairs = small_table(spark, zip(text, text[1:]), "a string, b string")
-    runs = [value for (value,) in tuples(pairs.select(F.xxhash64(F.xxhash64("a"), F.xxhash64("b"))))]
+    runs = [value for (value,) in tuples(pairs.select(F.xxhash64("a", "b")))]
     expected = [n for n in range(len(text) - 5) if min(runs[n], runs[n + 4]) == min(runs[n : n + 5])]
     anchors = with_anchors(documents(spark, [" ".join(text)])).first().anchors
     assert [anchor.position for anchor in anchors] == expected
@@ -29,7 +29,8 @@ def test_a_passage_is_found_at_its_shift_in_any_context(spark):
     ]
     table = small_table(spark, pairs, "a string, b string")
     table = table.select(closed_syncmers(F.col("a")).alias("a"), closed_syncmers(F.col("b")).alias("b"))
-    shifts, likenesses = zip(*tuples(table.select(positional_match(table.a, table.b)["shift"], likeness(table.a, table.b))))
+    compared = table.select(positional_match(table.a, table.b)["shift"], likeness(table.a, table.b))
+    shifts, likenesses = zip(*tuples(compared))
     assert shifts == (37, -47, 0, None, 2)
     assert 0.3 < likenesses[0] < 0.7 and likenesses[2:4] == (1, 0)
 
