@@ -5,20 +5,24 @@ from pyspark.sql import functions as F
 
 from swathkit.functions.names import PLATFORMS
 from swathkit.functions.values import first_reason
-from swathkit.operators.ranking import first_per_group
 from swathkit.sources.records import accepted, is_readable
 
 
 def last_replies(replies: DataFrame) -> DataFrame:
-    """The reply that counts for each search and satellite. Earlier ones need not even be parsed."""
-    known = replies.where(F.col("satellite").isin(*PLATFORMS))
-    return first_per_group(known, ["search_id", "satellite"], [F.desc("fetched_at"), F.desc("reply_id")])
+    """The reply that counts for each search and satellite. Earlier ones need not even be parsed.
+
+    They are reduced in every task and then shuffled by search, which also serves the steps below.
+    """
+    reply, recency = F.struct(*replies.drop("search_id").columns), F.struct("fetched_at", "reply_id")
+    lasts = (F.max_by(reply, F.when(F.col("satellite") == code, recency)) for code in PLATFORMS)
+    searches = replies.groupBy("search_id").agg(F.array_compact(F.array(*lasts)).alias("last"))
+    return searches.select("search_id", F.inline("last"))
 
 
 def check_searches(rows: DataFrame) -> DataFrame:
     """Add ``search_failure`` to the parsed rows of last replies: null if both satellites answered readably.
 
-    The windows here and in :func:`merge_replies` hold the records of two documents, and share one shuffle.
+    The windows here and in :func:`merge_replies` hold the records of two documents.
     """
     search = Window.partitionBy("search_id")
     failure = first_reason(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from swathkit.operators.lookup import Lookup
-from swathkit.plans import colors, products, search
+from swathkit.plans import colors, inventory, products, search
 from swathkit.plans.inputs import inventory_rows, latest_scenes
 from swathkit.plans.registry import PLANS
 from tests.support.compare import assert_same_rows, tuples
@@ -115,6 +115,11 @@ def test_few_regions_cost_the_catalog_no_second_shuffle(spark, data_dir, plan_of
     assert len(re.findall(r"Arguments: hashpartitioning", plan)) == 1
 
 
+def test_replies_are_merged_with_one_shuffle(spark, data_dir, plan_of):
+    plan = plan_of(inventory.merge_satellite_inventories(spark, data_dir))
+    assert len(re.findall(r"Arguments: hashpartitioning", plan)) == 1
+
+
 def test_documents_are_parsed_once_however_they_are_filtered(spark, data_dir, plan_of):
     rows = inventory_rows(spark, data_dir)
     filtered = rows.where("reject_reason IS NULL AND orbit_code > 0 AND size(shape) > 1")
