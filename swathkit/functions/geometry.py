@@ -143,13 +143,25 @@ def box_reaches_left_sql(x1: str, y1: str, x2: str, y2: str, box: str) -> str:
     return f"greatest({rise}) >= least({run})"
 
 
+def _holds_corner_sql(part: str, box: str) -> str:
+    return f"{_crossings_sql(f'{part}.edges', f'{box}.west', f'{box}.south')} % 2 = 1"
+
+
+def _edge_in_box_sql(part: str, box: str) -> str:
+    return f"""exists({part}.edges, e -> {_edge_near_box_sql("e", box)}
+        AND {box_reaches_left_sql("e.x1", "e.y1", "e.x2", "e.y2", box)}
+        AND {box_reaches_left_sql("e.x2", "e.y2", "e.x1", "e.y1", box)})"""
+
+
 def meets_box(parts: str, box: str) -> Column:
     """Whether any of the prepared polygons holds a corner of the box, or has an edge that runs through the box."""
-    return F.expr(f"""exists({parts}, p -> {boxes_meet_sql("p.box", box)} AND (
-        {_crossings_sql("p.edges", f"{box}.west", f"{box}.south")} % 2 = 1
-        OR exists(p.edges, e -> {_edge_near_box_sql("e", box)}
-            AND {box_reaches_left_sql("e.x1", "e.y1", "e.x2", "e.y2", box)}
-            AND {box_reaches_left_sql("e.x2", "e.y2", "e.x1", "e.y1", box)})))""")
+    touches = f"{_holds_corner_sql('p', box)} OR {_edge_in_box_sql('p', box)}"
+    return F.expr(f"exists({parts}, p -> {boxes_meet_sql('p.box', box)} AND ({touches}))")
+
+
+def surrounds_box(parts: str, box: str) -> Column:
+    """Whether the whole box lies inside one of the prepared polygons, without touching its edges."""
+    return F.expr(f"exists({parts}, p -> {_holds_corner_sql('p', box)} AND NOT {_edge_in_box_sql('p', box)})")
 
 
 def sectioned_parts(shape: str, edges_per_section: int = 32) -> Column:

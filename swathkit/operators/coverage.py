@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swathkit.functions.geometry import surrounds_box
 from swathkit.functions.values import clamp
 from swathkit.operators.catalog import PASS_KEYS
 from swathkit.operators.dissolve import dissolve_footprints, measure, merge_tiles
@@ -18,16 +19,25 @@ _NO_AREA = 1e-11
 
 
 def coverage_by_date(matches: DataFrame) -> DataFrame:
-    """The share of each region's box that a pass covers with all its frames, and with its best single frame."""
-    sized = matches.withColumn("box_area", F.expr("(box.east - box.west) * (box.north - box.south)"))
+    """The share of each region's box that a pass covers with all its frames, and with its best single frame.
+
+    Most frames hold a region's whole box. Only the others are clipped and united.
+    """
     keys = ["roi_id", *PASS_KEYS, "box_area"]
-    covers = measure(dissolve_footprints(sized.where("box_area > 0"), keys, within="box"), keys)
-    return covers.selectExpr(
-        "roi_id",
-        *PASS_KEYS,
-        "n_shapes AS n_frames",
-        "least(area / box_area, 1D) AS covered_share",
-        "least(greatest(largest_area, 0D), area, box_area) / box_area AS best_frame_share",
+    sized = matches.withColumn("box_area", F.expr("(box.east - box.west) * (box.north - box.south)"))
+    cutting = F.when(~surrounds_box("parts", "box"), F.col("shape")).alias("shape")
+    frames = materialize(sized.where("box_area > 0").select(*keys, "box", cutting))
+    united = measure(dissolve_footprints(frames.where(F.isnotnull("shape")), keys, within="box"), keys)
+    shares = united.selectExpr(
+        *keys,
+        "n_shapes",
+        "least(area / box_area, 1D) AS covered",
+        "least(greatest(largest_area, 0D), area, box_area) / box_area AS best",
+    ).union(frames.where(F.isnull("shape")).selectExpr(*keys, "1L", "1D", "1D"))
+    return shares.groupBy("roi_id", *PASS_KEYS).agg(
+        F.sum("n_shapes").alias("n_frames"),
+        F.max("covered").alias("covered_share"),
+        F.max("best").alias("best_frame_share"),
     )
 
 
