@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from swathkit.runtime import output_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty(column: str) -> Column:
@@ -19,6 +20,12 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session has chosen a size. A worker copies each batch."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def packed(frame: DataFrame, **columns: Column) -> DataFrame:
     """The named ``columns``, and all of the caller's inside the struct ``row``, where no working name can clash."""
     return frame.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in columns.items()))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from swathkit.llm.arrays import portions
 from swathkit.llm.decision_tree import Tree, grow_tree, predict
-from swathkit.llm.frames import small_table, text_or_empty
+from swathkit.llm.frames import small_table, text_or_empty, use_small_batches
 from swathkit.llm.html_blocks import FEATURES, text_blocks
 
 _PAGE_BREAK, _MAIN_MARK = "<!-- page -->", "¶"
@@ -63,6 +63,7 @@ def extract_main_text(pages: DataFrame, tree: Tree, html_column: str = "html", t
     page that is cut off gives what it has. Rows are judged alone, so repeated rows agree and an empty table stays
     empty. A column named ``text_column`` is replaced.
     """
+    use_small_batches(pages.sparkSession)
 
     def main_texts(sources: pa.Array) -> pa.Array:
         blocks, features = _blocks_of(sources.to_pylist())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swathkit.llm.arrays import FIRST_BYTES, GOLDEN, Texts, changes, eight_bytes, list_array, portions, scramble
-from swathkit.llm.frames import saved, text_or_empty, with_fields
+from swathkit.llm.frames import saved, text_or_empty, use_small_batches, with_fields
 from swathkit.operators.lookup import Lookup
 
 UNDETERMINED = "und"
@@ -178,6 +178,7 @@ def train_language_model(
     The sample is balanced between the languages, counts copies once, and takes 4 KB per text however long that is. Rows
     without a language or without a letter are not used. If none is left, the model knows no language.
     """
+    use_small_batches(documents.sparkSession)
     text = F.make_valid_utf8(text_or_empty(text_column))
     labelled = documents.select(F.col(language_column).cast("string").alias("lang"), text.alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
@@ -207,6 +208,7 @@ def identify_languages(
     ``und`` with score 0. Tied languages go to the first by name. Rows are judged alone, so repeated rows agree and an
     empty table stays empty. The added columns replace any of the same name.
     """
+    use_small_batches(documents.sparkSession)
 
     @F.arrow_udf("lang_pred string, score double, accepted boolean")
     def predict(texts: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from swathkit.llm.alignment import within_edits
 from swathkit.llm.arrays import list_array, portions, ranges, starts_of
-from swathkit.llm.frames import packed, saved, text_or_empty
+from swathkit.llm.frames import packed, saved, text_or_empty, use_small_batches
 from swathkit.llm.order_minhash import OrderMinHash
 from swathkit.operators.components import connected_components, to_components
 from swathkit.operators.lookup import Lookup
@@ -173,6 +173,7 @@ def near_duplicate_classes(
     their words are equal. Rows that repeat an id are one document, which is linked by any of its texts. Rows without an
     id are left out, other columns are ignored, and an empty table gives no rows.
     """
+    use_small_batches(documents.sparkSession)
     texts = documents.select(
         F.col(id_column).cast("bigint").alias("id"), text_or_empty(text_column).alias("text")
     ).dropna()

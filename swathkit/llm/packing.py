@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swathkit.llm.arrays import portions
-from swathkit.llm.frames import line_up, packed, saved, small_table, text_or_empty, unpacked
+from swathkit.llm.frames import line_up, packed, saved, small_table, text_or_empty, unpacked, use_small_batches
 from swathkit.llm.pack_patterns import Slot, shortest_pack_first, slots
 from swathkit.llm.tokens import Encoder, read_tokenizer
 
@@ -37,6 +37,7 @@ def cut_into_pieces(
     A null or empty text is the end id alone. Repeated rows and rows without an id each give their own pieces. Other
     columns are ignored, and an empty table gives no pieces.
     """
+    use_small_batches(documents.sparkSession)
     definition = read_tokenizer(tokenizer_path)
 
     def pieces_of(doc_id: int | None, ids: np.ndarray) -> Iterator[tuple]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from swathkit.llm.arrays import Texts, changes, portions, starts_of
 from swathkit.llm.crf import OUTSIDE, Crf
-from swathkit.llm.frames import small_table, text_or_empty
+from swathkit.llm.frames import small_table, text_or_empty, use_small_batches
 from swathkit.llm.pii_patterns import BASE_KINDS, base_spans
 from swathkit.llm.word_shapes import FEATURES, Tokens
 
@@ -119,6 +119,7 @@ def find_personal_data(documents: DataFrame, tagger: PiiTagger, text_column: str
     empty text has none. Rows are judged alone, so repeated rows agree and an empty table stays empty. A column
     ``spans`` is replaced.
     """
+    use_small_batches(documents.sparkSession)
 
     @F.arrow_udf(_SPANS)
     def find(texts: pa.Array) -> pa.Array:
@@ -141,6 +142,7 @@ def mask_personal_data(documents: DataFrame, tagger: PiiTagger, text_column: str
 
     Overlapping spans become one mask, of the first kind. A null text stays null.
     """
+    use_small_batches(documents.sparkSession)
 
     @F.arrow_udf("string")
     def mask(texts: pa.Array) -> pa.Array:

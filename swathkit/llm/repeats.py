@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swathkit.llm.arrays import GOLDEN, Texts, changes, eight_bytes, list_array, portions, ranges, scramble
-from swathkit.llm.frames import packed, saved, text_or_empty, with_fields
+from swathkit.llm.frames import packed, saved, text_or_empty, use_small_batches, with_fields
 from swathkit.llm.suffix_sort import PERIOD, SuffixSorter, in_a_tie
 from swathkit.operators.lookup import Lookup
 
@@ -204,6 +204,7 @@ def remove_repeats(
     """
     if min_length < 2 * PERIOD:
         raise ValueError(f"Repeats must be at least {2 * PERIOD} bytes long.")
+    use_small_batches(documents.sparkSession)
     text = text_or_empty(text_column).cast("binary")
     rows = packed(documents, id=F.coalesce(F.col(id_column).cast("bigint"), F.xxhash64(text)), version=F.hash(text))
     own_text = text_or_empty(f"row.{text_column}").cast("binary")
