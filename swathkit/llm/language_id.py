@@ -58,8 +58,8 @@ class _Subwords:
         owners = np.arange(len(seeds))[:, None]
         return np.stack(self.buckets(self.texts.starts[owners] + skips % self.lengths[owners], owners), axis=-1)
 
-    def mean(self, table: np.ndarray) -> np.ndarray:
-        """The mean of the table's rows over all subwords of each text."""
+    def total(self, table: np.ndarray) -> np.ndarray:
+        """The sum of the table's rows over all subwords of each text."""
         sums = np.zeros((len(self.lengths), table.shape[1]))
         for begin in range(0, len(self.texts.data), _CHUNK_BYTES):
             positions = np.arange(begin, min(begin + _CHUNK_BYTES, len(self.texts.data)))
@@ -67,7 +67,7 @@ class _Subwords:
             rows = sum(table.take(buckets, axis=0) for buckets in self.buckets(positions, owners))
             heads = np.flatnonzero(changes(owners))
             sums[owners[heads]] += np.add.reduceat(rows.astype(np.float64), heads)
-        return sums / (len(_SUBWORD_BYTES) * self.lengths[:, None])
+        return sums
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -100,10 +100,11 @@ class Calibration:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``logits`` holds each bucket's embedding times the softmax weights; averaging commutes with that product."""
+    """An embedding for each bucket of subwords, and the softmax ``weights`` that turn their mean into ``languages``."""
 
     languages: tuple[str, ...]
-    logits: np.ndarray
+    embeddings: np.ndarray
+    weights: np.ndarray
     calibration: Calibration
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -111,14 +112,15 @@ class LanguageModel:
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
         subwords = _Subwords(texts)
-        probabilities = self.calibration.probabilities(subwords.mean(self.logits), subwords.lengths)
+        logits = subwords.total(self.embeddings) @ self.weights / (len(_SUBWORD_BYTES) * subwords.lengths[:, None])
+        probabilities = self.calibration.probabilities(logits, subwords.lengths)
         has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         best = np.array(self.languages)[probabilities.argmax(axis=1)]
         return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, probabilities.max(axis=1), 0)
 
 
-def _descend(examples: np.ndarray, labels: np.ndarray, n_languages: int, steps: int, seed: int) -> np.ndarray:
-    """Fit embeddings and softmax weights by stochastic gradient descent, and return their product.
+def _descend(examples: np.ndarray, labels: np.ndarray, n_languages: int, steps: int, seed: int) -> list[np.ndarray]:
+    """Fit embeddings and softmax weights by stochastic gradient descent.
 
     Embeddings start at zero, so subwords that were never seen, such as those of another script, favour no language.
     """
@@ -138,8 +140,10 @@ def _descend(examples: np.ndarray, labels: np.ndarray, n_languages: int, steps:
         cells = buckets.reshape(-1, 1) * _DIMENSIONS + np.arange(_DIMENSIONS)
         np.subtract.at(embeddings.ravel(), cells.ravel(), push.ravel())
         weights -= rate / _BATCH * hidden.T @ error
+    # The weights see no more directions than there are languages, so the embeddings keep only those.
+    directions, weights = np.linalg.qr(weights)
     # On a binary grid sums are exact, so a prediction does not depend on how texts are batched.
-    return np.round(embeddings @ weights * 1024) / 1024
+    return [np.round(values * 4096) / 4096 for values in (embeddings @ directions, weights)]
 
 
 def _sample(labelled: DataFrame, max_examples: int) -> pa.Table:
@@ -184,18 +188,19 @@ def train_language_model(
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     sample = _sample(labelled.withColumn("draw", F.xxhash64(F.lit(seed), "text")), max_examples)
     if not len(sample):
-        return LanguageModel((), np.empty((0, 0)), Calibration())
+        return LanguageModel((), np.empty((0, 0)), np.empty((0, 0)), Calibration())
 
     languages, labels = np.unique(sample["lang"].to_pylist(), return_inverse=True)
     examples = sample["buckets"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1, len(_SUBWORD_BYTES))
     held = len(sample) // 5
-    logits = _descend(examples[held:], labels[held:], len(languages), steps, seed)
+    embeddings, weights = _descend(examples[held:], labels[held:], len(languages), steps, seed)
+    hidden = [embeddings[examples[:held, :length]].mean(axis=(1, 2)) for length in _EXAMPLE_LENGTHS]
     calibration = Calibration.fit(
-        np.concatenate([logits[examples[:held, :length]].mean(axis=(1, 2)) for length in _EXAMPLE_LENGTHS]),
+        np.concatenate(hidden) @ weights,
         np.concatenate([np.minimum(sample["length"].to_numpy()[:held], length) for length in _EXAMPLE_LENGTHS]),
         np.tile(labels[:held], len(_EXAMPLE_LENGTHS)),
     )
-    return LanguageModel(tuple(languages.tolist()), logits, calibration)
+    return LanguageModel(tuple(languages.tolist()), embeddings, weights, calibration)
 
 
 def identify_languages(
