@@ -22,7 +22,7 @@ from swathkit.operators.lookup import Lookup
 
 _SEED_BYTES = 32
 # Windows are hashed this many at a time, so that the arrays stay in the processor's cache however long a text is.
-_CHUNK_BITS = 16
+_CHUNK_WINDOWS = 1 << 16
 # Tells rows apart: the id, and a hash of the text in case the id is repeated.
 _DOCUMENT = ["id", "version"]
 _WINDOWS = "id bigint, version int, start int, windows int"
@@ -35,22 +35,22 @@ def _minimizers(data: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarr
     hashes = eight_bytes(data)[: len(data) - 7] * GOLDEN
     for step in (8, 16):
         hashes = ((hashes ^ hashes >> 29)[:-step] + hashes[step:]) * GOLDEN
-    place_bits = (len(data) - 1).bit_length()
+    # With its position in the low half, the least hash of a window also tells where it lies.
     least = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
     covered, wanted = 1, min_length - _SEED_BYTES + 1
     while covered < wanted:
         step = min(covered, wanted - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     firsts = np.flatnonzero(changes(least))
-    return firsts, scramble(hashes[least[firsts] & (1 << place_bits) - 1]).view(np.int64)
+    return firsts, scramble(hashes[least[firsts] & 0xFFFFFFFF]).view(np.int64)
 
 
 def _segments(texts: Texts, min_length: int) -> Iterator[dict[str, np.ndarray]]:
     """The segments of some texts, chunk by chunk. In periodic text, one has many ``occurrences`` of its minimizer."""
     window_ends = np.maximum(texts.ends - min_length + 1, texts.starts)
     borders = np.append(texts.starts, window_ends)
-    for begin in range(0, len(texts.data) - min_length, 1 << _CHUNK_BITS):
-        end = min(begin + (1 << _CHUNK_BITS), len(texts.data) - min_length)
+    for begin in range(0, len(texts.data) - min_length, _CHUNK_WINDOWS):
+        end = min(begin + _CHUNK_WINDOWS, len(texts.data) - min_length)
         firsts, hashes = _minimizers(texts.data[begin : end + min_length - 1], min_length)
         cuts = np.union1d(firsts + begin, borders[(begin < borders) & (borders < end)])
         owners = texts.owners(cuts)
@@ -59,7 +59,6 @@ def _segments(texts: Texts, min_length: int) -> Iterator[dict[str, np.ndarray]]:
         minimizers = hashes[np.searchsorted(firsts + begin, cuts, "right") - 1]
         heads = np.flatnonzero(changes(minimizers) | changes(owners))
         yield {
-            "owner": owners[heads],
             "position": cuts[heads],
             "windows": np.add.reduceat(windows, heads).astype(np.int32),
             "minimizer": minimizers[heads],
@@ -140,7 +139,7 @@ def _find_unique(batches: Iterator[pa.RecordBatch], min_length: int, shard_bytes
 
 
 def _remove_spans(texts: Texts, unique: pa.ListArray, min_length: int) -> pa.StructArray:
-    """What the windows between the ``unique`` ones cover, and what they leave."""
+    """What the windows between the ``unique`` ones cover, and what they leave. The listed runs may overlap."""
     unique_begins, unique_ends = _listed_windows(unique, texts)
     begins = np.sort(np.append(texts.starts, unique_ends))
     ends = np.sort(np.append(unique_begins, np.maximum(texts.ends - min_length + 1, texts.starts)))
@@ -180,6 +179,31 @@ def _by_document(windows: DataFrame) -> DataFrame:
     return windows.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "windows")).alias("unique"))
 
 
+def _unique_windows(texts: DataFrame, min_length: int, shard_bytes: int) -> DataFrame:
+    """The runs of windows that occur once. Listing these, not the repeated ones, spares visiting each copy."""
+    listed = texts.mapInArrow(partial(_list_segments, min_length=min_length), _LISTED_SEGMENTS)
+    census = listed.groupBy("minimizer").agg(
+        (F.sum("occurrences") == 1).alias("alone"),
+        (F.sum(F.col("windows") + min_length) > shard_bytes).alias("crowded"),
+        *(F.any_value(name).alias(name) for name in (*_DOCUMENT, "start", "windows")),
+    )
+    census = census.where("alone OR crowded").withColumn("minimizer", F.when(F.col("crowded"), F.col("minimizer")))
+    census = saved(census, "minimizers")
+    alone = census.where("alone").select(*_DOCUMENT, "start", "windows")
+    crowds = Lookup.of(census.where("crowded").select("minimizer", "crowded"), ["minimizer"])
+
+    segments = texts.join(_by_document(alone), _DOCUMENT, "left").mapInArrow(
+        partial(_cut_out_segments, min_length=min_length), _SEGMENTS
+    )
+    distinct = _split_crowds(_count_copies(segments.withColumn("copies", F.lit(1))), crowds, min_length)
+    unique = (
+        distinct.repartition("minimizer")
+        .sortWithinPartitions("minimizer")
+        .mapInArrow(partial(_find_unique, min_length=min_length, shard_bytes=shard_bytes), _WINDOWS)
+    )
+    return alone.unionByName(saved(unique, "unique-windows"))
+
+
 def remove_repeats(
     documents: DataFrame,
     min_length: int = 200,
@@ -208,28 +232,7 @@ def remove_repeats(
     text = text_or_empty(text_column).cast("binary")
     rows = packed(documents, id=F.coalesce(F.col(id_column).cast("bigint"), F.xxhash64(text)), version=F.hash(text))
     own_text = text_or_empty(f"row.{text_column}").cast("binary")
-    texts = rows.select(*_DOCUMENT, own_text.alias("text"))
-
-    listed = texts.mapInArrow(partial(_list_segments, min_length=min_length), _LISTED_SEGMENTS)
-    census = listed.groupBy("minimizer").agg(
-        (F.sum("occurrences") == 1).alias("alone"),
-        (F.sum(F.col("windows") + min_length) > shard_bytes).alias("crowded"),
-        *(F.any_value(name).alias(name) for name in (*_DOCUMENT, "start", "windows")),
-    )
-    census = census.where("alone OR crowded").withColumn("minimizer", F.when(F.col("crowded"), F.col("minimizer")))
-    census = saved(census, "minimizers")
-    alone = census.where("alone").select(*_DOCUMENT, "start", "windows")
-    crowds = Lookup.of(census.where("crowded").select("minimizer", "crowded"), ["minimizer"])
-
-    segments = texts.join(_by_document(alone), _DOCUMENT, "left").mapInArrow(
-        partial(_cut_out_segments, min_length=min_length), _SEGMENTS
-    )
-    distinct = _split_crowds(_count_copies(segments.withColumn("copies", F.lit(1))), crowds, min_length)
-    unique = (
-        distinct.repartition("minimizer")
-        .sortWithinPartitions("minimizer")
-        .mapInArrow(partial(_find_unique, min_length=min_length, shard_bytes=shard_bytes), _WINDOWS)
-    )
+    unique = _unique_windows(rows.select(*_DOCUMENT, own_text.alias("text")), min_length, shard_bytes)
 
     @F.arrow_udf("removed array<struct<start bigint, end bigint>>, kept binary")
     def remove(texts: pa.Array, unique: pa.Array) -> pa.Array:
@@ -237,5 +240,5 @@ def remove_repeats(
             [_remove_spans(Texts.of(texts[some]), unique[some], min_length) for some in portions(texts)]
         )
 
-    judged = rows.join(_by_document(alone.unionByName(saved(unique, "unique-windows"))), _DOCUMENT, "left")
+    judged = rows.join(_by_document(unique), _DOCUMENT, "left")
     return with_fields(judged, remove(own_text, "unique"), keep="row.*")
