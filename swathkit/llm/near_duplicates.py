@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from swathkit.llm.alignment import within_edits
 from swathkit.llm.arrays import list_array, portions, ranges, starts_of
-from swathkit.llm.frames import packed, saved, text_or_empty, use_small_batches
+from swathkit.llm.frames import packed, saved, text_or_empty, use_small_batches, with_fields
 from swathkit.llm.order_minhash import OrderMinHash
 from swathkit.operators.components import connected_components, to_components
 from swathkit.operators.lookup import Lookup
@@ -25,6 +25,7 @@ from swathkit.operators.ranking import first_per_group
 _TEXT_OVERHEAD = 500
 # Keeps a share of exactly the threshold from being lost to rounding.
 _ROUNDING = 1e-9
+# The graph of links is contracted on the cluster until no more than this many are left for one task.
 _LINKS_PER_TASK = 10_000
 
 
@@ -125,14 +126,12 @@ def _stray_blocks(members: DataFrame, classes: Lookup, block_words: int) -> Data
     return both.withColumn("block", F.col("i") * F.col("n_blocks") + F.col("j"))
 
 
-def _link_circles(members: DataFrame, find_links: Callable[[pa.Table], Iterator], block_words: int) -> Lookup:
-    """The class of every text that has a near duplicate."""
+def _link_circles(members: DataFrame, find_links: Callable[[pa.Table], Iterator], block_words: int) -> DataFrame:
+    """Links ``a``-``b`` that connect all near duplicates among the members of each circle."""
 
     def link_block(block: pa.Table) -> pa.Table:
-        links = np.array(list(find_links(block)), np.int64).reshape(-1, 2)
-        return pa.table(
-            {"a": links[:, 0], "b": links[:, 1], "is_split": np.full(len(links), block["n_blocks"][0].is_valid)}
-        )
+        a, b = np.array(list(find_links(block)), np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b, "is_split": np.full(len(a), block["n_blocks"][0].is_valid)})
 
     def links_in(blocks: DataFrame) -> DataFrame:
         needed = blocks.select("leader", "block", "n_blocks", "id", "class_id", "probe", "sketch", "words")
@@ -145,7 +144,13 @@ def _link_circles(members: DataFrame, find_links: Callable[[pa.Table], Iterator]
     if not large.table.isEmpty():
         so_far = connected_components(links.where("is_split"), _LINKS_PER_TASK)
         links = links.union(links_in(_stray_blocks(large.join_to(members, "id"), so_far, block_words)))
-    return connected_components(links, _LINKS_PER_TASK)
+    return links.select("a", "b")
+
+
+def _link_copies(rows: DataFrame, originals: DataFrame) -> DataFrame:
+    """A link from each exact copy to the least id with its text."""
+    copied = Lookup.of(originals.where("copies > 1").select("digest", F.col("id").alias("a")), ["digest"])
+    return copied.join_to(rows, "id").select("a", F.col("id").alias("b"))
 
 
 def near_duplicate_classes(
@@ -154,7 +159,7 @@ def near_duplicate_classes(
     min_overlap: float = 0.8,
     min_similarity: float = 0.8,
     sketcher: OrderMinHash = OrderMinHash(),
-    block_words: int = 250_000,
+    block_words: int = 125_000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -174,34 +179,23 @@ def near_duplicate_classes(
     id are left out, other columns are ignored, and an empty table gives no rows.
     """
     use_small_batches(documents.sparkSession)
-    texts = documents.select(
-        F.col(id_column).cast("bigint").alias("id"), text_or_empty(text_column).alias("text")
-    ).dropna()
-    digest = F.unhex(F.sha2("text", 256)).substr(1, 16).alias("digest")
-    rows = saved(
-        texts.select("id", digest, _sketched(F.col("text"), sketcher, False)["sketch"].alias("sketch")), "sketches"
-    )
-    originals = saved(
-        rows.groupBy("digest").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")), "originals"
-    )
+    text = F.col("text")
+    texts = documents.select(F.col(id_column).cast("bigint"), text_or_empty(text_column)).toDF("id", "text").dropna()
+    digest, sketch = F.unhex(F.sha2(text, 256)).substr(1, 16), _sketched(text, sketcher, with_words=False)["sketch"]
+    rows = saved(texts.select("id", digest.alias("digest"), sketch.alias("sketch")), "sketches")
+    first_copy = F.min("id").alias("id"), F.first("sketch").alias("sketch"), F.count("*").alias("copies")
+    originals = saved(rows.groupBy("digest").agg(*first_copy), "originals")
 
     suspects = texts.join(_circles(originals, sketcher.min_shared), "id").dropDuplicates(["id", "text"])
-    suspects = suspects.select("id", "leaders", _sketched(F.col("text"), sketcher, True).alias("parts"))
-    suspects = saved(suspects.select("id", "leaders", "parts.*", F.size("parts.words").alias("n_words")), "suspects")
+    suspects = with_fields(suspects, _sketched(text, sketcher, with_words=True)).drop("text")
+    suspects = saved(suspects.withColumn("n_words", F.size("words")), "suspects")
     members = suspects.withColumn("leader", F.explode("leaders")).drop("leaders")
     find_links = partial(_spanning_links, sketcher=sketcher, min_overlap=min_overlap, min_similarity=min_similarity)
-    classes = _link_circles(members, find_links, block_words)
-
-    first_copies = Lookup.of(originals.select("digest", F.col("id").alias("class_id")), ["digest"])
-    labelled = to_components(first_copies.join_to(rows.select("id", "digest"), "id"), classes, "class_id", "id")
-    labelled = saved(labelled.groupBy("id").agg(F.collect_set("class_id").alias("class_ids")), "classes")
-    # An id that came with several texts unites their classes.
-    bridges = labelled.where(F.size("class_ids") > 1).select(
-        F.array_min("class_ids").alias("a"), F.explode("class_ids").alias("b")
-    )
-    labelled = labelled.select("id", F.array_min("class_ids").alias("class_id"))
-    united = to_components(labelled, connected_components(bridges, _LINKS_PER_TASK), "class_id", "id")
-    return united.select(F.col("id").alias(id_column), "class_id")
+
+    links = _link_circles(members, find_links, block_words).union(_link_copies(rows, originals))
+    alone = rows.select("id").distinct().withColumn("class_id", F.col("id"))
+    classes = to_components(alone, connected_components(links, _LINKS_PER_TASK), "class_id", "id")
+    return classes.select(F.col("id").alias(id_column), "class_id")
 
 
 def keep_one_per_class(documents: DataFrame, classes: DataFrame, id_column: str = "doc_id") -> DataFrame:
