@@ -13,6 +13,7 @@ from swathkit.runtime import output_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_LEAST_SLICE_BITS = 7
 
 
 def text_or_empty(column: str) -> Column:
@@ -72,7 +73,7 @@ def line_up(rows: DataFrame, key: str, width: Column, draw: Column, ties: Sequen
     Returns the rows with ``place``, the sum of ``width`` before them, and a table of each key's ``total``. A key may
     hold any share of the rows: its line is cut into slices by the leading bits of the hash, which are summed apart.
     """
-    bits = (8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    bits = max(_LEAST_SLICE_BITS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length())
     sliced = rows.withColumns({"_width": width, "_draw": draw, "_slice": F.shiftright(draw, 64 - bits)})
     slices = saved(sliced.groupBy(key, "_slice").agg(F.sum("_width").alias("_width")), "slices")
 
