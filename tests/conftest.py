@@ -8,6 +8,8 @@ from swathkit.session import build_session
 from tests.support.rows import write_tables
 from tests.support.scramble import scrambled
 
+JVM_OPTIONS = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC", "-Xmn512m")
+
 
 def pytest_addoption(parser):
     parser.addoption("--data-set", default="sf0.01", help="the folder in TEST_DATA_DIR on which plans are checked")
@@ -24,7 +26,7 @@ def spark():
         "spark.buffer.pageSize": "1m",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     }
     # As on a cluster, a task that fails gets another attempt.
     session = build_session("swathkit-tests", "local[*,2]", settings)
