@@ -15,7 +15,7 @@ from swathkit.llm.tokens import Encoder, read_tokenizer
 
 _PIECE_NUMBERS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
 _PIECE = pa.struct({**dict.fromkeys(_PIECE_NUMBERS, pa.int64()), "ids": pa.list_(pa.int32())})
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 1 << 20
 
 
 def cut_into_pieces(

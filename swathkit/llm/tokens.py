@@ -1,15 +1,18 @@
 """Token ids for batches of texts, from a ``tokenizers`` file."""
 
 import json
-from array import array
+import re
+import string
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
 from tokenizers import Tokenizer
 
+from swathkit.llm.arrays import Texts, changes, ranges
+from swathkit.llm.merges import Merges
+
 # The steps before the model in tokenizers that lower the case, drop white space and mark the ends of words.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_NORMALIZERS = [
@@ -19,12 +22,22 @@ _WORD_PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# Printable Latin-1 without "<", with which special tokens begin. Normalising such text only lowers its case.
-_PLAIN = r"^[!-;=-~\x{A1}-\x{FF}]*$"
-# Byte-level vocabularies spell the bytes that Latin-1 cannot print with the characters from U+0100 on.
-_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLING = {byte: 0x100 + n for n, byte in enumerate(_UNPRINTABLE)}
-_REMEMBERED_WORDS = 400_000
+# Bytes of UTF-8 by their part in that pattern. The letters from À to ÿ are 0xC3 and a second byte, as are × and ÷.
+# The apostrophe, "<", with which special tokens begin, and all other characters are left to the tokenizer.
+_SPACE, _LETTER, _DIGIT, _PUNCTUATION, _OTHER = range(5)
+_MEMBERS = {
+    _SPACE: string.whitespace.encode(),
+    _LETTER: string.ascii_letters.encode() + bytes({0xC3, *range(0x80, 0xC0)} - {0x97, 0xB7}),
+    _DIGIT: string.digits.encode(),
+    _PUNCTUATION: string.punctuation.encode().translate(None, b"'<"),
+}
+_CLASSES = bytes(next((kind for kind, members in _MEMBERS.items() if byte in members), _OTHER) for byte in range(256))
+_CAPITALS = string.ascii_uppercase.encode() + bytes(range(0x80, 0x9F))
+_LOWER = bytes.maketrans(_CAPITALS, bytes(byte + 32 for byte in _CAPITALS))
+# Longer words would need too many passes of merging, and are left to the tokenizer too.
+_MERGED_WORD_BYTES = 48
+_WORDS_PER_MERGE = 1 << 13
+_REMEMBERED_WORDS = 100_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -32,25 +45,33 @@ def read_tokenizer(path: str) -> str:
     return Path(path).read_text("utf-8")
 
 
-class _WordIds(dict):
-    """The packed ids of the words met so far. It starts afresh when it is full."""
+def _ids_of(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenize = tokenizer.model.tokenize
+def _words(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The pattern's words in lower case, or whole runs with other characters; which are plain; their count per text."""
+    classes, data = (np.frombuffer(bytearray(texts.data).translate(table), np.uint8) for table in (_CLASSES, _LOWER))
+    starts, ends = texts.words()
+    odd_runs = np.unique(np.searchsorted(ends, np.flatnonzero(classes == _OTHER), "right"))
+    untouched = ranges(starts[odd_runs], (ends - starts)[odd_runs])
+    classes[untouched], data[untouched] = _OTHER, texts.data[untouched]
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_SPELLING)
-        ids = self[word] = array("I", [token.id for token in self._tokenize(spelled)]).tobytes()
-        return ids
+    cuts = np.flatnonzero(changes(classes) | (classes == _DIGIT))
+    is_word = classes[cuts] != _SPACE
+    cuts, lengths = cuts[is_word], np.diff(cuts, append=len(data))[is_word]
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes().translate(None, _MEMBERS[_SPACE]))]
+    is_plain = (classes[cuts] != _OTHER) & (lengths <= _MERGED_WORD_BYTES)
+    counts = np.diff(np.searchsorted(cuts, texts.ends), prepend=0)
+    return pa.Array.from_buffers(pa.binary(), len(cuts), buffers), is_plain, counts
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives without special tokens, padding or truncation, packed as 32-bit numbers.
+    """Gives the ids that the tokenizer gives without special tokens, padding or truncation.
 
-    A tokenizer that drops white space treats each run between spaces alone. With such a one every distinct run of a
-    batch is encoded once, which is many times faster than encoding the texts.
+    A tokenizer that drops white space treats each word alone. With such a one, every distinct word of a batch is
+    encoded once, and the plain ones all together, which is many times faster than encoding the texts.
     """
 
     def __init__(self, definition: str):
@@ -58,33 +79,26 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         steps = json.loads(definition)
-        self._by_words = (
+        goes_by_words = (
             (steps["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
             and (steps["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
-            and all(regex.fullmatch(r"<\S*", token["content"]) for token in steps["added_tokens"])
+            and all(re.fullmatch(r"<\S*", token["content"]) for token in steps["added_tokens"])
         )
-        self._word_ids = _WordIds(self._tokenizer)
-        self._split = regex.compile(_WORD_PATTERN).findall
-
-    def _encode_whole(self, texts: pa.Array) -> list[bytes]:
-        encode = self._tokenizer.encode
-        return [array("I", encode(text, add_special_tokens=False).ids).tobytes() for text in texts.to_pylist()]
-
-    def _encode_runs(self, runs: pa.Array) -> pa.Array:
-        is_plain = pc.match_substring_regex(runs, _PLAIN)
-        ids_of, split = self._word_ids.__getitem__, self._split
-        plain = pc.utf8_lower(runs.filter(is_plain)).to_numpy(zero_copy_only=False)
-        ids = [ids_of(run) if run.isalpha() else b"".join(map(ids_of, split(run))) for run in plain]
-        ids += self._encode_whole(runs.filter(pc.invert(is_plain)))
-        return pa.array(ids, pa.binary()).take(pc.sort_indices(pc.sort_indices(pc.invert(is_plain))))
-
-    def _encode_by_words(self, texts: pa.Array) -> list[bytes]:
-        runs = pc.ascii_split_whitespace(texts)
-        coded = runs.flatten().dictionary_encode()
-        ids = self._encode_runs(coded.dictionary).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(runs.offsets, ids), b"").to_pylist()
+        self._merges = Merges(steps["model"]) if goes_by_words and Merges.can_apply(steps["model"]) else None
+        self._ids_of_word = lru_cache(_REMEMBERED_WORDS)(partial(_ids_of, self._tokenizer))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
-        encode = self._encode_by_words if self._by_words else self._encode_whole
-        return [np.frombuffer(ids, np.uint32) for ids in encode(texts)]
+        if not self._merges:
+            return [np.array(_ids_of(self._tokenizer, text), np.uint32) for text in texts.to_pylist()]
+        words, is_plain, counts = _words(Texts.of(texts))
+        coded = words.dictionary_encode()
+        distinct, numbers = coded.dictionary, coded.indices.to_numpy()
+        is_odd = np.zeros(len(distinct), bool)
+        is_odd[numbers[~is_plain]] = True
+
+        plain, odd = distinct.filter(~is_odd), distinct.filter(is_odd).cast(pa.string()).to_pylist()
+        merged = (self._merges.apply(plain.slice(n, _WORDS_PER_MERGE)) for n in range(0, len(plain), _WORDS_PER_MERGE))
+        ids = pa.concat_arrays([*merged, pa.array(map(self._ids_of_word, odd), pa.list_(pa.uint32()))])
+        ids = ids.take(np.argsort(np.argsort(is_odd, kind="stable"), kind="stable")[numbers])
+        return np.split(ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.cumsum(counts)[:-1]])
