@@ -30,6 +30,10 @@ class Merges:
         self._inner = np.array([ids[byte] for byte in _SPELLINGS])
         self._final = np.array([ids[byte + model["end_of_word_suffix"]] for byte in _SPELLINGS])
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """A pair without a merge, as is any that goes on from the end of a word, gets -1: unsigned, the last rank."""
+        return self._pairs.get_indexer(left << 32 | right)
+
     def apply(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. Every pass makes, in each unfinished word, the merge that was learned first."""
         if not len(words):
@@ -39,9 +43,8 @@ class Merges:
         symbols[flat.ends - 1] = self._final[flat.data[flat.ends - 1]]
         symbols = symbols[ranges(flat.starts, flat.ends - flat.starts)]
         owners, finished = np.repeat(np.arange(len(words)), flat.ends - flat.starts), []
+        ranks = self._ranks(symbols, np.roll(symbols, -1))
         while len(symbols):
-            # No merge goes on from the end of a word. A pair without a merge gets -1, which unsigned is the last rank.
-            ranks = self._pairs.get_indexer(symbols << 32 | np.roll(symbols, -1))
             firsts = np.flatnonzero(changes(owners))
             best = np.minimum.reduceat((ranks << 32 | np.arange(len(ranks))).view(np.uint64), firsts).view(np.int64)
             goes_on = np.repeat(best >= 0, np.diff(firsts, append=len(owners)))
@@ -49,7 +52,9 @@ class Merges:
             finished.append((owners[done], symbols[done]))
             places = best[best >= 0] & 0xFFFFFFFF
             symbols[places], goes_on[places + 1] = self._merged[ranks[places]], False
+            ranks[places - 1] = self._ranks(symbols[places - 1], symbols[places])
+            ranks[places] = self._ranks(symbols[places], symbols.take(places + 2, mode="wrap"))
             left = np.flatnonzero(goes_on)
-            owners, symbols = owners[left], symbols[left]
+            owners, symbols, ranks = owners[left], symbols[left], ranks[left]
         owners, symbols = map(np.concatenate, zip(*finished))
         return list_array(symbols[np.argsort(owners, kind="stable")].astype(np.uint32), np.bincount(owners))

@@ -3,11 +3,11 @@
 import json
 import re
 import string
-from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from swathkit.llm.arrays import Texts, changes, ranges
@@ -37,7 +37,7 @@ _LOWER = bytes.maketrans(_CAPITALS, bytes(byte + 32 for byte in _CAPITALS))
 # Longer words would need too many passes of merging, and are left to the tokenizer too.
 _MERGED_WORD_BYTES = 48
 _WORDS_PER_MERGE = 1 << 13
-_REMEMBERED_WORDS = 100_000
+_IDS = pa.list_(pa.uint32())
 
 
 def read_tokenizer(path: str) -> str:
@@ -71,10 +71,11 @@ class Encoder:
     """Gives the ids that the tokenizer gives without special tokens, padding or truncation.
 
     A tokenizer that drops white space treats each word alone. With such a one, every distinct word of a batch is
-    encoded once, and the plain ones all together, which is many times faster than encoding the texts.
+    encoded once, and the plain ones all together, which is many times faster than encoding the texts. The first words
+    met, among which are the frequent ones, are remembered for later batches, up to ``memory_bytes`` of them.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memory_bytes: int = 1 << 20):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
@@ -85,7 +86,7 @@ class Encoder:
             and all(re.fullmatch(r"<\S*", token["content"]) for token in steps["added_tokens"])
         )
         self._merges = Merges(steps["model"]) if goes_by_words and Merges.can_apply(steps["model"]) else None
-        self._ids_of_word = lru_cache(_REMEMBERED_WORDS)(partial(_ids_of, self._tokenizer))
+        self._known_words, self._known_ids, self._room = pa.array([], pa.binary()), pa.array([], _IDS), memory_bytes
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
@@ -96,9 +97,28 @@ class Encoder:
         distinct, numbers = coded.dictionary, coded.indices.to_numpy()
         is_odd = np.zeros(len(distinct), bool)
         is_odd[numbers[~is_plain]] = True
-
-        plain, odd = distinct.filter(~is_odd), distinct.filter(is_odd).cast(pa.string()).to_pylist()
-        merged = (self._merges.apply(plain.slice(n, _WORDS_PER_MERGE)) for n in range(0, len(plain), _WORDS_PER_MERGE))
-        ids = pa.concat_arrays([*merged, pa.array(map(self._ids_of_word, odd), pa.list_(pa.uint32()))])
-        ids = ids.take(np.argsort(np.argsort(is_odd, kind="stable"), kind="stable")[numbers])
-        return np.split(ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.cumsum(counts)[:-1]])
+        ids = self._ids_of_words(distinct, is_odd)
+        lengths = ids.value_lengths().to_numpy()[numbers]
+        in_order = ids.values.to_numpy()[ranges(ids.offsets.to_numpy()[numbers], lengths)]
+        return np.split(in_order, np.append(0, np.cumsum(lengths))[np.cumsum(counts)[:-1]])
+
+    def _ids_of_words(self, words: pa.Array, is_odd: np.ndarray) -> pa.ListArray:
+        """The ids of distinct words. Only those that are not remembered are encoded."""
+        rows = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        plain, odd = np.flatnonzero((rows < 0) & ~is_odd), np.flatnonzero((rows < 0) & is_odd)
+        groups = np.split(plain, range(_WORDS_PER_MERGE, len(plain), _WORDS_PER_MERGE))
+        merged = [self._merges.apply(words.take(group)) for group in groups]
+        looked_up = [_ids_of(self._tokenizer, word.decode()) for word in words.take(odd).to_pylist()]
+        ids = pa.concat_arrays([self._known_ids, *merged, pa.array(looked_up, _IDS)])
+        new = np.append(plain, odd)
+        rows[new] = np.arange(len(self._known_words), len(ids))
+        self._remember(words.take(new), ids)
+        return ids.take(rows)
+
+    def _remember(self, new_words: pa.Array, ids: pa.ListArray) -> None:
+        """Keep as many of the new words as there is room for. Their ``ids`` follow those of the known words."""
+        sizes = pc.binary_length(new_words).to_numpy()
+        n_kept = np.searchsorted(np.cumsum(sizes), self._room, "right")
+        self._room -= sizes[:n_kept].sum()
+        self._known_words = pa.concat_arrays([self._known_words, new_words[:n_kept]])
+        self._known_ids = ids[: len(self._known_words)]

@@ -34,6 +34,17 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name):
     assert [ids.tolist() for ids in found] == [encoding.ids for encoding in expected]
 
 
+@pytest.mark.parametrize("memory_bytes", [0, 300, 1 << 20])
+def test_remembered_words_do_not_change_the_ids_of_later_batches(memory_bytes):
+    words = [*prose(0, 400).split(), "it's", "漢字", "Café", "aaaaaaa", "1984", "...", "x" * 500]
+    draw = random.Random(0)
+    batches = [[" ".join(draw.choices(words, k=draw.randrange(40))) for _ in range(5)] for _ in range(30)]
+    tokenizer, encoder = Tokenizer.from_file(tokenizer_path()), Encoder(read_tokenizer(tokenizer_path()), memory_bytes)
+    for texts in [[""], *batches, [" ", ""], batches[0]]:
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.integers(1, 20), max_size=80))
 def test_the_histogram_packs_as_placing_one_piece_at_a_time_would(lengths):
