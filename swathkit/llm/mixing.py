@@ -87,7 +87,8 @@ def mix_sources(
 
     A null source, or a null or empty array, is the source null. A source without a weight gets nothing. A null or
     negative size counts as 0, and nothing is taken of it. Repeated rows and rows without an id are documents like any
-    other, and stand next to each other in the line. An empty table gives an empty result.
+    other; the former stand next to each other in the line, and the latter are shuffled by their size. An empty table
+    gives an empty result.
     """
     is_array = isinstance(documents.select(source_column).schema[0].dataType, ArrayType)
     sources = (F.col(source_column) if is_array else F.array(source_column)).cast("array<string>")
@@ -98,7 +99,8 @@ def mix_sources(
         size=F.greatest(F.col(size_column).cast("bigint"), F.lit(0)),
     )
     size = F.col("size")
-    placed, totals = line_up(rows, "pattern", size, F.xxhash64(F.lit(seed), "id"), ["id", "size"])
+    draw = F.xxhash64(F.lit(seed), "id", F.when(F.isnull("id"), size))
+    placed, totals = line_up(rows, "pattern", size, draw, ["id", "size"])
     routes = _routes(_pattern_sizes(totals, max_patterns), weights, budget, max_epochs)
     routed = placed.join(F.broadcast(small_table(documents.sparkSession, routes, _ROUTES)), "pattern")
 

@@ -66,14 +66,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
 
     Only the histogram of ``length`` leaves the cluster, and only the packing patterns come back; ``capacity`` bounds
     both. Pieces find their slot by their rank among those of equal length, in an order that ``seed`` shuffles and that
-    ``doc_id`` and ``start`` make repeatable. Ranks are counted in slices, so one length may hold any share of the
-    pieces.
+    ``doc_id`` and ``start`` make repeatable; pieces without an id go by their checksum. Ranks are counted in slices, so
+    one length may hold any share of the pieces.
 
     Repeated pieces each get a place of their own. A length that is null or not from 1 to ``capacity`` raises
     ``ValueError``. An empty table stays empty. The added columns replace any of the same name.
     """
     rows = packed(pieces, length=F.col("length").cast("bigint"), doc_id=F.col("doc_id"), start=F.col("start"))
-    draw = F.xxhash64(F.lit(seed), "doc_id", "start")
+    draw = F.xxhash64(F.lit(seed), "doc_id", "start", F.when(F.isnull("doc_id"), F.col("row.ids_crc32")))
     ranked, totals = line_up(rows, "length", F.lit(1), draw, ["doc_id", "start", "row.ids_crc32", "row.doc_tokens"])
     histogram = dict(totals.take(capacity + 1))
     if not all(length in range(1, capacity + 1) for length in histogram):

@@ -87,6 +87,15 @@ def test_one_key_with_all_rows_is_lined_up_by_many_tasks(spark, configure):
     assert max(Counter(tasks).values()) < 1000
 
 
+def test_documents_without_ids_are_shuffled_and_spread_like_any_others(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = spark.range(1, 2001).selectExpr("bigint(NULL) AS doc_id", "'a' AS source", "id AS size")
+    mix = mix_sources(table, {"a": 1}, budget=0.5, whole_documents=True)
+    rows = tuples(mix.select("size", "taken", F.spark_partition_id()))
+    assert 400 < sum(size <= 1000 for size, taken, _ in rows if taken) < 600
+    assert max(Counter(task for _, _, task in rows).values()) < 500
+
+
 def test_only_ascii_white_space_parts_words(spark):
     texts = documents(spark, [None, "", " \t\n\v\f\r", " a\tb\n", "a b c\x1cd"])
     assert tuples(texts.select(word_count("text"))) == [(0,), (0,), (0,), (2,), (1,)]

@@ -18,6 +18,7 @@ from swathkit.llm.pack_patterns import shortest_pack_first
 from swathkit.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from swathkit.llm.tokens import Encoder, read_tokenizer
 from tests.llm.corpus import prose
+from tests.support.compare import tuples
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
@@ -68,6 +69,15 @@ def test_the_plan_does_not_grow_with_the_number_of_pieces():
     assert sum(length * count for length, count in histogram.items()) > 0.99 * 512 * patterns.total()
 
 
+def test_pieces_without_ids_are_placed_by_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    columns = "bigint(NULL) AS doc_id", "0L AS start", "8L AS length", "id AS ids_crc32", "8L AS doc_tokens"
+    placed = pack_pieces(spark.range(2000).selectExpr(*columns), 64)
+    rows = tuples(placed.select("sequence_id", "offset", F.spark_partition_id()))
+    assert sorted(64 * sequence_id + offset for sequence_id, offset, _ in rows) == list(range(0, 16_000, 8))
+    assert max(Counter(task for _, _, task in rows).values()) < 500
+
+
 def test_every_id_is_in_exactly_one_place_of_one_sequence(spark):
     rows = [(n, prose(n, n % 40)) for n in range(100)] + [(n, "same length") for n in range(100, 200)]
     rows += [
