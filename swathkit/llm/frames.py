@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from swathkit.runtime import output_folder
+from swathkit.runtime import shared_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -51,13 +51,13 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_batches([batch]), row_type)
 
 
-def saved(frame: DataFrame, name: str) -> DataFrame:
-    """Compute ``frame`` into a new Parquet table in the shared folder, where it outlives the loss of any executor.
+def saved(frame: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Compute ``frame`` into a new Parquet table in ``folder`` or the shared one, where it outlives any executor.
 
     The shuffles that led to it are released at once, so a job needs the disk of its largest step, not of all steps.
     """
     spark = frame.sparkSession
-    path = output_folder(spark, None, name)
+    path = f"{folder or shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
@@ -67,6 +67,13 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def saved_earlier(spark: SparkSession, name: str, folder: str) -> DataFrame | None:
+    """The table of that name that :func:`saved` completed in ``folder``, if any. Unfinished ones do not count."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}-*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return spark.read.parquet(found[0].getPath().getParent().toString()) if found else None
+
+
 def line_up(rows: DataFrame, key: str, width: Column, draw: Column, ties: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Lay the rows of each ``key`` end to end, in the order of the 64-bit hash ``draw`` and then of ``ties``.
 
