@@ -4,16 +4,19 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 columns that they were given. Nulls, repeated rows and empty tables are handled as the operators' docstrings say.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swathkit.llm.frames import packed, saved
+from swathkit.llm.frames import packed, saved, saved_earlier
 from swathkit.llm.language_id import identify_languages, train_language_model
 from swathkit.llm.mixing import mix_sources, repeat_taken, word_count
 from swathkit.llm.near_duplicates import keep_one_per_class, near_duplicate_classes
 from swathkit.llm.pii import example_sentences, mask_personal_data, train_tagger
 from swathkit.llm.queries import MIX, packing_layout
 from swathkit.llm.tables import read_corpus
+from swathkit.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +56,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is saved in the shared folder and reread."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``. Each result is saved as Parquet and reread.
+
+    Results go to the shared folder, or to ``output_dir``. A run into the same ``output_dir`` goes on after the last
+    stage that was completed there, so new input needs a new folder.
+    """
+    docs, remaining = read_corpus(spark, sf_dir, "documents"), STAGES
+    for n_done, (name, _) in enumerate(STAGES, 1):
+        if output_dir and (earlier := saved_earlier(spark, name, output_dir)) is not None:
+            docs, remaining = earlier, STAGES[n_done:]
+    for name, stage in remaining:
+        docs = saved(stage(spark, docs, sf_dir), name, output_dir)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder for each stage's table; a rerun resumes there")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.input, options.output)
+
+
+if __name__ == "__main__":
+    main()
