@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -13,13 +14,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from swathkit.llm import queries
 from swathkit.llm.frames import saved, small_table
 from swathkit.llm.pii_patterns import BASE_KINDS
 from swathkit.llm.tables import SCHEMAS
-from tests.llm.corpus import edited, prose, words
+from tests.llm.corpus import documents, edited, prose, words
 from tests.llm.test_neighbors import brute_force
 from tests.llm.test_pii import plain_base_spans
 from tests.llm.test_repeats import without_repeats
@@ -126,6 +128,23 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert ids["packing"] == ids["mixing"]
 
 
+def test_a_stopped_pipeline_goes_on_after_its_last_complete_stage(spark, monkeypatch, tmp_path, out):
+    documents(spark, ["a", "b"]).write.parquet(str(tmp_path / "documents.parquet"))
+    endings, started = {"first": "'1'", "second": "raise_error('made up for the test')", "third": "'3'"}, []
+
+    def append(name, spark, docs, data_dir):
+        started.append(name)
+        return docs.selectExpr(f"concat(text, {endings[name]}) AS text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(append, name)) for name in endings])
+    with pytest.raises(PySparkException, match="made up"):
+        corpus_pipeline.run(spark, str(tmp_path), str(out))
+    endings["second"] = "'2'"
+    for _ in ("resumed", "already complete"):
+        assert_same_rows(corpus_pipeline.run(spark, str(tmp_path), str(out)), [("a123",), ("b123",)])
+        assert started == ["first", "second", "second", "third"]
+
+
 @pytest.mark.parametrize(
     "query", [queries.embedding_neighbors, queries.page_texts, queries.repeated_passages, corpus_pipeline.run]
 )
