@@ -88,9 +88,9 @@ def orbit_codes(scenes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return orbits.select(*keys, F.posexplode("orbits").alias("orbit_code", "relative_orbit"))
 
 
-def with_orbit_codes(scenes: DataFrame, keys: Sequence[str] = (), orbits: DataFrame | None = None) -> DataFrame:
-    """Replace or add ``orbit_code``. Rows without an orbit get none. A table of their ``orbits`` saves a pass."""
-    codes, orbit = orbit_codes(scenes if orbits is None else orbits, keys), [*keys, "relative_orbit"]
+def with_orbit_codes(scenes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Replace or add ``orbit_code``. Rows without an orbit get none."""
+    codes, orbit = orbit_codes(scenes, keys), [*keys, "relative_orbit"]
     # Orbits have three digits at most, which bounds the codes of a whole catalog but not those of many groups.
     index = Lookup.of(codes, orbit) if keys else Lookup(codes, orbit, is_small=True)
     return index.join_to(scenes.drop("orbit_code"), "granule_name", "left")
