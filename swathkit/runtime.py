@@ -80,6 +80,15 @@ def with_evaluated(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
+def fenced(frame: DataFrame, column: str) -> DataFrame:
+    """The same rows, with ``column`` passed through a generator, so that what follows is not fused with what precedes.
+
+    Spark compiles a join, its filters and the loop around it into one method. The JVM needs many seconds to optimise a
+    large one, and runs it several times slower until then. After a generator a new method begins.
+    """
+    return with_evaluated(frame.withColumnRenamed(column, "_fenced"), **{column: F.col("_fenced")}).drop("_fenced")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at the same time, so that small ones fill the gaps that large ones leave."""
     with ThreadPoolExecutor(len(actions)) as pool:
