@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from swathkit.llm.alignment import within_edits
 from swathkit.llm.arrays import list_array, portions, ranges, starts_of
 from swathkit.llm.frames import packed, saved, text_or_empty, use_small_batches, with_fields
-from swathkit.llm.order_minhash import OrderMinHash
+from swathkit.llm.order_minhash import OrderMinHash, labelled_shingles
 from swathkit.operators.components import connected_components, to_components
 from swathkit.operators.lookup import Lookup
 from swathkit.operators.ranking import first_per_group
@@ -50,27 +50,33 @@ def _circles(sketches: DataFrame, min_shared: int) -> DataFrame:
 
     A text stays out of its ``min_shared - 1`` fullest buckets, which are those of boilerplate. No candidate pair is
     lost by that: the least full of the ``min_shared`` buckets that it shares is kept by both texts.
+
+    A circle whose leader is a candidate of an earlier leader moves, whole, into that one's circle. A group of near
+    copies has many leaders, and would otherwise be aligned again under each.
     """
     postings = sketches.select("id", F.explode("sketch").alias("key"))
     buckets = postings.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("leader")).where("size > 1")
     shared = Lookup.of(buckets, ["key"]).join_to(postings, "id")
     by_size = shared.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("size", "key", "leader"))).alias("buckets"))
     n_kept = F.size("buckets") - (min_shared - 1)
-    leaders = F.array_distinct(F.slice("buckets.leader", 1, n_kept))
-    return by_size.where(n_kept > 0).select("id", leaders.alias("leaders"))
+    kept = by_size.where(n_kept > 0).select("id", F.explode(F.slice("buckets.leader", 1, n_kept)).alias("leader"))
+    members = saved(kept.groupBy("id", "leader").count(), "circles")
+    candidates = members.where((F.col("count") >= min_shared) & (F.col("leader") < F.col("id")))
+    moves = Lookup.of(candidates.groupBy("id").agg(F.min("leader")).toDF("leader", "earlier"), ["leader"])
+    leaders = F.collect_set(F.coalesce("earlier", "leader"))
+    return moves.join_to(members, "id", "left").groupBy("id").agg(leaders.alias("leaders"))
 
 
-def _spanning_links(
-    block: pa.Table, sketcher: OrderMinHash, min_overlap: float, min_similarity: float
-) -> Iterator[tuple[int, int]]:
+def _spanning_links(block: pa.Table, sketcher: OrderMinHash, min_similarity: float) -> Iterator[tuple[int, int]]:
     """Compare each ``probe`` of a block with its candidates in other classes, and yield the links that unite two."""
     ids, classes = block["id"].to_numpy(), block["class_id"].to_numpy().copy()
     sketches = block["sketch"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
     word_lists = block["words"].combine_chunks()
     n_words = word_lists.value_lengths().to_numpy().astype(np.int64)
-    hashes, sizes = sketcher.shingles(word_lists.flatten().to_numpy(), n_words)
-    distinct, shingles = np.unique(hashes, return_inverse=True)
-    starts = starts_of(sizes)
+    words = word_lists.flatten().to_numpy()
+    distinct, labels = np.unique(labelled_shingles(words, n_words, 1)[0], return_inverse=True)
+    starts = starts_of(n_words)
+    spans = list(map(slice, starts, starts + n_words))
     last_holder = np.full(len(distinct), -1, np.int32)
     is_waiting = np.ones(len(block), bool)
 
@@ -80,14 +86,15 @@ def _spanning_links(
         others = others[(sketches[others] == sketches[probe]).sum(axis=1) >= sketcher.min_shared]
         if not len(others):
             continue
-        last_holder[shingles[starts[probe] : starts[probe] + sizes[probe]]] = probe
-        is_common = last_holder[shingles[ranges(starts[others], sizes[others])]] == probe
-        common = np.add.reduceat(is_common, starts_of(sizes[others]), dtype=np.int64)
-        for other in others[common / (sizes[probe] + sizes[others] - common) >= min_overlap - _ROUNDING]:
-            max_edits = int((1 - min_similarity + _ROUNDING) * max(n_words[probe], n_words[other]))
-            if classes[other] != classes[probe] and within_edits(
-                word_lists[probe].values.to_numpy(), word_lists[other].values.to_numpy(), max_edits
-            ):
+        last_holder[labels[spans[probe]]] = probe
+        is_common = last_holder[labels[ranges(starts[others], n_words[others])]] == probe
+        common = np.diff(np.searchsorted(np.flatnonzero(is_common), np.cumsum(n_words[others])), prepend=0)
+        longer = np.maximum(n_words[probe], n_words[others])
+        allowed = ((1 - min_similarity + _ROUNDING) * longer).astype(np.int64)
+        # Each word of the longer text that the other lacks takes an edit, so the alignment would reject the rest.
+        is_possible = longer - common <= allowed
+        for other, max_edits in zip(others[is_possible], allowed[is_possible].tolist()):
+            if classes[other] != classes[probe] and within_edits(words[spans[probe]], words[spans[other]], max_edits):
                 classes[classes == classes[other]] = classes[probe]
                 yield ids[probe], ids[other]
 
@@ -156,7 +163,6 @@ def _link_copies(rows: DataFrame, originals: DataFrame) -> DataFrame:
 def near_duplicate_classes(
     documents: DataFrame,
     *,
-    min_overlap: float = 0.8,
     min_similarity: float = 0.8,
     sketcher: OrderMinHash = OrderMinHash(),
     block_words: int = 125_000,
@@ -165,32 +171,33 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """One row for each id, with the least id of its class of near duplicates as ``class_id``.
 
-    Two texts are linked if ``sketcher`` makes them candidates, their shingles, repeats counted, have a Jaccard
-    similarity of at least ``min_overlap``, and a banded alignment of their words finds an edit similarity of at least
-    ``min_similarity``. So the same paragraphs in another order are no duplicate. Case and spacing do not count.
-    Classes are the connected components of all such links.
+    Two texts are linked if ``sketcher`` makes them candidates and a banded alignment of their words finds an edit
+    similarity of at least ``min_similarity``. So the same paragraphs in another order are no duplicate. Case and
+    spacing do not count. Classes are the connected components of all such links. A ``min_similarity`` below 0.8 needs a
+    ``sketcher`` with more keys or fewer picks.
 
     Exact copies are reduced to one before anything is compared. No task holds much more than twice ``block_words``, and
     only links that unite two classes are emitted. No bucket is capped: a candidate pair goes untested only if it is in
     one class already.
 
-    A null text is empty, and all empty or blank texts are one class. Texts of fewer than eight words match only if
-    their words are equal. Rows that repeat an id are one document, which is linked by any of its texts. Rows without an
-    id are left out, other columns are ignored, and an empty table gives no rows.
+    A null text is empty, and all empty or blank texts are one class. Rows that repeat an id are one document, which is
+    linked by any of its texts. Rows without an id are left out, other columns are ignored, and an empty table gives no
+    rows.
     """
     use_small_batches(documents.sparkSession)
     text = F.col("text")
     texts = documents.select(F.col(id_column).cast("bigint"), text_or_empty(text_column)).toDF("id", "text").dropna()
     digest, sketch = F.unhex(F.sha2(text, 256)).substr(1, 16), _sketched(text, sketcher, with_words=False)["sketch"]
-    rows = saved(texts.select("id", digest.alias("digest"), sketch.alias("sketch")), "sketches")
+    sketched = texts.select("id", digest.alias("digest"), sketch.alias("sketch"))
+    rows = saved(sketched.drop("sketch"), "digests")
     first_copy = F.min("id").alias("id"), F.first("sketch").alias("sketch"), F.count("*").alias("copies")
-    originals = saved(rows.groupBy("digest").agg(*first_copy), "originals")
+    originals = saved(sketched.groupBy("digest").agg(*first_copy), "originals")
 
     suspects = texts.join(_circles(originals, sketcher.min_shared), "id").dropDuplicates(["id", "text"])
     suspects = with_fields(suspects, _sketched(text, sketcher, with_words=True)).drop("text")
     suspects = saved(suspects.withColumn("n_words", F.size("words")), "suspects")
     members = suspects.withColumn("leader", F.explode("leaders")).drop("leaders")
-    find_links = partial(_spanning_links, sketcher=sketcher, min_overlap=min_overlap, min_similarity=min_similarity)
+    find_links = partial(_spanning_links, sketcher=sketcher, min_similarity=min_similarity)
 
     links = _link_circles(members, find_links, block_words).union(_link_copies(rows, originals))
     alone = rows.select("id").distinct().withColumn("class_id", F.col("id"))

@@ -11,49 +11,54 @@ from swathkit.llm.arrays import GOLDEN, Texts, changes, hash_spans, ranges, scra
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
+def labelled_shingles(
+    words: np.ndarray, counts: np.ndarray, length: int, at_least: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles, each labelled with its earlier occurrences in its text, and their number per text.
+
+    Blanks surround each text, so that every word is in ``length`` shingles and a text has ``at_least`` so many.
+    """
+    n_shingles = np.maximum(counts + length - 1, at_least)
+    wide = np.zeros(n_shingles.sum() + length - 1, np.uint64)
+    wide[ranges(starts_of(n_shingles) + length - 1, counts)] = words
+    hashes = wide
+    for skip in range(1, length):
+        hashes = hashes[:-1] * GOLDEN + wide[skip:]
+    hashes = scramble(hashes)
+
+    in_own_text = hashes + np.repeat(np.arange(len(counts), dtype=np.uint64), n_shingles)
+    order = np.argsort(in_own_text, kind="stable")
+    places = np.arange(len(order), dtype=np.uint64)
+    hashes[order] += places - np.maximum.accumulate(places * changes(in_own_text[order]))
+    return scramble(hashes), n_shingles
+
+
 @dataclass(frozen=True)
 class OrderMinHash:
     """A sketch of ``n_keys`` keys, each made of the ``picks`` least shingles under its own hash, in their text order.
 
     Two texts share a key if the same shingles are least in both, and stand in the same order. Texts that share at least
-    ``min_shared`` keys are candidates. With the defaults, a pair that has 0.8 of its shingles in common and in order is
-    missed once in 5,000 times, and one with 0.85 once in 2,000,000.
+    ``min_shared`` keys are candidates. The defaults are made for a word edit similarity of 0.8. Editing every fifth
+    word leaves no run of five words, but always 0.6 of the word pairs. Such texts are missed less than once in 1,000
+    times, and those of similarity 0.85 less than once in 1,000,000, if the pairs that they share keep their order.
     """
 
-    shingle_words: int = 5
+    shingle_words: int = 2
     picks: int = 3
-    n_keys: int = 40
-    min_shared: int = 10
+    n_keys: int = 128
+    min_shared: int = 2
     seed: int = 0
 
     def words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """32-bit hashes of all lower-cased words, and their number per text. Short texts are padded to fill one key."""
+        """32-bit hashes of all lower-cased words, and their number per text."""
         flat = Texts.of(pc.utf8_lower(texts))
         starts, ends = flat.words()
         counts = np.diff(np.searchsorted(starts, flat.ends), prepend=0)
-        padded_counts = np.maximum(counts, self.shingle_words + self.picks - 1)
-        words = np.zeros(padded_counts.sum(), np.int32)
-        words[ranges(starts_of(padded_counts), counts)] = hash_spans(flat.data, starts, ends).astype(np.int32)
-        return words, padded_counts
-
-    def shingles(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all shingles, each labelled with its earlier occurrences in its text, and their number per text."""
-        n_shingles = counts - self.shingle_words + 1
-        wide = words.astype(np.uint64)
-        hashes = wide
-        for skip in range(1, self.shingle_words):
-            hashes = hashes[:-1] * GOLDEN + wide[skip:]
-        hashes = scramble(hashes[ranges(starts_of(counts), n_shingles)])
-
-        in_own_text = hashes + np.repeat(np.arange(len(counts), dtype=np.uint64), n_shingles)
-        order = np.argsort(in_own_text, kind="stable")
-        places = np.arange(len(order), dtype=np.uint64)
-        hashes[order] += places - np.maximum.accumulate(places * changes(in_own_text[order]))
-        return scramble(hashes), n_shingles
+        return hash_spans(flat.data, starts, ends).astype(np.int32), counts
 
     def sketches(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """One row of keys per text."""
-        shingles, n_shingles = self.shingles(words, counts)
+        shingles, n_shingles = labelled_shingles(words, counts, self.shingle_words, self.picks)
         starts, places = starts_of(n_shingles), np.arange(len(shingles), dtype=np.uint64)
         multipliers = np.random.default_rng(self.seed).integers(1 << 64, size=self.n_keys, dtype=np.uint64) | 1
         picked = np.empty((self.picks, len(counts), self.n_keys), np.int64)

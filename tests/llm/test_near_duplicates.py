@@ -28,12 +28,12 @@ def edit_distance(first: list, second: list) -> int:
 
 def classes_of_all_pairs(texts: list[str]) -> list[tuple[int, int]]:
     split = [text.lower().split() for text in texts]
-    shingles = [Counter(zip(*(each[n:] for n in range(5)))) for each in split]
+    vocabularies = [set(each) for each in split]
     classes = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if classes[a] != classes[b] and not shingles[a].keys().isdisjoint(shingles[b]):
-            overlaps = 5 * (shingles[a] & shingles[b]).total() >= 4 * (shingles[a] | shingles[b]).total()
-            if overlaps and 5 * edit_distance(split[a], split[b]) <= max(len(split[a]), len(split[b])):
+        max_edits = max(len(split[a]), len(split[b])) // 5
+        if classes[a] != classes[b] and sum(word not in vocabularies[a] for word in split[b]) <= max_edits:
+            if edit_distance(split[a], split[b]) <= max_edits:
                 low, high = sorted((classes[a], classes[b]))
                 classes = [low if label == high else label for label in classes]
     return list(enumerate(classes))
@@ -67,14 +67,47 @@ def test_classes_are_those_of_all_pairs_also_where_groups_are_split_into_blocks(
     texts = [edited(crowd, n, 1 + n % 3) for n in range(90)]
     texts += [edited(words(n // 3, 100), n, n % 4) for n in range(60)]
     texts += [f"{boilerplate} {prose(n, 12)}" for n in range(100, 140)]
-    # Each of these is linked only to a text that is itself outside the largest class of the crowd.
     texts += [edited(texts[n].split(), -n, 1) for n in range(2, 90, 3)]
     texts += [texts[95].upper()] * 80 + [f"{prose(7, 150)} {prose(8, 150)}", f"{prose(8, 150)} {prose(7, 150)}"]
+    texts += [f"{boilerplate} {prose(n, 20)}" for n in range(140, 180)]
+    fringe = [edited(crowd, n, 22 + n % 8) for n in range(200, 248)]
+    # Most of the edited ones are linked only to a text that is itself outside the largest class of the crowd.
+    texts += fringe + [edited(text.split(), -n, 10) for n, text in enumerate(fringe[::3], 200)]
     expected = classes_of_all_pairs(texts)
     assert 60 < len({label for _, label in expected}) < 150
     assert sorted(tuples(near_duplicate_classes(documents(spark, texts), block_words=3000))) == expected
 
 
+def test_edit_similarity_alone_decides_a_link(spark):
+    # The texts and their damage are made up for the test. An edit to every fifth word leaves no run of five intact.
+    def replaced(original):
+        return ["other" if place % 5 == 2 else word for place, word in enumerate(original)]
+
+    def shortened(original):
+        return [word for place, word in enumerate(original) if place % 5 != 2]
+
+    def replaced_once_too_often(original):
+        return ["other", *replaced(original)[1:]]
+
+    def rotated(original):
+        return original[len(original) // 5 :] + original[: len(original) // 5]
+
+    texts, expected = [], []
+    for length in (5, 10, 50, 400):
+        for edit, linked in [(replaced, True), (shortened, True), (replaced_once_too_often, False), (rotated, False)]:
+            original = words(len(texts), length)
+            expected += [len(texts), len(texts) + (not linked)]
+            texts += [" ".join(original), " ".join(edit(original))]
+    assert sorted(tuples(near_duplicate_classes(documents(spark, texts)))) == list(enumerate(expected))
+
+
+def test_texts_with_a_fifth_of_their_words_edited_are_candidates():
+    sketcher = OrderMinHash()
+    texts = [text for n in range(300) for text in (prose(n, 100), edited(words(n, 100), n, 20))]
+    sketches = sketcher.sketches(*sketcher.words(pa.array(texts)))
+    assert ((sketches[::2] == sketches[1::2]).sum(axis=1) >= sketcher.min_shared).all()
+
+
 def test_odd_rows_have_a_class(spark):
     long = words("long", 30_000)
     rows = [
