@@ -43,8 +43,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of tokens, with its place in a sequence. A repeated document is packed each time."""
-    return packing_layout(docs)
+    """One row per piece, with its token ``ids`` and its place in a sequence. A repeated document is packed each time."""
+    return packing_layout(docs, keep_ids=True)
 
 
 STAGES = [

@@ -103,10 +103,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the documents lies in the training sequences. The folder defaults to ``$TOKENIZER_DIR``."""
+def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None, *, keep_ids: bool = False) -> DataFrame:
+    """Where each piece of the documents lies in the training sequences and, with ``keep_ids``, its token ``ids``.
+
+    The folder defaults to ``$TOKENIZER_DIR``.
+    """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_pieces(cut_into_pieces(documents, path, END_ID, SEQUENCE_TOKENS, keep_ids=False), SEQUENCE_TOKENS)
+    return pack_pieces(cut_into_pieces(documents, path, END_ID, SEQUENCE_TOKENS, keep_ids=keep_ids), SEQUENCE_TOKENS)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -15,10 +15,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from swathkit.llm import queries
 from swathkit.llm.frames import saved, small_table
+from swathkit.llm.packing import assemble_sequences
 from swathkit.llm.pii_patterns import BASE_KINDS
 from swathkit.llm.tables import SCHEMAS
 from tests.llm.corpus import documents, edited, prose, words
@@ -128,6 +130,20 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert ids["packing"] == ids["mixing"]
 
 
+def test_the_last_stage_of_the_pipeline_holds_every_token(spark):
+    texts = [prose("long", 3000), prose("short", 40), None]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, queries.END_ID] for text in texts]
+    assert len(expected[0]) > queries.SEQUENCE_TOKENS
+
+    pieces = saved(corpus_pipeline.pack_sequences(spark, documents(spark, texts), ""), "packing")
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(pieces, queries.SEQUENCE_TOKENS, 0).collect()}
+    found = [[] for _ in texts]
+    for piece in pieces.orderBy("start").collect():
+        found[piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+    assert found == expected
+
+
 def test_a_stopped_pipeline_goes_on_after_its_last_complete_stage(spark, monkeypatch, tmp_path, out):
     documents(spark, ["a", "b"]).write.parquet(str(tmp_path / "documents.parquet"))
     endings, started = {"first": "'1'", "second": "raise_error('made up for the test')", "third": "'3'"}, []
