@@ -6,8 +6,9 @@ from swathkit.runtime import spread
 from swathkit.sources.tables import table_path
 
 SCHEMAS = {
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<double>",
+    "embeddings": "vec_id bigint, embedding array<double>, label bigint",
     "pages": "page_id bigint, url string, html string",
 }
 
