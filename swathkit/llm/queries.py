@@ -1,10 +1,13 @@
 """The operators applied to the stored tables, with the settings of the production corpus."""
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swathkit.llm.best_fit import fit_pieces
+from swathkit.llm.frames import saved
 from swathkit.llm.html_text import example_pages, extract_main_text, train_block_tree
 from swathkit.llm.language_id import identify_languages, train_language_model
 from swathkit.llm.mixing import mix_sources, weights_in_turn, word_count
@@ -14,11 +17,14 @@ from swathkit.llm.packing import cut_into_pieces, pack_pieces
 from swathkit.llm.pii import example_sentences, find_personal_data, train_tagger
 from swathkit.llm.pii_patterns import BASE_KINDS
 from swathkit.llm.repeats import remove_repeats
-from swathkit.llm.tables import read_corpus
+from swathkit.llm.tables import read_corpus, stored_table
+from swathkit.llm.vector_codes import encode_vectors, train_codebooks
+from swathkit.operators.lookup import Lookup
 
 # The mix is half as large again as the corpus, and repeats nothing more than once.
 MIX = {"weights": weights_in_turn(3, 1, 2), "budget": 1.5, "max_epochs": 2}
 TOKENIZER_FILE, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 2, 4096
+FITTED_END_ID = 1
 
 # The sizes and targets of source_mix, in DuckDB SQL. Sources reach their caps in the order of cap over weight, and the
 # words per unit of weight are the most that are left for the others after any number of them have.
@@ -103,15 +109,42 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _tokenizer_path(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None, *, keep_ids: bool = False) -> DataFrame:
     """Where each piece of the documents lies in the training sequences and, with ``keep_ids``, its token ``ids``.
 
     The folder defaults to ``$TOKENIZER_DIR``.
     """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_pieces(cut_into_pieces(documents, path, END_ID, SEQUENCE_TOKENS, keep_ids=keep_ids), SEQUENCE_TOKENS)
+    pieces = cut_into_pieces(documents, _tokenizer_path(tokenizer_dir), END_ID, SEQUENCE_TOKENS, keep_ids=keep_ids)
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The :func:`packing_layout` of all documents."""
     return packing_layout(read_corpus(spark, data_dir, "documents", "doc_id", "text"), tokenizer_dir)
+
+
+def fitted_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of all documents lies when they are fitted into as few sequences as possible."""
+    documents = read_corpus(spark, data_dir, "documents", "doc_id", "text")
+    pieces = cut_into_pieces(documents, _tokenizer_path(tokenizer_dir), FITTED_END_ID, SEQUENCE_TOKENS, keep_ids=False)
+    piece = F.floor(F.col("start") / SEQUENCE_TOKENS).cast("int").alias("piece")
+    placed = fit_pieces(pieces, SEQUENCE_TOKENS)
+    return placed.select("doc_id", piece, "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of four bytes and its error, the error of its whole label, and a digest of the codebooks."""
+    embeddings = stored_table(spark, data_dir, "embeddings")
+    codebooks = train_codebooks(embeddings)
+    # Inside a struct, null labels are equal.
+    coded = encode_vectors(embeddings, codebooks).select("vec_id", F.struct("label").alias("label"), "code", "error")
+    coded = saved(coded, "vector-codes")
+    label_errors = Lookup.of(coded.groupBy("label").agg(F.try_sum("error").alias("label_error")), ["label"])
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    return label_errors.join_to(coded, "vec_id").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

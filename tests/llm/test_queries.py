@@ -4,6 +4,7 @@ import hashlib
 import html
 import os
 import re
+import struct
 import zlib
 from collections import Counter
 from functools import partial
@@ -24,9 +25,11 @@ from swathkit.llm.packing import assemble_sequences
 from swathkit.llm.pii_patterns import BASE_KINDS
 from swathkit.llm.tables import SCHEMAS
 from tests.llm.corpus import documents, edited, prose, words
+from tests.llm.test_best_fit import sequence_fills
 from tests.llm.test_neighbors import brute_force
 from tests.llm.test_pii import plain_base_spans
 from tests.llm.test_repeats import without_repeats
+from tests.llm.test_vector_codes import plain_codes
 from tests.support.compare import assert_same_rows, tuples
 
 
@@ -101,6 +104,37 @@ def test_repeated_passages_are_those_of_counting_all_windows(spark, data_dir):
     assert_same_rows(queries.repeated_passages(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize(
+    ("query", "end_id", "padding"), [(queries.packed_sequences, 2, 0.02), (queries.fitted_sequences, 1, 0.0)]
+)
+def test_packed_pieces_are_those_of_the_tokenizer_and_leave_little_room(spark, data_dir, query, end_id, padding):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    rows, expected = stored(data_dir, "documents"), []
+    for row, encoding in zip(rows, tokenizer.encode_batch([row["text"] or "" for row in rows], False, False)):
+        ids = [*encoding.ids, end_id]
+        for start in range(0, len(ids), 4096):
+            piece = ids[start : start + 4096]
+            expected.append((row["doc_id"], start, len(piece), zlib.crc32(struct.pack(f"<{len(piece)}I", *piece))))
+    found = query(spark, data_dir).toArrow()
+    assert_same_rows(found.select(["doc_id", "start", "length", "ids_crc32"]), expected)
+    fills = sequence_fills(tuples(found.select(["sequence_id", "offset", "length"])))
+    assert max(fills) <= 4096 and len(fills) < (1 + padding) * sum(fills) / 4096 + 2
+
+
+def test_embedding_codes_are_those_of_plain_integers(spark, data_dir):
+    rows = sorted(stored(data_dir, "embeddings"), key=lambda row: row["vec_id"])
+    rows = [row for row in rows if row["embedding"] and np.isfinite(np.array(row["embedding"], float)).all()]
+    codebooks, codes = plain_codes([row["embedding"] for row in rows], 256)
+    label_errors = Counter()
+    for row, (_, error) in zip(rows, codes):
+        label_errors[row["label"]] += error
+    digest = sha256(",".join(map(str, np.ravel(codebooks))).encode())
+    expected = [
+        (row["vec_id"], code.hex(), error, label_errors[row["label"]], digest) for row, (code, error) in zip(rows, codes)
+    ]
+    assert_same_rows(queries.embedding_codes(spark, data_dir), expected)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark):
     original = words("original", 200)
     rows = [(n, prose(n, 60, language), language, "abc"[n % 3], 0) for n, language in enumerate(["aa", "bb"] * 30)]
@@ -162,7 +196,11 @@ def test_a_stopped_pipeline_goes_on_after_its_last_complete_stage(spark, monkeyp
 
 
 @pytest.mark.parametrize(
-    "query", [queries.embedding_neighbors, queries.page_texts, queries.repeated_passages, corpus_pipeline.run]
+    "query",
+    [
+        *(queries.embedding_neighbors, queries.embedding_codes, queries.page_texts),
+        *(queries.repeated_passages, queries.fitted_sequences, corpus_pipeline.run),
+    ],
 )
 def test_empty_tables_give_no_rows(spark, configure, tmp_path, query):
     configure("spark.sql.crossJoin.enabled", "false")
