@@ -1,46 +1,33 @@
 """Files with exact names and contents, such as ``42/query.geojson``, written by the executors.
 
 Spark's own writers name their files themselves, but people and the radar processor look for these by name. Every
-file is first written under a private name and then moved into place. A reader therefore never sees half a file, and a
-task that is repeated after the loss of its executor just replaces its files with equal ones.
+file is first written under a private name and then moved into place, so a reader never sees half a file. That works in
+any folder that Spark can write to. Where its scheme is among ``spark.swathkit.directSchemes``, which by default holds
+only ``file``, tasks open it without Hadoop, which is faster and gives the same files.
 
 Files that are written as a named *file set* are listed in a manifest under ``_manifests``. When a later run of that set
 no longer produces one of them, it is set aside under ``_superseded``, so that nobody takes it for current. Nothing of
 an earlier run is deleted, and a file that no manifest lists is never touched.
 """
 
-import posixpath
-import shutil
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
 from functools import partial, reduce
-from itertools import groupby, islice, starmap
+from itertools import starmap
 from typing import NamedTuple
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from swathkit.runtime import materialize
+from swathkit.sinks.direct_writer import DirectWriter
+from swathkit.sinks.entries import Layout
 from swathkit.sinks.folders import Folder
+from swathkit.sinks.hadoop_writer import HadoopWriter
 
 MANIFESTS, SUPERSEDED = "_manifests", "_superseded"
 
 
-class Layout(NamedTuple):
-    """What stands before, between and after the entries of a document."""
-
-    head: str = ""
-    separator: str = ""
-    tail: str = ""
-
-
 class Documents(NamedTuple):
     """A kind of documents. Each of the ``rows`` gives one ``entry`` of the document at ``path``.
 
@@ -68,176 +55,46 @@ def numeric_position(number: Column) -> Column:
     return F.lpad(number.cast("string"), 19, "0")
 
 
-class _Output:
-    """One task's access to the output folder. Its drafts lie in a folder of their own, so tasks do not contend."""
-
-    def __init__(self, folder: Folder, drafts: str):
-        self.system, self.root = folder.connect()
-        self.drafts = f"{self.root}/{drafts}/{uuid.uuid4().hex}"
-        self.system.create_dir(self.drafts)
-        self.last_parent = None
-
-    def new_draft(self) -> tuple[str, pa.NativeFile]:
-        draft = f"{self.drafts}/{uuid.uuid4().hex}"
-        return draft, self.system.open_output_stream(draft, compression=None, buffer_size=1 << 16)
-
-    def publish(self, draft: str, path: str) -> None:
-        if ".." in path.split("/"):
-            raise ValueError(f"The path {path!r} leads out of the output folder.")
-        target = f"{self.root}/{path}"
-        if (parent := posixpath.dirname(target)) != self.last_parent:
-            self.system.create_dir(parent)
-            self.last_parent = parent
-        self.system.move(draft, target)
-
-    def set_aside(self, path: str, archive: str) -> None:
-        source = f"{self.root}/{path}"
-        if self.system.get_file_info(source).is_file:
-            self.publish(source, f"{archive}/{path}")
-
-
 @contextmanager
-def _drafting(spark: SparkSession, folder: str) -> Iterator[Callable[[], _Output]]:
-    """Make a folder for this run's drafts, yield a way for tasks to connect, and remove that folder afterwards."""
-    target, drafts = Folder.resolve(spark, folder), f"_drafts-{uuid.uuid4().hex}"
-    system, root = target.connect()
-    system.create_dir(f"{root}/{drafts}")
-    try:
-        yield partial(_Output, target, drafts)
-    finally:
-        system.delete_dir(f"{root}/{drafts}")
+def _writer(spark: SparkSession, path: str) -> Iterator[DirectWriter | HadoopWriter]:
+    folder = Folder(spark, path)
+    is_direct = folder.uri.partition(":")[0] in spark.conf.get("spark.swathkit.directSchemes", "file").split(",")
+    with folder.drafts() as drafts:
+        yield DirectWriter(folder.uri, drafts) if is_direct else HadoopWriter(folder, drafts)
 
 
-def _run(frame: DataFrame) -> None:
-    frame.write.format("noop").mode("append").save()
-
-
-def _commit(written: DataFrame, folder: str, file_set: str | None, connect: Callable[[], _Output]) -> None:
+def _commit(written: DataFrame, folder: str, file_set: str | None, writer: DirectWriter | HadoopWriter) -> None:
     """Run the tasks that yield each ``path`` they have ``written``, and bring the file set up to date.
 
     The new manifest is saved last, so a run that stops midway leaves the old one in force.
     """
     if not file_set:
-        _run(written)
+        written.write.format("noop").mode("append").save()
         return
     spark, manifests = written.sparkSession, f"{folder}/{MANIFESTS}/{file_set}"
-    stored = Folder.resolve(spark, manifests)
+    stored = Folder(spark, manifests)
     runs = sorted((int(name) for name in stored.children() if name.isdigit()), reverse=True)
     last = next((run for run in runs if stored.holds(f"{run}/_SUCCESS")), None)
-
-    def set_aside(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        output = connect()
-        for batch in batches:
-            for path in batch["path"].to_pylist():
-                output.set_aside(path, f"{SUPERSEDED}/{file_set}/{last}")
-            yield batch
-
     if last is not None:
         written = materialize(written)
         earlier = spark.read.schema(written.schema).parquet(f"{manifests}/{last}")
-        _run(earlier.join(written, "path", "left_anti").mapInArrow(set_aside, written.schema))
+        writer.set_aside(earlier.join(written, "path", "left_anti"), f"{SUPERSEDED}/{file_set}/{last}")
     written.write.parquet(f"{manifests}/{runs[0] + 1 if runs else 1}")
 
 
 def write_files(frame: DataFrame, folder: str, *files: tuple[Column, Column], file_set: str | None = None) -> None:
-    """Write files whose whole content is one value: for every row, each given ``(path, content)``. No shuffle."""
+    """Write files whose whole content is one value: for every row, each given ``(path, content)``."""
     pairs = (F.struct(path.alias("path"), content.cast("binary").alias("content")) for path, content in files)
-
-    with _drafting(frame.sparkSession, folder) as connect:
-
-        def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            output = connect()
-            for batch in batches:
-                for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
-                    draft, stream = output.new_draft()
-                    with stream:
-                        stream.write(content)
-                    output.publish(draft, path)
-                yield batch.select(["path"])
-
-        _commit(frame.select(F.inline(F.array(*pairs))).mapInArrow(write, "path string"), folder, file_set, connect)
-
-
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], list[bytes]]]:
-    """Consecutive entries of one document, as ``((path, layout), entries)``, at most one batch of them at a time."""
-    for batch in batches:
-        paths = pc.run_end_encode(batch["path"])
-        ends = paths.run_ends.to_pylist()
-        layouts, entries = batch["layout"].to_numpy(), batch["entry"].to_numpy(zero_copy_only=False)
-        for path, start, end in zip(paths.values.to_pylist(), [0, *ends], ends):
-            yield (path, int(layouts[start])), [entry for entry in entries[start:end] if entry is not None]
-
-
-@dataclass
-class _Fragment:
-    """The draft of as much of a document as lies in one range of entries. It never has the document's tail."""
-
-    path: str
-    layout: int
-    range_no: int
-    draft: str
-    has_head: bool
-    has_entries: bool = False
-
-
-_FRAGMENT_SCHEMA = "path string, layout bigint, range_no bigint, draft string, has_head boolean, has_entries boolean"
-_PATHS_PER_BATCH = 10_000
-
-
-def _write_range(output: _Output, layouts: Sequence[Layout], batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """Publish the documents inside a sorted range of entries. Yields their paths, and the two at its ends as fragments.
-
-    Those two may go on in the neighbouring ranges. Only the next document's arrival shows that one is complete.
-    """
-    first = latest = stream = None
-    for (path, layout_no), runs in groupby(_runs(batches), key=lambda run: run[0]):
-        if latest is not first:
-            with stream:
-                stream.write(layouts[latest.layout].tail.encode())
-            output.publish(latest.draft, latest.path)
-            yield {"path": latest.path}
-        elif stream:
-            stream.close()
-
-        draft, stream = output.new_draft()
-        latest = _Fragment(path, layout_no, TaskContext.get().partitionId(), draft, has_head=first is not None)
-        first = first or latest
-        if latest.has_head:
-            stream.write(layouts[layout_no].head.encode())
-        separator = layouts[layout_no].separator.encode()
-        for _, entries in runs:
-            if entries:
-                stream.write((separator if latest.has_entries else b"") + separator.join(entries))
-                latest.has_entries = True
-
-    if first:
-        stream.close()
-        yield from map(asdict, [first] if latest is first else [first, latest])
-
-
-def _join_fragments(output: _Output, layouts: Sequence[Layout], fragments: list[_Fragment]) -> None:
-    """Publish one document by copying the bytes of its fragments, which come in order, one after another."""
-    layout, has_entries = layouts[fragments[0].layout], False
-    draft, stream = output.new_draft()
-    with stream:
-        if not fragments[0].has_head:
-            stream.write(layout.head.encode())
-        for fragment in fragments:
-            if has_entries and fragment.has_entries:
-                stream.write(layout.separator.encode())
-            has_entries |= fragment.has_entries
-            with output.system.open_input_stream(fragment.draft, compression=None) as source:
-                shutil.copyfileobj(source, stream, 1 << 22)
-        stream.write(layout.tail.encode())
-    output.publish(draft, fragments[0].path)
+    with _writer(frame.sparkSession, folder) as writer:
+        _commit(writer.whole_files(frame.select(F.inline(F.array(*pairs)))), folder, file_set, writer)
 
 
 def write_documents(folder: str, *kinds: Documents, file_set: str | None = None) -> None:
     """Assemble documents from their entries and write them below ``folder``, replacing files of the same name.
 
-    Entries are partitioned by range, not by document, so a document that holds a large share of all rows is rendered,
-    sorted and written by as many tasks as that share needs. A second stage only concatenates the finished bytes of
-    documents that cross a range boundary. No task holds more than one batch of entries.
+    Entries are partitioned by range, not by document, so a document that holds a large share of all rows is rendered
+    and sorted by as many tasks as that share needs. Only its finished bytes then stream through one task into its file.
+    No task holds more than one batch of entries.
 
     Entries are rendered after the shuffle, so columns of the same name must have the same type in all ``kinds``.
     """
@@ -256,23 +113,5 @@ def write_documents(folder: str, *kinds: Documents, file_set: str | None = None)
         .select("_path", "_layout", entry)
         .toDF("path", "layout", "entry")
     )
-
-    fragment_schema = to_arrow_schema(StructType.fromDDL(_FRAGMENT_SCHEMA))
-
-    with _drafting(rows.sparkSession, folder) as connect:
-
-        def write_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            documents = _write_range(connect(), layouts, batches)
-            while some := list(islice(documents, _PATHS_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(some, fragment_schema)
-
-        def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            output = connect()
-            for batch in batches:
-                for fragments in filter(None, batch["fragments"].to_pylist()):
-                    _join_fragments(output, layouts, [_Fragment(**fields) for fields in fragments])
-                yield batch.select(["path"])
-
-        in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("draft"), F.struct(*fragment_schema.names))))
-        documents = ordered.mapInArrow(write_range, _FRAGMENT_SCHEMA).groupBy("path").agg(in_order.alias("fragments"))
-        _commit(documents.mapInArrow(finish, "path string"), folder, file_set, connect)
+    with _writer(rows.sparkSession, folder) as writer:
+        _commit(writer.documents(ordered, layouts), folder, file_set, writer)

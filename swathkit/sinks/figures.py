@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from swathkit.functions.formats import fill, xml_escape
 from swathkit.functions.names import ASCENDING, PLATFORMS
-from swathkit.sinks.documents import Documents, Layout
+from swathkit.sinks.documents import Documents
+from swathkit.sinks.entries import Layout
 
 # Both figures draw inside a frame that starts this many pixels from the top left.
 _INSET = 70

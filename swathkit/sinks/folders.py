@@ -1,36 +1,61 @@
-"""Access to an output folder from any machine of the cluster."""
+"""Folders as Spark's own readers and writers see them: through Hadoop, with the session's settings and credentials."""
 
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
-class Folder:
-    """A folder on a local, HDFS or object-store file system. It can be sent to executors."""
+def inside(root: str, path: str) -> str:
+    """``path`` below ``root``. Raises ``ValueError`` if it would lead out of there."""
+    if ".." in path.split("/"):
+        raise ValueError(f"The path {path!r} leads out of the output folder.")
+    return f"{root}/{path}"
 
-    uri: str
 
-    @classmethod
-    def resolve(cls, spark: SparkSession, path: str) -> "Folder":
-        """The folder that Spark's own readers and writers mean by ``path``, whose scheme may be left out."""
-        location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        return cls(location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString())
+class Folder:
+    """A folder on any file system that the session can open. It deals in names only, and never in a file's bytes."""
 
-    def connect(self) -> tuple[fs.FileSystem, str]:
-        """The file system, and the folder's path in it."""
-        scheme, _, rest = self.uri.partition(":")
-        if scheme == "file":
-            return fs.LocalFileSystem(), rest
-        return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else self.uri)
+    def __init__(self, spark: SparkSession, path: str):
+        self._path_type, self._utilities, options = (
+            getattr(spark._jvm, f"org.apache.hadoop.fs.{name}") for name in ("Path", "FileUtil", "Options$Rename")
+        )
+        self._overwrite = spark.sparkContext._gateway.new_array(options, 1)
+        self._overwrite[0] = options.OVERWRITE
+        location = self._path_type(str(path))
+        self._system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.uri: str = self._system.makeQualified(location).toString()
 
-    def children(self) -> list[str]:
-        """The names directly inside the folder; none if it does not exist."""
-        system, root = self.connect()
-        return [info.base_name for info in system.get_file_info(fs.FileSelector(root, allow_not_found=True))]
+    def _at(self, path: str):
+        return self._path_type(inside(self.uri, path))
 
     def holds(self, path: str) -> bool:
         """Whether something exists at this path inside the folder."""
-        system, root = self.connect()
-        return system.get_file_info(f"{root}/{path}").type != fs.FileType.NotFound
+        return self._system.exists(self._at(path))
+
+    def children(self, path: str = "") -> list[str]:
+        """The names directly inside the folder, or inside one of its subfolders; none if that does not exist."""
+        folder = self._at(path)
+        listed = self._system.listStatus(folder) if self._system.exists(folder) else ()
+        return [status.getPath().getName() for status in listed]
+
+    def create_empty(self, path: str) -> None:
+        """Make a file without content, in place of any of that name."""
+        self._system.create(self._at(path)).close()
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file another path inside the folder, in place of any file there."""
+        destination = self._at(target)
+        self._system.mkdirs(destination.getParent())
+        self._utilities.rename(self._system, self._at(source), destination, self._overwrite)
+
+    @contextmanager
+    def drafts(self) -> Iterator[str]:
+        """Make a new hidden subfolder, yield its name, and remove that subfolder afterwards."""
+        name = f"_drafts-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._at(name))
+        try:
+            yield name
+        finally:
+            self._system.delete(self._at(name), True)

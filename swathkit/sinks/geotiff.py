@@ -14,7 +14,8 @@ from swathkit.functions.names import product_path
 from swathkit.operators.coloring import colorize_lines
 from swathkit.operators.products import OVERVIEW_FACTORS, PRODUCT_KEYS, distinct_lines, overviews
 from swathkit.runtime import materialize
-from swathkit.sinks.documents import Documents, Layout, numeric_position, write_documents
+from swathkit.sinks.documents import Documents, numeric_position, write_documents
+from swathkit.sinks.entries import Layout
 from swathkit.sinks.tiff_format import encode_header, encode_tiles
 
 TILE_SIZE = 256

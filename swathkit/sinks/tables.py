@@ -48,7 +48,7 @@ class KeyedTable:
 
     def _committed(self, kind: str, before: int | None = None) -> Iterator[int]:
         """Versions, newest first. Each is looked at only when it is asked for."""
-        folder = Folder.resolve(self.spark, f"{self.path}/{kind}")
+        folder = Folder(self.spark, f"{self.path}/{kind}")
         found = (int(name.removeprefix("version=")) for name in folder.children() if name.startswith("version="))
         earlier = sorted((n for n in found if before is None or n < before), reverse=True)
         return (n for n in earlier if folder.holds(f"version={n}/_SUCCESS"))
@@ -61,7 +61,7 @@ class KeyedTable:
         if partitions is None:
             return [version_folder]
         wanted = {f"{self.partition_by}={value}" for value in partitions}
-        present = Folder.resolve(self.spark, version_folder).children()
+        present = Folder(self.spark, version_folder).children()
         return [f"{version_folder}/{name}" for name in present if name in wanted]
 
     def history(self, before: int | None = None, partitions: Collection[int] | None = None) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+import uuid
 from contextlib import ExitStack
 from pathlib import Path
 
@@ -65,3 +66,11 @@ def tables(tmp_path):
 @pytest.fixture
 def out(tmp_path) -> Path:
     return tmp_path / "out"
+
+
+@pytest.fixture
+def remote(configure, tmp_path) -> str:
+    """An address of the test's folder that only Hadoop can open, and only with a setting of the session."""
+    cluster = f"cluster-{uuid.uuid4().hex}"
+    configure(f"fs.viewfs.mounttable.{cluster}.link./store", tmp_path.as_uri())
+    return f"viewfs://{cluster}/store"

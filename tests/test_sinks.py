@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from swathkit.operators.ranking import number_rows
 from swathkit.runtime import shared_folder
-from swathkit.sinks import documents
-from swathkit.sinks.documents import Documents, Layout, numeric_position, write_documents, write_files
+from swathkit.sinks import direct_writer
+from swathkit.sinks.documents import Documents, numeric_position, write_documents, write_files
+from swathkit.sinks.entries import Layout
 from swathkit.sinks.tables import KeyedTable
 from tests.support.compare import assert_same_rows, tuples
 
@@ -44,14 +45,14 @@ def test_a_document_written_by_many_tasks_is_whole_and_in_order(spark, many_rang
 
 
 def test_tasks_that_die_while_writing_leave_no_trace(spark, many_ranges, monkeypatch, out):
-    publish = documents._Output.publish
+    publish = direct_writer._Output.publish
 
     def publish_and_die(output, draft: str, path: str) -> None:
         publish(output, draft, path)
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("a failure made up for the test")
 
-    monkeypatch.setattr(documents._Output, "publish", publish_and_die)
+    monkeypatch.setattr(direct_writer._Output, "publish", publish_and_die)
     path, number = F.expr("string(id % 60)"), F.col("id")
     write_documents(
         out, Documents(spark.range(600), Layout("[", ",", "]"), path, numeric_position(number), number.cast("string"))
