@@ -28,7 +28,7 @@ from swathkit.plans.registry import PLANS
 from swathkit.session import build_session
 from swathkit.sinks.tables import write_and_reopen
 from swathkit.sources import files
-from swathkit.sources.inventories import read_inventory
+from swathkit.sources.inventories import load_inventories
 from swathkit.sources.records import accepted
 from swathkit.sources.regions import read_any_roi
 from swathkit.sources.tables import SCHEMAS, read_table
@@ -85,18 +85,18 @@ def _run_inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _one_inventory(spark: SparkSession, path: str) -> DataFrame:
-    saved = files.inventories_from_files(spark, path, pattern="*")
-    if saved.count() != 1:
+    if files.inventories_from_files(spark, path, "*", boxes=False).count() != 1:
         raise ValueError(f"{path} must be one inventory file.")
-    return saved.withColumn("inventory_id", F.lit(1))
+    return load_inventories(spark, path, "*").withColumn("inventory_id", F.lit(1))
 
 
 def _run_plot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    saved = _one_inventory(spark, args.inventory)
-    regions = searched_regions(saved)
+    features = accepted(_one_inventory(spark, args.inventory))
     if args.region:
-        regions = read_any_roi(files.regions_from_files(spark, args.region)).withColumn("inventory_id", F.lit(1))
-    return draw_figures(accepted(read_inventory(saved)), regions, args.output)
+        regions = read_any_roi(files.regions_from_files(spark, args.region))
+    else:
+        regions = searched_regions(files.inventories_from_files(spark, args.inventory, "*"))
+    return draw_figures(features, regions.withColumn("inventory_id", F.lit(1)), args.output)
 
 
 def _run_prepare_pair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -107,7 +107,7 @@ def _run_prepare_pair(spark: SparkSession, args: argparse.Namespace) -> DataFram
         listing = files.orbit_listing_from_file(spark, args.orbit_listing)
     ids = {"pair_id": 1, "inventory_id": 1, "template_id": 1 if args.template else None}
     request = pairs.check_requests(_table(spark, "pair_requests", {**vars(args), **ids}))
-    passes = pairs.index_passes(read_inventory(_one_inventory(spark, args.inventory)))
+    passes = pairs.index_passes(_one_inventory(spark, args.inventory))
     resolved = pairs.resolve_pairs(request, passes, orbits.orbit_index(listing), args.base_url)
     prepared = prepare_pairs(resolved, pairs.index_templates(read_templates(templates)), args.output)
     _fail_if_rejected(spark, f"{args.output}/rejected_requests")

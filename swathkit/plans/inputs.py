@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swathkit.functions.geometry import SIDES
 from swathkit.operators.catalog import latest_versions, latest_versions_where
 from swathkit.operators.pairs import valid_requests
 from swathkit.operators.search import is_searchable, scenes_by_roi
-from swathkit.sources.inventories import read_inventory
+from swathkit.sources.inventories import load_inventories, read_inventory
 from swathkit.sources.records import accepted
 from swathkit.sources.regions import read_any_roi, read_roi
 from swathkit.sources.tables import read_table
@@ -26,9 +27,12 @@ def roi_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenes_by_roi(searchable_scenes(spark, data_dir), read_table(spark, data_dir, "rois"))
 
 
-def inventory_rows(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
-    """The parsed inventories, rejected rows included."""
-    return read_inventory(read_table(spark, data_dir, "inventory_files", files).select("inventory_id", "body"))
+def inventory_rows(spark: SparkSession, data_dir: str, files: str | None = None, boxes: bool = False) -> DataFrame:
+    """The parsed inventories, rejected rows included, and with ``boxes`` the sides of what each has searched."""
+    if files:
+        return load_inventories(spark, files, boxes=boxes).drop("saved_at", "path")
+    sides = SIDES if boxes else ()
+    return read_inventory(read_table(spark, data_dir, "inventory_files").select("inventory_id", *sides, "body"))
 
 
 def inventory_features(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:

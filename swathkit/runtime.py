@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 # The settings under ``spark.swathkit`` that change how work is divided, but never a result, with their defaults.
-_TUNING = {"broadcastBytes": 64 << 20, "rowsPerSalt": 100_000, "linksPerTask": 1_000_000, "pairsPerTask": 256}
+_TUNING = {
+    "broadcastBytes": 64 << 20,
+    "rowsPerSalt": 100_000,
+    "linksPerTask": 1_000_000,
+    "pairsPerTask": 256,
+    "wholeFileBytes": 16 << 20,
+}
 
 
 def tuning(spark: SparkSession, name: str) -> int:

@@ -1,0 +1,91 @@
+"""Reading a GeoJSON FeatureCollection of any size, by as many tasks as the file has splits.
+
+Every feature holds the string ``"Feature"``, so Spark's text reader cuts the file there, whatever its spacing and key
+order. A *piece* between two cuts is normally the second half of one feature and the first half of the next, and is
+parsed where it is read. Features whose two halves lie in the same split are *detached*.
+
+What remains of the file is its *skeleton*: all odd pieces, and one marked stand-in for each run of detached features.
+That is a document of a few features per split, and it is sound exactly if the file is. Parsing it tells whether the
+file is readable, which runs belong to the collection, and where they stand.
+"""
+
+import uuid
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from swathkit.functions.formats import fill
+from swathkit.operators.lookup import Lookup
+from swathkit.runtime import materialize, materialize_table, with_evaluated
+from swathkit.sources.geojson import collection_features
+from swathkit.sources.strict_json import whole_json
+
+CUT = '"Feature"'
+
+_BYTE_ORDER_MARK_BYTES = 3
+
+
+def _halves(fields: str, marker: str) -> Column:
+    """The members in the ``text`` of a piece, as two features; null for an odd piece."""
+    completed = fill(f'[{{"type":{CUT}{{}}{CUT}}}]', "text")
+    data_type = f"array<struct<{fields}, {marker} string>>"
+    features = whole_json(completed, data_type, f'[{{"{marker}":"{{}}"}}]', lambda end: F.get(end, 0)[marker])
+    return F.get(F.filter(F.array(features), lambda found: F.size(found) == 2), 0)
+
+
+def _detached(pieces: DataFrame, fields: str, marker: str) -> DataFrame:
+    """Each piece with the ``feature`` that it completes, if any, and with what the skeleton ``keeps`` of it.
+
+    A ``run`` is named by the serial number of the piece in which its first feature begins.
+    """
+    parsed = with_evaluated(pieces, halves=_halves(fields, marker))
+    names = [name for name in parsed.schema["halves"].dataType.elementType.names if name != marker]
+    in_split = Window.partitionBy("uri", "split").orderBy("serial")
+    is_detached = F.isnotnull("halves") & F.isnotnull("earlier")
+    paired = parsed.withColumns(
+        {"earlier": F.lag("halves").over(in_split)[1], "goes_on": F.lead("halves").over(in_split).isNotNull()}
+    ).withColumn("run", F.max(F.when(~is_detached, F.col("serial"))).over(in_split))
+
+    members = (F.coalesce(F.col("halves")[0][name], F.col("earlier")[name]).alias(name) for name in names)
+    marked = fill(f',"{marker}":[{{}},{{}}]{{}}', "run", F.col("serial") - F.col("run"), "text")
+    return paired.select(
+        *("uri", "length", "split", "serial", "run"),
+        (F.octet_length("text") + len(CUT)).alias("n_bytes"),
+        F.when(is_detached, F.struct(*members)).alias("feature"),
+        F.when(~is_detached, F.col("text")).when(~F.col("goes_on"), marked).alias("keeps"),
+    )
+
+
+def _skeletons(pieces: DataFrame) -> DataFrame:
+    """Each file's skeleton as ``body``, if the pieces add up to the file: the reader drops a cut at its very end."""
+    kept = F.sort_array(F.collect_list(F.when(F.isnotnull("keeps"), F.struct("split", "serial", "keeps"))))
+    is_complete = (F.max("length") + len(CUT) - F.sum("n_bytes")).isin(0, _BYTE_ORDER_MARK_BYTES)
+    return pieces.groupBy("uri").agg(F.when(is_complete, F.array_join(kept["keeps"], CUT)).alias("body"))
+
+
+def features_of_pieces(pieces: DataFrame, fields: str) -> DataFrame:
+    """One row per ``feature`` of the files that ``read_pieces`` has cut at ``CUT``, with ``uri`` and ``feature_no``.
+
+    Features and their numbers are those that ``collection_features`` finds in the whole text. A file without any keeps
+    one row with a null ``feature_no``. If that is not ``readable``, the row's ``unread`` is the file's skeleton.
+    """
+    marker = f"run_{uuid.uuid4().hex}"
+    pieces = materialize_table(_detached(pieces, fields, marker), "feature-pieces")
+    parsed = with_evaluated(_skeletons(pieces), found=collection_features("body", f"{fields}, {marker} array<bigint>"))
+    places = parsed.select(
+        "uri",
+        F.isnotnull("found").alias("readable"),
+        F.when(F.isnull("found"), F.col("body")).alias("unread"),
+        F.posexplode_outer("found").alias("place", "feature"),
+    )
+    run, size = (F.get(F.col("feature")[marker], n) for n in range(2))
+    before = Window.partitionBy("uri").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    feature_no = F.col("place") + F.coalesce(F.sum(size - 1).over(before), F.lit(0))
+    places = materialize(places.withColumns({"run": run, "feature_no": feature_no}))
+
+    runs = Lookup.of(places.where(F.isnotnull("run")).select("run", "feature_no", "readable", "unread"), ["run"])
+    detached = runs.join_to(pieces.where(F.isnotnull("feature")), "serial")
+    detached = detached.withColumn("feature_no", F.expr("feature_no + (serial - run - 1)"))
+    others = places.where(F.isnull("run")).withColumn("feature", F.col("feature").dropFields(marker))
+    columns = "uri", F.col("feature_no").cast("int"), "feature", "readable", "unread"
+    return detached.select(*columns).union(others.select(*columns))

@@ -28,11 +28,27 @@ def _folder() -> Column:
 
 
 def read_whole_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """One row per file below ``path`` whose name fits ``pattern``: ``path``, ``modified``, ``content`` and ``body``."""
+    """One row per file below ``path`` whose name fits ``pattern``, with its ``content`` and that as the text ``body``.
+
+    The other columns come from the listing alone, and a file that a filter on ``length`` rejects is never opened.
+    """
     use_utc(spark)
     files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup="true").load(str(path))
+    listed = "path", F.col("_metadata.file_path").alias("uri"), "length", F.col("modificationTime").alias("modified")
     body = F.regexp_replace(F.col("content").cast("string"), "\\A\ufeff", "")
-    return files.select("path", F.col("modificationTime").alias("modified"), "content", body.alias("body"))
+    return files.select(*listed, "content", body.alias("body"))
+
+
+def read_pieces(spark: SparkSession, path: str, pattern: str, separator: str, above_bytes: int = 0) -> DataFrame:
+    """Like :func:`read_whole_files`, but one row per ``text`` between two separators, so that many tasks share a file.
+
+    A row has its file's ``uri`` and ``length``, which must be ``above_bytes``. A file's rows are in the order of
+    ``split`` and then of ``serial``, which is unique, and counts up by one inside a split.
+    """
+    pieces = spark.read.text(str(path), lineSep=separator, pathGlobFilter=pattern, recursiveFileLookup=True)
+    place = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start")
+    placed = pieces.select(*place, "value").toDF("uri", "length", "split", "text")
+    return placed.where(F.col("length") > above_bytes).withColumn("serial", F.monotonically_increasing_id())
 
 
 def search_replies_from_files(spark: SparkSession, path: str) -> DataFrame:
@@ -47,23 +63,26 @@ def search_replies_from_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def inventories_from_files(spark: SparkSession, path: str, pattern: str = "*.geojson") -> DataFrame:
-    """GeoJSON files as ``inventory_files``.
+def saved_inventory_id(path: Column | str) -> Column:
+    """The id in a path like ``ID/query.geojson``; null for any other."""
+    return F.regexp_extract(path, r"/(-?[0-9]+)/query\.geojson\z", 1).try_cast("bigint")
+
+
+def inventories_from_files(spark: SparkSession, path: str, pattern: str = "*.geojson", boxes: bool = True) -> DataFrame:
+    """GeoJSON files as ``inventory_files``, with their ``uri`` and ``length``, and if need be without ``boxes``.
 
     What an inventory job saved is recognised: ``ID/query.geojson`` keeps its id, its box is the ``snwe.json`` beside
     it, and the footprints in ``ORBIT/DATE.geojson`` are left out. Other files have no box.
     """
     saved = read_whole_files(spark, path, pattern).where(~F.col("path").rlike(r"/[0-9]+/[-0-9]{10}\.geojson\z"))
-    numbered = F.regexp_extract("path", r"/(-?[0-9]+)/query\.geojson\z", 1).try_cast("bigint")
+    inventory_id = F.coalesce(saved_inventory_id("path"), path_id("path")).alias("inventory_id")
+    described = F.col("modified").alias("saved_at"), "body", "path", "uri", "length"
+    if not boxes:
+        return saved.select(inventory_id, *described)
     shape = "array(from_json(body, 'coordinates array<array<array<double>>>').coordinates)"
     siblings = re.sub(r"query\.geojson\Z", "*.*json", str(path))
-    boxes = read_whole_files(spark, siblings, "snwe.json").select(_folder(), bounds(shape).alias("box"))
-    return (
-        saved.select("*", _folder())
-        .join(boxes, "folder", "left")
-        .withColumns({"inventory_id": F.coalesce(numbered, path_id("path")), "saved_at": F.col("modified")})
-        .select("inventory_id", "box.*", "saved_at", "body", "path")
-    )
+    searched = read_whole_files(spark, siblings, "snwe.json").select(_folder(), bounds(shape).alias("box"))
+    return saved.select("*", _folder()).join(searched, "folder", "left").select(inventory_id, "box.*", *described)
 
 
 def _shapefiles(spark: SparkSession, path: str) -> DataFrame:

@@ -1,14 +1,10 @@
 """GeoJSON documents and geometries, parsed with declared schemas."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from swathkit.functions.formats import fill
 from swathkit.functions.geometry import SHAPE_TYPE
-
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from swathkit.sources.strict_json import STRICT_JSON, whole_json
 
 # How deep the coordinates of each geometry type are nested.
 POLYGON_DEPTHS = {"Polygon": 3, "MultiPolygon": 4}
@@ -20,21 +16,8 @@ def feature_fields(property_fields: str) -> str:
     return f"properties struct<{property_fields}>, geometry struct<type: string, coordinates: string>"
 
 
-def whole_json(body: Column | str, data_type: str, end_template: str, read_end: Callable[[Column], Column]) -> Column:
-    """JSON text of any length as ``data_type``; null unless it is one whole value and nothing more.
-
-    Spark's parser stops after the first value, and salvages what it can of a broken one. The text is therefore parsed
-    as the first of two elements. The second is ``end_template``, of the same type, around the text's own hash, which
-    the text cannot imitate; ``read_end`` must find it again.
-    """
-    mark = F.xxhash64(body).cast("string")
-    parsed = F.from_json(fill(f"[{{}},{end_template}]", body, mark), f"array<{data_type}>", STRICT_JSON)
-    whole = F.filter(F.array(parsed), lambda both: (F.size(both) == 2) & (read_end(F.get(both, 1)) == mark))
-    return F.get(whole, 0)[0]
-
-
-def collection_features(body: Column | str, property_fields: str) -> Column:
-    """The features of a document; null unless it is a complete FeatureCollection."""
+def collection_features(body: Column | str, fields: str) -> Column:
+    """The features of a document, each with these ``fields``; null unless it is a complete FeatureCollection."""
 
     def features_as(element_type: str) -> Column:
         data_type = f"struct<type: string, features: array<{element_type}>>"
@@ -42,8 +25,7 @@ def collection_features(body: Column | str, property_fields: str) -> Column:
         return F.get(F.filter(document, lambda one: one["type"] == "FeatureCollection"), 0)["features"]
 
     # One feature that is no object fails the quick parse of them all. Only then are they parsed one by one.
-    fields = feature_fields(property_fields)
-    one_by_one = F.transform(features_as("string"), lambda feature: F.from_json(feature, fields))
+    one_by_one = F.transform(features_as("string"), lambda feature: F.from_json(feature, fields, STRICT_JSON))
     return F.coalesce(features_as(f"struct<{fields}>"), one_by_one)
 
 

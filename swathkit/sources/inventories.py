@@ -4,10 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swathkit.functions.values import derived_times
-from swathkit.runtime import with_evaluated
+from swathkit.operators.lookup import Lookup
+from swathkit.runtime import tuning, with_evaluated
 from swathkit.session import use_utc
 from swathkit.sources import geojson
+from swathkit.sources.feature_splits import CUT, features_of_pieces
+from swathkit.sources.files import inventories_from_files, read_pieces
 from swathkit.sources.records import EMPTY, RECORD_FIELDS, UNREADABLE, reject_reason, typed_fields
+from swathkit.sources.strict_json import STRICT_JSON
+
+_FEATURE_FIELDS = geojson.feature_fields(RECORD_FIELDS)
 
 
 def _scene(feature: Column) -> Column:
@@ -22,6 +28,21 @@ def _checked(scene: Column) -> Column:
     return F.struct(scene.alias("scene"), reject_reason(scene, geojson.is_filled(scene["shape"])).alias("reason"))
 
 
+def _feature_rows(rows: DataFrame, kept: list[str]) -> DataFrame:
+    """The result of both readers, from each ``checked`` feature and from the valid ``orbits`` of its file."""
+    reason = F.when(~F.col("readable"), UNREADABLE).when(F.isnull("feature_no"), EMPTY)
+    reason = reason.otherwise(F.col("checked.reason"))
+    return rows.select(
+        *kept,
+        "feature_no",
+        "checked.scene.*",
+        F.expr("int(array_position(orbits, checked.scene.relative_orbit) - 1)").alias("orbit_code"),
+        F.size("orbits").alias("n_orbits"),
+        reason.alias("reject_reason"),
+        F.when(reason.isNotNull(), F.coalesce("unread", F.to_json("feature"))).alias("raw"),
+    ).withColumns(derived_times())
+
+
 def read_inventory(files: DataFrame) -> DataFrame:
     """One row per feature of each inventory file, valid or not, with the file's columns and a ``feature_no``.
 
@@ -31,31 +52,43 @@ def read_inventory(files: DataFrame) -> DataFrame:
     Stored dates and orbit codes may be stale, so they are computed afresh. That happens while a file is still one
     row, and so needs no shuffle.
     """
-    parsed = with_evaluated(files, feature=geojson.collection_features("body", RECORD_FIELDS))
+    parsed = with_evaluated(files, feature=geojson.collection_features("body", _FEATURE_FIELDS))
     parsed = with_evaluated(parsed, checked=F.transform(F.transform("feature", _scene), _checked))
     orbits = F.expr("sort_array(array_distinct(filter(checked, one -> one.reason IS NULL).scene.relative_orbit))")
     kept = [name for name in files.columns if name != "body"]
     unread = F.when(F.isnull("feature"), F.col("body"))
     parsed = with_evaluated(parsed, orbits=orbits, readable=F.isnotnull("feature"), unread=unread)
-    entries = F.posexplode_outer(F.arrays_zip("feature", "checked")).alias("at", "entry")
-    rows = parsed.select(*kept, "orbits", "readable", "unread", entries)
-    reason = F.when(~F.col("readable"), UNREADABLE).when(F.isnull("at"), EMPTY).otherwise(F.col("entry.checked.reason"))
-    return rows.select(
-        *kept,
-        F.col("at").alias("feature_no"),
-        "entry.checked.scene.*",
-        F.expr("int(array_position(orbits, entry.checked.scene.relative_orbit) - 1)").alias("orbit_code"),
-        F.size("orbits").alias("n_orbits"),
-        reason.alias("reject_reason"),
-        F.when(reason.isNotNull(), F.coalesce("unread", F.to_json("entry.feature"))).alias("raw"),
-    ).withColumns(derived_times())
+    entries = F.posexplode_outer(F.arrays_zip("feature", "checked")).alias("feature_no", "entry")
+    return _feature_rows(parsed.select(*kept, "orbits", "readable", "unread", entries).select("*", "entry.*"), kept)
+
+
+def _read_in_splits(files: DataFrame, pieces: DataFrame) -> DataFrame:
+    """:func:`read_inventory` for ``files`` without a body, whose text comes as ``pieces``."""
+    features = with_evaluated(features_of_pieces(pieces, _FEATURE_FIELDS), scene=_scene(F.col("feature")))
+    features = with_evaluated(features, checked=_checked(F.col("scene")))
+    valid_orbits = F.collect_set(F.when(F.isnull("checked.reason"), F.col("scene.relative_orbit")))
+    orbits = features.groupBy("uri").agg(F.when(F.every("readable"), F.sort_array(valid_orbits)).alias("orbits"))
+    return _feature_rows(Lookup.of(files.join(orbits, "uri"), ["uri"]).join_to(features, "feature_no"), files.columns)
+
+
+def load_inventories(spark: SparkSession, path: str, pattern: str = "*.geojson", boxes: bool = False) -> DataFrame:
+    """:func:`read_inventory` of the files that ``inventories_from_files`` finds, whatever their size.
+
+    A file of more than ``spark.swathkit.wholeFileBytes`` is read by many tasks and never held whole. It gives the same
+    rows, but if it is unreadable, ``raw`` is only an excerpt.
+    """
+    files, limit = inventories_from_files(spark, path, pattern, boxes), tuning(spark, "wholeFileBytes")
+    rows, large = read_inventory(files.where(F.col("length") <= limit)), files.where(F.col("length") > limit)
+    if not large.isEmpty():
+        rows = rows.unionByName(_read_in_splits(large.drop("body"), read_pieces(spark, path, pattern, CUT, limit)))
+    return rows.drop("uri", "length")
 
 
 def read_inventory_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read an inventory saved with one feature per line, the form for those too large to be one document."""
     use_utc(spark)
     fields = f"{RECORD_FIELDS}, sceneDateString: string, utc: string, orbitCode: int"
-    features = spark.read.schema(geojson.feature_fields(fields)).json(path, mode="FAILFAST")
+    features = spark.read.schema(geojson.feature_fields(fields)).options(**STRICT_JSON).json(path, mode="FAILFAST")
     return with_evaluated(features, scene=_scene(F.struct("properties", "geometry"))).select(
         "scene.*",
         F.col("properties.sceneDateString").cast("date").alias("acq_date"),

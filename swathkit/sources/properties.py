@@ -1,56 +1,67 @@
 """The members of JSON objects whose keys are not known in advance.
 
-Spark's parser rewrites numbers such as ``1.50`` and cannot tell ``"7"`` from ``7`` without a schema, so these documents
-are walked with the standard library's parser, one Arrow batch at a time.
+Spark's parser rewrites numbers such as ``1.50`` and cannot tell ``"7"`` from ``7`` without a schema. Documents that it
+has found sound are therefore only cut at their commas, one Arrow batch at a time. Values stay the text that they were,
+however deeply they are nested.
 """
 
 import json
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column
 
 from swathkit.functions.batched import batched
+from swathkit.sources.strict_json import STRING_CONTENT
 
-_PROPERTIES = "array<array<struct<property: string, json_type: string, value_text: string, n_items: int>>>"
+_PROPERTIES = "array<struct<property: string, json_type: string, value_text: string, n_items: int>>"
 
+_STRING = re.compile(f'"{STRING_CONTENT}"')
+_UNSPACED = re.compile(rf'(?:{_STRING.pattern}|[^"\s]++)++')
+_UP_TO_PUNCTUATION = re.compile(rf'(?:{_STRING.pattern}|[^"\[\]{{}},]++)*+(.)')
 
-def _parsed(text: str) -> object:
-    """Numbers stay as they were written, as bytes, which no other JSON value is."""
-    return json.loads(text, parse_int=str.encode, parse_float=str.encode)
 
+def _items(text: str) -> list[str]:
+    """The elements of an array or the members of an object, from its text without spacing."""
+    items, depth, start = [], 0, 1
+    for run in _UP_TO_PUNCTUATION.finditer(text):
+        if depth == 1 and run[1] in ",]}":
+            items.append(text[start : run.start(1)])
+            start = run.end()
+        depth += (run[1] in "[{") - (run[1] in "]}")
+    return [item for item in items if item]
 
-def _written(value: object) -> str:
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{json.dumps(key)}:{_written(item)}" for key, item in value.items()) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_written, value)) + "]"
-    return value.decode() if isinstance(value, bytes) else json.dumps(value)
+
+def _members(text: str) -> dict[str, str]:
+    """The text of each value of an object by its key. Of a repeated key the last counts, and no other value has any."""
+    keys = map(_STRING.match, _items(text) if text.startswith("{") else ())
+    return {json.loads(key[0]): key.string[key.end() + 1 :] for key in keys if key}
 
 
 def record_members(body: Column, without: Collection[str]) -> Column:
     """For each record of a readable search reply, its members as JSON text without the braces, but for some keys."""
 
     def members(text: str) -> list[str]:
-        records = (record.items() if isinstance(record, dict) else () for record in _parsed(text)[0])
-        return [_written({key: value for key, value in items if key not in without})[1:-1] for items in records]
+        records = (_members(record).items() for record in _items(_items("".join(_UNSPACED.findall(text)))[0]))
+        return [",".join(f"{json.dumps(key)}:{value}" for key, value in own if key not in without) for own in records]
 
     return batched(members, "array<string>")(body)
 
 
-def _described(key: str, value: object) -> tuple:
+def _described(key: str, value: str) -> tuple:
     name = key.encode(errors="replace")
-    if isinstance(value, dict | list):
-        return name, "object" if isinstance(value, dict) else "array", None, len(value)
-    if isinstance(value, str):
-        return name, "string", value.encode(errors="replace"), None
-    return name, "boolean" if isinstance(value, bool) else "number", _written(value), None
+    if value[0] in "[{":
+        return name, "object" if value[0] == "{" else "array", None, len(_members(value) or _items(value))
+    if value[0] == '"':
+        return name, "string", json.loads(value).encode(errors="replace"), None
+    return name, "boolean" if value in ("true", "false") else "number", value, None
 
 
-def _properties(text: str) -> list[list[tuple]]:
-    features = (feature["properties"].items() for feature in _parsed(text)["features"])
-    return [[_described(key, value) for key, value in items if value is not None] for items in features]
+def _properties(feature: str) -> list[tuple]:
+    properties = _members(_members(feature)["properties"])
+    return [_described(key, value) for key, value in properties.items() if value != "null"]
 
 
-def feature_properties(body: Column) -> Column:
-    """For each feature of a saved inventory, its non-null properties with their type, and their text or their size."""
-    return batched(_properties, _PROPERTIES)(body)
+def feature_properties(feature: Column) -> Column:
+    """The non-null properties of a feature that is written without spacing: their type, and their text or their size."""
+    return batched(_properties, _PROPERTIES)(feature)

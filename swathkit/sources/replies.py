@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from swathkit.functions.geometry import is_polygon_wkt
 from swathkit.functions.values import derived_times
 from swathkit.runtime import with_evaluated
-from swathkit.sources.geojson import STRICT_JSON, whole_json
 from swathkit.sources.records import EMPTY, RECORD_FIELDS, UNREADABLE, reject_reason, typed_fields
+from swathkit.sources.strict_json import STRICT_JSON, whole_json
 
 # Any JSON value can be read as a string, so no odd value spoils its record.
 _RECORD = f"struct<{RECORD_FIELDS}, stringFootprint: string, browse: string>"
@@ -21,8 +21,9 @@ def _record_list(body: str) -> Column:
 
 def _records(text: str) -> Column:
     # One record that is no object fails the quick parse of them all. Only then are they parsed one by one.
-    one_by_one = F.transform(F.from_json(text, "array<string>"), lambda record: F.from_json(record, _RECORD))
-    return F.coalesce(F.from_json(text, f"array<{_RECORD}>"), one_by_one)
+    texts = F.from_json(text, "array<string>", STRICT_JSON)
+    one_by_one = F.transform(texts, lambda record: F.from_json(record, _RECORD, STRICT_JSON))
+    return F.coalesce(F.from_json(text, f"array<{_RECORD}>", STRICT_JSON), one_by_one)
 
 
 def read_search_json(replies: DataFrame) -> DataFrame:

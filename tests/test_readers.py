@@ -2,9 +2,11 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from swathkit.plans import orbits, readers
+from swathkit.plans.inventory import inventory_metadata_job
 from swathkit.sources.files import orbit_pages_from_files
 from swathkit.sources.orbits import extract_links
 from swathkit.sources.records import accepted
@@ -73,6 +75,47 @@ def test_a_reply_of_140_megabytes_gives_all_its_records(spark):
     assert accepted(read_search_json(spark.range(139, 140).select(body.alias("body")))).count() == 140
 
 
+@pytest.fixture(scope="module")
+def extreme_members() -> list[tuple[str, str]]:
+    """Keys and values beyond the usual limits of JSON parsers."""
+    deep_list, deep_object = "[" * 20_000 + '"]"' + "]" * 20_000, '{"a":' * 20_000 + "1" + "}" * 20_000
+    return [
+        *((key, json.dumps("x" * 25_000_000)) for key in ("note", "fileName")),
+        *((key, value) for key in ("note", "browse") for value in (deep_list, deep_object, "9" * 5000)),
+        *(("fileName", deep_object), ("k" * 60_000, "true")),
+    ]
+
+
+def test_no_length_or_depth_makes_a_document_unreadable(spark, tables, extreme_members):
+    def with_each_member(body: str) -> list[str]:
+        return [body.replace('"@": 0', f'"{key}": {value}') for key, value in extreme_members]
+
+    records = [{"@": 0} | record("a"), record("b")]
+    replies = with_each_member(json.dumps([[*records, 5]]))
+    inventories = with_each_member(collection(*map(feature, records), 5))
+    data = tables(
+        search_replies=[reply(n, body) for n, body in enumerate([*replies, replies[2][:30_000], replies[3][:-1]])],
+        inventory_files=[inventory(n, body) for n, body in enumerate([*inventories, inventories[3][:-1]])],
+    )
+    expected = [(n, place, granule(tag)) for n in range(len(extreme_members)) for place, tag in enumerate("ab")]
+    valid_records = readers.read_search_replies(spark, data).where("is_valid")
+    for found in (valid_records, readers.read_inventory_files(spark, data)):
+        assert_same_rows(found.select(*found.columns[:3]), expected)
+
+
+def test_values_of_any_length_or_depth_are_saved_and_read_back(spark, tables, extreme_members, out):
+    bodies = [json.dumps([[record("a")]])[:-3] + f',\n "{key}" : {value}}}]]' for key, value in extreme_members]
+    replies = [reply(n, body, search_id=n) for n, body in enumerate(bodies)]
+    data = tables(search_replies=replies + [reply(-1 - n, [], "SB", n) for n in range(len(bodies))])
+    found = inventory_metadata_job(spark, data, out).where("property RLIKE '^(note|browse|fileName|k+)$'")
+    sizes = found.select("search_id", "json_type", F.coalesce("n_items", F.length("value_text")))
+    nested = [("array", 1), ("object", 1), ("number", 5000)]
+    expected = [*[("string", 25_000_000)] * 2, *nested, *nested, ("object", 1), ("boolean", 4)]
+    assert [row[1:] for row in sorted(tuples(sizes))] == expected
+    for n, (key, value) in enumerate(extreme_members):
+        assert (out / f"inventories/{n}/query.geojson").read_text().count(f'"{key}":{value},') == 1
+
+
 def test_inventories_number_all_features_but_rank_only_valid_orbits(spark, tables, out):
     body = collection(
         feature(record("a", relativeOrbit="1", sceneDate="2020-01-02")),
