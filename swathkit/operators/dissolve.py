@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 from swathkit.functions.geometry import SHAPE_TYPE, SIDES, bounds_sql
 from swathkit.operators import outlines
 from swathkit.operators.outlines import Edges
-from swathkit.operators.rings import to_polygons
 
 TILE_DEG = 4.0
 TILE_KEYS = ("tile_x", "tile_y")
@@ -30,11 +29,13 @@ _TILE_VALUES = """n_shapes bigint, summed_area double, largest_area double,
 _EDGE_FIELDS = Edges._fields[1:]
 
 
-def _schema(frame: DataFrame, keys: Sequence[str], values: str) -> StructType:
+def with_key_fields(frame: DataFrame, keys: Sequence[str], values: str) -> StructType:
+    """A schema of the frame's ``keys`` and then the fields ``values``."""
     return StructType([*frame.select(*keys).schema.toNullable(), *StructType.fromDDL(values)])
 
 
-def _stored_edges(lists: pa.ListArray) -> Edges:
+def stored_edges(lists: pa.ListArray) -> Edges:
+    """The ``edges`` of a batch of tiles, owned by the number of their row."""
     flat = lists.flatten()
     return Edges(outlines.parents(lists), *(flat.field(name).to_numpy() for name in _EDGE_FIELDS))
 
@@ -54,13 +55,14 @@ def _combine(keys: pa.RecordBatch, tallies: dict[str, np.ndarray], edges: Edges,
     return result.append_column("edges", pa.ListArray.from_arrays(offsets, stored))
 
 
-def _last_tile(tile_deg: float) -> int:
+def last_tile(tile_deg: float) -> int:
+    """The index of the outermost tiles, which are numbered from minus this to this on either axis."""
     return math.ceil(360 / tile_deg)
 
 
-def _tile_ends(index: np.ndarray, tile_deg: float) -> np.ndarray:
+def tile_ends(index: np.ndarray, tile_deg: float) -> np.ndarray:
     """Where tiles begin and end on one axis. The outermost are endless, so a shape far off the map makes few."""
-    last = _last_tile(tile_deg)
+    last = last_tile(tile_deg)
     return np.array([np.where(index > -last, index, -np.inf), np.where(index < last, index + 1, np.inf)]) * tile_deg
 
 
@@ -75,7 +77,7 @@ def _cut_and_combine(keys: list[str], tile_deg: float, batches: Iterable[pa.Reco
         # A shape is sent to each of its tiles, and counted in the first.
         counts = (batch["tile_no"].to_numpy() == 0).astype(np.int64)
         areas = counts * np.bincount(row_of[edges.owner], edges.areas(), len(batch)).astype(float)
-        x, y = (_tile_ends(batch[name].to_numpy()[row_of], tile_deg) for name in TILE_KEYS)
+        x, y = (tile_ends(batch[name].to_numpy()[row_of], tile_deg) for name in TILE_KEYS)
         edges = outlines.clip(edges, *(south + y), *(west + x))
         yield _combine(batch.select(keys), dict(zip(_TALLIES, (counts, areas, areas))), edges, row_of)
 
@@ -87,7 +89,7 @@ def _combine_sorted(keys: list[str], batches: Iterable[pa.RecordBatch]) -> Itera
         if unfinished is not None:
             batch = pa.concat_batches([unfinished.cast(batch.schema), batch])
         tallies = {name: batch[name].to_numpy() for name in _TALLIES}
-        combined = _combine(batch.select(keys), tallies, _stored_edges(batch["edges"]), np.arange(len(batch)))
+        combined = _combine(batch.select(keys), tallies, stored_edges(batch["edges"]), np.arange(len(batch)))
         unfinished = combined[-1:]
         yield combined[:-1]
     if unfinished is not None:
@@ -98,7 +100,7 @@ def merge_tiles(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Unite the dissolved tiles that share ``keys`` and a place, giving one row per group and tile."""
     keys = [*keys, *TILE_KEYS]
     ordered = tiles.select(*keys, *_TALLIES, "edges").repartition(*keys).sortWithinPartitions(*keys)
-    return ordered.mapInArrow(partial(_combine_sorted, keys), _schema(tiles, keys, _TILE_VALUES))
+    return ordered.mapInArrow(partial(_combine_sorted, keys), with_key_fields(tiles, keys, _TILE_VALUES))
 
 
 def dissolve_footprints(
@@ -108,14 +110,14 @@ def dissolve_footprints(
 
     ``within`` names a box column, the same for all rows of a group, to which each shape is clipped first. The tiles
     then start at the box's corner, so that most boxes are one tile. Pass the result to :func:`measure` or
-    :func:`outline`.
+    :func:`~swathkit.operators.boundaries.outline_pieces`.
     """
 
     def tiles_between(low: str, high: str) -> str:
         ends = [f"b.{low}", f"b.{high}"]
         if within:
             ends = [f"greatest(least({end}, {within}.{high}) - {within}.{low}, 0D)" for end in ends]
-        last = _last_tile(tile_deg)
+        last = last_tile(tile_deg)
         start, stop = (f"least(greatest(floor({end} / {tile_deg}D), -{last}), {last})" for end in ends)
         return f"sequence({start}, {stop})"
 
@@ -134,7 +136,7 @@ def dissolve_footprints(
         .drop("tile")
         .sortWithinPartitions(*tile_keys)
     )
-    schema = _schema(pieces, tile_keys, _TILE_VALUES)
+    schema = with_key_fields(pieces, tile_keys, _TILE_VALUES)
     return merge_tiles(pieces.mapInArrow(partial(_cut_and_combine, tile_keys, tile_deg), schema), keys)
 
 
@@ -156,19 +158,3 @@ def measure(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
         "east": "max(x2)",
     }
     return weighted.groupBy(*keys).agg(*(F.expr(value).alias(name) for name, value in measures.items()))
-
-
-def outline(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's union as one ``shape`` without seams.
-
-    A task sees only the finished boundary of a group, whose size follows the ground covered and not the number of
-    footprints.
-    """
-    keys = list(keys)
-
-    def trace(group: pa.Table) -> pa.Table:
-        shape = to_polygons(_stored_edges(group["edges"].combine_chunks()))
-        shape_type = pa.list_(pa.list_(pa.list_(pa.list_(pa.float64()))))
-        return group.select(keys)[:1].append_column("shape", pa.array([shape], shape_type))
-
-    return tiles.select(*keys, "edges").groupBy(*keys).applyInArrow(trace, _schema(tiles, keys, f"shape {SHAPE_TYPE}"))

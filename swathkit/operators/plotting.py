@@ -1,13 +1,16 @@
 """The tables behind an inventory's footprint map and acquisition timeline. All take valid inventory features."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swathkit.functions import geometry
 from swathkit.functions.names import ASCENDING, series_label
-from swathkit.operators.dissolve import dissolve_footprints, measure, outline
+from swathkit.operators.boundaries import outline_pieces
+from swathkit.operators.dissolve import dissolve_footprints, measure
 from swathkit.operators.summary import distinct_values
-from swathkit.runtime import materialize, with_evaluated
+from swathkit.runtime import materialize, run_together, with_evaluated
 
 LAYER_KEYS = ["inventory_id", "relative_orbit"]
 FEATURE_COLUMNS = [
@@ -53,8 +56,8 @@ def map_extents(features: DataFrame, margin: float = MAP_MARGIN_DEG) -> DataFram
     )
 
 
-def map_layers(features: DataFrame) -> DataFrame:
-    """Each orbit's dissolved outline as ``shape``, with its size, label point, line style and colour.
+def map_layers(features: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each orbit's size, label point, line style and colour, and the ``outline_pieces`` of its dissolved footprints.
 
     An ascending orbit is dashed and labelled at its top; any other is solid and labelled at its bottom.
     """
@@ -63,8 +66,7 @@ def map_layers(features: DataFrame) -> DataFrame:
         F.count("*").alias("n_points"),
     )
     tiles = materialize(dissolve_footprints(features, LAYER_KEYS))
-    joined = styles.join(measure(tiles, LAYER_KEYS), LAYER_KEYS).join(outline(tiles, LAYER_KEYS), LAYER_KEYS)
-    layers = joined.selectExpr(
+    layers = styles.join(measure(tiles, LAYER_KEYS), LAYER_KEYS).selectExpr(
         *LAYER_KEYS,
         "area",
         *geometry.SIDES,
@@ -74,6 +76,6 @@ def map_layers(features: DataFrame) -> DataFrame:
         "orbit_code",
         "palette_pos",
         "n_points",
-        "shape",
     )
-    return materialize(layers)
+    steps = partial(materialize, layers), partial(outline_pieces, tiles, LAYER_KEYS)
+    return tuple(run_together(features.sparkSession, *steps))

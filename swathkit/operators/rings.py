@@ -1,63 +1,161 @@
-"""Turning the edges of a finished union back into polygons."""
+"""What a task of :mod:`swathkit.operators.boundaries` does: joining edges into pieces, and pieces into rings.
+
+A region that is cut off at the border of a tile or a block is closed there by *seams*, level edges along its south and
+north sides. Upright edges are implied throughout. A *piece* is a stretch of true boundary inside one tile, and runs
+with the region on its left. A *strand* is a sequence of pieces that has not closed into a ring yet.
+"""
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 
 from swathkit.operators.outlines import TOLERANCE, Edges, simplify_level_edges
 
 
-def _without_idle_corners(ring: np.ndarray) -> np.ndarray:
-    """An open ring without the repeated and in-line positions that cutting has left."""
-    while len(ring) >= 3:
-        back, ahead = ring - np.roll(ring, 1, axis=0), np.roll(ring, -1, axis=0) - ring
-        is_idle = np.abs(back).max(axis=1) < 100 * TOLERANCE
+class Frame(NamedTuple):
+    """The sides of a tile or a block, and a ``name`` that no other has."""
+
+    name: str
+    west: float
+    east: float
+    south: float
+    north: float
+
+
+@dataclass(frozen=True)
+class Piece:
+    """A piece at its ``place`` in a ``strand``, or without a ``name`` a seam.
+
+    Its ``line`` of positions stays where it was made. Only the ``tips``, two positions from each end, and the ``bulge``,
+    the signed area between the line and its chord, are needed to stitch it. Once the strand is closed, the piece has the
+    ``ring_area``, knows which of its two ends are corners, and if it is the last, has the ring's ``closing`` position.
+    """
+
+    tips: list
+    name: str | None = None
+    strand: str | None = None
+    place: int = 0
+    bulge: float = 0.0
+    line: list | None = None
+    ring_area: float | None = None
+    starts_at_corner: bool = True
+    ends_at_corner: bool = True
+    closing: list | None = None
+
+
+def _corners(ring: np.ndarray, may_go: np.ndarray) -> np.ndarray:
+    """The places of an open ring's positions, but for the repeated and in-line ones that cutting has left."""
+    places = np.arange(len(ring))
+    while len(places) >= 3:
+        kept = ring[places]
+        back, ahead = kept - np.roll(kept, 1, axis=0), np.roll(kept, -1, axis=0) - kept
+        is_idle = may_go[places] & (np.abs(back).max(axis=1) < 100 * TOLERANCE)
         if not is_idle.any():
             bend = back[:, 0] * ahead[:, 1] - back[:, 1] * ahead[:, 0]
-            is_idle = np.abs(bend) <= TOLERANCE * np.hypot(*(back + ahead).T)
+            is_idle = may_go[places] & (np.abs(bend) <= TOLERANCE * np.hypot(*(back + ahead).T))
             # Either end of a tiny edge may look idle because of the other, so neighbours never go together.
             is_idle &= is_idle.all() | ~np.roll(is_idle, 1)
         if not is_idle.any():
             break
-        ring = ring[~is_idle]
-    return ring
+        places = places[~is_idle]
+    return places
 
 
-def _signed_area(ring: np.ndarray) -> float:
-    x, y = (ring - ring[0]).T
+def _signed_area(line: np.ndarray) -> float:
+    x, y = (line - line[0]).T
     return float(x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
 
 
-def _encloses(ring: np.ndarray, point: np.ndarray) -> bool:
-    (x1, y1), (x2, y2) = (ring[:-1] - point).T, (ring[1:] - point).T
-    return np.count_nonzero(((y1 > 0) != (y2 > 0)) & ((x1 * y2 > x2 * y1) == (y2 > y1))) % 2 == 1
-
-
-def _trace_rings(edges: Edges) -> list[np.ndarray]:
-    """The closed rings that the edges form, each with the region on its left."""
+def _directed(edges: Edges, frame: Frame) -> tuple[np.ndarray, np.ndarray]:
+    """The start and end of the true edges and of the frame's seams, once level edges have cancelled each other."""
+    edges = simplify_level_edges(edges._replace(owner=np.zeros_like(edges.owner)))
     ends = np.stack([edges.x1, edges.y1, edges.x2, edges.y2], axis=1).reshape(-1, 2, 2)
     ends = np.where(edges.side[:, None, None] > 0, ends, ends[:, ::-1])
-    # On any meridian the n-th edge from the south that arrives is continued by the n-th that leaves. Matching them by
-    # rank closes every ring, even where rounding has left two ends a hair apart.
-    leaving, arriving = (np.lexsort(ends[:, end].T[::-1]).tolist() for end in (0, 1))
-    successor = dict(zip(arriving, leaving))
-
-    rings = []
-    for edge in arriving:
-        path = []
-        while edge in successor:
-            path.append(edge)
-            edge = successor.pop(edge)
-        if path and len(ring := _without_idle_corners(ends[path].reshape(-1, 2))) >= 3:
-            rings.append(np.vstack([ring, ring[0]]))
-    return rings
-
-
-def to_polygons(edges: Edges) -> list:
-    """One region without overlaps as a shape, in which each hole belongs to the smallest shell around it."""
-    rings = _trace_rings(simplify_level_edges(edges._replace(owner=np.zeros_like(edges.owner))))
-    polygons = [[shell] for shell in sorted((ring for ring in rings if _signed_area(ring) > 0), key=_signed_area)]
-    low, high = (np.array([extreme(shell, axis=0) for (shell,) in polygons]) for extreme in (np.min, np.max))
-    for hole in (ring for ring in rings if _signed_area(ring) < 0):
-        point = hole[:2].mean(axis=0)
-        near = np.flatnonzero(((low <= point) & (point <= high)).all(axis=1))
-        next((polygons[n] for n in near if _encloses(polygons[n][0], point)), []).append(hole)
-    return [[ring.tolist() for ring in polygon] for polygon in polygons]
+    is_seam = (edges.y1 == edges.y2) & ((edges.y1 == frame.south) | (edges.y1 == frame.north))
+    return ends[~is_seam], ends[is_seam]
+
+
+def _paths(ends: np.ndarray, seams: np.ndarray, frame: Frame) -> Iterator[tuple[list[int], bool]]:
+    """The sequences in which items with these ``ends`` follow each other inside the frame, and whether each is closed.
+
+    On any meridian the n-th item from the south that arrives is continued by the n-th that leaves. Matching them by
+    rank closes every ring, even where rounding has left two ends a hair apart.
+    """
+    both = np.concatenate([ends, seams])
+    leaving, arriving = (np.lexsort(both[:, end].T[::-1]) for end in (0, 1))
+    meridian = both[arriving, 1, 0]
+    is_inside = (np.maximum(arriving, leaving) < len(ends)) & (frame.west < meridian) & (meridian < frame.east)
+    successor = dict(zip(arriving[is_inside].tolist(), leaving[is_inside].tolist()))
+
+    def followed(first: int) -> list[int]:
+        path = [first]
+        while path[-1] in successor:
+            path.append(successor.pop(path[-1]))
+        return path
+
+    for first in np.setdiff1d(np.arange(len(ends)), leaving[is_inside]).tolist():
+        yield followed(first), False
+    for first in list(successor):
+        if first in successor:
+            yield followed(first)[:-1], True
+
+
+def _open_piece(name: str, line: np.ndarray) -> Piece:
+    positions = line.tolist()
+    return Piece(positions[:2] + positions[2:][-2:], name, name, bulge=_signed_area(line), line=positions)
+
+
+def tile_pieces(edges: Edges, frame: Frame) -> Iterator[Piece]:
+    """The pieces and seams of a region without overlaps in one tile. A ring that meets no border is one closed piece."""
+    ends, seams = _directed(edges, frame)
+    for piece_no, (path, is_closed) in enumerate(_paths(ends, seams, frame)):
+        name, line = f"{frame.name}.{piece_no}", ends[path].reshape(-1, 2)
+        may_go = np.ones(len(line), bool)
+        may_go[[0, -1]] = is_closed
+        line = line[_corners(line, may_go)]
+        if not is_closed:
+            yield _open_piece(name, line)
+        elif len(line) >= 3:
+            yield Piece([], name, name, line=line.tolist(), ring_area=_signed_area(line), closing=line[0].tolist())
+    yield from map(Piece, seams.tolist())
+
+
+def _closed(pieces: list[Piece]) -> Iterator[Piece]:
+    """The pieces of a ring with what follows from its closing; none if it encloses nothing."""
+    ring = np.array([position for piece in pieces for position in piece.tips])
+    lasts = np.cumsum([len(piece.tips) for piece in pieces]) - 1
+    firsts = np.append(0, lasts[:-1] + 1)
+    corners = _corners(ring, np.isin(np.arange(len(ring)), [firsts, lasts])).tolist()
+    if len(corners) >= 3:
+        area, kept = _signed_area(ring[np.column_stack([firsts, lasts]).ravel()]), set(corners)
+        area += sum(piece.bulge for piece in pieces)
+        opening = int(np.searchsorted(lasts, corners[0]))
+        for piece, first, last in zip(pieces, firsts, lasts):
+            # The ring is turned so that it begins with a piece that has a corner.
+            place = (piece.place - opening) % len(pieces)
+            ends = {"starts_at_corner": first in kept, "ends_at_corner": last in kept}
+            closing = ring[corners[0]].tolist() if place == len(pieces) - 1 else None
+            yield replace(piece, place=place, ring_area=area, closing=closing, **ends)
+
+
+def stitch(pieces: Iterable[Piece], frame: Frame) -> Iterator[Piece]:
+    """Join the strands of the tiles or blocks that make up a frame, and give the pieces and seams of the whole.
+
+    Their seams cancel each other. What is left of one inside the frame is true boundary, and becomes a new piece.
+    """
+    in_order = sorted(pieces, key=lambda piece: (piece.strand or "", piece.place))
+    strands = {name: list(own) for name, own in groupby(in_order, key=lambda piece: piece.strand)}
+    start, y, end, _ = np.array([seam.tips for seam in strands.pop(None, [])]).reshape(-1, 4).T
+    west, east, side = np.minimum(start, end), np.maximum(start, end), np.sign(end - start).astype(np.int8)
+    exposed, seams = _directed(Edges(np.zeros(len(y), np.int64), west, y, east, y, side), frame)
+    strands = [*strands.values(), *([_open_piece(f"{frame.name}.{n}", line)] for n, line in enumerate(exposed))]
+
+    ends = np.array([(strand[0].tips[0], strand[-1].tips[-1]) for strand in strands]).reshape(-1, 2, 2)
+    for path, is_closed in _paths(ends, seams, frame):
+        joined = [piece for strand_no in path for piece in strands[strand_no]]
+        joined = [replace(piece, strand=joined[0].name, place=place) for place, piece in enumerate(joined)]
+        yield from _closed(joined) if is_closed else joined
+    yield from map(Piece, seams.tolist())

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swathkit.functions.formats import fill
 from swathkit.functions.geometry import SIDES
 from swathkit.operators import catalog, coverage, dissolve
+from swathkit.operators.boundaries import outline_pieces
 from swathkit.operators.summary import with_satellite_month
 from swathkit.plans.inputs import inventory_features, latest_scenes, requests, roi_matches
-from swathkit.runtime import materialize, output_folder
-from swathkit.sinks.documents import write_files
-from swathkit.sinks.maps import outline_feature
+from swathkit.runtime import materialize, output_folder, run_together
+from swathkit.sinks.documents import write_documents
+from swathkit.sinks.maps import outline_documents
 
 
 def dissolve_orbit_footprints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -18,9 +18,10 @@ def dissolve_orbit_footprints(spark: SparkSession, data_dir: str, output_dir: st
     footprints = catalog.parse_footprint(catalog.with_valid_orbit(latest_scenes(spark, data_dir)))
     tiles = materialize(dissolve.dissolve_footprints(footprints, keys))
     folder = output_folder(spark, output_dir, "dissolve_orbit_footprints")
-    file = fill("{}.geojson", *keys), outline_feature(keys)
-    write_files(dissolve.outline(tiles, keys), folder, file, file_set="outlines")
-    measured = dissolve.measure(tiles, keys)
+    measured, pieces = run_together(
+        spark, lambda: materialize(dissolve.measure(tiles, keys)), lambda: outline_pieces(tiles, keys)
+    )
+    write_documents(folder, *outline_documents(measured, pieces), file_set="outlines")
     return measured.selectExpr(*keys, "n_shapes AS n_granules", "area", "centroid_x", "centroid_y", *SIDES)
 
 

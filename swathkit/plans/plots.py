@@ -28,9 +28,9 @@ def inventory_plot_job(
     features = accepted(rows)
 
     def save_layers() -> DataFrame:
-        layers = plotting.map_layers(features)
-        write_documents(f"{folder}/plots", layer_documents(layers), file_set="layers")
-        return layers.drop("shape")
+        layers, pieces = plotting.map_layers(features)
+        write_documents(f"{folder}/plots", *layer_documents(layers, pieces), file_set="layers")
+        return layers
 
     layers, *_ = run_together(
         spark,
@@ -54,15 +54,15 @@ def draw_figures(features: DataFrame, regions: DataFrame, folder: str) -> DataFr
     key = ["inventory_id"]
     features = materialize(features.select(*plotting.FEATURE_COLUMNS))
     table = summary.summarize_inventory(summary.frames_per_date(features, ["feature_no"], key), key)
-    layers, orbits, extents = run_together(
+    (layers, pieces), orbits, extents = run_together(
         features.sparkSession,
         lambda: plotting.map_layers(features),
         lambda: materialize(table.join(plotting.axis_ticks(features), plotting.LAYER_KEYS)),
         lambda: materialize(plotting.map_extents(features)),
     )
     marks = features.select(*key, "acq_date", "platform", "flight_direction", "orbit_code", plotting.palette_position())
-    figures = map_figures(extents, layers, regions.select(*key, "shape")) + timeline_figures(marks.distinct(), orbits)
-    write_documents(f"{folder}/plots", *figures, file_set="figures")
+    maps = map_figures(extents, layers, pieces, regions.select(*key, "shape"))
+    write_documents(f"{folder}/plots", *maps, *timeline_figures(marks.distinct(), orbits), file_set="figures")
     return orbits.drop("max_gap_days")
 
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from swathkit.functions.formats import fill, xml_escape
 from swathkit.functions.names import ASCENDING, PLATFORMS
-from swathkit.sinks.documents import Documents
+from swathkit.operators.lookup import Lookup
+from swathkit.sinks.documents import Documents, numeric_position
 from swathkit.sinks.entries import Layout
+from swathkit.sinks.maps import AFTER_THE_PIECES
 
 # Both figures draw inside a frame that starts this many pixels from the top left.
 _INSET = 70
@@ -41,8 +43,8 @@ def _marks(frame: DataFrame, layout: Layout, name: str, depth: int, element: Col
     return Documents(frame, layout, fill(f"{{}}/{name}", "inventory_id"), fill(f"{depth}{{}}", element), element)
 
 
-def map_figures(extents: DataFrame, layers: DataFrame, regions: DataFrame) -> list[Documents]:
-    """Each inventory's ``map.svg``: a grid, the ``shape`` of its layers, and that of its ``regions``."""
+def map_figures(extents: DataFrame, layers: DataFrame, pieces: DataFrame, regions: DataFrame) -> list[Documents]:
+    """Each inventory's ``map.svg``: a grid, the ``pieces`` of its layers' outlines, and each region's ``shape``."""
     views = extents.selectExpr(
         "inventory_id", "west AS left_deg", "north AS top_deg", "greatest(east - west, north - south) AS span_deg"
     )
@@ -53,31 +55,41 @@ def map_figures(extents: DataFrame, layers: DataFrame, regions: DataFrame) -> li
     def y(latitude: Column) -> Column:
         return F.round((F.col("top_deg") - latitude) / F.col("span_deg") * _MAP_SIZE, 1)
 
-    def ring_path(ring: Column) -> Column:
-        return fill("M{}", F.array_join(F.transform(ring, lambda xy: fill("{},{}", x(xy[0]), y(xy[1]))), " "))
+    def points(positions: Column | str) -> Column:
+        return F.array_join(F.transform(positions, lambda xy: fill("{},{}", x(xy[0]), y(xy[1]))), " ")
 
     def gridlines(first_deg: str) -> DataFrame:
         step = "ceil(span_deg / 8)"
         degrees = f"sequence(ceil(({first_deg}) / {step}) * {step}, floor({first_deg} + span_deg), {step})"
         return views.withColumn("degree", F.explode(F.expr(degrees)))
 
-    degree, path = F.col("degree"), F.array_join(F.transform(F.flatten("shape"), ring_path), "")
+    degree, rings = F.col("degree"), F.transform(F.flatten("shape"), lambda ring: fill("M{}", points(ring)))
     meridian = f'<path d="M{{}},0v{_MAP_SIZE}" stroke="#ddd"/><text x="{{}}" y="{_MAP_SIZE + 18}">{{}}°</text>'
     parallel = f'<path d="M0,{{}}h{_MAP_SIZE}" stroke="#ddd"/><text x="-40" y="{{}}">{{}}°</text>'
-    outline = fill(
-        '<path d="{}" fill="none" stroke="{}" stroke-width="2" stroke-dasharray="{}"/>'
+    style = fill(
+        '" fill="none" stroke="{}" stroke-width="2" stroke-dasharray="{}"/>'
         '<text x="{}" y="{}" fill="{}" font-size="18" font-weight="bold">{}</text>',
-        *(path, _color(), F.when(F.col("line_style") == "--", "8 4").otherwise("none")),
+        *(_color(), F.when(F.col("line_style") == "--", "8 4").otherwise("none")),
         *(x(F.col("label_x")), y(F.col("label_y")), _color(), "relative_orbit"),
     )
-    region = fill('<path d="{}" fill="none" stroke="magenta" stroke-width="2"/>', path)
-    drawn = (
-        (gridlines("left_deg"), fill(meridian, x(degree), x(degree), degree)),
-        (gridlines("top_deg - span_deg"), fill(parallel, y(degree), y(degree), degree)),
-        (layers.join(views, "inventory_id"), outline),
-        (regions.join(views, "inventory_id"), region),
-    )
-    return [_marks(frame, _MAP, "map.svg", depth, element) for depth, (frame, element) in enumerate(drawn)]
+    region = fill('<path d="{}" fill="none" stroke="magenta" stroke-width="2"/>', F.array_join(rings, ""))
+    outlined = layers.join(views, "inventory_id")
+    strokes = Lookup.of(views, ["inventory_id"]).join_to(pieces, "position")
+
+    def part_of_outline(frame: DataFrame, position: Column, text: Column) -> Documents:
+        in_orbit = fill("2{}{}", numeric_position(F.col("relative_orbit")), position)
+        return _marks(frame, _MAP, "map.svg", 2, text)._replace(position=in_orbit)
+
+    stroke = F.concat_ws("", F.when(F.isnotnull("begins"), "M"), points("positions"))
+    return [
+        _marks(gridlines("left_deg"), _MAP, "map.svg", 0, fill(meridian, x(degree), x(degree), degree)),
+        _marks(gridlines("top_deg - span_deg"), _MAP, "map.svg", 1, fill(parallel, y(degree), y(degree), degree)),
+        part_of_outline(outlined, F.lit(""), F.lit('<path d="')),
+        part_of_outline(strokes, F.col("position"), stroke),
+        # An orbit whose footprints cover nothing has no place for a label.
+        part_of_outline(outlined, F.lit(AFTER_THE_PIECES), F.coalesce(style, F.lit('"/>'))),
+        _marks(regions.join(views, "inventory_id"), _MAP, "map.svg", 3, region),
+    ]
 
 
 def timeline_figures(points: DataFrame, orbits: DataFrame) -> list[Documents]:

@@ -1,23 +1,46 @@
-"""Dissolved outlines as GeoJSON."""
+"""Dissolved outlines as GeoJSON. Each of their pieces is an entry, so an outline of any size is written by many tasks."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swathkit.functions.formats import fill, geojson_feature, geojson_geometry
+from swathkit.functions.formats import fill, json_object
 from swathkit.sinks.documents import Documents, numeric_position
+from swathkit.sinks.entries import Layout
 from swathkit.sinks.inventories import FEATURE_COLLECTION
 
+# Sorts after the position of any piece.
+AFTER_THE_PIECES = "~"
 
-def outline_feature(properties: Sequence[str]) -> Column:
-    """The row's ``shape`` as a GeoJSON Feature that has the named columns as properties."""
-    outline = geojson_geometry(F.lit("MultiPolygon"), F.col("shape"))
-    return geojson_feature(outline, **{name: name for name in properties})
 
+def _feature_documents(
+    orbits: DataFrame, pieces: DataFrame, properties: Sequence[str], layout: Layout, path: Column, lead_in: Column
+) -> list[Documents]:
+    """For each of the ``orbits``, ``lead_in`` and then a Feature with its outline and the named ``properties``."""
 
-def layer_documents(layers: DataFrame) -> Documents:
+    def entries(rows: DataFrame, position: Column, entry: Column) -> Documents:
+        return Documents(rows, layout, path, F.concat(numeric_position(F.col("relative_orbit")), position), entry)
+
+    head = '{}{"type":"Feature","properties":{},"geometry":{"type":"MultiPolygon","coordinates":['
+    brackets = F.expr("decode(begins, 'outline', '[[', 'polygon', ']],[[', 'hole', '],[', ',')")
+    positions = F.array_join(F.transform("positions", lambda xy: F.to_json(xy)), ",")
+    return [
+        entries(orbits, F.lit(""), fill(head, lead_in, json_object(**{name: name for name in properties}))),
+        entries(pieces, F.col("position"), F.concat(brackets, positions)),
+        entries(pieces.where("begins = 'outline'"), F.lit(AFTER_THE_PIECES), F.lit("]]")),
+        entries(orbits, F.lit(AFTER_THE_PIECES * 2), F.lit("]}}")),
+    ]
+
+
+def outline_documents(orbits: DataFrame, pieces: DataFrame) -> list[Documents]:
+    """``ORBIT.geojson``, one Feature, for each of the ``orbits``."""
+    path = fill("{}.geojson", "relative_orbit")
+    return _feature_documents(orbits, pieces, ["relative_orbit"], Layout(), path, F.lit(""))
+
+
+def layer_documents(layers: DataFrame, pieces: DataFrame) -> list[Documents]:
     """Each inventory's ``map_layers.geojson``, with one feature per orbit."""
-    feature = outline_feature(layers.drop("inventory_id", "shape").columns)
-    path = fill("{}/map_layers.geojson", "inventory_id")
-    return Documents(layers, FEATURE_COLLECTION, path, numeric_position(F.col("relative_orbit")), feature)
+    layout, path = FEATURE_COLLECTION._replace(separator=""), fill("{}/map_layers.geojson", "inventory_id")
+    separator = F.when(F.col("orbit_code") > 0, FEATURE_COLLECTION.separator).otherwise("")
+    return _feature_documents(layers, pieces, layers.drop("inventory_id").columns, layout, path, separator)

@@ -7,23 +7,37 @@ import random
 import pytest
 
 from swathkit.functions.geometry import SHAPE_TYPE
-from swathkit.operators import dissolve
+from swathkit.operators import boundaries, dissolve
 from swathkit.plans import coverage, plots
+from swathkit.runtime import materialize
 from tests.support import plane
 from tests.support.compare import assert_same_rows, grouped, tuples
 from tests.support.plain_readers import footprint_shape, select
 from tests.support.rows import collection, feature, inventory, read_rows, record, rectangle, request, roi, scene, wkt
 
 
-def dissolved(spark, groups: list[list], tile_deg: float) -> list[tuple]:
-    """The measures and the outline of each group of shapes."""
+def tiles_of(spark, groups: list[list], tile_deg: float):
     rows = [(n, json.loads(json.dumps(shape), parse_int=float)) for n, shapes in enumerate(groups) for shape in shapes]
     frame = spark.createDataFrame(rows, f"key int, shape {SHAPE_TYPE}").repartition(3)
-    tiles = dissolve.dissolve_footprints(frame, ["key"], tile_deg=tile_deg).cache()
-    measures, outlines = (
-        step(tiles, ["key"]).orderBy("key").collect() for step in (dissolve.measure, dissolve.outline)
-    )
-    return [(measured, outlined.shape) for measured, outlined in zip(measures, outlines, strict=True)]
+    return materialize(dissolve.dissolve_footprints(frame, ["key"], tile_deg=tile_deg))
+
+
+def assembled(pieces: list) -> list:
+    """The shape that the pieces of one outline spell out, with its smallest polygon first."""
+    shape = []
+    for piece in sorted(pieces, key=lambda piece: piece.position):
+        assert (piece.begins == "outline") == (not shape)
+        shape += [[]] * (piece.begins in ("outline", "polygon"))
+        shape[-1] += [[]] * bool(piece.begins)
+        shape[-1][-1] += piece.positions
+    return sorted(shape, key=lambda rings: plane.signed_area(rings[0]))
+
+
+def dissolved(spark, groups: list[list], tile_deg: float, fan_in: int = 32) -> list[tuple]:
+    """The measures and the outline of each group of shapes."""
+    tiles = tiles_of(spark, groups, tile_deg)
+    pieces = grouped(boundaries.outline_pieces(tiles, ["key"], tile_deg, fan_in).collect(), lambda piece: piece.key)
+    return [(row, assembled(pieces[row.key])) for row in dissolve.measure(tiles, ["key"]).orderBy("key").collect()]
 
 
 def star(generator: random.Random, spread: float, snap: float | None) -> list:
@@ -63,6 +77,56 @@ def test_outlines_have_no_seams_and_keep_holes_and_islands(spark):
     assert [[sorted(ring[1:]) for ring in rings] for rings in repeated] == [[sorted(diamond[1:])]]
 
 
+def test_stitched_outlines_equal_those_traced_in_one_tile(spark):
+    def shifted(shape: list) -> list:
+        return [[[[x + 30, y + 30] for x, y in ring] for ring in rings] for rings in shape]
+
+    def frame(size: float) -> list:
+        return [[rectangle(-size, -size, size, size), rectangle(1 - size, 1 - size, size - 1, size - 1)]]
+
+    def from_least_corner(ring: list) -> list:
+        corners = [[round(value, 7) for value in xy] for xy in ring[1:]]
+        start = corners.index(min(corners))
+        return corners[start:] + corners[:start]
+
+    def canonical(shape: list) -> list:
+        return sorted((from_least_corner(shell), sorted(map(from_least_corner, holes))) for shell, *holes in shape)
+
+    generator = random.Random(5)
+    groups = [[star(generator, spread, None) for _ in range(size)] for size, spread in ((30, 9), (150, 22), (250, 22))]
+    groups = [list(map(shifted, shapes)) for shapes in (*groups, [frame(size) for size in (2, 4.5, 7.3, 12)])]
+    whole, stitched = (
+        [canonical(outline) for _, outline in dissolved(spark, groups, *tiling)] for tiling in ((1000.0,), (1.5, 4))
+    )
+    assert stitched == whole
+    assert sum(len(holes) for outline in whole for _, holes in outline) > 30 and len(whole[-1]) == 4
+
+
+def test_rings_leave_where_they_close_and_only_the_ends_of_pieces_go_on(spark):
+    def saw(x: float, y: float, radius: float) -> list:
+        reaches = [(radius + n % 2 / 100, math.tau * n / 2000) for n in range(2000)]
+        ring = [[x + r * math.cos(angle), y + r * math.sin(angle)] for r, angle in reaches]
+        return [[[*ring, ring[0]]]]
+
+    tiles = tiles_of(spark, [[saw(2, 2, 1), saw(8, 8, 3), saw(24, 24, 7)]], 4.0)
+    stages = [stage.collect() for stage in boundaries.stitching_stages(tiles, ["key"], 4.0, 16)]
+    closed = [{round(math.sqrt(piece.ring_area / math.pi)) for piece in stage if piece.ring_area} for stage in stages]
+    assert closed == [{1}, {3}, {7}]
+    held = [sum(len(piece.line or piece.tips) for piece in stage) for stage in stages]
+    assert held[0] > 6000 and max(held[1:]) < 200
+
+
+def test_footprints_that_cover_nothing_give_an_empty_outline(spark, tables, out):
+    flat = [[0, 0], [2, 0], [1, 0], [0, 0]]
+    saved = collection(feature(record("a"), [flat]), feature(record("b", relativeOrbit=8)))
+    data = tables(scenes=[scene("a", footprint=wkt(flat))], inventory_files=[inventory(1, saved)])
+    coverage.dissolve_orbit_footprints(spark, data, out)
+    assert json.loads((out / "7.geojson").read_text()) == feature({"relative_orbit": 7}, [], "MultiPolygon")
+    plots.inventory_plot_job(spark, data, out)
+    layers = json.loads((out / "plots/1/map_layers.geojson").read_text())["features"]
+    assert [plane.outline_area(layer["geometry"]["coordinates"]) for layer in layers] == [0, 1]
+
+
 def test_repeat_passes_that_differ_by_next_to_nothing_are_united(spark):
     generator = random.Random(10)
     frame = [[-176, 79.5], [-175, 79.67], [-175.12, 80.39], [-176.12, 80.22]]
