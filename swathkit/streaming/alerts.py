@@ -1,23 +1,44 @@
 """Alerts for watched regions, raised from the feed of scene records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from swathkit.functions.values import month_number
 from swathkit.operators.catalog import PASS_KEYS
-from swathkit.operators.search import scenes_by_roi
-from swathkit.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, start_appends
+from swathkit.operators.search import is_searchable, scenes_by_roi
+from swathkit.runtime import materialize
+from swathkit.sinks.tables import KeyedTable
+from swathkit.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, start_updates, touched_months
+
+_KEYS = ["roi_id", *PASS_KEYS]
+
+
+def alert_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The alerts by the month of their date. Each version holds those that one delivery has raised."""
+    schema = "roi_id bigint, relative_orbit int, acq_date date, trigger_granule string, month int"
+    return KeyedTable(spark, f"{folder}/alerts", _KEYS, schema, partition_by="month")
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """All alerts raised so far."""
-    schema = "roi_id bigint, relative_orbit int, acq_date date, trigger_granule string"
-    return spark.read.schema(schema).parquet(f"{folder}/alerts")
+    return alert_table(spark, folder).history().drop("month", "version")
 
 
 def raise_alerts(
     scenes: DataFrame, rois: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> list[StreamingQuery]:
-    """Append one alert for each region, orbit and date, when the first record that fits the region's search arrives."""
-    keys = ["roi_id", *PASS_KEYS]
-    matches = scenes_by_roi(scenes, rois).selectExpr(*keys, "granule_name AS trigger_granule")
-    return [start_appends(matches.dropDuplicates(keys), folder, "alerts", trigger)]
+    """Append one alert for each region, orbit and date, when the first record that fits the region's search arrives.
+
+    Each delivery is searched like a table, so a crowded map cell is split by its count of scenes. The job keeps no state
+    but its alerts, of which a delivery opens only the months that it has matches in.
+    """
+    table = alert_table(scenes.sparkSession, folder)
+
+    def apply(arrived: DataFrame, delivery: int) -> None:
+        matches = scenes_by_roi(materialize(arrived), rois)
+        dates = materialize(matches.groupBy(*_KEYS).agg(F.min("granule_name").alias("trigger_granule")))
+        raised = table.history(delivery, touched_months(dates, "acq_date"))
+        table.upsert(dates.join(raised, _KEYS, "left_anti").withColumn("month", month_number("acq_date")), delivery)
+
+    return [start_updates(scenes.where(is_searchable()), folder, "alerts", apply, trigger)]

@@ -120,6 +120,16 @@ def test_a_date_raises_one_alert_however_many_frames_follow(spark, deliver, tabl
     ]
 
 
+def test_a_crowded_cell_of_a_delivery_is_split_by_its_count(spark, configure, deliver, tables, out):
+    configure("spark.swathkit.broadcastBytes", -1)
+    configure("spark.swathkit.rowsPerSalt", 5)
+    rois = read_table(spark, tables(rois=[roi(1), roi(2)]), "rois")
+    scenes = [scene(n, f"2020-01-{1 + n % 20:02} 03:04:05") for n in range(400)]
+    deliver(lambda feed, folder: alerts.raise_alerts(feed, rois, folder), scenes=scenes)
+    found = tuples(alerts.read_alerts(spark, out).selectExpr("roi_id", "day(acq_date)"))
+    assert sorted(found) == [(roi_id, day) for roi_id in (1, 2) for day in range(1, 21)]
+
+
 def test_alerts_are_those_of_all_matching_records(spark, data_dir, out):
     rows = select(data_dir, "SELECT roi_id, relative_orbit, acq_date, granule_name FROM roi_records")
     matches = {tuple(vars(row).values()) for row in rows}
