@@ -1,16 +1,19 @@
 """Publishing the finished images, and analysing the stacks that a batch's images form."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from swathkit.operators import products, stacks
+from swathkit.operators import displacement, products, stacks
 from swathkit.operators.lookup import Lookup
+from swathkit.operators.pairs import check_requests
 from swathkit.operators.patches import find_patches
 from swathkit.operators.zonal import region_statistics
 from swathkit.plans.inputs import requests
-from swathkit.runtime import materialize, output_folder
+from swathkit.runtime import materialize, materialize_table, output_folder, run_together
 from swathkit.sinks.geotiff import write_geotiffs
 from swathkit.sinks.products import write_stac_items
-from swathkit.sinks.tables import write_and_reopen
+from swathkit.sinks.tables import write_and_reopen, write_table
+from swathkit.sources.records import accepted
 from swathkit.sources.tables import read_table
 
 
@@ -51,6 +54,36 @@ def roi_product_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated.select(*leading, *dated.drop(*leading).columns)
 
 
+def pair_displacement_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    half_wavelength_mm: float = displacement.HALF_WAVELENGTH_MM,
+) -> DataFrame:
+    """Turn each finished pair's phase into millimetres of change along the line of sight, for every reliable pixel.
+
+    The offset and tilt of each image are removed first, and kept in the table ``trends``. The result is saved as
+    ``displacement``, and as the GeoTIFF ``maps/PAIR_ID/change-mm.tif`` of each pair. Pairs that have products but give
+    no map go to ``pairs_without_map``.
+    """
+    folder, lines = output_folder(spark, output_dir, "pair_displacement_job"), _lines(spark, data_dir)
+    checked = check_requests(read_table(spark, data_dir, "pair_requests"))
+    pairs = materialize(displacement.check_products(lines, checked))
+    reliable = materialize_table(displacement.reliable_phase(lines, accepted(pairs)), "reliable-phase")
+    trends = materialize(displacement.fit_trends(pairs, reliable))
+    changes = displacement.change_lines(reliable, accepted(trends), half_wavelength_mm)
+    images = changes.withColumns({"file_name": F.lit("change-mm"), "samples": F.col("samples").cast("array<float>")})
+    pixels, *_ = run_together(
+        spark,
+        lambda: write_and_reopen(displacement.change_pixels(changes), folder, "displacement"),
+        lambda: write_geotiffs(images, f"{folder}/maps"),
+        lambda: write_table(accepted(trends).select("pair_id", "n_pixels", "trend.*"), folder, "trends"),
+        lambda: write_table(trends.select("pair_id", "reject_reason").dropna(), folder, "pairs_without_map"),
+    )
+    return pixels
+
+
 def stack_mean_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average each pixel's coherence over its batch, to find the ground that stays reliable."""
     return stacks.mean_coherence(_lines(spark, data_dir), read_table(spark, data_dir, "pair_requests"))
