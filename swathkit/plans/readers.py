@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swathkit.functions import geometry
 from swathkit.plans.inputs import inventory_rows, region_rows
 from swathkit.runtime import materialize, output_folder, with_evaluated
-from swathkit.sinks.tables import write_table
+from swathkit.sinks.tables import write_and_reopen, write_table
 from swathkit.sources.any_geojson import UNKNOWN_EPSG
 from swathkit.sources.records import accepted, rejected
 from swathkit.sources.regions import read_any_roi
@@ -53,8 +53,8 @@ def read_inventory_files(
 def _measured_features(rows: DataFrame, folder: str, identifiers: Sequence[str], *more: str) -> DataFrame:
     measured = with_evaluated(
         rows,
-        n_positions=geometry.count_positions("shape"),
-        n_holes=F.expr("size(flatten(shape)) - size(shape)"),
+        n_positions=F.coalesce(geometry.count_positions("shape"), F.lit(0)),
+        n_holes=F.expr("coalesce(size(flatten(shape)) - size(shape), 0)"),
         box=geometry.bounds("shape"),
     )
     columns = ["feature_name", "geometry_type", "n_positions", "n_holes", "box.*", *more]
@@ -75,7 +75,9 @@ def read_roi_any_projection(
     """Convert the features of region files in any known format and coordinate system to shapes in degrees.
 
     That takes KML, any GeoJSON, WKT and shapefiles, in the usual conformal and equal-area projections. Both
-    ``roi_files`` and ``vector_files`` are read, and ``origin`` tells whose ``file_id`` a row has.
+    ``roi_files`` and ``vector_files`` are read, and ``origin`` tells whose ``file_id`` a row has. Each feature's name,
+    type, size and bounds are returned. The table ``features`` also has its whole ``shape``, its file's name and format,
+    and the mark ``datum_unshifted``.
     """
     regions = read_table(spark, data_dir, "roi_files", files).withColumn(
         "origin", F.lit("files" if files else "roi_files")
@@ -87,5 +89,6 @@ def read_roi_any_projection(
             brought.withColumn("origin", F.lit("vector_files")), allowMissingColumns=True
         )
     folder = output_folder(spark, output_dir, "read_roi_any_projection")
-    shown = ("file_name", "file_format", "datum_unshifted", "shape")
-    return _measured_features(read_any_roi(regions), folder, ["origin", "file_id"], *shown)
+    only_saved = ("file_name", "file_format", "datum_unshifted", "shape")
+    features = _measured_features(read_any_roi(regions), folder, ["origin", "file_id"], *only_saved)
+    return write_and_reopen(features, folder, "features").drop(*only_saved)

@@ -148,13 +148,14 @@ def test_shapefiles_and_wkt_are_read_from_a_folder(spark, tmp_path, out):
     for name, content in contents.items():
         (folder / name).write_bytes(content)
 
-    found = read_roi_any_projection(spark, "", out, files=folder).orderBy("file_name", "feature_no").collect()
+    assert read_roi_any_projection(spark, "", out, files=folder).count() == 5
+    found = spark.read.parquet(f"{out}/features").orderBy("file_name", "feature_no").collect()
     assert [(row.file_name, row.feature_name, row.geometry_type, row.n_positions, row.n_holes) for row in found] == [
         ("box.wkt", None, "Polygon", 5, 0),
         ("site.shp", "Höhe", "MultiPolygon", 15, 1),
         ("site.shp", None, "LineString", 2, 0),
         ("site.shp", "mast", "Point", 1, 0),
-        ("site.shp", "void", None, None, None),
+        ("site.shp", "void", None, 0, 0),
     ]
     assert (found[1].west, found[1].south, found[1].north) == pytest.approx((-123, 0, 45), abs=1e-6)
     assert sorted(row["reject_reason"] for row in read_rows(out, "quarantine")) == ["unknown_system", "unreadable"]
@@ -201,9 +202,10 @@ def test_every_form_of_vector_file_is_read_or_rejected_with_its_reason(spark, ta
     files = [
         {"vector_id": n, "file_name": "region", "file_format": "geojson"} | file for n, (file, _) in enumerate(cases)
     ]
+    read_roi_any_projection(spark, tables(vector_files=files), out)
     found = {
         row.file_id: (row.feature_name, row.geometry_type, row.n_positions, round(row.east, 6), row.datum_unshifted)
-        for row in read_roi_any_projection(spark, tables(vector_files=files), out).collect()
+        for row in spark.read.parquet(f"{out}/features").collect()
     }
     found |= {row["file_id"]: row["reject_reason"] for row in read_rows(out, "quarantine")}
     assert found == {n: expected for n, (_, expected) in enumerate(cases)}

@@ -149,8 +149,7 @@ def test_region_features_equal_those_of_plain_parsers(spark, data_dir):
     assert_same_rows(readers.read_roi_features(spark, data_dir), expected)
     converted = readers.read_roi_any_projection(spark, data_dir)
     assert converted.where("NOT (-90 <= south AND north <= 90 AND -360 < west AND east < 360)").isEmpty()
-    extra = ("origin", "file_name", "file_format", "datum_unshifted", "shape")
-    assert_same_rows(converted.where("origin = 'roi_files'").drop(*extra), expected)
+    assert_same_rows(converted.where("origin = 'roi_files'").drop("origin"), expected)
 
 
 def test_placemarks_come_in_document_order_across_folders(spark, tables, out):
