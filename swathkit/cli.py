@@ -26,6 +26,7 @@ from swathkit.plans.pairs import prepare_pairs
 from swathkit.plans.plots import draw_figures, searched_regions
 from swathkit.plans.registry import PLANS
 from swathkit.session import build_session
+from swathkit.sinks.scene_index import SceneIndex
 from swathkit.sinks.tables import write_and_reopen
 from swathkit.sources import files
 from swathkit.sources.inventories import load_inventories
@@ -40,6 +41,11 @@ _PLAN_OPTIONS = {
     "files": "read this file, folder or glob pattern in place of the table of raw documents",
     "base_url": "where the precise-orbit files can be downloaded",
     "orbit_listing": "a text file of precise-orbit names, or a saved .html page that links to them",
+    "index": "search this scene index, as index_catalog keeps it, in place of the table of scenes",
+}
+_NUMBER_OPTIONS = {
+    "buffer_deg": "degrees to add around each region (default: none)",
+    "half_wavelength_mm": "the change in range that one cycle of phase stands for",
 }
 
 
@@ -78,7 +84,10 @@ def _run_inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         if not (bounds := region and region.box):
             raise ValueError(f"{args.region} gives no region: {region.status if region else 'no vector file'}.")
     rois = _table(spark, "rois", {**vars(args), **dict(zip(SIDES, bounds)), "roi_id": 1})
-    scenes = latest_versions_where(read_table(spark, args.input, "scenes"), _search(bounds, args).scan_filter())
+    if args.index:
+        scenes = SceneIndex(spark, args.index).candidates(_search(bounds, args))
+    else:
+        scenes = latest_versions_where(read_table(spark, args.input, "scenes"), _search(bounds, args).scan_filter())
     summary = build_inventories(rois, scenes, args.output)
     _fail_if_rejected(spark, f"{args.output}/rejected_rois")
     return summary.orderBy(F.desc("relative_orbit"))
@@ -116,7 +125,8 @@ def _run_prepare_pair(spark: SparkSession, args: argparse.Namespace) -> DataFram
 
 def _run_plan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     plan = PLANS[args.command]
-    options = {name: getattr(args, name) for name in _PLAN_OPTIONS if getattr(args, name, None)}
+    given = {name: getattr(args, name, None) for name in _PLAN_OPTIONS | _NUMBER_OPTIONS}
+    options = {name: value for name, value in given.items() if value is not None}
     if "bounds" in args:
         options["wanted"] = _search(args.bounds, args)
     if "limits" in args:
@@ -160,6 +170,7 @@ def build_parser() -> argparse.ArgumentParser:
     where.add_argument("--bounds", **_BOX, help="the box to search")
     where.add_argument("--region", help="a KML, GeoJSON, WKT or shapefile whose first feature gives the box")
     command.add_argument("--buffer", type=float, help="degrees to add around --region")
+    command.add_argument("--index", help=_PLAN_OPTIONS["index"])
     _add_filters(command)
     command.add_argument("--footprints", dest="want_footprints", action="store_true", help="also save frames by date")
     command.add_argument("--export", dest="export_formats", nargs="+", choices=EXPORT_FORMATS, help="further formats")
@@ -186,8 +197,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     for name, plan in PLANS.items():
         command, parameters = add(name, _run_plan, inspect.getdoc(plan)), inspect.signature(plan).parameters
-        for option in _PLAN_OPTIONS.keys() & parameters.keys():
-            command.add_argument(f"--{option.replace('_', '-')}", help=_PLAN_OPTIONS[option])
+        for offered, value_type in ((_PLAN_OPTIONS, str), (_NUMBER_OPTIONS, float)):
+            for option in sorted(offered.keys() & parameters.keys()):
+                command.add_argument(f"--{option.replace('_', '-')}", type=value_type, help=offered[option])
         if "wanted" in parameters:
             command.add_argument("--bounds", **_BOX, required=True, help="the box to search")
             _add_filters(command)

@@ -38,6 +38,11 @@ class Search:
         if not (self.south <= self.north and self.west <= self.east):
             raise ValueError("A search box needs south <= north and west <= east.")
 
+    @property
+    def box(self) -> tuple[float, float, float, float]:
+        """South, north, west and east."""
+        return tuple(float(getattr(self, side)) for side in geometry.SIDES)
+
     def scan_filter(self) -> Column:
         """The part of the search that can be tested on raw rows while they are read."""
         wanted = (F.col("processing_level") == "SLC") & F.col("platform").isin(*self.platforms)
@@ -56,19 +61,23 @@ def _time_text(time: datetime) -> str:
     return (time.astimezone(UTC) if time.tzinfo else time).replace(tzinfo=None).isoformat(" ")
 
 
+def search_hits(records: DataFrame, search: Search) -> DataFrame:
+    """The raw records that fulfil one search, parsed, whatever their version. No shuffle."""
+    rows = valid_scenes(records.where(search.scan_filter()))
+    if search.relative_orbit is not None:
+        rows = rows.where(F.col("relative_orbit") == search.relative_orbit)
+    box = F.struct(*(F.lit(degrees).alias(side) for side, degrees in zip(geometry.SIDES, search.box)))
+    placed = with_evaluated(rows, box=box, parts=geometry.prepared_parts("shape"))
+    return placed.where(geometry.meets_box("parts", "box")).drop("box", "parts")
+
+
 def search_catalog(scenes: DataFrame, search: Search) -> DataFrame:
     """The granules of a raw catalog whose latest version fulfils one search.
 
-    The filters run first, so that they reach the scan. Whether a hit has a newer version is then looked up in just two
-    columns, which spares the rest of the catalog a shuffle.
+    Records are tested where they are read, and only hits are shuffled. Whether a hit has a newer version is then looked
+    up in just two columns. A catalog that is searched often should be a ``SceneIndex``, which is not read whole.
     """
-    rows = valid_scenes(latest_versions(scenes.where(search.scan_filter())))
-    if search.relative_orbit is not None:
-        rows = rows.where(F.col("relative_orbit") == search.relative_orbit)
-
-    box = F.struct(*(F.lit(float(getattr(search, side))).alias(side) for side in geometry.SIDES))
-    placed = rows.withColumns({"box": box, "parts": geometry.prepared_parts("shape")})
-    hits = Lookup.of(placed.where(geometry.meets_box("parts", "box")).drop("box", "parts"), ["granule_name"])
+    hits = Lookup.of(latest_versions(search_hits(scenes, search)), ["granule_name"])
     versions = scenes.join(F.broadcast(hits.table), "granule_name", "left_semi") if hits.is_small else scenes
     newest = versions.groupBy("granule_name").agg(F.max("processing_date").alias("processing_date"))
     return hits.table.join(newest, ["granule_name", "processing_date"], "left_semi")

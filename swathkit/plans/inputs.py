@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swathkit.functions.geometry import SIDES
+from swathkit.functions.geometry import SIDES, box_of_sides, has_valid_sides
 from swathkit.operators.catalog import latest_versions, latest_versions_where
 from swathkit.operators.pairs import valid_requests
 from swathkit.operators.search import is_searchable, scenes_by_roi
+from swathkit.sinks.scene_index import SceneIndex
 from swathkit.sources.inventories import load_inventories, read_inventory
 from swathkit.sources.records import accepted
 from swathkit.sources.regions import read_any_roi, read_roi
@@ -22,9 +23,18 @@ def searchable_scenes(spark: SparkSession, data_dir: str, beam_mode: str | None
     return latest_versions_where(read_table(spark, data_dir, "scenes"), is_searchable(beam_mode))
 
 
-def roi_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenes_for_regions(regions: DataFrame, data_dir: str, index: str | None, beam_mode: str | None = None) -> DataFrame:
+    """:func:`searchable_scenes` or, from a scene ``index``, those of them near a region's ``box`` or its four sides."""
+    if not index:
+        return searchable_scenes(regions.sparkSession, data_dir, beam_mode)
+    boxes = regions if "box" in regions.columns else regions.where(has_valid_sides()).withColumn("box", box_of_sides())
+    return SceneIndex(regions.sparkSession, index).near(boxes).where(is_searchable(beam_mode))
+
+
+def roi_matches(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
     """Each region with the granules that its search finds."""
-    return scenes_by_roi(searchable_scenes(spark, data_dir), read_table(spark, data_dir, "rois"))
+    rois = read_table(spark, data_dir, "rois")
+    return scenes_by_roi(scenes_for_regions(rois, data_dir, index), rois)
 
 
 def inventory_rows(spark: SparkSession, data_dir: str, files: str | None = None, boxes: bool = False) -> DataFrame:

@@ -12,7 +12,8 @@ from swathkit.plans.inputs import latest_scenes, region_rows, requests, roi_matc
 from swathkit.runtime import materialize, output_folder
 from swathkit.sinks.documents import write_documents
 from swathkit.sinks.inventories import export_documents, export_name
-from swathkit.sources.tables import read_table
+from swathkit.sinks.scene_index import INDEX_FOLDER, SceneIndex
+from swathkit.sources.tables import check_table, read_table
 
 EXAMPLE_SEARCH = search.Search(
     south=-0.6,
@@ -25,15 +26,47 @@ EXAMPLE_SEARCH = search.Search(
 )
 
 
-def search_catalog(spark: SparkSession, data_dir: str, *, wanted: search.Search = EXAMPLE_SEARCH) -> DataFrame:
-    """Run one search over the catalog."""
-    hits = search.search_catalog(read_table(spark, data_dir, "scenes"), wanted)
+def search_catalog(
+    spark: SparkSession, data_dir: str, *, wanted: search.Search = EXAMPLE_SEARCH, index: str | None = None
+) -> DataFrame:
+    """Run one search over the catalog. Given an ``index``, it reads only that, and only around the box."""
+    if index:
+        hits = SceneIndex(spark, index).search(wanted)
+    else:
+        hits = search.search_catalog(read_table(spark, data_dir, "scenes"), wanted)
     return hits.select("granule_name", "platform", "relative_orbit", "scene_time", "download_url")
 
 
-def scenes_by_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+def _updated_index(spark: SparkSession, data_dir: str, folder: str) -> SceneIndex:
+    check_table(spark, data_dir, "scenes")
+    index = SceneIndex(spark, f"{folder}/{INDEX_FOLDER}")
+    index.add(read_table(spark, data_dir, "scenes"))
+    return index
+
+
+def index_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the catalog by place as ``scene_index``, and return each granule's version, orbit and bounds there.
+
+    A later run adds only the records that are new, and then sorts them in among the others. Searches and inventory jobs
+    take the folder as their ``index``.
+    """
+    index = _updated_index(spark, data_dir, output_folder(spark, output_dir, "index_catalog"))
+    index.table.compact()
+    return index.contents()
+
+
+def search_indexed_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, wanted: search.Search = EXAMPLE_SEARCH
+) -> DataFrame:
+    """Add the catalog's new records to ``scene_index``, which the first run creates, and run one search over that."""
+    index = _updated_index(spark, data_dir, output_folder(spark, output_dir, "search_indexed_catalog"))
+    return search_catalog(spark, data_dir, wanted=wanted, index=index.table.path)
+
+
+def scenes_by_roi(spark: SparkSession, data_dir: str, *, index: str | None = None) -> DataFrame:
     """Run the searches of all region boxes in one join."""
-    return roi_matches(spark, data_dir).select("roi_id", "granule_name", "relative_orbit", "scene_time", "download_url")
+    matches = roi_matches(spark, data_dir, index)
+    return matches.select("roi_id", "granule_name", "relative_orbit", "scene_time", "download_url")
 
 
 def scenes_by_roi_shape(spark: SparkSession, data_dir: str) -> DataFrame:

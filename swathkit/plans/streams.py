@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swathkit.operators.pairs import index_passes
 from swathkit.plans.inputs import inventory_rows
 from swathkit.runtime import output_folder
+from swathkit.sinks.scene_index import INDEX_FOLDER, SceneIndex
 from swathkit.sources.tables import read_table
 from swathkit.streaming import alerts, catalog, orbits, pairs, passes, timeline
 from swathkit.streaming.feeds import await_all, backfill_feed
@@ -28,6 +29,13 @@ def stream_catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     return catalog.catalog_table(spark, folder).read().select("granule_name", *shown)
 
 
+def stream_catalog_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep ``scene_index`` current, so that a search finds a granule as soon as its record has arrived."""
+    folder = output_folder(spark, output_dir, "stream_catalog_index")
+    await_all(catalog.keep_index(backfill_feed(spark, data_dir, "scenes"), folder))
+    return SceneIndex(spark, f"{folder}/{INDEX_FOLDER}").contents()
+
+
 def stream_acquisition_timeline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each orbit's dates and the gaps between them current."""
     folder = output_folder(spark, output_dir, "stream_acquisition_timeline")

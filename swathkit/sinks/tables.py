@@ -5,13 +5,15 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import islice, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swathkit.operators.ranking import first_per_group
 from swathkit.sinks.folders import Folder
 
+_SMALL_PAGES = {"parquet.block.size": 16 << 20, "parquet.page.row.count.limit": 512}
+
 
 def write_table(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> None:
     """Save ``frame`` as the table ``name`` inside a job's output folder, in place of that job's earlier result."""
@@ -35,8 +37,9 @@ class KeyedTable:
     A folder counts once Spark has marked it with ``_SUCCESS``, so a writer that stops midway leaves the table as it
     was. There may be one writer at a time.
 
-    With ``partition_by``, a whole-number column that follows from the key, readers can ask for some of its values and
-    open no other file.
+    With ``partition_by``, a whole-number column, readers can ask for some of its values and open no other file: by
+    ``partitions`` if the column follows from the key, and by :meth:`read_where` in any case. With ``cluster_by``, each
+    version is stored in the order of those columns and in small pages, so that filters on related columns skip most.
     """
 
     spark: SparkSession
@@ -45,6 +48,7 @@ class KeyedTable:
     schema: str
     versions_per_snapshot: int = 32
     partition_by: str | None = None
+    cluster_by: Sequence[str] = ()
 
     def _committed(self, kind: str, before: int | None = None) -> Iterator[int]:
         """Versions, newest first. Each is looked at only when it is asked for."""
@@ -64,10 +68,14 @@ class KeyedTable:
         present = Folder(self.spark, version_folder).children()
         return [f"{version_folder}/{name}" for name in present if name in wanted]
 
+    def _versions_in_force(self, before: int | None = None) -> tuple[list[int], list[int]]:
+        """The last snapshot, if there is one, and the changes since."""
+        snapshot = list(islice(self._committed("snapshots", before), 1))
+        return snapshot, list(takewhile(lambda n: n not in snapshot, self._committed("changes", before)))
+
     def history(self, before: int | None = None, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows among some that they replaced, each with its ``version``. This needs no shuffle."""
-        snapshot = list(islice(self._committed("snapshots", before), 1))
-        changes = list(takewhile(lambda n: n not in snapshot, self._committed("changes", before)))
+        snapshot, changes = self._versions_in_force(before)
         schema, parts = StructType.fromDDL(self.schema).add("version", "long"), []
         for base, versions in ((f"{self.path}/snapshots", snapshot), (f"{self.path}/changes", changes)):
             if folders := [folder for n in versions for folder in self._folders(f"{base}/version={n}", partitions)]:
@@ -78,8 +86,25 @@ class KeyedTable:
         """The current rows, or those that were current before a version, of all or some ``partitions``."""
         return first_per_group(self.history(before, partitions), self.keys, [F.desc("version")]).drop("version")
 
+    def read_where(self, condition: Column) -> DataFrame:
+        """The current rows that fulfil ``condition``, which reaches the scan. A replaced row never stands in for one.
+
+        To see which were replaced, only the keys of the changes since the first version or the last snapshot are read.
+        """
+        history, versions = self.history(), sum(self._versions_in_force(), [])
+        if len(versions) < 2:
+            return history.where(condition).drop("version")
+        later = history.where(F.col("version") > min(versions)).groupBy(*self.keys).agg(F.max("version").alias("_last"))
+        found = history.where(condition).join(later, list(self.keys), "left")
+        return found.where("version = coalesce(_last, version)").select(*history.drop("version").columns)
+
     def _write(self, rows: DataFrame, name: str) -> None:
-        if self.partition_by:
+        if self.cluster_by:
+            partitions = [self.partition_by] if self.partition_by else []
+            order = [*partitions, *self.cluster_by]
+            writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write.options(**_SMALL_PAGES)
+            writer.parquet(f"{self.path}/{name}", "overwrite", partitions)
+        elif self.partition_by:
             write_table(rows.hint("rebalance", self.partition_by), self.path, name, [self.partition_by])
         else:
             write_table(rows, self.path, name)
@@ -92,4 +117,10 @@ class KeyedTable:
             return
         self._write(rows.select(*StructType.fromDDL(self.schema).names), f"changes/version={version}")
         if (version + 1) % self.versions_per_snapshot == 0:
-            self._write(self.read(), f"snapshots/version={version}")
+            self.compact()
+
+    def compact(self) -> None:
+        """Save the current rows as a snapshot, unless they are all in one folder already."""
+        snapshot, changes = self._versions_in_force()
+        if len(snapshot + changes) > 1:
+            self._write(self.read(), f"snapshots/version={changes[0]}")

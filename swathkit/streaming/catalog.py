@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from swathkit.sinks.scene_index import INDEX_FOLDER, SceneIndex
 from swathkit.sinks.tables import KeyedTable
 from swathkit.sources.records import accepted, rejected
 from swathkit.sources.replies import read_search_json
@@ -30,6 +31,12 @@ def keep_catalog(scenes: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT
     return [start_updates(rows, folder, "catalog", catalog_table(scenes.sparkSession, folder).upsert, trigger)]
 
 
+def keep_index(scenes: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
+    """Add every delivery to the ``SceneIndex`` in the folder, which searches may read meanwhile. This needs no state."""
+    index = SceneIndex(scenes.sparkSession, f"{folder}/{INDEX_FOLDER}")
+    return [start_updates(scenes, folder, "index", lambda arrived, _: index.add(arrived), trigger)]
+
+
 def register_table(spark: SparkSession, folder: str) -> KeyedTable:
     """When and how often replies named each granule, and the URL that they gave last."""
     schema = "granule_name string, first_seen timestamp, last_seen timestamp, n_records bigint, download_url string"
