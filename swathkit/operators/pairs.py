@@ -97,15 +97,12 @@ def with_template(requests: DataFrame, templates: Lookup) -> DataFrame:
     return reject_where(joined, no_template=F.isnotnull("template_id") & F.isnull("template"))
 
 
-def resolve_pairs(requests: DataFrame, passes: Lookup, orbits: Lookup, base_url: str = ORBIT_BASE_URL) -> DataFrame:
-    """Add scenes, each role's ``_orbit`` file, ``use_precise`` and the list of ``downloads`` to checked requests.
+def with_downloads(pairs: DataFrame, base_url: str = ORBIT_BASE_URL) -> DataFrame:
+    """Add ``use_precise`` and the list of ``downloads`` to pairs that have each role's ``_urls`` and ``_orbit``.
 
-    A date's orbit file goes by its first scene. Without the reference's file the secondary's is not fetched either,
-    and unless both exist the pair falls back to the orbits in the scenes' headers.
+    Without the reference's orbit file the secondary's is not fetched either, and unless both exist the pair falls back
+    to the orbits in the scenes' headers.
     """
-    pairs = with_scenes(requests, passes)
-    for role in ROLES:
-        pairs = match_first_orbit(pairs, orbits, f"{role}_scenes", f"{role}_orbit", "pair_id")
     orbit_urls = F.array_compact(F.array(*(orbit_url(f"{role}_orbit", base_url) for role in ROLES)))
     return (
         pairs.withColumn("secondary_orbit", F.when(F.isnotnull("reference_orbit"), F.col("secondary_orbit")))
@@ -114,6 +111,17 @@ def resolve_pairs(requests: DataFrame, passes: Lookup, orbits: Lookup, base_url:
     )
 
 
+def resolve_pairs(requests: DataFrame, passes: Lookup, orbits: Lookup, base_url: str = ORBIT_BASE_URL) -> DataFrame:
+    """Add scenes, each role's ``_orbit`` file, ``use_precise`` and the list of ``downloads`` to checked requests.
+
+    A date's orbit file goes by its first scene.
+    """
+    pairs = with_scenes(requests, passes)
+    for role in ROLES:
+        pairs = match_first_orbit(pairs, orbits, f"{role}_scenes", f"{role}_orbit", "pair_id")
+    return with_downloads(pairs, base_url)
+
+
 def audit_requests(requests: DataFrame, passes: Lookup, templates: Lookup) -> DataFrame:
     """Each raw request's ``status``, which is ``ok`` or the first reason why it cannot work, and its signed span."""
     checked = reject_where(check_requests(requests), same_date=F.expr("reference_date = secondary_date"))

@@ -38,6 +38,7 @@ _FILE_READERS = {
     "search_replies": plain.search_replies_from_files,
     "inventory_files": plain.inventories_from_files,
     "roi_files": plain.regions_from_files,
+    "vector_files": plain.regions_from_files,
     "orbit_listing": plain.orbit_listing_from_file,
 }
 

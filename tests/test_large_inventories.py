@@ -59,7 +59,7 @@ def test_any_spacing_key_order_and_oddity_gives_the_rows_of_the_whole_file(spark
         "lost comma": plain[:25_000] + plain[25_000:].replace("}, {", "} {", 1),
         "lost bracket": plain[:25_000] + plain[25_000:].replace("]]]", "]]", 1),
         "other type": plain.replace("FeatureCollection", "Topology"),
-        "tiny": "",
+        "tiny": "{",
     }
     for name, text in (sound | broken).items():
         (tmp_path / f"{name}.geojson").write_text(text, "utf-8")
