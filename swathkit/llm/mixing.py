@@ -1,21 +1,25 @@
 """Mixing sources, which may overlap, to target weights."""
 
-from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
-from fractions import Fraction
-from itertools import accumulate, cycle
+from collections.abc import Callable, Mapping
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
-from swathkit.llm.frames import line_up, packed, small_table, text_or_empty, unpacked
-from swathkit.llm.token_flow import Pattern, Source, capped_targets, route_tokens
+from swathkit.llm.frames import line_up, packed, saved, small_table, text_or_empty, unpacked
+from swathkit.llm.token_flow import route_tokens
+from swathkit.operators.components import connected_components
+from swathkit.operators.lookup import Lookup
+from swathkit.operators.ranking import number_rows
 
-Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
+# A weight by source, or a function that adds the column ``weight`` to a table with one row per ``source``.
+Weights = Mapping[str | None, float] | Callable[[DataFrame], DataFrame]
 
-_ROUTES = """pattern array<string>, pattern_size bigint,
-    stretches array<struct<source string, source_size bigint, target double, begin bigint, end bigint>>"""
+_STRETCHES = """pattern array<string>, pattern_size bigint, source string, source_size bigint, target double,
+    begin bigint, end bigint"""
 
 
 def word_count(column: str) -> Column:
@@ -25,38 +29,73 @@ def word_count(column: str) -> Column:
 
 def weights_in_turn(*weights: float) -> Weights:
     """Weights that repeat over whatever sources there are, taken by code point with null last."""
-    return lambda sources: dict(zip(sources, cycle(weights)))
 
+    def weigh(sources: DataFrame) -> DataFrame:
+        numbered = number_rows(sources.withColumn("last", F.isnull("source")), [], ["last", "source"], "turn", "n")
+        weight = F.lit([float(weight) for weight in weights])[(F.col("turn") % len(weights)).cast("int")]
+        return numbered.select(*sources.columns, weight.alias("weight"))
 
-def _by_code_point(source: Source) -> tuple[bool, str]:
-    return source is None, source or ""
+    return weigh
 
 
-def _pattern_sizes(totals: DataFrame, max_patterns: int) -> dict[Pattern, int]:
-    rows = totals.take(max_patterns + 1)
-    if len(rows) > max_patterns:
-        raise ValueError(f"The documents have more than {max_patterns} combinations of sources.")
-    rows.sort(key=lambda row: [_by_code_point(source) for source in row.pattern])
-    return {tuple(row.pattern): row.total for row in rows}
+def _weighed(sources: DataFrame, weights: Weights) -> DataFrame:
+    if callable(weights):
+        return weights(sources)
+    given = small_table(sources.sparkSession, weights.items(), "name string, weight double")
+    return sources.join(given, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
 
 
-def _routes(sizes: dict[Pattern, int], weights: Weights, budget: float, max_epochs: int) -> Iterator[tuple]:
-    """For each pattern, the stretch of its repeated line of documents that goes to each of its sources."""
-    source_sizes = Counter()
-    for pattern, size in sizes.items():
-        source_sizes.update(dict.fromkeys(pattern, size))
-    if callable(weights):
-        weights = weights(sorted(source_sizes, key=_by_code_point))
-    caps = {source: max_epochs * size for source, size in source_sizes.items()}
-    targets = capped_targets(caps, weights, Fraction(budget) * sum(sizes.values()))
-    flows = route_tokens(sizes, {source: round(target) for source, target in targets.items()}, max_epochs)
-    for pattern, size in sizes.items():
-        cuts = [0, *accumulate(flows[pattern])]
-        stretches = [
-            (source, source_sizes[source], float(targets[source]), begin, end)
-            for source, begin, end in zip(pattern, cuts, cuts[1:])
-        ]
-        yield list(pattern), size, stretches
+def capped_targets(sources: DataFrame, total: float) -> DataFrame:
+    """Add each source's ``target``: its share of ``total`` by ``weight``, but no more than its ``cap``.
+
+    What exceeds the caps is shared again until none is above. Each round is one aggregate over the sources.
+    """
+    cap, weight = F.col("cap"), F.when(F.col("weight") > 0, F.col("weight"))
+    tokens_per_weight = 0.0
+    while True:
+        is_capped = cap <= weight * tokens_per_weight
+        capped, weight_left = sources.agg(F.sum(F.when(is_capped, cap)), F.sum(F.when(~is_capped, weight))).first()
+        if not weight_left or (raised := (total - (capped or 0)) / weight_left) <= tokens_per_weight:
+            return sources.withColumn("target", F.least(cap, F.coalesce(weight * tokens_per_weight, F.lit(0.0))))
+        tokens_per_weight = raised
+
+
+def _overlapping_stretches(members: DataFrame, max_epochs: int) -> DataFrame:
+    """Solve one flow for each ``component`` of sources that share documents."""
+    schema = to_arrow_schema(StructType.fromDDL(_STRETCHES))
+
+    def solve(component: pa.Table) -> pa.Table:
+        rows = component.sort_by("spelling").to_pylist()
+        sizes = {tuple(row["pattern"]): row["pattern_size"] for row in rows}
+        flows = route_tokens(sizes, {row["source"]: row["quota"] for row in rows}, max_epochs)
+        cuts = {pattern: [0, *accumulate(tokens)] for pattern, tokens in flows.items()}
+        for row in rows:
+            row["begin"], row["end"] = cuts[tuple(row["pattern"])][row["source_no"] : row["source_no"] + 2]
+        return pa.Table.from_pylist(rows, schema)
+
+    return members.withColumn("spelling", F.to_json("pattern")).groupBy("component").applyInArrow(solve, _STRETCHES)
+
+
+def _routes(patterns: DataFrame, weights: Weights, budget: float, max_epochs: int) -> DataFrame:
+    """For each pattern, the ``stretches`` of its repeated line of documents that go to each of its sources."""
+    total, most_sources = patterns.agg(F.sum("pattern_size"), F.max(F.size("pattern"))).first()
+    members = patterns.select("*", F.posexplode("pattern").alias("source_no", "source"))
+    sources = members.groupBy("source").agg(F.sum("pattern_size").alias("source_size"))
+    sources = saved(_weighed(sources, weights).withColumn("cap", max_epochs * F.col("source_size")), "sources")
+    sources = capped_targets(sources, budget * (total or 0)).withColumn("quota", F.rint("target").cast("bigint"))
+
+    # A source that overlaps no other needs no flow.
+    alone = ("array(source) AS pattern", "source_size AS pattern_size", "source", "source_size", "target")
+    stretches = sources.selectExpr(*alone, "0L AS begin", "quota AS end")
+    if (most_sources or 0) > 1:
+        node = F.xxhash64("source").alias("node")
+        components = connected_components(members.select(node.alias("a"), F.xxhash64(F.col("pattern")[0]).alias("b")))
+        shared = components.join_to(members.select("*", node), "pattern").withColumn("key", F.array("source"))
+        quotas = Lookup.of(sources.withColumn("key", F.array("source")).drop("source"), ["key"])
+        flows = _overlapping_stretches(quotas.join_to(shared, "pattern"), max_epochs)
+        stretches = stretches.select("*", node).join(components.table, "node", "left_anti").drop("node").union(flows)
+    stretch = F.struct("source", "source_size", "target", "begin", "end")
+    return stretches.groupBy("pattern", "pattern_size").agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
 
 
 def mix_sources(
@@ -67,7 +106,6 @@ def mix_sources(
     max_epochs: int = 2,
     whole_documents: bool = False,
     seed: int = 0,
-    max_patterns: int = 100_000,
     id_column: str = "doc_id",
     source_column: str = "source",
     size_column: str = "size",
@@ -77,8 +115,8 @@ def mix_sources(
     ``source_column`` holds one source or an array of them. The sources share the budget by ``weights``, each up to
     ``max_epochs`` times its size. Documents are summed by their set of sources, their *pattern*, and a min-cost flow
     routes the patterns' tokens to the sources with as little repetition as possible. Each pattern's documents then
-    stand in a line shuffled by ``seed``, which is read round and round until its flow is served. Only the sums leave
-    the cluster; more than ``max_patterns`` of them raise ``ValueError``.
+    stand in a line shuffled by ``seed``, which is read round and round until its flow is served. There may be any
+    number of sources: each group of them that is connected by shared documents has its own flow, solved in a task.
 
     Adds ``taken``, the document's tokens in the mix with repeats counted, and ``shares``: for each of its sources the
     ``source_size``, the ``target``, and the part of ``taken`` that counts for it. These replace columns of the same
@@ -101,8 +139,8 @@ def mix_sources(
     size = F.col("size")
     draw = F.xxhash64(F.lit(seed), "id", F.when(F.isnull("id"), size))
     placed, totals = line_up(rows, "pattern", size, draw, ["id", "size"])
-    routes = _routes(_pattern_sizes(totals, max_patterns), weights, budget, max_epochs)
-    routed = placed.join(F.broadcast(small_table(documents.sparkSession, routes, _ROUTES)), "pattern")
+    routes = _routes(totals.withColumnRenamed("total", "pattern_size"), weights, budget, max_epochs)
+    routed = Lookup.of(routes, ["pattern"]).join_to(placed, "place")
 
     def read_before(cut: Column) -> Column:
         """The document's tokens among the first ``cut`` of its repeated line."""
@@ -116,12 +154,16 @@ def mix_sources(
         taken = read_before(stretch.end) - read_before(stretch.begin)
         return stretch.withField("taken", taken).dropFields("begin", "end")
 
-    taken = read_before(F.element_at("stretches", -1).end)
+    taken = read_before(F.array_max("stretches.end"))
     return unpacked(routed, taken.alias("taken"), F.transform("stretches", share).alias("shares"))
 
 
 def repeat_taken(mix: DataFrame, size_column: str = "size") -> DataFrame:
-    """The mixed corpus itself: each row of :func:`mix_sources` once for every whole copy that was taken of it."""
+    """The mixed corpus itself: each row of :func:`mix_sources` once for every whole copy that was taken of it.
+
+    A row whose size is null, zero or negative has no copy. Repeated rows are repeated each for itself, all columns stay
+    as they are, and an empty table stays empty.
+    """
     copies = F.floor(F.try_divide("taken", size_column)).cast("int")
     rows = packed(mix, copies=copies).select("row", F.explode(F.array_repeat(F.lit(0), "copies")))
     return rows.select("row.*")

@@ -1,8 +1,7 @@
-"""The small optimisation behind a mix: a target for each source, and the flow of tokens that meets the targets."""
+"""The flow of tokens that meets the quotas of one group of overlapping sources with the least repetition."""
 
 from collections import deque
 from collections.abc import Mapping
-from fractions import Fraction
 
 Source = str | None
 Pattern = tuple[Source, ...]
@@ -11,20 +10,6 @@ Pattern = tuple[Source, ...]
 _STEPS_PER_EPOCH = 8
 
 
-def capped_targets(
-    caps: Mapping[Source, int], weights: Mapping[Source, float], total: Fraction
-) -> dict[Source, Fraction]:
-    """Share ``total`` by weight. A share stops at its cap, and the excess is shared again until none is above."""
-    targets = dict.fromkeys(caps, Fraction(0))
-    weighted = {source: Fraction(weights[source]) for source in caps if weights.get(source, 0) > 0}
-    weight_left = sum(weighted.values())
-    for source in sorted(weighted, key=lambda source: caps[source] / weighted[source]):
-        targets[source] = min(Fraction(caps[source]), total * weighted[source] / weight_left)
-        total -= targets[source]
-        weight_left -= weighted[source]
-    return targets
-
-
 class _Network:
     """Flows from patterns to the sources that they belong to, and what each source still wants."""
 

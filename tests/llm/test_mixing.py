@@ -2,24 +2,40 @@
 
 import random
 from collections import Counter
-from fractions import Fraction
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from swathkit.llm.frames import line_up, small_table
-from swathkit.llm.mixing import mix_sources, repeat_taken, weights_in_turn, word_count
-from swathkit.llm.token_flow import capped_targets, route_tokens
+from swathkit.llm.mixing import capped_targets, mix_sources, repeat_taken, weights_in_turn, word_count
+from swathkit.llm.token_flow import route_tokens
 from tests.llm.corpus import documents
 from tests.support.compare import tuples
 
 SCHEMA = "doc_id bigint, source string, size bigint"
 
 
-def test_the_excess_over_a_cap_is_shared_again_until_none_is_left():
-    targets = capped_targets({"a": 10, "b": 28, "c": 500, "d": 9}, {"a": 3, "b": 1, "c": 2}, Fraction(120))
-    assert targets == {"a": 10, "b": 28, "c": 82, "d": 0}
+def test_the_excess_over_a_cap_is_shared_again_until_none_is_left(spark):
+    sources = small_table(spark, [(10, 3), (28, 1), (500, 2), (9, None)], "cap bigint, weight double")
+    assert tuples(capped_targets(sources, 120).select("target")) == [(10,), (28,), (82,), (0,)]
+    assert tuples(capped_targets(sources, 999).select("target")) == [(10,), (28,), (500,), (0,)]
+
+
+def test_any_number_of_sources_is_mixed_to_its_targets(spark):
+    table = spark.range(210_000).selectExpr("id AS doc_id", "lpad(id, 6, '0') AS source", "12 AS size")
+    mix = mix_sources(table, weights_in_turn(3, 1, 2), budget=1.5)
+    found = mix.groupBy(F.col("doc_id") % 3, F.col("shares")[0].target, "taken").count()
+    assert sorted(tuples(found)) == [(0, 24, 24, 70_000), (1, 10, 10, 70_000), (2, 20, 20, 70_000)]
+
+
+def test_separate_groups_of_overlapping_sources_each_get_their_flow(spark):
+    memberships = [["a"], ["a", None], ["b"], ["b", "c"], ["alone"]]
+    rows = [(n, sources, 10) for n, sources in enumerate(memberships)]
+    table = small_table(spark, rows, "doc_id bigint, source array<string>, size bigint")
+    shares = mix_sources(table, weights_in_turn(1)).select("doc_id", F.inline("shares")).where("taken > 0")
+    expected = [(n, source, 10) for n, source in enumerate(["a", None, "b", "c", "alone"])]
+    assert sorted(tuples(shares.select("doc_id", "source", "taken"))) == expected
 
 
 @pytest.mark.parametrize("seed", range(25))
@@ -61,8 +77,6 @@ def test_odd_rows_are_mixed_like_any_other(spark):
     assert sorted(tuples(mix.select("taken", "row"))) == [(n, "own") for n in (0, 0, 12, 14, 14, 50)]
     assert mix_sources(table, {"B": 1}).agg(F.sum("taken")).first()[0] == 10**12 + 60
     assert mix_sources(table.limit(0), {"a": 1}).isEmpty()
-    with pytest.raises(ValueError, match="combinations"):
-        mix_sources(table, {}, max_patterns=3)
 
 
 def test_whole_documents_are_chosen_by_the_seed_alone(spark):
@@ -97,5 +111,5 @@ def test_documents_without_ids_are_shuffled_and_spread_like_any_others(spark, co
 
 
 def test_only_ascii_white_space_parts_words(spark):
-    texts = documents(spark, [None, "", " \t\n\v\f\r", " a\tb\n", "a b c\x1cd"])
-    assert tuples(texts.select(word_count("text"))) == [(0,), (0,), (0,), (2,), (1,)]
+    texts = documents(spark, [None, "", " \t\n\v\f\r", " a\tb\n", "a b c\x1cd", "very long " * 1_000_000])
+    assert tuples(texts.select(word_count("text"))) == [(0,), (0,), (0,), (2,), (1,), (2_000_000,)]
