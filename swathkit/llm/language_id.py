@@ -3,6 +3,7 @@
 The model is that of Joulin, Grave, Bojanowski and Mikolov, "Bag of tricks for efficient text classification" (2017).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
 
@@ -17,19 +18,22 @@ from swathkit.llm.frames import saved, text_or_empty, use_small_batches, with_fi
 from swathkit.operators.lookup import Lookup
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 
 _SUBWORD_BYTES = (2, 3, 4, 5)
 _BUCKET_BITS = 18
+_N_BUCKETS = 1 << _BUCKET_BITS
 _DIMENSIONS = 16
-# A training example is this many stretches of this many bytes, drawn from anywhere in its text.
+# An excerpt is this many stretches of this many bytes, drawn from anywhere in its text.
 _STRETCHES, _STRETCH_BYTES = 8, 32
 # Examples are cut to each of these lengths in turn, so that the model meets short texts as often as long ones.
 _EXAMPLE_LENGTHS = (8, 16, 32, 64, 128, 256)
 _BATCH = 32
 _CHUNK_BYTES = 1 << 15
+# The subwords of a text weigh this much together. Whole numbers add up to the same in any order.
+_TEXT_WEIGHT = 1 << 36
 # ASCII digits, punctuation and white space all read as a space.
 _AS_READ = np.array([byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256)], np.uint8)
-_LETTER = r"\p{L}"
 
 
 class _Subwords:
@@ -52,19 +56,31 @@ class _Subwords:
         return [((chunks & FIRST_BYTES[n]) * GOLDEN >> 64 - _BUCKET_BITS).view(np.int64) for n in _SUBWORD_BYTES]
 
     def draw(self, seeds: np.ndarray) -> np.ndarray:
-        """The buckets of one training example per text, by text, position and n. Short texts wrap around."""
+        """The buckets of one excerpt per text, by text, position and n. Short texts wrap around."""
         draws = scramble(seeds.view(np.uint64)[:, None] + np.arange(_STRETCHES, dtype=np.uint64)) >> 32
         skips = (draws.view(np.int64)[:, :, None] + np.arange(_STRETCH_BYTES)).reshape(len(seeds), -1)
         owners = np.arange(len(seeds))[:, None]
         return np.stack(self.buckets(self.texts.starts[owners] + skips % self.lengths[owners], owners), axis=-1)
 
-    def total(self, table: np.ndarray) -> np.ndarray:
-        """The sum of the table's rows over all subwords of each text."""
-        sums = np.zeros((len(self.lengths), table.shape[1]))
+    def _in_chunks(self) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        """The texts that own some positions and the :meth:`buckets` there, until all positions have come."""
         for begin in range(0, len(self.texts.data), _CHUNK_BYTES):
             positions = np.arange(begin, min(begin + _CHUNK_BYTES, len(self.texts.data)))
             owners = self.texts.owners(positions)
-            rows = sum(table.take(buckets, axis=0) for buckets in self.buckets(positions, owners))
+            yield owners, self.buckets(positions, owners)
+
+    def add_to(self, profile: np.ndarray) -> None:
+        """Share ``_TEXT_WEIGHT`` out among the buckets of all subwords of each text."""
+        shares = _TEXT_WEIGHT // (len(_SUBWORD_BYTES) * self.lengths)
+        for owners, by_length in self._in_chunks():
+            for buckets in by_length:
+                np.add.at(profile, buckets, shares[owners])
+
+    def total(self, table: np.ndarray) -> np.ndarray:
+        """The sum of the table's rows over all subwords of each text."""
+        sums = np.zeros((len(self.lengths), table.shape[1]))
+        for owners, by_length in self._in_chunks():
+            rows = sum(table.take(buckets, axis=0) for buckets in by_length)
             heads = np.flatnonzero(changes(owners))
             sums[owners[heads]] += np.add.reduceat(rows.astype(np.float64), heads)
         return sums
@@ -114,25 +130,58 @@ class LanguageModel:
         subwords = _Subwords(texts)
         logits = subwords.total(self.embeddings) @ self.weights / (len(_SUBWORD_BYTES) * subwords.lengths[:, None])
         probabilities = self.calibration.probabilities(logits, subwords.lengths)
-        has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
+        has_letter = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
         best = np.array(self.languages)[probabilities.argmax(axis=1)]
         return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, probabilities.max(axis=1), 0)
 
 
-def _descend(examples: np.ndarray, labels: np.ndarray, n_languages: int, steps: int, seed: int) -> list[np.ndarray]:
+class _Profiles:
+    """How much each bucket weighs among all subwords of the training texts of each language."""
+
+    def __init__(self, texts: DataFrame, languages: np.ndarray):
+        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for language in batch["lang"].unique():
+                    own = batch["text"].filter(pc.equal(batch["lang"], language))
+                    profile = np.zeros(_N_BUCKETS, np.int64)
+                    for portion in portions(own):
+                        _Subwords(own[portion]).add_to(profile)
+                    buckets = np.flatnonzero(profile)
+                    cells = np.searchsorted(languages, language.as_py()) * _N_BUCKETS + buckets
+                    yield pa.record_batch({"cell": cells, "weight": profile[buckets]})
+
+        sums = texts.mapInArrow(weigh, "cell bigint, weight bigint").groupBy("cell").sum("weight").toArrow()
+        self._cells, weights = (column.to_numpy() for column in sums.sort_by("cell").columns)
+        self._ends = np.cumsum(weights)
+        firsts = np.searchsorted(self._cells, np.arange(len(languages) + 1) * _N_BUCKETS)
+        self._bounds = np.append(0, self._ends)[firsts]
+
+    def draw(self, labels: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
+        """For each label a bag of so many buckets, spread evenly over the weight of its language."""
+        low, high = self._bounds[labels, None], self._bounds[labels + 1, None]
+        step = (high - low) // size
+        points = low + random.integers(step) + step * np.arange(size)
+        return self._cells[np.searchsorted(self._ends, points, "right")] % _N_BUCKETS
+
+
+def _descend(
+    excerpts: np.ndarray, labels: np.ndarray, profiles: _Profiles, n_languages: int, steps: int, seed: int
+) -> list[np.ndarray]:
     """Fit embeddings and softmax weights by stochastic gradient descent.
 
+    Half of each batch are bags of subwords from the whole texts. The others are excerpts, which stand for short texts.
     Embeddings start at zero, so subwords that were never seen, such as those of another script, favour no language.
     """
     random = np.random.default_rng(seed)
-    embeddings = np.zeros((1 << _BUCKET_BITS, _DIMENSIONS), np.float32)
+    embeddings = np.zeros((_N_BUCKETS, _DIMENSIONS), np.float32)
     weights = random.standard_normal((_DIMENSIONS, n_languages), np.float32)
     for step in range(steps):
         rate = 0.5 * (1 - step / steps)
         batch = random.integers(len(labels), size=_BATCH)
         length = _EXAMPLE_LENGTHS[step % len(_EXAMPLE_LENGTHS)]
-        skip = length * random.integers(examples.shape[1] // length)
-        buckets = examples[batch, skip : skip + length].reshape(_BATCH, -1)
+        skip = length * random.integers(excerpts.shape[1] // length)
+        buckets = excerpts[batch, skip : skip + length].reshape(_BATCH, -1)
+        buckets[::2] = profiles.draw(labels[batch[::2]], buckets.shape[1], random)
         hidden = embeddings.take(buckets, axis=0).mean(axis=1)
         error = _softmax(hidden @ weights)
         error[np.arange(_BATCH), labels[batch]] -= 1
@@ -146,15 +195,20 @@ def _descend(examples: np.ndarray, labels: np.ndarray, n_languages: int, steps:
     return [np.round(values * 4096) / 4096 for values in (embeddings @ directions, weights)]
 
 
-def _sample(labelled: DataFrame, max_examples: int) -> pa.Table:
-    """Examples from at most so many distinct texts, about as many for each language, in random order."""
+def _sample(labelled: DataFrame, max_examples: int) -> DataFrame:
+    """At most so many distinct texts, whole, and about as many for each language."""
     distinct = saved(labelled.select("lang", "draw").distinct(), "labelled-texts")
     counts = Lookup.of(distinct.groupBy("lang").count(), ["lang"])
     turn = F.shiftrightunsigned("draw", 1).cast("double") * F.col("count")
     chosen = counts.join_to(distinct, "draw").orderBy(turn, "lang").limit(max_examples).select("lang", "draw")
+    return saved(labelled.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct(), "sampled-texts")
+
+
+def _excerpts(texts: DataFrame) -> pa.Table:
+    """The ``buckets`` of an excerpt of each sampled text, in random order."""
 
     @F.arrow_udf("buckets array<int>, length bigint")
-    def example(texts: pa.Array, seeds: pa.Array) -> pa.Array:
+    def excerpt(texts: pa.Array, seeds: pa.Array) -> pa.Array:
         parts = []
         for portion in portions(texts):
             subwords = _Subwords(texts[portion])
@@ -163,8 +217,7 @@ def _sample(labelled: DataFrame, max_examples: int) -> pa.Table:
             parts.append(pa.StructArray.from_arrays([buckets, subwords.lengths], ["buckets", "length"]))
         return pa.concat_arrays(parts)
 
-    texts = labelled.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
-    table = with_fields(texts, example("text", "draw")).drop("text").toArrow().sort_by("lang")
+    table = with_fields(texts, excerpt("text", "draw")).drop("text").toArrow().sort_by("lang")
     return table.take(np.argsort(scramble(table["draw"].to_numpy().view(np.uint64)), kind="stable"))
 
 
@@ -179,22 +232,27 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from a sample of at most ``max_examples`` labelled texts, of which a fifth is held out for calibration.
 
-    The sample is balanced between the languages, counts copies once, and takes 4 KB per text however long that is. Rows
-    without a language or without a letter are not used. If none is left, the model knows no language.
+    The sample is balanced between the languages and counts copies once. Every subword of a training text counts, and
+    every text weighs the same however long it is. Only the sums per language and bucket leave the cluster, with one
+    excerpt per text. Rows without a language or without a letter are not used. If none is left, the model knows no
+    language.
     """
     use_small_batches(documents.sparkSession)
     text = F.make_valid_utf8(text_or_empty(text_column))
     labelled = documents.select(F.col(language_column).cast("string").alias("lang"), text.alias("text"))
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    sample = _sample(labelled.withColumn("draw", F.xxhash64(F.lit(seed), "text")), max_examples)
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
+    texts = _sample(labelled.withColumn("draw", F.xxhash64(F.lit(seed), "text")), max_examples)
+    sample = _excerpts(texts)
     if not len(sample):
         return LanguageModel((), np.empty((0, 0)), np.empty((0, 0)), Calibration())
 
     languages, labels = np.unique(sample["lang"].to_pylist(), return_inverse=True)
-    examples = sample["buckets"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1, len(_SUBWORD_BYTES))
+    excerpts = sample["buckets"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1, len(_SUBWORD_BYTES))
     held = len(sample) // 5
-    embeddings, weights = _descend(examples[held:], labels[held:], len(languages), steps, seed)
-    hidden = [embeddings[examples[:held, :length]].mean(axis=(1, 2)) for length in _EXAMPLE_LENGTHS]
+    training = texts.sparkSession.createDataFrame(sample.select(["lang", "draw"]).take(np.arange(held, len(sample))))
+    profiles = _Profiles(texts.join(F.broadcast(training), ["lang", "draw"], "left_semi"), languages)
+    embeddings, weights = _descend(excerpts[held:], labels[held:], profiles, len(languages), steps, seed)
+    hidden = [embeddings[excerpts[:held, :length]].mean(axis=(1, 2)) for length in _EXAMPLE_LENGTHS]
     calibration = Calibration.fit(
         np.concatenate(hidden) @ weights,
         np.concatenate([np.minimum(sample["length"].to_numpy()[:held], length) for length in _EXAMPLE_LENGTHS]),
