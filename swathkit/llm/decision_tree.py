@@ -32,20 +32,26 @@ def _best_split(features: np.ndarray, labels: np.ndarray, min_leaf: int) -> tupl
     return int(feature), float(values[feature, place : place + 2].mean())
 
 
-def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
+def _n_splits(tree: Tree) -> int:
+    return 0 if isinstance(tree, bool) else 1 + _n_splits(tree.below) + _n_splits(tree.above)
+
+
+def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int, split_cost: float = 0) -> Tree:
     """Fit boolean ``labels``. A leaf answers with its majority, and true if there is none.
 
-    The first feature marks strata, and is split before all others, so nothing learned in one stratum decides another.
+    A branch is pruned unless it saves more than ``split_cost`` errors for each of its splits.
     """
     majority = bool(2 * labels.sum() >= len(labels))
     if not max_depth or np.all(labels == majority):
         return majority
-    if not (split := _best_split(features[:, :1], labels, 1) or _best_split(features, labels, min_leaf)):
+    if not (split := _best_split(features, labels, min_leaf)):
         return majority
     feature, threshold = split
     is_below = features[:, feature] <= threshold
-    below, above = (grow_tree(features[side], labels[side], max_depth - 1, min_leaf) for side in (is_below, ~is_below))
-    return below if below == above else Split(feature, threshold, below, above)
+    sides = ((features[side], labels[side]) for side in (is_below, ~is_below))
+    branch = Split(feature, threshold, *(grow_tree(*side, max_depth - 1, min_leaf, split_cost) for side in sides))
+    errors_saved = np.count_nonzero(labels != majority) - np.count_nonzero(labels != predict(branch, features))
+    return branch if errors_saved > split_cost * _n_splits(branch) else majority
 
 
 def predict(tree: Tree, features: np.ndarray) -> np.ndarray:

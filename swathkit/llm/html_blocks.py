@@ -5,19 +5,22 @@ The features follow Kohlschütter, Fankhauser and Nejdl, "Boilerplate detection
 
 import html
 import re
+import sys
+from bisect import bisect_right
 from collections import Counter
 from dataclasses import dataclass
-from itertools import compress
+from itertools import accumulate
 
-# The zones of a page, from the least to the most likely to hold the article.
-FURNITURE, BESIDE_ARTICLE, UNMARKED, IN_ARTICLE = range(4)
 FEATURES = (
-    *("zone", "heading"),
     *("words", "link_density"),
     *("words_before", "link_density_before"),
     *("words_after", "link_density_after"),
+    *("heading", "is_paragraph", "after_title", "beside_title", "in_article", "furniture"),
 )
 
+# For a feature about something that a page may lack: no, the page has none, and yes.
+_NO, _UNKNOWN, _YES = range(3)
+
 # HTML elements by their part in a page.
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span "
@@ -36,6 +39,13 @@ _FURNITURE_NAMES = frozenset(
     "pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe "
     "widget".split()
 )
+# Words that only say where or what kind of box something is, as in "top-ad-box", unlike those in "social-history".
+_LAYOUT_NAMES = frozenset(
+    "area bar block body bottom box btn button buttons col container content form global inner item items left links "
+    "list main page panel post posts primary reader right secondary section site slot text top unit user wrap "
+    "wrapper".split()
+)
+_ADVERT_NAMES = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -53,18 +63,22 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(slots=True)
 class _Region:
-    """An element that is named like furniture. If it wraps the article, as a page-wide form does, it is none."""
+    """An element that is marked as furniture. If it wraps the article, as a page-wide form does, it is none."""
 
     parent: "_Region | None"
     words: int = 0
     has_title: bool = False
     has_main: bool = False
-    is_furniture: bool = True
 
 
 @dataclass(slots=True)
 class _Element:
+    """An element that is not inline. It holds the blocks from ``first_block`` to before ``end_block``."""
+
     tag: str
+    parent: "_Element | None" = None
+    first_block: int = 0
+    end_block: int = sys.maxsize
     is_hidden: bool = False
     in_article: bool = False
     region: _Region | None = None
@@ -82,6 +96,21 @@ def _decoded(text: str) -> str:
     return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
+def _attributes(source: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
+
+
+def _is_invisible(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
+
+
+def _is_named(attributes: dict[str, str], vocabulary: frozenset[str]) -> bool:
+    """Whether a class, the id or the role has a word of the vocabulary, and no other word but those of layout."""
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+    meanings = ({word.lower() for word in _NAME_WORD.findall(name)} - _LAYOUT_NAMES for name in names)
+    return any(words and words <= vocabulary for words in meanings)
+
+
 class _Page:
     """Cuts a page into blocks at every tag that is not inline. Unclosed and stray tags are tolerated."""
 
@@ -91,6 +120,9 @@ class _Page:
         self._open, self._open_tags = [_Element("")], Counter()
         self._pieces: list[str] = []
         self._in_link, self._linked_words = False, 0
+        # Inside a hidden inline element: its tag, once for itself and once for each like it that is open within.
+        self._muted_by: list[str] = []
+        self._muted_depth = 0
         done = 0
         while markup := _MARKUP.search(source, done):
             self._text(source[done : markup.start()])
@@ -105,7 +137,7 @@ class _Page:
         self._end_block()
 
     def _text(self, source: str) -> None:
-        if source and not self._open[-1].is_hidden:
+        if source and not self._open[-1].is_hidden and not self._muted_by:
             self._pieces.append(_decoded(source))
             if self._in_link:
                 self._linked_words += len(self._pieces[-1].split())
@@ -118,9 +150,18 @@ class _Page:
                 element.region.words += len(words)
         self._pieces, self._linked_words = [], 0
 
+    def _start_inline(self, tag: str, source: str) -> None:
+        attributes = _attributes(source) if source and not source.endswith(("\"/", "'/", " /")) else {}
+        if tag == "a":
+            self._in_link = "href" in attributes
+        if self._muted_by:
+            self._muted_by += [tag] * (tag == self._muted_by[0])
+        elif attributes and (_is_invisible(attributes) or _is_named(attributes, _ADVERT_NAMES)):
+            self._muted_by, self._muted_depth = [tag], len(self._open)
+
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _INLINE:
-            self._in_link = "href" in attributes.lower() if tag == "a" else self._in_link
+            self._start_inline(tag, attributes)
         elif tag == "br":
             self._text(" ")
         elif tag == "hr":
@@ -135,65 +176,85 @@ class _Page:
 
     def _child(self, tag: str, source: str) -> _Element:
         parent = self._open[-1]
-        element = _Element(tag, parent.is_hidden or tag in _NOT_PROSE, parent.in_article, parent.region)
-        names = {tag} & _FURNITURE
-        is_main = tag == "main"
-        if source and tag not in ("html", "body"):
-            attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
-            named = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-            names |= {word.lower() for word in _NAME_WORD.findall(named)} & _FURNITURE_NAMES
-            is_main |= attributes.get("role") == "main"
-            element.is_hidden |= "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
-        if parent.in_article:
-            names -= {"header"}
-        if names and not is_main:
+        attributes = _attributes(source) if source and tag not in ("html", "body") else {}
+        is_main = tag == "main" or attributes.get("role") == "main"
+        element = _Element(tag, parent, len(self.blocks), region=parent.region)
+        element.is_hidden = parent.is_hidden or tag in _NOT_PROSE or bool(attributes) and _is_invisible(attributes)
+        element.in_article = parent.in_article or is_main or tag == "article"
+        is_marked = tag in _FURNITURE or attributes and _is_named(attributes, _FURNITURE_NAMES)
+        is_own_header = parent.in_article and (tag == "header" or "header" in attributes.get("class", ""))
+        if is_marked and not is_main and not is_own_header:
             element.region = _Region(parent.region)
             self.regions.append(element.region)
         if element.region:
             element.region.has_main |= is_main
             element.region.has_title |= tag == "h1"
-        element.in_article |= is_main or tag == "article"
         return element
 
     def _end(self, tag: str) -> None:
+        if self._muted_by[-1:] == [tag]:
+            self._muted_by.pop()
         if tag == "a":
             self._in_link = False
         elif self._open_tags[tag]:
             self._end_block()
             self._in_link, closed = False, None
             while closed != tag:
+                self._open[-1].end_block = len(self.blocks)
                 closed = self._open.pop().tag
                 self._open_tags[closed] -= 1
+            if len(self._open) < self._muted_depth:
+                self._muted_by = []
 
-    def zones(self) -> list[int]:
-        """The zone of each block."""
+    def furniture(self) -> list[bool]:
+        """Whether the markup calls each block a menu, an advert, a comment or the like."""
         for region in reversed(self.regions):
             if region.parent:
                 region.parent.words += region.words
                 region.parent.has_main |= region.has_main
                 region.parent.has_title |= region.has_title
         page_words = sum(block.words for block in self.blocks)
-        for region in self.regions:
-            wraps_article = region.has_main or region.has_title and 2 * region.words > page_words
-            region.is_furniture = not wraps_article
-        is_furniture = [bool(block.element.region and block.element.region.is_furniture) for block in self.blocks]
-        in_article = [block.element.in_article and not aside for block, aside in zip(self.blocks, is_furniture)]
-        # Some sites mark only their teasers as articles. The real one has the title, or most of the words.
-        marked = list(compress(self.blocks, in_article))
-        prose_words = page_words - sum(block.words for block in compress(self.blocks, is_furniture))
-        has_title = any(block.element.tag == "h1" for block in marked)
-        if not has_title and 2 * sum(block.words for block in marked) <= prose_words:
-            return [FURNITURE if aside else UNMARKED for aside in is_furniture]
-        places = zip(is_furniture, in_article)
-        return [FURNITURE if aside else IN_ARTICLE if inside else BESIDE_ARTICLE for aside, inside in places]
+
+        def wraps_article(region: _Region) -> bool:
+            return region.has_main or region.has_title and 2 * region.words > page_words
+
+        return [bool(block.element.region) and not wraps_article(block.element.region) for block in self.blocks]
+
+
+def _in_article(blocks: list[_Block], furniture: list[bool]) -> list[int]:
+    """Whether each block is in an article element. Where that has neither the title nor most words, it is a teaser."""
+    prose = [block for block, is_furniture in zip(blocks, furniture) if not is_furniture]
+    marked = [block for block in prose if block.element.in_article]
+    has_most_words = 2 * sum(block.words for block in marked) > sum(block.words for block in prose)
+    if has_most_words or any(block.element.tag == "h1" for block in marked):
+        return [_YES if block.element.in_article else _NO for block in blocks]
+    return [_UNKNOWN] * len(blocks)
+
+
+def _around_title(blocks: list[_Block], furniture: list[bool]) -> list[tuple[int, int]]:
+    """Whether each block is or follows the page's title, and whether it is in the element that holds the title's text.
+
+    That is the article element around the title, or else the least one with most of the prose that follows.
+    """
+    title = next((n for n, block in enumerate(blocks) if block.element.tag == "h1" and not furniture[n]), None)
+    if title is None:
+        return [(_UNKNOWN, _UNKNOWN)] * len(blocks)
+    holder = blocks[title].element
+    following = list(accumulate(block.words * (n > title and not furniture[n]) for n, block in enumerate(blocks)))
+    halfway = bisect_right(following, following[-1] / 2)
+    while holder.parent and (holder.parent.in_article or not holder.in_article and holder.end_block <= halfway):
+        holder = holder.parent
+    inside = _YES if holder.first_block > 0 or holder.end_block < len(blocks) else _UNKNOWN
+    held = range(holder.first_block, holder.end_block)
+    return [(_YES if n >= title else _NO, inside if n in held else _NO) for n in range(len(blocks))]
 
 
 def text_blocks(source: str) -> tuple[list[str], list[tuple[float, ...]]]:
     """The visible blocks of a page, with references decoded and white space reduced, and their ``FEATURES``."""
     page = _Page(source)
-    measures = [(0, 0), *((block.words, block.link_density) for block in page.blocks), (0, 0)]
-    features = [
-        (zone, _HEADINGS.get(block.element.tag, 0), *own, *before, *after)
-        for block, zone, before, own, after in zip(page.blocks, page.zones(), measures, measures[1:], measures[2:])
-    ]
-    return [block.text for block in page.blocks], features
+    blocks, furniture = page.blocks, page.furniture()
+    measures = [(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)]
+    tags = ((_HEADINGS.get(block.element.tag, 0), block.element.tag == "p") for block in blocks)
+    hints = zip(_in_article(blocks, furniture), furniture)
+    groups = zip(measures[1:], measures, measures[2:], tags, _around_title(blocks, furniture), hints)
+    return [block.text for block in blocks], [sum(features, ()) for features in groups]

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable
 from difflib import SequenceMatcher
-from importlib.resources import files
 from itertools import compress
 
 import numpy as np
@@ -12,19 +11,14 @@ from pyspark.sql import functions as F
 
 from swathkit.llm.arrays import portions
 from swathkit.llm.decision_tree import Tree, grow_tree, predict
+from swathkit.llm.example_pages import labelled_pages
 from swathkit.llm.frames import small_table, text_or_empty, use_small_batches
 from swathkit.llm.html_blocks import FEATURES, text_blocks
 
-_PAGE_BREAK, _MAIN_MARK = "<!-- page -->", "¶"
 
-
-def example_pages(spark: SparkSession) -> DataFrame:
+def example_pages(spark: SparkSession, n_composed: int = 450) -> DataFrame:
     """The labelled table that ships with the library: made-up pages as ``html``, each with its ``main_text``."""
-    rows = []
-    for page in (files(__package__) / "examples" / "pages.html").read_text("utf-8").split(_PAGE_BREAK)[1:]:
-        main = [block[1:] for block in text_blocks(page)[0] if block.startswith(_MAIN_MARK)]
-        rows.append((page.replace(_MAIN_MARK, ""), "\n".join(main)))
-    return small_table(spark, rows, "html string, main_text string")
+    return small_table(spark, labelled_pages(n_composed), "html string, main_text string")
 
 
 def _blocks_of(pages: Iterable[str]) -> tuple[list[list[str]], np.ndarray]:
@@ -42,7 +36,9 @@ def _in_article(blocks: list[str], main_text: str) -> np.ndarray:
     return labels
 
 
-def train_block_tree(labelled: DataFrame, *, max_pages: int = 1000, max_depth: int = 9, min_leaf: int = 2) -> Tree:
+def train_block_tree(
+    labelled: DataFrame, *, max_pages: int = 1000, max_depth: int = 12, min_leaf: int = 2, split_cost: float = 2
+) -> Tree:
     """Learn from at most ``max_pages`` distinct rows of a table like :func:`example_pages`.
 
     A block belongs to the article if it is a line of its page's ``main_text``. Rows with a null are skipped. With
@@ -52,16 +48,17 @@ def train_block_tree(labelled: DataFrame, *, max_pages: int = 1000, max_depth: i
     sample = rows.orderBy(F.xxhash64("html", "main_text")).take(max_pages)
     pages, features = _blocks_of(row.html for row in sample)
     labels = [label for blocks, row in zip(pages, sample) for label in _in_article(blocks, row.main_text)]
-    return grow_tree(features, np.array(labels, bool), max_depth, min_leaf)
+    return grow_tree(features, np.array(labels, bool), max_depth, min_leaf, split_cost)
 
 
 def extract_main_text(pages: DataFrame, tree: Tree, html_column: str = "html", text_column: str = "text") -> DataFrame:
     """Add the blocks of each whole page that ``tree`` takes for its article, in order and one per line.
 
-    The tree sees the words and the link density of a block and of its neighbours, whether it is a heading, and what
-    the markup says of its zone, if anything. A null or empty page, and one without an article, gives the empty text; a
-    page that is cut off gives what it has. Rows are judged alone, so repeated rows agree and an empty table stays
-    empty. A column named ``text_column`` is replaced.
+    The tree sees the words and the link density of a block and of its neighbours, and as features like any other its
+    element, its place against the title, and what the markup calls it, if anything. A null or empty page, and one
+    without an article, gives the empty text; a page that is cut off gives what it has, and a very long one takes time
+    in proportion. Rows are judged alone, so repeated rows agree and an empty table stays empty. A column named
+    ``text_column`` is replaced.
     """
     use_small_batches(pages.sparkSession)
 

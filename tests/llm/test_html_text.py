@@ -1,12 +1,15 @@
 """The main text of made-up pages that the tree was not trained on."""
 
+from itertools import compress
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from swathkit.llm.decision_tree import Split, grow_tree, predict
+from swathkit.llm.example_pages import labelled_pages
 from swathkit.llm.frames import small_table
-from swathkit.llm.html_blocks import text_blocks
+from swathkit.llm.html_blocks import FEATURES, text_blocks
 from swathkit.llm.html_text import example_pages, extract_main_text, train_block_tree
 from tests.llm.corpus import prose
 
@@ -25,6 +28,11 @@ PAGES = {
     f"<article><h1><a href=self>A title</a></h1>{FIRST}</article>": f"A title\n{FIRST}",
     "<article><p class=notice>Closed today<p>One<p><b>Two<br>lines<p>cut o": "One\nTwo lines\ncut o",
     "<article>" + "<div>deep" * 50_000: "\n".join(["deep"] * 50_000),
+    f"<div class='content has-sidebar'><article class='post tag-social'><h2>A</h2><p>{FIRST}</article>": f"A\n{FIRST}",
+    f"<article>{ARTICLE}<section id=social-history><h2 id=related-work>More</h2><p>{OTHER}</section></article>": (
+        f"{MAIN_TEXT}\nMore\n{OTHER}"
+    ),
+    f"<article><div><h1>A</h1><p>Lead</div><div><p>{FIRST}</div></article><p>{OTHER}": f"A\nLead\n{FIRST}",
     LINKS: "",
     "": "",
     None: "",
@@ -38,9 +46,10 @@ PAGES = {
         ("<title>no</title><SCRIPT>'</p>'<!--</script >a<style>p{}</style><!-- <p>no -->b", ["ab"]),
         ("<p title='1 > 0'>1 < 2 <3</p></div></p><img alt=\">\">a<hr>b", ["1 < 2 <3", "a", "b"]),
         ("<p hidden>no</p><p style='display: none'>no</p><svg/>yes<select><option>no</select>", ["yes"]),
+        ("<p>a<span class=ad><span>no</span>no</span> b<i style=display:none>no<p>c<i class=reply>d", ["a b", "cd"]),
         ("a&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;<p x='" + "<a " * 50_000, ["a�A"]),
     ],
-    ids=["references", "scripts", "stray markup", "hidden", "endless"],
+    ids=["references", "scripts", "stray markup", "hidden", "inline", "endless"],
 )
 def test_blocks_hold_only_visible_text(page, blocks):
     assert text_blocks(page)[0] == blocks
@@ -48,17 +57,29 @@ def test_blocks_hold_only_visible_text(page, blocks):
 
 def test_a_block_knows_the_words_and_link_density_of_its_neighbours():
     _, features = text_blocks("<p><a href=x>one two</a><p>one <a href=x>two</a> three four<p><a name=x>one</a>")
-    assert features[1][2:] == (4, 0.25, 2, 1, 1, 0)
+    assert features[1][:6] == (4, 0.25, 2, 1, 1, 0)
 
 
-def test_the_tree_learns_each_stratum_apart():
-    features = np.array([(stratum, n % 3, n) for stratum in (0, 1) for n in range(10)], float)
-    labels = (features[:, 0] == 1) | (features[:, 2] > 6)
+def test_the_tree_chooses_the_most_telling_feature_first():
+    features = np.array([(n % 2, n % 3, n // 2) for n in range(20)], float)
+    labels = (features[:, 2] > 4) | (features[:, 2] > 2) & (features[:, 0] == 1)
     tree = grow_tree(features, labels, max_depth=5, min_leaf=2)
-    assert tree == Split(0, 0.5, Split(2, 6.5, False, True), True)
+    assert isinstance(tree, Split) and (tree.feature, tree.threshold, tree.above) == (2, 4.5, True)
     assert (predict(tree, features) == labels).all()
 
 
+def test_held_out_pages_need_the_word_counts_and_link_densities(spark):
+    tree, held_out = train_block_tree(example_pages(spark)), list(labelled_pages(300, first_seed=10_000))[-300:]
+    pages = [(*text_blocks(page), main_text) for page, main_text in held_out]
+
+    def exact_share(visible: list[bool]) -> float:
+        kept = (compress(blocks, predict(tree, np.array(rows) * visible)) for blocks, rows, _ in pages)
+        return np.mean(["\n".join(blocks) == main_text for blocks, (*_, main_text) in zip(kept, pages)])
+
+    assert exact_share([True] * len(FEATURES)) > 0.8
+    assert exact_share([not name.startswith(("words", "link_density")) for name in FEATURES]) < 0.6
+
+
 def test_the_article_is_found_with_and_without_semantic_markup(spark):
     tree = train_block_tree(example_pages(spark))
     pages = small_table(spark, zip([*PAGES] * 2), "html string").withColumn("text", F.lit("own")).coalesce(2)
