@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from importlib.resources import files
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,10 @@ _SPANS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end
 _MARKUP = re.compile(r"\{(\w+)\|([^}]*)\}")
 # Most words of a corpus are not in the labelled table, so training hides them often and leans on their shapes.
 _DROPOUT = np.array([0.6 if feature == "word" else 0.0 for feature in FEATURES])
+# A long text is decoded in windows of about so many bytes, each with so many words of context on either side.
+_LONG_TEXT_BYTES, _WINDOW_BYTES, _CONTEXT_WORDS = 1 << 16, 1 << 13, 32
+_WINDOWS_AT_ONCE = 64
+_REST_OF_WORD, _CONTEXT = re.compile(rb"\s*+\S*+"), re.compile(rb"(?:\s*+\S++){0,%d}+" % _CONTEXT_WORDS)
 
 
 def example_sentences(spark: SparkSession) -> DataFrame:
@@ -45,6 +50,15 @@ def _code_points(texts: Texts, positions: np.ndarray) -> np.ndarray:
     return positions - starts - (np.searchsorted(continuations, positions) - np.searchsorted(continuations, starts))
 
 
+def _windows(text: bytes) -> Iterator[tuple[bytes, bytes, bytes]]:
+    """Parts of a text that end with a word and add up to it, each between the words before it and those after it."""
+    start, backwards = 0, text[::-1]
+    while start < len(text):
+        end = _REST_OF_WORD.match(text, start + _WINDOW_BYTES).end()
+        yield _CONTEXT.match(backwards, len(text) - start)[0][::-1], text[start:end], _CONTEXT.match(text, end)[0]
+        start = end
+
+
 @dataclass(frozen=True)
 class PiiTagger:
     """Label ``n`` of the field is the kind ``kinds[n - 1]``. Without a field, only the fixed patterns apply."""
@@ -62,12 +76,34 @@ class PiiTagger:
         starts, ends = _code_points(texts, np.stack([tokens.starts[firsts], tokens.ends[lasts]])).tolist()
         return zip(texts.owners(tokens.starts[firsts]).tolist(), labels[firsts].tolist(), starts, ends)
 
+    def _tagged_in_windows(self, text: bytes) -> list[tuple[int, int, int]]:
+        """The label, start and end of the runs in one long text, found with arrays of a bounded size.
+
+        The best paths into all labels agree a few words back, so a window with its context decodes as its line would.
+        """
+        runs, done, windows = [], 0, _windows(text)
+        while some := list(islice(windows, _WINDOWS_AT_ONCE)):
+            skipped, own = (np.array([len(window[part].decode()) for window in some]) for part in (0, 1))
+            shifts, done = done + starts_of(own) - skipped, done + own.sum()
+            for n, label, start, end in self._tagged(Texts.of(pa.array([b"".join(window) for window in some]))):
+                first, last = (int(shifts[n] + np.clip(at, skipped[n], skipped[n] + own[n])) for at in (start, end))
+                if first < last:
+                    goes_on = runs and runs[-1][::2] == (label, first)
+                    runs.append((label, runs.pop()[1] if goes_on else first, last))
+        return runs
+
+    def _all_tagged(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
+        is_long = pc.greater(pc.binary_length(texts), _LONG_TEXT_BYTES)
+        yield from self._tagged(Texts.of(pc.if_else(is_long, "", texts)))
+        for row in pc.indices_nonzero(is_long).to_pylist():
+            yield from ((row, *run) for run in self._tagged_in_windows(texts[row].as_buffer().to_pybytes()))
+
     def spans(self, texts: pa.Array) -> list[list[Span]]:
         """Each text's spans by start, the fixed kinds first. A tagged span inside one of a fixed kind adds nothing."""
         found: list[list[Span]] = [[] for _ in range(len(texts))]
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, "[0-9@]")).to_pylist():
             found[row] = [(*span, True) for span in base_spans(texts[row].as_py())]
-        for row, label, start, end in self._tagged(Texts.of(texts)) if self.field else ():
+        for row, label, start, end in self._all_tagged(texts) if self.field else ():
             found[row].append((self.kinds[label - 1], start, end, False))
         return [list(_without_echoes(spans)) for spans in found]
 
@@ -116,8 +152,8 @@ def find_personal_data(documents: DataFrame, tagger: PiiTagger, text_column: str
 
     Base spans are those of the fixed patterns, and always stay. The tagger adds what has no fixed form, such as names,
     street addresses and credentials. Spans go by start, ties in the order of ``BASE_KINDS``, and may overlap. A null or
-    empty text has none. Rows are judged alone, so repeated rows agree and an empty table stays empty. A column
-    ``spans`` is replaced.
+    empty text has none, and a very long one is decoded in overlapping windows. Rows are judged alone, so repeated rows
+    agree and an empty table stays empty. A column ``spans`` is replaced.
     """
     use_small_batches(documents.sparkSession)
 
@@ -140,7 +176,8 @@ def _masked(text: str, spans: list[Span]) -> str:
 def mask_personal_data(documents: DataFrame, tagger: PiiTagger, text_column: str = "text") -> DataFrame:
     """Replace what :func:`find_personal_data` finds by its kind, like ``[EMAIL]``, and change nothing else.
 
-    Overlapping spans become one mask, of the first kind. A null text stays null.
+    Overlapping spans become one mask, of the first kind. A null text stays null and an empty one empty. Texts of any
+    length are masked whole and each for itself, so repeated rows agree. No row is dropped and no column added.
     """
     use_small_batches(documents.sparkSession)
 

@@ -43,6 +43,11 @@ _CUES = {
     "phone": "phone tel telefon telephone mobile fax",
     "document": "ssn passport iban number",
     "birth": "born birth dob geboren",
+    "given_name": "james john robert michael william david richard joseph thomas charles daniel matthew andrew peter "
+    "george edward henry paul tom mary patricia jennifer linda elizabeth barbara susan jessica sarah karen emily alice "
+    "emma olivia laura julia hannah rachel helen jane hans klaus wolfgang stefan andreas jürgen lukas ursula sabine "
+    "monika petra pierre jacques françois philippe nicolas michel marie sophie isabelle nathalie camille josé juan "
+    "carlos miguel javier antonio manuel maría carmen lucía isabel mohammed ahmed fatima priya olga ivan",
     "month": "january february march april may june july august september october november december",
 }
 

@@ -1,6 +1,8 @@
 """Personal data. Every name, address, number and credential here is made up for the tests."""
 
+import random
 import re
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -10,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from swathkit.llm import pii
 from swathkit.llm.crf import CONTEXT, Crf
 from swathkit.llm.pii import example_sentences, find_personal_data, mask_personal_data, train_tagger
 from swathkit.llm.pii_patterns import base_spans
@@ -80,6 +83,10 @@ HELD_OUT = {
     "Grüße an Frau Lehmann und alle anderen.": ("name", "Lehmann"),
     "hi, my name is Sofia Brandt and I need help": ("name", "Sofia Brandt"),
     "Dear Anna, the Royal Opera House opens at 7.": ("name", "Anna"),
+    "The report was written by Alice Johnson": ("name", "Alice Johnson"),
+    "Robert Ellery opened the fair.": ("name", "Robert Ellery"),
+    "Wir trafen Monika Brandner im Zug.": ("name", "Monika Brandner"),
+    "Ask for Sophie Marchand, then wait.": ("name", "Sophie Marchand"),
     "They bought 58 Maple Street in the autumn.": ("address", "58 Maple Street"),
     "On se retrouve au 12 rue Bellavoine ce soir.": ("address", "12 rue Bellavoine"),
     "password: Qu1etRiver!9": ("secret", "Qu1etRiver!9"),
@@ -108,6 +115,28 @@ def test_unseen_personal_data_is_tagged_and_clean_text_is_not(tagger):
     assert not any(found[len(HELD_OUT) :])
 
 
+def test_windows_give_the_spans_of_whole_lines(tagger, monkeypatch):
+    draw = random.Random(0)
+    sentences = [*HELD_OUT, *CLEAN[:4], "\n", "é" * 700, " " * 700, "password: " + "Qu1etRiver!9 " * 80]
+    texts = pa.array([" ".join(draw.choices(sentences, k=400)) for _ in range(3)])
+    whole = tagger.spans(texts)
+    monkeypatch.setattr(pii, "_LONG_TEXT_BYTES", 1000)
+    monkeypatch.setattr(pii, "_WINDOW_BYTES", 50)
+    assert tagger.spans(texts) == whole and min(map(len, whole)) > 100
+
+
+def test_a_line_of_20_megabytes_is_tagged_in_little_memory(tagger):
+    passage = f"{prose(1, 3000)} Please ask Mr. Gregor Halloway about the lease. "
+    text = pa.array([passage * 1000])
+    tracemalloc.start()
+    (spans,) = tagger.spans(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    start = passage.index("Gregor")
+    assert spans == [("name", at, at + 15, False) for at in range(start, 1000 * len(passage), len(passage))]
+    assert text.nbytes > 20e6 and peak < 5 * text.nbytes
+
+
 def test_spans_count_code_points_and_masks_change_nothing_else(spark, tagger):
     text = "\U0001f600 é Mrs. Quill wrote\nto 10.0.0.1@mail.example or +4242 4242 4242 today"
     long = "a" * 500_000 + " " + "7" * 500_000 + ".1.1.1 @ x@y.example"
