@@ -1,16 +1,21 @@
 """Approximate nearest neighbours by Euclidean distance, from a sharded hash-prefix forest."""
 
 import math
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from swathkit.llm.arrays import changes
 from swathkit.llm.frames import saved
 from swathkit.llm.hash_forest import HashForest
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_ORDER = ("shard", "dimensions", "is_query")
 
 
 def _usable(frame: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -23,18 +28,17 @@ def _usable(frame: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return saved(sound.groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
 
 
-def _tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Deal the rows into ``n_own`` parts, and copy each part for every part of the other side."""
-    return rows.select(
-        "*",
-        F.size("vector").alias("dimensions"),
-        F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other),
-    )
+def _matrix(rows: pa.RecordBatch) -> np.ndarray:
+    return rows["vector"].flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
-    return table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], bool, pa.RecordBatch]]:
+    """Sorted rows in runs that are all of one forest, and either all queries or all indexed vectors."""
+    for batch in batches:
+        shards, dimensions, is_query = (batch[name].to_numpy(zero_copy_only=False) for name in _ORDER)
+        cuts = np.flatnonzero(changes(shards) | changes(dimensions) | changes(is_query)).tolist()
+        for start, end in zip(cuts, [*cuts[1:], len(batch)]):
+            yield (shards[start], dimensions[start]), is_query[start], batch[start:end]
 
 
 def nearest_neighbors(
@@ -52,7 +56,7 @@ def nearest_neighbors(
     """Each query's ``k`` nearest other vectors: ``query_id``, ``rank`` from 1, ``vec_id`` and the distance ``score``.
 
     Every vector is indexed. They are dealt by id into shards of about ``shard_rows``, so copies and clusters are spread
-    out, and each shard's :class:`HashForest` answers the queries in blocks of the same size. Each true neighbour is
+    out. Each shard's :class:`HashForest` is built once, and all queries then stream past it. Each true neighbour is
     found with a probability of at least ``recall``, on any data; more ``trees`` reach that with fewer comparisons.
     Distances are exact, in double precision, and ties go to the smaller id.
 
@@ -61,21 +65,32 @@ def nearest_neighbors(
     than ``k`` candidates gets them all, so empty tables give no rows. Other columns are ignored.
     """
     indexed, asked = _usable(vectors, id_column, vector_column), _usable(queries, id_column, vector_column)
-    n_shards, n_blocks = (max(1, math.ceil(rows.count() / shard_rows)) for rows in (indexed, asked))
+    n_shards = max(1, math.ceil(indexed.count() / shard_rows))
 
-    def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return _FOUND.empty_table()
-        forest = HashForest(shard["id"].to_numpy(), _matrix(shard), trees, seed)
-        points, query_ids = _matrix(block), block["id"].to_numpy()
+    def answers(forest: HashForest, queries: pa.RecordBatch) -> pa.RecordBatch:
+        points, query_ids = _matrix(queries), queries["id"].to_numpy()
         found = [forest.search(*query, k, recall) for query in zip(points, forest.hash_strings(points), query_ids)]
         ids, distances = zip(*found)
         columns = [np.repeat(query_ids, [len(each) for each in ids]), np.concatenate(ids), np.concatenate(distances)]
-        return pa.table(columns, schema=_FOUND)
-
-    tile = ("dimensions", "shard", "block")
-    shards = _tiled(indexed, "shard", n_shards, "block", n_blocks).groupBy(*tile)
-    blocks = _tiled(asked, "block", n_blocks, "shard", n_shards).groupBy(*tile)
-    found = shards.cogroup(blocks).applyInArrow(search_tile, "query_id bigint, vec_id bigint, score double")
+        return pa.record_batch(columns, _FOUND)
+
+    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, of_forest in groupby(_runs(batches), key=itemgetter(0)):
+            forest = None
+            for is_query, runs in groupby(of_forest, key=itemgetter(1)):
+                if not is_query:
+                    shard = pa.concat_batches([rows for *_, rows in runs])
+                    forest = HashForest(shard["id"].to_numpy(), _matrix(shard), trees, seed)
+                elif forest:
+                    yield from (answers(forest, rows) for *_, rows in runs)
+
+    own_shard, every_shard = F.expr(f"pmod(xxhash64(id), {n_shards})"), F.expr(f"explode(sequence(0, {n_shards - 1}))")
+    sides = (
+        rows.select("*", shard.alias("shard"), F.size("vector").alias("dimensions"), F.lit(is_query).alias("is_query"))
+        for rows, shard, is_query in ((indexed, own_shard, False), (asked, every_shard, True))
+    )
+    by_shard = DataFrame.union(*sides).repartitionById(n_shards, F.col("shard").cast("int"))
+    in_order = by_shard.sortWithinPartitions(*_ORDER, "id")
+    found = in_order.mapInArrow(search_shards, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
