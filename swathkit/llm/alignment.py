@@ -3,23 +3,28 @@
 import numpy as np
 
 _FIRST_MARGIN = 16
+_ROWS_PER_CHECK = 64
 
 
-def banded_distance(shorter: np.ndarray, longer: np.ndarray, margin: int) -> int:
+def banded_distance(shorter: np.ndarray, longer: np.ndarray, margin: int, max_edits: int) -> int:
     """The cost of the best alignment that strays at most ``margin`` diagonals from those between the two corners.
 
-    It is never below the edit distance, and equals it if that is at most the difference in length plus twice the
-    margin.
+    It equals the edit distance if that is at most the difference in length plus twice the margin, and else exceeds
+    that sum. As soon as the cost is sure to exceed ``max_edits``, one more than that is returned.
     """
     extra = len(longer) - len(shorter)
     width = extra + 2 * margin + 1
     padded = np.pad(longer, margin)
     # Each cell holds its cost less its diagonal. An insertion is then free, and a row's insertions a running minimum.
     row = np.where(np.arange(width) < margin, 2 * (len(longer) + width), 0)
+    diagonals = np.arange(width) - margin
+    least_to_add = diagonals + np.abs(diagonals - extra)
     for place, item in enumerate(shorter):
         next_row = row + (padded[place : place + width] != item)
         np.minimum(next_row[:-1], row[1:] + 2, out=next_row[:-1])
         row = np.minimum.accumulate(next_row)
+        if place % _ROWS_PER_CHECK == _ROWS_PER_CHECK - 1 and (row + least_to_add).min() > max_edits:
+            return max_edits + 1
     return int(row[margin + extra]) + extra
 
 
@@ -40,7 +45,7 @@ def within_edits(first: np.ndarray, second: np.ndarray, max_edits: int) -> bool:
     if full_margin < 0:
         return False
     margin = min(_FIRST_MARGIN, full_margin)
-    while banded_distance(shorter, longer, margin) > max_edits:
+    while banded_distance(shorter, longer, margin, max_edits) > max_edits:
         if margin == full_margin:
             return False
         margin = min(4 * margin, full_margin)

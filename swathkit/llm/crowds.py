@@ -1,0 +1,68 @@
+"""An exact prefix filter for crowds: many texts that share a template, and so their sketches, without being copies.
+
+Two texts with an edit similarity of s have all but a share 1 - s of their occurrence-labelled words in common. With the
+words ordered by rarity, they thus share one in their *prefixes*: that share of their rarest words, plus one (Chaudhuri,
+Ganti and Kaushik, "A primitive operator for similarity joins in data cleaning", 2006). A template's words are the
+commonest of its crowd, so they stay out of the prefix of any text that has enough of its own.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from swathkit.llm.arrays import list_array
+from swathkit.llm.frames import saved
+from swathkit.llm.order_minhash import labelled_shingles
+from swathkit.operators.lookup import Lookup
+
+_TEXT = ["leader", "id", "wording"]
+_WORD = ["leader", "word"]
+# The block of a text that shares a word of its prefix with more texts than a block holds.
+_NO_BLOCK = -1
+
+
+def _labelled(words: pa.Array) -> pa.Array:
+    counts = words.value_lengths().to_numpy().astype(np.int64)
+    return list_array(labelled_shingles(words.flatten().to_numpy(), counts, 1)[0].view(np.int64), counts)
+
+
+def _prefixes(texts: DataFrame, edit_share: float) -> DataFrame:
+    """One row for each ``word`` in the prefix of each text."""
+    words = texts.select(*_TEXT, "class_id", "weight", F.explode(F.arrow_udf(_labelled, "array<bigint>")("words")))
+    words = saved(words.withColumnRenamed("col", "word"), "crowd-words")
+    repeated = Lookup.of(words.groupBy(*_WORD).count().where("count > 1"), _WORD)
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
+    ranked = repeated.join_to(words, "id", "left").groupBy(*_TEXT, "class_id", "weight").agg(by_rarity.alias("words"))
+    prefix = F.slice("words", 1, F.floor(F.size("words") * edit_share).cast("int") + 1)
+    return saved(ranked.select(*_TEXT, "class_id", "weight", F.explode(prefix).alias("word")), "prefixes")
+
+
+def split_crowds(
+    members: DataFrame, edit_share: float, weight: Column, block_weight: int
+) -> tuple[DataFrame, DataFrame]:
+    """Divide the ``members`` of crowded circles so that all near duplicates in different classes still meet.
+
+    Returns them once for each ``block`` in which they share a rare word of their prefix, and those that share a common
+    one, which remain a crowd. A text that shares none is in neither. A circle remains whole if its blocks would
+    outnumber its ``n_pairs_of_blocks``, the cost of comparing it without the filter.
+    """
+    texts = members.withColumns({"wording": F.xxhash64("words"), "weight": weight})
+    prefixes = _prefixes(texts.dropDuplicates(_TEXT), edit_share)
+    # Words that the same texts share go to the same block, so a few near copies are not aligned once per word.
+    measures = F.sum("weight").alias("load"), F.bit_xor(F.xxhash64("id", "wording")).alias("holders")
+    buckets = prefixes.groupBy(*_WORD).agg(*measures, (F.min("class_id") != F.max("class_id")).alias("is_mixed"))
+    buckets = saved(buckets.where("is_mixed"), "prefix-buckets")
+    is_rare = F.col("load") <= block_weight
+    rare = buckets.where(is_rare).dropDuplicates(["leader", "holders"])
+    needed = rare.groupBy("leader").agg(F.ceil(F.sum("load") / (2 * block_weight)).alias("n_rare_blocks"))
+    needed = Lookup.of(needed, ["leader"])
+
+    shared = needed.join_to(Lookup.of(buckets, _WORD).join_to(prefixes, "id"), "id", "left")
+    block = F.when(is_rare, F.pmod("holders", "n_rare_blocks")).otherwise(_NO_BLOCK)
+    routed = texts.join(shared.groupBy(*_TEXT).agg(F.collect_set(block).alias("blocks")), _TEXT, "left")
+    is_dearer = F.col("n_rare_blocks") > F.col("n_pairs_of_blocks")
+    blocks = F.when(is_dearer, F.array(F.lit(_NO_BLOCK))).otherwise(F.col("blocks"))
+    routed = saved(needed.join_to(routed, "id", "left").select(*members.columns, blocks.alias("blocks")), "crowds")
+    placed = routed.withColumn("block", F.explode("blocks")).drop("blocks")
+    return placed.where(F.col("block") != _NO_BLOCK), placed.where(F.col("block") == _NO_BLOCK).drop("block")

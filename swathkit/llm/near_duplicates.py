@@ -5,8 +5,7 @@ Texts with the same sketch key form a *bucket*, whose least id is its *leader*.
 pairs.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from swathkit.llm.alignment import within_edits
 from swathkit.llm.arrays import list_array, portions, ranges, starts_of
+from swathkit.llm.crowds import split_crowds
 from swathkit.llm.frames import packed, saved, text_or_empty, use_small_batches, with_fields
 from swathkit.llm.order_minhash import OrderMinHash, labelled_shingles
 from swathkit.operators.components import connected_components, to_components
@@ -25,6 +25,8 @@ from swathkit.operators.ranking import first_per_group
 _TEXT_OVERHEAD = 500
 # Keeps a share of exactly the threshold from being lost to rounding.
 _ROUNDING = 1e-9
+# Up to this many blocks of strays are compared with their whole circle, which takes linear time.
+_CROWD_BLOCKS = 4
 # The graph of links is contracted on the cluster until no more than this many are left for one task.
 _LINKS_PER_TASK = 10_000
 
@@ -67,7 +69,7 @@ def _circles(sketches: DataFrame, min_shared: int) -> DataFrame:
     return moves.join_to(members, "id", "left").groupBy("id").agg(leaders.alias("leaders"))
 
 
-def _spanning_links(block: pa.Table, sketcher: OrderMinHash, min_similarity: float) -> Iterator[tuple[int, int]]:
+def _spanning_links(block: pa.Table, sketcher: OrderMinHash, edit_share: float) -> Iterator[tuple[int, int]]:
     """Compare each ``probe`` of a block with its candidates in other classes, and yield the links that unite two."""
     ids, classes = block["id"].to_numpy(), block["class_id"].to_numpy().copy()
     sketches = block["sketch"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
@@ -90,7 +92,7 @@ def _spanning_links(block: pa.Table, sketcher: OrderMinHash, min_similarity: flo
         is_common = last_holder[labels[ranges(starts[others], n_words[others])]] == probe
         common = np.diff(np.searchsorted(np.flatnonzero(is_common), np.cumsum(n_words[others])), prepend=0)
         longer = np.maximum(n_words[probe], n_words[others])
-        allowed = ((1 - min_similarity + _ROUNDING) * longer).astype(np.int64)
+        allowed = (edit_share * longer).astype(np.int64)
         # Each word of the longer text that the other lacks takes an edit, so the alignment would reject the rest.
         is_possible = longer - common <= allowed
         for other, max_edits in zip(others[is_possible], allowed[is_possible].tolist()):
@@ -114,15 +116,39 @@ def _ring_blocks(members: DataFrame) -> DataFrame:
     return members.withColumn("block", F.explode(blocks)).withColumns({"class_id": F.col("id"), "probe": F.lit(True)})
 
 
-def _stray_blocks(members: DataFrame, classes: Lookup, block_words: int) -> DataFrame:
-    """The exact rest of the large circles: the texts outside a circle's largest class meet each of its blocks."""
+def _with_stray_counts(members: DataFrame, block_words: int) -> tuple[DataFrame, DataFrame]:
+    """The members of the circles that have strays, and those circles, with ``n_blocks`` and ``n_stray_blocks``."""
+    counts = {"n_blocks": F.lit(True), "n_stray_blocks": F.col("is_stray")}
+    circles = members.groupBy("leader").agg(*(_block_count(block_words, of).alias(name) for name, of in counts.items()))
+    circles = Lookup.of(circles.dropna(), ["leader"])
+    return circles.join_to(members.drop(*counts), "id"), circles.table
+
+
+def _stray_blocks(members: DataFrame, classes: Lookup, edit_share: float, block_words: int) -> DataFrame:
+    """The exact rest of the large circles, for their *strays*: the texts outside a circle's largest class.
+
+    Strays meet each block of their circle. Where they are a crowd, a prefix filter first sets apart all that it can.
+    """
     members = to_components(members.withColumn("class_id", F.col("id")), classes, "class_id", "leader")
     sizes = members.groupBy("leader", "class_id").count()
     largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "class_id"))["class_id"].alias("largest"))
     members = Lookup.of(largest, ["leader"]).join_to(members, "id")
-    is_stray = F.col("class_id") != F.col("largest")
-    strays = members.groupBy("leader").agg(_block_count(block_words, is_stray).alias("n_stray_blocks")).dropna()
-    members = Lookup.of(strays, ["leader"]).join_to(members, "id")
+    members, circles = _with_stray_counts(members.withColumn("is_stray", F.expr("class_id != largest")), block_words)
+    is_crowd = F.col("n_stray_blocks") > _CROWD_BLOCKS
+    if circles.where(is_crowd).isEmpty():
+        return _pairs_of_blocks(members)
+
+    crowds = members.where(is_crowd).withColumn("n_pairs_of_blocks", F.col("n_blocks") * F.col("n_stray_blocks"))
+    in_blocks, remaining = split_crowds(crowds, edit_share, F.col("n_words") + _TEXT_OVERHEAD, block_words)
+    remaining, _ = _with_stray_counts(remaining.drop("n_pairs_of_blocks"), block_words)
+    in_blocks = in_blocks.withColumns({"block": -1 - F.col("block"), "probe": F.col("is_stray")})
+    paired = _pairs_of_blocks(members.where(~is_crowd).unionByName(remaining))
+    return paired.unionByName(in_blocks, allowMissingColumns=True)
+
+
+def _pairs_of_blocks(members: DataFrame) -> DataFrame:
+    """Each block of a circle's strays together with each block of all its members."""
+    is_stray = F.col("is_stray")
 
     def each(n_blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(n_blocks) - 1))
@@ -133,11 +159,11 @@ def _stray_blocks(members: DataFrame, classes: Lookup, block_words: int) -> Data
     return both.withColumn("block", F.col("i") * F.col("n_blocks") + F.col("j"))
 
 
-def _link_circles(members: DataFrame, find_links: Callable[[pa.Table], Iterator], block_words: int) -> DataFrame:
+def _link_circles(members: DataFrame, sketcher: OrderMinHash, edit_share: float, block_words: int) -> DataFrame:
     """Links ``a``-``b`` that connect all near duplicates among the members of each circle."""
 
     def link_block(block: pa.Table) -> pa.Table:
-        a, b = np.array(list(find_links(block)), np.int64).reshape(-1, 2).T
+        a, b = np.array(list(_spanning_links(block, sketcher, edit_share)), np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b, "is_split": np.full(len(a), block["n_blocks"][0].is_valid)})
 
     def links_in(blocks: DataFrame) -> DataFrame:
@@ -150,7 +176,7 @@ def _link_circles(members: DataFrame, find_links: Callable[[pa.Table], Iterator]
     links = links_in(_ring_blocks(large.join_to(members, "id", "left")))
     if not large.table.isEmpty():
         so_far = connected_components(links.where("is_split"), _LINKS_PER_TASK)
-        links = links.union(links_in(_stray_blocks(large.join_to(members, "id"), so_far, block_words)))
+        links = links.union(links_in(_stray_blocks(large.join_to(members, "id"), so_far, edit_share, block_words)))
     return links.select("a", "b")
 
 
@@ -197,9 +223,9 @@ def near_duplicate_classes(
     suspects = with_fields(suspects, _sketched(text, sketcher, with_words=True)).drop("text")
     suspects = saved(suspects.withColumn("n_words", F.size("words")), "suspects")
     members = suspects.withColumn("leader", F.explode("leaders")).drop("leaders")
-    find_links = partial(_spanning_links, sketcher=sketcher, min_similarity=min_similarity)
 
-    links = _link_circles(members, find_links, block_words).union(_link_copies(rows, originals))
+    links = _link_circles(members, sketcher, 1 - min_similarity + _ROUNDING, block_words)
+    links = links.union(_link_copies(rows, originals))
     alone = rows.select("id").distinct().withColumn("class_id", F.col("id"))
     classes = to_components(alone, connected_components(links, _LINKS_PER_TASK), "class_id", "id")
     return classes.select(F.col("id").alias(id_column), "class_id")
