@@ -61,7 +61,18 @@ def cut_into_pieces(
     return saved(pieces if keep_ids else pieces.drop("ids"), "pieces")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
+def _pooled_slots(histogram: dict[int, int], capacity: int, pools: int) -> Iterator[tuple]:
+    """The slots of each pool, to which the pieces of every length are dealt in turn."""
+    n_sequences = 0
+    for pool in range(pools):
+        own = {length: len(range(pool, count, pools)) for length, count in histogram.items()}
+        patterns = shortest_pack_first(own, capacity)
+        for slot in slots(patterns):
+            yield pool, *slot._replace(first_sequence=n_sequences + slot.first_sequence)
+        n_sequences += patterns.total()
+
+
+def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0, pools: int = 1) -> DataFrame:
     """Add each piece's ``sequence_id``, from 0, and its ``offset`` there, so that sequences have no gaps.
 
     Only the histogram of ``length`` leaves the cluster, and only the packing patterns come back; ``capacity`` bounds
@@ -69,8 +80,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     ``doc_id`` and ``start`` make repeatable; pieces without an id go by their checksum. Ranks are counted in slices, so
     one length may hold any share of the pieces.
 
-    Repeated pieces each get a place of their own. A length that is null or not from 1 to ``capacity`` raises
-    ``ValueError``. An empty table stays empty. The added columns replace any of the same name.
+    Repeated pieces each get a place of their own. They have consecutive ranks, and ranks are dealt to ``pools`` that
+    are packed apart, so up to that many copies of a document never share a sequence. A length that is null or not from
+    1 to ``capacity`` raises ``ValueError``. An empty table stays empty. The added columns replace any of the same name.
     """
     rows = packed(pieces, length=F.col("length").cast("bigint"), doc_id=F.col("doc_id"), start=F.col("start"))
     draw = F.xxhash64(F.lit(seed), "doc_id", "start", F.when(F.isnull("doc_id"), F.col("row.ids_crc32")))
@@ -79,10 +91,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     if not all(length in range(1, capacity + 1) for length in histogram):
         raise ValueError(f"Every piece must have from 1 to {capacity} tokens.")
 
-    schema = ", ".join(f"{name} bigint" for name in Slot._fields)
-    plan = small_table(pieces.sparkSession, slots(shortest_pack_first(histogram, capacity)), schema)
-    rank = F.col("place")
-    placed = ranked.join(F.broadcast(plan), "length").where((F.col("first_rank") <= rank) & (rank < F.col("end_rank")))
+    schema = ", ".join(f"{name} bigint" for name in ("pool", *Slot._fields))
+    plan = small_table(pieces.sparkSession, _pooled_slots(histogram, capacity, pools), schema)
+    rank = F.expr(f"place div {pools}")
+    placed = ranked.withColumn("pool", F.col("place") % pools).join(F.broadcast(plan), ["length", "pool"])
+    placed = placed.where((F.col("first_rank") <= rank) & (rank < F.col("end_rank")))
     turn = rank - F.col("first_rank")
     sequence_id = F.col("first_sequence") + F.call_function("div", turn, F.col("repeats"))
     offset = F.col("first_offset") + turn % F.col("repeats") * F.col("length")
@@ -90,7 +103,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
-    """One row per sequence of :func:`pack_pieces`: its ``ids``, padded to ``capacity``, and its pieces' ``lengths``."""
+    """One row per sequence of placed pieces: its ``ids``, padded to ``capacity``, and its pieces' ``lengths``.
+
+    A group holds at most ``capacity`` ids, however long a document is. Repeated pieces stand where each was placed,
+    other columns are ignored, and an empty table gives no sequences.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     sequences = placed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     ids = F.flatten("pieces.ids")

@@ -51,7 +51,7 @@ def turn_paths(
 
     Texts of any length are hashed where they are read. A null role or text is empty. Turns without a number come first.
     Turns with the same number, repeated rows among them, all count and go by role and then text; only their texts are
-    ever shuffled. Rows without a conversation are left out, other columns are ignored, and an empty table gives no rows.
+    ever shuffled. Rows without an id are left out, other columns are ignored, and an empty table gives no rows.
     """
     numbered = F.struct(F.col(id_column).cast("bigint").alias("conv_id"), F.col(order_column).alias("turn"))
     rows = turns.select(numbered, text_or_empty(role_column), text_or_empty(text_column)).toDF("place", "role", "text")

@@ -48,7 +48,7 @@ FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes of each document, with the size and the target of its source."""
     documents = read_corpus(spark, data_dir, "documents", "doc_id", "source", "text")
-    mix = mix_sources(documents.select("doc_id", "source", word_count("text").alias("size")), **MIX)
+    mix = mix_sources(saved(documents.select("doc_id", "source", word_count("text").alias("size")), "sizes"), **MIX)
     share = F.col("shares")[0]
     return mix.select(
         "doc_id", "size", share.source_size.alias("source_size"), share.target.alias("target"), "taken", "source"
@@ -113,13 +113,15 @@ def _tokenizer_path(tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None, *, keep_ids: bool = False) -> DataFrame:
+def packing_layout(
+    documents: DataFrame, tokenizer_dir: str | None = None, *, keep_ids: bool = False, pools: int = 1
+) -> DataFrame:
     """Where each piece of the documents lies in the training sequences and, with ``keep_ids``, its token ``ids``.
 
     The folder defaults to ``$TOKENIZER_DIR``.
     """
     pieces = cut_into_pieces(documents, _tokenizer_path(tokenizer_dir), END_ID, SEQUENCE_TOKENS, keep_ids=keep_ids)
-    return pack_pieces(pieces, SEQUENCE_TOKENS)
+    return pack_pieces(pieces, SEQUENCE_TOKENS, pools=pools)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -137,7 +139,7 @@ def fitted_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each embedding's code of four bytes and its error, the error of its whole label, and a digest of the codebooks."""
+    """Each embedding's code of four bytes and its error, the error of its label, and a digest of the codebooks."""
     embeddings = stored_table(spark, data_dir, "embeddings")
     codebooks = train_codebooks(embeddings)
     # Inside a struct, null labels are equal.

@@ -8,7 +8,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
 from swathkit.llm.arrays import Texts, changes, ranges
 from swathkit.llm.merges import Merges
@@ -45,10 +44,6 @@ def read_tokenizer(path: str) -> str:
     return Path(path).read_text("utf-8")
 
 
-def _ids_of(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode(text, add_special_tokens=False).ids
-
-
 def _words(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The pattern's words in lower case, or whole runs with other characters; which are plain; their count per text."""
     classes, data = (np.frombuffer(bytearray(texts.data).translate(table), np.uint8) for table in (_CLASSES, _LOWER))
@@ -76,6 +71,9 @@ class Encoder:
     """
 
     def __init__(self, definition: str, memory_bytes: int = 1 << 20):
+        # Only packing needs this library, so the other operators work where it is not installed.
+        from tokenizers import Tokenizer
+
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
@@ -91,7 +89,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
         if not self._merges:
-            return [np.array(_ids_of(self._tokenizer, text), np.uint32) for text in texts.to_pylist()]
+            return [np.array(self._ids_of(text), np.uint32) for text in texts.to_pylist()]
         words, is_plain, counts = _words(Texts.of(texts))
         coded = words.dictionary_encode()
         distinct, numbers = coded.dictionary, coded.indices.to_numpy()
@@ -102,13 +100,16 @@ class Encoder:
         in_order = ids.values.to_numpy()[ranges(ids.offsets.to_numpy()[numbers], lengths)]
         return np.split(in_order, np.append(0, np.cumsum(lengths))[np.cumsum(counts)[:-1]])
 
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
     def _ids_of_words(self, words: pa.Array, is_odd: np.ndarray) -> pa.ListArray:
         """The ids of distinct words. Only those that are not remembered are encoded."""
         rows = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
         plain, odd = np.flatnonzero((rows < 0) & ~is_odd), np.flatnonzero((rows < 0) & is_odd)
         groups = np.split(plain, range(_WORDS_PER_MERGE, len(plain), _WORDS_PER_MERGE))
         merged = [self._merges.apply(words.take(group)) for group in groups]
-        looked_up = [_ids_of(self._tokenizer, word.decode()) for word in words.take(odd).to_pylist()]
+        looked_up = [self._ids_of(word.decode()) for word in words.take(odd).to_pylist()]
         ids = pa.concat_arrays([self._known_ids, *merged, pa.array(looked_up, _IDS)])
         new = np.append(plain, odd)
         rows[new] = np.arange(len(self._known_words), len(ids))

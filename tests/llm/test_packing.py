@@ -1,5 +1,6 @@
 """Tokenizing, the packing plan, and the round trip from documents to sequences."""
 
+import math
 import os
 import random
 import struct
@@ -78,6 +79,15 @@ def test_pieces_without_ids_are_placed_by_many_tasks(spark, configure):
     assert max(Counter(task for _, _, task in rows).values()) < 500
 
 
+def test_pools_keep_the_copies_of_a_document_in_different_sequences(spark):
+    draw = random.Random(1)
+    rows = [(n, 0, min(4096, math.ceil(draw.lognormvariate(6, 1))), n, 0) for n in range(500)] * 2
+    schema = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
+    places = tuples(pack_pieces(small_table(spark, rows, schema), 4096, pools=2).select("doc_id", "sequence_id"))
+    assert len(set(places)) == len(rows)
+    assert max(sequence_id for _, sequence_id in places) < 1.01 * sum(row[2] for row in rows) / 4096 + 1
+
+
 def test_every_id_is_in_exactly_one_place_of_one_sequence(spark):
     rows = [(n, prose(n, n % 40)) for n in range(100)] + [(n, "same length") for n in range(100, 200)]
     rows += [

@@ -16,16 +16,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from swathkit.llm import queries
 from swathkit.llm.frames import saved, small_table
+from swathkit.llm.language_id import train_language_model
 from swathkit.llm.packing import assemble_sequences
 from swathkit.llm.pii_patterns import BASE_KINDS
 from swathkit.llm.tables import SCHEMAS
 from tests.llm.corpus import documents, edited, prose, words
 from tests.llm.test_best_fit import sequence_fills
+from tests.llm.test_near_duplicates import classes_of_all_pairs
 from tests.llm.test_neighbors import brute_force
 from tests.llm.test_pii import plain_base_spans
 from tests.llm.test_repeats import without_repeats
@@ -68,6 +71,16 @@ def test_nine_in_ten_true_neighbors_are_found(spark, data_dir):
     assert len(found) == len(true) and len(true.intersection(found)) >= 0.9 * len(true)
 
 
+def test_copies_share_a_class_and_those_of_the_shorter_texts_equal_brute_force(spark, data_dir):
+    texts = {row["doc_id"]: (row["text"] or "").lower().split() for row in stored(data_dir, "documents")}
+    classes = dict(tuples(queries.duplicate_classes(spark, data_dir)))
+    assert classes.keys() == texts.keys()
+    assert len({(*text, classes[doc_id]) for doc_id, text in texts.items()}) == len(set(map(tuple, texts.values())))
+    short = sorted(doc_id for doc_id in texts if len(texts[classes[doc_id]]) < 300)
+    expected = classes_of_all_pairs([" ".join(texts[doc_id]) for doc_id in short])
+    assert [classes[doc_id] for doc_id in short] == [short[first] for _, first in expected]
+
+
 def test_held_out_languages_are_predicted(spark, data_dir):
     labels = {row["doc_id"]: row["lang"] for row in stored(data_dir, "documents") if row["lang"] and row["text"]}
     found = queries.document_languages(spark, data_dir).collect()
@@ -86,13 +99,17 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, data_dir):
     assert_same_rows(queries.personal_data_spans(spark, data_dir).drop("spans"), expected)
 
 
-def test_page_texts_are_their_article_elements(spark, data_dir):
-    expected = []
-    for row in stored(data_dir, "pages"):
+@pytest.mark.parametrize("is_marked_up", [True, False])
+def test_page_texts_are_their_articles_also_without_telling_markup(spark, data_dir, tmp_path, is_marked_up):
+    expected, rows = [], stored(data_dir, "pages")
+    for row in rows:
         article = (row["html"] or "").partition("<article>")[2].partition("</article>")[0]
         text = "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))))
         expected.append((row["page_id"], row["url"], text, len(text)))
-    assert_same_rows(queries.page_texts(spark, data_dir), expected)
+        if row["html"] and not is_marked_up:
+            row["html"] = re.sub(r"<(/?)(article|aside|div|footer|header|main|nav)\b[^>]*>", r"<\1div>", row["html"])
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "pages.parquet")
+    assert_same_rows(queries.page_texts(spark, str(tmp_path)), expected)
 
 
 def test_repeated_passages_are_those_of_counting_all_windows(spark, data_dir):
@@ -130,7 +147,8 @@ def test_embedding_codes_are_those_of_plain_integers(spark, data_dir):
         label_errors[row["label"]] += error
     digest = sha256(",".join(map(str, np.ravel(codebooks))).encode())
     expected = [
-        (row["vec_id"], code.hex(), error, label_errors[row["label"]], digest) for row, (code, error) in zip(rows, codes)
+        (row["vec_id"], code.hex(), error, label_errors[row["label"]], digest)
+        for row, (code, error) in zip(rows, codes)
     ]
     assert_same_rows(queries.embedding_codes(spark, data_dir), expected)
 
@@ -164,6 +182,15 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert ids["packing"] == ids["mixing"]
 
 
+def test_a_corpus_without_labels_is_kept_or_judged_by_a_given_model(spark):
+    rows = [(prose(n, 30, language), language) for n in range(20) for language in ("aa", "bb")]
+    model = train_language_model(small_table(spark, rows, "text string, lang string"))
+    docs = documents(spark, [prose(1, 200_000), prose(1, 30, "cc"), "12", None]).withColumn("lang", F.lit(None))
+    with pytest.warns(UserWarning, match="language label"):
+        assert tuples(corpus_pipeline.keep_known_languages(spark, docs, "").select("doc_id")) == [(0,), (1,)]
+    assert tuples(corpus_pipeline.keep_known_languages(spark, docs, "", model).select("doc_id")) == [(0,)]
+
+
 def test_the_last_stage_of_the_pipeline_holds_every_token(spark):
     texts = [prose("long", 3000), prose("short", 40), None]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
