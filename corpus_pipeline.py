@@ -1,28 +1,40 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
-columns that they were given. Nulls, repeated rows and empty tables are handled as the operators' docstrings say.
+columns that they were given. Texts are used whole at any length, and ties go to the least id. Extra columns pass
+through, whatever their names. A null or empty text goes in the first stage and a repeated row in the second, and an
+empty table stays empty.
 """
 
 import argparse
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swathkit.llm.frames import packed, saved, saved_earlier
-from swathkit.llm.language_id import identify_languages, train_language_model
+from swathkit.llm.language_id import LETTER, LanguageModel, identify_languages, train_language_model
 from swathkit.llm.mixing import mix_sources, repeat_taken, word_count
 from swathkit.llm.near_duplicates import keep_one_per_class, near_duplicate_classes
+from swathkit.llm.packing import assemble_sequences
 from swathkit.llm.pii import example_sentences, mask_personal_data, train_tagger
-from swathkit.llm.queries import MIX, packing_layout
+from swathkit.llm.queries import MIX, SEQUENCE_TOKENS, packing_layout
 from swathkit.llm.tables import read_corpus
 from swathkit.session import build_session
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop the documents that the model rejects."""
-    judged = identify_languages(packed(docs, text=F.col("text")), train_language_model(docs))
-    return judged.where("accepted").select("row.*")
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents that ``model`` rejects, which by default is learned from the documents' own labels.
+
+    Without any label no language can be rejected. Then only texts without a letter go, and a warning says so.
+    """
+    model, rows = model or train_language_model(docs), packed(docs, text=F.col("text"))
+    if not model.languages:
+        warnings.warn("No document has a language label, so all documents with a letter are kept.", stacklevel=2)
+        return rows.where(F.col("text").rlike(LETTER)).select("row.*")
+    return identify_languages(rows, model).where("accepted").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +55,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ``ids`` and its place in a sequence. A repeated document is packed each time."""
-    return packing_layout(docs, keep_ids=True)
+    """One row per piece, with its token ``ids`` and its place in a sequence, which it shares with no copy of itself."""
+    return packing_layout(docs, keep_ids=True, pools=MIX["max_epochs"])
 
 
 STAGES = [
@@ -75,8 +87,12 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
     parser.add_argument("--output", required=True, help="the folder for each stage's table; a rerun resumes there")
+    parser.add_argument("--pad-id", type=int, default=0, help="the id that fills up a sequence (default: %(default)s)")
     options = parser.parse_args()
-    run(build_session("corpus-pipeline"), options.input, options.output)
+    spark = build_session("corpus-pipeline")
+    pieces = run(spark, options.input, options.output)
+    if saved_earlier(spark, "sequences", options.output) is None:
+        saved(assemble_sequences(pieces, SEQUENCE_TOKENS, options.pad_id), "sequences", options.output)
 
 
 if __name__ == "__main__":

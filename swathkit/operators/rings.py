@@ -29,9 +29,10 @@ class Frame(NamedTuple):
 class Piece:
     """A piece at its ``place`` in a ``strand``, or without a ``name`` a seam.
 
-    Its ``line`` of positions stays where it was made. Only the ``tips``, two positions from each end, and the ``bulge``,
-    the signed area between the line and its chord, are needed to stitch it. Once the strand is closed, the piece has the
-    ``ring_area``, knows which of its two ends are corners, and if it is the last, has the ring's ``closing`` position.
+    Its ``line`` of positions stays where it was made. Only the ``tips``, two positions from each end, and the
+    ``bulge``, the signed area between the line and its chord, are needed to stitch it. Once the strand is closed, the
+    piece has the ``ring_area``, knows which of its ends are corners, and if it is the last, has the ring's ``closing``
+    position.
     """
 
     tips: list
@@ -109,7 +110,7 @@ def _open_piece(name: str, line: np.ndarray) -> Piece:
 
 
 def tile_pieces(edges: Edges, frame: Frame) -> Iterator[Piece]:
-    """The pieces and seams of a region without overlaps in one tile. A ring that meets no border is one closed piece."""
+    """The pieces and seams of a region without overlaps in one tile. A ring that meets no border is one piece."""
     ends, seams = _directed(edges, frame)
     for piece_no, (path, is_closed) in enumerate(_paths(ends, seams, frame)):
         name, line = f"{frame.name}.{piece_no}", ends[path].reshape(-1, 2)

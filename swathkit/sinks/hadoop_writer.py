@@ -1,4 +1,4 @@
-"""Named files on any file system that Spark can open, such as HDFS, a ViewFS mount or a bucket with session credentials.
+"""Named files on any file system that Spark can open, such as a ViewFS mount or a bucket with session credentials.
 
 Python tasks cannot reach those, so Spark's own text writer writes each file, as the only one of a partition, and it is
 then renamed. That writer ends every row with a separator. To get exact bytes, a file's last byte is taken as the

@@ -1,4 +1,4 @@
-"""Dissolved outlines as GeoJSON. Each of their pieces is an entry, so an outline of any size is written by many tasks."""
+"""Dissolved outlines as GeoJSON. Each piece is an entry, so an outline of any size is written by many tasks."""
 
 from collections.abc import Sequence
 

@@ -63,5 +63,5 @@ def _properties(feature: str) -> list[tuple]:
 
 
 def feature_properties(feature: Column) -> Column:
-    """The non-null properties of a feature that is written without spacing: their type, and their text or their size."""
+    """The non-null properties of a feature written without spacing: their type, and their text or their size."""
     return batched(_properties, _PROPERTIES)(feature)

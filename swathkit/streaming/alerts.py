@@ -30,8 +30,8 @@ def raise_alerts(
 ) -> list[StreamingQuery]:
     """Append one alert for each region, orbit and date, when the first record that fits the region's search arrives.
 
-    Each delivery is searched like a table, so a crowded map cell is split by its count of scenes. The job keeps no state
-    but its alerts, of which a delivery opens only the months that it has matches in.
+    Each delivery is searched like a table, so a crowded map cell is split by its count of scenes. The job keeps no
+    state but its alerts, of which a delivery opens only the months that it has matches in.
     """
     table = alert_table(scenes.sparkSession, folder)
 

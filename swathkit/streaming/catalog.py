@@ -32,7 +32,7 @@ def keep_catalog(scenes: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT
 
 
 def keep_index(scenes: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
-    """Add every delivery to the ``SceneIndex`` in the folder, which searches may read meanwhile. This needs no state."""
+    """Add every delivery to the ``SceneIndex`` in the folder, which searches may read meanwhile."""
     index = SceneIndex(scenes.sparkSession, f"{folder}/{INDEX_FOLDER}")
     return [start_updates(scenes, folder, "index", lambda arrived, _: index.add(arrived), trigger)]
 

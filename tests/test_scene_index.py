@@ -68,8 +68,9 @@ def test_footprints_are_found_from_across_zone_borders_and_off_the_map(spark, ta
 def test_an_older_version_never_stands_in_for_the_latest(spark, tables, remote):
     newer, far = at("2021-02-01"), wkt(rectangle(100, 50, 101, 51))
     changes = {"left": {"footprint": far}, "spoilt": {"footprint": None}, "recast": {"beam_mode": "EW"}, "revised": {}}
+    elsewhere = scene("came", footprint=far), scene("gone", footprint=far, processing_date=newer)
     deliveries = [
-        [*map(scene, ("kept", *changes)), scene("came", footprint=far), scene("gone", footprint=far, processing_date=newer)],
+        [*map(scene, ("kept", *changes)), *elsewhere],
         [scene(tag, processing_date=newer, **changed) for tag, changed in (changes | {"came": {}}).items()],
         [scene("gone"), scene("left"), scene("new"), scene("new")],
         [scene("kept")],
