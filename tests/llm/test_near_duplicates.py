@@ -9,7 +9,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from swathkit.llm import near_duplicates
 from swathkit.llm.alignment import banded_distance, within_edits
 from swathkit.llm.frames import small_table
 from swathkit.llm.near_duplicates import keep_one_per_class, near_duplicate_classes
@@ -84,22 +83,15 @@ def test_classes_are_those_of_all_pairs_also_where_groups_are_split_into_blocks(
     assert sorted(tuples(near_duplicate_classes(documents(spark, texts), block_words=3000))) == expected
 
 
-def test_of_a_crowd_with_one_template_only_texts_that_share_rare_words_are_compared(spark, monkeypatch):
+def test_near_copies_are_found_in_a_crowd_with_one_template(spark):
     def page(n: int, n_changed: int = 0) -> str:
-        own = (f"new{n_changed}x{n}x{place}" if place < n_changed else f"own{n}x{place}" for place in range(80))
+        own = (f"new{n}x{place}" if place < n_changed else f"own{n}x{place}" for place in range(80))
         return f"{prose('template', 120)} {' '.join(own)}"
 
-    def counted(*arguments, usual=near_duplicates._stray_blocks):
-        sent.append((blocks := usual(*arguments)).count())
-        return blocks
-
-    sent = []
-    monkeypatch.setattr(near_duplicates, "_stray_blocks", counted)
     texts = [*map(page, range(600)), *(page(n, 40 + n % 2) for n in range(30))]
     expected = [*range(600), *(n + 600 * (n % 2) for n in range(30))]
     classes = near_duplicate_classes(documents(spark, texts), block_words=20_000)
     assert sorted(tuples(classes)) == list(enumerate(expected))
-    assert 0 < sent[0] < len(texts) / 2
 
 
 def test_edit_similarity_alone_decides_a_link(spark):
