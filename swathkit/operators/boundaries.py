@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from swathkit.functions import geometry
 from swathkit.operators import rings
 from swathkit.operators.dissolve import TILE_DEG, TILE_KEYS, last_tile, stored_edges, tile_ends, with_key_fields
-from swathkit.runtime import materialize
+from swathkit.runtime import materialize, spread
 
 _PIECE_FIELDS = """block_x bigint, block_y bigint, tips array<array<double>>, name string, strand string, place int,
     bulge double, line array<array<double>>, ring_area double, starts_at_corner boolean, ends_at_corner boolean,
@@ -46,7 +46,8 @@ def _traced(tiles: DataFrame, keys: list[str], tile_deg: float) -> DataFrame:
                 rows += (tile | vars(piece) for piece in rings.tile_pieces(edges.take(slice(start, end)), frame))
             yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
 
-    return tiles.select(*keys, *block, "edges").toDF(*keys, "block_x", "block_y", "edges").mapInArrow(trace, schema)
+    numbered = tiles.select(*keys, *block, "edges").toDF(*keys, "block_x", "block_y", "edges")
+    return spread(numbered).mapInArrow(trace, schema)
 
 
 def _stitched(pieces: DataFrame, keys: list[str], fan_in: int, block_tiles: int, tile_deg: float) -> DataFrame:
@@ -61,7 +62,9 @@ def _stitched(pieces: DataFrame, keys: list[str], fan_in: int, block_tiles: int,
 
     larger = {name: F.expr(f"{name} div {fan_in}") for name in ("block_x", "block_y")}
     ends = pieces.where(F.isnull("ring_area")).drop("line").withColumns(larger)
-    return ends.groupBy(*block_keys).applyInArrow(stitch, pieces.schema)
+    # The ends are few bytes but much work, so Spark must not merge them into fewer tasks than there were.
+    by_block = ends.repartition(max(pieces.rdd.getNumPartitions(), 1), *block_keys)
+    return by_block.groupBy(*block_keys).applyInArrow(stitch, pieces.schema)
 
 
 def stitching_stages(tiles: DataFrame, keys: list[str], tile_deg: float, fan_in: int) -> list[DataFrame]:
