@@ -7,7 +7,7 @@ from swathkit.functions.colors import AMPLITUDE, COHERENCE, PHASE, ColorOptions,
 from swathkit.operators import coloring
 from swathkit.operators.lookup import Lookup
 from swathkit.operators.products import PRODUCT_KEYS, distinct_lines, pixels
-from swathkit.runtime import materialize, output_folder, run_together
+from swathkit.runtime import materialize_table, output_folder, run_together
 from swathkit.sinks.products import write_color_stops
 from swathkit.sinks.tables import write_and_reopen, write_table
 from swathkit.sources.tables import read_table
@@ -53,7 +53,7 @@ def batch_color_stretch_job(
     folder = output_folder(spark, output_dir, "batch_color_stretch_job")
     names = ("product_lines", "pair_requests", "color_ramps")
     lines, requests, ramps = (read_table(spark, data_dir, name) for name in names)
-    batched = materialize(coloring.with_batches(lines, requests))
+    batched = materialize_table(coloring.with_batches(lines, requests), "batched-lines")
     limits = Lookup.of(coloring.batch_limits(batched, colors), coloring.STRETCH_KEYS)
     stops = coloring.color_stops(ramps, coloring.stretched_scales(colors), colors.n_stops, limits.table.dropna())
     orphans = batched.where(F.isnull("batch_id")).select(*PRODUCT_KEYS).distinct()
