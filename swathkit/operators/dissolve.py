@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swathkit.functions.geometry import SHAPE_TYPE, SIDES, bounds_sql
+from swathkit.functions.geometry import SIDES, bounds_sql
 from swathkit.operators import outlines
 from swathkit.operators.outlines import Edges
 
