@@ -14,13 +14,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from swathkit.llm.frames import saved, text_or_empty, use_small_batches
 from swathkit.llm.mixing import word_count
 from swathkit.llm.turn_matrix import NODES, TURN_ID_BYTES, Shard
+from swathkit.llm.turn_segments import cut_segments, joined_ids, whole_segments, with_sums_below
 from swathkit.operators.lookup import Lookup
+from swathkit.operators.ranking import number_rows
 
 NODE_KEYS = ["conv_id", "depth"]
+# The most turns of one conversation that ever stand in one row.
+SEGMENT_TURNS = 1024
 
 _COUNTS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
-# When shards are sized, a longer conversation counts as this long, so that one giant does not make them all tiny.
-_LONG_CONVERSATION = 1024
 _DIGESTS = pa.schema({"conv_id": pa.int64(), "depth": pa.int64(), "ends_sha256": pa.string()})
 
 
@@ -46,8 +48,12 @@ def turn_paths(
     order_column: str = "turn",
     role_column: str = "role",
     text_column: str = "text",
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
-    """One row per ``conv_id``, with its ``turns`` in order: a 128-bit ``id`` for role and text, and the ``words``.
+    """The ``turns`` of each ``conv_id`` in order: a 128-bit ``id`` for role and text, and the ``words``.
+
+    A conversation of up to ``segment_turns`` is one row. A longer one is numbered by many tasks and has a row for each
+    turn. ``turns_before`` says where in its conversation a row begins.
 
     Texts of any length are hashed where they are read. A null role or text is empty. Turns without a number come first.
     Turns with the same number, repeated rows among them, all count and go by role and then text; only their texts are
@@ -62,27 +68,35 @@ def turn_paths(
     entry = F.struct("place.turn", F.when(F.isnotnull("count"), F.struct("role", "text")), turn)
     in_order = F.sort_array(F.collect_list("entry"))["hashed"]
     entries = ties.join_to(rows, "text", "left").select("place.conv_id", entry.alias("entry"))
-    return entries.groupBy("conv_id").agg(in_order.alias("turns"))
+
+    def collected(short: DataFrame) -> DataFrame:
+        return short.groupBy("conv_id").agg(F.lit(0).cast("bigint").alias("turns_before"), in_order.alias("turns"))
+
+    long = rows.groupBy("place.conv_id").count().where(F.col("count") > segment_turns)
+    if long.isEmpty():
+        return collected(entries)
+    marked = Lookup.of(long, ["conv_id"]).join_to(entries, "entry", "left")
+    numbered = number_rows(marked.where(F.isnotnull("count")), ["conv_id"], ["entry"], "turns_before", "n_turns")
+    singly = numbered.select("conv_id", "turns_before", F.array("entry.hashed"))
+    return collected(marked.where(F.isnull("count"))).union(singly)
 
 
-def _shard_nodes(paths: DataFrame, shard_turns: int) -> DataFrame:
-    """The nodes of each ``shard``, a range of conversations in the order of their turns."""
-    ids = F.array_join(F.transform("turns.id", F.hex), "")
-    path = F.concat(F.lit(bytes(TURN_ID_BYTES)), F.unhex(F.coalesce(ids, F.lit(""))))
-    words = F.array_prepend(F.coalesce("turns.words", F.array()), 0)
-    rows = saved(paths.select("conv_id", path.alias("path"), words.alias("words")).dropna(), "turn-paths")
+def _shard_nodes(segments: DataFrame, shard_turns: int) -> DataFrame:
+    """The nodes of each ``shard``, a range of segments in the order of their roots and turns."""
+    rows = segments.withColumns({"path": F.concat("root", "ids"), "words": F.array_prepend("words", 0)})
 
-    # Ranges have equally many rows, and long conversations may lie together. So rows are taken to be as long as the
-    # conversation of an average turn.
-    length = F.least(F.size("words"), F.lit(_LONG_CONVERSATION))
+    # Ranges have equally many rows, and long segments may lie together. So rows are taken to be as long as the segment
+    # of an average turn.
+    length = F.size("words").cast("bigint")
     weight = rows.agg(F.count("*") * F.try_divide(F.sum(length * length), F.sum(length))).first()[0] or 0
-    n_shards = max(math.ceil(weight / shard_turns), paths.sparkSession.sparkContext.defaultParallelism)
+    n_shards = max(math.ceil(weight / shard_turns), rows.sparkSession.sparkContext.defaultParallelism)
 
     def nodes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if whole := list(batches):
             yield from Shard(pa.Table.from_batches(whole)).nodes()
 
-    nodes = rows.repartitionByRange(n_shards, "path", "conv_id").mapInArrow(nodes_of, from_arrow_schema(NODES))
+    shards = rows.drop("root", "ids").repartitionByRange(n_shards, "path", "conv_id")
+    nodes = shards.mapInArrow(nodes_of, from_arrow_schema(NODES))
     return saved(nodes.withColumn("shard", F.spark_partition_id()), "shard-nodes")
 
 
@@ -109,18 +123,9 @@ def _recombined(parts: DataFrame) -> DataFrame:
     )
 
 
-def prefix_trie(paths: DataFrame, shard_turns: int = 250_000) -> Trie:
-    """The :class:`Trie` of conversations like those of :func:`turn_paths`, from the textless root at depth 0.
-
-    Conversations are partitioned into ranges of about ``shard_turns`` by their turns and then their id, so a common
-    opening and even a group of exact copies is shared by as many tasks as it needs. Each task builds the trie of its
-    range. Only the nodes on the way to its first and its last conversation can go on elsewhere, and only those are
-    shuffled again.
-
-    A conversation with no turns, or with null for them, is a member of the root alone. Rows without an id are left
-    out, and ids must not repeat. Other columns are ignored. An empty table gives no nodes, not even a root.
-    """
-    parts = _shard_nodes(paths, shard_turns)
+def _forest(segments: DataFrame, shard_turns: int) -> Trie:
+    """The tries under all roots of the ``segments``. The top of each has no parent."""
+    parts = _shard_nodes(segments, shard_turns)
     borders = saved(_recombined(parts.where(F.isnotnull("key"))), "border-nodes")
     names = Lookup.of(borders.select("key", F.col("conv_id").alias("name")), ["key"])
 
@@ -136,6 +141,34 @@ def prefix_trie(paths: DataFrame, shard_turns: int = 250_000) -> Trie:
     )
 
 
+def prefix_trie(paths: DataFrame, shard_turns: int = 250_000, segment_turns: int = SEGMENT_TURNS) -> Trie:
+    """The :class:`Trie` of conversations like those of :func:`turn_paths`, from the textless root at depth 0.
+
+    Conversations are partitioned into ranges of about ``shard_turns`` by their turns and then their id, so a common
+    opening and even a group of exact copies is shared by as many tasks as it needs. Each task builds the trie of its
+    range. Only the nodes on the way to its first and its last conversation can go on elsewhere, and only those are
+    shuffled again. A long conversation is shared too, as :mod:`~swathkit.llm.turn_segments` of ``segment_turns``.
+
+    A conversation with no turns, or with null for them, is a member of the root alone. Rows without an id are left
+    out. The rows of one id must follow each other by their ``turns_before``; without that column, ids must not repeat.
+    Other columns are ignored. An empty table gives no nodes, not even a root.
+    """
+    before = F.col("turns_before") if "turns_before" in paths.columns else F.lit(0).alias("turns_before")
+    ids, words = joined_ids(F.col("turns")).alias("ids"), F.coalesce("turns.words", F.array()).alias("words")
+    runs = saved(paths.select("conv_id", before, ids, words).dropna(subset="conv_id"), "turn-paths")
+    if not runs.agg(F.bool_or((F.col("turns_before") > 0) | (F.size("words") >= segment_turns))).first()[0]:
+        return _forest(whole_segments(runs), shard_turns)
+
+    short, long = cut_segments(runs, segment_turns)
+    is_joint = F.isnull("parent_conv_id") & (F.col("depth") > 0)
+    joints = saved(_forest(long.where("top > 0"), shard_turns).nodes.where(is_joint), "joints")
+    forest = _forest(short.unionByName(with_sums_below(long, joints)), shard_turns)
+    children = Lookup.of(joints.select(*NODE_KEYS, F.col("n_children").alias("children_below")), NODE_KEYS)
+    nodes = children.join_to(forest.nodes.where(~is_joint), "depth", "left")
+    nodes = nodes.withColumn("n_children", F.coalesce("children_below", "n_children"))
+    return Trie(nodes.select(*forest.nodes.columns), forest.ends)
+
+
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def digest_of(node: tuple[int, int], rows: Iterator[tuple]) -> dict:
         digest = hashlib.sha256()

@@ -42,10 +42,16 @@ class _Border:
 
 
 class Shard:
-    """Conversations, each a ``conv_id``, a ``path`` of turn ids from the root's on, and the ``words`` of its turns."""
+    """Conversations or segments of them, each with a ``path`` of turn ids from its root's on, and their ``words``.
+
+    One conversation may have several segments here, so nodes are named by their first row until they are returned.
+    """
 
     def __init__(self, table: pa.Table):
-        self._conv_ids = table["conv_id"].to_numpy()
+        table = table.sort_by("conv_id")
+        self._conv_ids, self._tops, self._goes_on, self._leaves_below, self._saved_below = (
+            table[name].to_numpy() for name in ("conv_id", "top", "goes_on", "leaves_below", "saved_below")
+        )
         self._lengths = pc.list_value_length(table["words"]).to_numpy().astype(np.int64)
         self._starts = starts_of(self._lengths)
         self._words = pc.list_flatten(table["words"]).to_numpy().astype(np.int64)
@@ -68,7 +74,7 @@ class Shard:
         """
         depths = np.arange(top, min(max(2 * top, _FIRST_BAND), self._lengths[rows].max()))[:, None]
         turns = np.where(depths < self._lengths[rows], self._turns.take(self._starts[rows] + depths, mode="clip"), 0)
-        order = np.lexsort((self._conv_ids[rows], *turns[::-1], above))
+        order = np.lexsort((rows, *turns[::-1], above))
         rows, matrix = rows[order], np.vstack([above, turns])[:, order]
 
         # From here on the first axis is the depth and the second the sorted conversations.
@@ -81,7 +87,7 @@ class Shard:
             return operation.reduceat(np.broadcast_to(cells, is_turn.shape).ravel(), runs, dtype=np.int64)
 
         sizes = np.diff(runs, append=is_turn.size)
-        names = per_run(self._conv_ids[rows], np.minimum)
+        names = per_run(rows, np.minimum)
         owners = np.vstack([matrix[0], names.repeat(sizes).reshape(is_turn.shape)])
         for border in self._borders:
             border.names[top : top + len(depths)] = owners[1:][is_turn & (rows == border.row)]
@@ -98,12 +104,13 @@ class Shard:
         words = self._words.take(self._starts[rows] + depths, mode="clip")
         repeated_words = _sums_from_below(words * (is_turn & ~is_changed), below[2])
 
-        ends_here = self._lengths[rows] == depths + 1
+        ends_here = (self._lengths[rows] == depths + 1) & ~self._goes_on[rows]
         level, first_row = np.divmod(runs, len(rows))
         parents = owners[level, first_row]
         columns = [
-            *(names, top + level, pa.array(parents, mask=top + level == 0), words.flat[runs]),
-            *(sizes, n_children, per_run(leaves), per_run(repeated_words)),
+            *(self._conv_ids[names], self._tops[names] + top + level),
+            *(pa.array(self._conv_ids[parents], mask=top + level == 0), words.flat[runs], sizes, n_children),
+            *(per_run(leaves + self._leaves_below[rows]), per_run(repeated_words + self._saved_below[rows])),
             list_array(self._conv_ids[rows[ends_here.nonzero()[1]]], per_run(ends_here)),
             *(self._border_keys(names, top + level), self._border_keys(parents, top + level - 1)),
         ]

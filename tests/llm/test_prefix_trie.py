@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from swathkit.llm import prefix_trie as trie_module
 from swathkit.llm.frames import small_table
-from swathkit.llm.prefix_trie import prefix_trie, turn_paths, with_end_digests
+from swathkit.llm.prefix_trie import SEGMENT_TURNS, prefix_trie, turn_paths, with_end_digests
 from swathkit.llm.tables import SCHEMAS
 from tests.support.compare import assert_same_rows, grouped, tuples
 
@@ -39,10 +40,11 @@ def plain_trie(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
     return nodes
 
 
-def nodes_of(spark, rows: list[tuple], **options):
+def nodes_of(spark, rows: list[tuple], segment_turns: int = SEGMENT_TURNS, **options):
     turns = small_table(spark, rows, SCHEMAS["conversations"])
     clashing = turns.withColumns(dict.fromkeys(("place", "count", "turns", "entry"), F.lit("own")))
-    return with_end_digests(prefix_trie(turn_paths(clashing), **options)).drop("n_words")
+    paths = turn_paths(clashing, segment_turns=segment_turns)
+    return with_end_digests(prefix_trie(paths, segment_turns=segment_turns, **options)).drop("n_words")
 
 
 def test_a_small_trie_worked_out_by_hand(spark):
@@ -56,8 +58,8 @@ def test_a_small_trie_worked_out_by_hand(spark):
     assert sorted(tuples(ends)) == [(5, 1, 8), (5, 2, 5), (7, 2, 7), (7, 2, 9)]
 
 
-@pytest.mark.parametrize("shard_turns", [800, 250_000])
-def test_branching_conversations_equal_brute_force_however_they_are_sharded(spark, shard_turns):
+@pytest.mark.parametrize("shard_turns, segment_turns", [(800, SEGMENT_TURNS), (250_000, SEGMENT_TURNS), (800, 5)])
+def test_branching_conversations_equal_brute_force_however_they_are_sharded(spark, shard_turns, segment_turns):
     draw, conversations = random.Random(1), [[]]
     for _ in range(500):
         earlier = draw.choice(conversations)
@@ -66,10 +68,11 @@ def test_branching_conversations_equal_brute_force_however_they_are_sharded(spar
     ids = draw.sample(range(-1000, 1000), len(conversations))
     rows = [(conv_id, n, "user", text) for conv_id, own in zip(ids, conversations) for n, text in enumerate(own)]
     assert max(map(len, conversations)) > 64
-    assert_same_rows(nodes_of(spark, rows, shard_turns=shard_turns), plain_trie(in_order(rows)))
+    assert_same_rows(nodes_of(spark, rows, segment_turns, shard_turns=shard_turns), plain_trie(in_order(rows)))
 
 
-def test_odd_rows_have_the_stated_result(spark):
+@pytest.mark.parametrize("segment_turns", [SEGMENT_TURNS, 1])
+def test_odd_rows_have_the_stated_result(spark, segment_turns):
     rows = [
         *((1, None, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "tool", "c"), (1, 0, "user", "a")),
         *((2, -5, "", ""), (2, 1, "tool", "c"), (2, 2, "user", "a"), (2, 3, "user", "a"), (2, 4, "user", "b")),
@@ -77,7 +80,7 @@ def test_odd_rows_have_the_stated_result(spark):
         *((2**63 - 1, 0, "user", "one\x0btwo\xa0too \U0001f600"), (5, 0, "user", "long " * 500_000)),
         (6, 0, "user", "long " * 500_000),
     ]
-    assert_same_rows(nodes_of(spark, [*rows, (None, 0, "user", "lost")]), plain_trie(in_order(rows)))
+    assert_same_rows(nodes_of(spark, [*rows, (None, 0, "user", "lost")], segment_turns), plain_trie(in_order(rows)))
     assert nodes_of(spark, []).isEmpty()
 
 
@@ -97,3 +100,21 @@ def test_one_very_long_conversation_pads_no_other(spark):
     turns = spark.range(120_000).selectExpr("if(id < 100000, -1, id) AS conv_id", "id AS turn", "'user' AS role")
     nodes = prefix_trie(turn_paths(turns.withColumn("text", F.col("turn").cast("string"))), 10**9).nodes
     assert tuples(nodes.agg(F.count("*"), F.max("depth"), F.max("n_leaves"))) == [(120_001, 100_000, 20_001)]
+
+
+def test_a_conversation_with_a_third_of_all_turns_is_in_no_one_row_or_task(spark, monkeypatch):
+    shard_nodes, sizes = trie_module._shard_nodes, []
+
+    def recording(*arguments):
+        nodes = shard_nodes(*arguments)
+        sizes.extend(n_nodes for _, n_nodes in tuples(nodes.groupBy("shard").count()))
+        return nodes
+
+    monkeypatch.setattr(trie_module, "_shard_nodes", recording)
+    turns = spark.range(60_000).selectExpr("id % 3 AS conv_id", "id div 3 AS turn", "'user' AS role")
+    paths = turn_paths(turns.withColumn("text", F.expr("if(conv_id = 1 AND turn >= 15000, 'own', 'the same')")))
+    assert paths.agg(F.max(F.size("turns"))).first()[0] <= SEGMENT_TURNS
+    nodes = prefix_trie(paths, shard_turns=3000).nodes
+    assert tuples(nodes.where("depth = 0")) == [(0, 0, None, 3, 1, 2, 2 * (2 * 15_000 + 5000), 0)]
+    assert tuples(nodes.where("n_children > 1").select("depth")) == [(15_000,)]
+    assert nodes.count() == 25_001 and max(sizes) < 6000
