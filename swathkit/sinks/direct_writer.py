@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from swathkit.runtime import materialize_table
 from swathkit.sinks.entries import Layout, entry_runs
 from swathkit.sinks.folders import inside
 
@@ -142,7 +143,11 @@ class DirectWriter:
         return files.mapInArrow(write, "path string")
 
     def documents(self, entries: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-        """Write sorted ranges of entries. A second stage concatenates the documents that cross a range boundary."""
+        """Write sorted ranges of entries at once. A second stage concatenates the documents on their boundaries.
+
+        What each range wrote is listed in the shared folder, so the loss of an executor renders no finished range
+        again. Only the names of its two fragments are shuffled.
+        """
         fragment_schema = to_arrow_schema(StructType.fromDDL(_FRAGMENT_SCHEMA))
 
         def write_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,13 +158,14 @@ class DirectWriter:
         def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             output = _Output(self.uri, self.drafts)
             for batch in batches:
-                for fragments in filter(None, batch["fragments"].to_pylist()):
+                for fragments in batch["fragments"].to_pylist():
                     _join_fragments(output, layouts, [_Fragment(**fields) for fields in fragments])
                 yield batch.select(["path"])
 
-        in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("draft"), F.struct(*fragment_schema.names))))
-        documents = entries.mapInArrow(write_range, _FRAGMENT_SCHEMA).groupBy("path").agg(in_order.alias("fragments"))
-        return documents.mapInArrow(finish, "path string")
+        written = materialize_table(entries.mapInArrow(write_range, _FRAGMENT_SCHEMA), "written-ranges")
+        in_order = F.sort_array(F.collect_list(F.struct(*fragment_schema.names))).alias("fragments")
+        joined = written.where(F.isnotnull("draft")).groupBy("path").agg(in_order).mapInArrow(finish, "path string")
+        return joined.union(written.where(F.isnull("draft")).select("path"))
 
     def set_aside(self, paths: DataFrame, archive: str) -> None:
         """Move each ``path`` that still exists into the subfolder ``archive``."""

@@ -61,6 +61,18 @@ def test_tasks_that_die_while_writing_leave_no_trace(spark, many_ranges, monkeyp
     assert written == {str(n): list(range(n, 600, 60)) for n in range(60)}
 
 
+def test_only_fragments_are_shuffled_again_and_the_manifest_lists_each_file_once(spark, many_ranges, monkeypatch, out):
+    frame_type, grouped = type(spark.range(0)), []
+    group_by = frame_type.groupBy
+    monkeypatch.setattr(frame_type, "groupBy", lambda frame, *keys: grouped.append(frame) or group_by(frame, *keys))
+    path, number = F.expr("string(id % 500)"), F.col("id")
+    entries = Documents(spark.range(2000), Layout(separator=","), path, numeric_position(number), number.cast("string"))
+    write_documents(out, entries, file_set="numbers")
+    assert [frame.count() for frame in grouped] == [2 * int(spark.conf.get("spark.sql.shuffle.partitions"))]
+    assert_same_rows(spark.read.parquet(f"{out}/_manifests/numbers/1"), [(str(n),) for n in range(500)])
+    assert all((out / str(n)).read_text() == ",".join(map(str, range(n, 2000, 500))) for n in range(500))
+
+
 def test_a_path_cannot_lead_out_of_the_folder(spark, out):
     with pytest.raises(PythonException, match="leads out"):
         write_files(spark.range(1), out, (F.lit("../escaped"), F.lit("")))
