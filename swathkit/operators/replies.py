@@ -1,10 +1,13 @@
 """Assembling a search's inventory from the replies for its two satellites."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swathkit.functions.names import PLATFORMS
 from swathkit.functions.values import first_reason
+from swathkit.operators.catalog import with_orbit_codes
+from swathkit.operators.lookup import Lookup
+from swathkit.operators.ranking import number_rows
 from swathkit.sources.records import accepted, is_readable
 
 
@@ -19,23 +22,31 @@ def last_replies(replies: DataFrame) -> DataFrame:
     return searches.select("search_id", F.inline("last"))
 
 
-def check_searches(rows: DataFrame) -> DataFrame:
+def _failure(first_satellite: Column, last_satellite: Column, all_readable: Column) -> Column:
+    return first_reason(missing_reply=first_satellite == last_satellite, unreadable_reply=~all_readable)
+
+
+def check_searches(rows: DataFrame, any_size: bool = False) -> DataFrame:
     """Add ``search_failure`` to the parsed rows of last replies: null if both satellites answered readably.
 
-    The windows here and in :func:`merge_replies` hold the records of two documents.
+    Replies that were one row each are judged, and merged, in a window over the two. Those of ``any_size`` may have been
+    read in splits, and stay spread over many tasks, at the price of reading ``rows`` twice.
     """
+    measures = F.min("satellite"), F.max("satellite"), F.bool_and(is_readable())
+    if any_size:
+        failures = rows.groupBy("search_id").agg(_failure(*measures).alias("search_failure"))
+        return Lookup.of(failures, ["search_id"]).join_to(rows, "record_no")
     search = Window.partitionBy("search_id")
-    failure = first_reason(
-        missing_reply=F.min("satellite").over(search) == F.max("satellite").over(search),
-        unreadable_reply=~F.bool_and(is_readable()).over(search),
-    )
-    return rows.withColumn("search_failure", failure)
+    return rows.withColumn("search_failure", _failure(*(measure.over(search) for measure in measures)))
 
 
-def merge_replies(checked: DataFrame) -> DataFrame:
+def merge_replies(checked: DataFrame, any_size: bool = False) -> DataFrame:
     """The valid records of each successful search, SA's before SB's, with ``row_no`` and fresh orbit codes."""
-    search = Window.partitionBy("search_id")
-    return accepted(checked.where(F.isnull("search_failure"))).withColumns(
+    valid, search = accepted(checked.where(F.isnull("search_failure"))), Window.partitionBy("search_id")
+    if any_size:
+        numbered = number_rows(valid, ["search_id"], ["satellite", "record_no"], "row_no", "n_rows").drop("n_rows")
+        return with_orbit_codes(numbered.withColumn("row_no", F.col("row_no").cast("int")), ["search_id"])
+    return valid.withColumns(
         {
             "row_no": F.row_number().over(search.orderBy("satellite", "record_no")) - 1,
             "orbit_code": F.dense_rank().over(search.orderBy("relative_orbit")) - 1,

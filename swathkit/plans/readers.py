@@ -12,7 +12,7 @@ from swathkit.sinks.tables import write_and_reopen, write_table
 from swathkit.sources.any_geojson import UNKNOWN_EPSG
 from swathkit.sources.records import accepted, rejected
 from swathkit.sources.regions import read_any_roi
-from swathkit.sources.replies import read_search_json
+from swathkit.sources.replies import load_replies, read_search_json
 from swathkit.sources.tables import read_table
 
 
@@ -28,7 +28,7 @@ def read_search_replies(
 ) -> DataFrame:
     """List every record of the readable search replies, and say whether it is valid."""
     rows = _with_quarantine(
-        read_search_json(read_table(spark, data_dir, "search_replies", files)),
+        load_replies(spark, files) if files else read_search_json(read_table(spark, data_dir, "search_replies")),
         ["reply_id", "record_no"],
         ["granule_name", "download_url", "platform", "flight_direction", "relative_orbit", "scene_time", "utc"],
         output_folder(spark, output_dir, "read_search_replies"),

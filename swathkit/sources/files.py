@@ -17,6 +17,8 @@ from swathkit.sources.any_geojson import declared_epsg
 from swathkit.sources.orbits import extract_links
 from swathkit.sources.shapefiles import MEMBERS as SHAPEFILE_MEMBERS
 
+REPLY_FILES = "*S{A,B,1A,1B}.json"
+
 
 def path_id(path: Column | str) -> Column:
     """A stable, non-negative id for a path."""
@@ -53,13 +55,12 @@ def read_pieces(spark: SparkSession, path: str, pattern: str, separator: str, ab
 
 def search_replies_from_files(spark: SparkSession, path: str) -> DataFrame:
     """Files named like ``query_SA.json`` or ``query_S1B.json`` as ``search_replies``. A folder is one search."""
-    return read_whole_files(spark, path, "*S{A,B,1A,1B}.json").select(
+    return read_whole_files(spark, path, REPLY_FILES).select(
         path_id("path").alias("reply_id"),
         path_id(_folder()).alias("search_id"),
         F.concat(F.lit("S"), F.regexp_extract("path", r"([AB])\.json\z", 1)).alias("satellite"),
         F.col("modified").alias("fetched_at"),
-        "body",
-        "path",
+        *("body", "path", "uri", "length"),
     )
 
 

@@ -8,11 +8,13 @@ from swathkit.operators.lookup import Lookup
 from swathkit.runtime import tuning, with_evaluated
 from swathkit.session import use_utc
 from swathkit.sources import geojson
-from swathkit.sources.feature_splits import CUT, features_of_pieces
 from swathkit.sources.files import inventories_from_files, read_pieces
+from swathkit.sources.list_splits import ListFormat, items_of_pieces
 from swathkit.sources.records import EMPTY, RECORD_FIELDS, UNREADABLE, reject_reason, typed_fields
 from swathkit.sources.strict_json import STRICT_JSON
 
+FEATURE_LIST = ListFormat('"type":', '"Feature"', "", geojson.collection_features)
+
 _FEATURE_FIELDS = geojson.feature_fields(RECORD_FIELDS)
 
 
@@ -64,7 +66,9 @@ def read_inventory(files: DataFrame) -> DataFrame:
 
 def _read_in_splits(files: DataFrame, pieces: DataFrame) -> DataFrame:
     """:func:`read_inventory` for ``files`` without a body, whose text comes as ``pieces``."""
-    features = with_evaluated(features_of_pieces(pieces, _FEATURE_FIELDS), scene=_scene(F.col("feature")))
+    features = items_of_pieces(pieces, FEATURE_LIST, _FEATURE_FIELDS)
+    features = features.withColumnsRenamed({"item": "feature", "item_no": "feature_no"})
+    features = with_evaluated(features, scene=_scene(F.col("feature")))
     features = with_evaluated(features, checked=_checked(F.col("scene")))
     valid_orbits = F.collect_set(F.when(F.isnull("checked.reason"), F.col("scene.relative_orbit")))
     orbits = features.groupBy("uri").agg(F.when(F.every("readable"), F.sort_array(valid_orbits)).alias("orbits"))
@@ -80,7 +84,8 @@ def load_inventories(spark: SparkSession, path: str, pattern: str = "*.geojson",
     files, limit = inventories_from_files(spark, path, pattern, boxes), tuning(spark, "wholeFileBytes")
     rows, large = read_inventory(files.where(F.col("length") <= limit)), files.where(F.col("length") > limit)
     if not large.isEmpty():
-        rows = rows.unionByName(_read_in_splits(large.drop("body"), read_pieces(spark, path, pattern, CUT, limit)))
+        pieces = read_pieces(spark, path, pattern, FEATURE_LIST.cut, limit)
+        rows = rows.unionByName(_read_in_splits(large.drop("body"), pieces))
     return rows.drop("uri", "length")
 
 

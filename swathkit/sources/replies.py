@@ -1,16 +1,19 @@
 """Replies of the search service: a JSON array whose first element lists the scene records."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swathkit.functions.geometry import is_polygon_wkt
 from swathkit.functions.values import derived_times
-from swathkit.runtime import with_evaluated
+from swathkit.operators.lookup import Lookup
+from swathkit.runtime import tuning, with_evaluated
+from swathkit.sources.files import REPLY_FILES, read_pieces, search_replies_from_files
+from swathkit.sources.list_splits import ListFormat, items_of_pieces
 from swathkit.sources.records import EMPTY, RECORD_FIELDS, UNREADABLE, reject_reason, typed_fields
 from swathkit.sources.strict_json import STRICT_JSON, whole_json
 
 # Any JSON value can be read as a string, so no odd value spoils its record.
-_RECORD = f"struct<{RECORD_FIELDS}, stringFootprint: string, browse: string>"
+_FIELDS = f"{RECORD_FIELDS}, stringFootprint: string, browse: string"
 
 
 def _record_list(body: str) -> Column:
@@ -19,26 +22,22 @@ def _record_list(body: str) -> Column:
     return F.when(F.col(body).rlike(r"\A\s*\[\s*\["), F.get(elements, 0))
 
 
-def _records(text: str) -> Column:
+def _records(text: Column | str, fields: str) -> Column:
     # One record that is no object fails the quick parse of them all. Only then are they parsed one by one.
     texts = F.from_json(text, "array<string>", STRICT_JSON)
-    one_by_one = F.transform(texts, lambda record: F.from_json(record, _RECORD, STRICT_JSON))
-    return F.coalesce(F.from_json(text, f"array<{_RECORD}>", STRICT_JSON), one_by_one)
+    one_by_one = F.transform(texts, lambda record: F.from_json(record, f"struct<{fields}>", STRICT_JSON))
+    return F.coalesce(F.from_json(text, f"array<struct<{fields}>>", STRICT_JSON), one_by_one)
 
 
-def read_search_json(replies: DataFrame) -> DataFrame:
-    """One row per record of each reply, valid or not, with the reply's columns and the record's ``record_no``.
+def _records_of_body(body: str, fields: str) -> Column:
+    return F.transform(F.array(_record_list(body)), lambda listed: _records(listed, fields))[0]
 
-    ``reject_reason`` is null for a valid record. A reply without records keeps one row with a null ``record_no``
-    and the reason ``unreadable`` or ``empty``, so that one pass over the bodies tells everything about them.
-    ``raw`` holds the text of whatever was rejected. Works on streams as well.
-    """
-    rows = (
-        with_evaluated(with_evaluated(replies, listed=_record_list("body")), records=_records("listed"))
-        .withColumns({"readable": F.isnotnull("records"), "body": F.when(F.isnull("records"), F.col("body"))})
-        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
-        .drop("listed", "records")
-    )
+
+RECORD_LIST = ListFormat("", '"granuleName"', ":null", _records_of_body)
+
+
+def _record_rows(rows: DataFrame, kept: list[str]) -> DataFrame:
+    """The result of both readers, from each parsed ``record``."""
     record = F.col("record")
     rows = with_evaluated(
         rows, scene=F.struct(*typed_fields(record)), has_footprint=is_polygon_wkt(record["stringFootprint"])
@@ -49,11 +48,41 @@ def read_search_json(replies: DataFrame) -> DataFrame:
         .otherwise(reject_reason(F.col("scene"), F.col("has_footprint")))
     )
     return rows.select(
-        *(name for name in replies.columns if name != "body"),
+        *kept,
         "record_no",
         "scene.*",
         record["stringFootprint"].alias("footprint"),
         F.from_json(record["browse"], "array<string>", STRICT_JSON).alias("browse"),
         reason.alias("reject_reason"),
-        F.when(reason.isNotNull(), F.coalesce("body", F.to_json(record))).alias("raw"),
+        F.when(reason.isNotNull(), F.coalesce("unread", F.to_json(record))).alias("raw"),
     ).withColumns(derived_times())
+
+
+def read_search_json(replies: DataFrame) -> DataFrame:
+    """One row per record of each reply, valid or not, with the reply's columns and the record's ``record_no``.
+
+    ``reject_reason`` is null for a valid record. A reply without records keeps one row with a null ``record_no``
+    and the reason ``unreadable`` or ``empty``, so that one pass over the bodies tells everything about them.
+    ``raw`` holds the text of whatever was rejected. Works on streams as well.
+    """
+    kept = [name for name in replies.columns if name != "body"]
+    parsed = with_evaluated(with_evaluated(replies, listed=_record_list("body")), records=_records("listed", _FIELDS))
+    outcome = F.isnotnull("records").alias("readable"), F.when(F.isnull("records"), F.col("body")).alias("unread")
+    records = F.posexplode_outer("records").alias("record_no", "record")
+    return _record_rows(parsed.select(*kept, *outcome, "records").select("*", records), kept)
+
+
+def load_replies(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_search_json` of the files that ``search_replies_from_files`` finds, whatever their size.
+
+    A file of more than ``spark.swathkit.wholeFileBytes`` is read by many tasks and never held whole. It gives the same
+    rows, but if it is unreadable, ``raw`` is only an excerpt.
+    """
+    files, limit = search_replies_from_files(spark, path), tuning(spark, "wholeFileBytes")
+    rows = read_search_json(files.where(F.col("length") <= limit))
+    if not (large := files.where(F.col("length") > limit).drop("body")).isEmpty():
+        records = items_of_pieces(read_pieces(spark, path, REPLY_FILES, RECORD_LIST.cut, limit), RECORD_LIST, _FIELDS)
+        records = Lookup.of(large, ["uri"]).join_to(records, "item_no")
+        records = records.withColumnsRenamed({"item": "record", "item_no": "record_no"})
+        rows = rows.unionByName(_record_rows(records, large.columns))
+    return rows.drop("uri", "length")

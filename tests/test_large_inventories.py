@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from swathkit import cli
 from swathkit.plans import inventory, pairs
-from swathkit.sources.feature_splits import CUT
 from swathkit.sources.files import read_pieces
-from swathkit.sources.inventories import load_inventories
+from swathkit.sources.inventories import FEATURE_LIST, load_inventories
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.rows import feature, granule, record, rectangle, request, roi, scene
 
+CUT = FEATURE_LIST.cut
 FEATURES = [feature(record(n, relativeOrbit=n % 7 * 9), [rectangle(n, 0, n + 1, 1)]) for n in range(120)]
 ODD_FEATURES = [
     *(5, None, "Feature", {"properties": [], "geometry": "none", "type": "Feature"}),
