@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from swathkit import cli
 from swathkit.functions.curves import hilbert_key
+from swathkit.functions.geometry import box_of_sides
 from swathkit.operators.search import Search, search_catalog
 from swathkit.plans import search
 from swathkit.sinks.scene_index import SceneIndex
 from swathkit.sources.tables import read_table
 from tests.support import plane
 from tests.support.compare import assert_same_rows, sql_result, tuples
-from tests.support.rows import at, read_rows, rectangle, roi, scene, wkt
+from tests.support.rows import at, granule, read_rows, rectangle, roi, scene, wkt
 from tests.test_search import tags
 
 HOME = Search(0.25, 0.75, 0.25, 0.75)
@@ -108,3 +109,21 @@ def test_commands_search_an_index_without_the_raw_catalog(spark, tables, tmp_pat
     assert [row["granule_name"] for row in read_rows(out, "result")] == [scenes[1]["granule_name"]]
     assert run(f"inventory {places} --bounds 0 1 0 1") == 0
     assert len((out / "inventories/1/inventory_summary.csv").read_text().splitlines()) == 3
+
+
+def test_the_ground_between_distant_sites_is_not_read_and_many_sites_lose_no_scene(spark, tables, out):
+    corners = [(x, y) for x in range(0, 44, 2) for y in range(0, 44, 2)]
+    data = tables(scenes=[scene((x, y), footprint=wkt(rectangle(x, y, x + 1, y + 1))) for x, y in corners])
+    index = SceneIndex(spark, out)
+    index.add(read_table(spark, data, "scenes"))
+
+    def names_near(sites: list[tuple[int, int]]) -> set[str]:
+        rois = [roi(n, y + 0.2, y + 0.4, x + 0.2, x + 0.4) for n, (x, y) in enumerate(sites)]
+        boxes = read_table(spark, tables(rois=rois), "rois").select(box_of_sides().alias("box"))
+        return {name for (name,) in tuples(index.near(boxes).select("granule_name"))}
+
+    assert names_near([corners[0], corners[-1]] * 100) == {granule(corners[0]), granule(corners[-1])}
+    towns = [(x, y) for x, y in corners if max(x, y) < 16 or min(x, y) > 28]
+    found = names_near(towns)
+    assert len(towns) > 100 and found >= set(map(granule, towns)) and len(found) < len(corners) / 3
+    assert names_near(corners) == set(map(granule, corners))
