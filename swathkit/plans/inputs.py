@@ -37,12 +37,14 @@ def roi_matches(spark: SparkSession, data_dir: str, index: str | None = None) ->
     return scenes_by_roi(scenes_for_regions(rois, data_dir, index), rois)
 
 
-def inventory_rows(spark: SparkSession, data_dir: str, files: str | None = None, boxes: bool = False) -> DataFrame:
+def inventory_rows(
+    spark: SparkSession, data_dir: str, files: str | None = None, boxes: bool = False, verbatim: bool = False
+) -> DataFrame:
     """The parsed inventories, rejected rows included, and with ``boxes`` the sides of what each has searched."""
     if files:
-        return load_inventories(spark, files, boxes=boxes).drop("saved_at", "path")
-    sides = SIDES if boxes else ()
-    return read_inventory(read_table(spark, data_dir, "inventory_files").select("inventory_id", *sides, "body"))
+        return load_inventories(spark, files, boxes=boxes, verbatim=verbatim).drop("saved_at", "path")
+    stored = read_table(spark, data_dir, "inventory_files").select("inventory_id", *(SIDES if boxes else ()), "body")
+    return read_inventory(stored, verbatim)
 
 
 def inventory_features(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:

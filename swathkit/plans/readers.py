@@ -10,6 +10,7 @@ from swathkit.plans.inputs import inventory_rows, region_rows
 from swathkit.runtime import materialize, output_folder, with_evaluated
 from swathkit.sinks.tables import write_and_reopen, write_table
 from swathkit.sources.any_geojson import UNKNOWN_EPSG
+from swathkit.sources.properties import feature_properties
 from swathkit.sources.records import accepted, rejected
 from swathkit.sources.regions import read_any_roi
 from swathkit.sources.replies import load_replies, read_search_json
@@ -50,6 +51,22 @@ def read_inventory_files(
     return accepted(rows)
 
 
+def read_inventory_properties(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files: str | None = None
+) -> DataFrame:
+    """List every non-null property of the saved inventories' valid scenes, also those that no schema here knows.
+
+    Each has its JSON type and its text or, for an array or an object, its number of items.
+    """
+    rows = _with_quarantine(
+        inventory_rows(spark, data_dir, files, verbatim=True),
+        ["inventory_id", "feature_no"],
+        ["feature_text"],
+        output_folder(spark, output_dir, "read_inventory_properties"),
+    )
+    return accepted(rows).select("inventory_id", "feature_no", F.inline(feature_properties(F.col("feature_text"))))
+
+
 def _measured_features(rows: DataFrame, folder: str, identifiers: Sequence[str], *more: str) -> DataFrame:
     measured = with_evaluated(
         rows,

@@ -13,7 +13,7 @@ from swathkit.sources.list_splits import ListFormat, items_of_pieces
 from swathkit.sources.records import EMPTY, RECORD_FIELDS, UNREADABLE, reject_reason, typed_fields
 from swathkit.sources.strict_json import STRICT_JSON
 
-FEATURE_LIST = ListFormat('"type":', '"Feature"', "", geojson.collection_features)
+FEATURE_LIST = ListFormat('"type":', '"Feature"', "", geojson.collection_features, ("features",))
 
 _FEATURE_FIELDS = geojson.feature_fields(RECORD_FIELDS)
 
@@ -30,7 +30,7 @@ def _checked(scene: Column) -> Column:
     return F.struct(scene.alias("scene"), reject_reason(scene, geojson.is_filled(scene["shape"])).alias("reason"))
 
 
-def _feature_rows(rows: DataFrame, kept: list[str]) -> DataFrame:
+def _feature_rows(rows: DataFrame, kept: list[str], verbatim: bool) -> DataFrame:
     """The result of both readers, from each ``checked`` feature and from the valid ``orbits`` of its file."""
     reason = F.when(~F.col("readable"), UNREADABLE).when(F.isnull("feature_no"), EMPTY)
     reason = reason.otherwise(F.col("checked.reason"))
@@ -42,10 +42,11 @@ def _feature_rows(rows: DataFrame, kept: list[str]) -> DataFrame:
         F.size("orbits").alias("n_orbits"),
         reason.alias("reject_reason"),
         F.when(reason.isNotNull(), F.coalesce("unread", F.to_json("feature"))).alias("raw"),
+        *([F.col("item_text").alias("feature_text")] if verbatim else []),
     ).withColumns(derived_times())
 
 
-def read_inventory(files: DataFrame) -> DataFrame:
+def read_inventory(files: DataFrame, verbatim: bool = False) -> DataFrame:
     """One row per feature of each inventory file, valid or not, with the file's columns and a ``feature_no``.
 
     ``reject_reason`` is null for a valid feature. A file without features keeps one row with a null ``feature_no``
@@ -53,6 +54,8 @@ def read_inventory(files: DataFrame) -> DataFrame:
 
     Stored dates and orbit codes may be stale, so they are computed afresh. That happens while a file is still one
     row, and so needs no shuffle.
+
+    With ``verbatim``, each feature also has its ``feature_text`` as it stands in the file, with all its properties.
     """
     parsed = with_evaluated(files, feature=geojson.collection_features("body", _FEATURE_FIELDS))
     parsed = with_evaluated(parsed, checked=F.transform(F.transform("feature", _scene), _checked))
@@ -60,32 +63,37 @@ def read_inventory(files: DataFrame) -> DataFrame:
     kept = [name for name in files.columns if name != "body"]
     unread = F.when(F.isnull("feature"), F.col("body"))
     parsed = with_evaluated(parsed, orbits=orbits, readable=F.isnotnull("feature"), unread=unread)
-    entries = F.posexplode_outer(F.arrays_zip("feature", "checked")).alias("feature_no", "entry")
-    return _feature_rows(parsed.select(*kept, "orbits", "readable", "unread", entries).select("*", "entry.*"), kept)
+    parsed = parsed.withColumn("item_text", FEATURE_LIST.texts("body", F.col("readable"), verbatim))
+    entries = F.posexplode_outer(F.arrays_zip("feature", "checked", "item_text")).alias("feature_no", "entry")
+    features = parsed.select(*kept, "orbits", "readable", "unread", entries).select("*", "entry.*")
+    return _feature_rows(features, kept, verbatim)
 
 
-def _read_in_splits(files: DataFrame, pieces: DataFrame) -> DataFrame:
+def _read_in_splits(files: DataFrame, pieces: DataFrame, verbatim: bool) -> DataFrame:
     """:func:`read_inventory` for ``files`` without a body, whose text comes as ``pieces``."""
-    features = items_of_pieces(pieces, FEATURE_LIST, _FEATURE_FIELDS)
+    features = items_of_pieces(pieces, FEATURE_LIST, _FEATURE_FIELDS, verbatim)
     features = features.withColumnsRenamed({"item": "feature", "item_no": "feature_no"})
     features = with_evaluated(features, scene=_scene(F.col("feature")))
     features = with_evaluated(features, checked=_checked(F.col("scene")))
     valid_orbits = F.collect_set(F.when(F.isnull("checked.reason"), F.col("scene.relative_orbit")))
     orbits = features.groupBy("uri").agg(F.when(F.every("readable"), F.sort_array(valid_orbits)).alias("orbits"))
-    return _feature_rows(Lookup.of(files.join(orbits, "uri"), ["uri"]).join_to(features, "feature_no"), files.columns)
+    described = Lookup.of(files.join(orbits, "uri"), ["uri"]).join_to(features, "feature_no")
+    return _feature_rows(described, files.columns, verbatim)
 
 
-def load_inventories(spark: SparkSession, path: str, pattern: str = "*.geojson", boxes: bool = False) -> DataFrame:
+def load_inventories(
+    spark: SparkSession, path: str, pattern: str = "*.geojson", boxes: bool = False, verbatim: bool = False
+) -> DataFrame:
     """:func:`read_inventory` of the files that ``inventories_from_files`` finds, whatever their size.
 
     A file of more than ``spark.swathkit.wholeFileBytes`` is read by many tasks and never held whole. It gives the same
     rows, but if it is unreadable, ``raw`` is only an excerpt.
     """
     files, limit = inventories_from_files(spark, path, pattern, boxes), tuning(spark, "wholeFileBytes")
-    rows, large = read_inventory(files.where(F.col("length") <= limit)), files.where(F.col("length") > limit)
+    rows, large = read_inventory(files.where(F.col("length") <= limit), verbatim), files.where(F.col("length") > limit)
     if not large.isEmpty():
         pieces = read_pieces(spark, path, pattern, FEATURE_LIST.cut, limit)
-        rows = rows.unionByName(_read_in_splits(large.drop("body"), pieces))
+        rows = rows.unionByName(_read_in_splits(large.drop("body"), pieces, verbatim))
     return rows.drop("uri", "length")
 
 

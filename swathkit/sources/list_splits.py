@@ -7,6 +7,9 @@ first half of the next, and is parsed where it is read. Items whose two halves l
 What remains of the file is its *skeleton*: all odd pieces, and one marked stand-in for each run of detached items.
 That is a document of a few items per split, and it is sound exactly if the file is. Parsing it tells whether the file
 is readable, which runs belong to the list, and where they stand.
+
+Items can also be read *verbatim*. The text of a detached one is that of its two halves. Any other stands in the
+skeleton, where a run of look-alikes nested inside it has a stand-in too, and is put back.
 """
 
 import uuid
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from swathkit.functions.formats import fill
 from swathkit.operators.lookup import Lookup
 from swathkit.runtime import materialize, materialize_table, with_evaluated
+from swathkit.sources.properties import element_texts
 from swathkit.sources.strict_json import whole_json
 
 _BYTE_ORDER_MARK_BYTES = 3
@@ -28,28 +32,48 @@ class ListFormat(NamedTuple):
     """A kind of document whose items hold the string ``cut``. Between ``before`` and ``after`` that is a whole member.
 
     Given the name of a column and the fields of an item, ``items`` parses a whole document; null if it is unreadable.
+    The keys and indexes of ``path`` lead from the top of a readable one to its list.
     """
 
     before: str
     cut: str
     after: str
     items: Callable[[str, str], Column]
+    path: tuple[str | int, ...]
+
+    def texts(self, body: str, is_readable: Column, verbatim: bool) -> Column:
+        """The text of each item of a whole document; null if it is unreadable, or not to be read ``verbatim``."""
+        return _texts(F.when(is_readable, F.col(body)), self.path, verbatim)
+
+
+def _texts(document: Column, path: tuple[str | int, ...], verbatim: bool) -> Column:
+    return element_texts(document, *path) if verbatim else F.lit(None).cast("array<string>")
+
+
+def _completed(kind: ListFormat) -> Column:
+    """The ``text`` of a piece with what it takes to be a list of two items."""
+    return fill(f"[{{{kind.before}{kind.cut}{{}}{kind.cut}{kind.after}}}]", "text")
+
+
+def _stand_in(kind: ListFormat, marker: str) -> str:
+    """What takes the place of all but the last piece of a run, with gaps for the run's name and its number of items."""
+    return f'{kind.after},"{marker}":[{{}},{{}}],{kind.before}{kind.cut}'
 
 
 def _halves(kind: ListFormat, fields: str, marker: str) -> Column:
     """The members in the ``text`` of a piece, as two items; null for an odd piece, such as one cut inside a string."""
-    completed = fill(f"[{{{kind.before}{kind.cut}{{}}{kind.cut}{kind.after}}}]", "text")
     data_type = f"array<struct<{fields}, {marker} string>>"
-    items = whole_json(completed, data_type, f'[{{"{marker}":"{{}}"}}]', lambda end: F.get(end, 0)[marker])
+    items = whole_json(_completed(kind), data_type, f'[{{"{marker}":"{{}}"}}]', lambda end: F.get(end, 0)[marker])
     return F.when(~F.col("text").endswith("\\"), F.get(F.filter(F.array(items), lambda found: F.size(found) == 2), 0))
 
 
-def _detached(pieces: DataFrame, kind: ListFormat, fields: str, marker: str) -> DataFrame:
-    """Each piece with the ``item`` that it completes, if any, and with what the skeleton ``keeps`` of it.
+def _detached(pieces: DataFrame, kind: ListFormat, fields: str, marker: str, verbatim: bool) -> DataFrame:
+    """Each piece with the ``item`` and ``item_text`` that it completes, if any, and with what the skeleton ``keeps`` of it.
 
     A ``run`` is named by the serial number of the piece in which its first item begins.
     """
     parsed = with_evaluated(pieces, halves=_halves(kind, fields, marker))
+    parsed = parsed.withColumn("texts", _texts(F.when(F.isnotnull("halves"), _completed(kind)), (), verbatim))
     names = [name for name in parsed.schema["halves"].dataType.elementType.names if name != marker]
     in_split = Window.partitionBy("uri", "split").orderBy("serial")
     is_detached = F.isnotnull("halves") & F.isnotnull("earlier")
@@ -58,13 +82,19 @@ def _detached(pieces: DataFrame, kind: ListFormat, fields: str, marker: str) ->
     ).withColumn("run", F.max(F.when(~is_detached, F.col("serial"))).over(in_split))
 
     members = (F.coalesce(F.col("halves")[0][name], F.col("earlier")[name]).alias(name) for name in names)
-    stand_in = f'{kind.after},"{marker}":[{{}},{{}}],{kind.before}{kind.cut}{{}}'
-    marked = fill(stand_in, "run", F.col("serial") - F.col("run"), "text")
+    opening, closing = F.lag(F.get("texts", 1)).over(in_split), F.get("texts", 0)
+    item_text = F.concat(
+        F.left(opening, F.length(opening) - len(f"{kind.cut}{kind.after}}}")),
+        F.right(closing, F.length(closing) - len(f"{{{kind.before}")),
+    )
+    marked = fill(_stand_in(kind, marker) + "{}", "run", F.col("serial") - F.col("run"), "text")
     return paired.select(
         *("uri", "length", "split", "serial", "run"),
         (F.octet_length("text") + len(kind.cut)).alias("n_bytes"),
         F.when(is_detached, F.struct(*members)).alias("item"),
+        F.when(is_detached, item_text).alias("item_text"),
         F.when(~is_detached, F.col("text")).when(~F.col("goes_on"), marked).alias("keeps"),
+        F.when(F.lit(verbatim) & is_detached & F.col("goes_on"), fill("{}" + kind.cut, "text")).alias("left_out"),
     )
 
 
@@ -75,21 +105,38 @@ def _skeletons(pieces: DataFrame, cut: str) -> DataFrame:
     return pieces.groupBy("uri").agg(F.when(is_complete, F.array_join(kept["keeps"], cut)).alias("body"))
 
 
-def items_of_pieces(pieces: DataFrame, kind: ListFormat, fields: str) -> DataFrame:
+def _with_nested_runs(items: DataFrame, pieces: DataFrame, kind: ListFormat, marker: str) -> DataFrame:
+    """The skeleton's own ``items``, with the pieces that it left out of each ``item_text`` back in their place."""
+    stand_in = rf"\Q{_stand_in(kind, marker)}\E".format(r"\E([0-9]+)\Q", r"\E[0-9]+\Q")
+    runs = F.regexp_extract_all("item_text", F.lit(stand_in), 1).cast("array<bigint>").alias("run")
+    parts = F.posexplode(F.arrays_zip(F.split("item_text", stand_in).alias("text"), runs)).alias("part_no", "part")
+    kept = items.where(F.col("item_text").contains(marker)).select("uri", "item_no", parts).select("*", "part.*")
+    gaps = Lookup.of(kept.select("uri", "item_no", "part_no", "run").dropna(), ["uri", "run"])
+    left_out = gaps.join_to(pieces.where(F.isnull("keeps")), "serial").withColumn("text", F.col("left_out"))
+
+    in_order = F.sort_array(F.collect_list(F.struct("part_no", "serial", "text")))
+    both = kept.unionByName(left_out, allowMissingColumns=True)
+    whole = both.groupBy("uri", "item_no").agg(F.array_join(in_order["text"], "").alias("whole_text"))
+    return items.join(whole, ["uri", "item_no"], "left").withColumn("item_text", F.coalesce("whole_text", "item_text"))
+
+
+def items_of_pieces(pieces: DataFrame, kind: ListFormat, fields: str, verbatim: bool = False) -> DataFrame:
     """One row per ``item`` of the files that ``read_pieces`` has cut for this ``kind``, with ``uri`` and ``item_no``.
 
     Items and their numbers are those that the kind finds in the whole text. A file without any keeps one row with a
-    null ``item_no``. If that is not ``readable``, the row's ``unread`` is the file's skeleton.
+    null ``item_no``. If that is not ``readable``, the row's ``unread`` is the file's skeleton. If items are read
+    ``verbatim``, ``item_text`` is each one's text as it stands in the file, and else null.
     """
     marker = f"run_{uuid.uuid4().hex}"
-    pieces = materialize_table(_detached(pieces, kind, fields, marker), "list-pieces")
+    pieces = materialize_table(_detached(pieces, kind, fields, marker, verbatim), "list-pieces")
     parsed = with_evaluated(_skeletons(pieces, kind.cut), found=kind.items("body", f"{fields}, {marker} array<bigint>"))
+    parsed = parsed.withColumn("item_text", kind.texts("body", F.isnotnull("found"), verbatim))
     places = parsed.select(
         "uri",
         F.isnotnull("found").alias("readable"),
         F.when(F.isnull("found"), F.col("body")).alias("unread"),
-        F.posexplode_outer("found").alias("place", "item"),
-    )
+        F.posexplode_outer(F.arrays_zip(F.col("found").alias("item"), "item_text")).alias("place", "entry"),
+    ).select("uri", "readable", "unread", "place", "entry.*")
     run, size = (F.get(F.col("item")[marker], n) for n in range(2))
     before = Window.partitionBy("uri").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     item_no = F.col("place") + F.coalesce(F.sum(size - 1).over(before), F.lit(0))
@@ -99,5 +146,7 @@ def items_of_pieces(pieces: DataFrame, kind: ListFormat, fields: str) -> DataFra
     detached = runs.join_to(pieces.where(F.isnotnull("item")), "serial")
     detached = detached.withColumn("item_no", F.expr("item_no + (serial - run - 1)"))
     others = places.where(F.isnull("run")).withColumn("item", F.col("item").dropFields(marker))
-    columns = "uri", F.col("item_no").cast("int"), "item", "readable", "unread"
+    if verbatim:
+        others = _with_nested_runs(others, pieces, kind, marker)
+    columns = "uri", F.col("item_no").cast("int"), "item", "item_text", "readable", "unread"
     return detached.select(*columns).union(others.select(*columns))

@@ -22,11 +22,11 @@ _UP_TO_PUNCTUATION = re.compile(rf'(?:{_STRING.pattern}|[^"\[\]{{}},]++)*+(.)')
 
 
 def _items(text: str) -> list[str]:
-    """The elements of an array or the members of an object, from its text without spacing."""
-    items, depth, start = [], 0, 1
+    """The elements of an array or the members of an object, each without the spacing around it."""
+    text, items, depth, start = text.strip(), [], 0, 1
     for run in _UP_TO_PUNCTUATION.finditer(text):
         if depth == 1 and run[1] in ",]}":
-            items.append(text[start : run.start(1)])
+            items.append(text[start : run.start(1)].strip())
             start = run.end()
         depth += (run[1] in "[{") - (run[1] in "]}")
     return [item for item in items if item]
@@ -34,18 +34,31 @@ def _items(text: str) -> list[str]:
 
 def _members(text: str) -> dict[str, str]:
     """The text of each value of an object by its key. Of a repeated key the last counts, and no other value has any."""
-    keys = map(_STRING.match, _items(text) if text.startswith("{") else ())
-    return {json.loads(key[0]): key.string[key.end() + 1 :] for key in keys if key}
+    keys = map(_STRING.match, _items(text) if text.lstrip().startswith("{") else ())
+    return {json.loads(key[0]): key.string[key.end() :].partition(":")[2].lstrip() for key in keys if key}
 
 
-def record_members(body: Column, without: Collection[str]) -> Column:
-    """For each record of a readable search reply, its members as JSON text without the braces, but for some keys."""
+def element_texts(document: Column, *path: str | int) -> Column:
+    """The text of each element of the array to which the keys and indexes of ``path`` lead; null for no document."""
 
-    def members(text: str) -> list[str]:
-        records = (_members(record).items() for record in _items(_items("".join(_UNSPACED.findall(text)))[0]))
-        return [",".join(f"{json.dumps(key)}:{value}" for key, value in own if key not in without) for own in records]
+    def elements(text: str | None) -> list[str] | None:
+        if text is None:
+            return None
+        for step in path:
+            text = _members(text)[step] if isinstance(step, str) else _items(text)[step]
+        return _items(text)
 
-    return batched(members, "array<string>")(body)
+    return batched(elements, "array<string>")(document)
+
+
+def object_members(text: Column, without: Collection[str]) -> Column:
+    """The members of an object as JSON text without spacing and without the braces, but for some keys."""
+
+    def members(spaced: str) -> str:
+        own = _members("".join(_UNSPACED.findall(spaced)))
+        return ",".join(f"{json.dumps(key)}:{value}" for key, value in own.items() if key not in without)
+
+    return batched(members, "string")(text)
 
 
 def _described(key: str, value: str) -> tuple:
@@ -63,5 +76,5 @@ def _properties(feature: str) -> list[tuple]:
 
 
 def feature_properties(feature: Column) -> Column:
-    """The non-null properties of a feature written without spacing: their type, and their text or their size."""
+    """The non-null properties in the text of a feature: their type, and their text or their size."""
     return batched(_properties, _PROPERTIES)(feature)

@@ -33,10 +33,10 @@ def _records_of_body(body: str, fields: str) -> Column:
     return F.transform(F.array(_record_list(body)), lambda listed: _records(listed, fields))[0]
 
 
-RECORD_LIST = ListFormat("", '"granuleName"', ":null", _records_of_body)
+RECORD_LIST = ListFormat("", '"granuleName"', ":null", _records_of_body, (0,))
 
 
-def _record_rows(rows: DataFrame, kept: list[str]) -> DataFrame:
+def _record_rows(rows: DataFrame, kept: list[str], verbatim: bool) -> DataFrame:
     """The result of both readers, from each parsed ``record``."""
     record = F.col("record")
     rows = with_evaluated(
@@ -55,34 +55,39 @@ def _record_rows(rows: DataFrame, kept: list[str]) -> DataFrame:
         F.from_json(record["browse"], "array<string>", STRICT_JSON).alias("browse"),
         reason.alias("reject_reason"),
         F.when(reason.isNotNull(), F.coalesce("unread", F.to_json(record))).alias("raw"),
+        *([F.col("item_text").alias("record_text")] if verbatim else []),
     ).withColumns(derived_times())
 
 
-def read_search_json(replies: DataFrame) -> DataFrame:
+def read_search_json(replies: DataFrame, verbatim: bool = False) -> DataFrame:
     """One row per record of each reply, valid or not, with the reply's columns and the record's ``record_no``.
 
     ``reject_reason`` is null for a valid record. A reply without records keeps one row with a null ``record_no``
     and the reason ``unreadable`` or ``empty``, so that one pass over the bodies tells everything about them.
     ``raw`` holds the text of whatever was rejected. Works on streams as well.
+
+    With ``verbatim``, each record also has its ``record_text`` as it stands in the reply, unknown keys included.
     """
     kept = [name for name in replies.columns if name != "body"]
     parsed = with_evaluated(with_evaluated(replies, listed=_record_list("body")), records=_records("listed", _FIELDS))
     outcome = F.isnotnull("records").alias("readable"), F.when(F.isnull("records"), F.col("body")).alias("unread")
-    records = F.posexplode_outer("records").alias("record_no", "record")
-    return _record_rows(parsed.select(*kept, *outcome, "records").select("*", records), kept)
+    texts = RECORD_LIST.texts("body", F.isnotnull("records"), verbatim).alias("item_text")
+    lists = parsed.select(*kept, *outcome, F.col("records").alias("record"), texts)
+    entries = F.posexplode_outer(F.arrays_zip("record", "item_text")).alias("record_no", "entry")
+    return _record_rows(lists.select(*kept, "readable", "unread", entries).select("*", "entry.*"), kept, verbatim)
 
 
-def load_replies(spark: SparkSession, path: str) -> DataFrame:
+def load_replies(spark: SparkSession, path: str, verbatim: bool = False) -> DataFrame:
     """:func:`read_search_json` of the files that ``search_replies_from_files`` finds, whatever their size.
 
     A file of more than ``spark.swathkit.wholeFileBytes`` is read by many tasks and never held whole. It gives the same
     rows, but if it is unreadable, ``raw`` is only an excerpt.
     """
     files, limit = search_replies_from_files(spark, path), tuning(spark, "wholeFileBytes")
-    rows = read_search_json(files.where(F.col("length") <= limit))
+    rows = read_search_json(files.where(F.col("length") <= limit), verbatim)
     if not (large := files.where(F.col("length") > limit).drop("body")).isEmpty():
-        records = items_of_pieces(read_pieces(spark, path, REPLY_FILES, RECORD_LIST.cut, limit), RECORD_LIST, _FIELDS)
-        records = Lookup.of(large, ["uri"]).join_to(records, "item_no")
+        pieces = read_pieces(spark, path, REPLY_FILES, RECORD_LIST.cut, limit)
+        records = Lookup.of(large, ["uri"]).join_to(items_of_pieces(pieces, RECORD_LIST, _FIELDS, verbatim), "item_no")
         records = records.withColumnsRenamed({"item": "record", "item_no": "record_no"})
-        rows = rows.unionByName(_record_rows(records, large.columns))
+        rows = rows.unionByName(_record_rows(records, large.columns, verbatim))
     return rows.drop("uri", "length")

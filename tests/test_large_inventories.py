@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from swathkit import cli
-from swathkit.plans import inventory, pairs
+from swathkit.plans import inventory, pairs, readers
 from swathkit.sources.files import read_pieces
 from swathkit.sources.inventories import FEATURE_LIST, load_inventories
 from tests.support.compare import assert_same_rows, tuples
@@ -103,3 +103,20 @@ def test_jobs_work_from_inventories_too_large_to_be_one_row(spark, small_splits,
     assert tuples(changes) == [(1, "same", 100)]
     assert cli.main(["plot", "--inventory", f"{saved}/1/query.geojson", "--output", str(tmp_path)]) == 0
     assert "2 dates, 100 frames" in (tmp_path / "plots/1/timeline.svg").read_text()
+
+
+def test_unknown_properties_are_read_from_files_of_any_size(spark, small_splits, tables, tmp_path):
+    extended = feature(record("extended", parts=FEATURES, checked=True, note=None, size=1.5, by={"a": 1, "b": []}))
+    features = [one for odd in (*ODD_FEATURES, extended) for one in (*FEATURES[:3], odd)]
+    texts = [json.dumps(one, indent=n % 3 or None, sort_keys=n % 2 == 0) for n, one in enumerate(features)]
+    file = tmp_path / "query.geojson"
+    file.write_text(f'{{"features" : [ {" , ".join(texts)} ], "type": "FeatureCollection"}}')
+    unknown = [("parts", "array", None, 120), ("checked", "boolean", "true", None), ("size", "number", "1.5", None)]
+
+    for _ in ("whole", "in splits"):
+        rows = load_inventories(spark, str(file), verbatim=True)
+        assert_same_rows(rows.select("feature_no", "feature_text"), list(enumerate(texts)))
+        small_splits()
+    found = readers.read_inventory_properties(spark, tables(), files=str(file)).drop("inventory_id")
+    last = found.where(F.col("feature_no") == len(features) - 1).drop("feature_no")
+    assert_same_rows(last.where(~F.col("property").isin(*record(0))), [*unknown, ("by", "object", None, 2)])

@@ -84,3 +84,32 @@ def test_replies_too_large_to_be_one_row_give_the_same_inventory(spark, small_sp
     assert saved.read_text() == (tmp_path / "whole/inventories/1/query.geojson").read_text()
     failures = sorted(row["reject_reason"] for row in read_rows(out, "failed_searches"))
     assert failures == ["missing_reply", "unreadable_reply"]
+
+
+def test_each_record_keeps_its_own_text_with_the_look_alikes_inside_it(spark, small_splits, tmp_path):
+    parts = [record(n, parts=RECORDS[:4]) for n in range(3)]
+    nested = [record("long", parts=RECORDS, more=RECORDS[:2]), {"parts": parts} | record("deep")]
+    mixed = [one for odd in ODD_RECORDS + nested for one in (*RECORDS[:3], odd)]
+    texts = [json.dumps(one, indent=n % 3 or None, sort_keys=n % 2 == 0) for n, one in enumerate(mixed)]
+    texts += ['{"granuleName" :"é\U0001f600", "size":1.50E3, "granuleName":"again"}', *map(json.dumps, RECORDS[:3])]
+    body = "[ [\n" + " ,\r\n".join(texts) + " ] ]\n"
+    folder = write_replies(tmp_path, {"sound/query_SA.json": body, "cut/query_SA.json": body[:-2]})
+
+    for _ in ("whole", "in splits"):
+        rows = load_replies(spark, folder, verbatim=True).select("record_no", "record_text")
+        assert_same_rows(rows, [*enumerate(texts), (None, None)])
+        small_splits()
+
+
+def test_replies_too_large_to_be_one_row_are_saved_with_all_their_keys(spark, small_splits, tables, tmp_path, out):
+    first = json.dumps([ODD_RECORDS + RECORDS], indent=1)
+    second = json.dumps([[record(n, satellite="S1B", quality={"looks": [n, 1.5]}) for n in range(100)]])
+    data = tables(search_replies=[reply(1, first), reply(2, second, "SB")])
+    expected = tuples(inventory.inventory_metadata_job(spark, data, tmp_path / "whole").drop("search_id"))
+
+    folder = write_replies(tmp_path / "replies", {"query_SA.json": first, "query_SB.json": second})
+    small_splits()
+    assert_same_rows(inventory.inventory_metadata_job(spark, data, out, files=folder).drop("search_id"), expected)
+    (saved,) = out.glob("inventories/*/query.geojson")
+    assert saved.read_text() == (tmp_path / "whole/inventories/1/query.geojson").read_text()
+    assert json.loads(saved.read_text())["features"][1]["properties"]["parts"] == RECORDS[:5]
