@@ -12,6 +12,8 @@ from swathkit.runtime import materialize, tuning
 # Only the most frequent keys are salted. Each of the others has less than one in this many of the rows.
 _HOT_KEYS = 10_000
 _SLOT_BYTES = 8
+# What a hash table adds to each row: a copy of the key, headers, a link, and slots of which half stay empty.
+_ENTRY_BYTES = 80
 
 
 def _bytes_sql(value: str, data_type: DataType) -> str:
@@ -31,8 +33,8 @@ def _bytes_sql(value: str, data_type: DataType) -> str:
 
 
 def row_bytes(frame: DataFrame) -> Column:
-    """About how much memory a row of the frame takes."""
-    return F.expr(" + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema))
+    """About how much memory a row of the frame takes in the hash table of a join."""
+    return F.expr(" + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)) + _ENTRY_BYTES
 
 
 def fits_broadcast(frame: DataFrame, measured_bytes: int | None) -> bool:
