@@ -7,7 +7,7 @@ from itertools import groupby, islice
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -41,6 +41,16 @@ class Trie(NamedTuple):
     ends: DataFrame
 
 
+def turn_id(role: str, text: str) -> Column:
+    """The 128 bits that stand for a turn, from the names of two columns without nulls."""
+    return F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)).substr(1, TURN_ID_BYTES)
+
+
+def turns_before(paths: DataFrame) -> Column:
+    """Where in its conversation each row of ``paths`` begins: at the start, unless the table says otherwise."""
+    return F.col("turns_before") if "turns_before" in paths.columns else F.lit(0).alias("turns_before")
+
+
 def turn_paths(
     turns: DataFrame,
     *,
@@ -63,8 +73,7 @@ def turn_paths(
     rows = turns.select(numbered, text_or_empty(role_column), text_or_empty(text_column)).toDF("place", "role", "text")
     rows = rows.where(F.isnotnull("place.conv_id"))
     ties = Lookup.of(rows.groupBy("place").count().where("count > 1"), ["place"])
-    digest = F.unhex(F.sha2(F.concat_ws(":", F.octet_length("role"), "role", "text"), 256)).substr(1, TURN_ID_BYTES)
-    turn = F.struct(digest.alias("id"), word_count("text").alias("words")).alias("hashed")
+    turn = F.struct(turn_id("role", "text").alias("id"), word_count("text").alias("words")).alias("hashed")
     entry = F.struct("place.turn", F.when(F.isnotnull("count"), F.struct("role", "text")), turn)
     in_order = F.sort_array(F.collect_list("entry"))["hashed"]
     entries = ties.join_to(rows, "text", "left").select("place.conv_id", entry.alias("entry"))
@@ -153,9 +162,8 @@ def prefix_trie(paths: DataFrame, shard_turns: int = 250_000, segment_turns: int
     out. The rows of one id must follow each other by their ``turns_before``; without that column, ids must not repeat.
     Other columns are ignored. An empty table gives no nodes, not even a root.
     """
-    before = F.col("turns_before") if "turns_before" in paths.columns else F.lit(0).alias("turns_before")
     ids, words = joined_ids(F.col("turns")).alias("ids"), F.coalesce("turns.words", F.array()).alias("words")
-    runs = saved(paths.select("conv_id", before, ids, words).dropna(subset="conv_id"), "turn-paths")
+    runs = saved(paths.select("conv_id", turns_before(paths), ids, words).dropna(subset="conv_id"), "turn-paths")
     if not runs.agg(F.bool_or((F.col("turns_before") > 0) | (F.size("words") >= segment_turns))).first()[0]:
         return _forest(whole_segments(runs), shard_turns)
 

@@ -11,6 +11,7 @@ from swathkit.llm import prefix_trie as trie_module
 from swathkit.llm.frames import small_table
 from swathkit.llm.prefix_trie import SEGMENT_TURNS, prefix_trie, turn_paths, with_end_digests
 from swathkit.llm.tables import SCHEMAS
+from swathkit.llm.trie_texts import with_last_turns
 from tests.support.compare import assert_same_rows, grouped, tuples
 
 
@@ -118,3 +119,26 @@ def test_a_conversation_with_a_third_of_all_turns_is_in_no_one_row_or_task(spark
     assert tuples(nodes.where("depth = 0")) == [(0, 0, None, 3, 1, 2, 2 * (2 * 15_000 + 5000), 0)]
     assert tuples(nodes.where("n_children > 1").select("depth")) == [(15_000,)]
     assert nodes.count() == 25_001 and max(sizes) < 6000
+
+
+@pytest.mark.parametrize("segment_turns, broadcast_bytes", [(3, 1 << 30), (SEGMENT_TURNS, 0)])
+def test_every_conversation_can_be_read_back_from_the_trie(spark, configure, segment_turns, broadcast_bytes):
+    draw = random.Random(6)
+    texts, roles = ["Thanks", "yes", "", None], ["user", None]
+    rows = [(n, turn, draw.choice(roles), draw.choice(texts)) for n in range(80) for turn in range(1 + n % 6)]
+    rows += [rows[0], (1, None, "tool", "long " * 100_000)]
+    turns = small_table(spark, rows, SCHEMAS["conversations"])
+    paths = turn_paths(turns, segment_turns=segment_turns)
+    trie = prefix_trie(paths, segment_turns=segment_turns)
+    configure("spark.swathkit.broadcastBytes", broadcast_bytes)
+    configure("spark.swathkit.rowsPerSalt", 5)
+    clashing = trie.nodes.withColumns(dict.fromkeys(("text", "node", "turn_id"), F.lit("own")))
+    nodes = {(node.conv_id, node.depth): node for node in with_last_turns(clashing, paths, turns).collect()}
+
+    def spelled(conv_id: int, depth: int) -> list[tuple[str, str]]:
+        node = nodes[conv_id, depth]
+        return [*spelled(node.parent_conv_id, depth - 1), (node.role, node.text)] if depth else []
+
+    assert {member: spelled(*node) for *node, members in tuples(trie.ends) for member in members} == in_order(rows)
+    assert len(nodes) < len(rows) and nodes[0, 0].text is None and nodes[0, 0].turn_id == "own"
+    assert with_last_turns(trie.nodes.limit(0), paths, turns).isEmpty()
