@@ -9,11 +9,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swathkit.llm.exact_products import integer_type, nearest_entries
-from swathkit.llm.frames import use_small_batches, with_fields
+from swathkit.llm.frames import small_table, use_small_batches, with_fields
 
 MAX_ENTRIES = 256
 
@@ -22,6 +22,7 @@ _BLOCK_ROWS = 512
 # Scaled components stop here, inside the range of 64 bits.
 _GREATEST_COMPONENT = 2.0**62
 _CELL_SUMS = pa.schema({"cell": pa.int64(), "total": pa.decimal128(38), "count": pa.int64()})
+_STORED_PARTS = "part int, scale bigint, width int, entries array<array<bigint>>"
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,22 @@ class Codebooks:
     entries: np.ndarray
     scale: int
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per part, to be stored beside the codes, which mean nothing without it."""
+        width = self.entries.shape[2]
+        rows = ((part, self.scale, width, entries) for part, entries in enumerate(self.entries.tolist()))
+        return small_table(spark, rows, _STORED_PARTS)
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Codebooks":
+        """The inverse of :meth:`to_table`. Raises ``ValueError`` unless the parts count from 0 and fit together."""
+        parts = table.select("part", "scale", "width", "entries").toArrow().sort_by("part").to_pydict()
+        shapes = set(zip(parts["scale"], map(len, parts["entries"]), parts["width"]))
+        if len(shapes) != 1 or parts["part"] != list(range(len(parts["part"]))):
+            raise ValueError("The table does not hold one set of codebooks.")
+        scale, *shape = shapes.pop()
+        return cls(np.array(parts["entries"], np.int64).reshape(len(parts["part"]), *shape), scale)
+
     def parts_of(self, vectors: pa.ListArray) -> np.ndarray:
         """The integer components of vectors by part, vector and position. Short vectors are filled up with zeros."""
         n_parts, _, width = self.entries.shape

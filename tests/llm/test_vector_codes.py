@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from swathkit.llm.exact_products import dot_products, nearest_entries
 from swathkit.llm.frames import small_table
-from swathkit.llm.vector_codes import decoded, encode_vectors, train_codebooks
+from swathkit.llm.vector_codes import Codebooks, decoded, encode_vectors, train_codebooks
 from tests.support.compare import assert_same_rows, grouped, tuples
 
 SCHEMA = "vec_id bigint, embedding array<double>"
@@ -92,3 +92,15 @@ def test_a_code_decodes_to_its_vector_within_a_step(spark):
     code = F.when(F.col("vec_id") != 7, F.col("code"))
     found = encode_vectors(table, codebooks).orderBy("vec_id").select(decoded(code, codebooks)).toArrow()[0].to_pylist()
     assert found.pop(7) is None and np.abs(np.array(found) - np.delete(vectors, 7, axis=0)).max() <= 0.5 / 1024
+
+
+@pytest.mark.parametrize("n_entries", [0, 256])
+def test_stored_codebooks_are_read_back_exactly(spark, tmp_path, n_entries):
+    codebooks = Codebooks(np.random.default_rng(2).integers(-(1 << 62), 1 << 62, (4, n_entries, 3)), 512)
+    codebooks.to_table(spark).repartition(3).write.parquet(str(tmp_path / "codebooks"))
+    stored = spark.read.parquet(str(tmp_path / "codebooks"))
+    found = Codebooks.from_table(stored)
+    assert found.scale == 512 and np.array_equal(found.entries, codebooks.entries)
+    for damaged in (stored.where("part != 1"), stored.union(stored), stored.limit(0)):
+        with pytest.raises(ValueError, match="one set of codebooks"):
+            Codebooks.from_table(damaged)
