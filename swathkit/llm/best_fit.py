@@ -42,7 +42,7 @@ def fit_pieces(pieces: DataFrame, capacity: int, *, shard_pieces: int = 16_384,
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("rank")
         ranks, lengths = shard["rank"].to_numpy(), capacity - shard["room"].to_numpy()
-        bins = sum_of_squares.pack(lengths, capacity)
+        bins = sum_of_squares.pack_in_best_order(lengths, capacity)
         sequence_ids = bins * n_shards + ranks % n_shards
         return pa.table({"rank": ranks, "sequence_id": sequence_ids, "offset": _offsets(bins, lengths)})
 

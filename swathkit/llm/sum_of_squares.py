@@ -55,3 +55,20 @@ def pack(lengths: np.ndarray, capacity: int) -> np.ndarray:
     is_loose = repacked >= n_kept
     repacked[is_loose] = n_kept + pack(lengths[is_loose], capacity)
     return repacked if repacked.max() < bins.max() else bins
+
+
+def pack_in_best_order(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """:func:`pack` for lengths that are all known in advance, in whichever of two orders takes fewer bins.
+
+    Longest first, every length above half the capacity opens its bin at the start, and the rule then spends short ones
+    on evening out the many gaps. The second order opens each such bin just before the lengths that would fill it.
+    """
+    best = None
+    for urgency in (lengths, np.minimum(2 * lengths, 2 * (capacity - lengths) + 1)):
+        order, bins = np.argsort(-urgency, kind="stable"), np.empty(len(lengths), np.int64)
+        bins[order] = pack(lengths[order], capacity)
+        if best is None or bins.max() < best.max():
+            best = bins
+        if best.max(initial=-1) * capacity < lengths.sum():
+            break
+    return best

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from swathkit.llm.best_fit import fit_pieces
 from swathkit.llm.frames import small_table
 from swathkit.llm.packing import assemble_sequences, cut_into_pieces
-from swathkit.llm.sum_of_squares import pack, place
+from swathkit.llm.sum_of_squares import pack, pack_in_best_order, place
 from tests.llm.corpus import prose
 from tests.llm.test_packing import tokenizer_path
 from tests.support.compare import assert_same_rows, grouped, tuples
@@ -60,6 +60,18 @@ def test_repacking_recovers_the_bins_that_a_common_length_leaves_open():
     assert place(lengths, 4096).max() > 1300 and pack(lengths, 4096).max() == 999
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(LENGTHS.map(np.array))
+def test_the_best_order_overfills_no_bin_and_is_no_worse_than_longest_first(lengths):
+    fills = np.bincount(pack_in_best_order(lengths, 20), lengths)
+    assert 0 < fills.min() and fills.max() <= 20 and len(fills) <= pack(np.sort(lengths)[::-1], 20).max() + 1
+
+
+def test_evenly_spread_lengths_leave_under_a_hundredth_empty():
+    lengths = np.random.default_rng(0).integers(1, 4097, 16_384)
+    assert (pack_in_best_order(lengths, 4096).max() + 1) * 4096 < 1.01 * lengths.sum()
+
+
 def test_shards_waste_less_than_a_sequence_each_in_any_row_order(spark):
     draw = random.Random(2)
     rows = [(n, 0, min(512, math.ceil(draw.lognormvariate(4, 1))), n) for n in range(4000)] + [(7, 0, 90, 7)] * 2000
