@@ -1,0 +1,63 @@
+"""Texts of a crowd that provably have no near duplicate in it, found without comparing any two.
+
+A run of words that occurs only once in a crowd must be broken by an edit to turn its text into any other, and runs that
+do not overlap need an edit each (Xiao, Wang and Lin, "Ed-Join", 2008). Pages that share little but a template have too
+many such runs.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from swathkit.llm.arrays import GOLDEN, changes, ranges, scramble, starts_of
+from swathkit.llm.frames import saved
+from swathkit.operators.lookup import Lookup
+
+_LONGEST_RUN = 3
+_WORDS_AT_ONCE = 1 << 16
+_OWNER = ("id", "member", "max_edits")
+_RUNS = pa.schema(dict.fromkeys(("run", "end", "start", *_OWNER), pa.int64()))
+
+# Taking each run that begins after the last one taken, in the order of their ends, gives the most that do not overlap.
+_DISJOINT_RUNS_SQL = """aggregate(sort_array(collect_list(struct(`end`, start))), named_struct('n', 0L, 'free', 0L),
+    (taken, run) -> if(run.start >= taken.free, named_struct('n', taken.n + 1, 'free', run.`end`), taken)).n"""
+
+
+def _runs_of(texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """All short runs of words, hashed with their crowd. A blank before and after each text counts as a word."""
+    counts = texts["words"].value_lengths().to_numpy().astype(np.int64) + 2
+    words = np.zeros(counts.sum(), np.uint64)
+    words[ranges(starts_of(counts) + 1, counts - 2)] = texts["words"].flatten().to_numpy()
+    owners = [texts[name].to_numpy().repeat(counts) for name in _OWNER]
+    ends = ranges(np.ones_like(counts), counts)
+    hashes = scramble(texts["leader"].to_numpy().view(np.uint64)).repeat(counts)
+    for size in range(1, _LONGEST_RUN + 1):
+        hashes = scramble(hashes * GOLDEN + np.roll(words, size - 1) + size)
+        yield pa.record_batch([hashes.view(np.int64), ends, ends - size, *owners], _RUNS).filter(ends >= size)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        portion_nos = starts_of(batch["words"].value_lengths().to_numpy()) // _WORDS_AT_ONCE
+        cuts = [*np.flatnonzero(changes(portion_nos)).tolist(), len(batch)]
+        for start, stop in zip(cuts, cuts[1:]):
+            yield from _runs_of(batch[start:stop])
+
+
+def without_loners(members: DataFrame) -> DataFrame:
+    """The ``members`` but for those that are sure to be over ``max_edits`` from all others with their ``leader``.
+
+    Each has an ``id`` and its hashed ``words``. Crowds whose ``max_edits`` are null are not looked at. Runs are counted
+    in every task before they are shuffled, so a template costs little however many texts share it.
+    """
+    named = members.withColumn("member", F.xxhash64("leader", "words"))
+    texts = named.where(F.isnotnull("max_edits")).select("leader", "words", *_OWNER)
+    runs = texts.mapInArrow(_runs, from_arrow_schema(_RUNS))
+    counted = runs.groupBy("run").agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in _RUNS.names[1:]))
+    least = counted.where("n = 1").groupBy(*_OWNER).agg(F.expr(_DISJOINT_RUNS_SQL).alias("min_edits"))
+    loners = saved(least.where("min_edits > max_edits").select("id", "member"), "loners")
+    return Lookup.of(loners, ["id", "member"]).join_to(named, "leader", "left_anti").select(*members.columns)

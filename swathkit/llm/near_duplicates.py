@@ -5,8 +5,7 @@ Texts with the same sketch key form a *bucket*, whose least id is its *leader*.
 pairs.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swathkit.llm.alignment import within_edits
-from swathkit.llm.arrays import list_array, portions, ranges, starts_of
+from swathkit.llm.arrays import changes, list_array, portions, ranges, starts_of
 from swathkit.llm.frames import packed, saved, text_or_empty, use_small_batches, with_fields
+from swathkit.llm.loners import without_loners
 from swathkit.llm.order_minhash import OrderMinHash, labelled_shingles
 from swathkit.operators.components import connected_components, to_components
 from swathkit.operators.lookup import Lookup
@@ -27,6 +27,8 @@ _TEXT_OVERHEAD = 500
 _ROUNDING = 1e-9
 # The graph of links is contracted on the cluster until no more than this many are left for one task.
 _LINKS_PER_TASK = 10_000
+# With more blocks of strays than this, counting a circle's runs of words moves fewer bytes than pairing its blocks.
+_CROWD_BLOCKS = 4
 
 
 def _sketched(text: Column, sketcher: OrderMinHash, with_words: bool) -> Column:
@@ -45,6 +47,24 @@ def _sketched(text: Column, sketcher: OrderMinHash, with_words: bool) -> Column:
     return sketch(F.make_valid_utf8(text))
 
 
+def _shared_postings(sketches: DataFrame) -> DataFrame:
+    """Each ``id`` with those of its keys that another text may have too, which few do.
+
+    Postings are sorted into ranges, so a full bucket is shared by many tasks. One goes if both its neighbours have
+    other keys. Only the rest is ever joined.
+    """
+
+    def with_equal_neighbour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            follows_other = changes(batch["key"].to_numpy())
+            follows_other[:1] = False
+            yield batch.filter(~(follows_other & np.roll(follows_other, -1)))
+
+    postings = sketches.select("id", F.explode("sketch").alias("key"))
+    in_order = postings.repartitionByRange("key", "id").sortWithinPartitions("key")
+    return saved(in_order.mapInArrow(with_equal_neighbour, "id bigint, key bigint"), "shared-postings")
+
+
 def _circles(sketches: DataFrame, min_shared: int) -> DataFrame:
     """The ``leaders`` of the circles that each text belongs to.
 
@@ -54,9 +74,9 @@ def _circles(sketches: DataFrame, min_shared: int) -> DataFrame:
     A circle whose leader is a candidate of an earlier leader moves, whole, into that one's circle. A group of near
     copies has many leaders, and would otherwise be aligned again under each.
     """
-    postings = sketches.select("id", F.explode("sketch").alias("key"))
+    postings = _shared_postings(sketches)
     buckets = postings.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("leader")).where("size > 1")
-    shared = Lookup.of(buckets, ["key"]).join_to(postings, "id")
+    shared = Lookup(buckets, ["key"], is_small=False).join_to(postings, "id")
     by_size = shared.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("size", "key", "leader"))).alias("buckets"))
     n_kept = F.size("buckets") - (min_shared - 1)
     kept = by_size.where(n_kept > 0).select("id", F.explode(F.slice("buckets.leader", 1, n_kept)).alias("leader"))
@@ -114,15 +134,29 @@ def _ring_blocks(members: DataFrame) -> DataFrame:
     return members.withColumn("block", F.explode(blocks)).withColumns({"class_id": F.col("id"), "probe": F.lit(True)})
 
 
-def _stray_blocks(members: DataFrame, classes: Lookup, block_words: int) -> DataFrame:
-    """The exact rest of the large circles: the texts outside a circle's largest class meet each of its blocks."""
+def _stray_blocks(members: DataFrame, classes: Lookup, block_words: int, min_similarity: float) -> DataFrame:
+    """The exact rest of the large circles: the texts outside a circle's largest class meet each of its blocks.
+
+    A circle with many such strays is first rid of its :mod:`~swathkit.llm.loners`.
+    """
     members = to_components(members.withColumn("class_id", F.col("id")), classes, "class_id", "leader")
     sizes = members.groupBy("leader", "class_id").count()
     largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "class_id"))["class_id"].alias("largest"))
     members = Lookup.of(largest, ["leader"]).join_to(members, "id")
     is_stray = F.col("class_id") != F.col("largest")
-    strays = members.groupBy("leader").agg(_block_count(block_words, is_stray).alias("n_stray_blocks")).dropna()
-    members = Lookup.of(strays, ["leader"]).join_to(members, "id")
+
+    def measured(texts: DataFrame) -> Lookup:
+        counts = _block_count(block_words, F.lit(True)), _block_count(block_words, is_stray), F.max("n_words")
+        by_circle = texts.groupBy("leader").agg(*counts).toDF("leader", "n_blocks", "n_stray_blocks", "longest")
+        return Lookup.of(by_circle.dropna(), ["leader"])
+
+    circles, is_crowd = measured(members), F.col("n_stray_blocks") > _CROWD_BLOCKS
+    members = circles.join_to(members.drop("n_blocks"), "id")
+    if not circles.table.where(is_crowd).isEmpty():
+        longest_partner = F.least("longest", F.try_divide("n_words", F.lit(max(min_similarity - _ROUNDING, 0))))
+        max_edits = F.floor((1 - min_similarity + _ROUNDING) * longest_partner)
+        members = without_loners(members.withColumn("max_edits", F.when(is_crowd, max_edits)))
+        members = measured(members).join_to(members.drop("n_blocks", "n_stray_blocks", "longest"), "id")
 
     def each(n_blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(n_blocks) - 1))
@@ -133,11 +167,11 @@ def _stray_blocks(members: DataFrame, classes: Lookup, block_words: int) -> Data
     return both.withColumn("block", F.col("i") * F.col("n_blocks") + F.col("j"))
 
 
-def _link_circles(members: DataFrame, find_links: Callable[[pa.Table], Iterator], block_words: int) -> DataFrame:
+def _link_circles(members: DataFrame, sketcher: OrderMinHash, min_similarity: float, block_words: int) -> DataFrame:
     """Links ``a``-``b`` that connect all near duplicates among the members of each circle."""
 
     def link_block(block: pa.Table) -> pa.Table:
-        a, b = np.array(list(find_links(block)), np.int64).reshape(-1, 2).T
+        a, b = np.array(list(_spanning_links(block, sketcher, min_similarity)), np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b, "is_split": np.full(len(a), block["n_blocks"][0].is_valid)})
 
     def links_in(blocks: DataFrame) -> DataFrame:
@@ -150,7 +184,7 @@ def _link_circles(members: DataFrame, find_links: Callable[[pa.Table], Iterator]
     links = links_in(_ring_blocks(large.join_to(members, "id", "left")))
     if not large.table.isEmpty():
         so_far = connected_components(links.where("is_split"), _LINKS_PER_TASK)
-        links = links.union(links_in(_stray_blocks(large.join_to(members, "id"), so_far, block_words)))
+        links = links.union(links_in(_stray_blocks(large.join_to(members, "id"), so_far, block_words, min_similarity)))
     return links.select("a", "b")
 
 
@@ -178,7 +212,7 @@ def near_duplicate_classes(
 
     Exact copies are reduced to one before anything is compared. No task holds much more than twice ``block_words``, and
     only links that unite two classes are emitted. No bucket is capped: a candidate pair goes untested only if it is in
-    one class already.
+    one class already, or if one of its texts is proven to be too far from all others.
 
     A null text is empty, and all empty or blank texts are one class. Rows that repeat an id are one document, which is
     linked by any of its texts. Rows without an id are left out, other columns are ignored, and an empty table gives no
@@ -197,9 +231,8 @@ def near_duplicate_classes(
     suspects = with_fields(suspects, _sketched(text, sketcher, with_words=True)).drop("text")
     suspects = saved(suspects.withColumn("n_words", F.size("words")), "suspects")
     members = suspects.withColumn("leader", F.explode("leaders")).drop("leaders")
-    find_links = partial(_spanning_links, sketcher=sketcher, min_similarity=min_similarity)
 
-    links = _link_circles(members, find_links, block_words).union(_link_copies(rows, originals))
+    links = _link_circles(members, sketcher, min_similarity, block_words).union(_link_copies(rows, originals))
     alone = rows.select("id").distinct().withColumn("class_id", F.col("id"))
     classes = to_components(alone, connected_components(links, _LINKS_PER_TASK), "class_id", "id")
     return classes.select(F.col("id").alias(id_column), "class_id")

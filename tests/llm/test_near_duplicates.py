@@ -1,5 +1,6 @@
 """Near-duplicate classes against a comparison of all pairs."""
 
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -9,8 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from swathkit.llm import near_duplicates
 from swathkit.llm.alignment import banded_distance, within_edits
 from swathkit.llm.frames import small_table
+from swathkit.llm.loners import without_loners
 from swathkit.llm.near_duplicates import keep_one_per_class, near_duplicate_classes
 from swathkit.llm.order_minhash import OrderMinHash
 from tests.llm.corpus import documents, edited, prose, words
@@ -83,7 +86,35 @@ def test_classes_are_those_of_all_pairs_also_where_groups_are_split_into_blocks(
     assert sorted(tuples(near_duplicate_classes(documents(spark, texts), block_words=3000))) == expected
 
 
-def test_near_copies_are_found_in_a_crowd_with_one_template(spark):
+def test_no_text_with_a_partner_in_its_crowd_is_taken_for_a_loner(spark):
+    draw = random.Random(5)
+    crowds = [[draw.choices(range(-4, 5), k=draw.randint(0, 12)) for _ in range(3)] for _ in range(400)]
+    rows = [
+        (leader, n, text, min(edit_distance(text, other) for other in crowd[:n] + crowd[n + 1 :]))
+        for leader, crowd in enumerate(crowds)
+        for n, text in enumerate(crowd)
+    ]
+    members = small_table(spark, rows, "leader bigint, id bigint, words array<int>, max_edits bigint")
+    assert without_loners(members).count() == len(rows)
+
+    def runs(text: list[int]) -> list[tuple]:
+        return [(0, *text, 0)[end - size : end] for size in (1, 2, 3) for end in range(size, len(text) + 3)]
+
+    counts = Counter((leader, run) for leader, _, text, _ in rows for run in runs(text))
+    expected = [(leader, n) for leader, n, text, _ in rows if all(counts[leader, run] > 1 for run in runs(text))]
+    unedited = without_loners(members.withColumn("max_edits", F.lit(0).cast("bigint")))
+    assert sorted(tuples(unedited.select("leader", "id"))) == expected
+
+
+def test_near_copies_are_found_in_a_crowd_with_one_template_without_pairing_the_others(spark, monkeypatch):
+    stray_blocks, paired = near_duplicates._stray_blocks, []
+
+    def recording(*arguments):
+        paired.append(stray_blocks(*arguments))
+        return paired[-1]
+
+    monkeypatch.setattr(near_duplicates, "_stray_blocks", recording)
+
     def page(n: int, n_changed: int = 0) -> str:
         own = (f"new{n}x{place}" if place < n_changed else f"own{n}x{place}" for place in range(80))
         return f"{prose('template', 120)} {' '.join(own)}"
@@ -92,6 +123,7 @@ def test_near_copies_are_found_in_a_crowd_with_one_template(spark):
     expected = [*range(600), *(n + 600 * (n % 2) for n in range(30))]
     classes = near_duplicate_classes(documents(spark, texts), block_words=20_000)
     assert sorted(tuples(classes)) == list(enumerate(expected))
+    assert paired[0].count() < len(texts)
 
 
 def test_edit_similarity_alone_decides_a_link(spark):
