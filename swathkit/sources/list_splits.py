@@ -42,12 +42,12 @@ class ListFormat(NamedTuple):
     path: tuple[str | int, ...]
 
     def texts(self, body: str, is_readable: Column, verbatim: bool) -> Column:
-        """The text of each item of a whole document; null if it is unreadable, or not to be read ``verbatim``."""
+        """The text of each item of a whole document; null if it is unreadable. Empty unless ``verbatim``."""
         return _texts(F.when(is_readable, F.col(body)), self.path, verbatim)
 
 
 def _texts(document: Column, path: tuple[str | int, ...], verbatim: bool) -> Column:
-    return element_texts(document, *path) if verbatim else F.lit(None).cast("array<string>")
+    return element_texts(document, *path) if verbatim else F.array().cast("array<string>")
 
 
 def _completed(kind: ListFormat) -> Column:
