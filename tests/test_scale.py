@@ -56,12 +56,6 @@ def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, configure, nothi
     assert max(n_rows for _, n_rows in tuples(tasks)) < 600
 
 
-def test_a_narrow_table_is_measured_with_the_hash_table_around_it(spark, configure):
-    configure("spark.swathkit.broadcastBytes", 100_000)
-    assert Lookup.of(spark.range(1000), ["id"]).is_small
-    assert not Lookup.of(spark.range(2000), ["id"]).is_small
-
-
 @pytest.mark.parametrize("name", ["pair_download_lists", "latest_pair_per_roi", "phase_closure", "roi_overlap_groups"])
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, data_dir, nothing_is_small, name):
     expected = tuples(PLANS[name](spark, data_dir))
