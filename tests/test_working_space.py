@@ -59,3 +59,10 @@ def test_inventories_do_not_depend_on_how_bundles_are_divided(spark, tables, con
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     inventory.inventory_job(spark, data, tmp_path / "divided")
     assert current_files(tmp_path / "divided/inventories") == current_files(tmp_path / "whole/inventories")
+
+
+def test_region_files_at_one_site_share_their_scenes(spark, tables, out, sorted_features):
+    files = [rows.region_file(n, rows.collection(rows.feature(None)), buffer_deg=n / 100) for n in range(N_REGIONS)]
+    inventory.inventory_job_from_vector_files(spark, tables(scenes=SCENES, roi_files=files), out)
+    assert_whole_inventories(out)
+    assert sum(sorted_features) == len(SCENES)
