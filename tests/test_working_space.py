@@ -66,3 +66,11 @@ def test_region_files_at_one_site_share_their_scenes(spark, tables, out, sorted_
     inventory.inventory_job_from_vector_files(spark, tables(scenes=SCENES, roi_files=files), out)
     assert_whole_inventories(out)
     assert sum(sorted_features) == len(SCENES)
+
+
+def test_refreshed_inventories_at_one_site_share_their_scenes(spark, tables, out, sorted_features):
+    saved = [rows.inventory(n, rows.collection(), north=0.5 + n / 100) for n in range(N_REGIONS)]
+    changes = inventory.inventory_refresh(spark, tables(scenes=SCENES, inventory_files=saved), out)
+    assert changes.where("change_kind = 'added'").count() == N_REGIONS * len(SCENES)
+    assert_whole_inventories(out)
+    assert sum(sorted_features) == len(SCENES)
