@@ -5,7 +5,7 @@ import json
 import pytest
 
 from swathkit.operators import bundles
-from swathkit.plans import inventory
+from swathkit.plans import batches, inventory
 from tests.support import rows
 from tests.support.compare import current_files
 
@@ -74,3 +74,13 @@ def test_refreshed_inventories_at_one_site_share_their_scenes(spark, tables, out
     assert changes.where("change_kind = 'added'").count() == N_REGIONS * len(SCENES)
     assert_whole_inventories(out)
     assert sum(sorted_features) == len(SCENES)
+
+
+def test_batches_at_one_site_share_their_scenes_and_store_no_url_twice(spark, tables, out, sorted_features):
+    described = {"file_name": "region", "file_format": "geojson", "body": rows.collection(rows.feature(None))}
+    files = [{"vector_id": n, **described} for n in range(N_REGIONS)]
+    tasks = batches.region_to_batch_job(spark, tables(scenes=SCENES, vector_files=files), out)
+    assert tasks.where("n_downloads = 2").count() == N_REGIONS * (len(SCENES) - 1)
+    assert_whole_inventories(out)
+    assert sum(sorted_features) == len(SCENES)
+    assert "downloads" not in spark.read.parquet(*tasks.inputFiles()).columns
