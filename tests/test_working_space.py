@@ -1,13 +1,14 @@
 """What jobs store and shuffle on the way stays small when many regions find the same scenes."""
 
 import json
+import re
 
 import pytest
 
-from swathkit.operators import bundles
-from swathkit.plans import batches, inventory
+from swathkit.operators import bundles, spatial_join
+from swathkit.plans import batches, inventory, search
 from tests.support import rows
-from tests.support.compare import current_files
+from tests.support.compare import assert_same_rows, current_files
 
 N_REGIONS = 30
 SCENES = [rows.scene(day, f"2020-01-{day:02} 03:04:05") for day in range(1, 21)]
@@ -84,3 +85,25 @@ def test_batches_at_one_site_share_their_scenes_and_store_no_url_twice(spark, ta
     assert_whole_inventories(out)
     assert sum(sorted_features) == len(SCENES)
     assert "downloads" not in spark.read.parquet(*tasks.inputFiles()).columns
+
+
+def steps_after_the_search(result, capsys) -> str:
+    capsys.readouterr()
+    result.explain()
+    after, _ = re.split(r"Join \[_cell#", capsys.readouterr().out, maxsplit=1)
+    return after
+
+
+@pytest.mark.parametrize(("limit", "value"), [("BOXES_PER_BLOCK", 4), ("BYTES_PER_BLOCK", 2000)])
+def test_matches_are_not_shuffled_to_boundaries_too_large_to_broadcast(
+    spark, tables, configure, monkeypatch, capsys, limit, value
+):
+    configure("spark.swathkit.broadcastBytes", 0)
+    configure("spark.swathkit.rowsPerSalt", 8)
+    monkeypatch.setattr(spatial_join, limit, value)
+    rings = [[rows.rectangle(-5, -5, 5, 5 + 2 * n), rows.rectangle(-1, -1, 2, 2 - n % 2)] for n in range(N_REGIONS)]
+    files = [rows.region_file(n, rows.collection(rows.feature(None, one))) for n, one in enumerate(rings)]
+    found = search.scenes_by_roi_shape(spark, tables(scenes=SCENES, roi_files=files))
+    assert "Exchange" not in steps_after_the_search(found, capsys)
+    expected = [(n, row["granule_name"], n % 2 == 1) for n in range(N_REGIONS) for row in SCENES]
+    assert_same_rows(found.select("file_id", "granule_name", "meets_shape"), expected)
