@@ -1,13 +1,12 @@
 """How much ground scenes cover: of a region, of a pair, and of the world."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swathkit.functions.geometry import surrounds_box
 from swathkit.functions.values import clamp
 from swathkit.operators.catalog import PASS_KEYS
-from swathkit.operators.dissolve import dissolve_footprints, measure, merge_tiles
-from swathkit.operators.intersection import confirm, is_candidate, split_parts
+from swathkit.operators.dissolve import areas_in_boxes, dissolve_footprints, measure, merge_tiles
+from swathkit.operators.intersection import confirm, is_candidate, split_parts, with_surrounds
 from swathkit.operators.lookup import Lookup
 from swathkit.operators.pairs import INVENTORY_PASS, PAIR_KEYS, ROLES
 from swathkit.operators.summary import date_gap
@@ -21,23 +20,25 @@ _NO_AREA = 1e-11
 def coverage_by_date(matches: DataFrame) -> DataFrame:
     """The share of each region's box that a pass covers with all its frames, and with its best single frame.
 
-    Most frames hold a region's whole box. Only the others are clipped and united.
+    Often one frame holds a region's whole box. Only the frames of the other passes are clipped and united.
     """
-    keys = ["roi_id", *PASS_KEYS, "box_area"]
-    sized = matches.withColumn("box_area", F.expr("(box.east - box.west) * (box.north - box.south)"))
-    cutting = F.when(~surrounds_box("parts", "box"), F.col("shape")).alias("shape")
-    frames = materialize(sized.where("box_area > 0").select(*keys, "box", cutting))
-    united = measure(dissolve_footprints(frames.where(F.isnotnull("shape")), keys, within="box"), keys)
-    shares = united.selectExpr(
+    keys = ["roi_id", *PASS_KEYS]
+    box_area = F.expr("(box.east - box.west) * (box.north - box.south)")
+    cutting = F.when(~F.col("surrounds"), F.col("shape")).alias("shape")
+    of_pass = Window.partitionBy(*keys)
+    n_frames, n_cutting = F.count("*").over(of_pass), F.count("shape").over(of_pass)
+    frames = (
+        with_surrounds(matches.where(box_area > 0))
+        .select(*keys, "box", cutting)
+        .withColumns({"n_frames": n_frames, "is_held": n_cutting < n_frames})
+        .withColumns({"box_area": box_area, "shape": F.when(~F.col("is_held"), F.col("shape"))})
+        .sortWithinPartitions(*keys)
+    )
+    return areas_in_boxes(frames, [*keys, "n_frames", "is_held", "box_area"]).selectExpr(
         *keys,
-        "n_shapes",
-        "least(area / box_area, 1D) AS covered",
-        "least(greatest(largest_area, 0D), area, box_area) / box_area AS best",
-    ).union(frames.where(F.isnull("shape")).selectExpr(*keys, "1L", "1D", "1D"))
-    return shares.groupBy("roi_id", *PASS_KEYS).agg(
-        F.sum("n_shapes").alias("n_frames"),
-        F.max("covered").alias("covered_share"),
-        F.max("best").alias("best_frame_share"),
+        "n_frames",
+        "if(is_held, 1D, least(greatest(area, 0D) / box_area, 1D)) AS covered_share",
+        "if(is_held, 1D, greatest(least(largest_area, area, box_area), 0D) / box_area) AS best_frame_share",
     )
 
 

@@ -140,6 +140,40 @@ def dissolve_footprints(
     return merge_tiles(pieces.mapInArrow(partial(_cut_and_combine, tile_keys, tile_deg), schema), keys)
 
 
+def _clipped(keys: list[str], batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The union of each run of equal ``keys`` inside its ``box``: as ``summed_area`` if possible, else as edges."""
+    row_of = outlines.parents(batch["shape"])
+    south, *sides = (batch["box"].field(side).to_numpy()[row_of] for side in SIDES)
+    edges = outlines.clip(outlines.polygon_edges(batch["shape"].flatten()), south, *sides)
+    edges = edges._replace(y1=edges.y1 - south[edges.owner], y2=edges.y2 - south[edges.owner])
+    areas = np.bincount(row_of[edges.owner], edges.areas(), len(batch)).astype(float)
+
+    runs = np.cumsum(outlines.run_starts(*(batch[key].to_numpy(zero_copy_only=False) for key in keys))) - 1
+    is_settled, added = outlines.added_areas(edges, runs[row_of])
+    # The first and the last run may go on in another batch, so they need their outlines.
+    is_settled &= (0 < runs[row_of]) & (runs[row_of] < runs[-1])
+    settled = np.bincount(row_of, added * is_settled, len(batch)).astype(float)
+    tallies = dict(zip(_TALLIES, (np.ones(len(batch), np.int64), settled, areas)))
+    return _combine(batch.select(keys), tallies, edges.take(~is_settled[edges.owner]), row_of)
+
+
+def _areas_of_sorted(keys: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for united in _combine_sorted(keys, (_clipped(keys, batch) for batch in batches)):
+        edges = stored_edges(united["edges"])
+        areas = united["summed_area"].to_numpy() + np.bincount(edges.owner, edges.areas(), len(united))
+        yield united.select([*keys, "largest_area"]).append_column("area", pa.array(areas))
+
+
+def areas_in_boxes(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``area`` of each group's ``box`` inside the union of its shapes, and the ``largest_area`` inside any one.
+
+    This is for very many small groups, whose rows already follow each other in one partition. An outline is measured
+    where it is made, and never leaves its task. The ``keys`` may not be null, but a ``shape`` may.
+    """
+    schema = with_key_fields(shapes, keys, "largest_area double, area double")
+    return shapes.select(*keys, "box", "shape").mapInArrow(partial(_areas_of_sorted, list(keys)), schema)
+
+
 def measure(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's union by ``area``, centroid and sides, beside the count, summed and largest area of its shapes."""
     edges = tiles.select(*keys, *_TALLIES, F.posexplode_outer("edges").alias("edge_no", "edge")).select("*", "edge.*")

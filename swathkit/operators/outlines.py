@@ -16,6 +16,8 @@ import pyarrow as pa
 TOLERANCE = 1e-12
 
 _EDGES_PER_PORTION = 4096
+# In a group of up to so many regions and edges, comparing all pairs of edges is quicker than tracing the outline.
+_FEW_REGIONS, _FEW_EDGES = 16, 96
 
 
 class Edges(NamedTuple):
@@ -230,3 +232,37 @@ def union_by_group(edges: Edges, group_of: np.ndarray, fan_in: int = 3) -> Edges
         teams = edges._replace(owner=(np.cumsum(leads) - 1)[edges.owner])
         edges = concatenate(*(union(simplify_level_edges(portion)) for portion in _portions(teams)))
         group_of = group_of[leads]
+
+
+def added_areas(edges: Edges, group_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each owner is settled, and its area less its overlaps with the later owners of its group.
+
+    Those add up to the area of the union, unless three regions overlap each other. The owners of such a group, or of a
+    large one, are not settled. ``group_of`` is ascending, and no height may be negative.
+    """
+    n_owners, n_members = len(group_of), np.bincount(group_of)
+    areas = np.bincount(edges.owner, edges.areas(), n_owners)
+    edges = edges.take(edges.y1 + edges.y2 > 0)
+    n_edges = np.bincount(group_of[edges.owner], minlength=len(n_members))
+    is_settled = (n_members <= _FEW_REGIONS) & (n_edges <= _FEW_EDGES)
+    compared = np.flatnonzero((is_settled & (n_members > 1))[group_of[edges.owner]])
+    edges = edges.take(compared[np.argsort(edges.owner[compared], kind="stable")])
+
+    # Two regions share the signed sum, over all pairs of their edges, of the area that lies below both.
+    first, last = (np.cumsum(np.bincount(index))[index] for index in (edges.owner, group_of[edges.owner]))
+    a = np.repeat(np.arange(len(first)), last - first)
+    b = np.arange(len(a)) + (last - np.cumsum(last - first))[a]
+    left, right = np.maximum(edges.x1[a], edges.x1[b]), np.minimum(edges.x2[a], edges.x2[b])
+    common = np.flatnonzero(left < right)
+    p, q = (edges.take(index[common]).cut(left[common], right[common]) for index in (a, b))
+    gap_left, gap_right = p.y1 - q.y1, p.y2 - q.y2
+    gaps = np.abs(gap_left) + np.abs(gap_right)
+    np.divide(gap_left**2 + gap_right**2, gaps, out=gaps, where=gap_left * gap_right < 0)
+    below_both = p.side * q.side * (p.x2 - p.x1) * (p.y1 + p.y2 + q.y1 + q.y2 - gaps) / 4
+    shared = np.bincount(p.owner * _FEW_REGIONS + q.owner - p.owner, below_both, n_owners * _FEW_REGIONS)
+
+    # Bit n of an owner's partners says that it overlaps the nth owner after it.
+    owner, step = np.nonzero(shared.reshape(n_owners, _FEW_REGIONS) > TOLERANCE * np.abs(areas)[:, None])
+    partners = np.bincount(owner, 1 << step, n_owners).astype(np.int64)
+    is_settled[group_of[owner[(partners[owner] >> step) & partners[owner + step] > 0]]] = False
+    return is_settled[group_of], areas - np.bincount(p.owner, below_both, n_owners)

@@ -2,11 +2,12 @@
 
 import json
 import re
+from datetime import date
 
 import pytest
 
 from swathkit.operators import bundles, spatial_join
-from swathkit.plans import batches, inventory, search
+from swathkit.plans import batches, coverage, inventory, search
 from tests.support import rows
 from tests.support.compare import assert_same_rows, current_files
 
@@ -107,3 +108,13 @@ def test_matches_are_not_shuffled_to_boundaries_too_large_to_broadcast(
     assert "Exchange" not in steps_after_the_search(found, capsys)
     expected = [(n, row["granule_name"], n % 2 == 1) for n in range(N_REGIONS) for row in SCENES]
     assert_same_rows(found.select("file_id", "granule_name", "meets_shape"), expected)
+
+
+def test_best_orbits_are_found_without_storing_the_matches(spark, tables, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda _: pytest.fail("The matches were stored."))
+    strips = [rows.wkt(rows.rectangle(n / 8, 0, n / 8 + 0.2, 1)) for n in range(1, 6)]
+    pieced = [rows.scene(n, "2020-02-01 03:04:05", footprint=strip) for n, strip in enumerate(strips)]
+    partial = [rows.scene(n, "2020-03-01 03:04:05", footprint=strip) for n, strip in enumerate(strips[:3])]
+    best = coverage.best_orbit_per_roi(spark, tables(scenes=[*SCENES, *pieced, *partial], rois=[rows.roi(1)]))
+    assert_same_rows(best, [(1, 7, 21, date(2020, 1, 1), date(2020, 2, 1), 12, 1)])
