@@ -88,22 +88,33 @@ def catalog_items(lines: DataFrame, requests: DataFrame) -> DataFrame:
     return described.join(periods, "pair_id", "left").select(*extent, "start_date", "end_date", *statistics)
 
 
-def overviews(lines: DataFrame, factors: Sequence[int] = OVERVIEW_FACTORS) -> DataFrame:
-    """The count and mean of finite samples in each square block of ``factor`` pixels, from distinct lines.
+def overview_lines(lines: DataFrame, factors: Sequence[int] = OVERVIEW_FACTORS) -> DataFrame:
+    """Each ``block_row`` of each ``factor``, with the count ``n`` and ``total`` of finite samples in its ``blocks``.
 
-    Lines are brought together in bands that no block crosses, so that the blocks need no shuffle of their own. Pixels
-    are summed only once, into the largest cells of which all blocks consist.
+    Distinct lines are brought together in bands that no block crosses, and each band is reduced within its own row. A
+    task thus keeps nothing per pixel or block from one band to the next.
     """
-    band, cell_size = [*PRODUCT_KEYS, "band"], math.gcd(*factors)
-    banded = lines.withColumn("band", F.floor(F.col("row_no") / math.lcm(*factors))).repartition(*band)
-    corner = (F.expr(f"{axis}_no - pmod({axis}_no, {cell_size}) AS {axis}_no") for axis in ("row", "col"))
-    block = (F.expr(f"int(floor({axis}_no / factor)) AS block_{axis}") for axis in ("row", "col"))
-    return (
-        finite_pixels(banded)
-        .groupBy(*band, *corner)
-        .agg(F.count("*").alias("n"), F.sum("value").alias("total"))
+    band = F.floor(F.col("row_no") / math.lcm(*factors))
+    held = F.sort_array(F.collect_list(F.struct("row_no", "samples"))).alias("band")
+    block_row = "int(floor(line.row_no / factor))"
+    strips = (
+        lines.where("size(samples) > 0")
+        .groupBy(*PRODUCT_KEYS, band)
+        .agg(held)
         .withColumn("factor", F.explode(F.lit(list(factors))))
-        .groupBy(*band, "factor", *block)
-        .agg(F.sum("n").alias("n_samples"), (F.sum("total") / F.sum("n")).alias("mean_value"))
-        .drop("band")
+        .withColumn("block_row", F.expr(f"explode(array_distinct(transform(band, line -> {block_row})))"))
+    )
+    strips = with_evaluated(strips, strip=F.expr(f"filter(band, line -> {block_row} <=> block_row).samples"))
+    blocks = F.expr("""transform(sequence(1, array_max(transform(strip, line -> size(line))), factor), start ->
+        aggregate(flatten(transform(strip, line -> slice(line, start, factor))), named_struct('n', 0L, 'total', 0D),
+            (seen, v) -> if(abs(v) < float('inf'), named_struct('n', seen.n + 1, 'total', seen.total + v), seen)))""")
+    return with_evaluated(strips, blocks=blocks).select(*PRODUCT_KEYS, "factor", "block_row", "blocks")
+
+
+def overviews(lines: DataFrame, factors: Sequence[int] = OVERVIEW_FACTORS) -> DataFrame:
+    """The count and mean of finite samples in each square block of ``factor`` pixels, from distinct lines."""
+    place = [*PRODUCT_KEYS, "factor", "block_row"]
+    blocks = overview_lines(lines, factors).select(*place, F.posexplode("blocks").alias("block_col", "block"))
+    return blocks.where("block.n > 0").selectExpr(
+        *place, "block_col", "block.n AS n_samples", "block.total / block.n AS mean_value"
     )

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from swathkit.operators.patches import find_patches
+from swathkit.operators.products import overviews
 from swathkit.plans import colors, products
 from swathkit.sinks.geotiff import write_geotiffs
 from swathkit.sinks.tiff_format import encode_header
@@ -149,3 +150,12 @@ def test_time_series_equal_plain_least_squares(spark, data_dir, tables):
     lines = [line for n, values in enumerate(samples) for line in product(n, PHASE, [values]) * 2]
     for data in (data_dir, tables(pair_requests=requests, product_lines=lines)):
         assert_same_rows(products.phase_time_series(spark, data), series_by_least_squares(data), tolerance=1e-8)
+
+
+def test_overviews_keep_no_table_of_blocks_in_memory(spark, tables, capsys):
+    data = tables(product_lines=product(1, PHASE, {0: [1.0, 2.0, NAN], 1: [6.0], 2: [], 9: [None, INF, -4.0]}))
+    blocks = overviews(read_table(spark, data, "product_lines"), [2, 3])
+    blocks.explain()
+    assert " HashAggregate" not in capsys.readouterr().out
+    expected = [(2, 0, 0, 3, 3.0), (2, 4, 1, 1, -4.0), (3, 0, 0, 3, 3.0), (3, 3, 0, 1, -4.0)]
+    assert_same_rows(blocks.drop("pair_id", "file_name"), expected)
