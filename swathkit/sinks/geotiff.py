@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from swathkit.functions.batched import batched
 from swathkit.functions.names import product_path
 from swathkit.operators.coloring import colorize_lines
-from swathkit.operators.products import OVERVIEW_FACTORS, PRODUCT_KEYS, distinct_lines, overviews
-from swathkit.runtime import materialize
+from swathkit.operators.products import OVERVIEW_FACTORS, PRODUCT_KEYS, distinct_lines, overview_lines
+from swathkit.runtime import materialize, with_evaluated
 from swathkit.sinks.documents import Documents, numeric_position, write_documents
 from swathkit.sinks.entries import Layout
 from swathkit.sinks.tiff_format import encode_header, encode_tiles
@@ -38,9 +38,10 @@ def _tiles(lines: DataFrame, grids: DataFrame, factors: Sequence[int], tile_size
     """Every tile of every resolution, also those without data, with its ``runs`` of adjacent pixels."""
     pieces = F.expr(f"""transform(sequence(0, size(samples) - 1, {tile_size}), start ->
         named_struct('col_no', start, 'samples', slice(samples, start + 1, {tile_size})))""")
-    full = lines.where("size(samples) > 0").select(*PRODUCT_KEYS, F.lit(1).alias("factor"), "row_no", F.inline(pieces))
-    blocks = overviews(lines, factors)
-    runs = full.union(blocks.selectExpr(*PRODUCT_KEYS, "factor", "block_row", "block_col", "array(float(mean_value))"))
+    full = lines.where("size(samples) > 0").select(*PRODUCT_KEYS, F.lit(1).alias("factor"), "row_no", "samples")
+    means = F.expr("transform(blocks, block -> float(try_divide(block.total, block.n)))")
+    reduced = with_evaluated(overview_lines(lines, factors), samples=means).drop("blocks")
+    runs = full.union(reduced).select(*PRODUCT_KEYS, "factor", "row_no", F.inline(pieces))
 
     tile = [*PRODUCT_KEYS, "factor", "tile_row", "tile_col"]
     filled = (

@@ -10,6 +10,7 @@ import pytest
 from swathkit.operators.patches import find_patches
 from swathkit.operators.products import overviews
 from swathkit.plans import colors, products
+from swathkit.sinks import geotiff
 from swathkit.sinks.geotiff import write_geotiffs
 from swathkit.sinks.tiff_format import encode_header
 from swathkit.sources.tables import read_table
@@ -159,3 +160,21 @@ def test_overviews_keep_no_table_of_blocks_in_memory(spark, tables, capsys):
     assert " HashAggregate" not in capsys.readouterr().out
     expected = [(2, 0, 0, 3, 3.0), (2, 4, 1, 1, -4.0), (3, 0, 0, 3, 3.0), (3, 3, 0, 1, -4.0)]
     assert_same_rows(blocks.drop("pair_id", "file_name"), expected)
+
+
+@pytest.fixture
+def runs_per_tile(monkeypatch):
+    """The factor of every tile that is compressed, and the number of pieces from which it is gathered."""
+    compressed, counts = geotiff._compressed, []
+
+    def counting(tiles, ramps):
+        counts.extend(tuples(tiles.selectExpr("factor", "size(runs)")))
+        return compressed(tiles, ramps)
+
+    monkeypatch.setattr(geotiff, "_compressed", counting)
+    return counts
+
+
+def test_overview_tiles_are_gathered_from_lines_and_not_from_pixels(spark, tables, out, runs_per_tile):
+    products.cloud_geotiff_export(spark, tables(product_lines=product(1, PHASE, [[1.0] * 200] * 16)), out)
+    assert sorted(runs_per_tile) == [(1, 16), (2, 8), (4, 4), (8, 2)]
