@@ -178,3 +178,12 @@ def runs_per_tile(monkeypatch):
 def test_overview_tiles_are_gathered_from_lines_and_not_from_pixels(spark, tables, out, runs_per_tile):
     products.cloud_geotiff_export(spark, tables(product_lines=product(1, PHASE, [[1.0] * 200] * 16)), out)
     assert sorted(runs_per_tile) == [(1, 16), (2, 8), (4, 4), (8, 2)]
+
+
+def test_colored_overviews_are_gathered_from_lines_and_keep_their_gaps(spark, tables, out, runs_per_tile):
+    data = tables(product_lines=product(1, COHERENCE, [[1.0, 1.0, NAN, None] * 50] * 16))
+    (row,) = products.color_geotiff_export(spark, data, out).collect()
+    assert sorted(runs_per_tile) == [(1, 16), (2, 8), (4, 4), (8, 2)]
+    content = (out / row.file_path).read_bytes()
+    half = tiff.pixels(content, tiff.directories(content)[1])
+    assert half.tolist() == [[[255, 0, 2, 255], [0, 0, 0, 0]] * 50] * 8
