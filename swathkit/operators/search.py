@@ -13,7 +13,7 @@ from swathkit.functions.values import first_reason
 from swathkit.operators.catalog import latest_versions, valid_scenes
 from swathkit.operators.lookup import Lookup
 from swathkit.operators.spatial_join import join_boxes
-from swathkit.runtime import materialize, with_evaluated
+from swathkit.runtime import materialize, task_count, with_evaluated
 
 DEFAULT_BEAM = "IW"
 EXPORT_FORMATS = ("csv", "kml", "metalink")
@@ -106,11 +106,16 @@ def _passes_filters() -> Column:
         AND (wanted.stop_time IS NULL OR scene_time <= wanted.stop_time)""")
 
 
-def scenes_by_roi(scenes: DataFrame, rois: DataFrame, carry: Sequence[str] = (), **per_scene: Column) -> DataFrame:
+def scenes_by_roi(
+    scenes: DataFrame, rois: DataFrame, carry: Sequence[str] = (), together: Sequence[str] = (), **per_scene: Column
+) -> DataFrame:
     """Run the search of every region with valid bounds against raw ``scenes``, each with its own filters.
 
     A match has the scene's columns, ``roi_id``, ``box`` and the region's columns named in ``carry``. The columns
     ``per_scene`` are computed once from each parsed scene, however many regions find it.
+
+    Scenes that agree in the columns ``together`` are first brought into one task. As long as the regions can be
+    broadcast, the far more numerous matches can then be grouped by those columns without a shuffle.
     """
     filters = F.struct(
         "relative_orbit",
@@ -122,7 +127,10 @@ def scenes_by_roi(scenes: DataFrame, rois: DataFrame, carry: Sequence[str] = (),
     searches = rois.where(geometry.has_valid_sides()).select(
         "roi_id", geometry.box_of_sides().alias("box"), filters.alias("wanted"), *carry
     )
-    return join_boxes(_with_once(searchable(scenes), per_scene), searches, _passes_filters()).drop("wanted")
+    parsed = searchable(scenes)
+    if together:
+        parsed = parsed.repartition(task_count(scenes.sparkSession), *together)
+    return join_boxes(_with_once(parsed, per_scene), searches, _passes_filters()).drop("wanted")
 
 
 def scenes_in_boxes(scenes: DataFrame, boxes: DataFrame, **per_scene: Column) -> DataFrame:

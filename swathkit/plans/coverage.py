@@ -38,7 +38,7 @@ def approx_covered_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roi_coverage_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of each region that every pass covers."""
-    return coverage.coverage_by_date(roi_matches(spark, data_dir))
+    return coverage.coverage_by_date(roi_matches(spark, data_dir, together=catalog.PASS_KEYS))
 
 
 def best_orbit_per_roi(spark: SparkSession, data_dir: str) -> DataFrame:

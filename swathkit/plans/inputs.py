@@ -1,5 +1,7 @@
 """The views of the input tables from which most plans start."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from swathkit.functions.geometry import SIDES, box_of_sides, has_valid_sides
@@ -31,10 +33,12 @@ def scenes_for_regions(regions: DataFrame, data_dir: str, index: str | None, bea
     return SceneIndex(regions.sparkSession, index).near(boxes).where(is_searchable(beam_mode))
 
 
-def roi_matches(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
+def roi_matches(
+    spark: SparkSession, data_dir: str, index: str | None = None, together: Sequence[str] = ()
+) -> DataFrame:
     """Each region with the granules that its search finds."""
     rois = read_table(spark, data_dir, "rois")
-    return scenes_by_roi(scenes_for_regions(rois, data_dir, index), rois)
+    return scenes_by_roi(scenes_for_regions(rois, data_dir, index), rois, together=together)
 
 
 def inventory_rows(

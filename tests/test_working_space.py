@@ -118,3 +118,16 @@ def test_best_orbits_are_found_without_storing_the_matches(spark, tables, config
     partial = [rows.scene(n, "2020-03-01 03:04:05", footprint=strip) for n, strip in enumerate(strips[:3])]
     best = coverage.best_orbit_per_roi(spark, tables(scenes=[*SCENES, *pieced, *partial], rois=[rows.roi(1)]))
     assert_same_rows(best, [(1, 7, 21, date(2020, 1, 1), date(2020, 2, 1), 12, 1)])
+
+
+def test_coverage_shuffles_scenes_and_not_their_matches(spark, tables, configure, capsys):
+    beside = rows.scene("beside", relative_orbit="007", footprint=rows.wkt(rows.rectangle(0.5, 0, 1.5, 1)[::-1]))
+    rois = [rows.roi(1, 0.0, 1.0, 0.0, 2.0), rows.roi(2, west=1.125, east=1.25)]
+    data, day = tables(scenes=[rows.scene("a"), beside], rois=rois), date(2020, 1, 2)
+    expected = [(1, 7, day, 2, 0.75, 0.5), (2, 7, day, 1, 1.0, 1.0)]
+    shares = coverage.roi_coverage_by_date(spark, data)
+    assert "Exchange" not in steps_after_the_search(shares, capsys)
+    assert_same_rows(shares, expected)
+
+    configure("spark.swathkit.broadcastBytes", 0)
+    assert_same_rows(coverage.roi_coverage_by_date(spark, data), expected)
