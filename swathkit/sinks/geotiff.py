@@ -4,8 +4,9 @@ Lines are cut and grouped into tiles, and each tile is compressed wherever Spark
 the sizes of its tiles alone, so no task ever holds a whole image.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,10 @@ def _grids(lines: DataFrame, tile_size: int) -> DataFrame:
 
 
 def _tiles(lines: DataFrame, grids: DataFrame, factors: Sequence[int], tile_size: int) -> DataFrame:
-    """Every tile of every resolution, also those without data, with its ``runs`` of adjacent pixels."""
+    """Every tile of every resolution, also those without data, with its ``runs`` of adjacent pixels.
+
+    A tile's place on the grid is grouped together with its runs. A join would sort all of a task's pixels once more.
+    """
     pieces = F.expr(f"""transform(sequence(0, size(samples) - 1, {tile_size}), start ->
         named_struct('col_no', start, 'samples', slice(samples, start + 1, {tile_size})))""")
     full = lines.where("size(samples) > 0").select(*PRODUCT_KEYS, F.lit(1).alias("factor"), "row_no", "samples")
@@ -43,23 +47,28 @@ def _tiles(lines: DataFrame, grids: DataFrame, factors: Sequence[int], tile_size
     reduced = with_evaluated(overview_lines(lines, factors), samples=means).drop("blocks")
     runs = full.union(reduced).select(*PRODUCT_KEYS, "factor", "row_no", F.inline(pieces))
 
-    tile = [*PRODUCT_KEYS, "factor", "tile_row", "tile_col"]
-    filled = (
-        runs.withColumns({f"tile_{axis}": F.expr(f"{axis}_no div {tile_size}") for axis in ("row", "col")})
-        .groupBy(*tile)
-        .agg(F.collect_list(F.struct("row_no", "col_no", "samples")).alias("runs"))
+    filled = runs.select(
+        *PRODUCT_KEYS,
+        "factor",
+        *(F.expr(f"{axis}_no div {tile_size} AS tile_{axis}") for axis in ("row", "col")),
+        F.struct("row_no", "col_no", "samples").alias("run"),
     )
     return (
         grids.withColumn("factor", F.explode(F.lit([1, *factors])))
         .withColumn("tile_row", F.expr(f"explode(sequence(0, (grid.height - 1) div (factor * {tile_size})))"))
         .withColumn("tile_col", F.expr(f"explode(sequence(0, (grid.width - 1) div (factor * {tile_size})))"))
-        .join(filled.hint("merge"), tile, "left")
-        .withColumn("runs", F.coalesce("runs", F.array()))
+        .unionByName(filled, allowMissingColumns=True)
+        .groupBy(*PRODUCT_KEYS, "factor", "tile_row", "tile_col")
+        .agg(F.first("grid", ignorenulls=True).alias("grid"), F.collect_list("run").alias("runs"))
+        .where(F.isnotnull("grid"))
     )
 
 
 def _compressed(tiles: DataFrame, ramps: DataFrame | None) -> DataFrame:
-    """Each tile with its ``data``: deflated floats, or deflated colours if there are ``ramps``."""
+    """Each tile with its ``data``: deflated floats, or deflated colours if there are ``ramps``.
+
+    Tiles stream through Python. For a column function Spark would queue their samples and colours until it answers.
+    """
     pixels = tiles.withColumn("samples", F.flatten("runs.samples"))
     if ramps is None:
         values = "transform(samples, v -> if(abs(v) < float('inf'), v, float('nan')))"
@@ -68,8 +77,14 @@ def _compressed(tiles: DataFrame, ramps: DataFrame | None) -> DataFrame:
         values = "transform(alpha, (a, i) -> red[i] | green[i] << 8 | blue[i] << 16 | a << 24)"
     offsets = "transform(runs, run -> run.row_no % grid.tile_size * grid.tile_size + run.col_no % grid.tile_size)"
     lengths = "transform(runs, run -> size(run.samples))"
-    data = F.arrow_udf(encode_tiles, "binary")(*map(F.expr, ("grid.tile_size", offsets, lengths, values)))
-    return pixels.select(*tiles.drop("runs").columns, data.alias("data"))
+    kept = tiles.drop("runs").columns
+
+    def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(kept).append_column("data", encode_tiles(*batch["content"].flatten()))
+
+    contents = pixels.selectExpr(*kept, f"struct(grid.tile_size, {offsets}, {lengths}, {values}) AS content")
+    return contents.mapInArrow(compress, tiles.selectExpr(*kept, "binary(NULL) AS data").schema)
 
 
 def write_geotiffs(

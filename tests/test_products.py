@@ -187,3 +187,31 @@ def test_colored_overviews_are_gathered_from_lines_and_keep_their_gaps(spark, ta
     content = (out / row.file_path).read_bytes()
     half = tiff.pixels(content, tiff.directories(content)[1])
     assert half.tolist() == [[[255, 0, 2, 255], [0, 0, 0, 0]] * 50] * 8
+
+
+@pytest.mark.parametrize("export", [products.color_geotiff_export, products.cloud_geotiff_export])
+def test_gathered_tiles_are_compressed_without_being_held_again(spark, tables, out, monkeypatch, capsys, export):
+    compressed = geotiff._compressed
+
+    def explaining(tiles, ramps):
+        encoded = compressed(tiles, ramps)
+        encoded.explain()
+        return encoded
+
+    monkeypatch.setattr(geotiff, "_compressed", explaining)
+    export(spark, tables(product_lines=product(1, COHERENCE, [[0.5] * 20] * 3)), out)
+    after_gathering, _ = capsys.readouterr().out.split("collect_list", 1)
+    assert [step for step in ("Sort", "EvalPython") if step in after_gathering] == []
+
+
+def test_colored_tiles_keep_their_place_around_tiles_without_data(spark, tables, out, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    data = tables(product_lines=product(1, COHERENCE, {-20: [1.0], 0: [1.0] * 40, 39: [0.0, NAN]}) * 2)
+    lines, ramps = (read_table(spark, data, name) for name in ("product_lines", "color_ramps"))
+    (row,) = write_geotiffs(lines, out, ramps, tile_size=16).collect()
+
+    expected = np.zeros((40, 40, 4), "u1")
+    expected[0], expected[39, 0] = (255, 0, 2, 255), (0, 255, 2, 255)
+    content = (out / row.file_path).read_bytes()
+    assert (row.n_tiles, row.n_bytes) == (9 + 4 + 1 + 1, len(content))
+    np.testing.assert_array_equal(tiff.pixels(content, tiff.directories(content)[0]), expected)
